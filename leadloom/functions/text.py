@@ -39,6 +39,12 @@ def comma_items(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), item, 0))
 
 
+def tagged(tag: str, values: Column) -> Column:
+    """The non-null values of an array, each prefixed by a tag that says what it is."""
+    present = F.array_compact(F.coalesce(values, F.array()))
+    return F.transform(present, lambda value: F.concat(F.lit(f"{tag}: "), value))
+
+
 def first_word(text: ColumnOrName) -> Column:
     """The first run of characters that are not Unicode white space; null if there is none."""
     return F.regexp_substr(text, F.lit(r"(?U)\S+"))

@@ -1,0 +1,11 @@
+"""The fixed share of rows that no model trains on, so that its quality can be measured."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HELD_OUT_ONE_IN = 5
+
+
+def is_held_out(id_column: str) -> Column:
+    """Whether a row is kept out of training. The same row is held out in every run."""
+    return F.col(id_column) % HELD_OUT_ONE_IN == 0

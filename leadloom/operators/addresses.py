@@ -9,12 +9,12 @@ A *place* is a row with a clean ``zip`` and an ``address`` as written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.similarity import token_set_score, tokens
 from leadloom.functions.text import clean_zip, first_word
-from leadloom.operators.rows import spread
+from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.scratch import materialize
 
@@ -32,13 +32,9 @@ def as_places(rows: DataFrame, zip_column: str, address_column: str, *keep: str)
 
 
 def spellings(places: DataFrame, *keep: str) -> DataFrame:
-    """The distinct places that can match anything, each with its ``first_word`` and ``tokens``."""
-    return (
-        places.select(*PLACE, *keep)
-        .distinct()
-        .withColumns({"first_word": first_word("address"), "tokens": tokens("address")})
-        .where("zip IS NOT NULL AND first_word IS NOT NULL")
-    )
+    """The distinct places that can match anything, each with its ``first_word``."""
+    blocked = distinct_keys(places, [*PLACE, *keep]).withColumn("first_word", first_word("address"))
+    return blocked.where("zip IS NOT NULL AND first_word IS NOT NULL")
 
 
 class AddressBook:
@@ -52,9 +48,10 @@ class AddressBook:
 
     def __init__(self, places: DataFrame, labels: Sequence[str] = (), tile_size: int = TILE_SIZE):
         self._labels = list(labels)
-        self.spellings = materialize(spellings(places, *labels))
+        spelling_id = F.monotonically_increasing_id()
+        self.spellings = materialize(spellings(places, *labels).withColumn("spelling_id", spelling_id))
         self._entries = self.spellings.withColumnsRenamed(
-            {"address": "known_address", "tokens": "known_tokens"}
+            {"address": "known_address", "spelling_id": "known_id"}
         )
         crowded = (
             self.spellings.groupBy(*BLOCK, *labels)
@@ -97,16 +94,20 @@ class AddressBook:
         entries = self._entries
         if self.has_crowded_blocks:
             entries = entries.where("tile = 0").drop("tile")
-        return sought.join(entries, BLOCK)
+        # Most addresses have no partner at all, so they are split into words only after the join.
+        return sought.join(entries, BLOCK).select("*", *_tokens_of("address", "known_address"))
 
     def later_tile_pairs(self, sought: DataFrame, settled: DataFrame | None = None) -> DataFrame:
         """Pair spellings in crowded blocks, unless ``settled``, with the remaining tiles."""
         pending = sought.join(self._crowded, BLOCK)
         if settled is not None:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
-        visits = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
+        visits = pending.select("*", *_tokens_of("address")).withColumn(
+            "tile", F.expr("explode(sequence(1, n_tiles - 1))")
+        )
+        entries = self._entries.where("tile > 0").select("*", *_tokens_of("known_address"))
         tile_key = [*BLOCK, *self._labels, "tile"]
-        return spread(visits, *tile_key).join(self._entries, tile_key).drop("n_tiles", "tile")
+        return spread(visits, *tile_key).join(entries, tile_key).drop("n_tiles", "tile")
 
     def _best(self, scored: DataFrame, enough: int) -> DataFrame:
         best = F.least(F.max("score"), F.lit(enough))
@@ -115,8 +116,9 @@ class AddressBook:
 
 def score_addresses(pairs: DataFrame, threshold: int) -> DataFrame:
     """Keep the pairs from an :class:`AddressBook` whose ``score`` reaches the threshold."""
-    scored = pairs.withColumn("score", token_set_score("tokens", "known_tokens"))
-    return scored.where(F.col("score") >= threshold).drop("tokens", "known_tokens")
+    words = ("address_tokens", "known_address_tokens")
+    scored = pairs.withColumn("score", token_set_score(*words))
+    return scored.where(F.col("score") >= threshold).drop(*words)
 
 
 def address_match_pairs(
@@ -126,3 +128,7 @@ def address_match_pairs(
     matches = materialize(AddressBook(right).matches(left, threshold))
     known = right.withColumnRenamed("address", "known_address")
     return left.join(matches, PLACE).join(known, ["zip", "known_address"])
+
+
+def _tokens_of(*columns: str) -> list[Column]:
+    return [tokens(column).alias(f"{column}_tokens") for column in columns]

@@ -55,18 +55,19 @@ def suppression_book(*places: DataFrame) -> AddressBook:
 
 
 def with_address_hits(
-    people: DataFrame, book: AddressBook, threshold: int = DEFAULT_RULES.address_threshold
+    people: DataFrame,
+    book: AddressBook,
+    threshold: int = DEFAULT_RULES.address_threshold,
+    zip_column: str = "zip",
 ) -> DataFrame:
     """Add ``hits``, the kinds of place that match a person's address; null if none does."""
-    placed = people.withColumnRenamed("zip", "raw_zip").withColumns(
-        {"zip": clean_zip("raw_zip"), "address": F.col("street")}
-    )
     hits = (
-        book.best_scores(placed, threshold, enough=threshold)
-        .groupBy(*PLACE)
+        book.best_scores(as_places(people, zip_column, "street"), threshold, enough=threshold)
+        .groupBy(F.col("zip").alias("clean_zip"), F.col("address").alias("street"))
         .agg(F.collect_list("kind").alias("hits"))
     )
-    flagged = placed.join(materialize(hits), PLACE, "left").withColumn("zip", F.col("raw_zip"))
+    placed = people.withColumn("clean_zip", clean_zip(zip_column))
+    flagged = placed.join(materialize(hits), ["clean_zip", "street"], "left")
     return flagged.select(*people.columns, "hits")
 
 

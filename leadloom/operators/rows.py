@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from leadloom.functions.text import ColumnOrName
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null."""
@@ -21,7 +23,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Deal rows out to all partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by their input bytes, and would leave such work to a few

@@ -11,9 +11,6 @@ from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.operators.radius import PERSON_OR_HQ, within_radius
 from leadloom.rules import DEFAULT_RULES, Rules
 
-# What a search tells about a person.
-FOUND_COLUMNS = ["contact_id", "company_id", "job_title", "has_email", "has_mobile_phone"]
-
 
 def distinct_contacts(contacts: DataFrame) -> DataFrame:
     """One row per contact. Rows that share a ``contact_id`` are copies."""
@@ -57,12 +54,18 @@ def with_employer(contacts: DataFrame, companies: DataFrame) -> DataFrame:
     return people.join(employers(companies), "company_id", "left")
 
 
+def suitable_contacts(
+    contacts: DataFrame, companies: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The people who pass :func:`is_suitable`, as from :func:`with_employer`."""
+    return with_employer(contacts.where(is_suitable(rules)), companies)
+
+
 def eligible_contacts(
     contacts: DataFrame, companies: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The suitable people at companies with enough revenue, as from :func:`with_employer`."""
-    people = with_employer(contacts.where(is_suitable(rules)), companies)
-    return people.where(F.col("revenue") >= rules.min_revenue)
+    """The suitable people whose company is listed with enough revenue."""
+    return suitable_contacts(contacts, companies, rules).where(_has_enough_revenue(rules))
 
 
 def route_to_requests(
@@ -78,21 +81,20 @@ def route_to_requests(
 
 
 def search_contacts(
-    requests: DataFrame,
-    contacts: DataFrame,
-    companies: DataFrame,
-    reach: DataFrame,
-    rules: Rules = DEFAULT_RULES,
+    requests: DataFrame, people: DataFrame, reach: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each request, the eligible people of its industry who work or are headquartered near."""
-    people = eligible_contacts(contacts, companies, rules)
-    return route_to_requests(people, requests, reach).select(*REQUEST_KEY, *FOUND_COLUMNS)
+    """For each request, the eligible people of its industry who work or are headquartered near.
 
+    ``people`` come from :func:`suitable_contacts`, and keep their columns.
+    """
+    return route_to_requests(people.where(_has_enough_revenue(rules)), requests, reach)
 
-def search_company_contacts(
-    request_companies: DataFrame, contacts: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """For each request, the suitable people at its given companies, whatever their revenue."""
+
+def search_company_contacts(request_companies: DataFrame, people: DataFrame) -> DataFrame:
+    """For each request, the people at its given companies, wherever they are."""
     wanted = request_companies.select(*REQUEST_KEY, "company_id")
-    found = contacts.where(is_suitable(rules)).join(wanted, "company_id")
-    return found.select(*REQUEST_KEY, *FOUND_COLUMNS).distinct()
+    return people.join(wanted, "company_id").select(*REQUEST_KEY, *people.columns)
+
+
+def _has_enough_revenue(rules: Rules) -> Column:
+    return F.col("revenue") >= rules.min_revenue

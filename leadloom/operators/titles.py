@@ -12,41 +12,6 @@ from leadloom.sources.scratch import materialize
 MAX_INLINE_TITLES = 500
 
 
-def with_title_score(rows: DataFrame, wishes: DataFrame, key: str) -> DataFrame:
-    """Add ``title_score``, the best score of ``job_title`` against the titles wanted for the row.
-
-    ``wishes`` gives the comma list ``titles`` for each value of ``key``. The score is null where
-    no title is wanted, and rows whose key is not in ``wishes`` are dropped.
-    """
-    wanted = (
-        distinct_keys(wishes, [key, "titles"])
-        .select(key, F.explode_outer(comma_items("titles")).alias("wanted_title"))
-        .select(key, tokens("wanted_title").alias("wanted_tokens"))
-    )
-    keyed = rows.withColumn("held_title", F.coalesce("job_title", F.lit("")))
-    scores = (
-        distinct_keys(keyed, [key, "held_title"])
-        .withColumn("held_tokens", tokens("held_title"))
-        .join(wanted, key)
-        .withColumn("score", token_set_score("wanted_tokens", "held_tokens"))
-        .groupBy(key, "held_title")
-        .agg(F.expr("max(score) FILTER (WHERE wanted_tokens IS NOT NULL) AS title_score"))
-    )
-    return keyed.join(materialize(scores), [key, "held_title"]).select(*rows.columns, "title_score")
-
-
-def title_accepted(threshold: int = DEFAULT_RULES.title_threshold) -> Column:
-    """Whether ``title_score`` is high enough. Where no title is wanted, everyone passes."""
-    return F.coalesce(F.col("title_score") >= threshold, F.lit(True))
-
-
-def match_titles(
-    rows: DataFrame, wishes: DataFrame, key: str, threshold: int = DEFAULT_RULES.title_threshold
-) -> DataFrame:
-    """Keep the rows whose job title is close to one wanted for them, with their ``title_score``."""
-    return with_title_score(rows, wishes, key).where(title_accepted(threshold))
-
-
 def score_all_titles(
     contacts: DataFrame, targets: DataFrame, max_inline: int = MAX_INLINE_TITLES
 ) -> DataFrame:
@@ -58,7 +23,8 @@ def score_all_titles(
     wanted = targets.select(F.explode(comma_items("titles")).alias("wanted_title")).distinct()
     wanted = wanted.withColumn("wanted_tokens", tokens("wanted_title"))
     held = distinct_keys(contacts.where("job_title IS NOT NULL"), ["job_title"])
-    held = spread(held, "job_title").withColumn("held_tokens", tokens("job_title"))
+    # Spreading on the title itself would be dropped as a repeat of the shuffle just before.
+    held = spread(held, F.xxhash64("job_title")).withColumn("held_tokens", tokens("job_title"))
 
     records = wanted.select(F.to_json(F.struct("*"))).take(max_inline + 1)
     if len(records) <= max_inline:
@@ -73,6 +39,36 @@ def score_all_titles(
     return pairs.select("job_title", "wanted_title", score.alias("score"))
 
 
+def close_titles(
+    contacts: DataFrame, targets: DataFrame, threshold: int = DEFAULT_RULES.title_threshold
+) -> DataFrame:
+    """A lookup table from ``job_title`` to the sheet's titles that it is ``close`` to.
+
+    ``close`` lists ``(score, wanted_title)``, best first. Job titles close to none are left out.
+    """
+    ranked = "sort_array(collect_list((-score AS rank, wanted_title)))"
+    close = f"transform({ranked}, hit -> (-hit.rank AS score, hit.wanted_title AS wanted_title))"
+    hits = score_all_titles(contacts, targets).where(F.col("score") >= threshold)
+    return materialize(hits.groupBy("job_title").agg(F.expr(close).alias("close")))
+
+
+def with_target_title_score(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Judge rows that have a ``target_id`` and the list ``close`` by that target's titles.
+
+    ``title_score`` is the best score among them, null if none is close. ``has_wanted_title`` is
+    true if there is such a score, or if the target wants no title in particular.
+    """
+    wishes = targets.select("target_id", comma_items("titles").alias("wanted_titles"))
+    best_title = "get(array_intersect(close.wanted_title, wanted_titles), 0)"
+    return rows.join(wishes, "target_id").selectExpr(
+        *(column for column in rows.columns if column != "close"),
+        f"get(close, int(array_position(close.wanted_title, {best_title})) - 1).score"
+        " AS title_score",
+        "(size(wanted_titles) = 0 OR arrays_overlap(close.wanted_title, wanted_titles)) IS TRUE"
+        " AS has_wanted_title",
+    )
+
+
 def match_any_wanted_title(
     contacts: DataFrame, targets: DataFrame, threshold: int = DEFAULT_RULES.title_threshold
 ) -> DataFrame:
@@ -80,13 +76,29 @@ def match_any_wanted_title(
 
     Adds the best ``title_score`` and the ``wanted_title`` that gives it, the first of equals.
     """
-    best = (
-        score_all_titles(contacts, targets)
-        .where(F.col("score") >= threshold)
-        .groupBy("job_title")
-        .agg(
-            F.expr("min_by(wanted_title, (-score, wanted_title)) AS wanted_title"),
-            F.max("score").alias("title_score"),
-        )
+    best = close_titles(contacts, targets, threshold).selectExpr(
+        "job_title", "close[0].wanted_title AS wanted_title", "close[0].score AS title_score"
+    )
+    return contacts.join(best, "job_title")
+
+
+def match_titles(rows: DataFrame, threshold: int = DEFAULT_RULES.title_threshold) -> DataFrame:
+    """Keep the rows whose ``job_title`` is close to one in their own comma list ``titles``.
+
+    Adds the best ``title_score``. A row that lists no title stays, with a null score.
+    """
+    pair = ["held_title", "title_list"]
+    keyed = rows.withColumns(
+        {"held_title": F.expr("coalesce(job_title, '')"), "title_list": F.expr("coalesce(titles, '')")}
+    )
+    scores = (
+        distinct_keys(keyed, pair)
+        .withColumn("held_tokens", tokens("held_title"))
+        .withColumn("wanted_title", F.explode_outer(comma_items("title_list")))
+        .withColumn("wanted_tokens", tokens("wanted_title"))
+        .withColumn("score", token_set_score("wanted_tokens", "held_tokens"))
+        .groupBy(*pair)
+        .agg(F.expr("max(score) FILTER (WHERE wanted_title IS NOT NULL) AS title_score"))
+        .where(F.isnull("title_score") | (F.col("title_score") >= threshold))
     )
-    return contacts.join(materialize(best), "job_title")
+    return keyed.join(materialize(scores), pair).select(*rows.columns, "title_score")

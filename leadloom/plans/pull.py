@@ -1,7 +1,8 @@
 """The lead pull: from requests to candidates, survivors, picks and finally leads."""
 
+import operator
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +16,45 @@ from leadloom.operators.profiles import (
     callable_phone,
     enrich_contacts,
     may_be_contacted,
-    project_profile,
 )
 from leadloom.operators.quotas import INTENT, PULLS, REQUEST_KEY, TERRITORY, plan_requests
 from leadloom.operators.radius import branch_reach
 from leadloom.operators.rows import distinct_keys, union_batches
-from leadloom.operators.search import is_reachable, search_company_contacts, search_contacts
+from leadloom.operators.search import (
+    is_reachable,
+    is_suitable,
+    search_company_contacts,
+    search_contacts,
+    suitable_contacts,
+)
 from leadloom.operators.selection import best_per_company, exclude_companies, take_quota
-from leadloom.operators.titles import title_accepted, with_title_score
+from leadloom.operators.titles import close_titles, with_target_title_score
 from leadloom.rules import DEFAULT_RULES, Rules
+from leadloom.session import in_parallel
+from leadloom.sources.schemas import PROFILE_FIELDS, ddl
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
-PICK_COLUMNS = ["region_id", *REQUEST_KEY, "pull", "pick", "contact_id", "company_id", "title_score"]
+PICK_COLUMNS = {
+    "region_id": "bigint",
+    "branch_id": "bigint",
+    "target_id": "bigint",
+    "pull": "string",
+    "pick": "int",
+    "contact_id": "bigint",
+    "company_id": "bigint",
+    "title_score": "int",
+}
 
 # The profile fields that a lead carries unless others are asked for.
 LEAD_FIELDS = ("job_title", "email", "phone", "street", "zip")
 
-LEAD_COLUMNS = [*PICK_COLUMNS, *LEAD_FIELDS]
+LEAD_COLUMNS = PICK_COLUMNS | {name: PROFILE_FIELDS[name] for name in LEAD_FIELDS}
+LEAD_SCHEMA = ddl(LEAD_COLUMNS)
+
+_PERSON_COLUMNS = (
+    "contact_id company_id job_title has_email has_mobile_phone zip hq_zip codes revenue".split()
+)
 
 
 class LeadPull:
@@ -83,56 +105,45 @@ class LeadPull:
             requests, tables.intent_signals, tables.companies, self.reach, self.rules
         )
 
-    def search(self, pull: str) -> DataFrame:
-        """The people whom the requests of one kind of pull find."""
-        tables = self.tables
-        if pull == TERRITORY:
-            return search_contacts(
-                self._requests_of(pull), tables.contacts, tables.companies, self.reach, self.rules
-            )
-        interested = materialize(distinct_keys(self.signals, [*REQUEST_KEY, "company_id"]))
-        return search_company_contacts(interested, tables.contacts, self.rules)
-
     @cached_property
-    def found(self) -> DataFrame:
-        """One row per request and person found."""
-        return union_batches(*(self.search(pull) for pull in self._pulls))
+    def interested_companies(self) -> DataFrame:
+        """The distinct companies behind each intent request's best signals."""
+        return materialize(distinct_keys(self.signals, [*REQUEST_KEY, "company_id"]))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """The full records of people, at most one each."""
         return self.tables.profiles
 
+    @cached_property
+    def found(self) -> DataFrame:
+        """One row per request and person whom its search finds, before any further test."""
+        self._prepare_searches()
+        return self._search(self._suitable_people())
+
     @cached_property
     def candidates(self) -> DataFrame:
-        """The people found, with the facts that :attr:`tests` needs."""
-        rows = materialize(self._with_profile_facts(self.found))
-        if self.rules.matchback:
-            book = known_places(self.tables, self.rules)
-            rows = matchback.with_address_hits(rows, book, self.rules.address_threshold)
-        return with_title_score(rows, self.requests, "target_id")
+        """The same rows as :attr:`found`, with the facts that :attr:`tests` needs."""
+        tables, rules = self.tables, self.rules
+        suitable = tables.contacts.where(is_suitable(rules))
+        people, titles, _ = in_parallel(
+            tables.spark,
+            lambda: with_profile_facts(self._suitable_people(), self.profiles, tables, rules),
+            lambda: close_titles(suitable, tables.targets, rules.title_threshold),
+            self._prepare_searches,
+        )
+        found = self._search(people.join(titles, "job_title", "left"))
+        return with_target_title_score(found, tables.targets)
 
     @cached_property
     def tests(self) -> dict[str, Column]:
         """The tests that a candidate must pass, by name, in the order of the funnel."""
-        tests = {
-            "titled": title_accepted(self.rules.title_threshold),
-            "reachable": is_reachable(),
-            "enriched": F.isnotnull("has_profile"),
-        }
-        if self.rules.screen_consent:
-            tests["consenting"] = may_be_contacted()
-        if self.rules.matchback:
-            tests["not_customer"] = ~matchback.is_hit(*matchback.CUSTOMER_KINDS)
-            tests["not_prospect"] = ~matchback.is_hit(matchback.PROSPECT)
-        return tests
+        return {"titled": F.col("has_wanted_title"), **person_tests(self.rules)}
 
     @cached_property
     def survivors(self) -> DataFrame:
         """The candidates who pass every test."""
-        rows = self.candidates
-        for test in self.tests.values():
-            rows = rows.where(test)
+        rows = self.candidates.where(all_of(self.tests.values()))
         return rows.select(*REQUEST_KEY, "contact_id", "company_id", "title_score")
 
     def winners(self) -> DataFrame:
@@ -163,14 +174,57 @@ class LeadPull:
     def _requests_of(self, pull: str) -> DataFrame:
         return self.requests.where(F.col("pull") == pull)
 
-    def _with_profile_facts(self, found: DataFrame) -> DataFrame:
-        fields = ["contact_id"]
-        if self.rules.matchback:
-            fields += ["street", "zip"]
-        if self.rules.screen_consent:
-            fields += [*JURISDICTION_FLAGS, "mobile_phone_do_not_call"]
-        facts = project_profile(self.profiles, fields).withColumn("has_profile", F.lit(True))
-        return found.join(facts, "contact_id", "left")
+    def _prepare_searches(self) -> None:
+        in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)
+        if INTENT in self._pulls:
+            _ = self.interested_companies
+
+    def _suitable_people(self) -> DataFrame:
+        people = suitable_contacts(self.tables.contacts, self.tables.companies, self.rules)
+        return people.select(*_PERSON_COLUMNS)
+
+    def _search(self, people: DataFrame) -> DataFrame:
+        searches = {}
+        if TERRITORY in self._pulls:
+            requests = self._requests_of(TERRITORY)
+            searches[TERRITORY] = search_contacts(requests, people, self.reach, self.rules)
+        if INTENT in self._pulls:
+            searches[INTENT] = search_company_contacts(self.interested_companies, people)
+        return union_batches(*(rows.withColumn("pull", F.lit(p)) for p, rows in searches.items()))
+
+
+def with_profile_facts(
+    people: DataFrame, profiles: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add what :func:`person_tests` needs to know about each person's profile."""
+    facts = [F.lit(True).alias("has_profile")]
+    if rules.screen_consent:
+        facts += [*JURISDICTION_FLAGS, "mobile_phone_do_not_call"]
+    if rules.matchback:
+        facts += ["street", F.col("zip").alias("street_zip")]
+    enriched = people.join(profiles.select("contact_id", *facts), "contact_id", "left")
+    if not rules.matchback:
+        return materialize(enriched)
+    stored, book = in_parallel(
+        tables.spark, lambda: materialize(enriched), lambda: known_places(tables, rules)
+    )
+    return matchback.with_address_hits(stored, book, rules.address_threshold, "street_zip")
+
+
+def person_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The tests that don't depend on the request, by name. None of them gives null."""
+    tests = {"reachable": is_reachable(), "enriched": F.isnotnull("has_profile")}
+    if rules.screen_consent:
+        tests["consenting"] = may_be_contacted()
+    if rules.matchback:
+        tests["not_customer"] = ~matchback.is_hit(*matchback.CUSTOMER_KINDS)
+        tests["not_prospect"] = ~matchback.is_hit(matchback.PROSPECT)
+    return tests
+
+
+def all_of(tests: Iterable[Column]) -> Column:
+    """Whether every test passes."""
+    return reduce(operator.and_, tests)
 
 
 def known_places(tables: Tables, rules: Rules = DEFAULT_RULES) -> AddressBook:

@@ -1,7 +1,11 @@
-"""A Spark session set up for this library's jobs."""
+"""Setting up a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +29,12 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("leadloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that their Spark jobs overlap, and list their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [step.result() for step in running]
