@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from leadloom.errors import InputError
 from leadloom.rules import Rules
-from leadloom.sources.schemas import InputError
 from leadloom.sources.tables import Tables
 
 __all__ = ["InputError", "Rules", "Tables"]

@@ -1,7 +1,5 @@
 """Where new branches should go: k-means over the places of companies."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +24,10 @@ def propose_branch_sites(companies: DataFrame, n_sites: int = 10, starts: int =
     companies = materialize(companies)
     points = companies.groupBy("lat", "lon").agg(F.count("*").alias("weight"))
     attempts = points.withColumn("start", F.explode(F.lit(list(range(starts)))))
-    solve = partial(_solve, n_sites)
+
+    def solve(attempt: pd.DataFrame) -> pd.DataFrame:
+        return _cluster(attempt, n_sites)
+
     solutions = materialize(
         spread(attempts, "start").groupBy("start").applyInPandas(solve, _SOLUTION_SCHEMA)
     )
@@ -35,7 +36,7 @@ def propose_branch_sites(companies: DataFrame, n_sites: int = 10, starts: int =
     return placed.select(*companies.columns, "site_id", "site_lat", "site_lon")
 
 
-def _solve(n_sites: int, attempt: pd.DataFrame) -> pd.DataFrame:
+def _cluster(attempt: pd.DataFrame, n_sites: int) -> pd.DataFrame:
     """Lloyd's algorithm, until no point changes its site. Sites are numbered from the west."""
     attempt = attempt.sort_values(["lat", "lon"])
     points, weights = attempt[["lat", "lon"]].to_numpy(), attempt["weight"].to_numpy(float)

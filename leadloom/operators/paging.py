@@ -14,7 +14,7 @@ from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.operators.ranking import Order, number_rows, top_per_group
 from leadloom.rules import DEFAULT_RULES
 
-_DELIVERED_COLUMNS = [*REQUEST_KEY, "contact_id", "company_id", "title_score", "page"]
+_LEAD_COLUMNS = [*REQUEST_KEY, "contact_id", "company_id", "title_score"]
 
 
 def page_window(
@@ -49,11 +49,12 @@ def pick_page_by_page(pooled: DataFrame) -> DataFrame:
     whether they turn out ``deliverable`` once enriched. After each page, every company still
     unserved offers its best waiting person, and as many are picked as the quota lacks. A pick
     that is not deliverable is lost, and a colleague gets a turn after the next page.
+    ``round_no`` is the page after which a person was delivered.
 
     Each page depends on the one before, so a request is one group. The page limit bounds its size.
     """
-    columns = pooled.select(*_DELIVERED_COLUMNS, "quota", "deliverable")
-    schema = pooled.select(*_DELIVERED_COLUMNS).schema.toNullable()
+    columns = pooled.select(*_LEAD_COLUMNS, "page", "quota", "deliverable")
+    schema = pooled.select(*_LEAD_COLUMNS).schema.toNullable().add("round_no", "integer")
     return columns.groupBy(*REQUEST_KEY).applyInArrow(_pick_for_request, schema)
 
 
@@ -66,8 +67,8 @@ def _pick_for_request(request: pa.Table) -> pa.Table:
 
     waiting = defaultdict(list)
     delivered = {}
-    for _, page in groupby(people, key=itemgetter(0)):
-        arrivals = [person for person in page if person[1] not in delivered]
+    for page, on_page in groupby(people, key=itemgetter(0)):
+        arrivals = [person for person in on_page if person[1] not in delivered]
         if not arrivals:
             continue
         for _, company, score, contact, row in arrivals:
@@ -76,8 +77,10 @@ def _pick_for_request(request: pa.Table) -> pa.Table:
         for _, company in nsmallest(quota - len(delivered), offers):
             _, _, row = heappop(waiting[company])
             if deliverable[row]:
-                delivered[company] = row
+                delivered[company] = row, page
                 del waiting[company]
         if len(delivered) == quota:
             break
-    return request.select(_DELIVERED_COLUMNS).take(pa.array(delivered.values(), pa.int64()))
+    rows = pa.array([row for row, _ in delivered.values()], pa.int64())
+    pages = pa.array([page for _, page in delivered.values()], pa.int32())
+    return request.select(_LEAD_COLUMNS).take(rows).append_column("round_no", pages)

@@ -5,13 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.errors import InputError
 from leadloom.functions.text import clean_zip, match_key
 from leadloom.operators.columns import score_pairs
 from leadloom.operators.rows import union_batches
 from leadloom.operators.search import distinct_contacts
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.responses import RECENCY
-from leadloom.sources.schemas import PROFILE_FIELDS, InputError
+from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.scratch import materialize
 
 # The fields that a newer enrichment replaces in a stored profile.

@@ -28,10 +28,7 @@ def search_pages(found: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def paged_leads(pull: LeadPull) -> DataFrame:
-    """The leads of a pull that buys an enrichment only for the people it picks, page by page.
-
-    ``round_no`` is the page after which a lead was delivered.
-    """
+    """The leads of a pull that buys an enrichment only for the people it picks, page by page."""
     assessed = pull.candidates.select(
         *REQUEST_KEY,
         "pull",
@@ -42,5 +39,4 @@ def paged_leads(pull: LeadPull) -> DataFrame:
         all_of(pull.tests.values()).alias("deliverable"),
     )
     pooled = search_pages(assessed, pull.rules).where("promising")
-    delivered = pick_page_by_page(pooled.join(pull.requests.select(*REQUEST_KEY, "quota"), REQUEST_KEY))
-    return delivered.withColumnRenamed("page", "round_no")
+    return pick_page_by_page(pooled.join(pull.requests.select(*REQUEST_KEY, "quota"), REQUEST_KEY))

@@ -1,7 +1,12 @@
 """The business settings of a lead pull."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
+from pathlib import Path
+from typing import Any
+
+from leadloom.errors import InputError
 
 BILLING_KEYS = ("billing_zip", "service_zip")
 COMPANY_ORDERS = ("score", "last_seen")
@@ -53,22 +58,46 @@ class Rules:
     def __post_init__(self) -> None:
         for name in ("budget", "radius_miles"):
             if getattr(self, name) < 0:
-                raise ValueError(f"{name} must not be negative")
+                raise InputError(f"{name} must not be negative")
         for name in ("signals_per_request", "page_size", "company_page_size", "max_pages"):
             if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1")
+                raise InputError(f"{name} must be at least 1")
         for name in ("title_threshold", "address_threshold"):
             if not 0 <= getattr(self, name) <= 100:
-                raise ValueError(f"{name} must lie between 0 and 100")
+                raise InputError(f"{name} must lie between 0 and 100")
         if self.billing_key not in BILLING_KEYS:
-            raise ValueError(f"billing_key must be one of {BILLING_KEYS}")
+            raise InputError(f"billing_key must be one of {BILLING_KEYS}")
         if self.company_order not in COMPANY_ORDERS:
-            raise ValueError(f"company_order must be one of {COMPANY_ORDERS}")
+            raise InputError(f"company_order must be one of {COMPANY_ORDERS}")
         if self.signal_start > self.signal_end:
-            raise ValueError("signal_start must not be after signal_end")
+            raise InputError("signal_start must not be after signal_end")
 
 
 DEFAULT_RULES = Rules()
 
 # The older way of choosing, kept so that earlier months can be reproduced.
 LEGACY_RULES = Rules(company_order="last_seen", billing_key="service_zip", signals_per_request=50)
+
+
+def read_rules(path: str) -> Rules:
+    """The default rules, overridden by the JSON object in a local file. Dates are yyyy-MM-dd."""
+    try:
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        return Rules(**{name: _parse_setting(name, value) for name, value in settings.items()})
+    except (OSError, ValueError) as error:
+        raise InputError(f"{path}: {error}") from error
+
+
+def _parse_setting(name: str, value: Any) -> Any:
+    match asdict(DEFAULT_RULES).get(name), value:
+        case None, _:
+            raise InputError(f"there is no rule {name}")
+        case date(), str():
+            return date.fromisoformat(value)
+        case tuple(), list():
+            return tuple(value)
+        case float(), int():
+            return float(value)
+        case default, _ if type(default) is type(value):
+            return value
+    raise InputError(f"{name} cannot be {value!r}")

@@ -4,14 +4,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from leadloom.errors import InputError
+
 Columns = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
-
-class InputError(ValueError):
-    """An input that a job cannot safely work with."""
-
-
 # The 61 fields of an enriched record: the person, the compliance flags, the job, the employer.
 PROFILE_FIELDS: Columns = {
     "contact_id": "bigint",

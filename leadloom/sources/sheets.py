@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.errors import InputError
 from leadloom.functions.text import clean_zip, trimmed
 from leadloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from leadloom.sources.schemas import TABLES, InputError, require_columns
+from leadloom.sources.schemas import TABLES, require_columns
 
 # The heading under which each column stands in its sheet.
 TARGET_HEADINGS = {

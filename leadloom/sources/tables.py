@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.sources.schemas import TABLES, InputError, check_schema, read_schema
+from leadloom.errors import InputError
+from leadloom.sources.schemas import TABLES, check_schema, read_schema
 
 
 class Tables:
