@@ -1,105 +1,115 @@
 """The token-set score on which all fuzzy matching rests.
 
-Each text is reduced to its set of words and written out as the words both texts share, followed
-by its own. The score is the best similarity among the shared part and the two written-out texts,
-where similarity is ``200 * longest common subsequence / both lengths``. Word order and
-punctuation therefore don't matter, and a subset of the other's words scores 100.
+Each text is reduced to its sorted set of words, and written out as the words that both texts
+share followed by its own. The score is the best similarity among the shared part and the two
+written-out texts, where similarity is ``200 * longest common subsequence / both lengths``. Word
+order and punctuation therefore don't matter, and a subset of the other's words scores 100.
 
-Spark does the splitting and the set algebra. It has no longest-common-subsequence function, so
-that last step runs on Arrow batches.
+Spark has no longest-common-subsequence function, so the score runs on Arrow batches.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from leadloom.functions.text import ColumnOrName
-
 _WORD_BITS = 64
 _ASCII_CODES = 128
 
 
-def tokens(text: ColumnOrName) -> Column:
-    """The sorted, distinct, lower-case words of a text, after deleting non-ASCII characters."""
-    plain = F.lower(F.regexp_replace(text, r"[^\x00-\x7F]+", ""))
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit("[a-z0-9_]+"), 0)))
-
-
-def token_set_score(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Score two results of :func:`tokens` from 0 to 100. A null or empty side scores 0."""
+def token_set_score(left: Column | str, right: Column | str) -> Column:
+    """Score two text columns from 0 to 100. A side that is null or has no words scores 0."""
     # The score is deterministic. Declaring otherwise stops the optimizer from computing it
     # twice, once for a filter on it and once for the column.
-    score = F.arrow_udf(_score_batch, IntegerType()).asNondeterministic()
-    return score(
-        F.length(F.concat_ws(" ", F.array_intersect(left, right))),
-        F.concat_ws(" ", F.array_except(left, right)),
-        F.concat_ws(" ", F.array_except(right, left)),
-    )
+    return F.arrow_udf(score_batch, IntegerType()).asNondeterministic()(left, right)
 
 
-def _score_batch(shared_length: pa.Array, left_rest: pa.Array, right_rest: pa.Array) -> pa.Array:
-    left, right = _AsciiColumn(left_rest), _AsciiColumn(right_rest)
-    shared = shared_length.to_numpy().astype(np.int64)
+def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The scores of a batch of pairs, rounded half to even."""
+    shared_words, left_rest, right_rest = _split_words(left, right)
+    shared, a, b = (_lengths(part) for part in (shared_words, left_rest, right_rest))
     # Both written-out texts begin with the shared words and a space, so only the rests differ.
     head = shared + (shared > 0)
-    shorter_rest = np.minimum(left.lengths, right.lengths)
-    shorter_text = np.where(shorter_rest > 0, head + shorter_rest, shared)
+    shorter_text = np.where(np.minimum(a, b) > 0, head + np.minimum(a, b), shared)
     against_shared = 200 * shared / np.maximum(shared + shorter_text, 1)
-    common = head + _common_subsequence_lengths(left, right)
-    against_other = 200 * common / np.maximum(2 * head + left.lengths + right.lengths, 1)
+    common = head + _common_subsequence_lengths(left_rest, right_rest)
+    against_other = 200 * common / np.maximum(2 * head + a + b, 1)
     return pa.array(np.rint(np.maximum(against_shared, against_other)).astype(np.int32))
 
 
-class _AsciiColumn:
-    """A numpy view of a batch of non-null ASCII strings."""
+def _split_words(left: pa.Array, right: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """For each pair, sorted and joined: the shared words, the left's own and the right's own."""
+    texts = pa.concat_arrays([left, right]).cast(pa.string()).fill_null("").dictionary_encode()
+    plain = pc.ascii_lower(pc.replace_substring_regex(texts.dictionary, r"[^\x00-\x7F]+", ""))
+    split = pc.split_pattern(pc.replace_substring_regex(plain, r"[^\w ]+", " "), " ")
+    vocabulary = split.values.unique().sort()
+    vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))
+    numbered = pa.ListArray.from_arrays(split.offsets, pc.index_in(split.values, vocabulary))
+    n_pairs, n_words = len(left), len(vocabulary) + 1
 
-    def __init__(self, strings: pa.Array):
-        strings = strings.cast(pa.large_string())
-        _, offsets, characters = strings.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
-        self.starts, self.lengths = bounds[:-1], np.diff(bounds)
-        self.codes = np.frombuffer(characters or b"", np.uint8)
+    # A word of a pair is one number, so that set operations treat the whole batch at once.
+    def word_set(side: pa.Array) -> np.ndarray:
+        lists = numbered.take(side)
+        numbers = pc.add(pc.multiply(pc.list_parent_indices(lists), n_words), lists.flatten())
+        ordered = np.sort(numbers.drop_null().to_numpy())
+        return ordered[np.diff(ordered, prepend=-1) > 0]
 
-    def by_position(self, rows: np.ndarray):
-        """For each position in turn, the given rows that reach it and their characters there."""
-        for position in range(self.lengths[rows].max(initial=0)):
-            rows = rows[self.lengths[rows] > position]
-            yield rows, self.codes[self.starts[rows] + position]
+    def written_out(numbers: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(numbers, np.arange(n_pairs + 1) * n_words).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, vocabulary.take(numbers % n_words))
+        return pc.binary_join(lists, " ")
 
-    def text(self, row: int) -> bytes:
-        return self.codes[self.starts[row] :][: self.lengths[row]].tobytes()
+    a, b = word_set(texts.indices[:n_pairs]), word_set(texts.indices[n_pairs:])
+    a_shared, b_shared = (np.isin(x, y, assume_unique=True) for x, y in ((a, b), (b, a)))
+    return written_out(a[a_shared]), written_out(a[~a_shared]), written_out(b[~b_shared])
 
 
-def _common_subsequence_lengths(left: _AsciiColumn, right: _AsciiColumn) -> np.ndarray:
-    """The bit-vector method of Crochemore et al. (2001), for all rows of a batch at once.
+def _common_subsequence_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The bit-vector method of Crochemore et al. (2001), for all pairs of a batch at once.
 
     Every character of the left text owns a bit, and the cleared bits count the subsequence.
     """
-    fits = left.lengths <= _WORD_BITS
-    masks = np.zeros((_ASCII_CODES, len(fits)), np.uint64)
-    for position, (rows, codes) in enumerate(left.by_position(np.flatnonzero(fits))):
+    fits = _lengths(left) <= _WORD_BITS
+    masks = np.zeros((_ASCII_CODES, len(left)), np.uint64)
+    for position, (rows, codes) in enumerate(_by_position(left, np.flatnonzero(fits))):
         masks[codes, rows] |= np.uint64(1 << position)
-    state = ~np.zeros(len(fits), np.uint64)
-    for rows, codes in right.by_position(np.flatnonzero(fits)):
+    state = ~np.zeros(len(left), np.uint64)
+    for rows, codes in _by_position(right, np.flatnonzero(fits)):
         state[rows] = _advance(state[rows], masks[codes, rows])
     lengths = np.bitwise_count(~state).astype(np.int64)
     for row in np.flatnonzero(~fits):
-        lengths[row] = _long_subsequence_length(left.text(row), right.text(row))
+        lengths[row] = _long_subsequence_length(left[row].as_py(), right[row].as_py())
     return lengths
 
 
-def _long_subsequence_length(left: bytes, right: bytes) -> int:
-    """The same method on Python's unbounded integers, for texts that outgrow a machine word."""
+def _long_subsequence_length(left: str, right: str) -> int:
+    """The same method on Python's unbounded integers, for a text that outgrows a machine word."""
     masks = [0] * _ASCII_CODES
-    for position, code in enumerate(left):
+    for position, code in enumerate(left.encode()):
         masks[code] |= 1 << position
     state = -1
-    for code in right:
+    for code in right.encode():
         state = _advance(state, masks[code])
     return (~state).bit_count()
 
 
-def _advance(state, mask):
+def _advance[Bits: (int, np.ndarray)](state: Bits, mask: Bits) -> Bits:
     return (state + (state & mask)) | (state & ~mask)
+
+
+def _by_position(texts: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each position in turn, the given rows that reach it and their characters there."""
+    lengths = _lengths(texts)
+    starts = np.cumsum(lengths) - lengths
+    codes = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    for position in range(lengths[rows].max(initial=0)):
+        rows = rows[lengths[rows] > position]
+        yield rows, codes[starts[rows] + position]
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -1,60 +1,70 @@
-"""Cleaning of the hand-typed text that joins and filters rest on."""
+"""Cleaning of the hand-typed text that joins and filters rest on.
+
+Each function takes a column name, or any SQL expression that gives text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
 ZIP_LENGTH = 5
 
 
-def trimmed(text: ColumnOrName) -> Column:
+def trimmed(text: str) -> Column:
     """The text without outer spaces; null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim({text}), '')")
 
 
-def match_key(text: ColumnOrName) -> Column:
+def match_key(text: str) -> Column:
     """The form in which names and emails are compared: trimmed, lower-case, null if blank."""
     return F.lower(trimmed(text))
 
 
-def digits(text: ColumnOrName) -> Column:
-    """Only the digits of a text, so that phone numbers compare equal in any format."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+def digits(text: str) -> Column:
+    """Only the digits, so that phone numbers compare equal in any format; null if blank."""
+    return F.regexp_replace(trimmed(text), "[^0-9]+", "")
 
 
-def clean_zip(raw: ColumnOrName) -> Column:
+def clean_zip(raw: str) -> Column:
     """Undo what spreadsheets do to ZIP codes: ``2134`` and `` 2134.0`` both give ``02134``.
 
     Longer values such as ZIP+4 are never cut. A blank gives null, which joins to nothing.
     """
-    bare = F.regexp_replace(F.trim(raw), r"\.0\z", "")
-    length = F.length(bare)
-    return F.when(length >= ZIP_LENGTH, bare).when(length > 0, F.lpad(bare, ZIP_LENGTH, "0"))
+    # This runs on every row of the largest tables, and a regular expression is four times slower.
+    text = f"trim({raw})"
+    bare = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    return F.expr(
+        f"CASE WHEN length({bare}) >= {ZIP_LENGTH} THEN {bare}"
+        f" WHEN {bare} != '' THEN lpad({bare}, {ZIP_LENGTH}, '0') END"
+    )
 
 
-def comma_items(text: ColumnOrName) -> Column:
+def comma_items(text: str) -> Column:
     """The distinct, trimmed, non-empty items of a comma list, in order; none for null."""
-    item = F.lit("[^, ](?:[^,]*[^, ])?")
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), item, 0))
+    item = "[^, ](?:[^,]*[^, ])?"
+    return F.expr(f"array_distinct(regexp_extract_all(coalesce({text}, ''), '{item}', 0))")
 
 
-def tagged(tag: str, values: Column) -> Column:
-    """The non-null values of an array, each prefixed by a tag that says what it is."""
-    present = F.array_compact(F.coalesce(values, F.array()))
-    return F.transform(present, lambda value: F.concat(F.lit(f"{tag}: "), value))
+def words(text: str) -> Column:
+    """The sorted, distinct, lower-case words, after deleting non-ASCII characters."""
+    plain = rf"lower(regexp_replace(coalesce({text}, ''), r'[^\x00-\x7F]+', ''))"
+    return F.expr(rf"sort_array(array_distinct(regexp_extract_all({plain}, r'\w+', 0)))")
 
 
-def first_word(text: ColumnOrName) -> Column:
-    """The first run of characters that are not Unicode white space; null if there is none."""
-    return F.regexp_substr(text, F.lit(r"(?U)\S+"))
+def first_word(text: str) -> Column:
+    """The first run of characters that are not Unicode white space; empty if there is none."""
+    return F.expr(rf"regexp_extract(coalesce({text}, ''), r'(?U)\S+', 0)")
 
 
-def industry_keyword(industry: ColumnOrName) -> Column:
+def industry_keyword(industry: str) -> Column:
     """The keyword of an industry written ``Sector,keyword``; null if it has none."""
-    return trimmed(F.split_part(industry, F.lit(","), F.lit(2)))
+    return trimmed(f"split_part({industry}, ',', 2)")
 
 
-def printed_id(record: ColumnOrName) -> Column:
+def printed_id(record: str) -> Column:
     """The id in a printed record such as ``{'id': 7, 'name': 'A'}``; null if there is none."""
-    return F.regexp_extract(record, r"'id':\s*([0-9]+)", 1).try_cast("bigint")
+    return F.regexp_extract(F.expr(record), r"'id':\s*([0-9]+)", 1).try_cast("bigint")
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL expression, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.similarity import tokens
-from leadloom.functions.text import comma_items, match_key, tagged
-from leadloom.models.holdout import is_held_out
+from leadloom.functions.text import comma_items, match_key, words
+from leadloom.models.examples import is_held_out, tagged
 from leadloom.operators.rows import distinct_keys
 from leadloom.sources.scratch import materialize
 
@@ -27,7 +26,7 @@ def learn_management_level(contacts: DataFrame) -> DataFrame:
     """The ``predicted_level``, from the job title, of each unlabelled or held-out contact."""
     people = distinct_keys(contacts, ["contact_id", "management_level", "job_title"])
     features = F.concat(
-        tagged("word", tokens("job_title")), tagged("title", F.array(match_key("job_title")))
+        tagged("word", words("job_title")), tagged("title", F.array(match_key("job_title")))
     )
     predicted = predict_labels(people, "contact_id", "management_level", ["job_title"], features)
     return predicted.withColumnRenamed("predicted", "predicted_level")
@@ -36,9 +35,9 @@ def learn_management_level(contacts: DataFrame) -> DataFrame:
 def learn_industry_code(companies: DataFrame) -> DataFrame:
     """The ``predicted_code``, from name and keywords, of each unlabelled or held-out company."""
     labelled = companies.withColumn("main_code", F.get(comma_items("industry_codes"), 0))
-    keywords = comma_items(F.lower("industry_keywords"))
+    keywords = comma_items("lower(industry_keywords)")
     features = F.concat(
-        tagged("word", tokens("company_name")),
+        tagged("word", words("company_name")),
         tagged("keyword", keywords),
         tagged("first keyword", F.slice(keywords, 1, 1)),
     )
@@ -67,7 +66,7 @@ def predict_labels(
     asked = examples.where(~trains)
     predictions = (
         per_feature(distinct_keys(asked, ["input"]))
-        .join(_weights(materialize(counts)), "feature")
+        .join(materialize(_weights(materialize(counts))), "feature")
         .groupBy("input", "label")
         .agg((F.max("prior") + F.sum("evidence")).alias("belief"))
         .groupBy("input")

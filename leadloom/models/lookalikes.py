@@ -6,8 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import comma_items, tagged
-from leadloom.models.holdout import is_held_out
+from leadloom.functions.text import comma_items
+from leadloom.models.examples import is_held_out, tagged
 from leadloom.sources.scratch import materialize
 
 _HASHED_TRAITS = 1 << 12
@@ -41,7 +41,7 @@ def customer_lookalike_scores(companies: DataFrame) -> DataFrame:
 def _described(companies: DataFrame) -> DataFrame:
     traits = F.concat(
         tagged("code", comma_items("industry_codes")),
-        tagged("keyword", comma_items(F.lower("industry_keywords"))),
+        tagged("keyword", comma_items("lower(industry_keywords)")),
         tagged("country", F.array("country")),
         tagged("defunct", F.expr("array(string(is_defunct))")),
     )

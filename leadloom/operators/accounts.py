@@ -1,41 +1,34 @@
 """Searching the directory with the optional criteria of an account list.
 
 A join on "absent or equal" would compare every search with every person. Instead, each search
-takes one of three routes, by the most selective criterion that it gives. On each route searches
-and people meet on hashed keys, and all criteria are then checked on the pairs that meet.
+takes one of three routes, by the most selective criterion that it gives. Each route is an
+equi-join, and all criteria are then checked on the pairs that it brings together.
 """
 
-from functools import partial
 from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.geo import Grid, miles_between
-from leadloom.functions.text import clean_zip, comma_items, digits, match_key, trimmed
+from leadloom.functions.geo import Grid, Point, miles_between
+from leadloom.functions.text import clean_zip, comma_items, digits, match_key
 from leadloom.operators.industries import industry_accepted, offered_code_keys, wanted_code_keys
 from leadloom.operators.radius import locate
-from leadloom.operators.rows import union_batches
+from leadloom.operators.rows import distinct_keys, union_batches
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 
 _CENTRE = ("centre_lat", "centre_lon")
 _POINTS = {"zip": ("own_lat", "own_lon"), "hq_zip": ("hq_lat", "hq_lon")}
 _PERSONAL_DETAILS = ("email", "phone", "full_name")
+_WANTED_DETAILS = ", ".join(f"wanted_{name}" for name in _PERSONAL_DETAILS)
 
-_GRID = Grid.for_radius(25)
+_GRID = Grid.for_radius(50)
 
-# A search by title alone is keyed by this many leading characters of each title.
+# A search by title alone finds job titles through this many leading characters of its own.
 _GRAM_LENGTH = 6
 
 
-class _Route(NamedTuple):
-    taken: Column
-    search_keys: Column
-    person_keys: Column
-
-
 def with_criteria(account_list: DataFrame) -> DataFrame:
     """Each ``list_row_id`` with its ``criteria``, in a form in which equal searches are equal."""
     zip_code = clean_zip("zip")
@@ -51,18 +44,14 @@ def with_criteria(account_list: DataFrame) -> DataFrame:
 
 def distinct_searches(account_list: DataFrame, zip_centroids: DataFrame) -> DataFrame:
     """One row per distinct ``criteria``, also spread into columns, with a ``search_id``."""
-    searches = (
-        with_criteria(account_list)
-        .groupBy("criteria")
-        .agg(F.min("list_row_id").alias("search_id"))
-        .select("*", "criteria.*", comma_items(F.lower("criteria.titles")).alias("title_parts"))
-    )
-    return locate(searches, zip_centroids, "wanted_zip", _CENTRE)
+    searches = with_criteria(account_list).groupBy("criteria").agg(F.min("list_row_id").alias("search_id"))
+    return locate(searches.select("*", "criteria.*"), zip_centroids, "wanted_zip", _CENTRE)
 
 
 def searchable(people: DataFrame, zip_centroids: DataFrame) -> DataFrame:
     """Eligible contacts with their details in comparable form, and both their ZIPs located."""
-    people = people.withColumns(_comparable_details())
+    title = F.expr("lower(coalesce(job_title, ''))")
+    people = people.withColumns({**_comparable_details(), "lower_title": title})
     for zip_column, point in _POINTS.items():
         people = locate(people, zip_centroids, zip_column, point)
     return people
@@ -71,102 +60,107 @@ def searchable(people: DataFrame, zip_centroids: DataFrame) -> DataFrame:
 def search_accounts(searches: DataFrame, people: DataFrame) -> DataFrame:
     """Pair :func:`distinct_searches` with the :func:`searchable` people who fit them.
 
-    A pair that meets on several keys comes several times. Both inputs are read once per route,
+    A pair that fits in several ways comes several times. Both inputs are read once per route,
     and should be stored tables.
     """
-
-    def keyed_searches(route: _Route) -> DataFrame:
-        return materialize(searches.where(route.taken).withColumn("key", _each(route.search_keys)))
-
-    routes = _routes()
-    keyed = in_parallel(searches.sparkSession, *(partial(keyed_searches, r) for r in routes))
-    pairs = [
-        people.withColumn("key", _each(route.person_keys)).join(route_searches, "key")
-        for route, route_searches in zip(routes, keyed, strict=True)
-    ]
-    return match_criteria(union_batches(*pairs)).drop("key")
+    parts = searches.withColumn("title_part", F.explode_outer(comma_items("lower(titles)")))
+    anonymous = f"coalesce({_WANTED_DETAILS}, wanted_company_name) IS NULL"
+    routes = in_parallel(
+        searches.sparkSession,
+        lambda: _by_identity(parts.where(f"NOT {anonymous}"), people),
+        lambda: _by_area(parts.where(f"{anonymous} AND wanted_zip IS NOT NULL"), people),
+        lambda: _nationwide(parts.where(f"{anonymous} AND wanted_zip IS NULL"), people),
+    )
+    return match_criteria(union_batches(*routes))
 
 
 def match_criteria(pairs: DataFrame) -> DataFrame:
     """Keep the pairs of search and person that meet every criterion given.
 
-    An absent criterion imposes nothing, while a missing value fails a criterion that is given.
+    An absent criterion imposes nothing. A missing value fails a criterion that is given, and a
+    phone without digits equals no other.
     """
-    for name in (*_PERSONAL_DETAILS, "company_name"):
-        pairs = pairs.where(f"wanted_{name} IS NULL OR wanted_{name} = {name}")
+    details = " AND ".join(
+        f"(wanted_{name} IS NULL OR (wanted_{name} = {name} AND {name} != ''))"
+        for name in (*_PERSONAL_DETAILS, "company_name")
+    )
     radius = F.col("radius_miles")
     own, hq = (miles_between(_CENTRE, point) <= radius for point in _POINTS.values())
     in_zip = F.expr("wanted_zip IS NULL OR wanted_zip IN (zip, hq_zip)")
     return (
-        pairs.where(F.when(F.isnull(radius), in_zip).otherwise(own | hq))
+        pairs.where(f"(title_part IS NULL OR contains(lower_title, title_part)) AND {details}")
+        .where(F.when(F.isnull(radius), in_zip).otherwise(own | hq))
         .where(industry_accepted())
-        .where("titles = '' OR exists(title_parts, part -> contains(lower(job_title), part))")
     )
 
 
 def _comparable_details() -> dict[str, Column]:
-    return {
-        "email": match_key("email"),
-        # A phone without digits becomes empty text, which `_routes` lets meet nobody.
-        "phone": digits(trimmed("phone")),
-        "full_name": match_key("full_name"),
-        "company_name": match_key("company_name"),
-    }
-
-
-def _routes() -> list[_Route]:
-    wanted_details = ", ".join(f"wanted_{name}" for name in _PERSONAL_DETAILS)
-    anonymous = f"coalesce({wanted_details}, wanted_company_name) IS NULL"
-
-    # Hashing skips nulls, so a search's key covers just the details that it gives, and a person
-    # has one key for each combination of theirs. A shared mailbox plus a name stays selective.
-    detail_keys = [
-        f"if(coalesce({', '.join(given)}) IS NULL, NULL, xxhash64({', '.join(given)}))"
+    names = ("email", "full_name", "company_name")
+    return {"phone": digits("phone"), **{name: match_key(name) for name in names}}
+
+
+def _by_identity(searches: DataFrame, people: DataFrame) -> DataFrame:
+    """Meet on all the personal details that a search gives, or else on the company's name.
+
+    Hashing skips nulls, so a search has one key and a person has one for each combination of
+    their details. A shared mailbox together with a name thus stays selective.
+    """
+
+    def key(details: str, otherwise: str) -> str:
+        return f"if(coalesce({details}) IS NULL, {otherwise}, xxhash64({details}))"
+
+    wanted = key(_WANTED_DETAILS, "xxhash64(wanted_company_name)")
+    offered = ", ".join(
+        key(", ".join(given), "NULL")
         for size in range(1, len(_PERSONAL_DETAILS) + 1)
         for given in combinations(_PERSONAL_DETAILS, size)
-    ]
-    by_identity = _Route(
-        taken=F.expr(f"NOT {anonymous} AND wanted_phone IS DISTINCT FROM ''"),
-        search_keys=F.expr(
-            f"array(if(coalesce({wanted_details}) IS NULL,"
-            f" xxhash64(wanted_company_name), xxhash64({wanted_details})))"
-        ),
-        person_keys=F.expr(f"array(xxhash64(company_name), {', '.join(detail_keys)})"),
+    )
+    offered_keys = F.expr(f"array_distinct(array(xxhash64(company_name), {offered}))")
+    return _meet(
+        searches.withColumn("key", F.expr(wanted)),
+        people.withColumn("key", F.explode(offered_keys)),
+        ["key"],
     )
 
-    def spot(zip_column: str, point: tuple[str, str]) -> Column:
+
+def _by_area(searches: DataFrame, people: DataFrame) -> DataFrame:
+    """Meet on an industry code and a spot: a grid cell, or the ZIP itself if it has no centroid."""
+
+    def spot(zip_column: str, point: Point) -> Column:
         return F.coalesce(_GRID.cell(point), F.xxhash64(zip_column))
 
     area = F.when(F.isnull("radius_miles"), F.array(spot("wanted_zip", _CENTRE))).when(
         F.isnotnull(_CENTRE[0]), _GRID.cells_around(_CENTRE, "radius_miles")
     )
-    spots = F.array(*(spot(zip_column, point) for zip_column, point in _POINTS.items()))
-    by_area = _Route(
-        taken=F.expr(f"{anonymous} AND wanted_zip IS NOT NULL"),
-        search_keys=_pair_keys(area, wanted_code_keys()),
-        person_keys=_pair_keys(spots, offered_code_keys()),
+    spots = F.array_distinct(F.array(*(spot(*located) for located in _POINTS.items())))
+    return _meet(
+        searches.withColumn("spot", F.explode(area)).withColumn("code", F.explode(wanted_code_keys())),
+        people.withColumn("spot", F.explode(spots)).withColumn("code", F.explode(offered_code_keys())),
+        ["spot", "code"],
     )
 
-    by_title = (
-        "size(wanted_codes) = 0 AND titles != ''"
-        f" AND forall(title_parts, part -> length(part) >= {_GRAM_LENGTH})"
-    )
-    leading_grams = F.expr(f"transform(title_parts, part -> left(part, {_GRAM_LENGTH}))")
-    title = F.lower(F.coalesce("job_title", F.lit("")))
-    all_grams = F.regexp_extract_all(title, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))"), 1)
-    nationwide = _Route(
-        taken=F.expr(f"{anonymous} AND wanted_zip IS NULL"),
-        search_keys=F.when(F.expr(by_title), leading_grams).otherwise(wanted_code_keys()),
-        person_keys=F.concat(offered_code_keys(), all_grams),
-    )
-    return [by_identity, by_area, nationwide]
-
 
-def _pair_keys(places: Column, codes: Column) -> Column:
-    return F.flatten(
-        F.transform(places, lambda place: F.transform(codes, lambda code: F.xxhash64(place, code)))
+def _nationwide(searches: DataFrame, people: DataFrame) -> DataFrame:
+    """Meet on an industry code, or else on a job title that is known to contain the wanted one."""
+    by_title_alone = "size(wanted_codes) = 0 AND title_part IS NOT NULL"
+    by_code = searches.where(f"NOT ({by_title_alone})").withColumn("key", F.explode(wanted_code_keys()))
+    grams = (
+        distinct_keys(people, ["lower_title"])
+        .selectExpr("lower_title AS key", "explode(sequence(1, length(lower_title))) AS start")
+        .withColumn("length", F.expr(f"explode(sequence(1, {_GRAM_LENGTH}))"))
+        .selectExpr("key", "start", "substr(key, start, length) AS gram")
+    )
+    by_title = (
+        searches.where(by_title_alone)
+        .withColumn("gram", F.expr(f"left(title_part, {_GRAM_LENGTH})"))
+        .transform(materialize)
+        .join(grams, "gram")
+        .where("instr(key, title_part) = start")
+        .drop("gram", "start")
     )
+    keys = F.array_append(offered_code_keys(), F.col("lower_title"))
+    return _meet(by_code.unionByName(by_title), people.withColumn("key", F.explode(keys)), ["key"])
 
 
-def _each(keys: Column) -> Column:
-    return F.explode(F.array_distinct(keys))
+def _meet(searches: DataFrame, people: DataFrame, keys: list[str]) -> DataFrame:
+    return people.join(materialize(searches), keys).drop(*keys)

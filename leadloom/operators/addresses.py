@@ -9,11 +9,11 @@ A *place* is a row with a clean ``zip`` and an ``address`` as written.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.similarity import token_set_score, tokens
-from leadloom.functions.text import clean_zip, first_word
+from leadloom.functions.text import clean_zip, first_word, quoted
+from leadloom.operators.columns import score_pairs
 from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.scratch import materialize
@@ -26,15 +26,12 @@ TILE_SIZE = 64
 
 def as_places(rows: DataFrame, zip_column: str, address_column: str, *keep: str) -> DataFrame:
     """The places in a raw ZIP column and an address column, with the columns in ``keep``."""
-    return rows.select(
-        *keep, clean_zip(zip_column).alias("zip"), F.col(address_column).alias("address")
-    )
+    return rows.select(*keep, clean_zip(quoted(zip_column)), address_column).toDF(*keep, *PLACE)
 
 
 def spellings(places: DataFrame, *keep: str) -> DataFrame:
-    """The distinct places that can match anything, each with its ``first_word``."""
-    blocked = distinct_keys(places, [*PLACE, *keep]).withColumn("first_word", first_word("address"))
-    return blocked.where("zip IS NOT NULL AND first_word IS NOT NULL")
+    """The distinct places, each with its ``first_word``."""
+    return distinct_keys(places, [*PLACE, *keep]).withColumn("first_word", first_word("address"))
 
 
 class AddressBook:
@@ -48,77 +45,69 @@ class AddressBook:
 
     def __init__(self, places: DataFrame, labels: Sequence[str] = (), tile_size: int = TILE_SIZE):
         self._labels = list(labels)
-        spelling_id = F.monotonically_increasing_id()
-        self.spellings = materialize(spellings(places, *labels).withColumn("spelling_id", spelling_id))
+        self._list_block = F.xxhash64(*BLOCK, *labels)
+        numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
+        self.spellings = materialize(numbered).where("zip IS NOT NULL AND first_word != ''")
         self._entries = self.spellings.withColumnsRenamed(
-            {"address": "known_address", "spelling_id": "known_id"}
+            {"address": "known_address", "id": "known_id"}
         )
         crowded = (
-            self.spellings.groupBy(*BLOCK, *labels)
-            .agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+            self.spellings.groupBy(self._list_block.alias("list_block"))
+            .agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles"))
             .where("n_tiles > 1")
         )
         self.has_crowded_blocks = not crowded.isEmpty()
         if self.has_crowded_blocks:
             self._crowded = materialize(crowded)
             tile = F.expr("pmod(xxhash64(known_address), coalesce(n_tiles, 1))")
-            sized = self._entries.join(self._crowded, [*BLOCK, *labels], "left")
-            self._entries = sized.withColumn("tile", tile).drop("n_tiles")
+            tiled = self._with_tile_count(self._entries, "left").withColumn("tile", tile)
+            self._entries = tiled.drop("n_tiles")
 
     def matches(self, places: DataFrame, threshold: int) -> DataFrame:
         """Every matching pair: ``zip``, ``address``, ``known_address``, labels and ``score``."""
         sought = spellings(places)
-        pairs = self.first_tile_pairs(sought)
+        found = self.first_tile_matches(sought, threshold)
         if self.has_crowded_blocks:
-            pairs = pairs.unionByName(self.later_tile_pairs(sought))
-        return score_addresses(pairs, threshold).select(
-            *PLACE, "known_address", *self._labels, "score"
-        )
+            found = found.unionByName(self.later_tile_matches(sought, threshold))
+        return found.select(*PLACE, "known_address", *self._labels, "score")
 
-    def best_scores(self, places: DataFrame, threshold: int, enough: int) -> DataFrame:
-        """Per distinct place and list with a match: the best ``score``, counted up to ``enough``.
+    def hits(self, places: DataFrame, threshold: int, enough: int) -> DataFrame:
+        """The ``score`` of matches per place and list, where one that scores ``enough`` will do.
 
-        A place that scores ``enough`` in the first tile is settled, and skips the other tiles.
+        A place with such a match in the first tile skips the other tiles, so a building full of
+        similar addresses costs one tile per address.
         """
-        sought = spellings(places)
-        best = self._best(score_addresses(self.first_tile_pairs(sought), threshold), enough)
+        sought, keys = spellings(places), [*PLACE, *self._labels]
+        found = self.first_tile_matches(sought, threshold).select(*keys, "score")
         if not self.has_crowded_blocks:
-            return best
-        best = materialize(best)
-        settled = best.where(F.col("score") >= enough)
-        later = score_addresses(self.later_tile_pairs(sought, settled), threshold)
-        return self._best(best.unionByName(later.select(*best.columns)), enough)
-
-    def first_tile_pairs(self, sought: DataFrame) -> DataFrame:
-        """Pair spellings with the first tile of their block, which is all of an ordinary block."""
+            return found
+        found = materialize(found.groupBy(*keys).agg(F.max("score").alias("score")))
+        later = self.later_tile_matches(sought, threshold, found.where(F.col("score") >= enough))
+        return found.unionByName(later.select(*keys, "score"))
+
+    def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
+        """Match spellings with the first tile of their block, which is all of an ordinary block."""
         entries = self._entries
         if self.has_crowded_blocks:
             entries = entries.where("tile = 0").drop("tile")
-        # Most addresses have no partner at all, so they are split into words only after the join.
-        return sought.join(entries, BLOCK).select("*", *_tokens_of("address", "known_address"))
-
-    def later_tile_pairs(self, sought: DataFrame, settled: DataFrame | None = None) -> DataFrame:
-        """Pair spellings in crowded blocks, unless ``settled``, with the remaining tiles."""
-        pending = sought.join(self._crowded, BLOCK)
+        return _scored(sought.join(entries, BLOCK), threshold)
+
+    def later_tile_matches(
+        self, sought: DataFrame, threshold: int, settled: DataFrame | None = None
+    ) -> DataFrame:
+        """Match spellings in crowded blocks, unless ``settled``, with the remaining tiles."""
+        lists = distinct_keys(self._entries.where("tile > 0"), [*BLOCK, *self._labels])
+        pending = sought.join(materialize(self._with_tile_count(lists, "inner")), BLOCK)
         if settled is not None:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
-        visits = pending.select("*", *_tokens_of("address")).withColumn(
-            "tile", F.expr("explode(sequence(1, n_tiles - 1))")
-        )
-        entries = self._entries.where("tile > 0").select("*", *_tokens_of("known_address"))
+        visits = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
         tile_key = [*BLOCK, *self._labels, "tile"]
-        return spread(visits, *tile_key).join(entries, tile_key).drop("n_tiles", "tile")
-
-    def _best(self, scored: DataFrame, enough: int) -> DataFrame:
-        best = F.least(F.max("score"), F.lit(enough))
-        return scored.groupBy(*PLACE, *self._labels).agg(best.alias("score"))
-
+        pairs = spread(visits, *tile_key).join(self._entries.where("tile > 0"), tile_key)
+        return _scored(pairs.drop("n_tiles", "tile"), threshold)
 
-def score_addresses(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Keep the pairs from an :class:`AddressBook` whose ``score`` reaches the threshold."""
-    words = ("address_tokens", "known_address_tokens")
-    scored = pairs.withColumn("score", token_set_score(*words))
-    return scored.where(F.col("score") >= threshold).drop(*words)
+    def _with_tile_count(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumn("list_block", self._list_block)
+        return keyed.join(self._crowded, "list_block", how).drop("list_block")
 
 
 def address_match_pairs(
@@ -130,5 +119,5 @@ def address_match_pairs(
     return left.join(matches, PLACE).join(known, ["zip", "known_address"])
 
 
-def _tokens_of(*columns: str) -> list[Column]:
-    return [tokens(column).alias(f"{column}_tokens") for column in columns]
+def _scored(pairs: DataFrame, threshold: int) -> DataFrame:
+    return score_pairs(pairs, "address", "known_address").where(F.col("score") >= threshold)

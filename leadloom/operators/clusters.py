@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import digits, match_key
-from leadloom.operators.addresses import BLOCK, PLACE, TILE_SIZE, AddressBook, score_addresses
+from leadloom.operators.addresses import BLOCK, PLACE, TILE_SIZE, AddressBook
 from leadloom.operators.components import connected_components
 from leadloom.operators.rows import distinct_keys
 from leadloom.rules import DEFAULT_RULES
@@ -50,11 +50,8 @@ def address_clusters(
     A cluster is a chain of matching addresses, and is named after the first in code point order.
     """
     book = AddressBook(places, tile_size=tile_size)
-    nodes = book.spellings.withColumn("component", F.col("spelling_id"))
-
-    pairs = book.first_tile_pairs(nodes).where("spelling_id != known_id")
-    edges = score_addresses(pairs, threshold).selectExpr("spelling_id AS a", "known_id AS b")
-    nodes = _merge(nodes, edges)
+    edges = book.first_tile_matches(book.spellings, threshold).selectExpr("id AS a", "known_id AS b")
+    nodes = _merge(book.spellings.withColumn("component", F.col("id")), edges)
     if book.has_crowded_blocks:
         nodes = _merge(nodes, _links_beyond_first_tile(book, nodes, threshold))
     clusters = _named_clusters(nodes, "address", "cluster_address")
@@ -74,8 +71,8 @@ def _links_beyond_first_tile(book: AddressBook, nodes: DataFrame, threshold: int
         .agg(F.expr("max_by(component, (count, component)) AS component"))
     )
     outsiders = nodes.join(largest, "component", "left_anti").withColumnRenamed("component", "a")
-    matches = score_addresses(book.later_tile_pairs(outsiders), threshold)
-    known = nodes.selectExpr("spelling_id AS known_id", "component AS b")
+    matches = book.later_tile_matches(outsiders, threshold)
+    known = nodes.selectExpr("id AS known_id", "component AS b")
     return distinct_keys(matches, ["a", "known_id"]).join(known, "known_id")
 
 

@@ -5,21 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.similarity import token_set_score, tokens
-from leadloom.functions.text import clean_zip, first_word, industry_keyword, printed_id
+from leadloom.functions.similarity import token_set_score
+from leadloom.functions.text import clean_zip, first_word, industry_keyword, printed_id, quoted
 from leadloom.rules import DEFAULT_RULES
 
 
 def normalize_zips(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring ZIP columns to the form that all joins use."""
-    return rows.withColumns({column: clean_zip(column) for column in columns})
+    return rows.withColumns({column: clean_zip(quoted(column)) for column in columns})
 
 
 def score_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     """Add ``score``, the token-set score of two text columns."""
-    tokenized = rows.withColumns({"left_tokens": tokens(left), "right_tokens": tokens(right)})
-    score = token_set_score("left_tokens", "right_tokens")
-    return tokenized.select(*rows.columns, score.alias("score"))
+    return rows.withColumn("score", token_set_score(left, right))
 
 
 def flag_address_matches(
@@ -30,8 +28,9 @@ def flag_address_matches(
     Addresses match if their first words, usually house numbers, are identical and their score
     reaches the threshold. A null or blank address matches nothing.
     """
-    is_match = (first_word(left) == first_word(right)) & (F.col("score") >= threshold)
-    return score_pairs(rows, left, right).withColumn("is_match", F.coalesce(is_match, F.lit(False)))
+    word, other_word = first_word(quoted(left)), first_word(quoted(right))
+    is_match = (word == other_word) & (word != "") & (F.col("score") >= threshold)
+    return score_pairs(rows, left, right).withColumn("is_match", is_match)
 
 
 def with_company_id(rows: DataFrame, column: str = "company") -> DataFrame:
@@ -41,9 +40,9 @@ def with_company_id(rows: DataFrame, column: str = "company") -> DataFrame:
 
 def company_id_from_text(rows: DataFrame, column: str = "company_text") -> DataFrame:
     """Add ``parsed_id``, the id of a company that was stored as a printed record."""
-    return rows.withColumn("parsed_id", printed_id(column))
+    return rows.withColumn("parsed_id", printed_id(quoted(column)))
 
 
 def with_industry_keyword(rows: DataFrame, column: str = "industry") -> DataFrame:
     """Add ``keyword`` from an industry written ``Sector,keyword``."""
-    return rows.withColumn("keyword", industry_keyword(column))
+    return rows.withColumn("keyword", industry_keyword(quoted(column)))

@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.similarity import token_set_score, tokens
-from leadloom.functions.text import match_key
+from leadloom.functions.similarity import token_set_score
+from leadloom.functions.text import match_key, words
 from leadloom.operators.columns import with_industry_keyword
 from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
-from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 
 CLOSE_NAME_SCORE = 90
 
-# A word that differs by more than one typo is recognized by this many first or last letters.
-_WORD_END = 3
+# The name's letters with at most one deleted, which catches a typo or a misplaced space, and its
+# words with at most one left out, which catches an added, dropped or exchanged word.
+_NARROW_SIGNATURES = """concat(
+    transform(sequence(0, length(letters)),
+              at -> xxhash64(concat(left(letters, at), substr(letters, at + 2)))),
+    transform(array_append(words, ''), word -> xxhash64(array_remove(words, word)))
+)"""
+
+# All words but one, together with the first or the last three letters of that one.
+_WIDE_SIGNATURES = """flatten(transform(words, word -> array(
+    xxhash64(array_remove(words, word), '<', left(word, 3)),
+    xxhash64(array_remove(words, word), '>', right(word, 3))
+)))"""
 
 
 def active_companies(companies: DataFrame, country: str = DEFAULT_RULES.country) -> DataFrame:
@@ -77,60 +87,45 @@ def suggest_companies(
     Only names that share a signature are compared, so a close name can be missed, but every
     score is exact. Narrow signatures settle most names, and only the rest try the wider ones.
     """
-    listed = active_companies(companies, country).groupBy("company_name")
-    known, asked = in_parallel(
-        names.sparkSession,
-        lambda: _spelled_out(listed.agg(F.min("company_id").alias("company_id"))),
-        lambda: _spelled_out(distinct_keys(names, ["company_name"])),
-    )
-    company = F.expr("(company_id, words AS company_words)")
+    known = active_companies(companies, country).select("company_name", "company_id")
+    asked = materialize(distinct_keys(names, ["company_name"]))
 
     # Under a narrow signature, the shortest name has the least left to differ in, and stands for
     # all the others. Even a signature such as "group inc" thus has a single partner.
-    asked_narrowly = _signed(asked, _NARROW_SIGNATURES)
+    asked_narrowly = materialize(_signed(asked, _NARROW_SIGNATURES))
     shortest = (
         _signed(known, _NARROW_SIGNATURES)
+        .join(asked_narrowly, "signature", "left_semi")
         .groupBy("signature")
-        .agg(F.min_by(company, F.expr("(length(letters), company_id)")).alias("company"))
+        .agg(F.expr("min((length(company_name), company_id, company_name)) AS first"))
+        .select("signature", "first.company_id", "first.company_name")
+    )
+    settled = materialize(_closest(asked_narrowly, shortest, threshold))
+
+    unsettled = asked.join(settled, "company_name", "left_anti")
+    first_namesakes = known.groupBy("company_name").agg(F.min("company_id").alias("company_id"))
+    rest = _closest(
+        materialize(_signed(unsettled, _WIDE_SIGNATURES)),
+        _signed(first_namesakes, _WIDE_SIGNATURES),
+        threshold,
     )
-    settled = materialize(_closest(asked_narrowly.join(shortest, "signature"), threshold))
-
-    asked_widely = _signed(asked.join(settled, "company_name", "left_anti"), _WIDE_SIGNATURES)
-    similar = _signed(known, _WIDE_SIGNATURES).select("signature", company.alias("company"))
-    rest = _closest(spread(asked_widely, "signature").join(similar.hint("merge"), "signature"), threshold)
     suggestions = settled.unionByName(rest)
     return names.join(suggestions, "company_name").select(*names.columns, "company_id", "score")
 
 
-# The name's letters with at most one deleted, which catches a typo or a misplaced space, and its
-# words with at most one left out, which catches an added, dropped or exchanged word.
-_NARROW_SIGNATURES = """concat(
-    transform(sequence(0, length(letters)),
-              at -> xxhash64(concat(left(letters, at), substr(letters, at + 2)))),
-    transform(array_append(words, ''), word -> xxhash64(array_remove(words, word)))
-)"""
-
-# All words but one, together with the beginning or the end of that one.
-_WIDE_SIGNATURES = f"""flatten(transform(words, word -> array(
-    xxhash64(array_remove(words, word), '<', left(word, {_WORD_END})),
-    xxhash64(array_remove(words, word), '>', right(word, {_WORD_END}))
-)))"""
-
-
-def _spelled_out(names: DataFrame) -> DataFrame:
-    letters = F.lower(F.regexp_replace("company_name", r"\W+", ""))
-    spelled = names.withColumns({"words": tokens("company_name"), "letters": letters})
-    return materialize(spelled).where("letters != ''")
-
-
 def _signed(names: DataFrame, signatures: str) -> DataFrame:
-    return names.withColumn("signature", F.explode(F.array_distinct(F.expr(signatures))))
+    letters = F.lower(F.regexp_replace("company_name", r"\W+", ""))
+    return (
+        names.where(F.col("company_name").rlike(r"\w"))
+        .withColumns({"words": words("company_name"), "letters": letters})
+        .select(*names.columns, F.expr(f"explode(array_distinct({signatures})) AS signature"))
+    )
 
 
-def _closest(pairs: DataFrame, threshold: int) -> DataFrame:
+def _closest(asked: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
     return (
-        pairs.select("company_name", "words", "company.*")
-        .withColumn("score", token_set_score("words", "company_words"))
+        asked.join(known.withColumnRenamed("company_name", "known_name"), "signature")
+        .withColumn("score", token_set_score("company_name", "known_name"))
         .where(F.col("score") >= threshold)
         .groupBy("company_name")
         .agg(

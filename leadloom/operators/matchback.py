@@ -62,9 +62,9 @@ def with_address_hits(
 ) -> DataFrame:
     """Add ``hits``, the kinds of place that match a person's address; null if none does."""
     hits = (
-        book.best_scores(as_places(people, zip_column, "street"), threshold, enough=threshold)
+        book.hits(as_places(people, zip_column, "street"), threshold, enough=threshold)
         .groupBy(F.col("zip").alias("clean_zip"), F.col("address").alias("street"))
-        .agg(F.collect_list("kind").alias("hits"))
+        .agg(F.collect_set("kind").alias("hits"))
     )
     placed = people.withColumn("clean_zip", clean_zip(zip_column))
     flagged = placed.join(materialize(hits), ["clean_zip", "street"], "left")

@@ -1,12 +1,12 @@
 """Enrichment: the vendor's full record of a person."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.errors import InputError
-from leadloom.functions.text import clean_zip, match_key
+from leadloom.functions.text import clean_zip, match_key, quoted
 from leadloom.operators.columns import score_pairs
 from leadloom.operators.rows import union_batches
 from leadloom.operators.search import distinct_contacts
@@ -24,17 +24,7 @@ JURISDICTION_FLAGS = ("within_eu", "within_california", "within_canada", "has_ca
 
 def project_profile(profiles: DataFrame, fields: Iterable[str] = PROFILE_FIELDS) -> DataFrame:
     """Select profile fields, by default all 61. A field that the table lacks is a typed null."""
-    fields = list(fields)
-    unknown = [name for name in fields if name not in PROFILE_FIELDS]
-    if unknown:
-        raise InputError(f"{unknown} are not profile fields")
-    present = set(profiles.columns)
-    return profiles.selectExpr(
-        *(
-            name if name in present else f"CAST(NULL AS {PROFILE_FIELDS[name]}) AS {name}"
-            for name in fields
-        )
-    )
+    return profiles.selectExpr(*_or_nulls(fields, profiles.columns))
 
 
 def enrich_contacts(
@@ -45,7 +35,11 @@ def enrich_contacts(
     Where both sides have a column, the profile's wins.
     """
     added = [name for name in fields if name != "contact_id"]
-    return people.drop(*added).join(project_profile(profiles, ["contact_id", *added]), "contact_id")
+    own = [name for name in people.columns if name not in added]
+    stored = [name for name in added if name in profiles.columns]
+    # Absent fields are filled in after the join, so that no shuffle carries them.
+    joined = people.select(*own).join(profiles.select("contact_id", *stored), "contact_id")
+    return joined.selectExpr(*map(quoted, own), *_or_nulls(added, stored))
 
 
 def may_be_contacted() -> Column:
@@ -126,3 +120,10 @@ def profile_conflicts(
         .where(any_change)
         .drop("old_title", "new_title", "score")
     )
+
+
+def _or_nulls(fields: Iterable[str], present: Sequence[str]) -> Iterator[str]:
+    for name in fields:
+        if name not in PROFILE_FIELDS:
+            raise InputError(f"{name} is not a profile field")
+        yield name if name in present else f"CAST(NULL AS {PROFILE_FIELDS[name]}) AS {name}"

@@ -53,8 +53,12 @@ def with_nearby_branches(
     For each such column, ``near_<column>`` lists the ``(miles, branch_id)`` that reach it.
     """
     for column in zip_columns:
-        rows = rows.join(reach.toDF(column, "near"), column, "left")
-        rows = rows.withColumn(f"near_{column}", F.coalesce("near", F.array())).drop("near")
+        lookup = reach.selectExpr("zip AS reached_zip", "near")
+        rows = (
+            rows.join(lookup, F.expr(f"{column} = reached_zip"), "left")
+            .withColumn(f"near_{column}", F.expr("coalesce(near, array())"))
+            .drop(*lookup.columns)
+        )
     branch_ids = F.concat(*(f"near_{column}.branch_id" for column in zip_columns))
     return rows.withColumn("branch_ids", F.array_distinct(branch_ids))
 

@@ -8,11 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import ColumnOrName
 from leadloom.operators.rows import shuffle_partitions
 from leadloom.sources.scratch import materialize
 
-Order = Sequence[ColumnOrName]
+Order = Sequence[Column | str]
 
 MAX_GROUP_ROWS = 250_000
 
@@ -73,5 +72,5 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, rank:
     )
 
 
-def _row_number(keys: Sequence[ColumnOrName], order: Order) -> Column:
+def _row_number(keys: Sequence[Column | str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-
-from leadloom.functions.text import ColumnOrName
+from pyspark.sql import Column, DataFrame
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal rows out to all partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by their input bytes, and would leave such work to a few

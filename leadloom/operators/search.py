@@ -27,6 +27,11 @@ def is_suitable(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
+def has_enough_revenue(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a company reaches the revenue floor."""
+    return F.col("revenue") >= rules.min_revenue
+
+
 def is_reachable() -> Column:
     """Whether the vendor holds an email or a mobile number; never null."""
     return F.expr("(has_email OR has_mobile_phone) IS TRUE")
@@ -49,23 +54,22 @@ def employers(companies: DataFrame) -> DataFrame:
 
 
 def with_employer(contacts: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per contact, with a clean ``zip`` and the employer's columns, null if unlisted."""
-    people = distinct_contacts(contacts).withColumn("zip", clean_zip("zip"))
+    """Clean each contact's ``zip`` and add the columns of :func:`employers`, null if unlisted."""
+    people = contacts.withColumn("zip", clean_zip("zip"))
     return people.join(employers(companies), "company_id", "left")
 
 
-def suitable_contacts(
-    contacts: DataFrame, companies: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The people who pass :func:`is_suitable`, as from :func:`with_employer`."""
-    return with_employer(contacts.where(is_suitable(rules)), companies)
+def suitable_contacts(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct people of the wanted department, country and level, with accurate records."""
+    return distinct_contacts(contacts.where(is_suitable(rules)))
 
 
 def eligible_contacts(
     contacts: DataFrame, companies: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The suitable people whose company is listed with enough revenue."""
-    return suitable_contacts(contacts, companies, rules).where(_has_enough_revenue(rules))
+    """The suitable people whose company has enough revenue, as from :func:`with_employer`."""
+    people = with_employer(suitable_contacts(contacts, rules), companies)
+    return people.where(has_enough_revenue(rules))
 
 
 def route_to_requests(
@@ -85,16 +89,12 @@ def search_contacts(
 ) -> DataFrame:
     """For each request, the eligible people of its industry who work or are headquartered near.
 
-    ``people`` come from :func:`suitable_contacts`, and keep their columns.
+    ``people`` are suitable contacts with their employer, and keep their columns.
     """
-    return route_to_requests(people.where(_has_enough_revenue(rules)), requests, reach)
+    return route_to_requests(people.where(has_enough_revenue(rules)), requests, reach)
 
 
 def search_company_contacts(request_companies: DataFrame, people: DataFrame) -> DataFrame:
     """For each request, the people at its given companies, wherever they are."""
     wanted = request_companies.select(*REQUEST_KEY, "company_id")
     return people.join(wanted, "company_id").select(*REQUEST_KEY, *people.columns)
-
-
-def _has_enough_revenue(rules: Rules) -> Column:
-    return F.col("revenue") >= rules.min_revenue

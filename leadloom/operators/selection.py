@@ -25,9 +25,15 @@ def best_per_company(
     return top_per_group(candidates, [*keys, "company_id"], _company_order(order), n, "company_rank")
 
 
-def take_quota(winners: DataFrame, keys: Sequence[str], quota: int | Column) -> DataFrame:
-    """Keep each request's first ``quota`` winners in the vendor's order, numbered by ``pick``."""
-    return top_per_group(winners, keys, ["contact_id"], quota, "pick")
+def take_quota(winners: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each request's first ``quota`` winners in the vendor's order, numbered by ``pick``.
+
+    The picks gain the columns of ``requests``.
+    """
+    # Unlike a column, a constant limit lets Spark drop nearly all winners before the shuffle.
+    (largest,) = requests.agg(F.zeroifnull(F.max("quota"))).first()
+    leading = top_per_group(winners, keys, ["contact_id"], largest, "pick")
+    return leading.join(requests, list(keys)).where("pick <= quota")
 
 
 def exclude_companies(candidates: DataFrame, served: DataFrame, keys: Sequence[str]) -> DataFrame:

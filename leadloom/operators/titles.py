@@ -1,9 +1,9 @@
 """Fuzzy matching of job titles. Only distinct titles are scored, however many people hold them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.similarity import token_set_score, tokens
+from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import comma_items
 from leadloom.operators.rows import distinct_keys, shuffle_partitions, spread
 from leadloom.rules import DEFAULT_RULES
@@ -12,6 +12,24 @@ from leadloom.sources.scratch import materialize
 MAX_INLINE_TITLES = 500
 
 
+def match_titles(rows: DataFrame, threshold: int = DEFAULT_RULES.title_threshold) -> DataFrame:
+    """Keep the rows whose ``job_title`` is close to one in their own comma list ``titles``.
+
+    Adds the best ``title_score``. A row that lists no title stays, with a null score.
+    """
+    pair = {"held": F.expr("coalesce(job_title, '')"), "listed": F.expr("coalesce(titles, '')")}
+    keyed = rows.withColumns(pair)
+    scores = (
+        distinct_keys(keyed, list(pair))
+        .withColumn("wanted_title", F.explode_outer(comma_items("listed")))
+        .withColumn("score", token_set_score("wanted_title", "held"))
+        .groupBy(*pair)
+        .agg(F.expr("max(score) FILTER (WHERE wanted_title IS NOT NULL) AS title_score"))
+        .where(F.isnull("title_score") | (F.col("title_score") >= threshold))
+    )
+    return keyed.join(materialize(scores), list(pair)).select(*rows.columns, "title_score")
+
+
 def score_all_titles(
     contacts: DataFrame, targets: DataFrame, max_inline: int = MAX_INLINE_TITLES
 ) -> DataFrame:
@@ -20,85 +38,76 @@ def score_all_titles(
     Up to ``max_inline`` wanted titles travel in the plan itself. A longer list is cut into one
     share per partition, and every job title visits each share.
     """
-    wanted = targets.select(F.explode(comma_items("titles")).alias("wanted_title")).distinct()
-    wanted = wanted.withColumn("wanted_tokens", tokens("wanted_title"))
+    wanted = distinct_keys(_wanted_titles(targets), ["wanted_title"])
     held = distinct_keys(contacts.where("job_title IS NOT NULL"), ["job_title"])
     # Spreading on the title itself would be dropped as a repeat of the shuffle just before.
-    held = spread(held, F.xxhash64("job_title")).withColumn("held_tokens", tokens("job_title"))
+    held = spread(held, F.xxhash64("job_title"))
 
-    records = wanted.select(F.to_json(F.struct("*"))).take(max_inline + 1)
-    if len(records) <= max_inline:
-        inline = F.lit(f"[{','.join(record for (record,) in records)}]")
-        pairs = held.select("*", F.inline(F.from_json(inline, f"array<{wanted.schema.simpleString()}>")))
+    listed = [title for (title,) in wanted.take(max_inline + 1)]
+    if len(listed) <= max_inline:
+        inline = F.array_remove(F.split(F.lit(",".join(listed)), ","), "")
+        pairs = held.withColumn("wanted_title", F.explode(inline))
     else:
-        shares = F.lit(shuffle_partitions(held))
-        pairs = held.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).join(
-            wanted.withColumn("share", F.pmod(F.hash("wanted_title"), shares)), "share"
+        shares = shuffle_partitions(held)
+        pairs = held.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))")).join(
+            wanted.withColumn("share", F.expr(f"pmod(hash(wanted_title), {shares})")), "share"
         )
-    score = token_set_score("wanted_tokens", "held_tokens")
+    score = token_set_score("wanted_title", "job_title")
     return pairs.select("job_title", "wanted_title", score.alias("score"))
 
 
-def close_titles(
+def match_any_wanted_title(
     contacts: DataFrame, targets: DataFrame, threshold: int = DEFAULT_RULES.title_threshold
 ) -> DataFrame:
-    """A lookup table from ``job_title`` to the sheet's titles that it is ``close`` to.
-
-    ``close`` lists ``(score, wanted_title)``, best first. Job titles close to none are left out.
-    """
-    ranked = "sort_array(collect_list((-score AS rank, wanted_title)))"
-    close = f"transform({ranked}, hit -> (-hit.rank AS score, hit.wanted_title AS wanted_title))"
-    hits = score_all_titles(contacts, targets).where(F.col("score") >= threshold)
-    return materialize(hits.groupBy("job_title").agg(F.expr(close).alias("close")))
-
-
-def with_target_title_score(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Judge rows that have a ``target_id`` and the list ``close`` by that target's titles.
+    """Keep the rows whose job title is close to a title that any target wants.
 
-    ``title_score`` is the best score among them, null if none is close. ``has_wanted_title`` is
-    true if there is such a score, or if the target wants no title in particular.
+    Adds the best ``title_score`` and the ``wanted_title`` that gives it, the first of equals.
     """
-    wishes = targets.select("target_id", comma_items("titles").alias("wanted_titles"))
-    best_title = "get(array_intersect(close.wanted_title, wanted_titles), 0)"
-    return rows.join(wishes, "target_id").selectExpr(
-        *(column for column in rows.columns if column != "close"),
-        f"get(close, int(array_position(close.wanted_title, {best_title})) - 1).score"
-        " AS title_score",
-        "(size(wanted_titles) = 0 OR arrays_overlap(close.wanted_title, wanted_titles)) IS TRUE"
-        " AS has_wanted_title",
+    best = (
+        score_all_titles(contacts, targets)
+        .where(F.col("score") >= threshold)
+        .groupBy("job_title")
+        .agg(
+            F.expr("min_by(wanted_title, (-score, wanted_title)) AS wanted_title"),
+            F.max("score").alias("title_score"),
+        )
     )
+    return contacts.join(materialize(best), "job_title")
 
 
-def match_any_wanted_title(
+def title_fits(
     contacts: DataFrame, targets: DataFrame, threshold: int = DEFAULT_RULES.title_threshold
 ) -> DataFrame:
-    """Keep the rows whose job title is close to a title that any target wants.
+    """A lookup table from ``job_title`` to the targets that want a title close to it.
 
-    Adds the best ``title_score`` and the ``wanted_title`` that gives it, the first of equals.
+    ``fitting_targets`` and ``fit_scores`` are parallel arrays, best score first. Joined to people
+    before they are repeated for many requests, it spares the repeated rows a shuffle.
     """
-    best = close_titles(contacts, targets, threshold).selectExpr(
-        "job_title", "close[0].wanted_title AS wanted_title", "close[0].score AS title_score"
+    return materialize(
+        score_all_titles(contacts, targets)
+        .where(F.col("score") >= threshold)
+        .join(_wanted_titles(targets), "wanted_title")
+        .groupBy("job_title")
+        .agg(F.expr("sort_array(collect_list((score, target_id)), false) AS fits"))
+        .selectExpr("job_title", "fits.target_id AS fitting_targets", "fits.score AS fit_scores")
     )
-    return contacts.join(best, "job_title")
 
 
-def match_titles(rows: DataFrame, threshold: int = DEFAULT_RULES.title_threshold) -> DataFrame:
-    """Keep the rows whose ``job_title`` is close to one in their own comma list ``titles``.
+def with_target_title_score(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Judge rows that have a ``target_id`` and the columns of :func:`title_fits` by that target.
 
-    Adds the best ``title_score``. A row that lists no title stays, with a null score.
+    ``title_score`` is null if no wanted title is close. ``has_wanted_title`` is true if one is,
+    or if the target wants no title in particular. Rows of unknown targets are dropped.
     """
-    pair = ["held_title", "title_list"]
-    keyed = rows.withColumns(
-        {"held_title": F.expr("coalesce(job_title, '')"), "title_list": F.expr("coalesce(titles, '')")}
-    )
-    scores = (
-        distinct_keys(keyed, pair)
-        .withColumn("held_tokens", tokens("held_title"))
-        .withColumn("wanted_title", F.explode_outer(comma_items("title_list")))
-        .withColumn("wanted_tokens", tokens("wanted_title"))
-        .withColumn("score", token_set_score("wanted_tokens", "held_tokens"))
-        .groupBy(*pair)
-        .agg(F.expr("max(score) FILTER (WHERE wanted_title IS NOT NULL) AS title_score"))
-        .where(F.isnull("title_score") | (F.col("title_score") >= threshold))
+    score = "get(fit_scores, int(array_position(fitting_targets, target_id)) - 1)"
+    wishes = targets.select("target_id", F.size(comma_items("titles")).alias("n_wanted"))
+    return (
+        rows.withColumn("title_score", F.expr(score))
+        .join(wishes, "target_id")
+        .withColumn("has_wanted_title", F.expr("n_wanted = 0 OR title_score IS NOT NULL"))
+        .drop("fitting_targets", "fit_scores", "n_wanted")
     )
-    return keyed.join(materialize(scores), pair).select(*rows.columns, "title_score")
+
+
+def _wanted_titles(targets: DataFrame) -> DataFrame:
+    return targets.select("target_id", F.explode(comma_items("titles")).alias("wanted_title"))

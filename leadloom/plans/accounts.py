@@ -9,11 +9,13 @@ from leadloom.operators.accounts import (
     searchable,
     with_criteria,
 )
-from leadloom.operators.rows import distinct_keys, spread
+from leadloom.operators.ranking import top_per_group
+from leadloom.operators.rows import distinct_keys
 from leadloom.operators.search import eligible_contacts, reachable
-from leadloom.operators.selection import best_per_company, take_quota
+from leadloom.operators.selection import best_per_company
 from leadloom.operators.titles import match_titles
-from leadloom.plans.pull import all_of, person_tests, with_lead_fields, with_profile_facts
+from leadloom.plans.pull import with_lead_fields
+from leadloom.plans.screening import all_of, person_tests, with_matchback_hits, with_profile_facts
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -44,8 +46,9 @@ def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
 
     def usable_people() -> DataFrame:
-        people = with_profile_facts(reachable(_people(tables, rules)), tables.profiles, tables, rules)
-        return people.where(all_of(person_tests(rules).values()))
+        enriched = with_profile_facts(reachable(_people(tables, rules)), tables.profiles, rules)
+        screened = with_matchback_hits(enriched, tables, rules)
+        return screened.where(all_of(person_tests(rules).values()))
 
     searches, people = in_parallel(tables.spark, lambda: _searches(tables), usable_people)
     # Of a company's fitting people with one job title, only the first can win.
@@ -56,7 +59,7 @@ def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     )
     survivors = match_titles(materialize(contenders), rules.title_threshold)
     winners = best_per_company(survivors, _SEARCH_KEY, order=rules.company_order)
-    picks = take_quota(winners, _SEARCH_KEY, 1)
+    picks = top_per_group(winners, _SEARCH_KEY, ["contact_id"], 1, "pick")
     picks = materialize(picks.select("search_id", "contact_id", "company_id", "title_score"))
     leads = with_lead_fields(picks, tables.profiles, rules)
     return _per_list_row(leads, searches, tables.account_list, "inner")
@@ -69,7 +72,7 @@ def _searches(tables: Tables) -> DataFrame:
 def _people(tables: Tables, rules: Rules) -> DataFrame:
     people = eligible_contacts(tables.contacts, tables.companies, rules)
     people = people.drop("department", "country", "management_level", "accuracy_score", "revenue")
-    return spread(searchable(people, tables.zip_centroids), F.xxhash64("contact_id"))
+    return searchable(people, tables.zip_centroids)
 
 
 def _per_list_row(

@@ -13,13 +13,15 @@ from leadloom.operators.radius import (
     within_radius,
 )
 from leadloom.operators.search import (
+    distinct_contacts,
     eligible_contacts,
     employers,
+    has_enough_revenue,
     is_suitable,
     route_to_requests,
     with_employer,
 )
-from leadloom.plans.pull import known_places
+from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -31,7 +33,7 @@ _SKETCH_BITS = 14
 
 def contacts_within_radius(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each branch with every contact near it: ``near_by`` which ZIP, and how many ``miles``."""
-    people = with_employer(tables.contacts, tables.companies)
+    people = with_employer(distinct_contacts(tables.contacts), tables.companies)
     return (
         within_radius(people, _reach(tables, rules))
         .withColumns({"own": miles_to_branch("zip"), "hq": miles_to_branch("hq_zip")})
@@ -96,7 +98,7 @@ def unreached_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
     """The companies with an eligible person whose headquarters, at ``lat``, ``lon``, none reach."""
     return (
         employers(tables.companies)
-        .where(F.col("revenue") >= rules.min_revenue)
+        .where(has_enough_revenue(rules))
         .withColumnRenamed("hq_zip", "zip")
         .join(_reach(tables, rules), "zip", "left_anti")
         .join(tables.zip_centroids, "zip")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.paging import page_window, pick_page_by_page
 from leadloom.operators.quotas import INTENT, REQUEST_KEY, TERRITORY
-from leadloom.plans.pull import LeadPull, all_of
+from leadloom.plans.pull import LeadPull
+from leadloom.plans.screening import all_of
 from leadloom.rules import DEFAULT_RULES, Rules
 
 # The tests that a search result allows. The others need the person's enrichment.

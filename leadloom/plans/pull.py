@@ -1,34 +1,27 @@
 """The lead pull: from requests to candidates, survivors, picks and finally leads."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip
-from leadloom.operators import matchback
-from leadloom.operators.addresses import AddressBook
 from leadloom.operators.intent import search_intent
-from leadloom.operators.profiles import (
-    JURISDICTION_FLAGS,
-    callable_phone,
-    enrich_contacts,
-    may_be_contacted,
-)
+from leadloom.operators.profiles import callable_phone, enrich_contacts
 from leadloom.operators.quotas import INTENT, PULLS, REQUEST_KEY, TERRITORY, plan_requests
 from leadloom.operators.radius import branch_reach
 from leadloom.operators.rows import distinct_keys, union_batches
 from leadloom.operators.search import (
-    is_reachable,
     is_suitable,
     search_company_contacts,
     search_contacts,
     suitable_contacts,
+    with_employer,
 )
 from leadloom.operators.selection import best_per_company, exclude_companies, take_quota
-from leadloom.operators.titles import close_titles, with_target_title_score
+from leadloom.operators.titles import title_fits, with_target_title_score
+from leadloom.plans.screening import all_of, person_tests, with_matchback_hits, with_profile_facts
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
@@ -52,9 +45,7 @@ LEAD_FIELDS = ("job_title", "email", "phone", "street", "zip")
 LEAD_COLUMNS = PICK_COLUMNS | {name: PROFILE_FIELDS[name] for name in LEAD_FIELDS}
 LEAD_SCHEMA = ddl(LEAD_COLUMNS)
 
-_PERSON_COLUMNS = (
-    "contact_id company_id job_title has_email has_mobile_phone zip hq_zip codes revenue".split()
-)
+_PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "has_mobile_phone")
 
 
 class LeadPull:
@@ -100,10 +91,9 @@ class LeadPull:
     @cached_property
     def signals(self) -> DataFrame:
         """The best signals of each intent request."""
-        tables, requests = self.tables, self._requests_of(INTENT)
-        return search_intent(
-            requests, tables.intent_signals, tables.companies, self.reach, self.rules
-        )
+        tables = self.tables
+        requests, reach = self._requests_and_reach(INTENT)
+        return search_intent(requests, tables.intent_signals, tables.companies, reach, self.rules)
 
     @cached_property
     def interested_companies(self) -> DataFrame:
@@ -118,21 +108,28 @@ class LeadPull:
     @cached_property
     def found(self) -> DataFrame:
         """One row per request and person whom its search finds, before any further test."""
-        self._prepare_searches()
-        return self._search(self._suitable_people())
+        people = suitable_contacts(self.tables.contacts, self.rules)
+        return self._search(with_employer(people, self.tables.companies))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The same rows as :attr:`found`, with the facts that :attr:`tests` needs."""
         tables, rules = self.tables, self.rules
-        suitable = tables.contacts.where(is_suitable(rules))
-        people, titles, _ = in_parallel(
-            tables.spark,
-            lambda: with_profile_facts(self._suitable_people(), self.profiles, tables, rules),
-            lambda: close_titles(suitable, tables.targets, rules.title_threshold),
-            self._prepare_searches,
+
+        def screened_people() -> DataFrame:
+            suitable = suitable_contacts(tables.contacts, rules).select(*_PERSON_COLUMNS)
+            enriched = with_profile_facts(suitable, self.profiles, rules)
+            employed = with_employer(enriched, tables.companies).drop("company_name")
+            return with_matchback_hits(employed, tables, rules)
+
+        def fitting_titles() -> DataFrame:
+            suitable = tables.contacts.where(is_suitable(rules))
+            return title_fits(suitable, tables.targets, rules.title_threshold)
+
+        people, fits, _ = in_parallel(
+            tables.spark, screened_people, fitting_titles, self._prepare_searches
         )
-        found = self._search(people.join(titles, "job_title", "left"))
+        found = self._search(people.join(fits, "job_title", "left"))
         return with_target_title_score(found, tables.targets)
 
     @cached_property
@@ -161,7 +158,7 @@ class LeadPull:
         if served is not None:
             winners = exclude_companies(winners, served, REQUEST_KEY)
         quotas = self.requests.select("region_id", *REQUEST_KEY, "pull", "quota")
-        picks = take_quota(winners.join(quotas, REQUEST_KEY), REQUEST_KEY, F.col("quota"))
+        picks = take_quota(winners, quotas, REQUEST_KEY)
         return materialize(picks.select(*PICK_COLUMNS, "company_rank"))
 
     def leads(
@@ -171,70 +168,26 @@ class LeadPull:
         picks = self.picks(served).select(*PICK_COLUMNS)
         return with_lead_fields(picks, self.profiles, self.rules, fields)
 
-    def _requests_of(self, pull: str) -> DataFrame:
-        return self.requests.where(F.col("pull") == pull)
+    def _requests_and_reach(self, pull: str) -> tuple[DataFrame, DataFrame]:
+        requests, reach = in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)
+        return requests.where(F.col("pull") == pull), reach
 
-    def _prepare_searches(self) -> None:
-        in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)
+    def _prepare_searches(self) -> object:
+        """Build the small tables that the searches join to, without waiting for the people."""
         if INTENT in self._pulls:
-            _ = self.interested_companies
-
-    def _suitable_people(self) -> DataFrame:
-        people = suitable_contacts(self.tables.contacts, self.tables.companies, self.rules)
-        return people.select(*_PERSON_COLUMNS)
+            return self.interested_companies
+        return self._requests_and_reach(TERRITORY)
 
     def _search(self, people: DataFrame) -> DataFrame:
         searches = {}
         if TERRITORY in self._pulls:
-            requests = self._requests_of(TERRITORY)
-            searches[TERRITORY] = search_contacts(requests, people, self.reach, self.rules)
+            requests, reach = self._requests_and_reach(TERRITORY)
+            searches[TERRITORY] = search_contacts(requests, people, reach, self.rules)
         if INTENT in self._pulls:
             searches[INTENT] = search_company_contacts(self.interested_companies, people)
         return union_batches(*(rows.withColumn("pull", F.lit(p)) for p, rows in searches.items()))
 
 
-def with_profile_facts(
-    people: DataFrame, profiles: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add what :func:`person_tests` needs to know about each person's profile."""
-    facts = [F.lit(True).alias("has_profile")]
-    if rules.screen_consent:
-        facts += [*JURISDICTION_FLAGS, "mobile_phone_do_not_call"]
-    if rules.matchback:
-        facts += ["street", F.col("zip").alias("street_zip")]
-    enriched = people.join(profiles.select("contact_id", *facts), "contact_id", "left")
-    if not rules.matchback:
-        return materialize(enriched)
-    stored, book = in_parallel(
-        tables.spark, lambda: materialize(enriched), lambda: known_places(tables, rules)
-    )
-    return matchback.with_address_hits(stored, book, rules.address_threshold, "street_zip")
-
-
-def person_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """The tests that don't depend on the request, by name. None of them gives null."""
-    tests = {"reachable": is_reachable(), "enriched": F.isnotnull("has_profile")}
-    if rules.screen_consent:
-        tests["consenting"] = may_be_contacted()
-    if rules.matchback:
-        tests["not_customer"] = ~matchback.is_hit(*matchback.CUSTOMER_KINDS)
-        tests["not_prospect"] = ~matchback.is_hit(matchback.PROSPECT)
-    return tests
-
-
-def all_of(tests: Iterable[Column]) -> Column:
-    """Whether every test passes."""
-    return reduce(operator.and_, tests)
-
-
-def known_places(tables: Tables, rules: Rules = DEFAULT_RULES) -> AddressBook:
-    """The customer and prospect places that the rules screen against."""
-    return matchback.suppression_book(
-        matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules)),
-        matchback.prospect_places(tables.prospects),
-    )
-
-
 def with_lead_fields(
     picks: DataFrame,
     profiles: DataFrame,

@@ -13,8 +13,9 @@ from leadloom.operators.profiles import (
 )
 from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.operators.search import reachable
-from leadloom.operators.titles import close_titles, with_target_title_score
-from leadloom.plans.pull import LeadPull, with_profile_facts
+from leadloom.operators.titles import title_fits, with_target_title_score
+from leadloom.plans.pull import LeadPull
+from leadloom.plans.screening import with_matchback_hits, with_profile_facts
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
@@ -53,8 +54,8 @@ class SavedResponsePull(LeadPull):
         found, profiles = in_parallel(tables.spark, lambda: self.found, lambda: self.profiles)
         people, titles = in_parallel(
             tables.spark,
-            lambda: with_profile_facts(found, profiles, tables, rules),
-            lambda: close_titles(found, tables.targets, rules.title_threshold),
+            lambda: with_matchback_hits(with_profile_facts(found, profiles, rules), tables, rules),
+            lambda: title_fits(found, tables.targets, rules.title_threshold),
         )
         return with_target_title_score(people.join(titles, "job_title", "left"), tables.targets)
 
@@ -92,7 +93,7 @@ def enrichment_backlog(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     enriched = flatten_enrich_responses(responses).select("contact_id")
     sightings = reachable(flatten_contact_responses(responses)).where("contact_id IS NOT NULL")
     pending = materialize(sightings.join(enriched, "contact_id", "left_anti"))
-    titles = close_titles(pending, tables.targets, rules.title_threshold)
+    titles = title_fits(pending, tables.targets, rules.title_threshold)
     return (
         with_target_title_score(pending.join(titles, "job_title", "left"), tables.targets)
         .where("has_wanted_title")

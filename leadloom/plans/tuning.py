@@ -10,9 +10,10 @@ from leadloom.operators.addresses import PLACE, as_places
 from leadloom.operators.industries import in_industries
 from leadloom.operators.matchback import PROSPECT
 from leadloom.operators.ranking import top_per_group
+from leadloom.operators.rows import union_batches
 from leadloom.operators.search import distinct_contacts, eligible_contacts
-from leadloom.operators.titles import close_titles, with_target_title_score
-from leadloom.plans.pull import known_places
+from leadloom.operators.titles import title_fits, with_target_title_score
+from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -30,31 +31,25 @@ def title_threshold_sweep(
     tables: Tables, rules: Rules = DEFAULT_RULES, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
     """For each target with wanted titles and each threshold: the people and companies that pass."""
-    columns = [f"from_{threshold}" for threshold in thresholds]
-    passing = [
-        F.expr(f"sum(n_contacts) FILTER (WHERE title_score >= {threshold}) AS {column}")
-        for threshold, column in zip(thresholds, columns, strict=True)
-    ]
-    counts = (
-        _scored_pools(tables, rules, min(thresholds))
-        .groupBy("target_id", "company_id")
-        .agg(*passing)
-        .groupBy("target_id")
-        .agg(
-            F.array(*map(F.sum, columns)).alias("people"),
-            F.array(*map(F.count, columns)).alias("companies"),
-        )
+    pools = _scored_pools(tables, rules, min(thresholds))
+    # Both counts are first reduced to one row per target and score.
+    people = pools.groupBy("target_id", "title_score").agg(F.sum("n_contacts").alias("n_contacts"))
+    companies = (
+        pools.groupBy("target_id", "company_id")
+        .agg(F.max("title_score").alias("title_score"))
+        .groupBy("target_id", "title_score")
+        .agg(F.count("*").alias("n_companies"))
+    )
+    titled_targets = tables.targets.where(F.size(comma_items("titles")) > 0).select("target_id")
+    passing = (
+        F.expr(f"coalesce(sum({name}) FILTER (WHERE title_score >= threshold), 0) AS {name}")
+        for name in ("n_contacts", "n_companies")
     )
     return (
-        tables.targets.where(F.size(comma_items("titles")) > 0)
-        .join(counts, "target_id", "left")
-        .select("*", F.posexplode(F.lit(list(thresholds))).alias("step", "threshold"))
-        .selectExpr(
-            "target_id",
-            "threshold",
-            "coalesce(people[step], 0) AS n_contacts",
-            "coalesce(companies[step], 0) AS n_companies",
-        )
+        union_batches(titled_targets, people, companies)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy("target_id", "threshold")
+        .agg(*passing)
     )
 
 
@@ -81,7 +76,7 @@ def address_threshold_sweep(
         lambda: known_places(tables, rules),
     )
     best = (
-        book.best_scores(places, min(thresholds), enough=max(thresholds))
+        book.hits(places, min(thresholds), enough=max(thresholds))
         .groupBy(*PLACE)
         .agg(
             F.expr(f"max(score) FILTER (WHERE kind != '{PROSPECT}') AS customer_score"),
@@ -146,6 +141,6 @@ def _scored_pools(tables: Tables, rules: Rules, lowest_score: int) -> DataFrame:
     cohorts = materialize(
         people.groupBy("company_id", "codes", "job_title").agg(F.count("*").alias("n_contacts"))
     )
-    titled = cohorts.join(close_titles(cohorts, tables.targets, lowest_score), "job_title")
+    titled = cohorts.join(title_fits(cohorts, tables.targets, lowest_score), "job_title")
     pools = with_target_title_score(in_industries(titled, tables.targets), tables.targets)
     return pools.where("title_score IS NOT NULL")

@@ -1,7 +1,6 @@
 """Checks before a run, for rows that would silently lose leads or slip past the matchback."""
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip, first_word
 from leadloom.operators.rows import union_batches
-from leadloom.session import in_parallel
 from leadloom.sources.lasting import publish_table
 from leadloom.sources.schemas import TABLES
 from leadloom.sources.tables import Tables
@@ -42,7 +40,7 @@ def _unmatchable(table: str, column: str, zip_column: str) -> Check:
     """An address that is blank or has no ZIP matches nothing."""
 
     def offenders(tables: Tables) -> DataFrame:
-        return tables[table].where(F.isnull(first_word(column)) | F.isnull(clean_zip(zip_column)))
+        return tables[table].where((first_word(column) == "") | F.isnull(clean_zip(zip_column)))
 
     return Check(table, column, "unmatchable", offenders)
 
@@ -88,8 +86,7 @@ def validate_inputs(tables: Tables, quarantine_path: str) -> DataFrame:
     A wrong schema raises :class:`InputError`. The quarantine table holds each offending row as
     the JSON ``record``, with its ``subject`` and ``rule``.
     """
-    inputs = {"zip_centroids", *(check.table for check in CHECKS)}
-    in_parallel(tables.spark, *(partial(tables.check, name) for name in sorted(inputs)))
+    tables.check("zip_centroids", *dict.fromkeys(check.table for check in CHECKS))
 
     def records(check: Check) -> DataFrame:
         record = F.to_json(F.struct(*TABLES[check.table]))

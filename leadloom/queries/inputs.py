@@ -10,7 +10,7 @@ from leadloom.operators.search import reachable
 from leadloom.plans import validation
 from leadloom.sources import sheets
 from leadloom.sources.csv_files import read_leads_csv, write_leads_csv
-from leadloom.sources.scratch import scratch_folder
+from leadloom.sources.scratch import materialize, scratch_folder
 from leadloom.sources.tables import Tables
 
 _ZIP_COLUMNS = (
@@ -68,8 +68,9 @@ def company_id_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full profile, with all 61 fields, of each reachable person in the directory."""
     tables = Tables(spark, data_dir)
-    people = distinct_keys(reachable(tables.contacts), ["contact_id"])
-    return columns.normalize_zips(profiles.enrich_contacts(people, tables.profiles), ["zip"])
+    people = materialize(distinct_keys(reachable(tables.contacts), ["contact_id"]))
+    enriched = profiles.enrich_contacts(people, tables.as_stored("profiles"))
+    return columns.normalize_zips(enriched, ["zip"])
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,8 @@ def read_rules(path: str) -> Rules:
     """The default rules, overridden by the JSON object in a local file. Dates are yyyy-MM-dd."""
     try:
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        if not isinstance(settings, dict):
+            raise InputError("the rules must be one JSON object")
         return Rules(**{name: _parse_setting(name, value) for name, value in settings.items()})
     except (OSError, ValueError) as error:
         raise InputError(f"{path}: {error}") from error

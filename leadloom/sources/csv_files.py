@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from leadloom.sources.files import literal
 from leadloom.sources.lasting import Versions
 
 # RFC 4180 as spreadsheets write it. Spark's defaults would trim fields, escape quotes with a
@@ -40,8 +41,9 @@ def read_leads_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     nested = _nested_fields(schema)
     flat = [StructField(field.name, StringType()) if field in nested else field for field in schema]
     folder = Versions(spark, path).current()
-    rows = spark.read.options(**READ_OPTIONS).csv([folder] if folder else [], StructType(flat))
-    return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
+    reader = spark.read.schema(StructType(flat)).options(**READ_OPTIONS)
+    parsed = {field.name: F.from_json(field.name, field.dataType) for field in nested}
+    return reader.csv([literal(folder)] if folder else []).withColumns(parsed)
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:

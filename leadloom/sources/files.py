@@ -5,10 +5,14 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path in a form that Spark's readers don't take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below a folder, which need not exist."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, path = file_system(spark, f"{literal_folder}/{pattern}")
+    system, path = file_system(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 

@@ -54,7 +54,7 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with Versions(spark, path).publish() as folder:
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 class PartedTable:
@@ -89,7 +89,7 @@ class PartedTable:
         """The rows of the given finished parts, or of all of them."""
         folders = self._folders()
         chosen = [folders[part] for part in (folders if parts is None else parts)]
-        return self._spark.read.schema(self._schema).parquet(*chosen)
+        return self._spark.read.schema(self._schema).parquet(*map(files.literal, chosen))
 
     def _new_attempt(self) -> str:
         return f"{self._path}/attempt-{uuid.uuid4().hex}"

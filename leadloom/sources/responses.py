@@ -27,7 +27,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     An answer is ``ok`` if it has a list of records, even an empty one, and ``past_last_page`` if
     it is the vendor's end-of-results error. Anything else is ``rejected``.
     """
-    parsed = responses.withColumn("document", F.expr(_DOCUMENT))
+    parsed = _with_document(responses)
     counted = parsed.withColumns(
         {
             "n_records": F.when(F.expr("status_code = 200"), F.array_size(_records())),
@@ -97,7 +97,7 @@ def flatten_enrich_responses(responses: DataFrame) -> DataFrame:
         _field("email").alias("email"),
         _field("phone").alias("phone"),
         _field("street").alias("street"),
-        clean_zip(_field("zipCode")).alias("zip"),
+        clean_zip(_text_of("zipCode")).alias("zip"),
         _field("directPhoneDoNotCall", "boolean").alias("direct_phone_do_not_call"),
     )
 
@@ -115,7 +115,7 @@ def first_company_hits(responses: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record that an endpoint returned: the variant ``record`` and its ``position``."""
-    # An outer explode keeps the optimizer from parsing each body again to test for emptiness.
+    # An outer explode keeps the optimizer from extracting the records again to test for emptiness.
     return (
         _answers(responses, endpoint)
         .select("*", F.posexplode_outer("records").alias("position", "record"))
@@ -127,8 +127,12 @@ def flatten_responses(responses: DataFrame, endpoint: str) -> DataFrame:
 
 def _answers(responses: DataFrame, endpoint: str) -> DataFrame:
     answered = responses.where(F.col("endpoint") == endpoint).where("status_code = 200")
-    parsed = answered.withColumn("document", F.expr(_DOCUMENT))
-    return parsed.withColumn("records", _records()).drop("body", "document")
+    return _with_document(answered).withColumn("records", _records()).drop("body", "document")
+
+
+def _with_document(responses: DataFrame) -> DataFrame:
+    # No filter is pushed below an explode, where each mention would parse the body once more.
+    return responses.withColumn("document", F.expr(f"explode(array({_DOCUMENT}))"))
 
 
 def _records() -> Column:
@@ -152,4 +156,8 @@ def _records() -> Column:
 
 def _field(path: str, kind: str = "string") -> Column:
     """A field of ``record``. Going through text keeps an id such as 1.5 from being cut to 1."""
-    return F.expr(f"try_cast(try_variant_get(record, '$.{path}', 'string') AS {kind})")
+    return F.expr(f"try_cast({_text_of(path)} AS {kind})")
+
+
+def _text_of(path: str) -> str:
+    return f"try_variant_get(record, '$.{path}', 'string')"

@@ -182,8 +182,8 @@ def ddl(columns: Columns) -> str:
 
 
 def read_schema(table: str) -> str:
-    """The schema under which a table is read. Optional columns that the files lack are null."""
-    return ddl({**TABLES[table], **(PROFILE_FIELDS if table == "profiles" else {})})
+    """The declared schema of a table. Reading under it spares Spark a look into the files."""
+    return ddl(TABLES[table])
 
 
 def require_columns(present: Iterable[str], wanted: Iterable[str], source: str) -> None:

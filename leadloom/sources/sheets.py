@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.errors import InputError
-from leadloom.functions.text import clean_zip, trimmed
+from leadloom.functions.text import clean_zip, quoted, trimmed
 from leadloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from leadloom.sources.schemas import TABLES, require_columns
 
@@ -85,18 +85,22 @@ def _typed(sheet: DataFrame, table: str, headings: Mapping[str, str], path: str)
     """Pick each column by its heading, or by its own name, and give it its declared type."""
     found = {name: name if name in sheet.columns else heading for name, heading in headings.items()}
     require_columns(sheet.columns, found.values(), path)
-    return sheet.select(
-        *(_parse(heading, TABLES[table][name], path).alias(name) for name, heading in found.items())
+    kinds = {heading: TABLES[table][name] for name, heading in found.items()}
+    numbers = {heading: _number(heading, kind) for heading, kind in kinds.items() if kind != "string"}
+
+    unreadable = (
+        F.when(F.isnull(number), trimmed(quoted(heading))).alias(heading)
+        for heading, number in numbers.items()
     )
+    for row in sheet.select(*unreadable).dropna("all").take(1):
+        heading, text = next(cell for cell in row.asDict().items() if cell[1] is not None)
+        raise InputError(f"{path}: {heading} must be of type {kinds[heading]}, but holds {text!r}")
+    return sheet.withColumns(numbers).select(*found.values()).toDF(*found)
 
 
-def _parse(heading: str, kind: str, path: str) -> Column:
-    if kind == "string":
-        return F.col(heading)
+def _number(heading: str, kind: str) -> Column:
     # Spreadsheets write whole numbers as "3.0" when their column has gaps.
-    text = F.regexp_replace(trimmed(heading), r"(?<=[0-9])\.0+\z", "")
-    complaint = F.concat(F.lit(f"{path}: {heading} must be of type {kind}, but holds "), text)
-    return F.when(F.isnotnull(text), F.coalesce(text.try_cast(kind), F.raise_error(complaint)))
+    return F.regexp_replace(trimmed(quoted(heading)), r"(?<=[0-9])\.0+\z", "").try_cast(kind)
 
 
 def _require_key(rows: DataFrame, key: str, path: str) -> None:

@@ -1,8 +1,11 @@
 """The inputs of a job, by name."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.errors import InputError
+from leadloom.session import in_parallel
 from leadloom.sources.schemas import TABLES, check_schema, read_schema
 
 
@@ -33,22 +36,22 @@ class Tables:
             self._opened[name] = self.spark.read.schema(read_schema(name)).parquet(self.path(name))
         return self._opened[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that it really has, which may be more than the declared ones."""
+        return self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
+
     def path(self, name: str) -> str:
         """Where the files of a table lie."""
         if self._folder is None:
             raise InputError(f"the table {name} was not given, and there is no folder to read")
         return f"{self._folder}/{name}.parquet"
 
-    def replace(self, **frames: DataFrame) -> "Tables":
-        """The same inputs, with some of them exchanged."""
-        return Tables(self.spark, self._folder, **{**self._given, **frames})
-
     def check(self, *names: str) -> None:
         """Stop unless the named tables really have their declared columns and types.
 
         Reading under a declared schema turns a missing column into nulls, which loses leads
         without any error.
         """
-        for name in names:
-            given = self._given.get(name)
-            check_schema(self.spark.read.parquet(self.path(name)) if given is None else given, name)
+        stored = in_parallel(self.spark, *(partial(self.as_stored, name) for name in names))
+        for name, rows in zip(names, stored, strict=True):
+            check_schema(rows, name)

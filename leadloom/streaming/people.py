@@ -7,7 +7,7 @@ from leadloom.functions.text import clean_zip
 from leadloom.operators.matchback import matchback_status, with_address_hits
 from leadloom.operators.search import distinct_contacts, is_suitable, reachable
 from leadloom.operators.titles import match_any_wanted_title
-from leadloom.plans.pull import known_places
+from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize

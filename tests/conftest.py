@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from leadloom import Tables
 from leadloom.session import build_session
 from leadloom.sources.schemas import TABLES, ddl
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_tables
+from tests.town import TOWN
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,23 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def town_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("town")
+    write_tables(folder, TOWN)
+    return str(folder)
+
+
+@pytest.fixture
+def town(spark, town_dir) -> Tables:
+    return Tables(spark, town_dir)
+
+
 @pytest.fixture
 def table(spark):
     """Builds an input table from dicts. Columns that a dict lacks are null."""
@@ -53,7 +72,7 @@ def table(spark):
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Changes session settings for one test."""
     before = {}
 

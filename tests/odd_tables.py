@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadloom.sources.schemas import TABLES, ddl
+from leadloom.sources.schemas import TABLES, read_schema
 
 HOT_COMPANY = 7
 
@@ -97,11 +97,16 @@ FAILURES = [
 ]
 
 
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
-    """Write every input table under its declared schema. One that isn't given is empty."""
-    for name, columns in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+def write_table(file: Path, name: str, rows: list[dict]) -> None:
+    """Write rows as one Parquet file under the declared schema of an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(read_schema(name)))
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]], leave_out=()) -> None:
+    """Write all input tables. One that isn't given is empty."""
+    for name in TABLES.keys() - leave_out:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:

@@ -71,7 +71,7 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for name in TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def bag(table):
