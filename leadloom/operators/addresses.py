@@ -47,7 +47,7 @@ class AddressBook:
         self._labels = list(labels)
         self._list_block = F.xxhash64(*BLOCK, *labels)
         numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
-        self.spellings = materialize(numbered).where("zip IS NOT NULL AND first_word != ''")
+        self.spellings = materialize(numbered.where("zip IS NOT NULL AND first_word != ''"))
         self._entries = self.spellings.withColumnsRenamed(
             {"address": "known_address", "id": "known_id"}
         )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import clean_zip
+from leadloom.functions.text import clean_zip, quoted
 from leadloom.operators.addresses import PLACE, AddressBook, as_places
 from leadloom.operators.columns import normalize_zips
 from leadloom.operators.rows import distinct_keys, union_batches
@@ -25,6 +25,8 @@ _CUSTOMER_PLACES = {
 }
 CUSTOMER_KINDS = tuple(_CUSTOMER_PLACES)
 
+HIT_FLAGS = {kind: f"{kind}_hit" for kind in (*CUSTOMER_KINDS, PROSPECT)}
+
 
 def customer_kinds(rules: Rules = DEFAULT_RULES) -> list[str]:
     """The kinds of customer place that the rules screen against."""
@@ -60,21 +62,25 @@ def with_address_hits(
     threshold: int = DEFAULT_RULES.address_threshold,
     zip_column: str = "zip",
 ) -> DataFrame:
-    """Add ``hits``, the kinds of place that match a person's address; null if none does."""
+    """Add ``<kind>_hit`` for each kind of place: whether one matches the person's address."""
     hits = (
         book.hits(as_places(people, zip_column, "street"), threshold, enough=threshold)
-        .groupBy(F.col("zip").alias("clean_zip"), F.col("address").alias("street"))
-        .agg(F.collect_set("kind").alias("hits"))
+        .groupBy(F.expr("zip AS clean_zip"), F.expr("address AS street"))
+        .agg(*(F.expr(f"bool_or(kind = '{kind}') AS {flag}") for kind, flag in HIT_FLAGS.items()))
+    )
+    return (
+        people.withColumn("clean_zip", clean_zip(zip_column))
+        .join(materialize(hits), ["clean_zip", "street"], "left")
+        .selectExpr(
+            *map(quoted, people.columns),
+            *(f"{flag} IS TRUE AS {flag}" for flag in HIT_FLAGS.values()),
+        )
     )
-    placed = people.withColumn("clean_zip", clean_zip(zip_column))
-    flagged = placed.join(materialize(hits), ["clean_zip", "street"], "left")
-    return flagged.select(*people.columns, "hits")
 
 
 def is_hit(*kinds: str) -> Column:
     """After :func:`with_address_hits`, whether a place of one of these kinds matches."""
-    listed = ", ".join(f"'{kind}'" for kind in kinds)
-    return F.expr(f"arrays_overlap(hits, array({listed})) IS TRUE")
+    return F.expr(" OR ".join(HIT_FLAGS[kind] for kind in kinds))
 
 
 def matchback_status() -> Column:
@@ -87,7 +93,8 @@ def suppress(
     people: DataFrame, book: AddressBook, threshold: int = DEFAULT_RULES.address_threshold
 ) -> DataFrame:
     """Drop the people at any place in the book. People without a usable address stay."""
-    return with_address_hits(people, book, threshold).where("hits IS NULL").drop("hits")
+    flagged = with_address_hits(people, book, threshold)
+    return flagged.where(~is_hit(*HIT_FLAGS)).drop(*HIT_FLAGS.values())
 
 
 def suppress_customers(

@@ -40,9 +40,16 @@ def branch_coverage(
 def branch_reach(
     branches: DataFrame, zip_centroids: DataFrame, miles: float = DEFAULT_RULES.radius_miles
 ) -> DataFrame:
-    """The coverage as a lookup table: per ``zip``, the ``(miles, branch_id)`` of those ``near``."""
-    near = F.collect_list(F.struct("miles", "branch_id")).alias("near")
-    return materialize(branch_coverage(branches, zip_centroids, miles).groupBy("zip").agg(near))
+    """The coverage as a lookup table: per ``zip``, its ``branches`` and ``miles``, nearest first.
+
+    Its size depends only on the numbers of ZIP codes and branches.
+    """
+    return materialize(
+        branch_coverage(branches, zip_centroids, miles)
+        .groupBy("zip")
+        .agg(F.expr("sort_array(collect_list((miles, branch_id))) AS near"))
+        .selectExpr("zip", "near.branch_id AS branches", "near.miles AS miles")
+    )
 
 
 def with_nearby_branches(
@@ -50,31 +57,40 @@ def with_nearby_branches(
 ) -> DataFrame:
     """Add ``branch_ids``, the distinct branches that reach any of a row's clean ZIP columns.
 
-    For each such column, ``near_<column>`` lists the ``(miles, branch_id)`` that reach it.
+    Each such column also gets its ``<column>_branches`` and ``<column>_miles`` from ``reach``.
     """
     for column in zip_columns:
-        lookup = reach.selectExpr("zip AS reached_zip", "near")
-        rows = (
-            rows.join(lookup, F.expr(f"{column} = reached_zip"), "left")
-            .withColumn(f"near_{column}", F.expr("coalesce(near, array())"))
-            .drop(*lookup.columns)
-        )
-    branch_ids = F.concat(*(f"near_{column}.branch_id" for column in zip_columns))
-    return rows.withColumn("branch_ids", F.array_distinct(branch_ids))
+        rows = rows.join(reach.toDF(column, f"{column}_branches", f"{column}_miles"), column, "left")
+    lists = ", ".join(f"coalesce({column}_branches, array())" for column in zip_columns)
+    return rows.withColumn("branch_ids", F.expr(f"array_distinct(concat({lists}))"))
 
 
 def within_radius(
     rows: DataFrame, reach: DataFrame, zip_columns: Sequence[str] = PERSON_OR_HQ
 ) -> DataFrame:
     """Repeat each row once for every ``branch_id`` that reaches any of its clean ZIP columns."""
-    nearby = with_nearby_branches(rows, reach, zip_columns)
-    return nearby.withColumn("branch_id", F.explode("branch_ids")).drop("branch_ids")
+    # For a plain explode, the optimizer would build each list a second time to test its size.
+    return (
+        with_nearby_branches(rows, reach, zip_columns)
+        .withColumn("branch_id", F.explode_outer("branch_ids"))
+        .where("branch_id IS NOT NULL")
+        .drop("branch_ids")
+    )
 
 
 def miles_to_branch(zip_column: str) -> Column:
-    """After :func:`within_radius`, the branch's distance to one ZIP column; null if out of reach."""
-    near = f"near_{zip_column}"
-    return F.expr(f"get({near}, int(array_position({near}.branch_id, branch_id)) - 1).miles")
+    """After :func:`within_radius`, the branch's distance to a ZIP column; null if out of reach."""
+    position = f"int(array_position({zip_column}_branches, branch_id))"
+    return F.expr(f"get({zip_column}_miles, {position} - 1)")
+
+
+def nearest_in_reach(zip_columns: Sequence[str] = PERSON_OR_HQ) -> Column:
+    """After :func:`with_nearby_branches`, the lowest ``(miles, branch_id)``; null without any."""
+    firsts = (
+        f"nvl2({name}_miles, ({name}_miles[0] AS miles, {name}_branches[0] AS branch_id), NULL)"
+        for name in zip_columns
+    )
+    return F.expr(f"array_min(array({', '.join(firsts)}))")
 
 
 def with_nearest_branch(zips: DataFrame, branches: DataFrame, zip_centroids: DataFrame) -> DataFrame:

@@ -97,4 +97,6 @@ def search_contacts(
 def search_company_contacts(request_companies: DataFrame, people: DataFrame) -> DataFrame:
     """For each request, the people at its given companies, wherever they are."""
     wanted = request_companies.select(*REQUEST_KEY, "company_id")
-    return people.join(wanted, "company_id").select(*REQUEST_KEY, *people.columns)
+    # The optimizer moves a semi-join ahead of other joins on the people, so it narrows those too.
+    staff = people.join(wanted, "company_id", "left_semi")
+    return staff.join(wanted, "company_id").select(*REQUEST_KEY, *people.columns)

@@ -20,11 +20,9 @@ def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         matchback.prospect_places(tables.prospects),
     )
     passes = (F.when(is_hit(kind), kind) for kind in (SERVICE, BILLING, PROSPECT))
-    return matchback.with_address_hits(tables.profiles, book, rules.address_threshold).select(
-        "contact_id",
-        *(is_hit(kind).alias(f"{kind}_hit") for kind in (*CUSTOMER_KINDS, PROSPECT)),
-        F.coalesce(*passes, F.lit("new")).alias("verdict"),
-    )
+    verdict = F.coalesce(*passes, F.lit("new"))
+    flagged = matchback.with_address_hits(tables.profiles, book, rules.address_threshold)
+    return flagged.select("contact_id", *matchback.HIT_FLAGS.values(), verdict.alias("verdict"))
 
 
 def converted_prospects(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -72,7 +70,7 @@ def customer_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     places = matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules))
     book = matchback.suppression_book(places)
     people = matchback.with_address_hits(tables.profiles, book, rules.address_threshold)
-    served = distinct_keys(people.where("hits IS NOT NULL"), ["company_id"])
+    served = distinct_keys(people.where(is_hit(*CUSTOMER_KINDS)), ["company_id"])
     marked = tables.companies.join(served.withColumn("is_customer", F.lit(True)), "company_id", "left")
     return marked.fillna({"is_customer": False})
 

@@ -8,6 +8,7 @@ from leadloom.operators.quotas import REQUEST_KEY, plan_requests
 from leadloom.operators.radius import (
     branch_reach,
     miles_to_branch,
+    nearest_in_reach,
     with_nearby_branches,
     with_nearest_branch,
     within_radius,
@@ -48,10 +49,9 @@ def contacts_within_radius(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
 
 def assign_nearest_branch(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each eligible person with the nearest of the ``n_branches`` that reach them, if any."""
-    nearest = F.array_min(F.concat("near_zip", "near_hq_zip"))
     return (
         _eligible_with_branches(tables, rules)
-        .withColumn("nearest", nearest)
+        .withColumn("nearest", nearest_in_reach())
         .selectExpr(
             "contact_id", "nearest.branch_id", "nearest.miles", "bigint(size(branch_ids)) n_branches"
         )

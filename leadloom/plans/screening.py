@@ -32,7 +32,7 @@ def with_profile_facts(
 
 
 def with_matchback_hits(people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store people with profile facts, and add their address ``hits`` unless matchback is off."""
+    """Store people with profile facts, and add their address hits unless matchback is off."""
     if not rules.matchback:
         return materialize(people)
     stored, book = in_parallel(
