@@ -64,7 +64,8 @@ def _monthly(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     sheets = (args.targets, args.branches)
     run = run_monthly_pull(tables.spark, args.data, *sheets, args.output, **asdict(rules))
     requested, delivered = run.fulfilment.groupBy().sum("requested", "delivered").first()
-    print(f"{delivered or 0} of {requested or 0} requested leads: {run.leads_folder or 'no export'}")
+    export = run.leads_folder or "no export"
+    print(f"{delivered or 0} of {requested or 0} requested leads: {export}")
     if args.outbox:
         print(f"{upload_leads(run.leads, args.outbox).count()} people handed over: {args.outbox}")
 

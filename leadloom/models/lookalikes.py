@@ -11,11 +11,11 @@ from leadloom.models.examples import is_held_out, tagged
 from leadloom.sources.scratch import materialize
 
 _HASHED_TRAITS = 1 << 12
-_MAX_ITERATIONS = 30
+_TOLERANCE = 1e-4
 
-# The ridge penalty, in examples. It keeps a rare trait from earning a large weight by chance,
+# The ridge penalty, in examples. It keeps a trait from earning a large weight by chance,
 # and fades as the training set grows.
-_PENALTY = 50.0
+_PENALTY = 500.0
 
 
 def customer_lookalike_scores(companies: DataFrame) -> DataFrame:
@@ -28,9 +28,7 @@ def customer_lookalike_scores(companies: DataFrame) -> DataFrame:
     training = examples.where("NOT held_out").withColumn("label", F.expr("double(is_customer)"))
     n_examples, customer_share = training.agg(F.count("*"), F.avg("label")).first()
     if n_examples and 0 < customer_share < 1:
-        regression = LogisticRegression(
-            regParam=_PENALTY / n_examples, standardization=False, maxIter=_MAX_ITERATIONS
-        )
+        regression = LogisticRegression(regParam=_PENALTY / n_examples, tol=_TOLERANCE)
         predicted = regression.fit(training).transform(examples)
         scored = predicted.withColumn("score", vector_to_array("probability")[1])
     else:
@@ -58,4 +56,5 @@ def _described(companies: DataFrame) -> DataFrame:
 def _with_features(described: DataFrame) -> DataFrame:
     hasher = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_HASHED_TRAITS)
     parts = ["log_millions", "lacks_revenue", "hashed"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(hasher.transform(described))
+    assembler = VectorAssembler(inputCols=parts, outputCol="features")
+    return assembler.transform(hasher.transform(described))

@@ -75,7 +75,9 @@ def _seeded_groups(points: np.ndarray, weights: np.ndarray, n_sites: int, seed:
     return distances.argmin(axis=1)
 
 
-def _centres(points: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_sites: int) -> np.ndarray:
+def _centres(
+    points: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_sites: int
+) -> np.ndarray:
     """Each group's weighted mean. A site without points moves to the worst-served point."""
     mass = np.bincount(groups, weights, n_sites)
     sites = np.column_stack([np.bincount(groups, weights * axis, n_sites) for axis in points.T])

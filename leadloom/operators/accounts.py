@@ -1,8 +1,8 @@
 """Searching the directory with the optional criteria of an account list.
 
-A join on "absent or equal" would compare every search with every person. Instead, each search
-takes one of three routes, by the most selective criterion that it gives. Each route is an
-equi-join, and all criteria are then checked on the pairs that it brings together.
+A join on "absent or equal" would compare every search with every person. Instead, a search that
+names a person or a company meets people on that name, and any other meets them on area, industry
+and title together. Both are equi-joins, and all criteria are checked on the pairs that they give.
 """
 
 from itertools import combinations
@@ -14,7 +14,7 @@ from leadloom.functions.geo import Grid, Point, miles_between
 from leadloom.functions.text import clean_zip, comma_items, digits, match_key
 from leadloom.operators.industries import industry_accepted, offered_code_keys, wanted_code_keys
 from leadloom.operators.radius import locate
-from leadloom.operators.rows import distinct_keys, union_batches
+from leadloom.operators.rows import distinct_keys
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 
@@ -22,58 +22,73 @@ _CENTRE = ("centre_lat", "centre_lon")
 _POINTS = {"zip": ("own_lat", "own_lon"), "hq_zip": ("hq_lat", "hq_lon")}
 _PERSONAL_DETAILS = ("email", "phone", "full_name")
 _WANTED_DETAILS = ", ".join(f"wanted_{name}" for name in _PERSONAL_DETAILS)
+_LOWER_TITLE = "lower(coalesce(job_title, ''))"
 
-_GRID = Grid.for_radius(50)
+_GRID = Grid.for_radius(25)
 
-# A search by title alone finds job titles through this many leading characters of its own.
-_GRAM_LENGTH = 6
+# Stands for "no area given" among the numbers of grid cells.
+_ANYWHERE = 1 << 62
 
+# A wanted title is sought through its beginning, of the longest of these lengths that it has.
+_GRAM_LENGTHS = (1, 3, 8, 16)
 
-def with_criteria(account_list: DataFrame) -> DataFrame:
-    """Each ``list_row_id`` with its ``criteria``, in a form in which equal searches are equal."""
-    zip_code = clean_zip("zip")
-    criteria = F.struct(
-        *(value.alias(f"wanted_{name}") for name, value in _comparable_details().items()),
-        zip_code.alias("wanted_zip"),
-        F.when(F.isnotnull(zip_code), F.col("radius_miles")).alias("radius_miles"),
-        F.sort_array(comma_items("industry_codes")).alias("wanted_codes"),
-        F.concat_ws(",", F.sort_array(comma_items("titles"))).alias("titles"),
-    )
-    return account_list.select("list_row_id", criteria.alias("criteria"))
 
+class AccountSearches:
+    """The distinct searches of an account list, stored under the keys on which they meet people.
+
+    ``contacts`` must hold every job title of the people who will be searched.
+    """
 
-def distinct_searches(account_list: DataFrame, zip_centroids: DataFrame) -> DataFrame:
-    """One row per distinct ``criteria``, also spread into columns, with a ``search_id``."""
-    searches = with_criteria(account_list).groupBy("criteria").agg(F.min("list_row_id").alias("search_id"))
-    return locate(searches.select("*", "criteria.*"), zip_centroids, "wanted_zip", _CENTRE)
+    def __init__(self, account_list: DataFrame, contacts: DataFrame, zip_centroids: DataFrame):
+        self._list_rows = account_list.select("list_row_id", _criteria().alias("criteria"))
+        search_id = F.min("list_row_id").alias("search_id")
+        self._searches = materialize(self._list_rows.groupBy("criteria").agg(search_id))
+
+        # A search is split into one per wanted title. Every title contains the empty text.
+        parts = (
+            self._searches.select("search_id", "criteria.*")
+            .transform(locate, zip_centroids, "wanted_zip", _CENTRE)
+            .withColumn("title_part", F.explode_outer(comma_items("lower(titles)")))
+            .fillna({"title_part": ""})
+        )
+        is_named = F.expr(f"coalesce({_WANTED_DETAILS}, wanted_company_name) IS NOT NULL")
+        named, broad = parts.where(is_named), parts.where(~is_named)
+        self._named, self._broad, self._parts_in_titles = in_parallel(
+            account_list.sparkSession,
+            lambda: materialize(named.withColumn("name_key", _wanted_name_key())),
+            lambda: materialize(_per_spot_and_code(broad, _wanted_spots(), wanted_code_keys())),
+            lambda: materialize(_parts_in_titles(broad, contacts)),
+        )
+
+    def match(self, people: DataFrame) -> DataFrame:
+        """Pair each ``search_id`` with the :func:`searchable` people who fit it.
+
+        A pair that fits in several ways comes several times. ``people`` are read twice.
+        """
+        named = people.withColumn("name_key", F.explode(_offered_name_keys()))
+        broad = (
+            people.join(self._parts_in_titles, "lower_title", "left")
+            .withColumn("title_part", F.expr("explode(array_append(coalesce(parts, array()), ''))"))
+            .transform(_per_spot_and_code, _offered_spots(), offered_code_keys())
+        )
+        pairs = named.join(self._named, "name_key").drop("name_key")
+        more_pairs = broad.join(self._broad, ["spot", "code", "title_part"]).select(*pairs.columns)
+        return match_criteria(pairs.union(more_pairs))
+
+    def per_list_row(self, results: DataFrame, how: str = "inner") -> DataFrame:
+        """Hand the result of each ``search_id`` to every ``list_row_id`` that asks for it."""
+        answers = self._searches.join(results, "search_id")
+        return self._list_rows.join(answers, "criteria", how).drop("criteria", "search_id")
 
 
 def searchable(people: DataFrame, zip_centroids: DataFrame) -> DataFrame:
-    """Eligible contacts with their details in comparable form, and both their ZIPs located."""
-    title = F.expr("lower(coalesce(job_title, ''))")
-    people = people.withColumns({**_comparable_details(), "lower_title": title})
+    """Contacts with their employer, their details in comparable form and both ZIPs located."""
+    people = people.withColumns({**_comparable_details(), "lower_title": F.expr(_LOWER_TITLE)})
     for zip_column, point in _POINTS.items():
         people = locate(people, zip_centroids, zip_column, point)
     return people
 
 
-def search_accounts(searches: DataFrame, people: DataFrame) -> DataFrame:
-    """Pair :func:`distinct_searches` with the :func:`searchable` people who fit them.
-
-    A pair that fits in several ways comes several times. Both inputs are read once per route,
-    and should be stored tables.
-    """
-    parts = searches.withColumn("title_part", F.explode_outer(comma_items("lower(titles)")))
-    anonymous = f"coalesce({_WANTED_DETAILS}, wanted_company_name) IS NULL"
-    routes = in_parallel(
-        searches.sparkSession,
-        lambda: _by_identity(parts.where(f"NOT {anonymous}"), people),
-        lambda: _by_area(parts.where(f"{anonymous} AND wanted_zip IS NOT NULL"), people),
-        lambda: _nationwide(parts.where(f"{anonymous} AND wanted_zip IS NULL"), people),
-    )
-    return match_criteria(union_batches(*routes))
-
-
 def match_criteria(pairs: DataFrame) -> DataFrame:
     """Keep the pairs of search and person that meet every criterion given.
 
@@ -87,10 +102,21 @@ def match_criteria(pairs: DataFrame) -> DataFrame:
     radius = F.col("radius_miles")
     own, hq = (miles_between(_CENTRE, point) <= radius for point in _POINTS.values())
     in_zip = F.expr("wanted_zip IS NULL OR wanted_zip IN (zip, hq_zip)")
-    return (
-        pairs.where(f"(title_part IS NULL OR contains(lower_title, title_part)) AND {details}")
-        .where(F.when(F.isnull(radius), in_zip).otherwise(own | hq))
-        .where(industry_accepted())
+    in_area = F.when(F.isnull(radius), in_zip).otherwise(own | hq)
+    # The nesting makes sure that the cheap tests run first.
+    cheap_tests = F.expr(f"contains(lower_title, title_part) AND {details}")
+    return pairs.where(F.when(cheap_tests & industry_accepted(), in_area))
+
+
+def _criteria() -> Column:
+    """A list row's criteria, in a form in which equal searches are equal."""
+    zip_code = clean_zip("zip")
+    return F.struct(
+        *(value.alias(f"wanted_{name}") for name, value in _comparable_details().items()),
+        zip_code.alias("wanted_zip"),
+        F.when(F.isnotnull(zip_code), F.col("radius_miles")).alias("radius_miles"),
+        F.sort_array(comma_items("industry_codes")).alias("wanted_codes"),
+        F.concat_ws(",", F.sort_array(comma_items("titles"))).alias("titles"),
     )
 
 
@@ -99,68 +125,61 @@ def _comparable_details() -> dict[str, Column]:
     return {"phone": digits("phone"), **{name: match_key(name) for name in names}}
 
 
-def _by_identity(searches: DataFrame, people: DataFrame) -> DataFrame:
-    """Meet on all the personal details that a search gives, or else on the company's name.
+def _wanted_name_key() -> Column:
+    """A hash of all the personal details that a search gives, or else of the company's name."""
+    return F.expr(_hash_of(_WANTED_DETAILS, otherwise="xxhash64(wanted_company_name)"))
 
-    Hashing skips nulls, so a search has one key and a person has one for each combination of
-    their details. A shared mailbox together with a name thus stays selective.
-    """
-
-    def key(details: str, otherwise: str) -> str:
-        return f"if(coalesce({details}) IS NULL, {otherwise}, xxhash64({details}))"
 
-    wanted = key(_WANTED_DETAILS, "xxhash64(wanted_company_name)")
-    offered = ", ".join(
-        key(", ".join(given), "NULL")
+def _offered_name_keys() -> Column:
+    """One key per combination of details, so that a shared mailbox plus a name stays selective."""
+    keys = ", ".join(
+        _hash_of(", ".join(given), otherwise="NULL")
         for size in range(1, len(_PERSONAL_DETAILS) + 1)
         for given in combinations(_PERSONAL_DETAILS, size)
     )
-    offered_keys = F.expr(f"array_distinct(array(xxhash64(company_name), {offered}))")
-    return _meet(
-        searches.withColumn("key", F.expr(wanted)),
-        people.withColumn("key", F.explode(offered_keys)),
-        ["key"],
-    )
+    return F.expr(f"array_distinct(array(xxhash64(company_name), {keys}))")
 
 
-def _by_area(searches: DataFrame, people: DataFrame) -> DataFrame:
-    """Meet on an industry code and a spot: a grid cell, or the ZIP itself if it has no centroid."""
+def _hash_of(columns: str, otherwise: str) -> str:
+    """The hash of those columns that aren't null, or ``otherwise`` if all are."""
+    return f"if(coalesce({columns}) IS NULL, {otherwise}, xxhash64({columns}))"
 
-    def spot(zip_column: str, point: Point) -> Column:
-        return F.coalesce(_GRID.cell(point), F.xxhash64(zip_column))
 
-    area = F.when(F.isnull("radius_miles"), F.array(spot("wanted_zip", _CENTRE))).when(
-        F.isnotnull(_CENTRE[0]), _GRID.cells_around(_CENTRE, "radius_miles")
-    )
-    spots = F.array_distinct(F.array(*(spot(*located) for located in _POINTS.items())))
-    return _meet(
-        searches.withColumn("spot", F.explode(area)).withColumn("code", F.explode(wanted_code_keys())),
-        people.withColumn("spot", F.explode(spots)).withColumn("code", F.explode(offered_code_keys())),
-        ["spot", "code"],
-    )
+def _spot(zip_column: str, point: Point) -> Column:
+    """The grid cell of a ZIP, or a number of its own if it has no centroid."""
+    return F.coalesce(_GRID.cell(point), F.xxhash64(zip_column))
 
 
-def _nationwide(searches: DataFrame, people: DataFrame) -> DataFrame:
-    """Meet on an industry code, or else on a job title that is known to contain the wanted one."""
-    by_title_alone = "size(wanted_codes) = 0 AND title_part IS NOT NULL"
-    by_code = searches.where(f"NOT ({by_title_alone})").withColumn("key", F.explode(wanted_code_keys()))
-    grams = (
-        distinct_keys(people, ["lower_title"])
-        .selectExpr("lower_title AS key", "explode(sequence(1, length(lower_title))) AS start")
-        .withColumn("length", F.expr(f"explode(sequence(1, {_GRAM_LENGTH}))"))
-        .selectExpr("key", "start", "substr(key, start, length) AS gram")
-    )
-    by_title = (
-        searches.where(by_title_alone)
-        .withColumn("gram", F.expr(f"left(title_part, {_GRAM_LENGTH})"))
-        .transform(materialize)
-        .join(grams, "gram")
-        .where("instr(key, title_part) = start")
-        .drop("gram", "start")
+def _wanted_spots() -> Column:
+    return (
+        F.when(F.isnull("wanted_zip"), F.array(F.lit(_ANYWHERE)))
+        .when(F.isnull("radius_miles"), F.array(_spot("wanted_zip", _CENTRE)))
+        .when(F.isnotnull(_CENTRE[0]), _GRID.cells_around(_CENTRE, "radius_miles"))
     )
-    keys = F.array_append(offered_code_keys(), F.col("lower_title"))
-    return _meet(by_code.unionByName(by_title), people.withColumn("key", F.explode(keys)), ["key"])
 
 
-def _meet(searches: DataFrame, people: DataFrame, keys: list[str]) -> DataFrame:
-    return people.join(materialize(searches), keys).drop(*keys)
+def _offered_spots() -> Column:
+    spots = (_spot(zip_column, point) for zip_column, point in _POINTS.items())
+    return F.array_distinct(F.array(F.lit(_ANYWHERE), *spots))
+
+
+def _per_spot_and_code(rows: DataFrame, spots: Column, codes: Column) -> DataFrame:
+    return rows.withColumn("spot", F.explode(spots)).withColumn("code", F.explode(codes))
+
+
+def _parts_in_titles(searches: DataFrame, contacts: DataFrame) -> DataFrame:
+    """For each distinct ``lower_title``, the wanted ``parts`` that it contains."""
+    lengths = f"array{_GRAM_LENGTHS}"
+    beginning = f"left(title_part, array_max(filter({lengths}, n -> n <= length(title_part))))"
+    wanted = distinct_keys(searches, ["title_part"]).withColumn("gram", F.expr(beginning))
+    return (
+        distinct_keys(contacts, ["job_title"])
+        .selectExpr(f"{_LOWER_TITLE} AS lower_title", f"explode({lengths}) AS n")
+        .where("n <= length(lower_title)")
+        .withColumn("start", F.expr("explode(sequence(1, length(lower_title) - n + 1))"))
+        .withColumn("gram", F.expr("substr(lower_title, start, n)"))
+        .join(wanted, "gram")
+        .where("contains(lower_title, title_part)")
+        .groupBy("lower_title")
+        .agg(F.collect_set("title_part").alias("parts"))
+    )

@@ -64,12 +64,12 @@ class AddressBook:
             self._entries = tiled.drop("n_tiles")
 
     def matches(self, places: DataFrame, threshold: int) -> DataFrame:
-        """Every matching pair: ``zip``, ``address``, ``known_address``, labels and ``score``."""
+        """Each distinct place with every ``known_address`` that it matches, and their ``score``."""
         sought = spellings(places)
         found = self.first_tile_matches(sought, threshold)
         if self.has_crowded_blocks:
             found = found.unionByName(self.later_tile_matches(sought, threshold))
-        return found.select(*PLACE, "known_address", *self._labels, "score")
+        return found.select(*PLACE, "known_address", "known_id", *self._labels, "score")
 
     def hits(self, places: DataFrame, threshold: int, enough: int) -> DataFrame:
         """The ``score`` of matches per place and list, where one that scores ``enough`` will do.

@@ -20,7 +20,8 @@ def duplicate_contact_clusters(contacts: DataFrame) -> DataFrame:
     """
     phone = F.nullif(digits("phone"), F.lit(""))
     handles = F.array(
-        F.concat(F.lit("@"), match_key("email")), F.concat(phone, F.lit(" "), match_key("full_name"))
+        F.concat(F.lit("@"), match_key("email")),
+        F.concat(phone, F.lit(" "), match_key("full_name")),
     )
     held = contacts.select("contact_id", F.explode(handles).alias("handle")).dropna()
     shared = (
@@ -50,7 +51,8 @@ def address_clusters(
     A cluster is a chain of matching addresses, and is named after the first in code point order.
     """
     book = AddressBook(places, tile_size=tile_size)
-    edges = book.first_tile_matches(book.spellings, threshold).selectExpr("id AS a", "known_id AS b")
+    matches = book.first_tile_matches(book.spellings, threshold)
+    edges = matches.selectExpr("id AS a", "known_id AS b")
     nodes = _merge(book.spellings.withColumn("component", F.col("id")), edges)
     if book.has_crowded_blocks:
         nodes = _merge(nodes, _links_beyond_first_tile(book, nodes, threshold))

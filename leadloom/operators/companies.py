@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import match_key, words
 from leadloom.operators.columns import with_industry_keyword
-from leadloom.operators.rows import distinct_keys, spread
+from leadloom.operators.rows import distinct_keys
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.scratch import materialize
 
@@ -49,6 +49,7 @@ def resolve_company_ids(
     )
     sought = F.expr("lower(coalesce(keyword, '')) AS sought")
     asked = with_industry_keyword(names).select("*", name, sought)
+    has_keyword = "sought != '' AND contains(described_as, sought)"
     answers = (
         distinct_keys(asked, ["name", "sought"])
         .join(namesakes, "name")
@@ -56,7 +57,7 @@ def resolve_company_ids(
         .agg(
             F.sum("n").alias("n"),
             F.min("id").alias("by_name"),
-            F.expr("min(id) FILTER (WHERE sought != '' AND contains(described_as, sought)) by_keyword"),
+            F.expr(f"min(id) FILTER (WHERE {has_keyword}) AS by_keyword"),
         )
     )
     return asked.join(materialize(answers), ["name", "sought"], "left").select(
@@ -68,14 +69,6 @@ def resolve_company_ids(
     )
 
 
-def unresolved_names(
-    names: DataFrame, companies: DataFrame, country: str = DEFAULT_RULES.country
-) -> DataFrame:
-    """The rows for which :func:`resolve_company_ids` finds no company."""
-    known = active_companies(companies, country).select(match_key("company_name").alias("known"))
-    return names.join(known, match_key("company_name") == F.col("known"), "left_anti")
-
-
 def suggest_companies(
     names: DataFrame,
     companies: DataFrame,

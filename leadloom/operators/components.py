@@ -40,7 +40,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each node's ``leader``, and its ``rivals``: the leader of every chunk that holds the node."""
-    drawn = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) a_lot", f"xxhash64(b, {seed}) b_lot")
+    # In a fixed order, a task that runs again after a lost executor forms the same chunks.
+    drawn = edges.sortWithinPartitions("a", "b").selectExpr(
+        "a", "b", f"xxhash64(a, {seed}) AS a_lot", f"xxhash64(b, {seed}) AS b_lot"
+    )
     led = drawn.mapInArrow(partial(_lead_chunks, edges_per_chunk), "node bigint, leader bigint")
     return led.groupBy("node").agg(
         F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"),

@@ -45,7 +45,8 @@ def route_signals(
 
 def top_signals(routed: DataFrame, k: int = DEFAULT_RULES.signals_per_request) -> DataFrame:
     """Each request's ``k`` highest-scoring signals, numbered by ``signal_rank``."""
-    return top_per_group(routed, REQUEST_KEY, [F.desc("signal_score"), "signal_id"], k, "signal_rank")
+    best_first = [F.desc("signal_score"), "signal_id"]
+    return top_per_group(routed, REQUEST_KEY, best_first, k, "signal_rank")
 
 
 def search_intent(
@@ -77,7 +78,7 @@ def weekly_surges(
     Weeks start on Monday, and a week without signals counts as 0. Signals are counted per week
     first, so even the busiest company has just one row a week in the window.
     """
-    dated = signals.where("company_id IS NOT NULL AND topic IS NOT NULL AND signal_date IS NOT NULL")
+    dated = signals.dropna(subset=["company_id", "topic", "signal_date"])
     weeks = (
         distinct_signals(dated)
         .groupBy("company_id", "topic", F.trunc("signal_date", "week").alias("week_start"))

@@ -60,7 +60,8 @@ def with_nearby_branches(
     Each such column also gets its ``<column>_branches`` and ``<column>_miles`` from ``reach``.
     """
     for column in zip_columns:
-        rows = rows.join(reach.toDF(column, f"{column}_branches", f"{column}_miles"), column, "left")
+        lookup = reach.toDF(column, f"{column}_branches", f"{column}_miles")
+        rows = rows.join(lookup, column, "left")
     lists = ", ".join(f"coalesce({column}_branches, array())" for column in zip_columns)
     return rows.withColumn("branch_ids", F.expr(f"array_distinct(concat({lists}))"))
 
@@ -93,7 +94,9 @@ def nearest_in_reach(zip_columns: Sequence[str] = PERSON_OR_HQ) -> Column:
     return F.expr(f"array_min(array({', '.join(firsts)}))")
 
 
-def with_nearest_branch(zips: DataFrame, branches: DataFrame, zip_centroids: DataFrame) -> DataFrame:
+def with_nearest_branch(
+    zips: DataFrame, branches: DataFrame, zip_centroids: DataFrame
+) -> DataFrame:
     """Add ``nearest_branch_id`` and ``miles``, at any distance, to rows with a unique ``zip``.
 
     The search widens in steps, and only ZIPs that have found no branch yet take the next step.

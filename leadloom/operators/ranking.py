@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 MAX_GROUP_ROWS = 250_000
 
+_MAX_SALTS = 1024
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int | Column, rank: str
@@ -27,7 +29,7 @@ def top_per_group(
     pushed_down = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     groupings = [keys]
     if isinstance(limit, Column) or limit > int(pushed_down):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(min(shuffle_partitions(rows), _MAX_SALTS)))
         groupings = [[*keys, salt], keys]
     for grouping in groupings:
         rows = rows.withColumn(rank, _row_number(grouping, order)).where(F.col(rank) <= limit)
@@ -57,7 +59,8 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, rank:
     # Range bounds come from a sample, so the slices are stored before they are used twice.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     sliced = sliced.withColumn("group", F.struct(*keys))
-    earlier = Window.partitionBy("group").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("group").orderBy("slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("group", "slice")
         .count()

@@ -22,7 +22,8 @@ def best_per_company(
     candidates: DataFrame, keys: Sequence[str], n: int | Column = 1, order: str = "score"
 ) -> DataFrame:
     """Keep each request's first ``n`` candidates per company, numbered by ``company_rank``."""
-    return top_per_group(candidates, [*keys, "company_id"], _company_order(order), n, "company_rank")
+    colleagues = [*keys, "company_id"]
+    return top_per_group(candidates, colleagues, _company_order(order), n, "company_rank")
 
 
 def take_quota(winners: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,7 +94,7 @@ def title_fits(
 
 
 def with_target_title_score(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Judge rows that have a ``target_id`` and the columns of :func:`title_fits` by that target.
+    """Rate rows that have a ``target_id`` and the columns of :func:`title_fits` by that target.
 
     ``title_score`` is null if no wanted title is close. ``has_wanted_title`` is true if one is,
     or if the target wants no title in particular. Rows of unknown targets are dropped.

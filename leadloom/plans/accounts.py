@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.accounts import (
-    distinct_searches,
-    search_accounts,
-    searchable,
-    with_criteria,
-)
+from leadloom.operators.accounts import AccountSearches, searchable
 from leadloom.operators.ranking import top_per_group
 from leadloom.operators.rows import distinct_keys
-from leadloom.operators.search import eligible_contacts, reachable
+from leadloom.operators.search import (
+    has_enough_revenue,
+    is_suitable,
+    reachable,
+    suitable_contacts,
+    with_employer,
+)
 from leadloom.operators.selection import best_per_company
 from leadloom.operators.titles import match_titles
 from leadloom.plans.pull import with_lead_fields
@@ -26,11 +27,14 @@ _SEARCH_KEY = ["search_id"]
 
 def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each list row: how many eligible people and companies fit it, and the lowest id."""
+    suitable = suitable_contacts(tables.contacts, rules)
     searches, people = in_parallel(
-        tables.spark, lambda: _searches(tables), lambda: materialize(_people(tables, rules))
+        tables.spark,
+        lambda: _searches(tables, rules),
+        lambda: materialize(_searchable(suitable, tables, rules)),
     )
     counts = (
-        distinct_keys(search_accounts(searches, people), ["search_id", "company_id", "contact_id"])
+        distinct_keys(searches.match(people), ["search_id", "company_id", "contact_id"])
         .groupBy("search_id")
         .agg(
             F.count("*").alias("n_contacts"),
@@ -38,46 +42,39 @@ def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> Da
             F.min("contact_id").alias("first_contact_id"),
         )
     )
-    per_row = _per_list_row(counts, searches, tables.account_list, "left")
-    return per_row.fillna(0, ["n_contacts", "n_companies"])
+    return searches.per_list_row(counts, "left").fillna(0, ["n_contacts", "n_companies"])
 
 
 def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
 
     def usable_people() -> DataFrame:
-        enriched = with_profile_facts(reachable(_people(tables, rules)), tables.profiles, rules)
-        screened = with_matchback_hits(enriched, tables, rules)
+        suitable = suitable_contacts(reachable(tables.contacts), rules)
+        enriched = with_profile_facts(suitable, tables.profiles, rules)
+        screened = with_matchback_hits(_searchable(enriched, tables, rules), tables, rules)
         return screened.where(all_of(person_tests(rules).values()))
 
-    searches, people = in_parallel(tables.spark, lambda: _searches(tables), usable_people)
-    # Of a company's fitting people with one job title, only the first can win.
+    searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), usable_people)
+    # Colleagues with one job title score alike, so only one of them can win.
+    foremost = F.min if rules.company_order == "score" else F.max
     contenders = (
-        search_accounts(searches, people)
+        searches.match(people)
         .groupBy("search_id", "titles", "company_id", "job_title")
-        .agg((F.min if rules.company_order == "score" else F.max)("contact_id").alias("contact_id"))
+        .agg(foremost("contact_id").alias("contact_id"))
     )
     survivors = match_titles(materialize(contenders), rules.title_threshold)
     winners = best_per_company(survivors, _SEARCH_KEY, order=rules.company_order)
     picks = top_per_group(winners, _SEARCH_KEY, ["contact_id"], 1, "pick")
     picks = materialize(picks.select("search_id", "contact_id", "company_id", "title_score"))
-    leads = with_lead_fields(picks, tables.profiles, rules)
-    return _per_list_row(leads, searches, tables.account_list, "inner")
-
-
-def _searches(tables: Tables) -> DataFrame:
-    return materialize(distinct_searches(tables.account_list, tables.zip_centroids))
+    return searches.per_list_row(with_lead_fields(picks, tables.profiles, rules))
 
 
-def _people(tables: Tables, rules: Rules) -> DataFrame:
-    people = eligible_contacts(tables.contacts, tables.companies, rules)
-    people = people.drop("department", "country", "management_level", "accuracy_score", "revenue")
-    return searchable(people, tables.zip_centroids)
+def _searches(tables: Tables, rules: Rules) -> AccountSearches:
+    suitable = tables.contacts.where(is_suitable(rules))
+    return AccountSearches(tables.account_list, suitable, tables.zip_centroids)
 
 
-def _per_list_row(
-    results: DataFrame, searches: DataFrame, account_list: DataFrame, how: str
-) -> DataFrame:
-    """Hand the result of each distinct search to all list rows that ask for it."""
-    answers = searches.select("search_id", "criteria").join(results, "search_id")
-    return with_criteria(account_list).join(answers, "criteria", how).drop("criteria", "search_id")
+def _searchable(suitable: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    eligible = with_employer(suitable, tables.companies).where(has_enough_revenue(rules))
+    already_tested = ("department", "country", "management_level", "accuracy_score", "revenue")
+    return searchable(eligible.drop(*already_tested), tables.zip_centroids)

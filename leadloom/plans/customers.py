@@ -9,9 +9,12 @@ from leadloom.operators.intent import qualifying_signals, summarize_interest
 from leadloom.operators.matchback import BILLING, CUSTOMER_KINDS, PROSPECT, SERVICE, is_hit
 from leadloom.operators.rows import distinct_keys
 from leadloom.rules import DEFAULT_RULES, Rules
+from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
+_KNOWN_PLACE = ["zip", "known_address"]
+
 
 def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each profile: which kinds of known place match it, and the first pass to remove it."""
@@ -26,57 +29,80 @@ def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def converted_prospects(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The prospects at a customer's address, with the best match and the number of customers."""
-    prospects = distinct_keys(matchback.prospect_places(tables.prospects), ["prospect_id", *PLACE])
+    """The prospects at a customer's address, with the best match and the number of customers.
+
+    The verdict is reached once per spelling, so prospects and customers never multiply.
+    """
+    prospects, customers = matchback.prospect_places(tables.prospects), _customers(tables, rules)
+    matches = materialize(AddressBook(customers).matches(prospects, rules.address_threshold))
+    known = customers.distinct().withColumnRenamed("address", "known_address")
     best_first = f"(-score, kind != '{SERVICE}', customer_id)"
     verdicts = (
-        _customers_at(prospects, tables, rules)
+        matches.join(known, _KNOWN_PLACE)
         .groupBy(*PLACE)
         .agg(
             F.expr(f"min_by((customer_id, kind AS matched_by, score), {best_first}) AS best"),
             F.count_distinct("customer_id").alias("n_customers"),
         )
     )
-    return prospects.join(materialize(verdicts), PLACE).select("prospect_id", "best.*", "n_customers")
+    converted = prospects.join(materialize(verdicts), PLACE)
+    return converted.select("prospect_id", "best.*", "n_customers").distinct()
 
 
 def customer_intent_alerts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The companies that show buying intent and have people at a customer's address."""
-    interest = materialize(
-        summarize_interest(qualifying_signals(tables.intent_signals, rules), "company_id")
+    customers = _customers(tables, rules)
+    interest = summarize_interest(qualifying_signals(tables.intent_signals, rules), "company_id")
+    staff = as_places(tables.profiles, "zip", "street", "company_id")
+    interest, workplaces, book = in_parallel(
+        tables.spark,
+        lambda: materialize(interest),
+        lambda: materialize(staff.groupBy("company_id", *PLACE).count()),
+        lambda: AddressBook(customers),
     )
-    workplaces = materialize(
-        as_places(tables.profiles, "zip", "street", "company_id")
-        .join(interest, "company_id", "left_semi")
-        .groupBy("company_id", *PLACE)
-        .count()
-    )
-    customers = materialize(distinct_keys(_customers_at(workplaces, tables, rules), [*PLACE, "customer_id"]))
+    workplaces = workplaces.join(interest, "company_id", "left_semi")
+    matches = materialize(book.matches(workplaces, rules.address_threshold))
     people = (
-        workplaces.join(customers, PLACE, "left_semi")
+        workplaces.join(matches, PLACE, "left_semi")
         .groupBy("company_id")
         .agg(F.sum("count").alias("n_people"))
     )
     matched = (
-        workplaces.join(customers, PLACE)
+        distinct_keys(workplaces.join(matches, PLACE), ["company_id", "known_id"])
+        .join(_tenants(customers, matches), "known_id")
+        .transform(distinct_keys, ["company_id", "customer_id", "n_alike"])
         .groupBy("company_id")
-        .agg(F.count_distinct("customer_id").alias("n_customers"))
+        .agg(F.sum("n_alike").alias("n_customers"))
     )
     return interest.join(people, "company_id").join(matched, "company_id")
 
 
 def customer_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each company, with ``is_customer`` telling whether it has people at a customer's address."""
-    places = matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules))
-    book = matchback.suppression_book(places)
+    book = matchback.suppression_book(_customers(tables, rules))
     people = matchback.with_address_hits(tables.profiles, book, rules.address_threshold)
     served = distinct_keys(people.where(is_hit(*CUSTOMER_KINDS)), ["company_id"])
-    marked = tables.companies.join(served.withColumn("is_customer", F.lit(True)), "company_id", "left")
+    marked = tables.companies.join(served.selectExpr("*", "true is_customer"), "company_id", "left")
     return marked.fillna({"is_customer": False})
 
 
-def _customers_at(places: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    customers = matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules))
-    matches = materialize(AddressBook(customers).matches(places, rules.address_threshold))
-    known = customers.distinct().withColumnRenamed("address", "known_address")
-    return matches.join(known, ["zip", "known_address"])
+def _customers(tables: Tables, rules: Rules) -> DataFrame:
+    return matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules))
+
+
+def _tenants(customers: DataFrame, matches: DataFrame) -> DataFrame:
+    """The customers at each matched ``known_id``, of whom one stands for ``n_alike``.
+
+    Customers with the same one or two spellings match the same companies. Merging them keeps an
+    address shared by many customers and many companies from yielding all their pairs.
+    """
+    matched = materialize(matches.selectExpr("zip", "known_address address", "known_id").distinct())
+    tenancies = distinct_keys(customers.join(matched, PLACE), ["customer_id", "known_id"])
+    likeness = "(min(known_id), max(known_id), if(count(*) > 2, customer_id, NULL)) AS likeness"
+    delegates = (
+        tenancies.groupBy("customer_id")
+        .agg(F.expr(likeness))
+        .groupBy("likeness")
+        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("n_alike"))
+    )
+    return tenancies.join(delegates, "customer_id")

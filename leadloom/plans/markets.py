@@ -13,6 +13,7 @@ from leadloom.operators.radius import (
     with_nearest_branch,
     within_radius,
 )
+from leadloom.operators.rows import distinct_keys
 from leadloom.operators.search import (
     distinct_contacts,
     eligible_contacts,
@@ -53,7 +54,10 @@ def assign_nearest_branch(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
         _eligible_with_branches(tables, rules)
         .withColumn("nearest", nearest_in_reach())
         .selectExpr(
-            "contact_id", "nearest.branch_id", "nearest.miles", "bigint(size(branch_ids)) n_branches"
+            "contact_id",
+            "nearest.branch_id",
+            "nearest.miles",
+            "bigint(size(branch_ids)) AS n_branches",
         )
     )
 
@@ -70,9 +74,10 @@ def territory_overlap(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
         .agg(F.count("*").alias("n"))
     )
     members = audiences.select("*", F.posexplode("branch_ids").alias("at", "branch_a"))
+    later_branches = F.expr("slice(branch_ids, at + 2, size(branch_ids))")
     markets = members.groupBy("branch_a").agg(F.sum("n").alias("n_a"))
     return (
-        members.withColumn("branch_b", F.expr("explode(slice(branch_ids, at + 2, size(branch_ids)))"))
+        members.withColumn("branch_b", F.explode(later_branches))
         .groupBy("branch_a", "branch_b")
         .agg(F.sum("n").alias("n_shared"))
         .join(markets, "branch_a")
@@ -95,14 +100,15 @@ def uncovered_markets(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def unreached_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The companies with an eligible person whose headquarters, at ``lat``, ``lon``, none reach."""
+    """The companies with an eligible person and a headquarters out of reach, with its centroid."""
+    staffed = distinct_keys(tables.contacts.where(is_suitable(rules)), ["company_id"])
     return (
         employers(tables.companies)
         .where(has_enough_revenue(rules))
         .withColumnRenamed("hq_zip", "zip")
         .join(_reach(tables, rules), "zip", "left_anti")
         .join(tables.zip_centroids, "zip")
-        .join(tables.contacts.where(is_suitable(rules)).select("company_id").distinct(), "company_id")
+        .join(staffed, "company_id")
         .select("company_id", "lat", "lon")
     )
 
@@ -133,7 +139,10 @@ def market_penetration(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
         .groupBy(*REQUEST_KEY)
         .agg(
             F.sum("count").alias("n_people"),
-            *(F.expr(f"sum(count) FILTER (WHERE status = '{s}') AS {n}") for n, s in shares.items()),
+            *(
+                F.expr(f"sum(count) FILTER (WHERE status = '{status}') AS {name}")
+                for name, status in shares.items()
+            ),
         )
     )
     return (

@@ -12,6 +12,7 @@ from leadloom.operators.profiles import (
     project_profile,
 )
 from leadloom.operators.quotas import REQUEST_KEY
+from leadloom.operators.rows import distinct_keys
 from leadloom.operators.search import reachable
 from leadloom.operators.titles import title_fits, with_target_title_score
 from leadloom.plans.pull import LeadPull
@@ -52,12 +53,12 @@ class SavedResponsePull(LeadPull):
     def candidates(self) -> DataFrame:
         tables, rules = self.tables, self.rules
         found, profiles = in_parallel(tables.spark, lambda: self.found, lambda: self.profiles)
-        people, titles = in_parallel(
+        people, fits = in_parallel(
             tables.spark,
             lambda: with_matchback_hits(with_profile_facts(found, profiles, rules), tables, rules),
             lambda: title_fits(found, tables.targets, rules.title_threshold),
         )
-        return with_target_title_score(people.join(titles, "job_title", "left"), tables.targets)
+        return with_target_title_score(people.join(fits, "job_title", "left"), tables.targets)
 
 
 def run_saved_response_pull(
@@ -83,23 +84,25 @@ def quarantine_responses(responses: DataFrame, path: str) -> DataFrame:
 
 
 def upsert_profiles(profiles: DataFrame, responses: DataFrame, path: str) -> DataFrame:
-    """Write the profiles, updated from the saved enrichments, as the current version of ``path``."""
+    """Write the profiles, updated from saved enrichments, as the current version of ``path``."""
     return publish_table(merge_profiles(profiles, flatten_enrich_responses(responses)), path)
 
 
 def enrichment_backlog(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reachable people with a wanted title who were found but never successfully enriched."""
     responses = tables.saved_responses
-    enriched = flatten_enrich_responses(responses).select("contact_id")
-    sightings = reachable(flatten_contact_responses(responses)).where("contact_id IS NOT NULL")
-    pending = materialize(sightings.join(enriched, "contact_id", "left_anti"))
-    titles = title_fits(pending, tables.targets, rules.title_threshold)
+    sightings = materialize(
+        reachable(flatten_contact_responses(responses)).where("contact_id IS NOT NULL")
+    )
+    fits = title_fits(sightings, tables.targets, rules.title_threshold)
+    enriched = distinct_keys(flatten_enrich_responses(responses), ["contact_id"])
     return (
-        with_target_title_score(pending.join(titles, "job_title", "left"), tables.targets)
+        with_target_title_score(sightings.join(fits, "job_title", "left"), tables.targets)
         .where("has_wanted_title")
         .groupBy("contact_id")
         .agg(
             F.count_distinct("response_id").alias("n_responses"),
             F.min("fetched_at").alias("first_seen_at"),
         )
+        .join(enriched, "contact_id", "left_anti")
     )

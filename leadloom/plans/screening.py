@@ -31,7 +31,9 @@ def with_profile_facts(
     return people.join(narrow, "contact_id", "left")
 
 
-def with_matchback_hits(people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_matchback_hits(
+    people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store people with profile facts, and add their address hits unless matchback is off."""
     if not rules.matchback:
         return materialize(people)

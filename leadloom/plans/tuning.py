@@ -63,7 +63,8 @@ def near_miss_titles(
         .groupBy("target_id", "job_title", "title_score")
         .agg(F.sum("n_contacts").alias("n_contacts"))
     )
-    return top_per_group(misses, ["target_id"], [F.desc("n_contacts"), "job_title"], top, "title_rank")
+    commonest_first = [F.desc("n_contacts"), "job_title"]
+    return top_per_group(misses, ["target_id"], commonest_first, top, "title_rank")
 
 
 def address_threshold_sweep(

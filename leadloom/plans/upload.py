@@ -25,8 +25,8 @@ UPLOAD_FIELDS = (
     *JURISDICTION_FLAGS,
 )
 
-_RECORD_IDS = ("contact_id", "company_id", *REQUEST_KEY)
-_OUTBOX_SCHEMA = "upload_no int, batch_no bigint, batch_key string, payload string"
+_RECORD_IDS = ("contact_id", "company_id", "region_id", *REQUEST_KEY)
+_OUTBOX_SCHEMA = "upload_no int, batch_key string, payload string"
 
 
 def upload_leads(
@@ -35,8 +35,9 @@ def upload_leads(
     """Hand over the people among ``leads`` whom the platform lacks, and list all it has had.
 
     The platform keeps one record per person, so a person whom several requests picked goes to
-    the one that picked them earliest. Records are packed into JSON batches in the outbox table,
-    from which the platform can import them. Running again hands over nobody twice.
+    the one that picked them earliest. Each region's records are packed into JSON batches in the
+    outbox table, from which the platform can import them.
+    Running again hands over nobody twice.
 
     With ``send``, the executors also deliver each batch, and the upload is recorded only when
     all have arrived. After a failure a batch can arrive twice, with the same key both times.
@@ -56,17 +57,17 @@ def upload_leads(
 def _pack(people: DataFrame, batch_size: int) -> DataFrame:
     payload = F.to_json(F.sort_array(F.collect_list(F.struct(*people.columns))))
     return (
-        number_rows(people, [], {"place": ["contact_id"]})
-        .groupBy(F.expr(f"(place - 1) DIV {batch_size} + 1 AS batch_no"))
+        number_rows(people, ["region_id"], {"place": ["contact_id"]})
+        .groupBy("region_id", F.expr(f"(place - 1) DIV {batch_size}"))
         .agg(payload.alias("payload"))
-        .withColumn("batch_key", F.sha2("payload", 256))
+        .select(F.sha2("payload", 256).alias("batch_key"), "payload")
     )
 
 
 def _records(batches: DataFrame) -> DataFrame:
     ids = ", ".join(f"{name} bigint" for name in _RECORD_IDS)
     records = F.from_json("payload", f"array<struct<{ids}, email string, phone string>>")
-    return batches.select("upload_no", "batch_no", "batch_key", F.inline(records))
+    return batches.select("upload_no", "batch_key", F.inline(records))
 
 
 def _deliver(send: Send, batches: Iterator[Row]) -> None:

@@ -3,13 +3,12 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip, first_word
 from leadloom.operators.rows import union_batches
 from leadloom.sources.lasting import publish_table
-from leadloom.sources.schemas import TABLES
 from leadloom.sources.tables import Tables
 
 
@@ -21,9 +20,10 @@ class Check(NamedTuple):
     rule: str
     offenders: Callable[[Tables], DataFrame]
 
-    def labels(self) -> list[Column]:
-        """The ``subject`` and ``rule`` columns that name this check in its results."""
-        return [F.lit(f"{self.table}.{self.column}").alias("subject"), F.lit(self.rule).alias("rule")]
+    @property
+    def subject(self) -> str:
+        """The checked column, as ``table.column``."""
+        return f"{self.table}.{self.column}"
 
 
 def _unplaced(table: str, column: str) -> Check:
@@ -86,14 +86,21 @@ def validate_inputs(tables: Tables, quarantine_path: str) -> DataFrame:
     A wrong schema raises :class:`InputError`. The quarantine table holds each offending row as
     the JSON ``record``, with its ``subject`` and ``rule``.
     """
-    tables.check("zip_centroids", *dict.fromkeys(check.table for check in CHECKS))
+    checked = sorted({check.table for check in CHECKS})
+    tables.check("zip_centroids", *checked)
 
     def records(check: Check) -> DataFrame:
-        record = F.to_json(F.struct(*TABLES[check.table]))
-        return check.offenders(tables).select(*check.labels(), record.alias("record"))
+        return check.offenders(tables).selectExpr(
+            f"'{check.subject}' AS subject",
+            f"'{check.rule}' AS rule",
+            "to_json(struct(*)) AS record",
+        )
+
+    def size(table: str) -> DataFrame:
+        labels = ", ".join(f"('{c.subject}', '{c.rule}')" for c in CHECKS if c.table == table)
+        counted = tables[table].agg(F.count("*").alias("n_rows"))
+        return counted.selectExpr(f"inline(array({labels})) AS (subject, rule)", "n_rows")
 
     quarantine = publish_table(union_batches(*map(records, CHECKS)), quarantine_path)
-    checked = union_batches(*(tables[check.table].select(*check.labels()) for check in CHECKS))
-    totals = checked.groupBy("subject", "rule").agg(F.count("*").alias("n_rows"))
     bad = quarantine.groupBy("subject").agg(F.count("*").alias("n_bad"))
-    return totals.join(bad, "subject", "left").fillna({"n_bad": 0})
+    return union_batches(*map(size, checked)).join(bad, "subject", "left").fillna({"n_bad": 0})

@@ -75,7 +75,8 @@ parts AS (
 padded AS (
     SELECT *, length(shared) AS n_shared, length(trim(shared || ' ' || x)) AS n_x,
            length(trim(shared || ' ' || y)) AS n_y,
-           repeat('#', length(x)) || regexp_replace(y, '(.)', '\\1' || repeat('#', length(x)), 'g') AS w
+           repeat('#', length(x)) AS filler,
+           filler || regexp_replace(y, '(.)', '\\1' || filler, 'g') AS w
     FROM parts)
 SELECT pair.*, CASE WHEN is_void THEN 0 WHEN x = '' OR y = '' THEN 100 ELSE round_even(greatest(
            200 * n_shared / (n_shared + least(n_x, n_y)),

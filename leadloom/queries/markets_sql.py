@@ -19,7 +19,8 @@ QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY miles, branch_id) =
 
 TERRITORY_OVERLAP = f"""
 WITH market AS (
-    SELECT branch_id, contact_id, count(*) OVER (PARTITION BY branch_id) AS n FROM ({BRANCH_MARKETS}))
+    SELECT branch_id, contact_id, count(*) OVER (PARTITION BY branch_id) AS n
+    FROM ({BRANCH_MARKETS}))
 SELECT a.branch_id AS branch_a, b.branch_id AS branch_b, a.n AS n_a, b.n AS n_b,
        count(*) AS n_shared, count(*) / (a.n + b.n - count(*)) AS overlap
 FROM market a JOIN market b ON a.contact_id = b.contact_id AND a.branch_id < b.branch_id

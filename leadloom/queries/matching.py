@@ -67,7 +67,7 @@ def matchback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prospects that have become customers, judged by their address."""
+    """The prospects that have become customers, going by their address."""
     return customers.converted_prospects(Tables(spark, data_dir))
 
 
@@ -92,4 +92,5 @@ def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whereabouts(people: DataFrame) -> DataFrame:
-    return columns.normalize_zips(people.select("contact_id", "company_id", "street", "zip"), ["zip"])
+    cleaned = columns.normalize_zips(people, ["zip"])
+    return cleaned.select("contact_id", "company_id", "street", "zip")

@@ -18,7 +18,8 @@ TOKEN_SET_SCORES = scored(_TITLE_PAIRS, "wanted_title", "job_title")
 
 MATCH_TITLES = f"""
 SELECT contact_id, job_title, wanted_title, score AS title_score
-FROM (SELECT DISTINCT contact_id, job_title FROM contacts) JOIN ({TOKEN_SET_SCORES}) USING (job_title)
+FROM (SELECT DISTINCT contact_id, job_title FROM contacts)
+JOIN ({TOKEN_SET_SCORES}) USING (job_title)
 QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY score DESC, wanted_title) = 1
     AND score >= 75"""
 
@@ -27,16 +28,16 @@ def with_title_score(rows: str) -> str:
     """The rows of a query with the best score of ``job_title`` in their comma list ``titles``."""
     pairs = "SELECT DISTINCT job_title, wanted_title FROM wished"
     return f"""
-WITH judged AS MATERIALIZED ({rows}),
+WITH rated AS MATERIALIZED ({rows}),
 wished AS MATERIALIZED (
     SELECT *, unnest({comma_items("titles")}) AS wanted_title
-    FROM (SELECT DISTINCT coalesce(job_title, '') AS job_title, titles FROM judged)),
+    FROM (SELECT DISTINCT coalesce(job_title, '') AS job_title, titles FROM rated)),
 best AS MATERIALIZED (
     SELECT job_title, titles, max(score) AS title_score
     FROM wished JOIN ({scored(pairs, "wanted_title", "job_title")}) USING (job_title, wanted_title)
     GROUP BY ALL)
-SELECT judged.*, title_score FROM judged
-LEFT JOIN best ON best.job_title = coalesce(judged.job_title, '') AND best.titles = judged.titles"""
+SELECT rated.*, title_score FROM rated
+LEFT JOIN best ON best.job_title = coalesce(rated.job_title, '') AND best.titles = rated.titles"""
 
 
 _SITE_ADDRESSES = "SELECT customer_id, service_address, billing_address FROM customer_sites"
@@ -55,7 +56,7 @@ SELECT kind, owner_id, {clean_zip("zip")} AS zip, address FROM (
 
 
 def known_neighbours(rows: str) -> str:
-    """Each row with a ``street`` and a raw ``zip``, scored against the known places of its block."""
+    """Rows with a ``street`` and a raw ``zip``, scored against the known places of their block."""
     pairs = f"""
 SELECT r.* EXCLUDE (zip), k.* FROM ({rows}) r JOIN ({_KNOWN_PLACES}) k
     ON {clean_zip("r.zip")} = k.zip AND {first_word("street")} = {first_word("address")}"""
@@ -67,7 +68,8 @@ PROFILE_NEIGHBOURS = known_neighbours("SELECT contact_id, company_id, street, zi
 _PROFILE_HITS = f"FROM ({PROFILE_NEIGHBOURS}) WHERE score >= 75"
 
 ADDRESS_MATCH_PAIRS = f"""
-SELECT contact_id, owner_id AS prospect_id, zip, score FROM ({_PROFILE_HITS}) WHERE kind = 'prospect'"""
+SELECT contact_id, owner_id AS prospect_id, zip, score
+FROM ({_PROFILE_HITS}) WHERE kind = 'prospect'"""
 
 _PROFILE_ZIPS = f"SELECT {clean_zip('profiles.zip')} FROM profiles"
 
@@ -110,7 +112,8 @@ FROM (SELECT company_id, count(*) AS n_signals, max(signal_score) AS best_score,
       FROM ({QUALIFYING_SIGNALS}) GROUP BY ALL)
 JOIN (SELECT company_id, count(DISTINCT contact_id) AS n_people,
              count(DISTINCT owner_id) AS n_customers
-      FROM ({_PROFILE_HITS}) WHERE kind IN ('service', 'billing') GROUP BY ALL) USING (company_id)"""
+      FROM ({_PROFILE_HITS}) WHERE kind IN ('service', 'billing') GROUP BY ALL)
+    USING (company_id)"""
 
 _SPELLING_PAIRS = f"""
 SELECT zip, a.address AS here, b.address AS there FROM spelled a JOIN spelled b USING (zip)

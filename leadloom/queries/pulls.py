@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.plans import accounts, ledger, pull
 from leadloom.plans.monthly import run_monthly_pull
 from leadloom.plans.paged import paged_leads
@@ -87,9 +86,7 @@ def next_month_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_platform_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the month's leads to the marketing platform: one row per person, with their batch."""
     leads = LeadPull(Tables(spark, data_dir)).leads(UPLOAD_FIELDS)
-    return upload_leads(leads, scratch_folder(spark)).select(
-        "contact_id", "company_id", *REQUEST_KEY, "email", "phone", "batch_no", "batch_key"
-    )
+    return upload_leads(leads, scratch_folder(spark))
 
 
 def _monthly_run(spark: SparkSession, data_dir: str, matchback: bool) -> DataFrame:

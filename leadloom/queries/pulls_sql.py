@@ -25,7 +25,8 @@ WITH enriched AS MATERIALIZED (SELECT contact_id, street, zip FROM ({profiles}))
 hit AS MATERIALIZED (FROM ({known_neighbours("FROM enriched")}) WHERE score >= 75)
 SELECT *, coalesce(title_score >= 75, true) AS is_titled, {IS_REACHABLE} AS is_reachable,
        contact_id IN (SELECT contact_id FROM enriched) AS is_enriched,
-       contact_id IN (SELECT contact_id FROM hit WHERE kind IN ('service', '{billing}')) AS is_customer,
+       contact_id IN (SELECT contact_id FROM hit WHERE kind IN ('service', '{billing}'))
+           AS is_customer,
        contact_id IN (SELECT contact_id FROM hit WHERE kind = 'prospect') AS is_prospect
 FROM ({with_title_score(found)})"""
 
@@ -104,11 +105,13 @@ RESUMABLE_REGION_PULL = f"""
 FROM ({MONTHLY_LEAD_PULL})
 JOIN (SELECT region_id,
              if(row_number() OVER (ORDER BY region_id) <= count(*) OVER () // 2, 1, 2) AS run_no
-      FROM (SELECT DISTINCT region_id FROM targets WHERE region_id IS NOT NULL)) USING (region_id)"""
+      FROM (SELECT DISTINCT region_id FROM targets WHERE region_id IS NOT NULL))
+    USING (region_id)"""
 
 # On unchanged tables, the second month takes the winners that follow those of the first.
 NEXT_MONTH_LEADS = f"""
-SELECT if(pick > quota, 2, 1) AS month_no, leads.* REPLACE (((pick - 1) % quota + 1)::INTEGER AS pick)
+SELECT if(pick > quota, 2, 1) AS month_no,
+       leads.* REPLACE (((pick - 1) % quota + 1)::INTEGER AS pick)
 FROM ({_leads(SURVIVORS, months=2)}) leads JOIN ({OPEN_REQUESTS}) USING (branch_id, target_id)"""
 
 _LATEST_SIGHTINGS = f"""
@@ -123,12 +126,14 @@ SELECT * EXCLUDE (pull) FROM ({_leads(_SAVED_SURVIVORS, profiles=LATEST_ENRICHME
 
 _ACCOUNT_CANDIDATES = f"""
 SELECT fits.*, has_email, has_mobile_phone, titles
-FROM ({ACCOUNT_FITS}) fits JOIN ({_CHANNELS}) USING (contact_id) JOIN account_list USING (list_row_id)"""
+FROM ({ACCOUNT_FITS}) fits
+JOIN ({_CHANNELS}) USING (contact_id) JOIN account_list USING (list_row_id)"""
 
 ACCOUNT_LIST_LEADS = f"""
 SELECT list_row_id, {_lead_fields()}
 FROM ({_survivors(_assessed(_ACCOUNT_CANDIDATES))}
-      QUALIFY row_number() OVER (PARTITION BY list_row_id, company_id ORDER BY {BEST_TITLE_FIRST}) = 1) w
+      QUALIFY row_number() OVER (PARTITION BY list_row_id, company_id
+                                 ORDER BY {BEST_TITLE_FIRST}) = 1) w
 JOIN profiles p USING (contact_id)
 QUALIFY row_number() OVER (PARTITION BY list_row_id ORDER BY contact_id) = 1"""
 
@@ -155,7 +160,8 @@ progress AS (
                            ORDER BY {BEST_TITLE_FIRST}) = 1 AS is_winner,
                        bool_or(is_pooled AND page = turn) OVER (PARTITION BY branch_id, target_id)
                            AS has_arrivals
-                FROM (SELECT *, fate = 'waiting' AND page <= turn AND NOT bool_or(fate = 'delivered')
+                FROM (SELECT *, fate = 'waiting' AND page <= turn
+                             AND NOT bool_or(fate = 'delivered')
                                  OVER (PARTITION BY branch_id, target_id, company_id) AS is_pooled,
                              quota - count(*) FILTER (fate = 'delivered')
                                  OVER (PARTITION BY branch_id, target_id) AS lacking

@@ -72,7 +72,8 @@ def resolve_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A company with a close name for the lookups that no exact name resolves."""
     tables = Tables(spark, data_dir)
-    unresolved = companies.unresolved_names(tables.company_lookups, tables.companies)
+    resolved = companies.resolve_company_ids(tables.company_lookups, tables.companies)
+    unresolved = resolved.where("company_id IS NULL").select("row_num", "company_name")
     suggested = companies.suggest_companies(unresolved, tables.companies)
     return suggested.select("row_num", "company_id", "score")
 

@@ -42,7 +42,8 @@ SELECT branch_id, contact_id,
        min(miles) AS miles
 FROM (SELECT contact_id, 'person' AS side, {clean_zip("zip")} AS zip FROM contacts
       UNION ALL
-      SELECT contact_id, 'hq', {clean_zip("hq_zip")} FROM contacts JOIN companies USING (company_id))
+      SELECT contact_id, 'hq', {clean_zip("hq_zip")}
+      FROM contacts JOIN companies USING (company_id))
 JOIN ({BRANCH_ZIP_COVERAGE}) USING (zip)
 GROUP BY branch_id, contact_id"""
 
@@ -100,11 +101,13 @@ SEARCH_PAGES = f"""
 SELECT branch_id, target_id, pull, company_id, (skipped // page_size + 1)::INTEGER AS page,
        (skipped % page_size + 1)::INTEGER AS position, contact_id
 FROM (SELECT *, 'territory' AS pull, 50 AS page_size,
-             row_number() OVER (PARTITION BY branch_id, target_id ORDER BY contact_id) - 1 AS skipped
+             row_number() OVER (PARTITION BY branch_id, target_id
+                                ORDER BY contact_id) - 1 AS skipped
       FROM ({TERRITORY_CANDIDATES})
       UNION ALL
       SELECT *, 'intent', 20,
-             row_number() OVER (PARTITION BY branch_id, target_id, company_id ORDER BY contact_id) - 1
+             row_number() OVER (PARTITION BY branch_id, target_id, company_id
+                                ORDER BY contact_id) - 1
       FROM ({INTENT_CANDIDATES}))
 WHERE skipped < 30 * page_size"""
 
@@ -123,12 +126,14 @@ offered AS MATERIALIZED (
            {match_key("full_name")} AS name, {digits("phone")} AS number
     FROM ({_SUITABLE_CONTACTS}) JOIN companies USING (company_id) WHERE revenue >= 1000000),
 anywhere AS MATERIALIZED (
-    SELECT list_row_id, contact_id, company_id, job_title, radius_miles, wanted_zip, own_zip, head_zip
+    SELECT list_row_id, radius_miles, wanted_zip,
+           contact_id, company_id, job_title, own_zip, head_zip
     FROM asked a JOIN offered p
       ON (a.company IS NULL OR a.company = p.company) AND (a.email IS NULL OR a.email = p.email)
      AND (a.name IS NULL OR a.name = p.name) AND (a.any_number OR a.number = p.number)
      AND (len(a.codes) = 0 OR list_has_any(a.codes, p.codes))
-    WHERE len(a.titles) = 0 OR len([1 FOR part IN a.titles IF contains(lower(job_title), part)]) > 0)
+    WHERE len(a.titles) = 0
+       OR len([1 FOR part IN a.titles IF contains(lower(job_title), part)]) > 0)
 SELECT list_row_id, contact_id, company_id, job_title
 FROM anywhere
 LEFT JOIN zip_centroids centre ON centre.zip = wanted_zip
@@ -136,7 +141,7 @@ LEFT JOIN zip_centroids own ON own.zip = own_zip
 LEFT JOIN zip_centroids head ON head.zip = head_zip
 WHERE CASE WHEN wanted_zip IS NULL THEN true
            WHEN radius_miles IS NULL THEN wanted_zip IN (own_zip, head_zip)
-           ELSE {miles("centre", "own")} <= radius_miles OR {miles("centre", "head")} <= radius_miles
+           ELSE least({miles("centre", "own")}, {miles("centre", "head")}) <= radius_miles
       END"""
 
 ACCOUNT_CRITERIA_MATCHES = f"""
@@ -149,7 +154,8 @@ SELECT row_num, keyword, n_candidates, coalesce(by_keyword, by_name) AS company_
        CASE WHEN by_keyword IS NOT NULL THEN 'keyword' WHEN by_name IS NOT NULL THEN 'name'
             ELSE 'none' END AS matched_by
 FROM (SELECT row_num, keyword, count(company_id) AS n_candidates, min(company_id) AS by_name,
-             min(company_id) FILTER (contains(lower(industry_keywords), lower(keyword))) AS by_keyword
+             min(company_id) FILTER (contains(lower(industry_keywords), lower(keyword)))
+                 AS by_keyword
       FROM (SELECT *, nullif(trim(split_part(industry, ',', 2), ' '), '') AS keyword
             FROM company_lookups) l
       LEFT JOIN (FROM companies WHERE country = 'US' AND is_defunct IS NOT TRUE) c

@@ -13,6 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the 1,500 results of a paged search be cut before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # Streams remember every id that they have seen, which outgrows the default store's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +44,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs overlap, and list their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     return [step.result() for step in running]

@@ -47,7 +47,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The answers that cannot be used, unchanged, so that they can be inspected or fetched again."""
+    """The answers that cannot be used, unchanged, to be inspected or fetched again."""
     rejected = classify_responses(responses).where(F.col("outcome") == REJECTED)
     return rejected.select(*responses.columns)
 

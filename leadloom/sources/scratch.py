@@ -15,15 +15,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and read them back.
 
     The table outlives any executor and can be read many times. Spark also learns its true size:
     a join broadcasts it only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and
     otherwise shuffles it afresh, which is what lets adaptive execution split a hot key. It
     cannot do that for a join fed directly by an aggregation on the same key.
+
+    The result belongs to ``session``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal(folder))

@@ -36,8 +36,12 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
 
     Row order matters, because a region's first row decides its kind of pull. ``target_id``
     carries that order: it is the sheet's column of that name, or else the record's number.
+    The industry codes may stand under any heading that ends in "codes", such as the vendor's.
     """
     sheet = _read_text(spark, path)
+    code_headings = [heading for heading in sheet.columns if heading.endswith("codes")]
+    if len(code_headings) == 1:
+        sheet = sheet.withColumnRenamed(code_headings[0], "industry_codes")
     if "target_id" in sheet.columns:
         targets = _typed(sheet, "targets", _TARGET_ID_HEADING | TARGET_HEADINGS, path)
         _require_key(targets, "target_id", path)
@@ -86,7 +90,7 @@ def _typed(sheet: DataFrame, table: str, headings: Mapping[str, str], path: str)
     found = {name: name if name in sheet.columns else heading for name, heading in headings.items()}
     require_columns(sheet.columns, found.values(), path)
     kinds = {heading: TABLES[table][name] for name, heading in found.items()}
-    numbers = {heading: _number(heading, kind) for heading, kind in kinds.items() if kind != "string"}
+    numbers = {name: _number(name, kind) for name, kind in kinds.items() if kind != "string"}
 
     unreadable = (
         F.when(F.isnull(number), trimmed(quoted(heading))).alias(heading)

@@ -38,7 +38,9 @@ class Tables:
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that it really has, which may be more than the declared ones."""
-        return self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
+        if name in self._given:
+            return self._given[name]
+        return self.spark.read.parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where the files of a table lie."""

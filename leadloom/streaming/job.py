@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.sources.lasting import PartedTable
 from leadloom.sources.schemas import read_schema
-from leadloom.sources.scratch import scratch_scope
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.tables import Tables
 
 
@@ -62,6 +62,14 @@ class StreamJob(ABC):
         """A lasting table in this job's folder."""
         return PartedTable(self.tables.spark, f"{self.folder}/{name}", schema)
 
+    def detach(self, batch: DataFrame) -> DataFrame:
+        """A batch from a stateful step as an ordinary table, fit for joins.
+
+        The step must run exactly once and to the end, which a join doesn't promise. Its session
+        also lacks adaptive execution, and so would leave hot keys unsplit.
+        """
+        return materialize(batch, self.tables.spark)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.tables.spark):
             self.absorb(batch, batch_id)

@@ -10,7 +10,6 @@ from leadloom.operators.titles import match_any_wanted_title
 from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import StreamJob, SummaryJob
 
@@ -63,8 +62,7 @@ class CompanyBestContact(SummaryJob):
         return distinct_contacts(counting.select("company_id", "contact_id", "job_title"))
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        # Title matching reads its input twice, and the stateful step must run only once.
-        people = materialize(batch)
+        people = self.detach(batch)
         matched = match_any_wanted_title(people, self.tables.targets, self.rules.title_threshold)
         return matched.selectExpr(*people.columns, "title_score", "1 AS n_contacts")
 

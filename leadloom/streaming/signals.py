@@ -13,7 +13,6 @@ from leadloom.plans.pull import LeadPull
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import ddl
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import StreamJob, SummaryJob
 
@@ -45,9 +44,8 @@ class SignalRouting(StreamJob):
         return qualifying_signals(stream, self.rules)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # A join may stop reading early, but the state is saved only once all the batch is read.
-        signals = materialize(batch)
-        routed = route_signals(signals, self._requests, self.tables.companies, self._reach, self.rules)
+        signals, companies = self.detach(batch), self.tables.companies
+        routed = route_signals(signals, self._requests, companies, self._reach, self.rules)
         self._alerts.add(routed.select(*self.columns), batch_id)
 
     def result(self) -> DataFrame:

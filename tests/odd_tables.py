@@ -33,6 +33,9 @@ CENTROIDS = {
 }
 ZIPS = [*CENTROIDS, *["2134", "2134.0", " 02134 ", "1608"] * 3, "02134-1234", "N/A", "", ".0", None]
 ZIPS += ["2134.0\n", "\t02134", "77777"]
+BRANCH_ZIPS = ["2134.0", " 02135", "1608", "99546", "99990"]
+PERCENTAGES = [*[1.5, 4.0, 15.0] * 4, 120.0, 0.0, -5.0, float("nan"), float("inf"), None]
+INDUSTRIES = ["Retail, FOOD ,x", "Health,care", "Any,a.c", "Any,%", "food", "Retail, ", None]
 CODES = ["food", "food, farm", " farm ,,food,farm", "Food", "food.drink", "care", "", " , ", None]
 WANTED_TITLES = [
     "Facilities Manager, Plant Manager",
@@ -61,9 +64,9 @@ JOB_TITLES = [
 ]
 STREETS = [
     *["100 Main St", "100 Main Street", "100 Oak St", "101 Main St", "100, Main St"],
-    *["12A Harbor Rd", "12a Harbor Rd", " 12A Harbor Road", "12A\tHarbor Rd"],
+    *["12A Harbor Rd", "12a Harbor Rd", "\u00a012A\u00a0Harbor Road", "12A\tHarbor Rd"],
     '5 Dock "B", rear\r\ndoor \\ ring twice\rthen wait\n',
-    *["#9 Mill Ln ", "東 通り", " ", "\t", " ", "", None],
+    *["#9 Mill Ln ", "東 通り", "\u2003", "\t", " ", "", None],
 ]
 NAMES = ["Acme Foods", " ACME FOODS ", "Acme  Foods", "Société Brie", "Zed & Sons", "", " ", None]
 PEOPLE = ["Ann Lee", " ann lee", "Bo Ünal", "BO ÜNAL", "Cy Poe", " ", None]
@@ -162,7 +165,7 @@ class _World:
             industry=self.pick(["Retail,food", " Café ", "", None]),
             industry_codes=self.pick(CODES),
             titles=self.pick(WANTED_TITLES),
-            pct=self.pick([*[1.5, 4.0, 15.0] * 4, 120.0, 0.0, -5.0, float("nan"), float("inf"), None]),
+            pct=self.pick(PERCENTAGES),
             contacts_per_site=self.pick([1, 2, 3, 0, -1, None]),
         )
 
@@ -170,7 +173,7 @@ class _World:
         return dict(
             branch_id=n,
             region_id=self.mostly(n % 6, None),
-            branch_zip=self.mostly(self.pick(["2134.0", " 02135", "1608", "99546", "99990"]), *ZIPS),
+            branch_zip=self.mostly(self.pick(BRANCH_ZIPS), *ZIPS),
             am_count=self.pick([*range(1, 12), 0, -2, None]),
         )
 
@@ -266,9 +269,8 @@ class _World:
         return dict(given, list_row_id=n)
 
     def lookup(self, n: int) -> dict:
-        industries = ["Retail, FOOD ,x", "Health,care", "Any,a.c", "Any,%", "food", "Retail, ", None]
         names = [*NAMES, "Acme Fods", "Zed and Sons", "Unknown"]
-        return dict(row_num=n, company_name=self.pick(names), industry=self.pick(industries))
+        return dict(row_num=n, company_name=self.pick(names), industry=self.pick(INDUSTRIES))
 
     def record(self) -> dict:
         zip_code, street = self.place()
@@ -295,7 +297,8 @@ class _World:
         records = [self.record() for _ in range(self.random.randrange(5))]
         data = {"result": [{"data": records}]} if endpoint == "enrich" else records
         body = json.dumps({"data": data}, indent=self.pick([None, 1]), ensure_ascii=n % 2 == 0)
-        status, body = self.pick([*[(200, body)] * 5, (200, body[:-1]), *self.random.sample(FAILURES, 3)])
+        outcomes = [*[(200, body)] * 5, (200, body[:-1]), *self.random.sample(FAILURES, 3)]
+        status, body = self.pick(outcomes)
         return dict(
             response_id=n,
             endpoint=endpoint,

@@ -15,7 +15,8 @@ TILE_SIZES = [3, 1_000]
 def post_boxes(seed, count):
     """Made-up addresses of one block, of which some match each other and most don't."""
     pick = random.Random(seed)
-    return sorted({f"PO Box {''.join(pick.choices('0123456789abcdef', k=9))}" for _ in range(count)})
+    boxes = {"".join(pick.choices("0123456789abcdef", k=9)) for _ in range(count)}
+    return [f"PO Box {box}" for box in sorted(boxes)]
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +31,14 @@ def sought():
 
 
 def places(spark, addresses):
-    return spark.createDataFrame([("02134", a) for a in addresses] * 2, "zip string, address string")
+    twice = [("02134", address) for address in addresses] * 2
+    return spark.createDataFrame(twice, "zip string, address string")
 
 
 @pytest.mark.parametrize("tile_size", TILE_SIZES)
 def test_tiles_change_no_match(spark, known, sought, tile_size):
-    listed = spark.createDataFrame(known, "kind string, address string").selectExpr("*", "'02134' zip")
+    rows = [(*place, "02134") for place in known]
+    listed = spark.createDataFrame(rows, "kind string, address string, zip string")
     book = AddressBook(listed, ["kind"], tile_size)
     assert book.has_crowded_blocks == (tile_size == 3)
     expected = sorted(

@@ -34,8 +34,10 @@ def test_parallel_passes_and_the_sweep_accept_the_same_offers(spark, max_sweep_o
         for request in quotas
         for company in pick.sample(range(40), 3 if request == (3, 3) else 30)
     ]
-    requests = spark.createDataFrame([(*r, q) for r, q in quotas.items()], f"{REQUEST}, quota bigint")
-    accepted = allocate_exclusively(spark.createDataFrame(offers, OFFER), requests, max_sweep_offers)
+    rows = [(*request, quota) for request, quota in quotas.items()]
+    requests = spark.createDataFrame(rows, f"{REQUEST}, quota bigint")
+    offered = spark.createDataFrame(offers, OFFER)
+    accepted = allocate_exclusively(offered, requests, max_sweep_offers)
     assert plain.rows(accepted) == accept_in_turn(offers, quotas)
 
 
@@ -51,7 +53,13 @@ def test_exclusive_allocation_of_a_month(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("budget", "granted"),
-    [(5, [2, 3, 3, 1]), (9, [2, 3, 3, 1]), (11, [2, 4, 4, 1]), (13, [3, 4, 5, 1]), (99, [9, 4, 9, 1])],
+    [
+        (5, [2, 3, 3, 1]),
+        (9, [2, 3, 3, 1]),
+        (11, [2, 4, 4, 1]),
+        (13, [3, 4, 5, 1]),
+        (99, [9, 4, 9, 1]),
+    ],
 )
 def test_leftover_is_dealt_in_turns_to_the_largest_quotas_first(spark, budget, granted):
     requests = spark.createDataFrame(
@@ -66,7 +74,7 @@ def test_leftover_is_dealt_in_turns_to_the_largest_quotas_first(spark, budget, g
     ("later_page", "delivered"),
     [
         pytest.param([], [(3, 1)], id="the reserve waits when pages run out"),
-        pytest.param([(4, 20, 100, 2, True)], [(3, 1)], id="a page of served companies picks nobody"),
+        pytest.param([(4, 20, 100, 2, True)], [(3, 1)], id="served companies bring no turn"),
         pytest.param([(4, 30, 100, 3, True)], [(1, 3), (3, 1)], id="the reserve gets its turn"),
     ],
 )

@@ -16,7 +16,8 @@ BRANCHES = "BRCODE,REGNUM,BRZIPCODE,budgetam\n1,1,2134,4\n"
 @pytest.fixture
 def run(spark, town_dir, tmp_path, capsys):
     def command(*arguments):
-        status = main([*map(str, arguments), "--data", town_dir, "--output", f"{tmp_path}/out"], spark)
+        folders = ["--data", town_dir, "--output", f"{tmp_path}/out"]
+        status = main([*map(str, arguments), *folders], spark)
         printed = capsys.readouterr()
         return status, printed.out + printed.err
 

@@ -48,7 +48,8 @@ def test_revenue_quantiles_are_within_one_percent_of_their_rank(spark, data_dir)
 def test_fuzzy_lookup_finds_nine_in_ten_close_names(spark, data_dir):
     resolved = plain.run_sql(data_dir, searches_sql.RESOLVE_COMPANY_IDS).to_pylist()
     unresolved = {row["row_num"] for row in resolved if row["matched_by"] == "none"}
-    active = plain.run_sql(data_dir, "FROM companies WHERE country = 'US' AND is_defunct IS NOT TRUE")
+    sql = "FROM companies WHERE country = 'US' AND is_defunct IS NOT TRUE"
+    active = plain.run_sql(data_dir, sql)
     ids, names = active["company_id"].to_pylist(), active["company_name"].combine_chunks()
     close = set()
     for lookup in pq.read_table(f"{data_dir}/company_lookups.parquet").to_pylist():
@@ -81,7 +82,8 @@ def test_each_kind_of_misspelling_is_recognized(table):
     )
     asked = [*misspelt, "Zenith Kitchens Inc", "---", None]
     lookups = table("company_lookups", *(dict(company_name=text) for text in asked))
-    suggested = plain.rows(suggest_companies(lookups, companies), "company_name", "company_id", "score")
+    result = suggest_companies(lookups, companies)
+    suggested = plain.rows(result, "company_name", "company_id", "score")
     close = [text for text in misspelt if plain.score(text, name) >= 90]
     assert len(close) >= 5
     assert suggested == sorted((text, 2, plain.score(text, name)) for text in close)

@@ -56,7 +56,8 @@ def test_a_run_without_leads_exports_nothing(spark, town_dir, sheets, tmp_path):
 
 def test_without_matchback_customers_and_prospects_need_not_exist(spark, sheets, tmp_path):
     write_tables(tmp_path, TOWN, leave_out=["customer_sites", "prospects"])
-    run = run_monthly_pull(spark, str(tmp_path), *sheets, f"{tmp_path}/out", BUDGET, matchback=False)
+    output = f"{tmp_path}/out"
+    run = run_monthly_pull(spark, str(tmp_path), *sheets, output, BUDGET, matchback=False)
     assert plain.column(run.leads, "contact_id") == [12, 21, 41]
 
 
@@ -128,7 +129,7 @@ def leads(spark):
         "contact_id bigint, company_id bigint, branch_id bigint, target_id bigint, pick int",
     )
     blanks = (f"CAST(NULL AS {PROFILE_FIELDS[name]}) AS {name}" for name in UPLOAD_FIELDS)
-    return picks.selectExpr("*", *blanks)
+    return picks.selectExpr("*", "1L AS region_id", *blanks)
 
 
 def test_the_upload_sends_each_person_once_in_bounded_batches(leads, tmp_path):

@@ -89,7 +89,8 @@ def test_lookalike_scores_rank_better_than_revenue(spark, large_sample_dir):
     assert (both.is_customer == both.is_served).all()
     assert both.score.between(0, 1).all()
     unseen = both[both.held_out]
-    by_model, by_revenue = (area_under_curve(unseen.is_customer, unseen[c]) for c in ("score", "revenue"))
+    by_model = area_under_curve(unseen.is_customer, unseen.score)
+    by_revenue = area_under_curve(unseen.is_customer, unseen.revenue)
     assert by_model > by_revenue
 
 

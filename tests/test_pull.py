@@ -41,7 +41,8 @@ def test_rules_change_the_choice(town, change, territory_leads):
 
 def test_consent_screening_lets_a_colleague_win_and_hides_barred_phones(town):
     leads = all_leads(town, replace(RULES, screen_consent=True))
-    assert plain.rows(leads, "contact_id", "phone") == [(13, "555-0100"), (22, None), (41, "555-0100")]
+    phones = plain.rows(leads, "contact_id", "phone")
+    assert phones == [(13, "555-0100"), (22, None), (41, "555-0100")]
 
 
 def test_the_funnel_counts_each_stage(town):

@@ -26,7 +26,8 @@ def test_quotas_round_down_in_the_stated_order(table, branches):
 def test_unusable_percentages_give_no_quota(table, branches):
     percentages = [None, -5.0, float("nan"), float("inf")]
     rows = (dict(target_id=n, region_id=1, pct=pct) for n, pct in enumerate(percentages))
-    assert set(plain.column(quotas.plan_requests(branches, table("targets", *rows)), "quota")) == {0}
+    plan = quotas.plan_requests(branches, table("targets", *rows))
+    assert set(plain.column(plan, "quota")) == {0}
 
 
 def test_without_account_managers_no_branch_has_a_share(table):

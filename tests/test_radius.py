@@ -44,7 +44,8 @@ def test_coverage_equals_brute_force(table, points, centroids, miles):
 
 @pytest.mark.parametrize("numbers", [[0], [1, 3, 6, 9, 12]])
 def test_nearest_branch_equals_brute_force(table, points, centroids, numbers):
-    found = radius.with_nearest_branch(centroids.select("zip"), branches_at(table, numbers), centroids)
+    branches = branches_at(table, numbers)
+    found = radius.with_nearest_branch(centroids.select("zip"), branches, centroids)
     expected = [
         (code, min(numbers, key=lambda n: plain.miles(points[f"{n:05d}"], point)))
         for code, point in points.items()

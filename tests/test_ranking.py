@@ -58,4 +58,5 @@ def test_pages(rows, first_page, pages):
     paged = page_window(rows, ["team"], ["id"], 50, first_page, pages)
     wanted = range(first_page, first_page + (pages or len(ROWS)))
     placed = [(n, (place - 1) // 50 + 1, (place - 1) % 50 + 1) for n, place in BY_ID.items()]
-    assert plain.rows(paged, "id", "page", "position") == sorted(p for p in placed if p[1] in wanted)
+    expected = sorted(row for row in placed if row[1] in wanted)
+    assert plain.rows(paged, "id", "page", "position") == expected

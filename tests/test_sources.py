@@ -25,7 +25,7 @@ def sheet(tmp_path):
     return write
 
 
-@pytest.mark.parametrize(("start", "ending"), [("", "\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize(("start", "ending"), [("", "\n"), ("\ufeff", "\r\n")])
 def test_targets_are_read_by_heading_in_file_order(spark, sheet, start, ending):
     lines = [' "A" ,2.0,x,MHA,,,12.5,1', '"Chef, ""Sous""\nCook", 1 ,,,,,,', ",,,,,,,", ",,,,,,,"]
     targets = read_targets(spark, sheet(start + TARGET_HEADER, *lines, ending=ending))
@@ -75,7 +75,7 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     texts = ['a,"b"', " 007 ", "\tx\ny\r\nz\r", "\\", '\\"', '""', "#", "null", "東é ", None]
     moment = datetime(2022, 11, 1, 1, 2, 3, 456789, tzinfo=UTC)
     rows = spark.createDataFrame(
-        [(text, [text, ""], (text, n), {"k": text}, moment, date(2022, 1, 2)) for n, text in enumerate(texts)],
+        [(text, [text, ""], (text, 1), {"k": text}, moment, date(2022, 1, 2)) for text in texts],
         "text string, list array<string>, pair struct<t string, n int>, map map<string, string>,"
         " moment timestamp, day date",
     )
