@@ -36,7 +36,7 @@ class SavedResponsePull(LeadPull):
 
     @cached_property
     def profiles(self) -> DataFrame:
-        enrichments = flatten_enrich_responses(self.tables.saved_responses)
+        enrichments = flatten_enrich_responses(self.tables.saved_responses, raw_zip=True)
         return project_profile(materialize(latest_enrichments(enrichments)))
 
     @cached_property

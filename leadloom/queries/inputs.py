@@ -66,11 +66,10 @@ def company_id_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full profile, with all 61 fields, of each reachable person in the directory."""
+    """The profile of each reachable person in the directory: all 61 fields, as written."""
     tables = Tables(spark, data_dir)
     people = materialize(distinct_keys(reachable(tables.contacts), ["contact_id"]))
-    enriched = profiles.enrich_contacts(people, tables.as_stored("profiles"))
-    return columns.normalize_zips(enriched, ["zip"])
+    return profiles.enrich_contacts(people, tables.as_stored("profiles"))
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ FROM profiles"""
 
 EXPORT_ENRICHED_CSV = f"""
 SELECT contact_id, nullif(job_title, '') AS job_title, nullif(street, '') AS street,
-       {clean_zip("zip")} AS zip, nullif(company_name, '') AS company_name,
+       nullif(zip, '') AS zip, nullif(company_name, '') AS company_name,
        direct_phone_do_not_call, len(employment_history)::INTEGER AS n_jobs,
        company_description_list
 FROM profiles WHERE contact_id IN (SELECT contact_id FROM contacts WHERE {IS_REACHABLE})"""

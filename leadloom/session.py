@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows carry much work per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Lets the 1,500 results of a paged search be cut before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # Streams remember every id that they have seen, which outgrows the default store's heap.

@@ -82,8 +82,12 @@ def flatten_intent_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_enrich_responses(responses: DataFrame) -> DataFrame:
-    """One row per profile in the enrichment answers, whether its company is nested or flat."""
+def flatten_enrich_responses(responses: DataFrame, raw_zip: bool = False) -> DataFrame:
+    """One row per profile in the enrichment answers, whether its company is nested or flat.
+
+    ``zip`` is cleaned, unless ``raw_zip`` asks for it as written.
+    """
+    zip_code = _field("zipCode") if raw_zip else clean_zip(_text_of("zipCode"))
     company_id = F.coalesce(_field("company.id", "bigint"), _field("companyId", "bigint"))
     return flatten_responses(responses, "enrich").select(
         "response_id",
@@ -97,7 +101,7 @@ def flatten_enrich_responses(responses: DataFrame) -> DataFrame:
         _field("email").alias("email"),
         _field("phone").alias("phone"),
         _field("street").alias("street"),
-        clean_zip(_text_of("zipCode")).alias("zip"),
+        zip_code.alias("zip"),
         _field("directPhoneDoNotCall", "boolean").alias("direct_phone_do_not_call"),
     )
 

@@ -11,18 +11,17 @@ BATCHES = 3
 
 
 def backfill(job: StreamJob, batches: int = BATCHES) -> DataFrame:
-    """Feed a job its whole source table in about ``batches`` batches, and return its result.
+    """Feed a new job its whole source table in about ``batches`` batches, and return its result.
 
     A batch is a set of whole files. A table with enough files is streamed where it lies; one
-    with fewer is first split into files in the scratch folder.
+    with fewer is first cut into smaller files in the scratch folder.
     """
-    spark, history = job.tables.spark, job.tables[job.source]
-    n_files = len(history.inputFiles())
-    if n_files >= batches:
-        folder = job.tables.path(job.source)
-    else:
-        folder, n_files = scratch_folder(spark), batches
-        history.repartition(batches).write.parquet(folder)
-    stream = read_stream(spark, job.source, folder, math.floor(n_files / batches))
-    job.start(stream).awaitTermination()
+    spark, folder = job.tables.spark, job.tables.path(job.source)
+    history = job.tables[job.source]
+    if len(history.inputFiles()) < batches:
+        folder, rows_per_file = scratch_folder(spark), math.ceil(history.count() / batches)
+        history.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        history = spark.read.schema(history.schema).parquet(folder)
+    files_per_batch = round(len(history.inputFiles()) / batches)
+    job.start(read_stream(spark, job.source, folder, files_per_batch)).awaitTermination()
     return job.result()
