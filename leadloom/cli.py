@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from leadloom.catalog import QUERIES
@@ -52,8 +53,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         rules = _rules(args)
         spark = spark or build_session()
         with scratch_scope(spark):
-            args.run(args, Tables(spark, args.data), rules)
-    except InputError as error:
+            args.run(args, Tables(spark, args.data, verify=True), rules)
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

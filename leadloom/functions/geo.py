@@ -51,7 +51,7 @@ class Grid:
         around the 180th meridian.
         """
         lat, lon = point
-        angle = f"((abs(double({miles})) + {_MARGIN_MILES}D) / {EARTH_RADIUS_MILES}D)"
+        angle = f"((greatest(double({miles}), 0D) + {_MARGIN_MILES}D) / {EARTH_RADIUS_MILES}D)"
         height = f"degrees({angle})"
         width = (
             f"if(abs({lat}) + {height} >= 90, 180D,"

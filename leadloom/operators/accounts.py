@@ -29,6 +29,9 @@ _GRID = Grid.for_radius(25)
 # Stands for "no area given" among the numbers of grid cells.
 _ANYWHERE = 1 << 62
 
+# A wider area has too many cells to list. It is sought anywhere, and its distance checked after.
+_MAX_GRID_MILES = 400
+
 # A wanted title is sought through its beginning, of the longest of these lengths that it has.
 _GRAM_LENGTHS = (1, 3, 8, 16)
 
@@ -154,6 +157,7 @@ def _wanted_spots() -> Column:
     return (
         F.when(F.isnull("wanted_zip"), F.array(F.lit(_ANYWHERE)))
         .when(F.isnull("radius_miles"), F.array(_spot("wanted_zip", _CENTRE)))
+        .when(F.col("radius_miles") > _MAX_GRID_MILES, F.array(F.lit(_ANYWHERE)))
         .when(F.isnotnull(_CENTRE[0]), _GRID.cells_around(_CENTRE, "radius_miles"))
     )
 

@@ -45,23 +45,20 @@ class AddressBook:
 
     def __init__(self, places: DataFrame, labels: Sequence[str] = (), tile_size: int = TILE_SIZE):
         self._labels = list(labels)
-        self._list_block = F.xxhash64(*BLOCK, *labels)
         numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
         self.spellings = materialize(numbered.where("zip IS NOT NULL AND first_word != ''"))
-        self._entries = self.spellings.withColumnsRenamed(
-            {"address": "known_address", "id": "known_id"}
-        )
-        crowded = (
-            self.spellings.groupBy(self._list_block.alias("list_block"))
-            .agg(F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles"))
-            .where("n_tiles > 1")
-        )
+        entries = self.spellings.withColumnsRenamed({"address": "known_address", "id": "known_id"})
+
+        keyed = entries.withColumn("list_block", F.xxhash64(*BLOCK, *labels))
+        n_tiles = F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")
+        crowded = keyed.groupBy("list_block").agg(n_tiles).where("n_tiles > 1")
         self.has_crowded_blocks = not crowded.isEmpty()
+        self._first_tiles = entries
         if self.has_crowded_blocks:
-            self._crowded = materialize(crowded)
-            tile = F.expr("pmod(xxhash64(known_address), coalesce(n_tiles, 1))")
-            tiled = self._with_tile_count(self._entries, "left").withColumn("tile", tile)
-            self._entries = tiled.drop("n_tiles")
+            tile = F.expr("pmod(xxhash64(known_address), n_tiles)")
+            tiled = keyed.join(materialize(crowded), "list_block").withColumn("tile", tile)
+            self._later_tiles = materialize(tiled.where("tile > 0").drop("list_block"))
+            self._first_tiles = entries.join(self._later_tiles, "known_id", "left_anti")
 
     def matches(self, places: DataFrame, threshold: int) -> DataFrame:
         """Each distinct place with every ``known_address`` that it matches, and their ``score``."""
@@ -87,28 +84,22 @@ class AddressBook:
 
     def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
         """Match spellings with the first tile of their block, which is all of an ordinary block."""
-        entries = self._entries
-        if self.has_crowded_blocks:
-            entries = entries.where("tile = 0").drop("tile")
-        return _scored(sought.join(entries, BLOCK), threshold)
+        return _scored(sought.join(self._first_tiles, BLOCK), threshold)
 
     def later_tile_matches(
         self, sought: DataFrame, threshold: int, settled: DataFrame | None = None
     ) -> DataFrame:
         """Match spellings in crowded blocks, unless ``settled``, with the remaining tiles."""
-        lists = distinct_keys(self._entries.where("tile > 0"), [*BLOCK, *self._labels])
-        pending = sought.join(materialize(self._with_tile_count(lists, "inner")), BLOCK)
+        crowded = materialize(distinct_keys(self._later_tiles, [*BLOCK, *self._labels, "n_tiles"]))
+        # The optimizer moves the semi-join to the scan, so other ZIPs aren't shuffled again.
+        pending = sought.join(crowded, "zip", "left_semi").join(crowded, BLOCK)
         if settled is not None:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
         visits = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
         tile_key = [*BLOCK, *self._labels, "tile"]
-        pairs = spread(visits, *tile_key).join(self._entries.where("tile > 0"), tile_key)
+        pairs = spread(visits, *tile_key).join(self._later_tiles, tile_key)
         return _scored(pairs.drop("n_tiles", "tile"), threshold)
 
-    def _with_tile_count(self, rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.withColumn("list_block", self._list_block)
-        return keyed.join(self._crowded, "list_block", how).drop("list_block")
-
 
 def address_match_pairs(
     left: DataFrame, right: DataFrame, threshold: int = DEFAULT_RULES.address_threshold

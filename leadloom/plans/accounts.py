@@ -15,7 +15,7 @@ from leadloom.operators.search import (
 )
 from leadloom.operators.selection import best_per_company
 from leadloom.operators.titles import match_titles
-from leadloom.plans.pull import with_lead_fields
+from leadloom.plans.pull import PERSON_COLUMNS, with_lead_fields
 from leadloom.plans.screening import all_of, person_tests, with_matchback_hits, with_profile_facts
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
@@ -23,11 +23,12 @@ from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
 _SEARCH_KEY = ["search_id"]
+_PERSON_COLUMNS = (*PERSON_COLUMNS, "email", "phone", "full_name")
 
 
 def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each list row: how many eligible people and companies fit it, and the lowest id."""
-    suitable = suitable_contacts(tables.contacts, rules)
+    suitable = suitable_contacts(tables.contacts, rules).select(*_PERSON_COLUMNS)
     searches, people = in_parallel(
         tables.spark,
         lambda: _searches(tables, rules),
@@ -49,7 +50,7 @@ def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
 
     def usable_people() -> DataFrame:
-        suitable = suitable_contacts(reachable(tables.contacts), rules)
+        suitable = suitable_contacts(reachable(tables.contacts), rules).select(*_PERSON_COLUMNS)
         enriched = with_profile_facts(suitable, tables.profiles, rules)
         screened = with_matchback_hits(_searchable(enriched, tables, rules), tables, rules)
         return screened.where(all_of(person_tests(rules).values()))
@@ -76,5 +77,4 @@ def _searches(tables: Tables, rules: Rules) -> AccountSearches:
 
 def _searchable(suitable: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     eligible = with_employer(suitable, tables.companies).where(has_enough_revenue(rules))
-    already_tested = ("department", "country", "management_level", "accuracy_score", "revenue")
-    return searchable(eligible.drop(*already_tested), tables.zip_centroids)
+    return searchable(eligible, tables.zip_centroids)

@@ -14,9 +14,6 @@ from leadloom.sources.scratch import materialize
 from leadloom.sources.sheets import read_branches, read_targets
 from leadloom.sources.tables import Tables
 
-_VENDOR_TABLES = ("zip_centroids", "companies", "contacts", "profiles", "intent_signals")
-_MATCHBACK_TABLES = ("customer_sites", "prospects")
-
 
 class MonthlyRun(NamedTuple):
     """The outcome of a monthly run. ``leads_folder`` is ``None`` if there were no leads."""
@@ -43,15 +40,10 @@ def run_monthly_pull(
     prospect tables are not read. Further keywords set other fields of :class:`Rules`.
     """
     rules = Rules(budget=budget, matchback=matchback, **other_rules)
-    stored = Tables(spark, data_dir)
-    targets, branches, profiles, _ = in_parallel(
-        spark,
-        lambda: read_targets(spark, targets_csv),
-        lambda: read_branches(spark, branches_csv),
-        lambda: stored.as_stored("profiles"),
-        lambda: stored.check(*_VENDOR_TABLES, *(_MATCHBACK_TABLES if matchback else ())),
+    targets, branches = in_parallel(
+        spark, lambda: read_targets(spark, targets_csv), lambda: read_branches(spark, branches_csv)
     )
-    tables = Tables(spark, data_dir, targets=targets, branches=branches, profiles=profiles)
+    tables = Tables(spark, data_dir, verify=True, targets=targets, branches=branches)
     pull = LeadPull(tables, rules)
     leads = materialize(pull.leads(PROFILE_FIELDS))
     fulfilment = fulfilment_report(pull.plan, leads)

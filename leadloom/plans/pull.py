@@ -1,7 +1,7 @@
 """The lead pull: from requests to candidates, survivors, picks and finally leads."""
 
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ LEAD_FIELDS = ("job_title", "email", "phone", "street", "zip")
 LEAD_COLUMNS = PICK_COLUMNS | {name: PROFILE_FIELDS[name] for name in LEAD_FIELDS}
 LEAD_SCHEMA = ddl(LEAD_COLUMNS)
 
-_PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "has_mobile_phone")
+# What a pull needs of a directory entry.
+PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "has_mobile_phone")
 
 
 class LeadPull:
@@ -108,26 +109,26 @@ class LeadPull:
     @cached_property
     def found(self) -> DataFrame:
         """One row per request and person whom its search finds, before any further test."""
-        people = suitable_contacts(self.tables.contacts, self.rules)
+        people = suitable_contacts(self._directory(), self.rules).select(*PERSON_COLUMNS)
         return self._search(with_employer(people, self.tables.companies))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The same rows as :attr:`found`, with the facts that :attr:`tests` needs."""
-        tables, rules = self.tables, self.rules
+        tables, rules, contacts = self.tables, self.rules, self._directory()
 
         def screened_people() -> DataFrame:
-            suitable = suitable_contacts(tables.contacts, rules).select(*_PERSON_COLUMNS)
+            suitable = suitable_contacts(contacts, rules).select(*PERSON_COLUMNS)
             enriched = with_profile_facts(suitable, self.profiles, rules)
             employed = with_employer(enriched, tables.companies).drop("company_name")
             return with_matchback_hits(employed, tables, rules)
 
         def fitting_titles() -> DataFrame:
-            suitable = tables.contacts.where(is_suitable(rules))
+            suitable = contacts.where(is_suitable(rules))
             return title_fits(suitable, tables.targets, rules.title_threshold)
 
         people, fits, _ = in_parallel(
-            tables.spark, screened_people, fitting_titles, self._prepare_searches
+            tables.spark, screened_people, fitting_titles, lambda: self._searches
         )
         found = self._search(people.join(fits, "job_title", "left"))
         return with_target_title_score(found, tables.targets)
@@ -172,20 +173,26 @@ class LeadPull:
         requests, reach = in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)
         return requests.where(F.col("pull") == pull), reach
 
-    def _prepare_searches(self) -> object:
-        """Build the small tables that the searches join to, without waiting for the people."""
-        if INTENT in self._pulls:
-            return self.interested_companies
-        return self._requests_and_reach(TERRITORY)
-
-    def _search(self, people: DataFrame) -> DataFrame:
+    @cached_property
+    def _searches(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
+        """For each kind of pull, the function from people to the requests that find them."""
         searches = {}
         if TERRITORY in self._pulls:
             requests, reach = self._requests_and_reach(TERRITORY)
-            searches[TERRITORY] = search_contacts(requests, people, reach, self.rules)
+            searches[TERRITORY] = partial(search_contacts, requests, reach=reach, rules=self.rules)
         if INTENT in self._pulls:
-            searches[INTENT] = search_company_contacts(self.interested_companies, people)
-        return union_batches(*(rows.withColumn("pull", F.lit(p)) for p, rows in searches.items()))
+            searches[INTENT] = partial(search_company_contacts, self.interested_companies)
+        return searches
+
+    def _search(self, people: DataFrame) -> DataFrame:
+        searches = self._searches.items()
+        return union_batches(*(find(people).withColumn("pull", F.lit(p)) for p, find in searches))
+
+    def _directory(self) -> DataFrame:
+        """The contacts worth screening. Intent alone finds nobody outside its few companies."""
+        if TERRITORY in self._pulls:
+            return self.tables.contacts
+        return self.tables.contacts.join(self.interested_companies, "company_id", "left_semi")
 
 
 def with_lead_fields(

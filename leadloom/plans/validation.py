@@ -1,6 +1,7 @@
 """Checks before a run, for rows that would silently lose leads or slip past the matchback."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip, first_word
 from leadloom.operators.rows import union_batches
+from leadloom.session import in_parallel
 from leadloom.sources.lasting import publish_table
 from leadloom.sources.tables import Tables
 
@@ -87,7 +89,8 @@ def validate_inputs(tables: Tables, quarantine_path: str) -> DataFrame:
     the JSON ``record``, with its ``subject`` and ``rule``.
     """
     checked = sorted({check.table for check in CHECKS})
-    tables.check("zip_centroids", *checked)
+    inputs = ["zip_centroids", *checked]
+    in_parallel(tables.spark, *(partial(tables.verified, name) for name in inputs))
 
     def records(check: Check) -> DataFrame:
         return check.offenders(tables).selectExpr(

@@ -42,7 +42,7 @@ def first_company_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after merging in each person's newest saved enrichment."""
     tables = Tables(spark, data_dir)
-    profiles = tables.as_stored("profiles")
+    profiles = tables.verified("profiles")
     merged = saved.upsert_profiles(profiles, tables.saved_responses, scratch_folder(spark))
     return merged.select("contact_id", *UPDATED_FIELDS, "action")
 

@@ -1,11 +1,8 @@
 """The inputs of a job, by name."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.errors import InputError
-from leadloom.session import in_parallel
 from leadloom.sources.schemas import TABLES, check_schema, read_schema
 
 
@@ -15,16 +12,26 @@ class Tables:
     A table is the DataFrame passed under its name, from any source including JDBC, or else
     ``<folder>/<name>.parquet``. Files are opened on first use, so a job needs only the tables
     that it reads.
+
+    By default files are read under their declared schema without a look inside, which turns a
+    missing column into nulls. With ``verify`` they are opened as by :meth:`verified`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        verify: bool = False,
+        **frames: DataFrame,
+    ):
         unknown = sorted(frames.keys() - TABLES.keys())
         if unknown:
             raise InputError(f"unknown tables {unknown}; the inputs are {list(TABLES)}")
         self.spark = spark
         self._folder = folder
+        self._verify = verify
         self._given = frames
-        self._opened: dict[str, DataFrame] = dict(frames)
+        self._opened = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -33,14 +40,15 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(read_schema(name)).parquet(self.path(name))
+            self._opened[name] = self.verified(name) if self._verify else self._as_declared(name)
         return self._opened[name]
 
-    def as_stored(self, name: str) -> DataFrame:
-        """A table with the columns that it really has, which may be more than the declared ones."""
-        if name in self._given:
-            return self._given[name]
-        return self.spark.read.parquet(self.path(name))
+    def verified(self, name: str) -> DataFrame:
+        """A table with all the columns that it really has. Stops unless the declared ones fit."""
+        given = self._given.get(name)
+        rows = self.spark.read.parquet(self.path(name)) if given is None else given
+        check_schema(rows, name)
+        return rows
 
     def path(self, name: str) -> str:
         """Where the files of a table lie."""
@@ -48,12 +56,5 @@ class Tables:
             raise InputError(f"the table {name} was not given, and there is no folder to read")
         return f"{self._folder}/{name}.parquet"
 
-    def check(self, *names: str) -> None:
-        """Stop unless the named tables really have their declared columns and types.
-
-        Reading under a declared schema turns a missing column into nulls, which loses leads
-        without any error.
-        """
-        stored = in_parallel(self.spark, *(partial(self.as_stored, name) for name in names))
-        for name, rows in zip(names, stored, strict=True):
-            check_schema(rows, name)
+    def _as_declared(self, name: str) -> DataFrame:
+        return self.spark.read.schema(read_schema(name)).parquet(self.path(name))

@@ -6,6 +6,7 @@ import pytest
 from leadloom import Tables
 from leadloom.session import build_session
 from leadloom.sources.schemas import TABLES, ddl
+from tests import plain
 from tests.odd_tables import write_odd_tables, write_tables
 from tests.town import TOWN
 
@@ -66,7 +67,7 @@ def table(spark):
         columns = TABLES[name]
         assert all(row.keys() <= columns.keys() for row in rows)
         values = [tuple(row.get(column) for column in columns) for row in rows]
-        return spark.createDataFrame(values, ddl(columns)).coalesce(1)
+        return plain.frame(spark, values, ddl(columns))
 
     return build
 

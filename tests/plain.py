@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the library's rules, to compare it with."""
+"""Slow and obvious versions of the library's rules, and helpers to compare it with them."""
 
 import math
 import re
@@ -6,6 +6,9 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadloom.sources.schemas import TABLES
 
@@ -89,12 +92,19 @@ def bag(table):
     return Counter(map(plain, table.to_pylist()))
 
 
-def rows(frame, *columns):
+def frame(spark, values, schema):
+    """A DataFrame of tuples. Built through Arrow, it needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def rows(result, *columns):
     """The rows of a DataFrame, or of some of its columns, as sorted tuples."""
-    chosen = frame.select(*columns) if columns else frame
+    chosen = result.select(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
-def column(frame, name):
+def column(result, name):
     """The values of one column, sorted."""
-    return [value for (value,) in rows(frame, name)]
+    return [value for (value,) in rows(result, name)]

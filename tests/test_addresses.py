@@ -32,13 +32,13 @@ def sought():
 
 def places(spark, addresses):
     twice = [("02134", address) for address in addresses] * 2
-    return spark.createDataFrame(twice, "zip string, address string")
+    return plain.frame(spark, twice, "zip string, address string")
 
 
 @pytest.mark.parametrize("tile_size", TILE_SIZES)
 def test_tiles_change_no_match(spark, known, sought, tile_size):
     rows = [(*place, "02134") for place in known]
-    listed = spark.createDataFrame(rows, "kind string, address string, zip string")
+    listed = plain.frame(spark, rows, "kind string, address string, zip string")
     book = AddressBook(listed, ["kind"], tile_size)
     assert book.has_crowded_blocks == (tile_size == 3)
     expected = sorted(

@@ -35,8 +35,8 @@ def test_parallel_passes_and_the_sweep_accept_the_same_offers(spark, max_sweep_o
         for company in pick.sample(range(40), 3 if request == (3, 3) else 30)
     ]
     rows = [(*request, quota) for request, quota in quotas.items()]
-    requests = spark.createDataFrame(rows, f"{REQUEST}, quota bigint")
-    offered = spark.createDataFrame(offers, OFFER)
+    requests = plain.frame(spark, rows, f"{REQUEST}, quota bigint")
+    offered = plain.frame(spark, offers, OFFER)
     accepted = allocate_exclusively(offered, requests, max_sweep_offers)
     assert plain.rows(accepted) == accept_in_turn(offers, quotas)
 
@@ -62,7 +62,8 @@ def test_exclusive_allocation_of_a_month(spark, data_dir):
     ],
 )
 def test_leftover_is_dealt_in_turns_to_the_largest_quotas_first(spark, budget, granted):
-    requests = spark.createDataFrame(
+    requests = plain.frame(
+        spark,
         [(1, 1, 2, 9), (2, 1, 3, 4), (3, 1, 3, 9), (4, 1, 5, 1)],
         f"{REQUEST}, quota bigint, supply bigint",
     )
@@ -80,7 +81,8 @@ def test_leftover_is_dealt_in_turns_to_the_largest_quotas_first(spark, budget, g
 )
 def test_a_suppressed_pick_costs_a_page(spark, later_page, delivered):
     first_page = [(1, 10, 80, 1, True), (2, 10, 100, 1, False), (3, 20, 90, 1, True)]
-    pooled = spark.createDataFrame(
+    pooled = plain.frame(
+        spark,
         [(1, 1, *person, 2) for person in first_page + later_page],
         f"{OFFER}, page int, deliverable boolean, quota bigint",
     )

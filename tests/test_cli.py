@@ -52,6 +52,13 @@ def test_a_faulty_sheet_is_reported_without_a_traceback(run, file):
     assert printed == f"error: {repeated} has a repeated or missing branch_id, such as [1]\n"
 
 
+def test_a_missing_file_is_reported_without_a_traceback(run, file, tmp_path):
+    sheets = ["--targets", tmp_path / "absent.csv", "--branches", file("b.csv", BRANCHES)]
+    status, printed = run("monthly", *sheets)
+    assert status == 1
+    assert "absent.csv" in printed
+
+
 @pytest.mark.parametrize(
     ("arguments", "outcome"),
     [

@@ -34,7 +34,7 @@ CASES = {
 
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_text_function(spark, function):
-    inputs = spark.createDataFrame([(value,) for value in CASES[function]], "value string")
+    inputs = plain.frame(spark, [(value,) for value in CASES[function]], "value string")
     assert dict(inputs.select("value", function("value")).collect()) == CASES[function]
 
 
@@ -51,13 +51,14 @@ def test_address_rule(spark):
         (" ", " ", False),
         (None, "100 Main St", False),
     ]
-    pairs = spark.createDataFrame(cases, "a string, b string, expected boolean")
+    pairs = plain.frame(spark, cases, "a string, b string, expected boolean")
     flagged = columns.flag_address_matches(pairs, "a", "b")
     assert flagged.where("NOT is_match <=> expected").collect() == []
 
 
 def test_transforms_take_any_column_name_and_numeric_zips(spark):
-    row = spark.createDataFrame(
+    row = plain.frame(
+        spark,
         [(2134, 2134.0, (7, "A"), "{'id': 8}", "Retail,stores")],
         "`Post Code` int, bill double, company struct<id int, name string>,"
         " `as text` string, Industry string",
@@ -73,8 +74,8 @@ def test_transforms_take_any_column_name_and_numeric_zips(spark):
 
 
 def test_union_keeps_copies_and_fills_missing_columns(spark):
-    first = spark.createDataFrame([(1, "a"), (1, "a")], "id int, name string")
-    second = spark.createDataFrame([(2,)], "id int")
+    first = plain.frame(spark, [(1, "a"), (1, "a")], "id int, name string")
+    second = plain.frame(spark, [(2,)], "id int")
     combined = union_batches(first, second.limit(0), second)
     assert plain.rows(combined) == [(1, "a"), (1, "a"), (2, None)]
     assert plain.rows(distinct_keys(combined, ["id"])) == [(1,), (2,)]

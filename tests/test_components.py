@@ -21,7 +21,7 @@ GRAPHS = {
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_components_equal_union_find(spark, graph, edges_per_chunk):
     edges = random.Random(0).sample(GRAPHS[graph], len(GRAPHS[graph]))
-    table = spark.createDataFrame(edges, "a bigint, b bigint")
+    table = plain.frame(spark, edges, "a bigint, b bigint")
     found = connected_components(table, edges_per_chunk)
     linked = {node for a, b in edges if a != b for node in (a, b)}
     labelled = plain.rows(found, "node", "component")

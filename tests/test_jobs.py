@@ -124,7 +124,8 @@ def test_upserting_twice_changes_no_value(spark, odd_dir, tmp_path):
 @pytest.fixture
 def leads(spark):
     """Seven people, each picked by branch 1 and, earlier, by branch 2."""
-    picks = spark.createDataFrame(
+    picks = plain.frame(
+        spark,
         [(n, n, branch, 1, 3 - branch) for n in range(7) for branch in (1, 2)],
         "contact_id bigint, company_id bigint, branch_id bigint, target_id bigint, pick int",
     )

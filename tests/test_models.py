@@ -139,5 +139,5 @@ def test_sites_serve_exactly_the_unreached_companies(spark, data_dir):
 
 def test_sites_on_one_meridian_leave_no_site_unused(spark):
     places = [(n, float(n % 13) ** 1.5, -100.0) for n in range(40)]
-    companies = spark.createDataFrame(places, "company_id bigint, lat double, lon double")
+    companies = plain.frame(spark, places, "company_id bigint, lat double, lon double")
     check_sites(propose_branch_sites(companies, starts=1).toPandas())

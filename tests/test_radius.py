@@ -59,7 +59,8 @@ def test_without_a_placed_branch_nothing_is_nearest(table, centroids):
 
 
 def test_a_person_near_by_both_zips_comes_once(spark, table, centroids):
-    people = spark.createDataFrame(
+    people = plain.frame(
+        spark,
         [(1, "00000", "00000"), (2, "00001", "00000"), (3, "00000", None), (4, None, "00001")],
         "id int, zip string, hq_zip string",
     )

@@ -16,7 +16,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.createDataFrame(ROWS, "team string, score int, id bigint")
+    return plain.frame(spark, ROWS, "team string, score int, id bigint")
 
 
 def ranks(order):

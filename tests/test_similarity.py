@@ -35,7 +35,7 @@ def scores(pairs):
 @pytest.mark.parametrize("large_types", ["false", "true"])
 def test_known_scores_in_spark(spark, session_settings, large_types):
     session_settings({"spark.sql.execution.arrow.useLargeVarTypes": large_types})
-    pairs = spark.createDataFrame(EXAMPLES, "a string, b string, expected int")
+    pairs = plain.frame(spark, EXAMPLES, "a string, b string, expected int")
     assert score_pairs(pairs, "a", "b").where("NOT score <=> expected").collect() == []
 
 

@@ -12,7 +12,7 @@ from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.sheets import read_branches, read_targets
 from tests import plain
 
-TARGET_HEADER = "Titles,Regnum,Notes,pulltype,Industry,industrycodes,Percentages,Contacts per site"
+TARGET_HEADER = "Titles,Regnum,Notes,pulltype,Industry,vendorcodes,Percentages,Contacts per site"
 BRANCH_HEADER = "budgetam,BRZIPCODE,REGNUM,BRCODE"
 
 
@@ -71,10 +71,17 @@ def test_tables_must_be_known_and_findable(spark):
         Tables(spark)["contacts"]
 
 
+def test_verified_tables_refuse_a_missing_column(spark, town, tmp_path):
+    town.prospects.drop("street").write.parquet(f"{tmp_path}/prospects.parquet")
+    with pytest.raises(InputError, match="prospects lacks the columns .'street'"):
+        Tables(spark, str(tmp_path), verify=True)["prospects"]
+
+
 def test_csv_reads_back_without_loss(spark, tmp_path):
     texts = ['a,"b"', " 007 ", "\tx\ny\r\nz\r", "\\", '\\"', '""', "#", "null", "東é ", None]
     moment = datetime(2022, 11, 1, 1, 2, 3, 456789, tzinfo=UTC)
-    rows = spark.createDataFrame(
+    rows = plain.frame(
+        spark,
         [(text, [text, ""], (text, 1), {"k": text}, moment, date(2022, 1, 2)) for text in texts],
         "text string, list array<string>, pair struct<t string, n int>, map map<string, string>,"
         " moment timestamp, day date",

@@ -25,7 +25,8 @@ def test_a_sheet_without_titles_gives_no_scores(table, contacts):
 
 
 def test_rows_are_matched_against_their_own_list(spark):
-    rows = spark.createDataFrame(
+    rows = plain.frame(
+        spark,
         [
             (1, "Facilities Mgr", "Plant Manager, Facilities Manager"),
             (2, "Facilities Mgr", "Plant Manager"),
