@@ -23,6 +23,8 @@ BLOCK = ["zip", "first_word"]
 
 TILE_SIZE = 64
 
+_MATCH = ("known_address", "score")
+
 
 def as_places(rows: DataFrame, zip_column: str, address_column: str, *keep: str) -> DataFrame:
     """The places in a raw ZIP column and an address column, with the columns in ``keep``."""
@@ -66,21 +68,22 @@ class AddressBook:
         found = self.first_tile_matches(sought, threshold)
         if self.has_crowded_blocks:
             found = found.unionByName(self.later_tile_matches(sought, threshold))
-        return found.select(*PLACE, "known_address", "known_id", *self._labels, "score")
+        return found.select(*PLACE, *self._labels, *_MATCH, "known_id")
 
     def hits(self, places: DataFrame, threshold: int, enough: int) -> DataFrame:
-        """The ``score`` of matches per place and list, where one that scores ``enough`` will do.
+        """Those matches that show a place's best in each list, or one that scores ``enough``.
 
-        A place with such a match in the first tile skips the other tiles, so a building full of
+        A place that scores enough in the first tile skips the other tiles, so a building full of
         similar addresses costs one tile per address.
         """
         sought, keys = spellings(places), [*PLACE, *self._labels]
-        found = self.first_tile_matches(sought, threshold).select(*keys, "score")
+        found = self.first_tile_matches(sought, threshold).select(*keys, *_MATCH)
         if not self.has_crowded_blocks:
             return found
-        found = materialize(found.groupBy(*keys).agg(F.max("score").alias("score")))
+        best = F.expr("min_by((known_address, score), (-score, known_address)) AS best")
+        found = materialize(found.groupBy(*keys).agg(best).select(*keys, "best.*"))
         later = self.later_tile_matches(sought, threshold, found.where(F.col("score") >= enough))
-        return found.unionByName(later.select(*keys, "score"))
+        return found.unionByName(later.select(*keys, *_MATCH))
 
     def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
         """Match spellings with the first tile of their block, which is all of an ordinary block."""

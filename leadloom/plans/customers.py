@@ -8,6 +8,7 @@ from leadloom.operators.addresses import PLACE, AddressBook, as_places
 from leadloom.operators.intent import qualifying_signals, summarize_interest
 from leadloom.operators.matchback import BILLING, CUSTOMER_KINDS, PROSPECT, SERVICE, is_hit
 from leadloom.operators.rows import distinct_keys
+from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -28,6 +29,26 @@ def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return flagged.select("contact_id", *matchback.HIT_FLAGS.values(), verdict.alias("verdict"))
 
 
+def doubtful_suppressions(
+    tables: Tables, rules: Rules = DEFAULT_RULES, sure_score: int = 90
+) -> DataFrame:
+    """The suppressed profiles whose best match scores under ``sure_score``, with that match.
+
+    The address rule is loose enough to match "100 Main St" with "100 Oak St", so these are the
+    people who may have been removed by mistake.
+    """
+    people = as_places(tables.profiles, "zip", "street", "contact_id")
+    doubtful = (
+        known_places(tables, rules)
+        .hits(people, rules.address_threshold, enough=sure_score)
+        .groupBy(*PLACE)
+        .agg(F.expr("min_by((kind, known_address, score), (-score, kind, known_address)) AS best"))
+        .where(F.col("best.score") < sure_score)
+    )
+    listed = people.join(materialize(doubtful), PLACE)
+    return listed.selectExpr("contact_id", "zip", "address AS street", "best.*")
+
+
 def converted_prospects(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The prospects at a customer's address, with the best match and the number of customers.
 

@@ -1,4 +1,4 @@
-"""Reports that help to choose thresholds, wanted titles and the revenue floor."""
+"""Reports that help to choose thresholds, the radius, wanted titles and the revenue floor."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from leadloom.functions.text import comma_items, match_key
 from leadloom.operators.addresses import PLACE, as_places
 from leadloom.operators.industries import in_industries
 from leadloom.operators.matchback import PROSPECT
+from leadloom.operators.radius import PERSON_OR_HQ, branch_reach, miles_to_branch, within_radius
 from leadloom.operators.ranking import top_per_group
 from leadloom.operators.rows import union_batches
 from leadloom.operators.search import distinct_contacts, eligible_contacts
@@ -20,6 +21,7 @@ from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
 THRESHOLDS = tuple(range(50, 101, 5))
+RADII = (10, 25, 50, 75, 100)
 
 # With this many counters, a title's count is off by less than 0.05 percent of its level.
 _TRACKED_TITLES = 10_000
@@ -31,7 +33,7 @@ def title_threshold_sweep(
     tables: Tables, rules: Rules = DEFAULT_RULES, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
     """For each target with wanted titles and each threshold: the people and companies that pass."""
-    pools = _scored_pools(tables, rules, min(thresholds))
+    pools = _scored_pools(tables, rules, min(thresholds), "company_id")
     # Both counts are first reduced to one row per target and score.
     people = pools.groupBy("target_id", "title_score").agg(F.sum("n_contacts").alias("n_contacts"))
     companies = (
@@ -100,6 +102,25 @@ def address_threshold_sweep(
     return places.join(best, PLACE, "left").agg(lines.alias("lines")).select(F.inline("lines"))
 
 
+def radius_sweep(
+    tables: Tables, rules: Rules = DEFAULT_RULES, radii: Sequence[int] = RADII
+) -> DataFrame:
+    """For each branch and radius: the eligible people who work or are headquartered within it."""
+    reach = branch_reach(tables.branches, tables.zip_centroids, max(radii))
+    people = eligible_contacts(tables.contacts, tables.companies, rules)
+    by_distance = (
+        within_radius(people.groupBy(*PERSON_OR_HQ).count(), reach)
+        .groupBy("branch_id", F.least(*map(miles_to_branch, PERSON_OR_HQ)).alias("miles"))
+        .agg(F.sum("count").alias("n"))
+    )
+    return (
+        union_batches(tables.branches.select("branch_id"), by_distance)
+        .withColumn("radius_miles", F.explode(F.lit(list(radii))))
+        .groupBy("branch_id", "radius_miles")
+        .agg(F.expr("coalesce(sum(n) FILTER (WHERE miles <= radius_miles), 0) AS n_contacts"))
+    )
+
+
 def approx_revenue_quantiles(companies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each industry: its companies, those under the revenue floor, and revenue quantiles."""
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -136,11 +157,11 @@ def approx_frequent_titles(contacts: DataFrame, min_share: float = 0.0075) -> Da
     )
 
 
-def _scored_pools(tables: Tables, rules: Rules, lowest_score: int) -> DataFrame:
-    """Per target, accepted company and job title that reaches the score: its eligible people."""
+def _scored_pools(tables: Tables, rules: Rules, lowest_score: int, *keys: str) -> DataFrame:
+    """Each target's eligible people whose title reaches the score, counted by title and keys."""
     people = eligible_contacts(tables.contacts, tables.companies, rules)
     cohorts = materialize(
-        people.groupBy("company_id", "codes", "job_title").agg(F.count("*").alias("n_contacts"))
+        people.groupBy(*keys, "codes", "job_title").agg(F.count("*").alias("n_contacts"))
     )
     titled = cohorts.join(title_fits(cohorts, tables.targets, lowest_score), "job_title")
     pools = with_target_title_score(in_industries(titled, tables.targets), tables.targets)

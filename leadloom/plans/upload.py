@@ -36,8 +36,7 @@ def upload_leads(
 
     The platform keeps one record per person, so a person whom several requests picked goes to
     the one that picked them earliest. Each region's records are packed into JSON batches in the
-    outbox table, from which the platform can import them.
-    Running again hands over nobody twice.
+    outbox table, from which the platform can import them. Running again hands over nobody twice.
 
     With ``send``, the executors also deliver each batch, and the upload is recorded only when
     all have arrived. After a failure a batch can arrive twice, with the same key both times.

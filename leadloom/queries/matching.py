@@ -66,6 +66,11 @@ def matchback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.matchback_audit(Tables(spark, data_dir))
 
 
+def doubtful_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom only a loose address match removes, with that match, for a second look."""
+    return customers.doubtful_suppressions(Tables(spark, data_dir))
+
+
 def converted_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects that have become customers, going by their address."""
     return customers.converted_prospects(Tables(spark, data_dir))

@@ -100,6 +100,12 @@ SUPPRESS_PROSPECTS = f"{_AUDITED_PROFILES} WHERE NOT prospect_hit"
 
 SUPPRESS_CUSTOMERS = f"{_AUDITED_PROFILES} WHERE NOT service_hit AND NOT billing_hit"
 
+DOUBTFUL_SUPPRESSIONS = f"""
+SELECT contact_id, zip, street, kind, address AS known_address, score
+FROM ({_PROFILE_HITS}) WHERE kind != 'legacy_billing'
+QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY score DESC, kind, address) = 1
+    AND score < 90"""
+
 CONVERTED_PROSPECTS = f"""
 SELECT prospect_id, owner_id AS customer_id, kind AS matched_by, score,
        count(DISTINCT owner_id) OVER (PARTITION BY prospect_id) AS n_customers

@@ -1,4 +1,4 @@
-"""Evidence for choosing thresholds, wanted titles and the revenue floor."""
+"""Evidence for choosing thresholds, the radius, wanted titles and the revenue floor."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,11 @@ def address_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.address_threshold_sweep(Tables(spark, data_dir))
 
 
+def radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each branch's pool of eligible people grows with its radius."""
+    return tuning.radius_sweep(Tables(spark, data_dir))
+
+
 def near_miss_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each target, the 20 commonest job titles that just miss the threshold."""
     return tuning.near_miss_titles(Tables(spark, data_dir))

@@ -1,8 +1,14 @@
 """The results of the tuning queries, stated in DuckDB SQL."""
 
-from leadloom.queries.fragments_sql import DISTINCT_CONTACTS, comma_items, match_key
+from leadloom.queries.fragments_sql import (
+    DISTINCT_CONTACTS,
+    clean_zip,
+    comma_items,
+    match_key,
+    miles,
+)
 from leadloom.queries.matching_sql import PROFILE_NEIGHBOURS, with_title_score
-from leadloom.queries.searches_sql import COMPANIES_IN_INDUSTRIES, ELIGIBLE_CONTACTS
+from leadloom.queries.searches_sql import BRANCH_POINTS, COMPANIES_IN_INDUSTRIES, ELIGIBLE_CONTACTS
 
 _THRESHOLD = "unnest(range(50, 101, 5))::INTEGER AS threshold"
 
@@ -36,6 +42,21 @@ LEFT JOIN (SELECT coalesce(max(score) FILTER (kind IN ('service', 'billing')), 0
            GROUP BY contact_id) ON true
 GROUP BY threshold"""
 
+RADIUS_SWEEP = f"""
+WITH whereabouts AS (
+    SELECT contact_id, unnest([{clean_zip("zip")}, {clean_zip("hq_zip")}]) AS zip
+    FROM contacts JOIN companies USING (company_id)
+    SEMI JOIN ({ELIGIBLE_CONTACTS}) USING (contact_id)),
+distances AS (
+    SELECT branch_id, contact_id, {miles("b", "z")} AS miles
+    FROM whereabouts JOIN zip_centroids z USING (zip)
+    JOIN ({BRANCH_POINTS}) b ON z.lat BETWEEN b.lat - 2 AND b.lat + 2)
+SELECT branch_id, radius_miles,
+       count(DISTINCT contact_id) FILTER (miles <= radius_miles) AS n_contacts
+FROM (SELECT branch_id, unnest([10, 25, 50, 75, 100]) AS radius_miles FROM branches)
+LEFT JOIN distances USING (branch_id)
+GROUP BY ALL"""
+
 # The true values that approx_frequent_titles and approx_revenue_quantiles estimate.
 EXACT_TITLE_COUNTS = f"""
 SELECT *, sum(n_contacts) OVER (PARTITION BY management_level)::BIGINT AS n_people

@@ -9,49 +9,41 @@ from leadloom.errors import InputError
 Columns = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
-# The 61 fields of an enriched record: the person, the compliance flags, the job, the employer.
+# The 61 fields that an enrichment asks the vendor for, in that order, under the tables' names.
 PROFILE_FIELDS: Columns = {
     "contact_id": "bigint",
-    "salutation": "string",
     "first_name": "string",
     "middle_name": "string",
     "last_name": "string",
-    "suffix": "string",
     "email": "string",
-    "hashed_emails": "array<string>",
+    "has_canadian_email": "boolean",
     "phone": "string",
+    "direct_phone_do_not_call": "boolean",
     "street": "string",
     "city": "string",
-    "metro_area": "string",
     "region": "string",
-    "state": "string",
+    "metro_area": "string",
     "zip": "string",
+    "state": "string",
     "country": "string",
-    "picture": "string",
-    "external_urls": "array<string>",
-    "education": "array<string>",
     "person_has_moved": "string",
-    "contact_accuracy_score": "int",
-    "last_updated_date": "string",
-    "notice_provided_date": "string",
-    "has_canadian_email": "boolean",
-    "direct_phone_do_not_call": "boolean",
-    "mobile_phone_do_not_call": "boolean",
     "within_eu": "boolean",
     "within_california": "boolean",
     "within_canada": "boolean",
+    "last_updated_date": "string",
+    "notice_provided_date": "string",
+    "salutation": "string",
+    "suffix": "string",
     "job_title": "string",
     "job_function": "array<string>",
-    "management_level": "array<string>",
-    "employment_history": (
-        "array<struct<company_name:string,job_title:string,from_year:int,to_year:int>>"
-    ),
+    "company_division": "string",
+    "education": "array<string>",
+    "hashed_emails": "array<string>",
+    "picture": "string",
+    "mobile_phone_do_not_call": "boolean",
+    "external_urls": "array<string>",
     "company_id": "bigint",
-    "location_company_id": "bigint",
     "company_name": "string",
-    "company_division": "string",
-    "company_type": "string",
-    "company_ticker": "string",
     "company_description_list": "array<string>",
     "company_phone": "string",
     "company_fax": "string",
@@ -60,20 +52,28 @@ PROFILE_FIELDS: Columns = {
     "company_state": "string",
     "company_zip_code": "string",
     "company_country": "string",
-    "company_website": "string",
     "company_logo": "string",
-    "company_social_media_urls": "array<string>",
-    "company_primary_industry": "array<string>",
-    "company_industries": "array<string>",
     "company_sic_codes": "array<string>",
     "company_naics_codes": "array<string>",
+    "contact_accuracy_score": "int",
+    "company_website": "string",
     "company_revenue": "string",
     "company_revenue_numeric": "bigint",
-    "company_revenue_range": "string",
     "company_employee_count": "bigint",
-    "company_employee_range": "string",
+    "company_type": "string",
+    "company_ticker": "string",
     "company_ranking": "array<string>",
     "is_defunct": "boolean",
+    "company_social_media_urls": "array<string>",
+    "company_primary_industry": "array<string>",
+    "company_industries": "array<string>",
+    "company_revenue_range": "string",
+    "company_employee_range": "string",
+    "employment_history": (
+        "array<struct<company_name:string,job_title:string,from_year:int,to_year:int>>"
+    ),
+    "management_level": "array<string>",
+    "location_company_id": "bigint",
 }
 
 # The fields that a stored profile table must have. It may hold any of the others too.
