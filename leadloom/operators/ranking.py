@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.operators.rows import shuffle_partitions
+from leadloom.operators.rows import parallelism
 from leadloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -29,7 +29,7 @@ def top_per_group(
     pushed_down = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     groupings = [keys]
     if isinstance(limit, Column) or limit > int(pushed_down):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(min(shuffle_partitions(rows), _MAX_SALTS)))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(min(parallelism(rows), _MAX_SALTS)))
         groupings = [[*keys, salt], keys]
     for grouping in groupings:
         rows = rows.withColumn(rank, _row_number(grouping, order)).where(F.col(rank) <= limit)
@@ -55,7 +55,7 @@ def number_rows(
 
 def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
     """Cut the sorted rows into even slices, number within each, and add the rows before it."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    ranged = rows.repartitionByRange(parallelism(rows), *keys, *order)
     # Range bounds come from a sample, so the slices are stored before they are used twice.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     sliced = sliced.withColumn("group", F.struct(*keys))

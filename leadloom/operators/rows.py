@@ -16,9 +16,14 @@ def distinct_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions a shuffle has in the session of ``rows``."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(rows: DataFrame) -> int:
+    """Into how many pieces to cut work on ``rows``: one per core or input file, if that is more.
+
+    It never exceeds the session's number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -27,4 +32,4 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Adaptive execution sizes partitions by their input bytes, and would leave such work to a few
     tasks. It does not touch a partition count that is given explicitly.
     """
-    return rows.repartition(shuffle_partitions(rows), *columns)
+    return rows.repartition(parallelism(rows), *columns)

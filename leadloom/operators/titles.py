@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import comma_items
-from leadloom.operators.rows import distinct_keys, shuffle_partitions, spread
+from leadloom.operators.rows import distinct_keys, parallelism, spread
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def score_all_titles(
         inline = F.array_remove(F.split(F.lit(",".join(listed)), ","), "")
         pairs = held.withColumn("wanted_title", F.explode(inline))
     else:
-        shares = shuffle_partitions(held)
+        shares = parallelism(held)
         pairs = held.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))")).join(
             wanted.withColumn("share", F.expr(f"pmod(hash(wanted_title), {shares})")), "share"
         )

@@ -16,7 +16,13 @@ from leadloom.operators.search import (
 from leadloom.operators.selection import best_per_company
 from leadloom.operators.titles import match_titles
 from leadloom.plans.pull import PERSON_COLUMNS, with_lead_fields
-from leadloom.plans.screening import all_of, person_tests, with_matchback_hits, with_profile_facts
+from leadloom.plans.screening import (
+    all_of,
+    person_tests,
+    screening_book,
+    with_matchback_hits,
+    with_profile_facts,
+)
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -52,8 +58,12 @@ def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     def usable_people() -> DataFrame:
         suitable = suitable_contacts(reachable(tables.contacts), rules).select(*_PERSON_COLUMNS)
         enriched = with_profile_facts(suitable, tables.profiles, rules)
-        screened = with_matchback_hits(_searchable(enriched, tables, rules), tables, rules)
-        return screened.where(all_of(person_tests(rules).values()))
+        stored, book = in_parallel(
+            tables.spark,
+            lambda: materialize(_searchable(enriched, tables, rules)),
+            lambda: screening_book(tables, rules),
+        )
+        return with_matchback_hits(stored, book, rules).where(all_of(person_tests(rules).values()))
 
     searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), usable_people)
     # Colleagues with one job title score alike, so only one of them can win.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.matchback import matchback_status, with_address_hits
+from leadloom.operators.matchback import matchback_status
 from leadloom.operators.quotas import REQUEST_KEY, plan_requests
 from leadloom.operators.radius import (
     branch_reach,
@@ -21,9 +21,10 @@ from leadloom.operators.search import (
     has_enough_revenue,
     is_suitable,
     route_to_requests,
+    suitable_contacts,
     with_employer,
 )
-from leadloom.plans.screening import known_places
+from leadloom.plans.screening import known_places, with_matchback_hits, with_profile_facts
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
@@ -115,10 +116,10 @@ def unreached_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def market_penetration(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each branch and target: its enriched people, split into customers, prospects and new."""
-    addresses = tables.profiles.selectExpr("contact_id", "street", "zip AS street_zip")
+    suitable = with_profile_facts(suitable_contacts(tables.contacts, rules), tables.profiles)
     enriched = (
-        eligible_contacts(tables.contacts, tables.companies, rules)
-        .join(addresses, "contact_id")
+        with_employer(suitable.where("has_profile"), tables.companies)
+        .where(has_enough_revenue(rules))
         .select("zip", "hq_zip", "codes", "street", "street_zip")
     )
     people, book, reach, plan = in_parallel(
@@ -129,7 +130,7 @@ def market_penetration(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
         lambda: materialize(plan_requests(tables.branches, tables.targets, rules.budget)),
     )
     cohorts = (
-        with_address_hits(people, book, rules.address_threshold, "street_zip")
+        with_matchback_hits(people, book, rules)
         .groupBy("zip", "hq_zip", "codes", matchback_status().alias("status"))
         .count()
     )

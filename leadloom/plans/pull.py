@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip
+from leadloom.operators.addresses import AddressBook
 from leadloom.operators.intent import search_intent
 from leadloom.operators.profiles import callable_phone, enrich_contacts
 from leadloom.operators.quotas import INTENT, PULLS, REQUEST_KEY, TERRITORY, plan_requests
@@ -21,7 +22,13 @@ from leadloom.operators.search import (
 )
 from leadloom.operators.selection import best_per_company, exclude_companies, take_quota
 from leadloom.operators.titles import title_fits, with_target_title_score
-from leadloom.plans.screening import all_of, person_tests, with_matchback_hits, with_profile_facts
+from leadloom.plans.screening import (
+    all_of,
+    person_tests,
+    screening_book,
+    with_matchback_hits,
+    with_profile_facts,
+)
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
@@ -106,6 +113,11 @@ class LeadPull:
         """The full records of people, at most one each."""
         return self.tables.profiles
 
+    @cached_property
+    def book(self) -> AddressBook | None:
+        """The customer and prospect places to screen against, if any."""
+        return screening_book(self.tables, self.rules)
+
     @cached_property
     def found(self) -> DataFrame:
         """One row per request and person whom its search finds, before any further test."""
@@ -115,13 +127,18 @@ class LeadPull:
     @cached_property
     def candidates(self) -> DataFrame:
         """The same rows as :attr:`found`, with the facts that :attr:`tests` needs."""
-        tables, rules, contacts = self.tables, self.rules, self._directory()
+        tables, rules = self.tables, self.rules
+        if TERRITORY not in self._pulls:
+            # The directory must wait for the signals, which leaves time to prepare the book.
+            in_parallel(tables.spark, lambda: self.interested_companies, lambda: self.book)
+        contacts = self._directory()
 
         def screened_people() -> DataFrame:
             suitable = suitable_contacts(contacts, rules).select(*PERSON_COLUMNS)
             enriched = with_profile_facts(suitable, self.profiles, rules)
-            employed = with_employer(enriched, tables.companies).drop("company_name")
-            return with_matchback_hits(employed, tables, rules)
+            people = with_employer(enriched, tables.companies).drop("company_name")
+            stored, book = in_parallel(tables.spark, lambda: materialize(people), lambda: self.book)
+            return with_matchback_hits(stored, book, rules)
 
         def fitting_titles() -> DataFrame:
             suitable = contacts.where(is_suitable(rules))

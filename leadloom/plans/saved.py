@@ -52,10 +52,12 @@ class SavedResponsePull(LeadPull):
     @cached_property
     def candidates(self) -> DataFrame:
         tables, rules = self.tables, self.rules
-        found, profiles = in_parallel(tables.spark, lambda: self.found, lambda: self.profiles)
+        found, profiles, book = in_parallel(
+            tables.spark, lambda: self.found, lambda: self.profiles, lambda: self.book
+        )
         people, fits = in_parallel(
             tables.spark,
-            lambda: with_matchback_hits(with_profile_facts(found, profiles, rules), tables, rules),
+            lambda: with_matchback_hits(with_profile_facts(found, profiles, rules), book, rules),
             lambda: title_fits(found, tables.targets, rules.title_threshold),
         )
         return with_target_title_score(people.join(fits, "job_title", "left"), tables.targets)

@@ -12,8 +12,6 @@ from leadloom.operators.addresses import AddressBook
 from leadloom.operators.profiles import JURISDICTION_FLAGS, may_be_contacted
 from leadloom.operators.search import is_reachable
 from leadloom.rules import DEFAULT_RULES, Rules
-from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
 
@@ -31,16 +29,18 @@ def with_profile_facts(
     return people.join(narrow, "contact_id", "left")
 
 
+def screening_book(tables: Tables, rules: Rules = DEFAULT_RULES) -> AddressBook | None:
+    """The :func:`known_places`, or ``None`` without reading them if matchback is off."""
+    return known_places(tables, rules) if rules.matchback else None
+
+
 def with_matchback_hits(
-    people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
+    people: DataFrame, book: AddressBook | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store people with profile facts, and add their address hits unless matchback is off."""
-    if not rules.matchback:
-        return materialize(people)
-    stored, book = in_parallel(
-        tables.spark, lambda: materialize(people), lambda: known_places(tables, rules)
-    )
-    return matchback.with_address_hits(stored, book, rules.address_threshold, "street_zip")
+    """Add the hits in a :func:`screening_book` to people with profile facts, reading them twice."""
+    if book is None:
+        return people
+    return matchback.with_address_hits(people, book, rules.address_threshold, "street_zip")
 
 
 def person_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
