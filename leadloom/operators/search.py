@@ -72,6 +72,18 @@ def eligible_contacts(
     return people.where(has_enough_revenue(rules))
 
 
+def eligible_cohorts(
+    contacts: DataFrame, companies: DataFrame, by: Column | str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The eligible people as ``n_contacts`` per company and ``by``, with the employer's columns.
+
+    Counting comes before the join, which shrinks the largest companies most.
+    """
+    cohorts = suitable_contacts(contacts, rules).groupBy("company_id", by)
+    counted = cohorts.agg(F.count("*").alias("n_contacts"))
+    return counted.join(employers(companies).where(has_enough_revenue(rules)), "company_id")
+
+
 def route_to_requests(
     rows: DataFrame,
     requests: DataFrame,

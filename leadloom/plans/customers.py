@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators import matchback
 from leadloom.operators.addresses import PLACE, AddressBook, as_places
+from leadloom.operators.counting import count_linked_members
 from leadloom.operators.intent import qualifying_signals, summarize_interest
 from leadloom.operators.matchback import BILLING, CUSTOMER_KINDS, PROSPECT, SERVICE, is_hit
 from leadloom.operators.rows import distinct_keys
@@ -14,8 +15,6 @@ from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
-_KNOWN_PLACE = ["zip", "known_address"]
-
 
 def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each profile: which kinds of known place match it, and the first pass to remove it."""
@@ -55,19 +54,25 @@ def converted_prospects(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
     The verdict is reached once per spelling, so prospects and customers never multiply.
     """
     prospects, customers = matchback.prospect_places(tables.prospects), _customers(tables, rules)
-    matches = materialize(AddressBook(customers).matches(prospects, rules.address_threshold))
-    known = customers.distinct().withColumnRenamed("address", "known_address")
-    best_first = f"(-score, kind != '{SERVICE}', customer_id)"
-    verdicts = (
-        matches.join(known, _KNOWN_PLACE)
+    matches, tenants = _matches_and_tenants(AddressBook(customers), prospects, customers, rules)
+    firsts = tenants.groupBy("known_id").agg(F.expr("min((is_billed, customer_id)) AS first"))
+    best = (
+        matches.join(firsts, "known_id")
         .groupBy(*PLACE)
-        .agg(
-            F.expr(f"min_by((customer_id, kind AS matched_by, score), {best_first}) AS best"),
-            F.count_distinct("customer_id").alias("n_customers"),
+        .agg(F.expr("min_by(first, (-score, first)) AS first"), F.max("score").alias("score"))
+    )
+    verdicts = best.join(_customer_counts(matches, tenants, PLACE), PLACE)
+    return (
+        prospects.join(materialize(verdicts), PLACE)
+        .selectExpr(
+            "prospect_id",
+            "first.customer_id",
+            f"if(first.is_billed, '{BILLING}', '{SERVICE}') AS matched_by",
+            "score",
+            "n_customers",
         )
+        .distinct()
     )
-    converted = prospects.join(materialize(verdicts), PLACE)
-    return converted.select("prospect_id", "best.*", "n_customers").distinct()
 
 
 def customer_intent_alerts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,19 +87,13 @@ def customer_intent_alerts(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
         lambda: AddressBook(customers),
     )
     workplaces = workplaces.join(interest, "company_id", "left_semi")
-    matches = materialize(book.matches(workplaces, rules.address_threshold))
+    matches, tenants = _matches_and_tenants(book, workplaces, customers, rules)
     people = (
         workplaces.join(matches, PLACE, "left_semi")
         .groupBy("company_id")
         .agg(F.sum("count").alias("n_people"))
     )
-    matched = (
-        distinct_keys(workplaces.join(matches, PLACE), ["company_id", "known_id"])
-        .join(_tenants(customers, matches), "known_id")
-        .transform(distinct_keys, ["company_id", "customer_id", "n_alike"])
-        .groupBy("company_id")
-        .agg(F.sum("n_alike").alias("n_customers"))
-    )
+    matched = _customer_counts(workplaces.join(matches, PLACE), tenants, ["company_id"])
     return interest.join(people, "company_id").join(matched, "company_id")
 
 
@@ -111,19 +110,25 @@ def _customers(tables: Tables, rules: Rules) -> DataFrame:
     return matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules))
 
 
-def _tenants(customers: DataFrame, matches: DataFrame) -> DataFrame:
-    """The customers at each matched ``known_id``, of whom one stands for ``n_alike``.
+def _matches_and_tenants(
+    book: AddressBook, places: DataFrame, customers: DataFrame, rules: Rules
+) -> list[DataFrame]:
+    """The places' matches in the customers' book, and the customers at each ``known_id``.
 
-    Customers with the same one or two spellings match the same companies. Merging them keeps an
-    address shared by many customers and many companies from yielding all their pairs.
+    ``is_billed`` is true for a customer who is only billed there, not served.
     """
-    matched = materialize(matches.selectExpr("zip", "known_address address", "known_id").distinct())
-    tenancies = distinct_keys(customers.join(matched, PLACE), ["customer_id", "known_id"])
-    likeness = "(min(known_id), max(known_id), if(count(*) > 2, customer_id, NULL)) AS likeness"
-    delegates = (
-        tenancies.groupBy("customer_id")
-        .agg(F.expr(likeness))
-        .groupBy("likeness")
-        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("n_alike"))
+    tenants = (
+        customers.join(book.spellings, PLACE)
+        .groupBy(F.col("id").alias("known_id"), "customer_id")
+        .agg(F.bool_and(F.col("kind") != SERVICE).alias("is_billed"))
     )
-    return tenancies.join(delegates, "customer_id")
+    return in_parallel(
+        places.sparkSession,
+        lambda: materialize(book.matches(places, rules.address_threshold)),
+        lambda: materialize(tenants),
+    )
+
+
+def _customer_counts(matches: DataFrame, tenants: DataFrame, keys: list[str]) -> DataFrame:
+    counts = count_linked_members(matches, tenants, keys, "known_id", "customer_id")
+    return counts.withColumnRenamed("n_members", "n_customers")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.text import clean_zip
 from leadloom.operators.matchback import matchback_status
 from leadloom.operators.quotas import REQUEST_KEY, plan_requests
 from leadloom.operators.radius import (
@@ -16,6 +17,7 @@ from leadloom.operators.radius import (
 from leadloom.operators.rows import distinct_keys
 from leadloom.operators.search import (
     distinct_contacts,
+    eligible_cohorts,
     eligible_contacts,
     employers,
     has_enough_revenue,
@@ -51,8 +53,9 @@ def contacts_within_radius(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
 
 def assign_nearest_branch(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each eligible person with the nearest of the ``n_branches`` that reach them, if any."""
+    people = eligible_contacts(tables.contacts, tables.companies, rules)
     return (
-        _eligible_with_branches(tables, rules)
+        with_nearby_branches(people, _reach(tables, rules))
         .withColumn("nearest", nearest_in_reach())
         .selectExpr(
             "contact_id",
@@ -70,9 +73,9 @@ def territory_overlap(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
     sets, whose number depends on the map and not on the directory.
     """
     audiences = materialize(
-        _eligible_with_branches(tables, rules)
+        _workplaces(tables, rules)
         .groupBy(F.sort_array("branch_ids").alias("branch_ids"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n_contacts").alias("n"))
     )
     members = audiences.select("*", F.posexplode("branch_ids").alias("at", "branch_a"))
     later_branches = F.expr("slice(branch_ids, at + 2, size(branch_ids))")
@@ -91,11 +94,11 @@ def territory_overlap(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
 def uncovered_markets(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ZIPs with eligible people whom no branch reaches, each with its nearest branch."""
     gaps = (
-        _eligible_with_branches(tables, rules)
+        _workplaces(tables, rules)
         .where("size(branch_ids) = 0")
         .join(tables.zip_centroids, "zip", "left_semi")
         .groupBy("zip")
-        .agg(F.count("*").alias("n_contacts"), F.count_distinct("company_id").alias("n_companies"))
+        .agg(F.sum("n_contacts").alias("n_contacts"), F.count("*").alias("n_companies"))
     )
     return with_nearest_branch(gaps, tables.branches, tables.zip_centroids)
 
@@ -180,6 +183,8 @@ def _reach(tables: Tables, rules: Rules) -> DataFrame:
     return branch_reach(tables.branches, tables.zip_centroids, rules.radius_miles)
 
 
-def _eligible_with_branches(tables: Tables, rules: Rules) -> DataFrame:
-    people = eligible_contacts(tables.contacts, tables.companies, rules)
-    return with_nearby_branches(people, _reach(tables, rules))
+def _workplaces(tables: Tables, rules: Rules) -> DataFrame:
+    """The eligible people counted per company and ``zip``, with the branches that reach them."""
+    zip_code = clean_zip("zip").alias("zip")
+    cohorts = eligible_cohorts(tables.contacts, tables.companies, zip_code, rules)
+    return with_nearby_branches(cohorts, _reach(tables, rules))

@@ -12,7 +12,7 @@ from leadloom.operators.matchback import PROSPECT
 from leadloom.operators.radius import PERSON_OR_HQ, branch_reach, miles_to_branch, within_radius
 from leadloom.operators.ranking import top_per_group
 from leadloom.operators.rows import union_batches
-from leadloom.operators.search import distinct_contacts, eligible_contacts
+from leadloom.operators.search import distinct_contacts, eligible_cohorts, eligible_contacts
 from leadloom.operators.titles import title_fits, with_target_title_score
 from leadloom.plans.screening import known_places
 from leadloom.rules import DEFAULT_RULES, Rules
@@ -33,7 +33,9 @@ def title_threshold_sweep(
     tables: Tables, rules: Rules = DEFAULT_RULES, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
     """For each target with wanted titles and each threshold: the people and companies that pass."""
-    pools = _scored_pools(tables, rules, min(thresholds), "company_id")
+    cohorts = eligible_cohorts(tables.contacts, tables.companies, "job_title", rules)
+    cohorts = cohorts.select("company_id", "codes", "job_title", "n_contacts")
+    pools = _scored_pools(cohorts, tables.targets, min(thresholds))
     # Both counts are first reduced to one row per target and score.
     people = pools.groupBy("target_id", "title_score").agg(F.sum("n_contacts").alias("n_contacts"))
     companies = (
@@ -59,8 +61,13 @@ def near_miss_titles(
     tables: Tables, rules: Rules = DEFAULT_RULES, lowest_score: int = 60, top: int = 20
 ) -> DataFrame:
     """For each target, the commonest job titles that score just below the title threshold."""
+    cohorts = (
+        eligible_cohorts(tables.contacts, tables.companies, "job_title", rules)
+        .groupBy("codes", "job_title")
+        .agg(F.sum("n_contacts").alias("n_contacts"))
+    )
     misses = (
-        _scored_pools(tables, rules, lowest_score)
+        _scored_pools(cohorts, tables.targets, lowest_score)
         .where(F.col("title_score") < rules.title_threshold)
         .groupBy("target_id", "job_title", "title_score")
         .agg(F.sum("n_contacts").alias("n_contacts"))
@@ -157,12 +164,9 @@ def approx_frequent_titles(contacts: DataFrame, min_share: float = 0.0075) -> Da
     )
 
 
-def _scored_pools(tables: Tables, rules: Rules, lowest_score: int, *keys: str) -> DataFrame:
-    """Each target's eligible people whose title reaches the score, counted by title and keys."""
-    people = eligible_contacts(tables.contacts, tables.companies, rules)
-    cohorts = materialize(
-        people.groupBy(*keys, "codes", "job_title").agg(F.count("*").alias("n_contacts"))
-    )
-    titled = cohorts.join(title_fits(cohorts, tables.targets, lowest_score), "job_title")
-    pools = with_target_title_score(in_industries(titled, tables.targets), tables.targets)
+def _scored_pools(cohorts: DataFrame, targets: DataFrame, lowest_score: int) -> DataFrame:
+    """Repeat each cohort for the targets that accept its industry and nearly want its title."""
+    cohorts = materialize(cohorts)
+    titled = cohorts.join(title_fits(cohorts, targets, lowest_score), "job_title")
+    pools = with_target_title_score(in_industries(titled, targets), targets)
     return pools.where("title_score IS NOT NULL")
