@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Results must not depend on the session's zone, not even one with a half-hour offset.
         "spark.sql.session.timeZone": "Asia/Kolkata",
