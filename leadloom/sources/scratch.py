@@ -31,6 +31,14 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind tables that are already stored.
+
+    Spark drops a shuffle when its plan is garbage collected, which may otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path for a new folder that every executor can reach."""
     folder = f"{_shared_folder(spark)}/leadloom/{uuid.uuid4().hex}"
