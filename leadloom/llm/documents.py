@@ -1,5 +1,7 @@
 """Working on narrow rows that stand for documents, and bringing the results back to the texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ MISSING_ID = 2**63 - 1
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_READ_BY_OPERATORS = ("doc_id", "text", "lang", "source")
+
 
 def document_key(*more: str) -> Column:
     """A never-null struct that tells documents apart and sorts them by ``id``, null ids last.
@@ -41,6 +45,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` picks, with just the columns of ``docs``, none of them replaced."""
+    names = [
+        name if name.lower() in _READ_BY_OPERATORS else f"carried_{number}"
+        for number, name in enumerate(docs.columns)
+    ]
+    return choose(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def spare_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -76,7 +76,7 @@ def drawn_documents(mixed: DataFrame) -> DataFrame:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Hand out the weights of ``cycle`` again and again, to the sources by code point, null last."""
+    """Deal the weights of ``cycle``, over and over, to the sources by code point, null last."""
     sources = docs.select("source").distinct()
     ranked = totals_before(sources, [], [F.asc_nulls_last("source")], {"rank": F.lit(1)})
     weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") % len(cycle)).cast("int")]
