@@ -36,6 +36,8 @@ def release_shuffle_files(spark: SparkSession) -> None:
 
     Spark drops a shuffle when its plan is garbage collected, which may otherwise take half an hour.
     """
+    # Listeners hold on to the latest plan until the next one comes.
+    spark.range(1).collect()
     spark._jvm.System.gc()
 
 
