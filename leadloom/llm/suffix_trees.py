@@ -12,15 +12,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.batches import descend, split_words
 from leadloom.llm.documents import MISSING_ID, broadcast_if_small
-from leadloom.sources.scratch import materialize
+from leadloom.operators.rows import union_batches
+from leadloom.sources.scratch import materialize, release_shuffle_files
 
 GROUP_SUFFIXES = 50_000
 
+# Suffixes take many times the room of their text, so the groups are shuffled a share at a time.
+_PASSES = 2
+
 
 def later_occurrences(
     passages: DataFrame, depth: int, group_suffixes: int = GROUP_SUFFIXES
@@ -31,54 +35,56 @@ def later_occurrences(
     by single spaces. A task's group has ``group_suffixes`` suffixes on average, and no subtree has
     more than half of that.
     """
-    limit = max(group_suffixes // 2, 1)
-    n_suffixes = passages.agg(F.sum(F.size(F.split("passage", " ")) - depth + 1)).first()[0] or 1
-    words = F.col("words")
-    suffixes = (
-        passages.select("passage_id", "first_id", F.split("passage", " ").alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words) - depth)))
-        .withColumn("suffix", F.array_join(F.slice(words, F.col("start") + 1, depth), " "))
-        .drop("words")
-    )
-
-    # Each suffix learns the length of its subtree's prefix. It stays null while that is crowded.
-    placed = suffixes.withColumn("length", F.lit(None).cast("int"))
-    for length in _prefix_lengths(depth):
-        placed = placed.drop("origin").withColumn("prefix", _prefix(F.lit(length)))
-        crowded = materialize(
-            placed.where("length IS NULL")
-            .groupBy("prefix")
-            .agg(F.count("*").alias("n"), F.min("first_id").alias("origin"))
-            .where(F.col("n") > limit)
-            .drop("n")
-        )
-        fitting = F.coalesce("length", F.when(F.col("origin").isNull(), length))
-        placed = placed.join(broadcast_if_small(crowded), "prefix", "left")
-        placed = placed.withColumn("length", fitting)
-        if crowded.isEmpty():
-            break
+    split = passages.select("passage_id", "first_id", F.split("passage", " ").alias("words"))
+    n_suffixes = split.agg(F.sum(F.size("words") - depth + 1)).first()[0] or 1
+    suffixes = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
+    suffixes = suffixes.withColumn("words", F.slice("words", F.col("start") + 1, depth))
 
     # A prefix that is crowded at full depth is itself a deep node, whose origin the count has
     # found. Its leaves are scattered over all groups.
-    subtree = F.when(F.col("length").isNull(), F.xxhash64("passage_id", "start")).otherwise(
-        F.xxhash64(_prefix(F.col("length")))
-    )
-    group = F.pmod(subtree, F.lit(math.ceil(n_suffixes / group_suffixes))).alias("group")
-    origin = F.coalesce("origin", "first_id").alias("origin")
-    return (
-        placed.select(group, "passage_id", "start", "first_id", origin, "suffix")
-        .groupBy("group")
-        .applyInArrow(lambda rows: _later_leaves(depth, rows), "passage_id bigint, start int")
-        .withColumn("end", F.col("start") + depth)
+    scattered = F.xxhash64("passage_id", "start")
+    subtree = F.when(F.col("origin").isNull(), F.xxhash64("prefix")).otherwise(scattered)
+    grouped = _with_prefixes(suffixes, depth, max(group_suffixes // 2, 1)).select(
+        F.pmod(subtree, F.lit(math.ceil(n_suffixes / group_suffixes))).alias("group"),
+        "passage_id",
+        "start",
+        "first_id",
+        F.coalesce("origin", "first_id").alias("origin"),
+        F.concat_ws(" ", "words").alias("suffix"),
     )
+    found = []
+    for turn in range(_PASSES):
+        groups = grouped.where(F.col("group") % _PASSES == turn).groupBy("group")
+        later = groups.applyInArrow(
+            lambda group: _later_leaves(depth, group), "passage_id bigint, start int"
+        )
+        found.append(materialize(later))
+        release_shuffle_files(passages.sparkSession)
+    return union_batches(*found).withColumn("end", F.col("start") + depth)
 
 
-def _prefix_lengths(depth: int) -> list[int]:
-    return sorted({min(1 << doubling, depth) for doubling in range(depth.bit_length() + 1)})
-
+def _with_prefixes(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
+    """Add each suffix's ``prefix``, doubled in length until at most ``limit`` suffixes have it.
 
-def _prefix(length: Column) -> Column:
-    return F.call_function("substring_index", F.col("suffix"), F.lit(" "), length)
+    Where even all ``depth`` words are more common than that, ``origin`` is the smallest
+    ``first_id`` that has them. Elsewhere it is null.
+    """
+    pending = suffixes
+    placed = suffixes.withColumns({"prefix": F.lit(""), "origin": F.col("first_id")})
+    for length in sorted({min(1 << n, depth) for n in range(depth.bit_length() + 1)}):
+        prefix = F.concat_ws(" ", F.slice("words", 1, length))
+        pending = pending.withColumn("prefix", prefix)
+        counts = pending.groupBy("prefix").agg(F.expr("count(*) n"), F.expr("min(first_id) origin"))
+        crowded = broadcast_if_small(materialize(counts.where(F.col("n") > limit).drop("n")))
+        pending = pending.join(crowded, "prefix", "left_semi")
+        placed = (
+            placed.withColumn("prefix", F.nvl2("origin", prefix, "prefix"))
+            .drop("origin")
+            .join(crowded, "prefix", "left")
+        )
+        if crowded.isEmpty():
+            break
+    return placed
 
 
 def _later_leaves(depth: int, group: pa.Table) -> pa.Table:
