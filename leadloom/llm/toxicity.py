@@ -134,7 +134,10 @@ def fit_severity_model(
 
 
 def _telling_terms(examples: DataFrame, clean_grade: int, flagged_share: float) -> DataFrame:
-    """The terms that flagged and clean examples use at different rates, best first."""
+    """The terms that flagged examples use more than clean ones, best first.
+
+    Terms that speak for a clean text are left out, so that no boilerplate can excuse abuse.
+    """
 
     def surprise(seen: Column, share: float) -> Column:
         return F.zeroifnull(2 * seen * F.log(seen / (share * F.count("*"))))
@@ -145,7 +148,7 @@ def _telling_terms(examples: DataFrame, clean_grade: int, flagged_share: float)
     return (
         examples.select("grade", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
-        .agg((of_flagged + of_clean).alias("evidence"))
+        .agg(F.when(of_flagged > 0, of_flagged + of_clean).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
     )
