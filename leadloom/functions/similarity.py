@@ -71,8 +71,10 @@ def _split_words(left: pa.Array, right: pa.Array) -> tuple[pa.Array, pa.Array, p
 def _common_subsequence_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The bit-vector method of Crochemore et al. (2001), for all pairs of a batch at once.
 
-    Every character of the left text owns a bit, and the cleared bits count the subsequence.
+    Every character of the shorter text owns a bit, and the cleared bits count the subsequence.
     """
+    swapped = pa.array(_lengths(left) > _lengths(right))
+    left, right = pc.if_else(swapped, right, left), pc.if_else(swapped, left, right)
     fits = _lengths(left) <= _WORD_BITS
     masks = np.zeros((_ASCII_CODES, len(left)), np.uint64)
     for position, (rows, codes) in enumerate(_by_position(left, np.flatnonzero(fits))):

@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import match_key, words
 from leadloom.operators.columns import with_industry_keyword
-from leadloom.operators.rows import distinct_keys
+from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
+from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 
 CLOSE_NAME_SCORE = 90
 
-# The name's letters with at most one deleted, which catches a typo or a misplaced space, and its
-# words with at most one left out, which catches an added, dropped or exchanged word.
-_NARROW_SIGNATURES = """concat(
-    transform(sequence(0, length(letters)),
-              at -> xxhash64(concat(left(letters, at), substr(letters, at + 2)))),
-    transform(array_append(words, ''), word -> xxhash64(array_remove(words, word)))
-)"""
+TILE_SIZE = 64
 
-# All words but one, together with the first or the last three letters of that one.
-_WIDE_SIGNATURES = """flatten(transform(words, word -> array(
-    xxhash64(array_remove(words, word), '<', left(word, 3)),
-    xxhash64(array_remove(words, word), '>', right(word, 3))
-)))"""
+# The name's letters with at most one deleted, which catches a typo or a misplaced space.
+_TYPO_SIGNATURES = """transform(sequence(0, length(letters)),
+    at -> xxhash64(concat(left(letters, at), substr(letters, at + 2))))"""
+
+# Every word and every two words of a name. Any part of the name has its rarest among them.
+_WORD_PAIRS = """flatten(transform(words, (word, at) ->
+    transform(slice(words, at + 1, size(words)), other -> array_distinct(array(word, other)))))"""
+
+# MinHash: the five lowest letter pairs, in each of 48 orders. Names a few typos apart share one.
+_LETTER_PAIRS = """array_distinct(flatten(transform(words, word ->
+    transform(sequence(1, length(word) + 1), at -> hash(substr(' ' || word || ' ', at, 2))))))"""
+_SKETCH_SIGNATURES = """transform(sequence(1, 48), band ->
+    xxhash64(slice(sort_array(transform(grams, gram -> xxhash64(gram, band))), 1, 5)))"""
 
 
 def active_companies(companies: DataFrame, country: str = DEFAULT_RULES.country) -> DataFrame:
@@ -77,47 +80,77 @@ def suggest_companies(
 ) -> DataFrame:
     """Keep the rows whose ``company_name`` is close to an active company's, with id and ``score``.
 
-    Only names that share a signature are compared, so a close name can be missed, but every
-    score is exact. Narrow signatures settle most names, and only the rest try the wider ones.
+    Names that share a signature are compared, so a close name can be missed, but every score is
+    exact. Single typos and added or dropped words settle most names. The rest are sought by
+    sketches of their letters. No candidate is left out while a name still lacks a suggestion.
     """
-    known = active_companies(companies, country).select("company_name", "company_id")
-    asked = materialize(distinct_keys(names, ["company_name"]))
-
-    # Under a narrow signature, the shortest name has the least left to differ in, and stands for
-    # all the others. Even a signature such as "group inc" thus has a single partner.
-    asked_narrowly = materialize(_signed(asked, _NARROW_SIGNATURES))
-    shortest = (
-        _signed(known, _NARROW_SIGNATURES)
-        .join(asked_narrowly, "signature", "left_semi")
-        .groupBy("signature")
-        .agg(F.expr("min((length(company_name), company_id, company_name)) AS first"))
-        .select("signature", "first.company_id", "first.company_name")
+    namesakes = active_companies(companies, country).groupBy("company_name")
+    known, asked = in_parallel(
+        names.sparkSession,
+        lambda: _with_words(namesakes.agg(F.min("company_id").alias("company_id"))),
+        lambda: _with_words(distinct_keys(names, ["company_name"])),
     )
-    settled = materialize(_closest(asked_narrowly, shortest, threshold))
-
-    unsettled = asked.join(settled, "company_name", "left_anti")
-    first_namesakes = known.groupBy("company_name").agg(F.min("company_id").alias("company_id"))
-    rest = _closest(
-        materialize(_signed(unsettled, _WIDE_SIGNATURES)),
-        _signed(first_namesakes, _WIDE_SIGNATURES),
-        threshold,
-    )
-    suggestions = settled.unionByName(rest)
-    return names.join(suggestions, "company_name").select(*names.columns, "company_id", "score")
+    counts = materialize(known.select(F.explode("words").alias("word")).groupBy("word").count())
 
+    def spelled(side: DataFrame, role: str, other_role: str) -> DataFrame:
+        as_part = f"array_compact(array(nvl2(rarest, xxhash64('{role}', rarest), NULL)))"
+        as_whole = f"transform({_WORD_PAIRS}, pair -> xxhash64('{other_role}', pair))"
+        signatures = f"concat({_TYPO_SIGNATURES}, {as_part}, {as_whole})"
+        return _signed(_with_rarest_words(side, counts), signatures)
 
-def _signed(names: DataFrame, signatures: str) -> DataFrame:
+    def sketched(side: DataFrame) -> DataFrame:
+        return _signed(side.withColumn("grams", F.expr(_LETTER_PAIRS)), _SKETCH_SIGNATURES)
+
+    found = _search(spelled(asked, "asked", "known"), spelled(known, "known", "asked"), threshold)
+    unsettled = asked.join(found, "company_name", "left_anti")
+    found = found.unionByName(_search(sketched(unsettled), sketched(known), threshold))
+    return names.join(found, "company_name").select(*names.columns, "company_id", "score")
+
+
+def _with_words(names: DataFrame) -> DataFrame:
     letters = F.lower(F.regexp_replace("company_name", r"\W+", ""))
-    return (
-        names.where(F.col("company_name").rlike(r"\w"))
-        .withColumns({"words": words("company_name"), "letters": letters})
-        .select(*names.columns, F.expr(f"explode(array_distinct({signatures})) AS signature"))
+    worded = names.where(F.col("company_name").rlike(r"\w"))
+    return materialize(worded.withColumns({"words": words("company_name"), "letters": letters}))
+
+
+def _with_rarest_words(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the two ``rarest`` known words; null if too little is known to be part of a name."""
+    rarest = """if(4 * sum(length(word)) FILTER (WHERE count > 0) >= 3 * sum(length(word)),
+        sort_array(slice(sort_array(collect_list((count, word)) FILTER (WHERE count > 0)).word,
+                         1, 2)), NULL) AS rarest"""
+    counted = names.withColumn("word", F.explode("words")).join(counts, "word", "left")
+    return counted.groupBy(*names.columns).agg(F.expr(rarest))
+
+
+def _signed(names: DataFrame, signatures: str) -> DataFrame:
+    signed = names.withColumn("signature", F.expr(f"explode(array_distinct({signatures}))"))
+    return signed.drop("words", "letters", "rarest", "grams")
+
+
+def _search(asked: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
+    """A close company for each asked name that shares a signature with one.
+
+    A common signature's companies are cut into tiles. Only the names that the first tiles leave
+    unsettled visit the others, spread over all tasks.
+    """
+    asked = materialize(asked)
+    known = materialize(known.join(asked, "signature", "left_semi"))
+    sizes = known.groupBy("signature").agg(F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles"))
+    sizes = materialize(sizes)
+    tiles = known.join(sizes, "signature").selectExpr(
+        "signature", "pmod(hash(company_id), n_tiles) tile", "company_id", "company_name known_name"
     )
+    visits = asked.join(sizes, "signature")
+    first = _closest(visits.join(tiles.where("tile = 0"), "signature"), threshold)
+    pending = visits.where("n_tiles > 1").join(first, "company_name", "left_anti")
+    pending = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
+    later = spread(pending, "signature", "tile").join(tiles, ["signature", "tile"])
+    return first.unionByName(_closest(later, threshold))
 
 
-def _closest(asked: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
-    return (
-        asked.join(known.withColumnRenamed("company_name", "known_name"), "signature")
+def _closest(pairs: DataFrame, threshold: int) -> DataFrame:
+    return materialize(
+        distinct_keys(pairs, ["company_name", "known_name", "company_id"])
         .withColumn("score", token_set_score("company_name", "known_name"))
         .where(F.col("score") >= threshold)
         .groupBy("company_name")

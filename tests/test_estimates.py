@@ -1,6 +1,7 @@
 """Approximate results stay close to the exact ones."""
 
 import math
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -87,3 +88,45 @@ def test_each_kind_of_misspelling_is_recognized(table):
     close = [text for text in misspelt if plain.score(text, name) >= 90]
     assert len(close) >= 5
     assert suggested == sorted((text, 2, plain.score(text, name)) for text in close)
+
+
+def suggestions(table, names, asked):
+    rows = (dict(company_id=n, company_name=name, country="US") for n, name in enumerate(names))
+    lookups = table("company_lookups", *(dict(company_name=text) for text in asked))
+    found = suggest_companies(lookups, table("companies", *rows)).collect()
+    assert all(row.score == plain.score(row.company_name, names[row.company_id]) for row in found)
+    return {row.company_name for row in found if row.score >= 90}
+
+
+def test_an_unrelated_namesake_hides_no_close_company(table):
+    # The companies and their misspellings are made up for the test.
+    names = ["Acme Dairy Pharmaceuticals", "Acme Dairy Trucking"]
+    asked = {
+        "Acme Dairy Farmaceutical",
+        "Harlowe Brightfield",
+        "Harlowe Brightfield Kitchens",
+        "Harlow Brightfeld Kitchens Group Inc",
+        "Harlow Brightfield Kitchens Group",
+        "The Old Acme Dairy Trucking Company of Springfield",
+    }
+    assert suggestions(table, [*names, "Harlowe Brightfield Kitchens Group Inc"], asked) == asked
+
+
+def test_two_typos_or_two_dropped_words_are_found_among_names_that_share_words(table):
+    dice = random.Random(1)
+    pool = ["".join(dice.choices("abcdefghiklmnoprstu", k=dice.randint(5, 9))) for _ in range(40)]
+    names = [" ".join([*dice.sample(pool, 3), "Group", "Inc"]) for _ in range(3_000)]
+
+    def mistyped(name):
+        for at in dice.sample(range(len(name) - 2), 2):
+            name = name[:at] + dice.choice(["", "x", name[at] + "y"]) + name[at + 1 :]
+        return name
+
+    typos = {mistyped(name) for name in names[:200]}
+    parts = {" ".join(dice.sample(name.split(), 3)) for name in names[200:300]}
+    found = suggestions(table, names, typos | parts)
+    known = pa.array(names)
+    scores = {text: score_batch(pa.repeat(text, len(names)), known) for text in typos}
+    close = {text for text in typos if scores[text].to_numpy().max() >= 90}
+    assert parts <= found
+    assert len(found & close) >= 0.9 * len(close) > 100
