@@ -1,93 +1,96 @@
-"""Where new branches should go: k-means over the places of companies."""
+"""Where new branches should go: weighted k-means over the places of companies."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import json
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from leadloom.operators.rows import spread
 from leadloom.sources.scratch import materialize
 
-_MAX_STEPS = 300
-_SOLUTION_SCHEMA = (
-    "start int, cost double, lat double, lon double, site_id int, site_lat double, site_lon double"
-)
+Sites = list[tuple[float, float]]
+
+# A start has converged once moving its sites would save less than this share of its cost.
+_TOLERANCE = 1e-3
 
 
-def propose_branch_sites(companies: DataFrame, n_sites: int = 10, starts: int = 8) -> DataFrame:
+def propose_branch_sites(companies: DataFrame, n_sites: int = 10, starts: int = 4) -> DataFrame:
     """Add the nearest of ``n_sites`` proposed sites to companies placed at ZIP centroids.
 
-    Sites minimize the squared distance in degrees. Spark first reduces the companies to one
-    weighted point per centroid, so a task clusters no more points than there are ZIP codes. The
-    ``starts`` run in parallel from different seeds, and the cheapest solution wins.
+    Sites minimize the squared distance in degrees, and are numbered from the west. Each step of
+    Lloyd's algorithm is one aggregation that serves all ``starts``, and only the sites are
+    collected. The first start is the obvious plan of equally wide bands of longitude, which the
+    result is therefore sure to match. The cheapest solution wins.
     """
     companies = materialize(companies)
-    points = companies.groupBy("lat", "lon").agg(F.count("*").alias("weight"))
-    attempts = points.withColumn("start", F.explode(F.lit(list(range(starts)))))
-
-    def solve(attempt: pd.DataFrame) -> pd.DataFrame:
-        return _cluster(attempt, n_sites)
-
-    solutions = materialize(
-        spread(attempts, "start").groupBy("start").applyInPandas(solve, _SOLUTION_SCHEMA)
-    )
-    cheapest = solutions.agg(F.expr("min_by(start, (cost, start))")).scalar()
-    placed = companies.join(solutions.where(F.col("start") == cheapest), ["lat", "lon"])
-    return placed.select(*companies.columns, "site_id", "site_lat", "site_lon")
-
-
-def _cluster(attempt: pd.DataFrame, n_sites: int) -> pd.DataFrame:
-    """Lloyd's algorithm, until no point changes its site. Sites are numbered from the west."""
-    attempt = attempt.sort_values(["lat", "lon"])
-    points, weights = attempt[["lat", "lon"]].to_numpy(), attempt["weight"].to_numpy(float)
-    n_sites = min(n_sites, len(points))
-    start = int(attempt["start"].iloc[0])
-    groups = _seeded_groups(points, weights, n_sites, start) if start else _bands(points, n_sites)
-    for _ in range(_MAX_STEPS):
-        sites = _centres(points, weights, groups, n_sites)
-        distances = _squared_distances(points, sites)
-        previous, groups = groups, distances.argmin(axis=1)
-        if (groups == previous).all():
-            break
-    numbers = sites[:, 1].argsort().argsort() + 1
-    return attempt.drop(columns="weight").assign(
-        cost=weights @ distances.min(axis=1),
-        site_id=numbers[groups],
-        site_lat=sites[groups, 0],
-        site_lon=sites[groups, 1],
+    points = materialize(companies.groupBy("lat", "lon").agg(F.count("*").alias("weight")))
+    n_points, west, east = points.agg(F.count("*"), F.min("lon"), F.max("lon")).first()
+    sites: Sites = []
+    if n_points:
+        across = (F.col("lon") - west) / (east - west or 1)
+        band = F.least(F.floor(n_sites * across), F.lit(n_sites - 1))
+        bands = sorted(tuple(row.centre) for row in points.groupBy(band).agg(_centre()).collect())
+        sites = _fit(points, [bands, *[bands[:1]] * (starts - 1)], min(n_sites, n_points))
+    from_the_west = _as_column([sorted(sites, key=lambda site: site[::-1])])[0]
+    placed = companies.withColumn("sites", from_the_west).withColumn("site", _nearest().site)
+    return placed.selectExpr(
+        *companies.columns, "site + 1 site_id", "sites[site][0] site_lat", "sites[site][1] site_lon"
     )
 
 
-def _bands(points: np.ndarray, n_sites: int) -> np.ndarray:
-    """Equally wide bands of longitude: the obvious plan, which the result is then sure to match."""
-    lon = points[:, 1]
-    return np.digitize(lon, np.linspace(lon.min(), lon.max(), n_sites + 1)[1:-1])
+def _fit(points: DataFrame, starts: list[Sites], n_sites: int) -> Sites:
+    """Move each start's sites to their means until it converges, and give the cheapest.
 
+    A start that lacks sites gains one a step, at a point drawn by weight times squared distance,
+    as in k-means++ (Arthur and Vassilvitskii, 2007).
+    """
+    solutions = []
+    while any(starts):
+        for start, served in _serve(points, starts).items():
+            sites, cost = starts[start], sum(row.cost for row in served)
+            saving = sum(row.mass * math.dist(row.centre, sites[row.site]) ** 2 for row in served)
+            starts[start] = [tuple(row.centre) for row in served]
+            if len(served) < n_sites:
+                starts[start].append(max(row.drawn for row in served)[1:])
+            elif saving <= _TOLERANCE * cost:
+                solutions.append((cost, sites))
+                starts[start] = []
+    return min(solutions)[1]
+
+
+def _serve(points: DataFrame, starts: list[Sites]) -> dict[int, list[Row]]:
+    """For each start, a summary of the points that are nearest to each of its sites."""
+    luck = "-ln((pmod(xxhash64(lat, lon, start, size(sites)), 1000000) + 0.5D) / 1000000)"
+    summaries = (
+        points.select("*", F.posexplode(_as_column(starts)).alias("start", "sites"))
+        .where("size(sites) > 0")
+        .select("*", F.inline(F.array(_nearest())))
+        .groupBy("start", "site")
+        .agg(
+            _centre(),
+            F.expr("sum(weight) AS mass"),
+            F.expr("sum(weight * distance) AS cost"),
+            F.expr(f"max((weight * distance / {luck}, lat, lon)) AS drawn"),
+        )
+    )
+    served = defaultdict(list)
+    for row in sorted(summaries.collect()):
+        served[row.start].append(row)
+    return served
 
-def _seeded_groups(points: np.ndarray, weights: np.ndarray, n_sites: int, seed: int) -> np.ndarray:
-    """The k-means++ start (Arthur and Vassilvitskii, 2007)."""
-    random = np.random.default_rng(seed)
-    chosen, odds = [], weights
-    for _ in range(n_sites):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        distances = _squared_distances(points, points[chosen])
-        odds = weights * distances.min(axis=1)
-    return distances.argmin(axis=1)
+
+def _nearest() -> Column:
+    return F.expr(
+        "array_min(transform(sites, (at, site) ->"
+        " (pow(lat - at[0], 2) + pow(lon - at[1], 2) AS distance, site AS site)))"
+    )
 
 
-def _centres(
-    points: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_sites: int
-) -> np.ndarray:
-    """Each group's weighted mean. A site without points moves to the worst-served point."""
-    mass = np.bincount(groups, weights, n_sites)
-    sites = np.column_stack([np.bincount(groups, weights * axis, n_sites) for axis in points.T])
-    placed = mass > 0
-    sites[placed] /= mass[placed, None]
-    for site in np.flatnonzero(~placed):
-        sites[site] = points[_squared_distances(points, sites[placed]).min(axis=1).argmax()]
-        placed[site] = True
-    return sites
+def _centre() -> Column:
+    means = (f"round(sum(weight * {axis}) / sum(weight), 10)" for axis in ("lat", "lon"))
+    return F.expr(f"array({', '.join(means)}) AS centre")
 
 
-def _squared_distances(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    return (points[:, [0]] - sites[:, 0]) ** 2 + (points[:, [1]] - sites[:, 1]) ** 2
+def _as_column(starts: list[Sites]) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")

@@ -1,18 +1,13 @@
 """Sharing budget and companies among requests that compete for them."""
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.operators.ranking import Order, top_per_group
-from leadloom.operators.rows import union_batches
 from leadloom.sources.scratch import materialize
 
-MAX_SWEEP_OFFERS = 2_000_000
+_PASSES_PER_TABLE = 4
 
 
 def reallocate_unused_quota(requests: DataFrame, budget: int) -> DataFrame:
@@ -37,59 +32,43 @@ def reallocate_unused_quota(requests: DataFrame, budget: int) -> DataFrame:
     return dealt.withColumn("granted", F.expr("granted + coalesce(extra, 0)")).drop("extra")
 
 
-def allocate_exclusively(
-    offers: DataFrame, requests: DataFrame, max_sweep_offers: int = MAX_SWEEP_OFFERS
-) -> DataFrame:
+def allocate_exclusively(offers: DataFrame, requests: DataFrame) -> DataFrame:
     """Accept offers, best title first, so that no company goes twice and no quota is exceeded.
 
     An offer is a request's best person at one company. A request loses no more companies than
     the others' quotas can take, so it never looks further down its offers than the sum of all
-    quotas. That cuts the pool to a size that depends on the budget, not on the directory.
-    Parallel passes shrink it further until it is small enough for one ordered sweep.
+    quotas. That bounds a request's offers by the budget, and a company has one per request.
+    Parallel passes then settle them, with the outcome of taking them one by one.
     """
     (total_quota,) = requests.agg(F.zeroifnull(F.sum("quota"))).first()
     within_reach = top_per_group(offers, REQUEST_KEY, _best_first(), total_quota, "place")
-    quotas = requests.select(*REQUEST_KEY, F.col("quota").alias("room"))
+    quotas = requests.select(*REQUEST_KEY, "quota", F.lit(False).alias("accepted"))
     pool = materialize(within_reach.drop("place").join(quotas, REQUEST_KEY))
-
-    accepted = []
-    while pool.count() > max_sweep_offers:
-        accepted.append(materialize(_certain_offers(pool)))
-        pool = materialize(_still_open(pool, accepted[-1]))
-    ordered = pool.repartition(1).sortWithinPartitions(*_best_first())
-    return union_batches(*accepted, ordered.mapInArrow(_sweep, pool.schema)).select(*offers.columns)
+    while not pool.where("NOT accepted").isEmpty():
+        for _ in range(_PASSES_PER_TABLE):
+            pool = _settle(pool)
+        pool = materialize(pool)
+    return pool.select(*offers.columns)
 
 
 def _best_first() -> Order:
     return [F.desc_nulls_last("title_score"), "contact_id", *REQUEST_KEY]
 
 
-def _certain_offers(pool: DataFrame) -> DataFrame:
-    """The offers that come first for their company and fit whatever else their request gets."""
-    first = top_per_group(pool, ["company_id"], _best_first(), 1, "place")
-    fitting = top_per_group(pool, REQUEST_KEY, _best_first(), F.col("room"), "place")
-    return fitting.join(first, [*REQUEST_KEY, "company_id"], "left_semi").drop("place")
-
+def _settle(pool: DataFrame) -> DataFrame:
+    """Accept each offer that is its company's first and fits whatever else its request gets.
 
-def _still_open(pool: DataFrame, accepted: DataFrame) -> DataFrame:
-    taken = accepted.groupBy(*REQUEST_KEY).agg(F.count("*").alias("taken"))
+    The company's other offers go, and so do those of a request that is full.
+    """
+    request = Window.partitionBy(*REQUEST_KEY)
+    company = Window.partitionBy("company_id").orderBy(*_best_first())
+    fits = F.row_number().over(request.orderBy(*_best_first())) <= F.col("quota")
+    has_room = F.count_if("accepted").over(request) < F.col("quota")
+    leads, taken = F.row_number().over(company) == 1, F.first("fits").over(company)
     return (
-        pool.join(accepted, "company_id", "left_anti")
-        .join(taken, REQUEST_KEY, "left")
-        .withColumn("room", F.expr("room - coalesce(taken, 0)"))
-        .where("room > 0")
-        .drop("taken")
+        pool.withColumns({"fits": fits, "has_room": has_room})
+        .where("accepted OR has_room")
+        .withColumns({"leads": leads, "accepted": taken})
+        .where("leads OR NOT accepted")
+        .select(*pool.columns)
     )
-
-
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gone, filled = set(), Counter()
-    for batch in batches:
-        accepted = []
-        offers = batch.select(["company_id", "room", *REQUEST_KEY]).to_pydict().values()
-        for row, (company, room, branch, target) in enumerate(zip(*offers, strict=True)):
-            if company not in gone and filled[branch, target] < room:
-                gone.add(company)
-                filled[branch, target] += 1
-                accepted.append(row)
-        yield batch.take(pa.array(accepted, pa.int64()))

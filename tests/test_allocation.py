@@ -25,9 +25,9 @@ def accept_in_turn(offers, quotas):
     return sorted(accepted)
 
 
-@pytest.mark.parametrize("max_sweep_offers", [0, 30, 10_000])
-def test_parallel_passes_and_the_sweep_accept_the_same_offers(spark, max_sweep_offers):
-    pick = random.Random(11)
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_parallel_passes_accept_what_taking_turns_would(spark, seed):
+    pick = random.Random(seed)
     quotas = {(1, 1): 4, (1, 2): 1, (2, 1): 3, (3, 3): 5}
     offers = [
         (*request, 10 * company + pick.randrange(2), company, pick.choice([100, 100, 80, None]))
@@ -37,7 +37,7 @@ def test_parallel_passes_and_the_sweep_accept_the_same_offers(spark, max_sweep_o
     rows = [(*request, quota) for request, quota in quotas.items()]
     requests = plain.frame(spark, rows, f"{REQUEST}, quota bigint")
     offered = plain.frame(spark, offers, OFFER)
-    accepted = allocate_exclusively(offered, requests, max_sweep_offers)
+    accepted = allocate_exclusively(offered, requests)
     assert plain.rows(accepted) == accept_in_turn(offers, quotas)
 
 
