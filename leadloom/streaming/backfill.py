@@ -1,11 +1,8 @@
 """Running a streaming job over the history that a stored table already holds."""
 
 import math
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leadloom.operators.rows import parallelism
 from leadloom.sources.scratch import scratch_folder
@@ -13,12 +10,9 @@ from leadloom.streaming.job import StreamJob, read_stream
 
 BATCHES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_partitions = threading.Lock()
-
 
 def backfill(job: StreamJob, batches: int = BATCHES) -> DataFrame:
-    """Feed a new job its whole source table in about ``batches`` batches, and return its result.
+    """Feed a new job its whole source table in about ``batches`` batches; publish the result.
 
     A batch is a set of whole files. A table with enough files is streamed where it lies; one
     with fewer is first cut into smaller files in the scratch folder.
@@ -30,22 +24,7 @@ def backfill(job: StreamJob, batches: int = BATCHES) -> DataFrame:
         history.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         history = spark.read.schema(history.schema).parquet(folder)
     stream = read_stream(spark, job.source, folder, round(len(history.inputFiles()) / batches))
-    with _partitions_at_most(spark, parallelism(history)):
-        query = job.start(stream)
-    query.awaitTermination()
-    return job.result()
-
-
-@contextmanager
-def _partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Limit the partitions of a stream that starts in the block.
-
-    Nothing coalesces the partitions of a state store, and each writes files in every batch.
-    """
-    with _changing_partitions:
-        before = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(before), limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, before)
+    # Nothing coalesces the partitions of a state store, and each writes files in every batch.
+    stream.sparkSession.conf.set("spark.sql.shuffle.partitions", parallelism(history))
+    job.start(stream).awaitTermination()
+    return job.publish()

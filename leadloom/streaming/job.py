@@ -7,18 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.rules import DEFAULT_RULES, Rules
-from leadloom.sources.lasting import PartedTable
+from leadloom.sources.lasting import PartedTable, publish_table
 from leadloom.sources.schemas import read_schema
 from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.tables import Tables
 
+# Streams remember every id that they have seen, which outgrows the default store's heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a table's declared schema."""
+    """The Parquet files that arrive in a folder, as a stream with a table's declared schema.
+
+    The stream has its own copy of the session, which keeps state in RocksDB, off the heap.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in _STATE_SETTINGS.items():
+        own.conf.set(key, value)
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(read_schema(table)).options(**limits).parquet(folder)
+    return own.readStream.schema(read_schema(table)).options(**limits).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -58,6 +72,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result so far."""
 
+    def publish(self) -> DataFrame:
+        """Store the result so far as the current version of the plain table ``<folder>/result``."""
+        return publish_table(self.result(), f"{self.folder}/result")
+
     def table(self, name: str, schema: str) -> PartedTable:
         """A lasting table in this job's folder."""
         return PartedTable(self.tables.spark, f"{self.folder}/{name}", schema)
@@ -80,7 +98,8 @@ class SummaryJob(StreamJob):
 
     Late rows therefore need no watermark and are never dropped. A batch writes only its own
     summary and reading merges them, so an update costs as much as the batch, not as the table.
-    Every ``rollup_every``-th batch also takes in all earlier ones, which keeps reading cheap.
+    Every ``rollup_every``-th batch also takes in all earlier ones, which keeps reading cheap, and
+    publishes the result.
     """
 
     schema: str
@@ -96,9 +115,12 @@ class SummaryJob(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         summaries = self.summarize(batch)
-        if batch_id > 0 and batch_id % self.rollup_every == 0:
+        rolls_up = batch_id > 0 and batch_id % self.rollup_every == 0
+        if rolls_up:
             summaries = summaries.unionByName(self._stored_up_to(batch_id - 1))
         self._summaries.add(self.merge(summaries), batch_id)
+        if rolls_up:
+            self.publish()
 
     def result(self) -> DataFrame:
         return self.merge(self._stored_up_to(max(self._summaries.finished(), default=-1)))

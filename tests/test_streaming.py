@@ -9,6 +9,7 @@ import pytest
 from leadloom import Tables
 from leadloom.catalog import duckdb_sql
 from leadloom.cli import STREAM_JOBS
+from leadloom.sources.lasting import Versions
 from leadloom.streaming.backfill import backfill
 from leadloom.streaming.job import SummaryJob, read_stream
 from leadloom.streaming.people import Matchback
@@ -53,6 +54,16 @@ def test_a_job_resumes_after_dying_just_past_its_write(
     catch_up(job, arrivals)
     expected = plain.run_sql(odd_dir, duckdb_sql(f"stream_{name}"))
     assert plain.bag(job.result().toArrow()) == plain.bag(expected)
+    if not isinstance(job, SummaryJob):
+        job.publish()
+    published = spark.read.parquet(Versions(spark, f"{tmp_path}/result").current())
+    assert plain.bag(published.toArrow()) == plain.bag(expected)
+
+
+def test_a_stream_keeps_state_off_the_heap_without_changing_the_session(spark, arrivals):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in read_stream(spark, "contacts", str(arrivals)).sparkSession.conf.get(setting)
+    assert "RocksDB" not in spark.conf.get(setting)
 
 
 def test_a_late_signal_unites_two_bursts(spark, arrivals, tmp_path):
