@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 
 from leadloom.catalog import QUERIES
 from leadloom.errors import InputError
+from leadloom.operators.quotas import PULLS
 from leadloom.plans import ledger
-from leadloom.plans.accounts import account_list_leads
+from leadloom.plans.accounts import deliver_account_list
+from leadloom.plans.branch import run_branch_pull
+from leadloom.plans.history import load_profile_history
 from leadloom.plans.monthly import run_monthly_pull
 from leadloom.plans.pull import LeadPull
 from leadloom.plans.saved import run_saved_response_pull
@@ -22,7 +25,8 @@ from leadloom.rules import DEFAULT_RULES, Rules, read_rules
 from leadloom.session import build_session
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.lasting import publish_table
-from leadloom.sources.scratch import materialize, scratch_scope
+from leadloom.sources.scratch import scratch_scope
+from leadloom.sources.sheets import CODES_HEADING
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import read_stream
 from leadloom.streaming.people import CompanyBestContact, Matchback
@@ -65,7 +69,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _monthly(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     """Pull the month's leads from the two sheets and export them as CSV."""
     sheets = (args.targets, args.branches)
-    run = run_monthly_pull(tables.spark, args.data, *sheets, args.output, **asdict(rules))
+    settings = {"codes_heading": args.codes_heading, **asdict(rules)}
+    run = run_monthly_pull(tables.spark, args.data, *sheets, args.output, **settings)
     requested, delivered = run.fulfilment.groupBy().sum("requested", "delivered").first()
     export = run.leads_folder or "no export"
     print(f"{delivered or 0} of {requested or 0} requested leads: {export}")
@@ -85,10 +90,24 @@ def _month(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     print(f"{leads.count()} leads: {args.output}")
 
 
+def _branch(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
+    """Serve one branch by the chosen kind of pull and export its leads as CSV."""
+    run = run_branch_pull(tables, args.branch_id, args.pull, rules)
+    run.fulfilment.orderBy("target_id").select("target_id", "requested", "delivered").show(1_000)
+    print(f"{run.leads.count()} leads: {write_leads_csv(run.leads, args.output) or 'no export'}")
+
+
 def _accounts(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
-    """Find one lead for each row of the account list and export them as CSV."""
-    leads = materialize(account_list_leads(tables, rules))
-    print(f"{leads.count()} leads: {write_leads_csv(leads, args.output) or 'no export'}")
+    """Export a lead for each row of the account list as CSV, and why other rows have none."""
+    answers = deliver_account_list(tables, args.output, rules)
+    n_leads, n_rows = answers.selectExpr("count(contact_id)", "count(*)").first()
+    print(f"{n_leads} leads: {args.output if n_rows else 'no export'}")
+
+
+def _history(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
+    """Add the vendor's saved answers to the history of each person's profile."""
+    history = load_profile_history(tables.saved_responses, args.output)
+    print(f"{history.count()} versions: {args.output}/history")
 
 
 def _saved(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
@@ -106,7 +125,7 @@ def _stream(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     job = STREAM_JOBS[args.job](tables, args.output, rules)
     stream = read_stream(tables.spark, job.source, args.arrivals, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
-    print(f"{job.result().count()} rows: {args.output}")
+    print(f"{job.publish().count()} rows: {args.output}/result")
 
 
 def _query(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
@@ -144,14 +163,20 @@ def _parser() -> argparse.ArgumentParser:
     monthly = add("monthly", _monthly)
     monthly.add_argument("--targets", required=True, help="the targeting sheet, as CSV")
     monthly.add_argument("--branches", required=True, help="the branch list, as CSV")
+    monthly.add_argument("--codes-heading", default=CODES_HEADING, help="of the industry codes")
     monthly.add_argument("--outbox", help="also hand the leads to the marketing platform here")
 
     regions = add("regions", _regions)
     regions.add_argument("--regions", type=int, nargs="+", help="default: all that have targets")
     regions.add_argument("--run-no", type=int, default=1, help="stamped on the rows of this run")
 
+    branch = add("branch", _branch)
+    branch.add_argument("branch_id", type=int)
+    branch.add_argument("pull", choices=PULLS)
+
     add("month", _month).add_argument("month_no", type=int, help="the month's number")
     add("accounts", _accounts)
+    add("history", _history, takes_rules=False)
     add("saved", _saved)
     add("validate", _validate, takes_rules=False)
 

@@ -5,7 +5,7 @@ names a person or a company meets people on that name, and any other meets them
 and title together. Both are equi-joins, and all criteria are checked on the pairs that they give.
 """
 
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,15 @@ _PERSONAL_DETAILS = ("email", "phone", "full_name")
 _WANTED_DETAILS = ", ".join(f"wanted_{name}" for name in _PERSONAL_DETAILS)
 _LOWER_TITLE = "lower(coalesce(job_title, ''))"
 
-_GRID = Grid.for_radius(25)
+_COHORT = ("company_id", "codes", "job_title", "lower_title", *_POINTS, *chain(*_POINTS.values()))
 
-# Stands for "no area given" among the numbers of grid cells.
-_ANYWHERE = 1 << 62
+# An area wider than the fine grid's limit lists the cells of the coarse grid.
+_FINE_GRID_MILES = 400
+_FINE_GRID, _COARSE_GRID = Grid.for_radius(25), Grid.for_radius(_FINE_GRID_MILES)
 
-# A wider area has too many cells to list. It is sought anywhere, and its distance checked after.
-_MAX_GRID_MILES = 400
+# Among the numbers of fine cells, these set the coarse ones apart and stand for "no area given".
+_COARSE_OFFSET = 1 << 40
+_ANYWHERE = 1 << 62
 
 # A wanted title is sought through its beginning, of the longest of these lengths that it has.
 _GRAM_LENGTHS = (1, 3, 8, 16)
@@ -62,21 +64,36 @@ class AccountSearches:
             lambda: materialize(_per_spot_and_code(broad, _wanted_spots(), wanted_code_keys())),
             lambda: materialize(_parts_in_titles(broad, contacts)),
         )
+        self._wanted_keys = materialize(distinct_keys(self._broad, ["spot", "code"]))
 
-    def match(self, people: DataFrame) -> DataFrame:
-        """Pair each ``search_id`` with the :func:`searchable` people who fit it.
+    def match(self, people: DataFrame, *keep: str) -> DataFrame:
+        """Pair each ``search_id`` with the cohorts of :func:`searchable` people who fit it.
 
-        A pair that fits in several ways comes several times. ``people`` are read twice.
+        A search that names nobody cannot tell apart colleagues with one ZIP and title, so it meets
+        those who are also equal in ``keep`` as one cohort. In other searches each person is one.
+        A cohort has ``n_people``, with ids from ``first_id`` to ``last_id``. A pair that fits in
+        several ways comes several times. ``people`` are read twice.
         """
-        named = people.withColumn("name_key", F.explode(_offered_name_keys()))
+        person = F.col("contact_id")
+        named = (
+            people.withColumn("name_key", F.explode(_offered_name_keys()))
+            .join(self._named, "name_key")
+            .transform(match_criteria)
+            .withColumns({"n_people": F.lit(1), "first_id": person, "last_id": person})
+        )
+        sizes = ("count(*) AS n_people", "min(contact_id) AS first_id", "max(contact_id) last_id")
         broad = (
-            people.join(self._parts_in_titles, "lower_title", "left")
-            .withColumn("title_part", F.expr("explode(array_append(coalesce(parts, array()), ''))"))
+            people.groupBy(*_COHORT, *keep)
+            .agg(*map(F.expr, sizes))
+            .join(self._parts_in_titles, "lower_title", "left")
             .transform(_per_spot_and_code, _offered_spots(), offered_code_keys())
+            .join(self._wanted_keys, ["spot", "code"], "left_semi")
+            .withColumn("title_part", F.expr("explode(array_append(coalesce(parts, array()), ''))"))
+            .join(self._broad, ["spot", "code", "title_part"])
+            .where(_fits_broadly())
         )
-        pairs = named.join(self._named, "name_key").drop("name_key")
-        more_pairs = broad.join(self._broad, ["spot", "code", "title_part"]).select(*pairs.columns)
-        return match_criteria(pairs.union(more_pairs))
+        columns = ("search_id", "titles", "company_id", "job_title", "first_id", "last_id", *keep)
+        return named.select(*columns, "n_people").union(broad.select(*columns, "n_people"))
 
     def per_list_row(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the result of each ``search_id`` to every ``list_row_id`` that asks for it."""
@@ -102,13 +119,17 @@ def match_criteria(pairs: DataFrame) -> DataFrame:
         f"(wanted_{name} IS NULL OR (wanted_{name} = {name} AND {name} != ''))"
         for name in (*_PERSONAL_DETAILS, "company_name")
     )
+    return pairs.where(F.when(F.expr(details), _fits_broadly()))
+
+
+def _fits_broadly() -> Column:
+    """Whether a pair meets the criteria on title, industry and area."""
     radius = F.col("radius_miles")
     own, hq = (miles_between(_CENTRE, point) <= radius for point in _POINTS.values())
     in_zip = F.expr("wanted_zip IS NULL OR wanted_zip IN (zip, hq_zip)")
     in_area = F.when(F.isnull(radius), in_zip).otherwise(own | hq)
     # The nesting makes sure that the cheap tests run first.
-    cheap_tests = F.expr(f"contains(lower_title, title_part) AND {details}")
-    return pairs.where(F.when(cheap_tests & industry_accepted(), in_area))
+    return F.when(F.expr("contains(lower_title, title_part)") & industry_accepted(), in_area)
 
 
 def _criteria() -> Column:
@@ -150,21 +171,25 @@ def _hash_of(columns: str, otherwise: str) -> str:
 
 def _spot(zip_column: str, point: Point) -> Column:
     """The grid cell of a ZIP, or a number of its own if it has no centroid."""
-    return F.coalesce(_GRID.cell(point), F.xxhash64(zip_column))
+    return F.coalesce(_FINE_GRID.cell(point), F.xxhash64(zip_column))
 
 
 def _wanted_spots() -> Column:
+    fine = _FINE_GRID.cells_around(_CENTRE, "radius_miles")
+    coarse = _COARSE_GRID.cells_around(_CENTRE, "radius_miles")
     return (
         F.when(F.isnull("wanted_zip"), F.array(F.lit(_ANYWHERE)))
         .when(F.isnull("radius_miles"), F.array(_spot("wanted_zip", _CENTRE)))
-        .when(F.col("radius_miles") > _MAX_GRID_MILES, F.array(F.lit(_ANYWHERE)))
-        .when(F.isnotnull(_CENTRE[0]), _GRID.cells_around(_CENTRE, "radius_miles"))
+        .when(F.isnull(_CENTRE[0]), None)
+        .when(F.col("radius_miles") <= _FINE_GRID_MILES, fine)
+        .otherwise(F.transform(coarse, lambda cell: cell + _COARSE_OFFSET))
     )
 
 
 def _offered_spots() -> Column:
-    spots = (_spot(zip_column, point) for zip_column, point in _POINTS.items())
-    return F.array_distinct(F.array(F.lit(_ANYWHERE), *spots))
+    fine = (_spot(zip_column, point) for zip_column, point in _POINTS.items())
+    coarse = (_COARSE_GRID.cell(point) + _COARSE_OFFSET for point in _POINTS.values())
+    return F.array_distinct(F.array(F.lit(_ANYWHERE), *fine, *coarse))
 
 
 def _per_spot_and_code(rows: DataFrame, spots: Column, codes: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from leadloom.functions.text import clean_zip, first_word, quoted
 from leadloom.operators.columns import score_pairs
 from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
+from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 
 PLACE = ["zip", "address"]
@@ -43,24 +44,36 @@ class AddressBook:
     prospects. A block with more than ``tile_size`` spellings in a list, such as the post boxes of
     a city, is *crowded* and is cut into tiles of about that size. No join key then has many more
     partners than that, and the work on a crowded block spreads over the whole cluster.
+
+    A book for one search is given that search's places as ``near``, and holds only their blocks.
     """
 
-    def __init__(self, places: DataFrame, labels: Sequence[str] = (), tile_size: int = TILE_SIZE):
+    def __init__(
+        self,
+        places: DataFrame,
+        labels: Sequence[str] = (),
+        tile_size: int = TILE_SIZE,
+        near: DataFrame | None = None,
+    ):
         self._labels = list(labels)
+        if near is not None:
+            blocks = near.select("zip", first_word("address").alias("first_word"))
+            places = places.withColumn("first_word", first_word("address"))
+            places = places.join(blocks, BLOCK, "left_semi")
         numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
         self.spellings = materialize(numbered.where("zip IS NOT NULL AND first_word != ''"))
         entries = self.spellings.withColumnsRenamed({"address": "known_address", "id": "known_id"})
 
-        keyed = entries.withColumn("list_block", F.xxhash64(*BLOCK, *labels))
+        list_block = [*BLOCK, *labels]
         n_tiles = F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")
-        crowded = keyed.groupBy("list_block").agg(n_tiles).where("n_tiles > 1")
-        self.has_crowded_blocks = not crowded.isEmpty()
+        self._crowded = materialize(entries.groupBy(*list_block).agg(n_tiles).where("n_tiles > 1"))
+        self.has_crowded_blocks = not self._crowded.isEmpty()
         self._first_tiles = entries
         if self.has_crowded_blocks:
-            tile = F.expr("pmod(xxhash64(known_address), n_tiles)")
-            tiled = keyed.join(materialize(crowded), "list_block").withColumn("tile", tile)
-            self._later_tiles = materialize(tiled.where("tile > 0").drop("list_block"))
-            self._first_tiles = entries.join(self._later_tiles, "known_id", "left_anti")
+            tile = F.expr("coalesce(pmod(xxhash64(known_address), n_tiles), 0)")
+            tiled = entries.join(self._crowded, list_block, "left").withColumn("tile", tile)
+            self._first_tiles = tiled.where("tile = 0").select(*entries.columns)
+            self._later_tiles = tiled.where("tile > 0").drop("n_tiles")
 
     def matches(self, places: DataFrame, threshold: int) -> DataFrame:
         """Each distinct place with every ``known_address`` that it matches, and their ``score``."""
@@ -93,9 +106,8 @@ class AddressBook:
         self, sought: DataFrame, threshold: int, settled: DataFrame | None = None
     ) -> DataFrame:
         """Match spellings in crowded blocks, unless ``settled``, with the remaining tiles."""
-        crowded = materialize(distinct_keys(self._later_tiles, [*BLOCK, *self._labels, "n_tiles"]))
         # The optimizer moves the semi-join to the scan, so other ZIPs aren't shuffled again.
-        pending = sought.join(crowded, "zip", "left_semi").join(crowded, BLOCK)
+        pending = sought.join(self._crowded, "zip", "left_semi").join(self._crowded, BLOCK)
         if settled is not None:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
         visits = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
@@ -107,10 +119,24 @@ class AddressBook:
 def address_match_pairs(
     left: DataFrame, right: DataFrame, threshold: int = DEFAULT_RULES.address_threshold
 ) -> DataFrame:
-    """Join two tables of places on matching addresses; the right's becomes ``known_address``."""
-    matches = materialize(AddressBook(right).matches(left, threshold))
-    known = right.withColumnRenamed("address", "known_address")
-    return left.join(matches, PLACE).join(known, ["zip", "known_address"])
+    """Join two tables of places on matching addresses; the right's becomes ``known_address``.
+
+    The right's rows at a much used spelling are cut into tiles as well, so the pairs of an address
+    that is hot on both sides are made by many tasks.
+    """
+    known, spelling = right.withColumnRenamed("address", "known_address"), ["zip", "known_address"]
+    sizes = known.groupBy(*spelling).agg(F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles"))
+    matches, hot = in_parallel(
+        left.sparkSession,
+        lambda: materialize(AddressBook(right).matches(left, threshold)),
+        lambda: materialize(sizes.where("n_tiles > 1")),
+    )
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    visits = left.join(matches.join(hot, spelling, "left"), PLACE)
+    visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    tile = F.pmod(F.xxhash64(*known.columns), n_tiles)
+    tiles = known.join(hot, spelling, "left").withColumn("tile", tile)
+    return visits.join(tiles, [*spelling, "tile"]).drop("tile", "n_tiles")
 
 
 def _scored(pairs: DataFrame, threshold: int) -> DataFrame:

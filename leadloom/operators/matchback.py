@@ -51,9 +51,9 @@ def prospect_places(prospects: DataFrame) -> DataFrame:
     return as_places(prospects, "zip", "street", "prospect_id").withColumn("kind", F.lit(PROSPECT))
 
 
-def suppression_book(*places: DataFrame) -> AddressBook:
+def suppression_book(*places: DataFrame, near: DataFrame | None = None) -> AddressBook:
     """One address book of customer and prospect places, with a list per ``kind``."""
-    return AddressBook(union_batches(*places), ["kind"])
+    return AddressBook(union_batches(*places), ["kind"], near=near)
 
 
 def with_address_hits(

@@ -42,6 +42,17 @@ def enrich_contacts(
     return joined.selectExpr(*map(quoted, own), *_or_nulls(added, stored))
 
 
+def with_profile_details(
+    records: DataFrame, people: DataFrame, details: DataFrame | None
+) -> DataFrame:
+    """Fill in those fields of the records of ``people`` that ``details`` holds, if any."""
+    if details is None:
+        return records
+    fields = [name for name in details.columns if name != "contact_id"]
+    needed = details.join(people, "contact_id", "left_semi")
+    return records.drop(*fields).join(needed, "contact_id", "left").select(*records.columns)
+
+
 def may_be_contacted() -> Column:
     """Whether a person is outside the flagged jurisdictions and has a channel they allow."""
     return F.expr(

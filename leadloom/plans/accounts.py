@@ -1,83 +1,119 @@
 """The account-list pull: one lead for each row that an account manager hands in."""
 
+import operator
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.accounts import AccountSearches, searchable
+from leadloom.operators.profiles import with_profile_details
 from leadloom.operators.ranking import top_per_group
-from leadloom.operators.rows import distinct_keys
-from leadloom.operators.search import (
-    has_enough_revenue,
-    is_suitable,
-    reachable,
-    suitable_contacts,
-    with_employer,
-)
+from leadloom.operators.rows import distinct_keys, union_batches
+from leadloom.operators.search import has_enough_revenue, is_suitable, reachable, with_employer
 from leadloom.operators.selection import best_per_company
 from leadloom.operators.titles import match_titles
-from leadloom.plans.pull import PERSON_COLUMNS, with_lead_fields
-from leadloom.plans.screening import (
-    all_of,
-    person_tests,
-    screening_book,
-    with_matchback_hits,
-    with_profile_facts,
-)
+from leadloom.plans.pull import LEAD_FIELDS, PERSON_COLUMNS, with_lead_fields
+from leadloom.plans.screening import all_of, person_tests, screen
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
+from leadloom.sources.csv_files import write_leads_csv
+from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
+DELIVERED, NO_MATCH, WRONG_TITLE = "delivered", "no_match", "wrong_title"
+
+# The outcome of a list row whose last people fail each test.
+_FAILING = {
+    "reachable": "unreachable",
+    "enriched": "no_profile",
+    "consenting": "no_consent",
+    "not_customer": "customer",
+    "not_prospect": "prospect",
+}
+
 _SEARCH_KEY = ["search_id"]
 _PERSON_COLUMNS = (*PERSON_COLUMNS, "email", "phone", "full_name")
 
 
 def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each list row: how many eligible people and companies fit it, and the lowest id."""
-    suitable = suitable_contacts(tables.contacts, rules).select(*_PERSON_COLUMNS)
     searches, people = in_parallel(
         tables.spark,
         lambda: _searches(tables, rules),
-        lambda: materialize(_searchable(suitable, tables, rules)),
+        lambda: _eligible(tables.contacts, tables, rules),
     )
     counts = (
-        distinct_keys(searches.match(people), ["search_id", "company_id", "contact_id"])
+        distinct_keys(searches.match(people), ["search_id", "company_id", "first_id", "n_people"])
         .groupBy("search_id")
         .agg(
-            F.count("*").alias("n_contacts"),
+            F.sum("n_people").alias("n_contacts"),
             F.count_distinct("company_id").alias("n_companies"),
-            F.min("contact_id").alias("first_contact_id"),
+            F.min("first_id").alias("first_contact_id"),
         )
     )
     return searches.per_list_row(counts, "left").fillna(0, ["n_contacts", "n_companies"])
 
 
-def account_list_leads(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def account_list_leads(
+    tables: Tables, rules: Rules = DEFAULT_RULES, fields: Iterable[str] = LEAD_FIELDS
+) -> DataFrame:
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
 
     def usable_people() -> DataFrame:
-        suitable = suitable_contacts(reachable(tables.contacts), rules).select(*_PERSON_COLUMNS)
-        enriched = with_profile_facts(suitable, tables.profiles, rules)
-        stored, book = in_parallel(
-            tables.spark,
-            lambda: materialize(_searchable(enriched, tables, rules)),
-            lambda: screening_book(tables, rules),
-        )
-        return with_matchback_hits(stored, book, rules).where(all_of(person_tests(rules).values()))
+        people = _eligible(reachable(tables.contacts), tables, rules)
+        screened = people.join(screen(people, tables.profiles, tables, rules), "contact_id")
+        return screened.where(all_of(person_tests(rules).values()))
 
     searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), usable_people)
-    # Colleagues with one job title score alike, so only one of them can win.
-    foremost = F.min if rules.company_order == "score" else F.max
-    contenders = (
-        searches.match(people)
-        .groupBy("search_id", "titles", "company_id", "job_title")
-        .agg(foremost("contact_id").alias("contact_id"))
+    survivors = match_titles(_contenders(searches, people, rules), rules.title_threshold)
+    leads = with_lead_fields(_picks(survivors, rules), tables.profiles, rules, fields)
+    return searches.per_list_row(leads)
+
+
+def deliver_account_list(
+    tables: Tables, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Answer every list row with its ``outcome`` and, if that is a lead, all profile fields.
+
+    The outcome of a row without a lead names the first test that left nobody. As CSV, the leads go
+    to ``<output_dir>/leads``, and the others with their criteria to ``<output_dir>/unanswered``.
+    """
+    tests = person_tests(rules)
+    n_passed = sum(passed.cast("int") for passed in accumulate(tests.values(), operator.and_))
+
+    def tested_people() -> DataFrame:
+        people = _eligible(tables.contacts, tables, rules)
+        facts = screen(reachable(people), tables.profiles, tables, rules)
+        return people.join(facts, "contact_id", "left").withColumn("n_passed", n_passed)
+
+    searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), tested_people)
+    contenders = _contenders(searches, people, rules, "n_passed")
+    titled = match_titles(contenders, rules.title_threshold)
+    picks = _picks(titled.where(F.col("n_passed") == len(tests)), rules)
+    leads = with_lead_fields(picks.drop("company_id"), tables.profiles, rules, PROFILE_FIELDS)
+    leads = with_profile_details(leads, picks, tables.optional("profile_details"))
+
+    reached = union_batches(
+        contenders.selectExpr("search_id", "0 AS stage"),
+        titled.selectExpr("search_id", "n_passed + 1 AS stage"),
     )
-    survivors = match_titles(materialize(contenders), rules.title_threshold)
-    winners = best_per_company(survivors, _SEARCH_KEY, order=rules.company_order)
-    picks = top_per_group(winners, _SEARCH_KEY, ["contact_id"], 1, "pick")
-    picks = materialize(picks.select("search_id", "contact_id", "company_id", "title_score"))
-    return searches.per_list_row(with_lead_fields(picks, tables.profiles, rules))
+    names = F.lit([WRONG_TITLE, *(_FAILING[test] for test in tests), DELIVERED])
+    outcomes = reached.groupBy("search_id").agg(names[F.max("stage")].alias("outcome"))
+    answers = searches.per_list_row(outcomes.join(leads, "search_id", "left"), "left")
+    answers = materialize(answers.fillna({"outcome": NO_MATCH}))
+
+    is_lead = F.col("outcome") == DELIVERED
+    unanswered = answers.where(~is_lead).select("list_row_id", "outcome")
+    unanswered = tables.account_list.join(unanswered, "list_row_id")
+    in_parallel(
+        tables.spark,
+        lambda: write_leads_csv(answers.where(is_lead).drop("outcome"), f"{output_dir}/leads"),
+        lambda: write_leads_csv(unanswered, f"{output_dir}/unanswered"),
+    )
+    return answers
 
 
 def _searches(tables: Tables, rules: Rules) -> AccountSearches:
@@ -85,6 +121,25 @@ def _searches(tables: Tables, rules: Rules) -> AccountSearches:
     return AccountSearches(tables.account_list, suitable, tables.zip_centroids)
 
 
-def _searchable(suitable: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+def _eligible(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    suitable = distinct_keys(contacts.where(is_suitable(rules)), _PERSON_COLUMNS)
     eligible = with_employer(suitable, tables.companies).where(has_enough_revenue(rules))
-    return searchable(eligible, tables.zip_centroids)
+    return materialize(searchable(eligible, tables.zip_centroids))
+
+
+def _contenders(
+    searches: AccountSearches, people: DataFrame, rules: Rules, *keep: str
+) -> DataFrame:
+    """Colleagues with one job title score alike, so only one of them can win a search."""
+    foremost = F.min("first_id") if rules.company_order == "score" else F.max("last_id")
+    return materialize(
+        searches.match(people, *keep)
+        .groupBy("search_id", "titles", "company_id", "job_title", *keep)
+        .agg(foremost.alias("contact_id"))
+    )
+
+
+def _picks(survivors: DataFrame, rules: Rules) -> DataFrame:
+    winners = best_per_company(survivors, _SEARCH_KEY, order=rules.company_order)
+    picks = top_per_group(winners, _SEARCH_KEY, ["contact_id"], 1, "pick")
+    return materialize(picks.select("search_id", "contact_id", "company_id", "title_score"))

@@ -1,6 +1,7 @@
 """Pulls that remember: a lead table filled region by region, and a ledger of months."""
 
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from leadloom.operators.rows import distinct_keys
 from leadloom.plans.pull import LEAD_SCHEMA, LeadPull
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.sources.lasting import PartedTable
+from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
+REGIONS_PER_SCAN = 4
+
 
 def target_regions(tables: Tables) -> list[int]:
     """The regions of the targeting sheet, ascending."""
@@ -25,18 +29,24 @@ def run_regions(
     region_ids: Iterable[int] | None = None,
     rules: Rules = DEFAULT_RULES,
     run_no: int = 1,
+    regions_per_scan: int = REGIONS_PER_SCAN,
 ) -> DataFrame:
     """Pull the given regions, or all, into the lead table at ``path``, and return that table.
 
     Finished regions are skipped, also those that had no leads. A region that an earlier run left
     half-written is pulled again, and its remains are never read. New rows are stamped ``run_no``.
+
+    Each region is written and marked in turn. ``regions_per_scan`` of them share one selection from
+    the directory, which is the most work that a stop can cost.
     """
     table = PartedTable(tables.spark, path, f"{LEAD_SCHEMA}, run_no int")
     wanted = target_regions(tables) if region_ids is None else region_ids
     pending = sorted(set(wanted) - table.finished())
-    if pending:
-        leads = LeadPull(tables, rules, region_ids=pending).leads()
-        table.add_each(leads.withColumn("run_no", F.lit(run_no)), "region_id", pending)
+    for regions in batched(pending, regions_per_scan):
+        leads = materialize(LeadPull(tables, rules, region_ids=regions).leads())
+        for region_id in regions:
+            own = leads.where(F.col("region_id") == region_id)
+            table.add(own.withColumn("run_no", F.lit(run_no)), region_id)
     return table.read()
 
 

@@ -4,14 +4,15 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.plans.pull import LeadPull
+from leadloom.operators.profiles import with_profile_details
+from leadloom.plans.pull import PICK_COLUMNS, LeadPull, with_lead_fields
 from leadloom.plans.pull_reports import fulfilment_report
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.scratch import materialize
-from leadloom.sources.sheets import read_branches, read_targets
+from leadloom.sources.sheets import CODES_HEADING, read_branches, read_targets
 from leadloom.sources.tables import Tables
 
 
@@ -31,6 +32,7 @@ def run_monthly_pull(
     output_dir: str,
     budget: int = DEFAULT_RULES.budget,
     matchback: bool = DEFAULT_RULES.matchback,
+    codes_heading: str = CODES_HEADING,
     **other_rules: Any,
 ) -> MonthlyRun:
     """Pull the month's leads for every region and export them.
@@ -41,12 +43,16 @@ def run_monthly_pull(
     """
     rules = Rules(budget=budget, matchback=matchback, **other_rules)
     targets, branches = in_parallel(
-        spark, lambda: read_targets(spark, targets_csv), lambda: read_branches(spark, branches_csv)
+        spark,
+        lambda: read_targets(spark, targets_csv, codes_heading),
+        lambda: read_branches(spark, branches_csv),
     )
     tables = Tables(spark, data_dir, verify=True, targets=targets, branches=branches)
     pull = LeadPull(tables, rules)
-    leads = materialize(pull.leads(PROFILE_FIELDS))
-    fulfilment = fulfilment_report(pull.plan, leads)
+    picks, details = in_parallel(spark, pull.picks, lambda: tables.optional("profile_details"))
+    leads = with_lead_fields(picks.select(*PICK_COLUMNS), pull.profiles, rules, PROFILE_FIELDS)
+    leads = materialize(with_profile_details(leads, picks, details))
+    fulfilment = fulfilment_report(pull.plan, picks)
     leads_folder, _ = in_parallel(
         spark,
         lambda: write_leads_csv(leads, f"{output_dir}/leads"),

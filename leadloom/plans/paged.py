@@ -9,9 +9,6 @@ from leadloom.plans.pull import LeadPull
 from leadloom.plans.screening import all_of
 from leadloom.rules import DEFAULT_RULES, Rules
 
-# The tests that a search result allows. The others need the person's enrichment.
-_TESTS_BEFORE_ENRICHMENT = ("titled", "reachable")
-
 
 def search_pages(found: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the people found who are within the page limit, with their ``page`` and ``position``.
@@ -36,7 +33,7 @@ def paged_leads(pull: LeadPull) -> DataFrame:
         "contact_id",
         "company_id",
         "title_score",
-        all_of(pull.tests[name] for name in _TESTS_BEFORE_ENRICHMENT).alias("promising"),
+        pull.promising.alias("promising"),
         all_of(pull.tests.values()).alias("deliverable"),
     )
     pooled = search_pages(assessed, pull.rules).where("promising")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import clean_zip
-from leadloom.operators.addresses import AddressBook
 from leadloom.operators.intent import search_intent
 from leadloom.operators.profiles import callable_phone, enrich_contacts
 from leadloom.operators.quotas import INTENT, PULLS, REQUEST_KEY, TERRITORY, plan_requests
@@ -22,13 +21,7 @@ from leadloom.operators.search import (
 )
 from leadloom.operators.selection import best_per_company, exclude_companies, take_quota
 from leadloom.operators.titles import title_fits, with_target_title_score
-from leadloom.plans.screening import (
-    all_of,
-    person_tests,
-    screening_book,
-    with_matchback_hits,
-    with_profile_facts,
-)
+from leadloom.plans.screening import all_of, person_tests, screen
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
@@ -52,6 +45,9 @@ LEAD_FIELDS = ("job_title", "email", "phone", "street", "zip")
 LEAD_COLUMNS = PICK_COLUMNS | {name: PROFILE_FIELDS[name] for name in LEAD_FIELDS}
 LEAD_SCHEMA = ddl(LEAD_COLUMNS)
 
+# The tests that a search result allows. The others need the person's enrichment.
+CHEAP_TESTS = ("titled", "reachable")
+
 # What a pull needs of a directory entry.
 PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "has_mobile_phone")
 
@@ -59,9 +55,9 @@ PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "
 class LeadPull:
     """One pull for all requests at once. Each stage is a DataFrame, built on first use.
 
-    Everyone is screened before anyone is ranked, so the colleague of a suppressed person wins
-    in the same pass. Only ids and addresses travel through the selection; the wide profile is
-    joined to the few picks at the end.
+    Search, title and reach come first, so only the people who pass them have their address
+    screened. That happens before anyone is ranked, so the colleague of a suppressed person wins
+    in the same pass. The wide profile is joined to the few picks at the end.
 
     ``pulls`` and ``region_ids`` narrow the requests that are served, without changing any quota.
     """
@@ -113,11 +109,6 @@ class LeadPull:
         """The full records of people, at most one each."""
         return self.tables.profiles
 
-    @cached_property
-    def book(self) -> AddressBook | None:
-        """The customer and prospect places to screen against, if any."""
-        return screening_book(self.tables, self.rules)
-
     @cached_property
     def found(self) -> DataFrame:
         """One row per request and person whom its search finds, before any further test."""
@@ -126,29 +117,17 @@ class LeadPull:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The same rows as :attr:`found`, with the facts that :attr:`tests` needs."""
-        tables, rules = self.tables, self.rules
-        if TERRITORY not in self._pulls:
-            # The directory must wait for the signals, which leaves time to prepare the book.
-            in_parallel(tables.spark, lambda: self.interested_companies, lambda: self.book)
-        contacts = self._directory()
-
-        def screened_people() -> DataFrame:
-            suitable = suitable_contacts(contacts, rules).select(*PERSON_COLUMNS)
-            enriched = with_profile_facts(suitable, self.profiles, rules)
-            people = with_employer(enriched, tables.companies).drop("company_name")
-            stored, book = in_parallel(tables.spark, lambda: materialize(people), lambda: self.book)
-            return with_matchback_hits(stored, book, rules)
-
-        def fitting_titles() -> DataFrame:
-            suitable = contacts.where(is_suitable(rules))
-            return title_fits(suitable, tables.targets, rules.title_threshold)
-
-        people, fits, _ = in_parallel(
-            tables.spark, screened_people, fitting_titles, lambda: self._searches
-        )
-        found = self._search(people.join(fits, "job_title", "left"))
-        return with_target_title_score(found, tables.targets)
+        """The same rows as :attr:`found`, with the facts that :attr:`tests` needs, in their order.
+
+        People who fail one of the ``CHEAP_TESTS`` are not screened, and count as not enriched.
+        """
+        rated = materialize(self._rated)
+        return rated.join(self._screen(rated.where(self.promising)), "contact_id", "left")
+
+    @property
+    def promising(self) -> Column:
+        """Whether a candidate passes the ``CHEAP_TESTS``."""
+        return all_of(self.tests[name] for name in CHEAP_TESTS)
 
     @cached_property
     def tests(self) -> dict[str, Column]:
@@ -158,7 +137,9 @@ class LeadPull:
     @cached_property
     def survivors(self) -> DataFrame:
         """The candidates who pass every test."""
-        rows = self.candidates.where(all_of(self.tests.values()))
+        promising = materialize(self._rated.where(self.promising))
+        rows = promising.join(self._screen(promising), "contact_id")
+        rows = rows.where(all_of(self.tests.values()))
         return rows.select(*REQUEST_KEY, "contact_id", "company_id", "title_score")
 
     def winners(self) -> DataFrame:
@@ -186,6 +167,27 @@ class LeadPull:
         picks = self.picks(served).select(*PICK_COLUMNS)
         return with_lead_fields(picks, self.profiles, self.rules, fields)
 
+    @cached_property
+    def _rated(self) -> DataFrame:
+        """The rows of :attr:`found`, narrowed to their keys and what the cheap tests need."""
+        rated = with_target_title_score(self._found_with_title_fits(), self.tables.targets)
+        person = ("contact_id", "company_id", "has_email", "has_mobile_phone")
+        return rated.select(*REQUEST_KEY, "pull", *person, "title_score", "has_wanted_title")
+
+    def _found_with_title_fits(self) -> DataFrame:
+        tables, rules, contacts = self.tables, self.rules, self._directory()
+        suitable = contacts.where(is_suitable(rules))
+        fits, _ = in_parallel(
+            tables.spark,
+            lambda: title_fits(suitable, tables.targets, rules.title_threshold),
+            lambda: self._searches,
+        )
+        people = with_employer(distinct_keys(suitable, PERSON_COLUMNS), tables.companies)
+        return self._search(people.join(fits, "job_title", "left"))
+
+    def _screen(self, people: DataFrame) -> DataFrame:
+        return screen(people, self.profiles, self.tables, self.rules)
+
     def _requests_and_reach(self, pull: str) -> tuple[DataFrame, DataFrame]:
         requests, reach = in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)
         return requests.where(F.col("pull") == pull), reach

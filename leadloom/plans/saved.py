@@ -5,26 +5,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.profiles import (
-    latest_enrichments,
-    latest_records,
-    merge_profiles,
-    project_profile,
-)
+from leadloom.operators.matchback import matchback_status
+from leadloom.operators.profiles import latest_records, merge_profiles
 from leadloom.operators.quotas import REQUEST_KEY
 from leadloom.operators.rows import distinct_keys
 from leadloom.operators.search import reachable
 from leadloom.operators.titles import title_fits, with_target_title_score
 from leadloom.plans.pull import LeadPull
-from leadloom.plans.screening import with_matchback_hits, with_profile_facts
+from leadloom.plans.screening import with_known_place_hits
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.lasting import publish_table
 from leadloom.sources.responses import (
     RECENCY,
+    REJECTED,
+    classify_responses,
+    first_enriched_people,
     flatten_contact_responses,
     flatten_enrich_responses,
+    latest_full_profiles,
     rejected_responses,
 )
 from leadloom.sources.scratch import materialize
@@ -36,8 +36,7 @@ class SavedResponsePull(LeadPull):
 
     @cached_property
     def profiles(self) -> DataFrame:
-        enrichments = flatten_enrich_responses(self.tables.saved_responses, raw_zip=True)
-        return project_profile(materialize(latest_enrichments(enrichments)))
+        return materialize(latest_full_profiles(self.tables.saved_responses, raw_zip=True))
 
     @cached_property
     def found(self) -> DataFrame:
@@ -49,18 +48,10 @@ class SavedResponsePull(LeadPull):
         latest = latest_records(sightings.drop("page"), [*REQUEST_KEY, "contact_id"])
         return materialize(latest.drop(*RECENCY))
 
-    @cached_property
-    def candidates(self) -> DataFrame:
-        tables, rules = self.tables, self.rules
-        found, profiles, book = in_parallel(
-            tables.spark, lambda: self.found, lambda: self.profiles, lambda: self.book
-        )
-        people, fits = in_parallel(
-            tables.spark,
-            lambda: with_matchback_hits(with_profile_facts(found, profiles, rules), book, rules),
-            lambda: title_fits(found, tables.targets, rules.title_threshold),
-        )
-        return with_target_title_score(people.join(fits, "job_title", "left"), tables.targets)
+    def _found_with_title_fits(self) -> DataFrame:
+        found, _ = in_parallel(self.tables.spark, lambda: self.found, lambda: self.profiles)
+        fits = title_fits(found, self.tables.targets, self.rules.title_threshold)
+        return found.join(fits, "job_title", "left")
 
 
 def run_saved_response_pull(
@@ -85,9 +76,62 @@ def quarantine_responses(responses: DataFrame, path: str) -> DataFrame:
     return publish_table(rejected_responses(responses), path)
 
 
+def triage_responses(responses: DataFrame, path: str) -> DataFrame:
+    """Classify the answers, parsing each once, and set the rejected ones aside under ``path``."""
+    is_rejected = F.col("outcome") == REJECTED
+    kept_body = F.when(is_rejected, F.col("body"))
+    classified = materialize(classify_responses(responses).withColumn("body", kept_body))
+    publish_table(classified.where(is_rejected).select(*responses.columns), path)
+    return classified.drop("body")
+
+
 def upsert_profiles(profiles: DataFrame, responses: DataFrame, path: str) -> DataFrame:
-    """Write the profiles, updated from saved enrichments, as the current version of ``path``."""
-    return publish_table(merge_profiles(profiles, flatten_enrich_responses(responses)), path)
+    """Write the profiles, updated from saved enrichments, as the current version of ``path``.
+
+    Returns that table with each row's ``action``, which describes this run and is not stored.
+    """
+    merged = merge_profiles(profiles, flatten_enrich_responses(responses))
+    changes = materialize(merged.select("contact_id", "action").where("action != 'kept'"))
+    stored = publish_table(merged.drop("action"), path)
+    return stored.join(changes, "contact_id", "left").fillna({"action": "kept"})
+
+
+def rebuild_profile_table(responses: DataFrame, path: str) -> DataFrame:
+    """Write each person's latest saved enrichment as a profile table that pulls can run on."""
+    profiles = latest_full_profiles(responses).selectExpr("*", "string(NULL) AS company_text")
+    return publish_table(profiles, path)
+
+
+def enrichment_spend_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per UTC day, the enrichment calls by what they bought. A call that was saved twice is one.
+
+    A call has failed, was empty, or repeated an earlier call's person. Otherwise it bought a
+    customer, a prospect or somebody new, by the address in its first record.
+    """
+    day = F.expr("date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400))) AS call_date")
+    calls = materialize(
+        first_enriched_people(tables.saved_responses)
+        .withColumn("body", F.sha2("body", 256))
+        .groupBy("fetched_at", "status_code", "body", "is_ok", "contact_id", "street", "zip")
+        .agg(F.min("response_id").alias("response_id"), day)
+        .drop("body")
+    )
+    first = F.min(F.struct("fetched_at", "response_id", "call_date", "street", "zip"))
+    bought = calls.where("contact_id IS NOT NULL").groupBy("contact_id").agg(first.alias("first"))
+    statuses = {f"n_{name}": matchback_status() == name for name in ("customer", "prospect", "new")}
+    by_status = (
+        with_known_place_hits(bought.select("first.*"), tables, rules)
+        .groupBy("call_date")
+        .agg(*(F.count_if(test).alias(name) for name, test in statuses.items()))
+    )
+    by_day = calls.groupBy("call_date").agg(
+        F.expr("count(*) AS n_calls"),
+        F.expr("count_if(NOT is_ok) AS n_failed"),
+        F.expr("count_if(is_ok AND contact_id IS NULL) AS n_empty"),
+    )
+    repeats = f"n_calls - n_failed - n_empty - {' - '.join(statuses)} AS n_repeat"
+    counted = by_day.join(by_status, "call_date", "left").fillna(0)
+    return counted.selectExpr(*by_day.columns, repeats, *statuses)
 
 
 def enrichment_backlog(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:

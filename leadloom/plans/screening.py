@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators import matchback
-from leadloom.operators.addresses import AddressBook
+from leadloom.operators.addresses import AddressBook, as_places
 from leadloom.operators.profiles import JURISDICTION_FLAGS, may_be_contacted
 from leadloom.operators.search import is_reachable
 from leadloom.rules import DEFAULT_RULES, Rules
+from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
 
@@ -19,27 +20,37 @@ def with_profile_facts(
     people: DataFrame, profiles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the few profile fields that screening needs. They are null for people without one."""
-    facts = ["true AS has_profile"]
-    if rules.screen_consent:
-        facts += [*JURISDICTION_FLAGS, "mobile_phone_do_not_call"]
-    if rules.matchback:
-        facts += ["street", "zip AS street_zip"]
     # Spark takes a few columns of so wide a table for small, and would broadcast millions of rows.
-    narrow = profiles.selectExpr("contact_id", *facts).hint("merge")
-    return people.join(narrow, "contact_id", "left")
+    return people.join(_profile_facts(profiles, rules).hint("merge"), "contact_id", "left")
 
 
-def screening_book(tables: Tables, rules: Rules = DEFAULT_RULES) -> AddressBook | None:
-    """The :func:`known_places`, or ``None`` without reading them if matchback is off."""
-    return known_places(tables, rules) if rules.matchback else None
+def screen(
+    people: DataFrame, profiles: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What :func:`person_tests` needs, for each ``contact_id`` of ``people`` that has a profile.
+
+    Each step narrows the next: only these people's profiles are kept, and only the customers and
+    prospects in those profiles' ZIP codes and house numbers.
+    """
+    facts = _profile_facts(profiles, rules).join(people, "contact_id", "left_semi")
+    if not rules.matchback:
+        return facts
+    return with_known_place_hits(facts, tables, rules, "street_zip").drop("street", "street_zip")
+
+
+def with_known_place_hits(
+    people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES, zip_column: str = "zip"
+) -> DataFrame:
+    """Add whether each kind of customer and prospect place matches a row's ``street`` and ZIP."""
+    people = materialize(people)
+    book = known_places(tables, rules, near=as_places(people, zip_column, "street"))
+    return matchback.with_address_hits(people, book, rules.address_threshold, zip_column)
 
 
 def with_matchback_hits(
-    people: DataFrame, book: AddressBook | None, rules: Rules = DEFAULT_RULES
+    people: DataFrame, book: AddressBook, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the hits in a :func:`screening_book` to people with profile facts, reading them twice."""
-    if book is None:
-        return people
+    """Add the hits in a book to people with profile facts, reading them twice."""
     return matchback.with_address_hits(people, book, rules.address_threshold, "street_zip")
 
 
@@ -59,9 +70,21 @@ def all_of(tests: Iterable[Column]) -> Column:
     return reduce(operator.and_, tests)
 
 
-def known_places(tables: Tables, rules: Rules = DEFAULT_RULES) -> AddressBook:
-    """The customer and prospect places that the rules screen against."""
+def known_places(
+    tables: Tables, rules: Rules = DEFAULT_RULES, near: DataFrame | None = None
+) -> AddressBook:
+    """The customer and prospect places to screen against: all, or those ``near`` some places."""
     return matchback.suppression_book(
         matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules)),
         matchback.prospect_places(tables.prospects),
+        near=near,
     )
+
+
+def _profile_facts(profiles: DataFrame, rules: Rules) -> DataFrame:
+    facts = ["true AS has_profile"]
+    if rules.screen_consent:
+        facts += [*JURISDICTION_FLAGS, "mobile_phone_do_not_call"]
+    if rules.matchback:
+        facts += ["street", "zip AS street_zip"]
+    return profiles.selectExpr("contact_id", *facts)

@@ -69,7 +69,8 @@ def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each reachable person in the directory: all 61 fields, as written."""
     tables = Tables(spark, data_dir)
     people = materialize(distinct_keys(reachable(tables.contacts), ["contact_id"]))
-    return profiles.enrich_contacts(people, tables.verified("profiles"))
+    records = profiles.enrich_contacts(people, tables.verified("profiles"))
+    return profiles.with_profile_details(records, people, tables.optional("profile_details"))
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:

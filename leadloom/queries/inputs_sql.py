@@ -8,7 +8,7 @@ from leadloom.queries.fragments_sql import (
     match_key,
     scored,
 )
-from leadloom.sources.schemas import PROFILE_FIELDS, TABLES
+from leadloom.sources.schemas import PROFILE_FIELDS
 
 READ_TARGETS_CSV = """
 SELECT row_number() OVER (ORDER BY target_id) AS file_order, region_id,
@@ -39,16 +39,10 @@ SELECT contact_id,
        parsed_id = company_id AS agrees
 FROM profiles"""
 
-_DUCKDB_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "array<string>": "VARCHAR[]"}
-
-_ALL_FIELDS = ", ".join(
-    name if name in TABLES["profiles"] else f"NULL::{_DUCKDB_TYPES[kind]} AS {name}"
-    for name, kind in PROFILE_FIELDS.items()
-)
-
 ENRICH_CONTACTS = f"""
-SELECT {_ALL_FIELDS}
-FROM profiles WHERE contact_id IN (SELECT contact_id FROM contacts WHERE {IS_REACHABLE})"""
+SELECT {", ".join(PROFILE_FIELDS)}
+FROM profiles LEFT JOIN profile_details USING (contact_id)
+WHERE contact_id IN (SELECT contact_id FROM contacts WHERE {IS_REACHABLE})"""
 
 EXPORT_ENRICHED_CSV = f"""
 SELECT contact_id, nullif(job_title, '') AS job_title, nullif(street, '') AS street,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.plans import markets
+from leadloom.plans import markets, warm_leads
 from leadloom.sources.tables import Tables
 
 
@@ -29,3 +29,13 @@ def market_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated eligible people and companies within reach of each branch, region and the firm."""
     return markets.approx_market_reach(Tables(spark, data_dir))
+
+
+def customer_expansion_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that customers have but the firm doesn't serve, with a person and a branch."""
+    return warm_leads.customer_expansion_sites(Tables(spark, data_dir))
+
+
+def former_customer_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm leads: reachable people who once worked for a customer and now work elsewhere."""
+    return warm_leads.former_customer_staff(Tables(spark, data_dir))

@@ -1,12 +1,16 @@
 """The lead pulls, from end to end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.plans import accounts, ledger, pull
+from leadloom.operators.quotas import PULLS
+from leadloom.operators.rows import union_batches
+from leadloom.plans import accounts, branch, ledger, pull
 from leadloom.plans.monthly import run_monthly_pull
 from leadloom.plans.paged import paged_leads
-from leadloom.plans.pull import LEAD_COLUMNS, LeadPull
+from leadloom.plans.pull import LEAD_COLUMNS, LEAD_SCHEMA, LeadPull
 from leadloom.plans.saved import run_saved_response_pull
 from leadloom.plans.upload import UPLOAD_FIELDS, upload_leads
 from leadloom.rules import LEGACY_RULES, Rules
@@ -15,6 +19,11 @@ from leadloom.sources.scratch import scratch_folder
 from leadloom.sources.sheets import write_branches, write_targets
 from leadloom.sources.tables import Tables
 
+_SHOWN_DELIVERY_FIELDS = """
+    contact_id first_name last_name job_title email phone direct_phone_do_not_call
+    street city zip metro_area management_level company_name company_phone company_website
+""".split()
+
 
 def monthly_lead_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly run: share the budget, pull every region's leads and export them."""
@@ -46,6 +55,22 @@ def account_list_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_list_leads(Tables(spark, data_dir))
 
 
+def account_list_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account-list row's lead, exported with its full profile, or why the row has none."""
+    answers = accounts.deliver_account_list(Tables(spark, data_dir), scratch_folder(spark))
+    return answers.select("list_row_id", "outcome", *_SHOWN_DELIVERY_FIELDS)
+
+
+def branch_lead_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads of the largest branch, served once by territory and once by intent."""
+    tables = Tables(spark, data_dir)
+    branch_id = branch.largest_branch(tables)
+    if branch_id is None:
+        return spark.createDataFrame([], LEAD_SCHEMA)
+    runs = (partial(branch.run_branch_pull, tables, branch_id, kind) for kind in PULLS)
+    return union_batches(*(run.leads for run in in_parallel(spark, *runs)))
+
+
 def paged_lead_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads picked page by page, with colleagues in reserve for picks that are suppressed."""
     return paged_leads(LeadPull(Tables(spark, data_dir)))

@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators.profiles import UPDATED_FIELDS
 from leadloom.plans import saved
+from leadloom.plans.history import load_profile_history
 from leadloom.sources import responses
+from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.scratch import scratch_folder
 from leadloom.sources.tables import Tables
 
+_SHOWN_PROFILE_FIELDS = """
+    first_name last_name job_title management_level email phone street city zip
+    company_id company_name direct_phone_do_not_call mobile_phone_do_not_call
+    has_canadian_email within_eu within_california within_canada
+""".split()
+
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell good answers from end-of-results answers and failures, and set the failures aside."""
     answers = Tables(spark, data_dir).saved_responses
-    saved.quarantine_responses(answers, scratch_folder(spark))
-    classified = responses.classify_responses(answers)
+    classified = saved.triage_responses(answers, scratch_folder(spark))
     return classified.select("response_id", "endpoint", "outcome", "n_records")
 
 
@@ -50,3 +57,22 @@ def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suitable people whom a search found but who still await a successful enrichment."""
     return saved.enrichment_backlog(Tables(spark, data_dir))
+
+
+def rebuild_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile table as rebuilt from saved enrichments, with how many fields each one fills."""
+    answers = Tables(spark, data_dir).saved_responses
+    stored = saved.rebuild_profile_table(answers, scratch_folder(spark))
+    filled = ", ".join(f"{name} IS NOT NULL" for name in PROFILE_FIELDS)
+    n_filled = f"size(array_remove(array({filled}), false)) AS n_filled"
+    return stored.selectExpr("contact_id", "response_id", *_SHOWN_PROFILE_FIELDS, n_filled)
+
+
+def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each enriched person's employer, job and details, and when it held."""
+    return load_profile_history(Tables(spark, data_dir).saved_responses, scratch_folder(spark))
+
+
+def enrichment_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many enrichment calls bought a new person and what the rest were lost on."""
+    return saved.enrichment_spend_audit(Tables(spark, data_dir))

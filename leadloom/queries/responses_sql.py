@@ -30,15 +30,19 @@ FROM ({_ANSWERS}) WHERE endpoint = '{endpoint}'"""
 
 
 def _integer(path: str, kind: str = "BIGINT") -> str:
-    return f"try_cast(regexp_extract(record ->> '$.{path}', '^-?[0-9]+$') AS {kind})"
+    return f"try_cast(regexp_extract((record -> '$.{path}')::VARCHAR, '^-?[0-9]+$') AS {kind})"
+
+
+def _flag(path: str) -> str:
+    return f"CASE (record -> '$.{path}')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 SIGHTINGS = f"""
 SELECT response_id, position, fetched_at, branch_id, target_id, page,
        {_integer("id")} AS contact_id, {_integer("company.id")} AS company_id,
        record ->> '$.jobTitle' AS job_title,
-       try_cast(record ->> '$.hasEmail' AS BOOLEAN) AS has_email,
-       try_cast(record ->> '$.hasMobilePhone' AS BOOLEAN) AS has_mobile_phone
+       {_flag("hasEmail")} AS has_email,
+       {_flag("hasMobilePhone")} AS has_mobile_phone
 FROM ({_records("contact_search")})"""
 
 FLATTEN_CONTACT_RESPONSES = f"SELECT * EXCLUDE (fetched_at) FROM ({SIGHTINGS})"
@@ -58,7 +62,7 @@ SELECT response_id, position, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        record ->> '$.jobTitle' AS job_title, record ->> '$.email' AS email,
        record ->> '$.phone' AS phone, record ->> '$.street' AS street,
        {clean_zip("record ->> '$.zipCode'")} AS zip,
-       try_cast(record ->> '$.directPhoneDoNotCall' AS BOOLEAN) AS direct_phone_do_not_call
+       {_flag("directPhoneDoNotCall")} AS direct_phone_do_not_call
 FROM ({_records("enrich")})"""
 
 FIRST_COMPANY_HITS = f"""

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadloom.sources import files
 
@@ -78,13 +77,6 @@ class PartedTable:
         rows.write.parquet(folder)
         _finish(self._spark, folder)
 
-    def add_each(self, rows: DataFrame, column: str, parts: Iterable[int]) -> None:
-        """Store one part per value of ``column``. A listed part without rows is finished too."""
-        attempt = self._new_attempt()
-        rows.withColumn("part", F.col(column)).write.partitionBy("part").parquet(attempt)
-        for part in parts:
-            _finish(self._spark, f"{attempt}/part={part}")
-
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given finished parts, or of all of them."""
         folders = self._folders()

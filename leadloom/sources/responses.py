@@ -1,13 +1,19 @@
 """Typed rows from the vendor's saved JSON answers.
 
 Bodies are parsed into variants, so a field of an unexpected type becomes null without costing
-the rest of its record. Everything here is a projection, and works on streams too.
+the rest of its record. Of a key that an object repeats, the last value counts; Spark allows that
+only through a setting, which these functions turn on in their session. All but
+:func:`latest_full_profiles` are projections, and work on streams too.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from leadloom.functions.text import clean_zip
+from leadloom.sources.schemas import PROFILE_FIELDS, ddl
 
 OK, PAST_LAST_PAGE, REJECTED = "ok", "past_last_page", "rejected"
 
@@ -82,30 +88,67 @@ def flatten_intent_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_enrich_responses(responses: DataFrame, raw_zip: bool = False) -> DataFrame:
-    """One row per profile in the enrichment answers, whether its company is nested or flat.
-
-    ``zip`` is cleaned, unless ``raw_zip`` asks for it as written.
-    """
-    zip_code = _field("zipCode") if raw_zip else clean_zip(_text_of("zipCode"))
-    company_id = F.coalesce(_field("company.id", "bigint"), _field("companyId", "bigint"))
+def flatten_enrich_responses(responses: DataFrame) -> DataFrame:
+    """One row per profile in the enrichment answers, whether its company is nested or flat."""
     return flatten_responses(responses, "enrich").select(
         "response_id",
         "position",
         "fetched_at",
         _field("id", "bigint").alias("contact_id"),
-        company_id.alias("company_id"),
+        _company_id().alias("company_id"),
         _field("firstName").alias("first_name"),
         _field("lastName").alias("last_name"),
         _field("jobTitle").alias("job_title"),
         _field("email").alias("email"),
         _field("phone").alias("phone"),
         _field("street").alias("street"),
-        zip_code.alias("zip"),
+        clean_zip(_text_of("zipCode")).alias("zip"),
         _field("directPhoneDoNotCall", "boolean").alias("direct_phone_do_not_call"),
     )
 
 
+def latest_full_profiles(responses: DataFrame, raw_zip: bool = False) -> DataFrame:
+    """Each identified person's latest enrichment: its ``response_id`` and all 61 profile fields.
+
+    A field comes from the key of its name in camel case, and is null if that holds another JSON
+    type. ``zip`` is cleaned, unless ``raw_zip`` asks for it as written.
+    """
+    latest = (
+        flatten_responses(responses, "enrich")
+        .groupBy(_field("id", "bigint").alias("contact_id"))
+        .agg(F.max(F.struct(*RECENCY, F.to_json("record").alias("record"))).alias("latest"))
+        .where("contact_id IS NOT NULL")
+        .selectExpr("contact_id", "latest.response_id", "parse_json(latest.record) AS record")
+    )
+    declared = StructType.fromDDL(ddl(PROFILE_FIELDS))
+    fields = {name: F.expr(value) for name, value in _members("record", declared).items()}
+    nested_name = F.expr(_strictly("try_variant_get(record, '$.company.name')", StringType()))
+    fields |= {
+        "contact_id": F.col("contact_id"),
+        "company_id": _company_id(),
+        "company_name": F.coalesce(nested_name, fields["company_name"]),
+        "zip": _field("zipCode") if raw_zip else clean_zip(_text_of("zipCode")),
+    }
+    return latest.select("response_id", *(value.alias(name) for name, value in fields.items()))
+
+
+def first_enriched_people(responses: DataFrame) -> DataFrame:
+    """One row per enrichment answer: whether it ``is_ok``, and its first person and address."""
+    parsed = _with_document(responses.where("endpoint = 'enrich'"))
+    records = F.when(F.expr("status_code = 200"), _records())
+    return (
+        parsed.withColumn("records", records)
+        .withColumn("record", F.get("records", 0))
+        .select(
+            *responses.columns,
+            F.isnotnull("records").alias("is_ok"),
+            _field("id", "bigint").alias("contact_id"),
+            _field("street").alias("street"),
+            clean_zip(_text_of("zipCode")).alias("zip"),
+        )
+    )
+
+
 def first_company_hits(responses: DataFrame) -> DataFrame:
     """One row per answered company search: how many hits it had, and the first of them."""
     return (
@@ -135,6 +178,7 @@ def _answers(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # No filter is pushed below an explode, where each mention would parse the body once more.
     return responses.withColumn("document", F.expr(f"explode(array({_DOCUMENT}))"))
 
@@ -158,9 +202,42 @@ def _records() -> Column:
     )
 
 
+def _company_id() -> Column:
+    return F.coalesce(_field("company.id", "bigint"), _field("companyId", "bigint"))
+
+
 def _field(path: str, kind: str = "string") -> Column:
-    """A field of ``record``. Going through text keeps an id such as 1.5 from being cut to 1."""
-    return F.expr(f"try_cast({_text_of(path)} AS {kind})")
+    """A field of ``record``: any value as text, or else only one of the given JSON type."""
+    value = f"try_variant_get(record, '$.{path}')"
+    return F.expr(_text_of(path) if kind == "string" else _scalar(value, kind))
+
+
+def _scalar(value: str, kind: str) -> str:
+    """A variant's JSON text shows its type, so neither "7" nor 1.5 passes for an integer."""
+    if kind == "string":
+        return f"""if(startswith(to_json({value}), '"'), string({value}), NULL)"""
+    if kind == "boolean":
+        return f"CASE to_json({value}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"try_cast(to_json({value}) AS {kind})"
+
+
+def _strictly(value: str, kind: DataType) -> str:
+    """A variant as a type of any depth, with null in each place that holds another JSON type."""
+    if isinstance(kind, ArrayType):
+        item = _strictly("item", kind.elementType)
+        return f"transform(try_variant_get({value}, '$', 'array<variant>'), item -> {item})"
+    if isinstance(kind, StructType):
+        members = ", ".join(f"'{name}', {member}" for name, member in _members(value, kind).items())
+        return f"if(startswith(to_json({value}), '{{'), named_struct({members}), NULL)"
+    return _scalar(value, kind.simpleString())
+
+
+def _members(value: str, kind: StructType) -> dict[str, str]:
+    keys = (re.sub("_(.)", lambda letter: letter[1].upper(), name) for name in kind.names)
+    return {
+        field.name: _strictly(f"try_variant_get({value}, '$.{key}')", field.dataType)
+        for field, key in zip(kind, keys, strict=True)
+    }
 
 
 def _text_of(path: str) -> str:

@@ -35,13 +35,13 @@ PROFILE_FIELDS: Columns = {
     "salutation": "string",
     "suffix": "string",
     "job_title": "string",
-    "job_function": "array<string>",
+    "job_function": "array<struct<name:string,department:string>>",
     "company_division": "string",
-    "education": "array<string>",
+    "education": "array<struct<school:string,degree:string,area_of_study:string>>",
     "hashed_emails": "array<string>",
     "picture": "string",
     "mobile_phone_do_not_call": "boolean",
-    "external_urls": "array<string>",
+    "external_urls": "array<struct<type:string,url:string>>",
     "company_id": "bigint",
     "company_name": "string",
     "company_description_list": "array<string>",
@@ -53,8 +53,8 @@ PROFILE_FIELDS: Columns = {
     "company_zip_code": "string",
     "company_country": "string",
     "company_logo": "string",
-    "company_sic_codes": "array<string>",
-    "company_naics_codes": "array<string>",
+    "company_sic_codes": "array<struct<id:string,name:string>>",
+    "company_naics_codes": "array<struct<id:string,name:string>>",
     "contact_accuracy_score": "int",
     "company_website": "string",
     "company_revenue": "string",
@@ -64,7 +64,7 @@ PROFILE_FIELDS: Columns = {
     "company_ticker": "string",
     "company_ranking": "array<string>",
     "is_defunct": "boolean",
-    "company_social_media_urls": "array<string>",
+    "company_social_media_urls": "array<struct<type:string,url:string,follower_count:bigint>>",
     "company_primary_industry": "array<string>",
     "company_industries": "array<string>",
     "company_revenue_range": "string",
@@ -76,7 +76,7 @@ PROFILE_FIELDS: Columns = {
     "location_company_id": "bigint",
 }
 
-# The fields that a stored profile table must have. It may hold any of the others too.
+# The fields that a stored profile table must have. The others are its details.
 _REQUIRED_PROFILE_FIELDS = """
     contact_id company_id first_name middle_name last_name email phone job_title
     street city state zip country person_has_moved last_updated_date notice_provided_date
@@ -134,6 +134,11 @@ TABLES: Mapping[str, Columns] = {
         **{name: PROFILE_FIELDS[name] for name in _REQUIRED_PROFILE_FIELDS},
         "company_text": "string",
     },
+    "profile_details": {
+        name: kind
+        for name, kind in PROFILE_FIELDS.items()
+        if name == "contact_id" or name not in _REQUIRED_PROFILE_FIELDS
+    },
     "intent_signals": {
         "signal_id": "bigint",
         "company_id": "bigint",

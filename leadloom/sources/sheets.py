@@ -10,12 +10,14 @@ from leadloom.functions.text import clean_zip, quoted, trimmed
 from leadloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from leadloom.sources.schemas import TABLES, require_columns
 
+CODES_HEADING = "industrycodes"
+
 # The heading under which each column stands in its sheet.
 TARGET_HEADINGS = {
     "region_id": "Regnum",
     "pull_type": "pulltype",
     "industry": "Industry",
-    "industry_codes": "industrycodes",
+    "industry_codes": CODES_HEADING,
     "titles": "Titles",
     "pct": "Percentages",
     "contacts_per_site": "Contacts per site",
@@ -31,26 +33,24 @@ _TARGET_ID_HEADING = {"target_id": "target_id"}
 _EXAMPLES_IN_ERROR = 10
 
 
-def read_targets(spark: SparkSession, path: str) -> DataFrame:
+def read_targets(spark: SparkSession, path: str, codes_heading: str = CODES_HEADING) -> DataFrame:
     """Load the targeting sheet as the ``targets`` table, whatever the order of its columns.
 
     Row order matters, because a region's first row decides its kind of pull. ``target_id``
     carries that order: it is the sheet's column of that name, or else the record's number.
-    The industry codes may stand under any heading that ends in "codes", such as the vendor's.
+    Headings must match exactly. ``codes_heading`` names another one for the industry codes.
     """
     sheet = _read_text(spark, path)
-    code_headings = [heading for heading in sheet.columns if heading.endswith("codes")]
-    if len(code_headings) == 1:
-        sheet = sheet.withColumnRenamed(code_headings[0], "industry_codes")
+    headings = TARGET_HEADINGS | {"industry_codes": codes_heading}
     if "target_id" in sheet.columns:
-        targets = _typed(sheet, "targets", _TARGET_ID_HEADING | TARGET_HEADINGS, path)
+        targets = _typed(sheet, "targets", _TARGET_ID_HEADING | headings, path)
         _require_key(targets, "target_id", path)
         return targets
     if len(sheet.inputFiles()) > 1:
         raise InputError(f"{path} holds several files, so its rows need a target_id column")
     # A multi-line CSV file is never split, so the ids count up from 0 in the order of the file.
     record_number = (F.monotonically_increasing_id() + 1).alias("target_id")
-    return _typed(sheet, "targets", TARGET_HEADINGS, path).select(record_number, "*")
+    return _typed(sheet, "targets", headings, path).select(record_number, "*")
 
 
 def read_branches(spark: SparkSession, path: str) -> DataFrame:

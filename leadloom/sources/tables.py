@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.errors import InputError
+from leadloom.sources.files import find
 from leadloom.sources.schemas import TABLES, check_schema, read_schema
 
 
@@ -43,6 +44,11 @@ class Tables:
             self._opened[name] = self.verified(name) if self._verify else self._as_declared(name)
         return self._opened[name]
 
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that a job can do without; ``None`` if it is neither given nor in the folder."""
+        stored = self._folder is not None and find(self.spark, self._folder, f"{name}.parquet")
+        return self[name] if name in self._given or stored else None
+
     def verified(self, name: str) -> DataFrame:
         """A table with all the columns that it really has. Stops unless the declared ones fit."""
         given = self._given.get(name)

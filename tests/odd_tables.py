@@ -129,6 +129,7 @@ class _World:
             "companies": [self.company(n) for n in range(-5, 60)],
             "contacts": self.with_copies([self.contact(n) for n in range(-20, 700)]),
             "profiles": [self.profile(n) for n in range(-20, 720) if n % 11],
+            "profile_details": [self.details(n) for n in range(-20, 740, 3)],
             "intent_signals": self.with_copies([self.signal(n) for n in range(1500)]),
             "customer_sites": self.with_copies([self.site(n // 2) for n in range(160)]),
             "prospects": self.with_copies([self.prospect(n) for n in range(60)]),
@@ -230,6 +231,10 @@ class _World:
             **{flag: self.pick(RARE_FLAGS) for flag in flags},
         )
 
+    def details(self, n: int) -> dict:
+        codes = [[dict(id="0042", name='a "b",\n')], [None], [], None]
+        return dict(contact_id=n, metro_area=f" Área {n}", company_sic_codes=codes[n % 4])
+
     def signal(self, n: int) -> dict:
         day = date(2022, 8, 19) + timedelta(days=self.random.randrange(76))
         delay = timedelta(hours=self.pick([0, 72, 96]), microseconds=self.pick([0, 0, 1, -1]))

@@ -65,6 +65,8 @@ def test_a_missing_file_is_reported_without_a_traceback(run, file, tmp_path):
         (["regions", "--regions", 2, "--budget", BUDGET, "--no-matchback"], "1 leads"),
         (["month", 202211, "--budget", BUDGET], "3 leads"),
         (["accounts"], "0 leads: no export"),
+        (["branch", "1", "intent"], "1 leads"),
+        (["history"], "0 versions"),
         (["saved"], "0 leads"),
         (["validate"], "contacts.contact_id"),
         (["query", "plan_requests"], "3 rows"),

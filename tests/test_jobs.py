@@ -14,7 +14,7 @@ from leadloom.plans.upload import UPLOAD_FIELDS, upload_leads
 from leadloom.plans.validation import validate_inputs
 from leadloom.queries.pulls import marketing_platform_upload
 from leadloom.queries.pulls_sql import MONTHLY_LEAD_PULL
-from leadloom.sources.lasting import Versions
+from leadloom.sources.lasting import PartedTable, Versions
 from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.sheets import write_branches, write_targets
 from tests import plain
@@ -77,6 +77,23 @@ def test_regions_resume_after_a_stop(town, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_regions_before_a_failure_stay_finished(town, tmp_path, monkeypatch):
+    written, add = [], PartedTable.add
+
+    def fail_once_in_region_2(table, rows, region_id):
+        written.append(region_id)
+        if written == [1, 2]:
+            rows = rows.selectExpr("*", "string(raise_error('power cut')) AS failure")
+        add(table, rows, region_id)
+
+    monkeypatch.setattr(PartedTable, "add", fail_once_in_region_2)
+    with pytest.raises(Exception, match="power cut"):
+        ledger.run_regions(town, str(tmp_path), None, RULES, run_no=1)
+    leads = ledger.run_regions(town, str(tmp_path), None, RULES, run_no=2)
+    assert plain.rows(leads, "contact_id", "run_no") == [(12, 1), (22, 1), (41, 2)]
+    assert written == [1, 2, 2, 3]
+
+
 def test_later_months_skip_served_companies_and_never_repeat(town, tmp_path):
     pull = LeadPull(town, RULES)
     for month_no in (1, 1, 2, 3, 2):
@@ -114,8 +131,10 @@ def test_the_saved_response_pull_sets_rejected_bodies_aside(spark, odd_dir, tmp_
 def test_upserting_twice_changes_no_value(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     once = saved.upsert_profiles(tables.profiles, tables.saved_responses, str(tmp_path))
-    twice = saved.upsert_profiles(once, tables.saved_responses, str(tmp_path))
-    assert plain.bag(twice.drop("action").toArrow()) == plain.bag(once.drop("action").toArrow())
+    first = spark.read.parquet(Versions(spark, str(tmp_path)).current())
+    saved.upsert_profiles(first, tables.saved_responses, str(tmp_path))
+    second = spark.read.parquet(Versions(spark, str(tmp_path)).current())
+    assert plain.bag(second.toArrow()) == plain.bag(first.toArrow())
     untouched = ["contact_id", "company_text", "within_eu"]
     stored = once.where("action != 'inserted'")
     assert plain.rows(stored, *untouched) == plain.rows(tables.profiles, *untouched)

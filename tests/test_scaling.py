@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from leadloom import Tables
 from leadloom.catalog import QUERIES
 from leadloom.operators import matchback, titles
-from leadloom.operators.addresses import AddressBook
+from leadloom.operators.accounts import AccountSearches, searchable
+from leadloom.operators.addresses import AddressBook, address_match_pairs
 from leadloom.operators.search import eligible_contacts
 from leadloom.operators.selection import best_per_company
+from leadloom.plans.pull import territory_leads
+from leadloom.sources.scratch import materialize
+from tests import plain
 
 
 def plan_of(rows) -> str:
@@ -111,3 +115,36 @@ def test_a_building_full_of_suites_is_settled_by_its_first_tile(spark):
     suites = spark.range(3_000).selectExpr("'02134' zip", "'1 Tower Plaza Suite ' || id address")
     hits = AddressBook(suites).hits(suites, threshold=75, enough=75)
     assert hits.count() == 3_000
+
+
+def test_an_address_that_is_hot_on_both_sides_pairs_up_tile_by_tile(spark):
+    places = materialize(spark.range(500).selectExpr("id", "'02134' zip", "'100 Main St' address"))
+    pairs = address_match_pairs(places, places.withColumnRenamed("id", "other"))
+    assert re.search(r"Join \[zip#\d+, known_address#\d+, tile#", plan_of(pairs))
+    assert pairs.selectExpr("count(*)", "count(DISTINCT id, other)").first() == (250_000, 250_000)
+
+
+def test_only_people_who_pass_the_cheap_tests_reach_the_matchback(
+    spark, town_dir, table, monkeypatch
+):
+    screened, with_address_hits = [], matchback.with_address_hits
+
+    def record(people, book, *settings):
+        screened.append(plain.column(people, "contact_id"))
+        screened.append(plain.column(book.spellings, "address"))
+        return with_address_hits(people, book, *settings)
+
+    monkeypatch.setattr(matchback, "with_address_hits", record)
+    streets = ("7 Dock Ln", "14 Elm Road", "999 Far Lane")
+    prospects = table("prospects", *(dict(zip="02134", street=street) for street in streets))
+    territory_leads(Tables(spark, town_dir, prospects=prospects))
+    assert screened == [[11, 12, 13, 21, 22, 31, 32], ["100 Main Street", "7 Dock Ln"]]
+
+
+def test_broad_searches_meet_a_huge_company_as_one_cohort(town, table):
+    staff = town.contacts.where("contact_id = 11")
+    staff = staff.withColumn("contact_id", F.expr("explode(sequence(1L, 5000L))"))
+    wishes = (dict(list_row_id=n, zip="02134", radius_miles=10 * n) for n in range(100))
+    searches = AccountSearches(table("account_list", *wishes), staff, town.zip_centroids)
+    pairs = searches.match(searchable(eligible_contacts(staff, town.companies), town.zip_centroids))
+    assert plain.rows(pairs, "search_id", "n_people") == [(n, 5_000) for n in range(100)]

@@ -28,7 +28,8 @@ def sheet(tmp_path):
 @pytest.mark.parametrize(("start", "ending"), [("", "\n"), ("\ufeff", "\r\n")])
 def test_targets_are_read_by_heading_in_file_order(spark, sheet, start, ending):
     lines = [' "A" ,2.0,x,MHA,,,12.5,1', '"Chef, ""Sous""\nCook", 1 ,,,,,,', ",,,,,,,", ",,,,,,,"]
-    targets = read_targets(spark, sheet(start + TARGET_HEADER, *lines, ending=ending))
+    path = sheet(start + TARGET_HEADER, *lines, ending=ending)
+    targets = read_targets(spark, path, codes_heading="vendorcodes")
     assert plain.rows(targets, "target_id", "region_id", "titles", "pct") == [
         (1, 2, ' "A" ', 12.5),
         (2, 1, 'Chef, "Sous"\nCook', None),
@@ -37,6 +38,11 @@ def test_targets_are_read_by_heading_in_file_order(spark, sheet, start, ending):
     ]
 
 
+def test_another_column_of_codes_does_not_pass_for_the_industry_codes(spark, sheet):
+    with pytest.raises(InputError, match="lacks the columns .'industrycodes'"):
+        read_targets(spark, sheet(TARGET_HEADER.replace("vendorcodes", "zipcodes"), ",,,,,02134,,"))
+
+
 def test_branch_zips_stay_as_written(spark, sheet):
     branches = read_branches(spark, sheet(BRANCH_HEADER, "3,02134,1,7", ", 501.0,,8"))
     assert plain.rows(branches) == [(7, 1, "02134", 3, "02134"), (8, None, " 501.0", None, "00501")]
@@ -113,7 +119,8 @@ def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
 def test_a_part_written_twice_is_read_once(spark, tmp_path):
     parts = PartedTable(spark, str(tmp_path), "id bigint")
     assert parts.read().isEmpty()
-    parts.add_each(spark.range(-1, 2), "id", [-1, 0, 1, 5])
+    for part in (-1, 0, 1, 5):
+        parts.add(spark.range(-1, 2).where(f"id = {part}"), part)
     parts.add(spark.range(1, 2), 1)
     assert parts.finished() == {-1, 0, 1, 5}
     assert plain.rows(parts.read()) == [(-1,), (0,), (1,)]
@@ -137,6 +144,7 @@ def test_answers_are_classified(table):
     cases = [
         ("contact_search", 200, ' {"x": 1, "d\\u0061ta": [{}, null]}\n', "ok", 2),
         ("contact_search", 200, '{"data":[]}', "ok", 0),
+        ("contact_search", 200, '{"data":[{"id":1}],"x":1,"x":2}', "ok", 1),
         ("contact_search", 200, '{"data":[{"id":1}]', "rejected", 0),
         ("contact_search", 200, '{"data":[{"id":1}]}]', "rejected", 0),
         ("contact_search", 200, '{"data":[]} trailing', "rejected", 0),
@@ -155,6 +163,13 @@ def test_answers_are_classified(table):
     assert [row[1:] for row in classified] == cases
 
 
+def test_values_need_their_json_type_and_a_repeated_key_has_its_last_value(table):
+    body = '{"data":[{"id":"7","hasEmail":"yes"},{"id":1,"id":2,"hasEmail":true,"x":0,"x":0}]}'
+    saved = table("saved_responses", dict(endpoint="contact_search", status_code=200, body=body))
+    people = responses.flatten_contact_responses(saved)
+    assert plain.rows(people, "contact_id", "has_email") == [(2, True), (None, None)]
+
+
 def test_a_mistyped_field_costs_only_itself(table):
     body = '{"data":[{"id":1.5,"jobTitle":"A\\u2013B","company":"x"},{"id":2,"company":{"id":3}}]}'
     saved = table("saved_responses", dict(endpoint="contact_search", status_code=200, body=body))
