@@ -25,6 +25,8 @@ GROUP_SUFFIXES = 50_000
 # Suffixes take many times the room of their text, so the groups are shuffled a share at a time.
 _PASSES = 2
 
+_SAMPLES_OF_A_CROWD = 100
+
 
 def later_occurrences(
     passages: DataFrame, depth: int, group_suffixes: int = GROUP_SUFFIXES
@@ -32,18 +34,18 @@ def later_occurrences(
     """The spans ``(passage_id, start, end)`` of repeats that a smaller ``first_id`` has too.
 
     ``passages`` has ``(passage_id, first_id, passage)``, with at least ``depth`` words each, joined
-    by single spaces. A task's group has ``group_suffixes`` suffixes on average, and no subtree has
-    more than half of that.
+    by single spaces. A task's group has ``group_suffixes`` suffixes on average, and a subtree up to
+    about half of that.
     """
     split = passages.select("passage_id", "first_id", F.split("passage", " ").alias("words"))
     n_suffixes = split.agg(F.sum(F.size("words") - depth + 1)).first()[0] or 1
     suffixes = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
     suffixes = suffixes.withColumn("words", F.slice("words", F.col("start") + 1, depth))
 
-    # A prefix that is crowded at full depth is itself a deep node, whose origin the count has
-    # found. Its leaves are scattered over all groups.
-    scattered = F.xxhash64("passage_id", "start")
-    subtree = F.when(F.col("origin").isNull(), F.xxhash64("prefix")).otherwise(scattered)
+    # A prefix that is crowded at full depth is itself a deep node. Only its leaves up to the known
+    # origin have to meet. The others take that origin along, and are scattered over all groups.
+    scattered = F.when(F.col("origin") < F.col("first_id"), F.xxhash64("start", "passage_id"))
+    subtree = F.coalesce(scattered, F.xxhash64("prefix"))
     grouped = _with_prefixes(suffixes, depth, max(group_suffixes // 2, 1)).select(
         F.pmod(subtree, F.lit(math.ceil(n_suffixes / group_suffixes))).alias("group"),
         "passage_id",
@@ -64,26 +66,31 @@ def later_occurrences(
 
 
 def _with_prefixes(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
-    """Add each suffix's ``prefix``, doubled in length until at most ``limit`` suffixes have it.
+    """Add each suffix's ``prefix``, doubled in length until about ``limit`` suffixes have it.
 
-    Where even all ``depth`` words are more common than that, ``origin`` is the smallest
-    ``first_id`` that has them. Elsewhere it is null.
+    Where even all ``depth`` words are more common than that, ``origin`` is one of the smallest
+    ``first_id`` values that have them. Elsewhere it is null. Like the bounds of a range sort, the
+    prefixes come from a sample: it decides where a suffix goes, and leaves none out.
     """
-    pending = suffixes
+    lengths = sorted({min(1 << n, depth) for n in range(depth.bit_length() + 1)})
+    prefixes = [F.concat_ws(" ", F.slice("words", 1, length)) for length in lengths]
+    every = max(limit // _SAMPLES_OF_A_CROWD, 1)
+    crowded = (
+        suffixes.where(F.xxhash64("passage_id", "start") % every == 0)
+        .select(F.explode(F.array(*prefixes)).alias("longer"), "first_id")
+        .groupBy("longer")
+        .agg(F.count("*").alias("n"), F.min("first_id").alias("origin"))
+        .where(F.col("n") * every > limit)
+    )
+    crowded = broadcast_if_small(materialize(crowded.drop("n")))
     placed = suffixes.withColumns({"prefix": F.lit(""), "origin": F.col("first_id")})
-    for length in sorted({min(1 << n, depth) for n in range(depth.bit_length() + 1)}):
-        prefix = F.concat_ws(" ", F.slice("words", 1, length))
-        pending = pending.withColumn("prefix", prefix)
-        counts = pending.groupBy("prefix").agg(F.expr("count(*) n"), F.expr("min(first_id) origin"))
-        crowded = broadcast_if_small(materialize(counts.where(F.col("n") > limit).drop("n")))
-        pending = pending.join(crowded, "prefix", "left_semi")
+    for prefix in prefixes:
         placed = (
-            placed.withColumn("prefix", F.nvl2("origin", prefix, "prefix"))
+            placed.withColumn("longer", F.when(F.col("origin").isNotNull(), prefix))
+            .withColumn("prefix", F.coalesce("longer", "prefix"))
             .drop("origin")
-            .join(crowded, "prefix", "left")
+            .join(crowded, "longer", "left")
         )
-        if crowded.isEmpty():
-            break
     return placed
 
 

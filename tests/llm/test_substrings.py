@@ -31,10 +31,10 @@ def test_the_rest_keeps_its_spacing_and_spans_are_maximal(spark):
     ]
 
 
-@pytest.mark.parametrize("group_suffixes", [40, 100_000])
+@pytest.mark.parametrize("group_suffixes", [40, 400, 100_000])
 def test_the_trees_find_the_same_under_prefixes_of_any_length(spark, group_suffixes):
     dice = random.Random(1)
-    passages = [(n, n // 2, dice.choices("abc", [6, 2, 1], k=5 + n)) for n in range(40)]
+    passages = [(n, n // 2, dice.choices("abc", [6, 2, 1], k=5 + n)) for n in range(90)]
     first, expected = {}, []
     for passage_id, first_id, words in passages:
         for start, window in enumerate(brute.windows(words, 5)):
