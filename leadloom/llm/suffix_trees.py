@@ -51,7 +51,7 @@ def later_occurrences(
         "passage_id",
         "start",
         "first_id",
-        F.coalesce("origin", "first_id").alias("origin"),
+        F.least("origin", "first_id").alias("origin"),
         F.concat_ws(" ", "words").alias("suffix"),
     )
     found = []

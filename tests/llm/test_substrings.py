@@ -45,6 +45,12 @@ def test_the_trees_find_the_same_under_prefixes_of_any_length(spark, group_suffi
     assert plain.rows(later_occurrences(table, 5, group_suffixes)) == expected
 
 
+def test_a_crowded_window_stays_only_in_its_first_passage_even_if_that_is_not_sampled(spark):
+    passages = spark.range(20_000).selectExpr("id passage_id", "id first_id", "'a b c' passage")
+    later = later_occurrences(passages, 3, group_suffixes=10_000)
+    assert plain.column(later, "passage_id") == list(range(1, 20_000))
+
+
 def test_the_sieve_lets_only_shared_passages_through(spark):
     shared = corpus.SHARED.replace("\n", " ")
     docs = [Doc(n, f"{corpus.prose(n + 9, n)} a{n} {shared} z{n}") for n in range(30)]
