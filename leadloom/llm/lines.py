@@ -35,12 +35,13 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         .drop("n")
     )
     later = windows.join(firsts, "hash").where(place != F.col("first"))
-    removed = merge_spans(later.select(KEY, "start", "end"), KEY, "removed_lines")
+    # The spans grow with the corpus, so they are never broadcast, however well they compress.
+    removed = merge_spans(later.select(KEY, "start", "end"), KEY, "removed_lines").hint("merge")
 
     name = spare_name(docs)
     lines, spans = F.col(name), F.col("removed_lines")
     return (
-        annotate(docs, materialize(removed), document_key())
+        annotate(docs, removed, document_key())
         .withColumns({name: F.split("text", "\n"), "removed_lines": or_no_spans("removed_lines")})
         .withColumns(
             {
