@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,13 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Make a short text the whole content of a file."""
+    system, path = file_system(spark, file)
+    with closing(system.create(path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def file_system(spark: SparkSession, location: str):
     """The Hadoop file system that holds a location, and the location as one of its paths."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,7 +1,7 @@
 """Output folders that stay correct when a job stops halfway or runs twice.
 
 Every write goes to a new subfolder, which counts only once a marker file says that it is whole.
-Nothing is overwritten or deleted, so readers never see half a write.
+No data is overwritten or deleted, so readers never see half a write.
 """
 
 import uuid
@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.sources import files
 
 _MARKER = "_FINISHED"
+_POINTER = "_CURRENT"
 
 
 class Versions:
-    """An output that each run replaces: ``<path>/version-<n>``, of which the newest counts."""
+    """An output that each run replaces: ``<path>/version-<n>``, of which the newest counts.
+
+    For readers outside this library, the file ``<path>/_CURRENT`` names that folder. It is updated
+    last, so it never names an unfinished one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -32,12 +37,16 @@ class Versions:
         """Give a new folder to write to, which becomes current if the block succeeds."""
         folder = self._next_folder()
         yield folder
-        _finish(self._spark, folder)
+        self._make_current(folder)
 
     def withdraw(self) -> None:
         """Replace the current version, if any, by an empty one, so that it isn't taken for new."""
         if self.current():
-            _finish(self._spark, self._next_folder())
+            self._make_current(self._next_folder())
+
+    def _make_current(self, folder: str) -> None:
+        _finish(self._spark, folder)
+        files.write_text(self._spark, f"{self._path}/{_POINTER}", folder.rpartition("/")[2])
 
     def _next_folder(self) -> str:
         begun = files.find(self._spark, self._path, "version-[0-9]*")

@@ -101,9 +101,10 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     path, numbers = f"{tmp_path}/export [1]", spark.range(5)
     assert write_leads_csv(numbers.limit(0), path) is None
     assert not Path(path).exists()
-    for count in (5, 2, 0):
+    for version, count in enumerate((5, 2, 0), 1):
         write_leads_csv(numbers.limit(count), path)
         assert read_leads_csv(spark, path, numbers.schema).count() == count
+        assert Path(path, "_CURRENT").read_text() == f"version-0000{version}"
 
 
 def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
@@ -112,6 +113,7 @@ def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         publish_table(spark.range(3).selectExpr("int(raise_error('disk full')) id"), str(tmp_path))
     assert spark.read.parquet(versions.current()).count() == 3
+    assert (tmp_path / "_CURRENT").read_text() == "version-00001"
     publish_table(spark.range(1), str(tmp_path))
     assert spark.read.parquet(versions.current()).count() == 1
 
