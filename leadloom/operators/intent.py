@@ -39,8 +39,16 @@ def route_signals(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Repeat each signal of a domestic company for every request that covers its headquarters."""
-    domestic = employers(companies.where(F.col("country") == rules.country))
-    return route_to_requests(signals.join(domestic, "company_id"), requests, reach, ["hq_zip"])
+    located = signals.join(_domestic(companies, rules), "company_id")
+    return route_to_requests(located, requests, reach, ["hq_zip"])
+
+
+def company_routes(
+    requests: DataFrame, companies: DataFrame, reach: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The requests that :func:`route_signals` sends the signals of each ``company_id`` to."""
+    routed = route_to_requests(_domestic(companies, rules), requests, reach, ["hq_zip"])
+    return routed.select(*REQUEST_KEY, "company_id")
 
 
 def top_signals(routed: DataFrame, k: int = DEFAULT_RULES.signals_per_request) -> DataFrame:
@@ -95,3 +103,7 @@ def weekly_surges(
         .where((count >= min_signals) & (count * prior_weeks >= F.col("n_prior") * factor))
         .select("company_id", "topic", "week_start", "n_signals", "n_prior", "best_score")
     )
+
+
+def _domestic(companies: DataFrame, rules: Rules) -> DataFrame:
+    return employers(companies.where(F.col("country") == rules.country))

@@ -7,12 +7,18 @@ in Spark's state store, without a watermark.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.operators.intent import distinct_signals, is_strong, qualifying_signals, route_signals
+from leadloom.operators.intent import (
+    company_routes,
+    distinct_signals,
+    is_strong,
+    qualifying_signals,
+)
 from leadloom.operators.quotas import INTENT
 from leadloom.plans.pull import LeadPull
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import ddl
+from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import StreamJob, SummaryJob
 
@@ -20,7 +26,10 @@ _MICROS_AN_HOUR = 3_600_000_000
 
 
 class SignalRouting(StreamJob):
-    """Alerts every intent request that a qualifying signal belongs to."""
+    """Alerts every intent request that a qualifying signal belongs to.
+
+    Each company's requests are worked out once, when the job starts, so a batch costs one join.
+    """
 
     source = "intent_signals"
     columns = {
@@ -35,17 +44,15 @@ class SignalRouting(StreamJob):
     def __init__(self, tables: Tables, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(tables, folder, rules)
         pull = LeadPull(tables, rules, [INTENT])
-        self._requests, self._reach = in_parallel(
-            tables.spark, lambda: pull.requests, lambda: pull.reach
-        )
+        requests, reach = in_parallel(tables.spark, lambda: pull.requests, lambda: pull.reach)
+        self._routes = materialize(company_routes(requests, tables.companies, reach, rules))
         self._alerts = self.table("alerts", ddl(self.columns))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return qualifying_signals(stream, self.rules)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        signals, companies = self.detach(batch), self.tables.companies
-        routed = route_signals(signals, self._requests, companies, self._reach, self.rules)
+        routed = self.detach(batch).join(self._routes, "company_id")
         self._alerts.add(routed.select(*self.columns), batch_id)
 
     def result(self) -> DataFrame:
