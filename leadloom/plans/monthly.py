@@ -15,6 +15,9 @@ from leadloom.sources.scratch import materialize
 from leadloom.sources.sheets import CODES_HEADING, read_branches, read_targets
 from leadloom.sources.tables import Tables
 
+_SEARCHED_TABLES = ("zip_centroids", "companies", "contacts", "intent_signals", "profiles")
+_MATCHBACK_TABLES = ("customer_sites", "prospects")
+
 
 class MonthlyRun(NamedTuple):
     """The outcome of a monthly run. ``leads_folder`` is ``None`` if there were no leads."""
@@ -48,6 +51,7 @@ def run_monthly_pull(
         lambda: read_branches(spark, branches_csv),
     )
     tables = Tables(spark, data_dir, verify=True, targets=targets, branches=branches)
+    tables.open(*_SEARCHED_TABLES, *(_MATCHBACK_TABLES if matchback else ()))
     pull = LeadPull(tables, rules)
     picks, details = in_parallel(spark, pull.picks, lambda: tables.optional("profile_details"))
     leads = with_lead_fields(picks.select(*PICK_COLUMNS), pull.profiles, rules, PROFILE_FIELDS)

@@ -1,8 +1,11 @@
 """The inputs of a job, by name."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.errors import InputError
+from leadloom.session import in_parallel
 from leadloom.sources.files import find
 from leadloom.sources.schemas import TABLES, check_schema, read_schema
 
@@ -44,6 +47,10 @@ class Tables:
             self._opened[name] = self.verified(name) if self._verify else self._as_declared(name)
         return self._opened[name]
 
+    def open(self, *names: str) -> None:
+        """Open several tables at once, so that a faulty one stops a job before its work begins."""
+        in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
+
     def optional(self, name: str) -> DataFrame | None:
         """A table that a job can do without; ``None`` if it is neither given nor in the folder."""
         stored = self._folder is not None and find(self.spark, self._folder, f"{name}.parquet")
