@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from leadloom import Tables
+from leadloom.catalog import QUERIES
 from leadloom.session import build_session
 from leadloom.sources.schemas import TABLES, ddl
 from tests import plain
@@ -66,6 +67,18 @@ def town(spark, town_dir) -> Tables:
     return Tables(spark, town_dir)
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Runs a query on the town, with some tables replaced."""
+
+    def run(name, **tables):
+        folder = tmp_path_factory.mktemp("tables")
+        write_tables(folder, TOWN | tables)
+        return QUERIES[name](spark, str(folder))
+
+    return run
+
+
 @pytest.fixture
 def table(spark):
     """Builds an input table from dicts. Columns that a dict lacks are null."""

@@ -16,24 +16,11 @@ from leadloom.queries.pulls_sql import ACCOUNT_LIST_LEADS
 from leadloom.sources.lasting import Versions
 from leadloom.sources.schemas import PROFILE_FIELDS, check_schema
 from tests import plain
-from tests.odd_tables import write_tables
 from tests.town import BUDGET, FAR, HERE, TOWN
 
 SIGNAL, COMPANY = TOWN["intent_signals"][0], TOWN["companies"][0]
 
 
-@pytest.fixture
-def ask(spark, tmp_path_factory):
-    """Runs a query on the town, with some tables replaced."""
-
-    def run(name, **tables):
-        folder = tmp_path_factory.mktemp("tables")
-        write_tables(folder, TOWN | tables)
-        return QUERIES[name](spark, str(folder))
-
-    return run
-
-
 def answer(response_id, day, data, endpoint="enrich", **changes):
     body = json.dumps({"data": {"result": [{"data": data}]} if endpoint == "enrich" else data})
     fetched_at = datetime(2022, 11, day, 23, tzinfo=UTC)
