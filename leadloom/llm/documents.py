@@ -26,6 +26,14 @@ def document_key(*more: str) -> Column:
     )
 
 
+def typed_like(key: Column, stored: DataFrame, column: str) -> Column:
+    """A struct key in the type that it has as a column of a stored table, where fields may be null.
+
+    A join of the two then needs no cast, so it shares its shuffle with a window over the same key.
+    """
+    return key.cast(stored.schema[column].dataType)
+
+
 def annotate(rows: DataFrame, results: DataFrame, key: Column) -> DataFrame:
     """Add to each row the columns of ``results``, which has at most one row per ``KEY``.
 

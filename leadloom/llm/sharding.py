@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.errors import InputError
-from leadloom.llm.documents import KEY, document_key, spare_name
+from leadloom.llm.documents import KEY, document_key, spare_name, typed_like
 from leadloom.llm.running import totals_before
 from leadloom.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, n_shards: int, together: Column | str = "text
     name = spare_name(docs)
     repeat = F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1
     return (
-        docs.withColumns({name: member, "size": size})
+        docs.withColumns({name: typed_like(member, slotted, "member"), "size": size})
         .drop("shard", "slot")
         .join(slotted.select(F.col("member").alias(name), "shard", "slot"), name)
         .withColumn("slot", F.col("slot") + repeat)

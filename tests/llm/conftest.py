@@ -24,3 +24,18 @@ def sample(sample_dir) -> list[corpus.Doc]:
 def sample_items(sample_dir) -> list[tuple[int, str]]:
     rows = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
     return [(row["item_id"], row["text"]) for row in rows]
+
+
+@pytest.fixture
+def steps_after_scan(session_settings):
+    """Lists the steps that a result's leftmost input goes through when no table is small."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def steps(result) -> list[str]:
+        node, names = result._jdf.queryExecution().executedPlan().executedPlan(), []
+        while node.children().nonEmpty():
+            names.append(node.nodeName())
+            node = node.children().head()
+        return names[::-1]
+
+    return steps

@@ -41,6 +41,10 @@ def test_odd_rows_each_get_a_slot(odd_docs):
     check_schedule(corpus.bag(rows, "text", "size", "shard", "slot").elements(), 7)
 
 
+def test_the_texts_are_shuffled_once(odd_docs, steps_after_scan):
+    assert steps_after_scan(assign_shards(odd_docs, 7)).count("Exchange") == 1
+
+
 def test_any_column_can_hold_rows_together_and_files_follow_the_slots(spark, tmp_path):
     docs = [Doc(n, "same", source="hot" if n % 3 == 0 else f"s{n}") for n in range(90)]
     write_shards(assign_shards(corpus.frame(spark, docs), 4, "source"), str(tmp_path / "shards"))
