@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from leadloom.errors import InputError
 from leadloom.llm.batches import measure_text, offsets_of, split_words, text_bytes
-from leadloom.llm.documents import KEY, annotate, document_key, spare_name
+from leadloom.llm.documents import KEY, annotate, document_key, spare_name, typed_like
 from leadloom.llm.pigeonring import link_fingerprints
 from leadloom.operators.components import connected_components
 from leadloom.sources.scratch import materialize
@@ -37,16 +37,22 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """Keep one row, that of the smallest ``doc_id``, of each group of :func:`group_near_copies`."""
+    """Keep one row, that of the smallest ``doc_id``, of each group of :func:`group_near_copies`.
+
+    Of rows that repeat both id and text, one stays. Each task drops its own repeats before the one
+    shuffle of the texts, so a row may come any number of times.
+    """
     name = spare_name(docs)
     kept = _groups(docs, shingle_words, distance).where("representative")
+    keyed = docs.withColumn(name, typed_like(document_key(), kept, KEY))
+    number = spare_name(keyed)
     repeat = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    # The kept keys are distinct. A semi-join would be moved ahead of the window, repeats and all.
     return (
-        docs.withColumn(name, document_key())
-        .join(kept.select(F.col(KEY).alias(name)), name, "left_semi")
-        .withColumn(name, repeat)
-        .where(F.col(name) == 1)
-        .drop(name)
+        keyed.withColumn(number, repeat)
+        .where(F.col(number) == 1)
+        .join(kept.select(F.col(KEY).alias(name)), name)
+        .drop(name, number)
     )
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from leadloom.llm import queries
 from leadloom.llm.pigeonring import Ring, link_fingerprints
-from leadloom.llm.simhash import group_near_copies
+from leadloom.llm.simhash import drop_near_copies, group_near_copies
 from tests import plain
 from tests.llm import brute, corpus
 
@@ -54,6 +54,20 @@ def test_odd_rows_match_brute_force(odd_docs):
     assert {(0, 0, 0), (1, 0, 0), (None, 0, 0)} < set(found)
 
 
+def test_repeated_rows_go_before_the_one_shuffle_of_the_texts(odd_docs, steps_after_scan):
+    kept = drop_near_copies(odd_docs.union(odd_docs).coalesce(2))
+    steps = steps_after_scan(kept)
+    assert steps.count("Exchange") == 1
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+    prints = [brute.fingerprint(doc.text) for doc in corpus.ODD]
+    group_of = {value: group for group in brute.hamming_groups(set(prints), 4) for value in group}
+    firsts = {(group_of[value], first) for _, value, first in brute.near_copies(corpus.ODD)}
+    found = [(group_of[brute.fingerprint(row.text)], row.doc_id) for row in corpus.collected(kept)]
+    assert Counter(found) == Counter(firsts)
+    assert kept.columns == odd_docs.columns
+
+
 def test_no_documents(no_docs):
     assert group_near_copies(no_docs).select("fingerprint", "component_id").collect() == []
 
