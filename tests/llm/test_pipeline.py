@@ -3,6 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from leadloom.llm.queries import read_table
 from leadloom.sources.scratch import materialize
+from tests import plain
 from tests.llm import brute, corpus
 from tests.llm.corpus import Doc
 
@@ -34,6 +35,23 @@ def test_each_stage_takes_effect_among_odd_rows(spark, sample_dir, sample, sampl
     assert len(corpus.bag(sharded, "text", "shard")) == len(set(mixed))
 
 
+def test_decontamination_alone_keeps_null_texts_and_repeated_rows(spark, odd_docs, tmp_path):
+    items = [(1, corpus.SHARED), (2, None), (None, "")]
+    benchmark = plain.frame(spark, items, "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = corpus.collected(corpus_pipeline.decontaminate(spark, odd_docs, str(tmp_path)))
+    verdicts = zip(corpus.ODD, brute.contamination(corpus.ODD, items), strict=True)
+    assert corpus.bag(rows, *Doc._fields) == Counter(doc for doc, hit in verdicts if not hit[-1])
+
+
+def test_mixing_alone_skips_wordless_texts_and_draws_repeats_together(spark, odd_docs):
+    rows = corpus.collected(corpus_pipeline.mix(spark, odd_docs.union(odd_docs), ""))
+    given, drawn = Counter(corpus.ODD * 2), corpus.bag(rows, *Doc._fields)
+    assert {count / given[doc] for doc, count in drawn.items()} == {1, 2}
+    assert all(brute.words(row.text) for row in rows)
+    assert None in {row.source for row in rows} & {row.doc_id for row in rows}
+
+
 def test_a_run_that_keeps_nothing_gives_no_rows(spark, sample_dir, tmp_path):
     docs = corpus.frame(spark, [Doc(1, None), Doc(None, "")])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
