@@ -1,4 +1,10 @@
-"""From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard."""
+"""From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
+
+Each stage also works by itself, on any documents. It reads texts of any length whole, takes a null
+text for an empty one, puts a null id after all others, and gives no rows for no rows. Extra columns
+pass through unchanged, whatever their names, except that the last stage replaces the three that it
+adds. Ties go as the stage's operator states.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +19,26 @@ from leadloom.sources.scratch import materialize, release_shuffle_files
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included."""
+    """Drop what the quality rules reject, null and empty texts included.
+
+    Repeated rows stay or go together, and a null language is a language of its own.
+    """
     return keeping_columns(docs, lambda rows: apply_quality_rules(rows).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Repeated rows are copies too."""
+    """Keep the smallest id of each group of near copies.
+
+    Repeated rows are copies too, and so are all texts without words.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the benchmark. Null texts stay."""
+    """Drop the documents of which a twentieth or more quotes the benchmark.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return keeping_columns(
         docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated")
@@ -31,7 +46,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every time that the mix draws it: none, one or two."""
+    """Give each document a row for every time that the mix draws it: none, one or two.
+
+    Texts without words go, repeated rows are drawn together, and the null source is a source too.
+    """
     return keeping_columns(docs, lambda rows: drawn_documents(production_mix(rows)))
 
 
