@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         edges = leaders.selectExpr("leader AS a", "explode(rivals) AS b").where("a != b")
         if edges.isEmpty():
             break
-        edges = edges.distinct()
+        edges = _by_neighbourhood(edges)
 
     components = passes.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(passes):
@@ -38,6 +38,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components
 
 
+def _by_neighbourhood(edges: DataFrame) -> DataFrame:
+    """Bring each node's edges together, so that chunks merge whole neighbourhoods, not lone edges.
+
+    Adaptive execution splits a hub's edges among several tasks, which loses no link.
+    """
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+
+
 def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each node's ``leader``, and its ``rivals``: the leader of every chunk that holds the node."""
     # In a fixed order, a task that runs again after a lost executor forms the same chunks.
