@@ -81,6 +81,14 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(sizes)])
 
 
+def in_slices(
+    measure: Callable[[slice], Mapping[str, Any]], sizes: np.ndarray, limit: int
+) -> dict[str, np.ndarray]:
+    """Measure items one of their :func:`even_slices` at a time, and join the results."""
+    parts = [measure(slice(*ends)) for ends in list(even_slices(sizes, limit)) or [(0, 0)]]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive items begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

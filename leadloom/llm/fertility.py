@@ -1,6 +1,7 @@
 """How well the vocabularies of two public tokenizers fit a text."""
 
 import base64
+from array import array
 from collections.abc import Mapping
 from itertools import chain
 from string import whitespace
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from leadloom.llm.batches import Words, offsets_of, split_runs, text_bytes
+from leadloom.llm.batches import Words, in_slices, offsets_of, split_runs, text_bytes
 
 FERTILITY_FIELDS = (
     "script string, n_tokens bigint, chars_per_token double, chars_per_byte_token double, "
@@ -30,6 +31,10 @@ BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # The byte-level tokenizer fails on huge unbroken runs, so it gets them in stretches of this length.
 _STRETCH_CHARS = 10_000
 
+# How many words are Python objects at a time, and about how many tokens are tallied at a time.
+_SLICE_WORDS = 1 << 13
+_SLICE_TOKENS = 1 << 17
+
 # The last UTF-8 bytes of everything that either tokenizer treats as a space.
 _SPACE_ENDS = np.isin(
     np.arange(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace() or c == "▁"]
@@ -66,30 +71,46 @@ class FertilityMeter:
     def __call__(self, texts: pa.Array) -> Mapping[str, np.ndarray]:
         words = _split_after_words(texts)
         codes, distinct = words.coded()
-        spelled = distinct.to_pylist()
-        encoded = self._pieces.encode(spelled, num_threads=1)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        tokens = pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(codes).flatten()
-        n_tokens = words.totals(lengths[codes])
-        byte_lengths = np.fromiter(map(self._count_byte_tokens, spelled), np.int64, len(spelled))
-
-        cells = np.repeat(np.arange(len(texts)) * len(self._pieces), n_tokens)
-        cells += tokens.to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-        owners, kinds = np.divmod(cells, len(self._pieces))
-        shares = counts / n_tokens[owners]
+        pieces, byte_lengths = self._tokenize(distinct)
+        n_tokens = words.totals(pieces.value_lengths().to_numpy()[codes])
 
-        def per_text(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, amounts, len(texts))
+        def spread(some: slice) -> Mapping[str, np.ndarray]:
+            tokens = pieces.take(codes[words.bounds[some.start] : words.bounds[some.stop]])
+            return self._spread(tokens.flatten().to_numpy(), n_tokens[some])
 
         chars = pc.utf8_length(texts).to_numpy()
-        pairs, equal_pairs = n_tokens * (n_tokens - 1.0), per_text(counts * (counts - 1.0))
         return {
             "script": _main_scripts(words, codes, distinct),
             "n_tokens": n_tokens,
             "chars_per_token": chars / np.maximum(n_tokens, 1),
             "chars_per_byte_token": chars / np.maximum(words.totals(byte_lengths[codes]), 1),
+            **in_slices(spread, n_tokens, _SLICE_TOKENS),
+        }
+
+    def _tokenize(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each word's list of pieces, and its number of byte-level tokens."""
+        ids, lengths, byte_lengths = array("i"), array("i"), array("i")
+        for start in range(0, len(words), _SLICE_WORDS):
+            spelled = words.slice(start, _SLICE_WORDS).to_pylist()
+            encoded = self._pieces.encode(spelled, num_threads=1)
+            ids.extend(chain.from_iterable(encoded))
+            lengths.extend(map(len, encoded))
+            byte_lengths.extend(map(self._count_byte_tokens, spelled))
+        pieces = pa.LargeListArray.from_arrays(offsets_of(np.asarray(lengths)), np.asarray(ids))
+        return pieces, np.asarray(byte_lengths)
+
+    def _spread(self, tokens: np.ndarray, n_tokens: np.ndarray) -> Mapping[str, np.ndarray]:
+        """How the pieces of some consecutive texts are spread over the vocabulary."""
+        cells = np.repeat(np.arange(len(n_tokens)) * len(self._pieces), n_tokens) + tokens
+        cells, counts = np.unique(cells, return_counts=True)
+        owners, kinds = np.divmod(cells, len(self._pieces))
+        shares = counts / n_tokens[owners]
+
+        def per_text(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, amounts, len(n_tokens))
+
+        pairs, equal_pairs = n_tokens * (n_tokens - 1.0), per_text(counts * (counts - 1.0))
+        return {
             "byte_fallback_share": per_text(shares * self._is_fallback[kinds]),
             "token_entropy": per_text(-shares * np.log2(shares)),
             "collision_entropy": np.log2((pairs + 1) / (equal_pairs + 1)),

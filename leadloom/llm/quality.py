@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.batches import Measure, covered, descend, measure_text, split_words
+from leadloom.llm.batches import Measure, covered, descend, in_slices, measure_text, split_words
 from leadloom.llm.documents import KEY, annotate, document_key, spare_name, with_fields
 from leadloom.llm.fertility import FERTILITY_FIELDS, FertilityMeter
 from leadloom.llm.vocabularies import BYTE_RANKS, PIECE_MODEL, read_vocabulary
@@ -38,7 +38,10 @@ LEAST_REACH = {
     "collision_entropy": 0.75,
 }
 
+# The texts of a large slice share more words, which saves tokenizing. The base counts gain nothing
+# from that, and take many times their texts' bytes to work out.
 _SLICE_BYTES = 8 << 20
+_BASE_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -156,7 +159,13 @@ def _fails_base(rules: QualityRules) -> Column:
 
 def _meter(piece_model: bytes, byte_ranks: bytes) -> Measure:
     fertility = FertilityMeter(piece_model, byte_ranks)
-    return lambda texts: {**_base_counts(texts), **fertility(texts)}
+
+    def measure(texts: pa.Array) -> Mapping[str, np.ndarray]:
+        sizes = pc.binary_length(texts).to_numpy()
+        counts = in_slices(lambda some: _base_counts(texts[some]), sizes, _BASE_SLICE_BYTES)
+        return {**counts, **fertility(texts)}
+
+    return measure
 
 
 def _base_counts(texts: pa.Array) -> Mapping[str, np.ndarray]:

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leadloom.llm.batches import split_words
+from leadloom.llm.batches import in_slices, split_words
 from leadloom.llm.documents import broadcast_if_small
 from leadloom.llm.running import totals_before
 from leadloom.llm.spans import merge_spans
@@ -22,6 +23,16 @@ def test_batches_split_like_the_pattern(texts, skipped):
     assert split == [brute.words(text) for text in texts[skipped:]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9)), st.integers(1, 12))
+def test_slices_stay_near_their_limit_and_miss_no_item(sizes, limit):
+    def measure(some: slice):
+        assert sum(sizes[some][:-1]) < limit
+        return {"size": sizes[some]}
+
+    assert in_slices(measure, np.array(sizes, np.int64), limit)["size"].tolist() == sizes
+
+
 def test_running_totals_carry_over_the_slices_of_a_hot_group(spark, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     dice = random.Random(1)
