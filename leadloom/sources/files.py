@@ -32,5 +32,10 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 def file_system(spark: SparkSession, location: str):
     """The Hadoop file system that holds a location, and the location as one of its paths."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = hadoop_path(spark, location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """A location in the form that the methods of a :func:`file_system` take."""
+    return spark._jvm.org.apache.hadoop.fs.Path(location)
