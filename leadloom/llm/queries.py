@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.llm.clustering import cluster_vectors
 from leadloom.llm.decontamination import find_contamination
 from leadloom.llm.lines import remove_repeated_lines
 from leadloom.llm.mixing import cycled_weights, mix_sources
@@ -13,7 +14,9 @@ from leadloom.llm.substrings import remove_repeated_passages
 from leadloom.llm.token_counts import count_tokens
 from leadloom.llm.toxicity import fit_severity_model, score_toxicity, training_examples
 from leadloom.llm.urls import ALLOW, BLOCK, count_page_words, filter_urls
+from leadloom.llm.warc import read_warc, write_warc
 from leadloom.llm.words import words
+from leadloom.sources.scratch import scratch_folder
 
 # A flagged document has grade 1, or 2 and 3 from these many abusive terms on.
 SEVERITY_STEPS = (5, 15)
@@ -28,7 +31,7 @@ URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of the corpus tables, such as ``documents``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -119,3 +122,29 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = group_near_copies(read_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return grouped.select("doc_id", digits, "component_id")
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, with the spread of that cluster and of all of them."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    members, clusters = cluster_vectors(vectors, dimensions=64, n_clusters=8, seed=3)
+    (inertia,) = clusters.agg(F.sum("cluster_inertia")).first()
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    figures = clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.sha2(listed, 256).alias("centroid_sha256"),
+    )
+    described = members.join(F.broadcast(figures), "cluster")
+    return described.select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to web archives, and list the records that are read back from them."""
+    folder = scratch_folder(spark)
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records, gaps = read_warc(spark, folder, payloads=False)
+    if gap := gaps.first():
+        raise OSError(f"{gap.path} was damaged in storage: {gap.problem} at byte {gap.start}")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

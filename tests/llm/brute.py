@@ -1,10 +1,11 @@
 """Slow and obvious versions of the corpus operators."""
 
+import hashlib
 import heapq
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import duckdb
 from xxhash import xxh64_intdigest
@@ -144,3 +145,54 @@ def near_copies(docs, distance=4):
         ids[group_of[value]].append(doc.doc_id)
     for doc, value in zip(docs, prints, strict=True):
         yield doc.doc_id, value, min(ids[group_of[value]], key=rank)
+
+
+def repairs(rows, costs=(3, 4, 3, 3)):
+    """A conversation's report, from its ``(turn, role, text)`` rows, by trying every edit.
+
+    Repairs that spell the same initials have the same future, so only the best of them goes on.
+    """
+    rerole, delete, insert, truncation = costs
+    filled = [(turn, *(" " if v is None else v for v in values)) for turn, *values in rows]
+    filled.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1:]))
+    faults, best = Counter(), {"": (0, "", ())}
+
+    def extended(edits):
+        after = {}
+        for initials, (cost, audit, lines) in best.items():
+            for price, letter, role, text in edits:
+                spelled = initials if role is None else initials + (role[:1] or "?")
+                added = () if role is None else (f"{role}:{text}",)
+                repair = (cost + price, audit + letter, lines + added)
+                if re.fullmatch("s?(ua)*u?", spelled):
+                    after[spelled] = min(repair, after.get(spelled, repair))
+        return after
+
+    insertions = [(0, "", None, None), (insert, "I", "user", ""), (insert, "I", "assistant", "")]
+    for at, (_, role, text) in enumerate(filled):
+        edits, bare = [(delete, "D", None, None)], "".join(words(text))
+        if not bare:
+            faults["blank"] += 1
+        elif (role, text) in [row[1:] for row in filled[:at]]:
+            faults["duplicate"] += 1
+        else:
+            faults["truncated"] += bare[-1] not in ".!?"
+            extra = truncation * (bare[-1] not in ".!?")
+            edits += [(extra + rerole, "R", other, text) for other in ("user", "assistant")]
+            edits.append((extra, "K", role, text))
+        for step in (insertions, insertions, edits):
+            best = extended(step)
+    for step in (insertions, insertions):
+        best = extended(step)
+
+    cost, audit, lines = min(v for spelled, v in best.items() if re.fullmatch("(s?(ua)+)?", spelled))
+    turns = {turn for turn, _, _ in filled} - {None}
+    pairs = [(a[1][:1], b[1][:1]) for a, b in pairwise(filled)]
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(pair not in [("s", "u"), ("u", "a"), ("a", "u")] for pair in pairs),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(lines).encode()).hexdigest(),
+    )
