@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leadloom.sources.files import file_system, literal
 
@@ -26,9 +27,33 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     The result belongs to ``session``, by default that of ``rows``.
     """
     spark = session or rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal(folder))
+    return _store(spark, rows, scratch_folder(spark))
+
+
+def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The stored ``rows``, followed by the values of some aggregates over all of them.
+
+    The aggregates are taken during the write, and cost no job of their own.
+    """
+    observation = Observation()
+    named = (metric.alias(f"metric_{number}") for number, metric in enumerate(metrics))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *observation.get.values()
+
+
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and keep only the last result.
+
+    A step's own scratch tables, and its input, are removed as soon as its result is stored.
+    """
+    spark, spent = rows.sparkSession, []
+    for step in steps:
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            rows = _store(spark, step(rows), folder)
+        _remove(spark, spent)
+        spent = [folder]
+    return rows
 
 
 def release_shuffle_files(spark: SparkSession) -> None:
@@ -62,9 +87,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            system, path = file_system(spark, folder)
-            system.delete(path, True)
+        _remove(spark, made)
+
+
+def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
+
+
+def _remove(spark: SparkSession, scratch_folders: list[str]) -> None:
+    for folder in scratch_folders:
+        system, path = file_system(spark, folder)
+        system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -108,3 +108,25 @@ def rows(result, *columns):
 def column(result, name):
     """The values of one column, sorted."""
     return [value for (value,) in rows(result, name)]
+
+
+def executed_steps(result):
+    """Run a DataFrame, and list the name and the metrics of each step of its final plan."""
+    result.collect()
+    pending, steps = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        name, metrics, children = node.nodeName(), node.metrics(), node.children()
+        wanted = (key for key in ("numOutputRows", "numFiles") if metrics.contains(key))
+        steps.append((name, {key: metrics.apply(key).value() for key in wanted}))
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending.extend(children.apply(n) for n in range(children.size()))
+    return steps
+
+
+def most_rows(result):
+    """The largest number of rows that any step of a DataFrame's plan gives."""
+    return max(metrics.get("numOutputRows", 0) for _, metrics in executed_steps(result))
