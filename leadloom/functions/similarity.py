@@ -9,6 +9,7 @@ Spark has no longest-common-subsequence function, so the score runs on Arrow bat
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -71,46 +72,50 @@ def _split_words(left: pa.Array, right: pa.Array) -> tuple[pa.Array, pa.Array, p
 def _common_subsequence_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The bit-vector method of Crochemore et al. (2001), for all pairs of a batch at once.
 
-    Every character of the shorter text owns a bit, and the cleared bits count the subsequence.
+    Every character of the shorter text owns a bit, and the cleared bits count the subsequence. Each
+    machine word of those bits is a *lane*. A lane runs one character behind the one before it,
+    whose carry it needs, so all lanes of all pairs advance in the same step.
     """
     swapped = pa.array(_lengths(left) > _lengths(right))
     left, right = pc.if_else(swapped, right, left), pc.if_else(swapped, left, right)
-    fits = _lengths(left) <= _WORD_BITS
-    masks = np.zeros((_ASCII_CODES, len(left)), np.uint64)
-    for position, (rows, codes) in enumerate(_by_position(left, np.flatnonzero(fits))):
-        masks[codes, rows] |= np.uint64(1 << position)
-    state = ~np.zeros(len(left), np.uint64)
-    for rows, codes in _by_position(right, np.flatnonzero(fits)):
-        state[rows] = _advance(state[rows], masks[codes, rows])
-    lengths = np.bitwise_count(~state).astype(np.int64)
-    for row in np.flatnonzero(~fits):
-        lengths[row] = _long_subsequence_length(left[row].as_py(), right[row].as_py())
-    return lengths
-
-
-def _long_subsequence_length(left: str, right: str) -> int:
-    """The same method on Python's unbounded integers, for a text that outgrows a machine word."""
-    masks = [0] * _ASCII_CODES
-    for position, code in enumerate(left.encode()):
-        masks[code] |= 1 << position
-    state = -1
-    for code in right.encode():
-        state = _advance(state, masks[code])
-    return (~state).bit_count()
-
-
-def _advance[Bits: (int, np.ndarray)](state: Bits, mask: Bits) -> Bits:
-    return (state + (state & mask)) | (state & ~mask)
-
-
-def _by_position(texts: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each position in turn, the given rows that reach it and their characters there."""
+    n_lanes = -(-_lengths(left) // _WORD_BITS)
+    pairs = np.repeat(np.arange(len(left)), n_lanes)
+    delays = np.arange(len(pairs)) - _starts(n_lanes)[pairs]
+
+    masks = np.zeros((_ASCII_CODES, len(pairs)), np.uint64)
+    characters = islice(_by_position(left, pairs, _WORD_BITS * delays), _WORD_BITS)
+    for bit, (lanes, codes) in enumerate(characters):
+        masks[codes, lanes] |= np.uint64(1 << bit)
+
+    states, carries = ~np.zeros(len(pairs), np.uint64), np.zeros(len(pairs) + 1, np.uint64)
+    next_lanes = np.where(delays + 1 < n_lanes[pairs], np.arange(len(pairs)) + 1, len(pairs))
+    for lanes, codes in _by_position(right, pairs, -delays):
+        state = states[lanes]
+        matched = state & masks[codes, lanes]
+        total = state + matched + carries[lanes]
+        carries[next_lanes[lanes]] = (matched | (state & ~total)) >> np.uint64(_WORD_BITS - 1)
+        states[lanes] = total | (state ^ matched)
+    return np.bincount(pairs, np.bitwise_count(~states), len(left))
+
+
+def _by_position(
+    texts: pa.Array, rows: np.ndarray, firsts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Step through the text of each of ``rows`` from its position in ``firsts`` on.
+
+    Each step gives the places in ``rows`` that have not reached their end, and their characters.
+    Before the start of a text that is zero, which no word contains.
+    """
     lengths = _lengths(texts)
-    starts = np.cumsum(lengths) - lengths
-    codes = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for position in range(lengths[rows].max(initial=0)):
-        rows = rows[lengths[rows] > position]
-        yield rows, codes[starts[rows] + position]
+    starts, n_steps = _starts(lengths)[rows] + firsts, lengths[rows] - firsts
+    codes, going = np.frombuffer(texts.buffers()[2] or b"", np.uint8), np.arange(len(rows))
+    for step in range(n_steps.max(initial=0)):
+        going = going[n_steps[going] > step]
+        yield going, codes[starts[going] + step] * (firsts[going] >= -step)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
 
 
 def _lengths(texts: pa.Array) -> np.ndarray:
