@@ -2,7 +2,8 @@
 
 Two addresses match if they share a clean ZIP and a first word and their token-set score reaches
 a threshold. ZIP and first word form a *block* and serve as the join key, and only distinct
-spellings are compared, so a million rows at one address cost one comparison.
+spellings are compared, so a million rows at one address cost one comparison. Each spelling is
+sketched once, and only the pairs whose sketches allow a match leave the JVM to be scored.
 
 A *place* is a row with a clean ``zip`` and an ``address`` as written.
 """
@@ -12,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.score_bounds import letter_sketch, score_ceiling
 from leadloom.functions.text import clean_zip, first_word, quoted
 from leadloom.operators.columns import score_pairs
 from leadloom.operators.rows import distinct_keys, spread
 from leadloom.rules import DEFAULT_RULES
 from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 
 PLACE = ["zip", "address"]
 BLOCK = ["zip", "first_word"]
@@ -63,11 +65,12 @@ class AddressBook:
         numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
         self.spellings = materialize(numbered.where("zip IS NOT NULL AND first_word != ''"))
         entries = self.spellings.withColumnsRenamed({"address": "known_address", "id": "known_id"})
+        entries = entries.withColumn("known_sketch", letter_sketch("known_address"))
 
         list_block = [*BLOCK, *labels]
         n_tiles = F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")
-        self._crowded = materialize(entries.groupBy(*list_block).agg(n_tiles).where("n_tiles > 1"))
-        self.has_crowded_blocks = not self._crowded.isEmpty()
+        crowded = entries.groupBy(*list_block).agg(n_tiles).where("n_tiles > 1")
+        self._crowded, self.has_crowded_blocks = materialize_observed(crowded, F.count("*") > 0)
         self._first_tiles = entries
         if self.has_crowded_blocks:
             tile = F.expr("coalesce(pmod(xxhash64(known_address), n_tiles), 0)")
@@ -100,7 +103,7 @@ class AddressBook:
 
     def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
         """Match spellings with the first tile of their block, which is all of an ordinary block."""
-        return _scored(sought.join(self._first_tiles, BLOCK), threshold)
+        return _scored(_sketched(sought).join(self._first_tiles, BLOCK), threshold)
 
     def later_tile_matches(
         self, sought: DataFrame, threshold: int, settled: DataFrame | None = None
@@ -110,7 +113,7 @@ class AddressBook:
         pending = sought.join(self._crowded, "zip", "left_semi").join(self._crowded, BLOCK)
         if settled is not None:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
-        visits = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
+        visits = _sketched(pending).withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
         tile_key = [*BLOCK, *self._labels, "tile"]
         pairs = spread(visits, *tile_key).join(self._later_tiles, tile_key)
         return _scored(pairs.drop("n_tiles", "tile"), threshold)
@@ -126,18 +129,26 @@ def address_match_pairs(
     """
     known, spelling = right.withColumnRenamed("address", "known_address"), ["zip", "known_address"]
     sizes = known.groupBy(*spelling).agg(F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles"))
-    matches, hot = in_parallel(
+    matches, (hot, n_hot) = in_parallel(
         left.sparkSession,
         lambda: materialize(AddressBook(right).matches(left, threshold)),
-        lambda: materialize(sizes.where("n_tiles > 1")),
+        lambda: materialize_observed(sizes.where("n_tiles > 1"), F.count("*")),
     )
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    if not n_hot:
+        return left.join(matches, PLACE).join(known, spelling)
+    n_tiles, tile_key = F.coalesce("n_tiles", F.lit(1)), [*spelling, "tile"]
     visits = left.join(matches.join(hot, spelling, "left"), PLACE)
     visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     tile = F.pmod(F.xxhash64(*known.columns), n_tiles)
     tiles = known.join(hot, spelling, "left").withColumn("tile", tile)
-    return visits.join(tiles, [*spelling, "tile"]).drop("tile", "n_tiles")
+    return spread(visits, *tile_key).join(tiles, tile_key).drop("tile", "n_tiles")
+
+
+def _sketched(places: DataFrame) -> DataFrame:
+    return places.withColumn("sketch", letter_sketch("address"))
 
 
 def _scored(pairs: DataFrame, threshold: int) -> DataFrame:
-    return score_pairs(pairs, "address", "known_address").where(F.col("score") >= threshold)
+    hopeful = pairs.where(score_ceiling("sketch", "known_sketch") >= threshold)
+    scored = score_pairs(hopeful.drop("sketch", "known_sketch"), "address", "known_address")
+    return scored.where(F.col("score") >= threshold)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.score_bounds import bigram_at, bigrams_needed, bigrams_tell, padded_spelling
 from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import comma_items
 from leadloom.operators.rows import distinct_keys, parallelism, spread
@@ -38,11 +39,7 @@ def score_all_titles(
     Up to ``max_inline`` wanted titles travel in the plan itself. A longer list is cut into one
     share per partition, and every job title visits each share.
     """
-    wanted = distinct_keys(_wanted_titles(targets), ["wanted_title"])
-    held = distinct_keys(contacts.where("job_title IS NOT NULL"), ["job_title"])
-    # Spreading on the title itself would be dropped as a repeat of the shuffle just before.
-    held = spread(held, F.xxhash64("job_title"))
-
+    held, wanted = _distinct_titles(contacts, targets)
     listed = [title for (title,) in wanted.take(max_inline + 1)]
     if len(listed) <= max_inline:
         inline = F.array_remove(F.split(F.lit(",".join(listed)), ","), "")
@@ -56,6 +53,40 @@ def score_all_titles(
     return pairs.select("job_title", "wanted_title", score.alias("score"))
 
 
+def title_candidates(contacts: DataFrame, targets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of ``job_title`` and ``wanted_title`` that share enough bigrams to be close.
+
+    The wanted titles form an inverted index from a bigram to its count in each of them. A job title
+    looks up its distinct bigrams and adds up those counts, which can only overstate what is shared.
+    For a threshold that :func:`~leadloom.functions.score_bounds.bigrams_tell`, no pair is lost.
+    """
+    held, wanted = _distinct_titles(contacts, targets)
+    index = (
+        _per_bigram(wanted, "wanted_title")
+        .groupBy("bigram", "wanted_title", F.col("length").alias("wanted_length"))
+        .count()
+    )
+    return (
+        _per_bigram(held, "job_title")
+        .where("instr(padded, substr(padded, place, 2)) = place")
+        .join(materialize(index), "bigram")
+        .groupBy("lot", "job_title", "length", "wanted_title", "wanted_length")
+        .agg(F.sum("count").alias("shared"))
+        .where(F.col("shared") >= bigrams_needed(F.col("length"), F.col("wanted_length"), threshold))
+        .select("job_title", "wanted_title")
+    )
+
+
+def close_titles(contacts: DataFrame, targets: DataFrame, threshold: int) -> DataFrame:
+    """The rows of :func:`score_all_titles` that reach a threshold, without scoring most others."""
+    if bigrams_tell(threshold):
+        pairs = title_candidates(contacts, targets, threshold)
+        scored = pairs.withColumn("score", token_set_score("wanted_title", "job_title"))
+    else:
+        scored = score_all_titles(contacts, targets)
+    return scored.where(F.col("score") >= threshold)
+
+
 def match_any_wanted_title(
     contacts: DataFrame, targets: DataFrame, threshold: int = DEFAULT_RULES.title_threshold
 ) -> DataFrame:
@@ -64,8 +95,7 @@ def match_any_wanted_title(
     Adds the best ``title_score`` and the ``wanted_title`` that gives it, the first of equals.
     """
     best = (
-        score_all_titles(contacts, targets)
-        .where(F.col("score") >= threshold)
+        close_titles(contacts, targets, threshold)
         .groupBy("job_title")
         .agg(
             F.expr("min_by(wanted_title, (-score, wanted_title)) AS wanted_title"),
@@ -84,8 +114,7 @@ def title_fits(
     before they are repeated for many requests, it spares the repeated rows a shuffle.
     """
     return materialize(
-        score_all_titles(contacts, targets)
-        .where(F.col("score") >= threshold)
+        close_titles(contacts, targets, threshold)
         .join(_wanted_titles(targets), "wanted_title")
         .groupBy("job_title")
         .agg(F.expr("sort_array(collect_list((score, target_id)), false) AS fits"))
@@ -111,3 +140,21 @@ def with_target_title_score(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _wanted_titles(targets: DataFrame) -> DataFrame:
     return targets.select("target_id", F.explode(comma_items("titles")).alias("wanted_title"))
+
+
+def _distinct_titles(contacts: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The job titles, spread over all tasks by their ``lot``, and the wanted titles."""
+    held = distinct_keys(contacts.where("job_title IS NOT NULL"), ["job_title"])
+    # Spreading on the title itself would be dropped as a repeat of the shuffle just before.
+    held = spread(held.withColumn("lot", F.xxhash64("job_title")), "lot")
+    return held, distinct_keys(_wanted_titles(targets), ["wanted_title"])
+
+
+def _per_bigram(titles: DataFrame, column: str) -> DataFrame:
+    # An outer explode keeps the optimizer from spelling each title again to test for emptiness.
+    return (
+        titles.withColumn("padded", padded_spelling(column))
+        .withColumn("length", F.length("padded") - 2)
+        .withColumn("place", F.expr("explode_outer(sequence(1, length + 1))"))
+        .withColumn("bigram", bigram_at("padded", "place"))
+    )
