@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +63,18 @@ def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -
     return choose(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
+def stored_order(rows: DataFrame) -> Column | None:
+    """A key that sorts rows as they were written, if they come straight from Parquet files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        part = F.regexp_extract(origin.file_name, r"^part-(\d+)", 1).try_cast("bigint")
+        place = (part.alias("part"), origin.file_name.alias("file"), origin.row_index.alias("row"))
+        rows.select(*place)
+    except AnalysisException:
+        return None
+    return F.struct(*place)
+
+
 def spare_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -3,12 +3,15 @@
 The method sorts the groups by size and gives each to the least loaded shard. Groups of one size
 are interchangeable, so the heap needs only a histogram of sizes: it decides how many groups of each
 size every shard takes, and Spark decides which ones, by numbering the groups within their size.
+
+A corpus of ``n`` bytes has at most ``sqrt(2 * n)`` distinct sizes, which stream past the heap.
 """
 
 import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, batched, tee
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,23 +24,25 @@ from leadloom.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 8
 
-# Sizes that agree in this many leading bits are scheduled at their mean. That is exact up to 16 KiB
-# and within 0.013 percent beyond, and it keeps the histogram under 420,000 rows for any corpus.
-SIZE_BITS = 14
+_SIZES_PER_BATCH = 256
 
 
-def assign_shards(docs: DataFrame, n_shards: int, together: Column | str = "text") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, together: Column | str = "text", order: Column | None = None
+) -> DataFrame:
     """Add ``size``, ``shard`` from 0, and ``slot``, which numbers a shard's rows without gaps.
 
-    Rows that are equal in ``together`` form a group, which lands in one shard, in consecutive
-    slots. Nulls are a group of their own. A row's size is its text's UTF-8 bytes plus 8, so a null
-    or empty text has size 8. Repeated rows each count and each get a slot. Groups of equal size go
-    in the order of their hash, and equally loaded shards in the order of their number, so reruns
-    agree. With fewer groups than shards, the last shards stay empty.
+    Rows that are equal in ``together`` form a group, which lands in one shard. The slots follow
+    ``order``, and without one keep each group together. Nulls are a group of their own, apart from
+    empty texts. A row's size is its text's UTF-8 bytes plus 8, so a null or empty text has size 8.
+    Repeated rows each count and each get a slot. Groups of equal size go in the order of their
+    hash, and equally loaded shards in the order of their number, so reruns agree. With fewer groups
+    than shards, the last shards stay empty.
     """
     if n_shards < 1:
         raise InputError("n_shards must be at least 1")
-    member = F.struct(F.xxhash64(together).alias("group"), document_key().alias(KEY))
+    ranked = [] if order is None else [order.alias("order")]
+    member = F.struct(*ranked, F.xxhash64(together).alias("group"), document_key().alias(KEY))
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + ROW_OVERHEAD_BYTES
     members = materialize(
         docs.groupBy(member.alias("member")).agg(
@@ -68,32 +73,27 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _place_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     """The ``shard`` of each ``group``."""
-    low_bits = f"greatest(length(bin(bytes)) - {SIZE_BITS}, 0)"
-    size_class = F.expr(f"shiftleft(shiftright(bytes, {low_bits}), {low_bits})")
-    groups = materialize(groups.withColumn("size_class", size_class))
-    histogram = (
-        groups.groupBy("size_class")
-        .agg(F.expr("sum(bytes) div count(*) AS size"), F.count("*").alias("n_groups"))
-        .toArrow()
-        .sort_by([("size_class", "descending")])
-    )
-    runs = zip(histogram["size"].to_pylist(), histogram["n_groups"].to_pylist(), strict=True)
-    shards, ends = [], []
-    for share in deal_longest_first(runs, n_shards):
-        shards.append(list(share))
-        ends.append(list(accumulate(share.values())))
-    plan = pa.table(
-        {
-            "size_class": histogram["size_class"],
-            "shards": pa.array(shards, pa.list_(pa.int32())),
-            "ends": pa.array(ends, pa.list_(pa.int64())),
-        }
+    groups = materialize(groups)
+    histogram = groups.groupBy("bytes").count().repartition(1).sortWithinPartitions(F.desc("bytes"))
+    plan = histogram.mapInArrow(
+        partial(_plan_sizes, n_shards), "bytes bigint, shards array<bigint>, ends array<bigint>"
     )
     return (
-        totals_before(groups, ["size_class"], ["group"], {"rank": F.lit(1)})
-        .join(groups.sparkSession.createDataFrame(plan), "size_class")
-        .selectExpr("group", "shards[size(filter(ends, stop -> stop <= rank))] AS shard")
+        totals_before(groups, ["bytes"], ["group"], {"rank": F.lit(1)})
+        .join(materialize(plan), "bytes")
+        .selectExpr("group", "int(shards[size(filter(ends, stop -> stop <= rank))]) AS shard")
+    )
+
+
+def _plan_sizes(n_shards: int, histogram: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each size, the ``shards`` that take its groups, and the rank at which each share ends."""
+    sizes, runs = tee((run["bytes"], run["count"]) for part in histogram for run in part.to_pylist())
+    plan = (
+        {"bytes": size, "shards": list(share), "ends": list(accumulate(share.values()))}
+        for (size, _), share in zip(sizes, deal_longest_first(runs, n_shards), strict=True)
     )
+    for rows in batched(plan, _SIZES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(rows))
 
 
 def deal_longest_first(runs: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Counter]:

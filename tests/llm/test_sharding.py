@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -41,6 +42,12 @@ def test_odd_rows_each_get_a_slot(odd_docs):
     check_schedule(corpus.bag(rows, "text", "size", "shard", "slot").elements(), 7)
 
 
+def test_large_texts_are_scheduled_at_their_exact_sizes(spark):
+    sizes = random.Random(1).sample(range(40_000, 40_500), 300)
+    docs = corpus.frame(spark, [Doc(n, "x" * size) for n, size in enumerate(sizes)])
+    check_schedule(assign_shards(docs, 24).select("doc_id", "size", "shard", "slot").collect(), 24)
+
+
 def test_the_texts_are_shuffled_once(odd_docs, steps_after_scan):
     assert steps_after_scan(assign_shards(odd_docs, 7)).count("Exchange") == 1
 
