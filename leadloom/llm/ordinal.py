@@ -31,6 +31,21 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((scores - thresholds) / 2)) / 2
 
 
+def log_loss(
+    scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log likelihood of the ``ranks``, and its slope in each score and threshold."""
+    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    low, high = chances_above(scores, cuts[ranks]), chances_above(scores, cuts[ranks + 1])
+    chance = low - high
+    # Thresholds that are out of order leave a grade no chance, which keeps them in order.
+    if chance.min() <= 0:
+        return np.inf, np.zeros_like(scores), np.zeros_like(thresholds)
+    by_low, by_high = low * (1 - low) / chance, -high * (1 - high) / chance
+    by_cut = np.bincount(ranks, by_low, len(cuts)) + np.bincount(ranks + 1, by_high, len(cuts))
+    return -np.log(chance).sum(), -(by_low + by_high), by_cut[1:-1]
+
+
 def fit_ordinal(
     features: Features, n_columns: int, ranks: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -44,17 +59,9 @@ def fit_ordinal(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = features.scores(point[:n_columns], len(ranks))
-        cuts = np.concatenate([[-np.inf], point[n_columns:], [np.inf]])
-        low, high = chances_above(scores, cuts[ranks]), chances_above(scores, cuts[ranks + 1])
-        chance = low - high
-        # Thresholds that are out of order leave a grade no chance, which keeps them in order.
-        if chance.min() <= 0:
-            return np.inf, point
-        by_low, by_high = low * (1 - low) / chance, -high * (1 - high) / chance
-        by_cut = np.bincount(ranks, by_low, len(cuts)) + np.bincount(ranks + 1, by_high, len(cuts))
-        by_entry = -(by_low + by_high)[features.rows] * features.values
-        by_weight = np.bincount(features.columns, by_entry, n_columns)
-        return -np.log(chance).sum(), np.concatenate([by_weight, by_cut[1:-1]])
+        loss, by_score, by_threshold = log_loss(scores, point[n_columns:], ranks)
+        by_weight = np.bincount(features.columns, by_score[features.rows] * features.values, n_columns)
+        return loss, np.concatenate([by_weight, by_threshold])
 
     start = np.concatenate([np.zeros(n_columns), np.log(below / (len(ranks) - below))])
     squares = np.bincount(features.columns, features.values**2, n_columns)

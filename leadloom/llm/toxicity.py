@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from leadloom.errors import InputError
 from leadloom.llm.batches import Words, measure_text, offsets_of, split_words
-from leadloom.llm.documents import with_fields
-from leadloom.llm.ordinal import Features, chances_above, fit_ordinal
+from leadloom.llm.documents import broadcast_if_small, with_fields
+from leadloom.llm.ordinal import Features, chances_above, fit_ordinal, log_loss
 from leadloom.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 
 STEM_LETTERS = 4
 
-# The G statistic that makes a term a feature. One in 10,000 unrelated terms reaches it by chance.
-MIN_EVIDENCE = 15.0
+# The G statistic that makes a term a feature. One in 200 unrelated terms reaches it by chance,
+# and the penalty sorts those out.
+MIN_EVIDENCE = 6.6
+
+TERMS_PER_PASS = 2_000
 
 # A term is abusive if one use of it adds this much to the log odds of a flag.
 ABUSIVE_WEIGHT = 1.0
@@ -89,52 +92,93 @@ def training_examples(
 
 
 def fit_severity_model(
-    examples: DataFrame, steps: Sequence[int] = (), max_terms: int = 5_000, penalty: float = 0.5
+    examples: DataFrame,
+    steps: Sequence[int] = (),
+    penalty: float = 0.5,
+    terms_per_pass: int = TERMS_PER_PASS,
 ) -> SeverityModel:
     """Fit a model to :func:`training_examples`, with an L1 ``penalty`` on the weights.
 
-    Spark picks the ``max_terms`` most telling terms and counts them, and only those counts are
-    collected. With fewer than two different grades, the model finds nothing toxic.
+    Every term that flagged examples use clearly more is a feature, however many they are. Their
+    counts stay in Spark, which hands over ``terms_per_pass`` at a time of those that would improve
+    the fit, until none would. With fewer than two different grades, the model finds nothing toxic.
 
     Where the labels only say yes or no, ``steps`` refines them into grades: a first fit shows which
     terms are abusive, and a flagged example rises by a grade for each step that its uses reach.
     """
-    if penalty <= 0:
-        raise InputError("penalty must be positive")
+    if penalty <= 0 or terms_per_pass < 1:
+        raise InputError("penalty and terms_per_pass must be positive")
     graded = examples.select("example", "grade").toArrow().sort_by("example")
     given = graded["grade"].to_numpy()
     if len(set(given)) < 2:
         return SeverityModel({}, [], given[:1].tolist() or [0])
 
     flagged = given > given.min()
-    telling = _telling_terms(examples, int(given.min()), float(flagged.mean())).limit(max_terms)
-    found = (
-        examples.select("example", F.explode("terms").alias("term"))
-        .join(F.broadcast(telling), "term", "left_semi")
-        .groupBy("example", "term")
-        .count()
-        .toArrow()
-        .sort_by([("term", "ascending"), ("example", "ascending")])
-    )
-    vocabulary, counts = found["term"].unique(), found["count"].to_numpy()
-    features = Features(
-        np.searchsorted(graded["example"].to_numpy(), found["example"].to_numpy()),
-        pc.index_in(found["term"], vocabulary).to_numpy(),
-        np.log2(1 + counts),
-    )
+    telling = _telling_terms(examples, int(given.min()), float(flagged.mean()))
+    working = _WorkingSet(telling, graded["example"].to_numpy(), terms_per_pass)
     if steps:
-        abusive = fit_ordinal(features, len(vocabulary), 1 * flagged, penalty)[0] >= ABUSIVE_WEIGHT
-        uses = features._replace(values=counts).scores(abusive, len(given))
+        abusive = working.fit(1 * flagged, penalty)[0] >= ABUSIVE_WEIGHT
+        uses = working.counts().scores(abusive, len(given))
         given = given + flagged * np.searchsorted(sorted(steps), uses, side="right")
     grades, ranks = np.unique(given, return_inverse=True)
-    weights, thresholds = fit_ordinal(features, len(vocabulary), ranks, penalty)
-    named = zip(vocabulary.to_pylist(), weights.tolist(), strict=True)
+    weights, thresholds = working.fit(ranks, penalty)
+    named = zip(working.terms(), weights.tolist(), strict=True)
     used = {term: weight for term, weight in named if weight}
     return SeverityModel(used, thresholds.tolist(), grades.tolist())
 
 
+class _WorkingSet:
+    """Those rows of a stored table ``(term, uses)`` that a fit has needed so far.
+
+    A weight of zero is best for every term at which the loss slopes by no more than the penalty.
+    """
+
+    def __init__(self, stored: DataFrame, examples: np.ndarray, terms_per_pass: int):
+        self._stored, self._examples, self._terms_per_pass = stored, examples, terms_per_pass
+        self._held = stored.limit(0).toArrow()
+
+    def terms(self) -> list[str]:
+        return self._held["term"].to_pylist()
+
+    def counts(self) -> Features:
+        return _counts(self._held["uses"].combine_chunks(), self._examples)
+
+    def fit(self, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        while True:
+            features = _damped(self.counts())
+            weights, thresholds = fit_ordinal(features, len(self._held), ranks, penalty)
+            _, by_score, _ = log_loss(features.scores(weights, len(ranks)), thresholds, ranks)
+            steepest = self._steepest(by_score, penalty)
+            if not len(steepest):
+                return weights, thresholds
+            self._held = pa.concat_tables([self._held, steepest])
+
+    def _steepest(self, by_score: np.ndarray, penalty: float) -> pa.Table:
+        examples, held = self._examples, self._held["term"].combine_chunks()
+
+        @F.arrow_udf("double")
+        def slope(terms: pa.Array, uses: pa.Array) -> pa.Array:
+            rows, columns, values = _damped(_counts(uses, examples))
+            slopes = np.abs(np.bincount(columns, by_score[rows] * values, len(uses)))
+            return pc.if_else(pc.is_in(terms, held), 0.0, slopes)
+
+        steep = self._stored.withColumn("slope", slope.asNondeterministic()("term", "uses"))
+        steep = steep.where(F.col("slope") > penalty).orderBy(F.desc("slope"), "term")
+        return steep.limit(self._terms_per_pass).drop("slope").toArrow()
+
+
+def _counts(uses: pa.Array, examples: np.ndarray) -> Features:
+    """The matrix with a column for each list of ``(example, count)``."""
+    example, count = (field.to_numpy() for field in uses.flatten().flatten())
+    return Features(np.searchsorted(examples, example), pc.list_parent_indices(uses).to_numpy(), count)
+
+
+def _damped(counts: Features) -> Features:
+    return counts._replace(values=np.log2(1 + counts.values))
+
+
 def _telling_terms(examples: DataFrame, clean_grade: int, flagged_share: float) -> DataFrame:
-    """The terms that flagged examples use more than clean ones, best first.
+    """The terms that flagged examples use more than clean ones, with their ``uses`` per example.
 
     Terms that speak for a clean text are left out, so that no boilerplate can excuse abuse.
     """
@@ -145,12 +189,19 @@ def _telling_terms(examples: DataFrame, clean_grade: int, flagged_share: float)
     flagged = F.col("grade") > clean_grade
     of_flagged = surprise(F.count_if(flagged), flagged_share)
     of_clean = surprise(F.count_if(~flagged), 1 - flagged_share)
-    return (
+    telling = materialize(
         examples.select("grade", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.when(of_flagged > 0, of_flagged + of_clean).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+    )
+    return materialize(
+        examples.select("example", F.explode("terms").alias("term"))
+        .join(broadcast_if_small(telling.select("term")), "term", "left_semi")
+        .groupBy("example", "term")
+        .count()
+        .groupBy("term")
+        .agg(F.sort_array(F.collect_list(F.struct("example", "count"))).alias("uses"))
     )
 
 
@@ -181,4 +232,4 @@ def _features(texts: pa.Array, vocabulary: pa.Array) -> Features:
     columns = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().reshape(-1, 2)[codes]
     known, width = np.nonzero(columns >= 0), len(vocabulary) + 1
     cells, counts = np.unique(words.owners()[known[0]] * width + columns[known], return_counts=True)
-    return Features(*np.divmod(cells, width), np.log2(1 + counts))
+    return _damped(Features(*np.divmod(cells, width), counts))

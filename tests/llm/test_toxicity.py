@@ -1,3 +1,8 @@
+import math
+import random
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -45,6 +50,42 @@ def test_annotated_grades_are_learnt_from_a_bounded_sample(spark):
     assert plain.rows(held_out, "doc_id", "grade") == [(n, n % 4) for n in range(300, 400)]
 
 
+def plain_chances(text, weights, thresholds):
+    """The chance of each grade."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    terms = Counter(words + [word[:4] + "-" for word in words if len(word) > 4])
+    score = sum(weights.get(term, 0) * math.log2(1 + n) for term, n in terms.items())
+    return -np.diff([1, *(1 / (1 + math.exp(cut - score)) for cut in thresholds), 0])
+
+
+def test_no_small_step_improves_the_plain_likelihood_and_scores_are_its_expectation(spark):
+    dice, insults = random.Random(1), {"grr": 1.0, "bah": 2.0, "fie": 3.0, "pox": 1.5}
+    texts = [" ".join([f"n{n}", *dice.choices(list(insults), k=n % 3)]) for n in range(900)]
+    grades = [dice.choices(range(3), plain_chances(text, insults, [2, 4]))[0] for text in texts]
+    docs = corpus.frame(spark, [Doc(*doc) for doc in enumerate(texts)])
+    examples = training_examples(docs, plain.frame(spark, enumerate(grades), LABELS))
+    model = fit_severity_model(examples, terms_per_pass=1)
+    assert model.weights.keys() >= {"bah", "fie", "pox"}
+
+    def loss(point):
+        weights, cuts = dict(zip(model.weights, point, strict=False)), point[len(model.weights) :]
+        chances = (plain_chances(t, weights, cuts)[g] for t, g in zip(texts, grades, strict=True))
+        return 0.5 * sum(map(abs, weights.values())) - sum(map(math.log, chances))
+
+    fitted = np.array([*model.weights.values(), *model.thresholds])
+    steps = 0.05 * np.eye(len(fitted))
+    assert loss(fitted) < min(loss(fitted + step) for step in (*steps, *-steps))
+    expected = [plain_chances(text, model.weights, model.thresholds) @ model.grades for text in texts]
+    scores = plain.rows(score_toxicity(docs, model), "doc_id", "severity")
+    assert [severity for _, severity in scores] == pytest.approx(expected)
+
+
+def test_any_number_of_terms_can_get_a_weight(spark):
+    term = "if(id < 12000, 'w' || id div 2, 'plain')"
+    examples = spark.range(90_000).selectExpr("id example", "int(id < 12000) grade", f"array({term}) terms")
+    assert len(fit_severity_model(examples).weights) == 6_000
+
+
 def test_flags_are_recovered_on_held_out_documents(spark, large_sample_dir):
     docs = queries.read_table(spark, large_sample_dir, "documents")
     labels = queries.read_table(spark, large_sample_dir, "labels")
@@ -78,7 +119,10 @@ def test_without_two_grades_or_a_telling_term_nothing_is_toxic(spark, no_docs):
         assert score_toxicity(no_docs, model).select("severity").collect() == []
 
 
-def test_the_query_scores_every_document(spark, sample_dir, sample):
+def test_the_query_scores_every_document_and_finds_the_flagged_ones(spark, sample_dir, sample):
     rows = queries.toxicity_severity(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(doc.doc_id for doc in sample)
     assert 0.05 < np.mean([row.toxic for row in rows]) < 0.2
+    flags = dict(queries.read_table(spark, sample_dir, "labels").select("doc_id", "toxic").collect())
+    assert np.mean([row.toxic for row in rows if flags.get(row.doc_id) == 1]) >= 0.9
+    assert np.mean([row.toxic for row in rows if flags.get(row.doc_id) == 0]) <= 0.01
