@@ -1,5 +1,6 @@
 """Cutting Arrow batches of texts into words inside a task, without a Python object per word."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from string import whitespace
@@ -57,7 +58,8 @@ def measure_text(
     """A struct of ``fields`` for each ``text``, from a function that is prepared once per task.
 
     The function sees no nulls, and about ``slice_bytes`` of whole texts at a time. That bounds its
-    working memory whatever the session's batch size is.
+    working memory whatever the session's batch size is, except for a single text that is longer;
+    see :func:`piecewise`.
     """
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
@@ -86,7 +88,28 @@ def in_slices(
 ) -> dict[str, np.ndarray]:
     """Measure items one of their :func:`even_slices` at a time, and join the results."""
     parts = [measure(slice(*ends)) for ends in list(even_slices(sizes, limit)) or [(0, 0)]]
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    return _joined(parts)
+
+
+def piecewise(ordinary: Measure, long: Measure, limit: int) -> Measure:
+    """Measure each text of over ``limit`` bytes by itself, in a way that takes less memory."""
+
+    def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+        is_long = pc.binary_length(texts).to_numpy() > limit
+        cuts = np.unique([0, *np.flatnonzero(is_long), *np.flatnonzero(is_long) + 1, len(texts)])
+        return _joined([(long if is_long[a] else ordinary)(texts[a:b]) for a, b in pairwise(cuts)])
+
+    return measure
+
+
+def pieces_of(text: pa.Array, limit: int, separator: bytes = rb"\s") -> Iterator[pa.Array]:
+    """Cut the one text of an array at the first ``separator`` after every ``limit`` bytes."""
+    data, _ = text_bytes(text)
+    pattern, start = re.compile(separator), 0
+    while cut := pattern.search(data.data, start + limit):
+        yield strings(data[start : cut.start()], np.array([0, cut.start() - start]))
+        start = cut.end()
+    yield strings(data[start:], np.array([0, len(data) - start]))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -146,3 +169,7 @@ def descend(
         inner = np.bincount(nodes)[nodes] > 1
         starts, nodes = starts[inner], nodes[inner]
     return starts, nodes
+
+
+def _joined(parts: list[Mapping[str, Any]]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

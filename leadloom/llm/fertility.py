@@ -1,6 +1,7 @@
 """How well the vocabularies of two public tokenizers fit a text."""
 
 import base64
+import re
 from array import array
 from collections.abc import Mapping
 from itertools import chain
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from leadloom.llm.batches import Words, in_slices, offsets_of, split_runs, text_bytes
+from leadloom.llm.batches import Words, in_slices, offsets_of, pieces_of, split_runs, text_bytes
 
 FERTILITY_FIELDS = (
     "script string, n_tokens bigint, chars_per_token double, chars_per_byte_token double, "
@@ -28,8 +29,11 @@ SCRIPTS = (
 # How the public byte-level tokenizers split a text before they merge its bytes.
 BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# The byte-level tokenizer fails on huge unbroken runs, so it gets them in stretches of this length.
-_STRETCH_CHARS = 10_000
+# The look-ahead there overflows the tokenizer's stack in a huge run of white space. All it does is
+# end a token before the last blank of a run, so texts are cut at those places instead.
+_BLANK = r"[^\S\x1c-\x1f]"
+_BEFORE_LAST_BLANK = re.compile(rf"(?<={_BLANK})(?={_BLANK}[\S\x1c-\x1f])")
+_PLAIN_SPLIT = BYTE_SPLIT.replace(r"\s+(?!\S)|", "")
 
 # How many words are Python objects at a time, and about how many tokens are tallied at a time.
 _SLICE_WORDS = 1 << 13
@@ -39,6 +43,9 @@ _SLICE_TOKENS = 1 << 17
 _SPACE_ENDS = np.isin(
     np.arange(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace() or c == "▁"]
 )
+_SPACE_AFTER_WORD = b"(?s)(?<![%s]) (?=.)" % re.escape(bytes(np.flatnonzero(_SPACE_ENDS).tolist()))
+
+_SCRIPT_NAMES = np.array(["Common", "Other", *SCRIPTS])
 
 
 class FertilityMeter:
@@ -65,7 +72,7 @@ class FertilityMeter:
         lines = map(bytes.split, byte_ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._bytes = tiktoken.Encoding(
-            "bytes", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            "bytes", pat_str=_PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
 
     def __call__(self, texts: pa.Array) -> Mapping[str, np.ndarray]:
@@ -76,16 +83,27 @@ class FertilityMeter:
 
         def spread(some: slice) -> Mapping[str, np.ndarray]:
             tokens = pieces.take(codes[words.bounds[some.start] : words.bounds[some.stop]])
-            return self._spread(tokens.flatten().to_numpy(), n_tokens[some])
-
-        chars = pc.utf8_length(texts).to_numpy()
-        return {
-            "script": _main_scripts(words, codes, distinct),
-            "n_tokens": n_tokens,
-            "chars_per_token": chars / np.maximum(n_tokens, 1),
-            "chars_per_byte_token": chars / np.maximum(words.totals(byte_lengths[codes]), 1),
-            **in_slices(spread, n_tokens, _SLICE_TOKENS),
-        }
+            owners = np.repeat(np.arange(some.stop - some.start), n_tokens[some])
+            cells = owners * len(self._pieces) + tokens.flatten().to_numpy()
+            return self._spread(*np.unique(cells, return_counts=True), n_tokens[some])
+
+        scripts = _script_lengths(words, codes, distinct)
+        rates = _rates(texts, scripts, n_tokens, words.totals(byte_lengths[codes]))
+        return rates | in_slices(spread, n_tokens, _SLICE_TOKENS)
+
+    def measure_long(self, text: pa.Array, part_bytes: int) -> Mapping[str, np.ndarray]:
+        """The same measures of one text, from counts that are added up ``part_bytes`` at a time."""
+        counts, n_byte_tokens, scripts = 0, 0, 0
+        for part in pieces_of(text, part_bytes, _SPACE_AFTER_WORD):
+            words = _split_after_words(part)
+            codes, distinct = words.coded()
+            pieces, byte_lengths = self._tokenize(distinct)
+            counts += np.bincount(pieces.take(codes).flatten(), minlength=len(self._pieces))
+            n_byte_tokens += words.totals(byte_lengths[codes])
+            scripts += _script_lengths(words, codes, distinct)
+        used, n_tokens = np.flatnonzero(counts), counts.sum(keepdims=True)
+        rates = _rates(text, scripts, n_tokens, n_byte_tokens)
+        return rates | self._spread(used, counts[used], n_tokens)
 
     def _tokenize(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each word's list of pieces, and its number of byte-level tokens."""
@@ -99,10 +117,8 @@ class FertilityMeter:
         pieces = pa.LargeListArray.from_arrays(offsets_of(np.asarray(lengths)), np.asarray(ids))
         return pieces, np.asarray(byte_lengths)
 
-    def _spread(self, tokens: np.ndarray, n_tokens: np.ndarray) -> Mapping[str, np.ndarray]:
-        """How the pieces of some consecutive texts are spread over the vocabulary."""
-        cells = np.repeat(np.arange(len(n_tokens)) * len(self._pieces), n_tokens) + tokens
-        cells, counts = np.unique(cells, return_counts=True)
+    def _spread(self, cells: np.ndarray, counts: np.ndarray, n_tokens: np.ndarray) -> dict:
+        """How pieces are spread over the vocabulary, from the count of each text and piece."""
         owners, kinds = np.divmod(cells, len(self._pieces))
         shares = counts / n_tokens[owners]
 
@@ -118,10 +134,19 @@ class FertilityMeter:
 
     def _count_byte_tokens(self, word: str) -> int:
         word, encode = " " + word, self._bytes.encode_ordinary
-        if len(word) <= _STRETCH_CHARS:
+        if word.isprintable() and "  " not in word:
             return len(encode(word))
-        starts = range(0, len(word), _STRETCH_CHARS)
-        return sum(len(encode(word[start : start + _STRETCH_CHARS])) for start in starts)
+        return sum(len(encode(part)) for part in _BEFORE_LAST_BLANK.split(word))
+
+
+def _rates(texts: pa.Array, scripts: np.ndarray, n_tokens: np.ndarray, n_bytewise: np.ndarray) -> dict:
+    chars = pc.utf8_length(texts).to_numpy()
+    return {
+        "script": _SCRIPT_NAMES[scripts.argmax(axis=1)],
+        "n_tokens": n_tokens,
+        "chars_per_token": chars / np.maximum(n_tokens, 1),
+        "chars_per_byte_token": chars / np.maximum(n_bytewise, 1),
+    }
 
 
 def _split_after_words(texts: pa.Array) -> Words:
@@ -134,13 +159,12 @@ def _split_after_words(texts: pa.Array) -> Words:
     return split_runs(data, offsets, inside[:-1])
 
 
-def _main_scripts(words: Words, codes: np.ndarray, distinct: pa.Array) -> np.ndarray:
-    """The script that most of each text's words, by length, are written in. "Common" is none."""
-    names = ["Common", "Other", *SCRIPTS]
+def _script_lengths(words: Words, codes: np.ndarray, distinct: pa.Array) -> np.ndarray:
+    """For each text and script, the length of the words written in it. "Common" gets none."""
     scripts = np.zeros(len(distinct), np.int64)
     for number, letters in enumerate(["L", *SCRIPTS], 1):
         scripts[np.asarray(pc.match_substring_regex(distinct, rf"\p{{{letters}}}"))] = number
     lengths = pc.utf8_length(distinct).to_numpy() * (scripts > 0)
-    cells = words.owners() * len(names) + scripts[codes]
-    written = np.bincount(cells, lengths[codes], len(words.counts()) * len(names))
-    return np.array(names)[written.reshape(-1, len(names)).argmax(axis=1)]
+    shape = (len(words.counts()), len(_SCRIPT_NAMES))
+    cells = words.owners() * shape[1] + scripts[codes]
+    return np.bincount(cells, lengths[codes], shape[0] * shape[1]).reshape(shape)

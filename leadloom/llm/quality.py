@@ -9,7 +9,6 @@ import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.batches import Measure, covered, descend, in_slices, measure_text, split_words
+from leadloom.llm.batches import (
+    Measure,
+    covered,
+    descend,
+    in_slices,
+    measure_text,
+    pieces_of,
+    piecewise,
+    split_words,
+)
 from leadloom.llm.documents import KEY, annotate, document_key, spare_name, with_fields
 from leadloom.llm.fertility import FERTILITY_FIELDS, FertilityMeter
 from leadloom.llm.vocabularies import BYTE_RANKS, PIECE_MODEL, read_vocabulary
@@ -41,7 +49,7 @@ LEAST_REACH = {
 # The texts of a large slice share more words, which saves tokenizing. The base counts gain nothing
 # from that, and take many times their texts' bytes to work out.
 _SLICE_BYTES = 8 << 20
-_BASE_SLICE_BYTES = 1 << 20
+_PART_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,9 +65,10 @@ class QualityRules:
     covered_scripts: tuple[str, ...] = ("Common", "Latin", "Cyrillic")
     min_chars_per_token: float = 1.2
     max_fallback_share: float = 0.3
-    # A band reaches this many interquartile ranges from the median. It needs this many documents.
+    # A band reaches this many interquartile ranges from the median.
     spreads: float = 3.0
-    min_band_documents: int = 20
+    # In a language's band, that of its whole script counts like this many documents.
+    script_weight: float = 5.0
     # Short texts are noisier: at this many tokens, a band is widened by the square root of two.
     noisy_tokens: int = 300
 
@@ -72,7 +81,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the columns of :func:`measure_quality` and the verdict of :func:`judge_quality`.
 
-    ``docs`` needs a column ``lang``. Documents whose language is null are banded by script alone.
+    ``docs`` needs a column ``lang``. The null language is a language of its own.
     A null or empty text has all measures 0 and fails the base rules. Repeated rows count once
     towards the bands. A value on the edge of a band or limit passes.
     """
@@ -99,24 +108,36 @@ def measure_quality(
         read_vocabulary(byte_ranks_file, BYTE_RANKS),
     )
     fields = f"{BASE_FIELDS}, {FERTILITY_FIELDS}"
-    return with_fields(docs, measure_text(partial(_meter, *models), fields, _SLICE_BYTES))
+    return with_fields(docs, measure_text(partial(quality_meter, *models), fields, _SLICE_BYTES))
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``lang`` and ``script`` with enough documents, each measure's median and reach."""
+    """For each ``lang`` and ``script``, each measure's median and reach.
 
-    def band(measure: str) -> Column:
+    A band is a weighted mean of the language's own and that of its whole script, so a language with
+    few documents leans on the others. It also widens by as much as that moves its median, so no
+    language is rejected merely for being unlike the rest.
+    """
+    sound = measured.where(~_fails_base(rules))
+
+    def quartiles(name: str) -> Column:
         # Rounded, a measure has few values, so exact quartiles cost one small histogram per task.
-        quartiles = F.percentile(F.round(measure, 2), [0.25, 0.5, 0.75])
-        spread = rules.spreads * (quartiles[2] - quartiles[0])
-        reach = F.greatest(spread, F.lit(LEAST_REACH[measure]))
-        return F.struct(quartiles[1].alias("median"), reach.alias("reach")).alias(measure)
+        found = (F.percentile(F.round(m, 2), [0.25, 0.5, 0.75]).alias(m) for m in LEAST_REACH)
+        return F.struct(*found).alias(name)
+
+    def band(measure: str) -> Column:
+        own, pooled = F.col("own")[measure], F.col("pooled")[measure]
+        borrowed = rules.script_weight / (rules.script_weight + F.col("n_documents"))
+        low, median, high = (own[n] + borrowed * (pooled[n] - own[n]) for n in range(3))
+        reach = F.greatest(rules.spreads * (high - low), F.lit(LEAST_REACH[measure]))
+        reach += F.abs(median - own[1])
+        return F.struct(median.alias("median"), reach.alias("reach")).alias(measure)
 
     return (
-        measured.where(~_fails_base(rules))
-        .groupBy("lang", "script")
-        .agg(F.count("*").alias("n_documents"), *map(band, LEAST_REACH))
-        .where(F.col("n_documents") >= rules.min_band_documents)
+        sound.groupBy("lang", "script")
+        .agg(F.count("*").alias("n_documents"), quartiles("own"))
+        .join(sound.groupBy("script").agg(quartiles("pooled")), "script")
+        .select("lang", "script", "n_documents", *map(band, LEAST_REACH))
     )
 
 
@@ -151,21 +172,25 @@ def judge_quality(
     )
 
 
-def _fails_base(rules: QualityRules) -> Column:
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    return (n_words < rules.min_words) | repetitive
-
-
-def _meter(piece_model: bytes, byte_ranks: bytes) -> Measure:
+def quality_meter(piece_model: bytes, byte_ranks: bytes, part_bytes: int = _PART_BYTES) -> Measure:
+    """Inside a task: all measures of some texts. A long one is read ``part_bytes`` at a time."""
     fertility = FertilityMeter(piece_model, byte_ranks)
 
-    def measure(texts: pa.Array) -> Mapping[str, np.ndarray]:
+    def ordinary(texts: pa.Array) -> Mapping[str, np.ndarray]:
         sizes = pc.binary_length(texts).to_numpy()
-        counts = in_slices(lambda some: _base_counts(texts[some]), sizes, _BASE_SLICE_BYTES)
+        counts = in_slices(lambda some: _base_counts(texts[some]), sizes, part_bytes)
         return {**counts, **fertility(texts)}
 
-    return measure
+    def long(text: pa.Array) -> Mapping[str, np.ndarray]:
+        return {**_long_base_counts(text, part_bytes), **fertility.measure_long(text, part_bytes)}
+
+    return piecewise(ordinary, long, part_bytes)
+
+
+def _fails_base(rules: QualityRules) -> Column:
+    n_words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    return (n_words < rules.min_words) | repetitive
 
 
 def _base_counts(texts: pa.Array) -> Mapping[str, np.ndarray]:
@@ -176,11 +201,60 @@ def _base_counts(texts: pa.Array) -> Mapping[str, np.ndarray]:
         "n_words": words.counts(),
         "word_chars": words.totals(pc.utf8_length(words.values).to_numpy()),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS),
-        "n_dup_lines": [_count_dup_lines(text) for text in texts.to_pylist()],
+        "n_dup_lines": _count_dup_lines(texts),
         "n_repeat_words": words.totals(covered(repeats, repeats + REPEAT_WIDTH, len(words.values))),
     }
 
 
-def _count_dup_lines(text: str) -> int:
-    lines = [line for line in text.split("\n") if line.strip(whitespace)]
-    return len(lines) - len(set(lines))
+def _long_base_counts(text: pa.Array, part_bytes: int) -> Mapping[str, np.ndarray]:
+    codes, word_chars = _coded_words(text, part_bytes)
+    repeated = np.zeros(len(codes), bool)
+    starts = _repeated_windows(codes, max(part_bytes // 2, 1))
+    for step in range(REPEAT_WIDTH):
+        repeated[step : step + len(starts)] |= starts
+    return {
+        "n_words": [len(codes)],
+        "word_chars": [word_chars],
+        "n_symbols": pc.count_substring_regex(text, SYMBOLS),
+        "n_dup_lines": _count_dup_lines(text),
+        "n_repeat_words": [repeated.sum()],
+    }
+
+
+def _coded_words(text: pa.Array, part_bytes: int) -> tuple[np.ndarray, int]:
+    """A number for each word of one text, equal for equal words, and all words' code points."""
+    words = pa.chunked_array(split_words(part).values for part in pieces_of(text, part_bytes))
+    word_chars = sum(pc.sum(pc.utf8_length(part), min_count=0).as_py() for part in words.chunks)
+    codes = (part.indices for part in words.dictionary_encode().chunks)
+    return pa.chunked_array(codes, pa.int32()).to_numpy(), word_chars
+
+
+def _repeated_windows(codes: np.ndarray, at_once: int) -> np.ndarray:
+    """Which windows of one text occur again, comparing about ``at_once`` of them at a time.
+
+    Neighbours are compared first. One of each kind then meets those with the same hash.
+    """
+    n_windows = max(len(codes) - REPEAT_WIDTH + 1, 0)
+    repeated, firsts = np.zeros(n_windows, bool), range(0, n_windows, at_once)
+    lots = np.zeros(n_windows, np.int32)
+    for step in range(REPEAT_WIDTH):
+        lots *= 1_000_003
+        lots += codes[step : step + n_windows]
+    lots %= max(len(firsts), 1)
+
+    def compare(starts: np.ndarray) -> None:
+        starts, nodes = descend(codes, starts, np.zeros(len(starts)), REPEAT_WIDTH)
+        repeated[starts] = True
+        lots[np.delete(starts, np.unique(nodes, return_index=True)[1])] = -1
+
+    for first in firsts:
+        compare(np.arange(first, min(first + at_once, n_windows)))
+    for lot in range(len(firsts)):
+        compare(np.flatnonzero(lots == lot))
+    return repeated
+
+
+def _count_dup_lines(texts: pa.Array) -> list[int]:
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    filled = (list(filter(bytes.strip, text.split(b"\n"))) for text in encoded)
+    return [len(lines) - len(set(lines)) for lines in filled]

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from leadloom.errors import InputError
-from leadloom.llm.batches import measure_text, offsets_of, split_words, text_bytes
+from leadloom.llm.batches import (
+    SLICE_BYTES,
+    Measure,
+    Words,
+    measure_text,
+    offsets_of,
+    pieces_of,
+    piecewise,
+    split_words,
+    text_bytes,
+)
 from leadloom.llm.documents import KEY, annotate, document_key, spare_name, typed_like
 from leadloom.llm.pigeonring import link_fingerprints
 from leadloom.operators.components import connected_components
@@ -56,10 +66,16 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     )
 
 
+def fingerprinter(width: int, piece_bytes: int = SLICE_BYTES) -> Measure:
+    """Inside a task: the fingerprints of some texts. A long one votes ``piece_bytes`` at a time."""
+    long = partial(_long_fingerprint, width, piece_bytes)
+    return piecewise(partial(_fingerprints, width), long, piece_bytes)
+
+
 def _groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= distance <= MAX_DISTANCE:
         raise InputError(f"shingle_words must be positive, and distance from 0 to {MAX_DISTANCE}")
-    measured = measure_text(lambda: partial(_fingerprints, shingle_words), "fingerprint bigint")
+    measured = measure_text(partial(fingerprinter, shingle_words), "fingerprint bigint")
     fingerprint = measured.fingerprint.alias("fingerprint")
     prints = materialize(docs.select(document_key().alias(KEY), "doc_id", fingerprint).distinct())
 
@@ -80,7 +96,27 @@ def _groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
 
 
 def _fingerprints(width: int, texts: pa.Array) -> Mapping[str, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
+    return _majorities(_margins(width, split_words(pc.ascii_lower(texts))))
+
+
+def _long_fingerprint(width: int, piece_bytes: int, text: pa.Array) -> Mapping[str, np.ndarray]:
+    """Each piece begins with those last words of the one before that have started no shingle."""
+    margins, left_over = [], pa.array([], pa.large_string())
+    for piece in pieces_of(text, piece_bytes):
+        values = pa.concat_arrays([left_over, split_words(pc.ascii_lower(piece)).values])
+        words = Words(values, np.array([0, len(values)]), starts=None)
+        if len(values) >= width:
+            margins.append(_margins(width, words))
+        left_over = values[max(len(values) - width + 1, 0) :]
+    return _majorities(sum(margins) if margins else _margins(width, words))
+
+
+def _majorities(margins: np.ndarray) -> Mapping[str, np.ndarray]:
+    return {"fingerprint": np.packbits(margins > 0, axis=1, bitorder="little").view("<i8")[:, 0]}
+
+
+def _margins(width: int, words: Words) -> np.ndarray:
+    """For each text and bit, by how many the shingles that set it outnumber the others."""
     nothing, space = (pa.scalar(text, pa.large_string()) for text in ("", " "))
     spaced, places = text_bytes(pc.binary_join_element_wise(words.values, nothing, space))
     widths = np.clip(words.counts(), 1, width)
@@ -92,8 +128,7 @@ def _fingerprints(width: int, texts: pa.Array) -> Mapping[str, np.ndarray]:
     data, shingles = spaced.tobytes(), zip(places[firsts].tolist(), ends.tolist(), strict=True)
     hashes = np.array([xxh64_intdigest(data[a:b], HASH_SEED) for a, b in shingles], np.uint64)
     filled = n_shingles > 0
-    prints = np.zeros(len(texts), np.uint64)
+    votes = np.zeros((len(n_shingles), 64), np.int64)
     for bit in np.arange(64, dtype=np.uint64):
-        votes = np.add.reduceat((hashes >> bit) & 1, bounds[:-1][filled])
-        prints[filled] |= (2 * votes > n_shingles[filled]).astype(np.uint64) << bit
-    return {"fingerprint": prints.view(np.int64)}
+        votes[filled, bit] = np.add.reduceat((hashes >> bit) & 1, bounds[:-1][filled])
+    return 2 * votes - n_shingles[:, None]

@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadloom.llm import queries
 from leadloom.llm.pigeonring import Ring, link_fingerprints
-from leadloom.llm.simhash import drop_near_copies, group_near_copies
+from leadloom.llm.simhash import drop_near_copies, fingerprinter, group_near_copies
 from tests import plain
 from tests.llm import brute, corpus
 
@@ -75,3 +76,10 @@ def test_no_documents(no_docs):
 def test_the_query_matches_brute_force(spark, sample_dir, sample):
     expected = sorted((n, f"{bits:016x}", first) for n, bits, first in brute.near_copies(sample))
     assert plain.rows(queries.near_copy_groups(spark, sample_dir)) == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aBé  \n", max_size=40), min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 9))
+def test_a_text_that_votes_in_pieces_has_the_same_fingerprint(texts, width, piece_bytes):
+    found = fingerprinter(width, piece_bytes)(pa.array(texts, pa.large_string()))["fingerprint"]
+    assert list(found) == [signed(brute.fingerprint(text, width)) for text in texts]
