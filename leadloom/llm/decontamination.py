@@ -3,8 +3,11 @@
 The index has one posting ``(term, document, position)`` per word. A window of a benchmark item is
 looked up like a phrase in a search engine: the postings of its rarest term, less that term's offset
 in the window, are the only places where it can start. These are intersected with the adjusted
-postings of the next rarest term, and the few that are left with those of all terms. Only built-in
-functions are used.
+postings of the next rarest term, and the few that are left are checked against those of all terms.
+
+All windows are looked up at once, and the starts in a block of 64 positions are the bits of one
+number. A posting thus makes at most two rows, however many windows share its term, and a start
+meets its windows only at the end. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,15 +17,14 @@ from leadloom.errors import InputError
 from leadloom.llm.documents import KEY, annotate, broadcast_if_small, document_key
 from leadloom.llm.spans import merge_spans, or_no_spans, total_length
 from leadloom.llm.words import terms
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 
 # Every document ends in this term, whose position is therefore the document's length.
 END = ""
 
-# The terms of a window that were found are tracked in the bits of one bigint.
-MAX_WIDTH = 63
+# The starts in a block are the bits of one bigint, and so are the offsets of a term.
+BLOCK_POSITIONS = 64
 
-_BLOCK_POSITIONS = 32
 _DOCUMENT_CELLS = 1 << 22
 
 
@@ -36,7 +38,7 @@ def find_contamination(
     * ``n_words``: the document's terms
     * ``hits`` and ``n_hit``: the merged spans of terms inside exact matches, and their length
     * ``item_ids``: the items with an exact match, sorted
-    * ``near_item_ids``: the items with proximity matches only, such as lightly edited quotes
+    * ``near_item_ids``: the items with proximity matches only, which are quotes with words put in
     * ``contaminated``: whether there are hits, on at least ``min_percent`` of the terms
 
     A null or empty text, in either table, has no terms and matches nothing. An item without an id
@@ -86,40 +88,70 @@ def match_windows(
     """Each occurrence of a window of an item: ``(document, item_id, start, end, exact)``.
 
     A window is ``width`` consecutive terms of an item, or all terms of a shorter one. It occurs at
-    ``start`` if its rarest term stands exactly in its place and every other term at most ``slop``
-    positions from its own. The match is ``exact``, a phrase match, if all stand in their places.
+    ``start`` if its first term stands there and the others follow in order, with at most ``slop``
+    other terms between them in all. The match is ``exact``, a phrase match, if there are none.
     """
-    if not 1 <= width <= MAX_WIDTH or slop < 0:
-        raise InputError(f"width must be from 1 to {MAX_WIDTH}, and slop must not be negative")
+    if width < 1 or slop < 0 or width + slop > BLOCK_POSITIONS:
+        raise InputError(f"width from 1 and slop from 0 may add up to {BLOCK_POSITIONS}")
     windows = materialize(_windows(benchmark, width))
-    phrases = windows.select("terms").distinct()
-    phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
-    slots = broadcast_if_small(materialize(_slots_by_rarity(phrases, postings)))
-
-    starts = postings.join(slots.where("rarity = 1"), "term").selectExpr(
-        KEY, "phrase", "position - offset AS start"
+    phrases, lengths = materialize_observed(
+        windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()),
+        F.collect_set(F.size("terms")),
+    )
+    phrases = phrases.withColumn("length", F.size("terms"))
+    spans = _spans(materialize(possible_starts(postings, phrases, width, slop)), postings, width + slop)
+
+    # Cut into slop + 1 runs, a window has a run n that stands unbroken and n positions late.
+    run = F.explode(F.sequence(F.lit(0), F.lit(slop)))
+    runs = phrases.withColumn("run", run).select("phrase", "terms", _run_key("terms", "0", slop))
+    fitting = (
+        spans.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
+        .withColumn("run", run)
+        .select(KEY, "start", "span", _run_key("span", "run", slop))
+        .join(broadcast_if_small(materialize(runs)), "run_key")
     )
-    second = slots.where("rarity = least(2, length)")
-    second_postings = postings.join(second, "term", "left_semi")
-    candidates = materialize(
-        _probe(starts, second, second_postings, slop).select(*starts.columns).distinct()
+    return (
+        fitting.withColumn("n_used", F.explode(_positions_used(slop)))
+        .selectExpr(KEY, "phrase", "start", "start + n_used AS end", "n_used = size(terms) AS exact")
+        .distinct()
+        .join(materialize(windows.join(phrases, "terms").select("item_id", "phrase")), "phrase")
+        .select(KEY, "item_id", "start", "end", "exact")
     )
 
-    # Hashed into a fixed number of cells, the candidates' documents are a filter of bounded size
-    # that keeps most postings of frequent terms out of the shuffle.
-    cell = F.pmod(F.xxhash64(KEY), F.lit(_DOCUMENT_CELLS))
-    cells = F.broadcast(candidates.select(cell.alias("cell")).distinct())
-    nearby = postings.withColumn("cell", cell).join(cells, "cell", "left_semi").drop("cell")
+
+def possible_starts(postings: DataFrame, phrases: DataFrame, width: int, slop: int) -> DataFrame:
+    """Each ``block`` of a document, with the ``starts`` that two rarest terms of a phrase agree on.
+
+    The phrases with one rarest term are a *family*, and the two terms must agree on that as well.
+    """
+    roles = {"first": "rarity = 1", "second": "rarity = least(2, length)"}
+    # An offset is a bit counted from the top, and the slop lets a term stand further on as well.
+    marks = {
+        "offsets": f"shiftrightunsigned(shiftleft(-1L, {63 - slop}), offset)",
+        "families": "shiftleft(1L, hash(rarest_term))",
+    }
+    anchors = _slots_by_rarity(phrases, postings).where("rarity <= 2").groupBy("term")
+    anchors = anchors.agg(
+        *(
+            F.expr(f"bit_or(if({is_role}, {bits}, 0L)) AS {role}_{mark}")
+            for role, is_role in roles.items()
+            for mark, bits in marks.items()
+        )
+    )
+    adjusted = (
+        f"bit_or(if(late < 0, shiftrightunsigned({role}_offsets, -late), shiftleft({role}_offsets, late)))"
+        for role in roles
+    )
     return (
-        _probe(candidates, slots, nearby, slop)
-        .groupBy(KEY, "phrase", "start", "length")
+        _per_block(postings.join(broadcast_if_small(materialize(anchors)), "term"), width + slop)
+        .withColumn("late", F.col("position") - BLOCK_POSITIONS * (F.col("block") + 1) + 1)
+        .groupBy(KEY, "block")
         .agg(
-            _all_found(F.lit(True)).alias("near"),
-            _all_found(F.expr("position = start + offset")).alias("exact"),
+            F.expr(" & ".join(adjusted)).alias("starts"),
+            F.expr("bit_or(first_families) & bit_or(second_families) AS families"),
         )
-        .where("near")
-        .join(materialize(windows.join(phrases, "terms").drop("terms")), "phrase")
-        .selectExpr(KEY, "item_id", "start", "start + length AS end", "exact")
+        .where("starts != 0 AND families != 0")
+        .drop("families")
     )
 
 
@@ -132,37 +164,65 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _slots_by_rarity(phrases: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each phrase's terms with their ``offset``, numbered from the shortest list of postings."""
-    slots = phrases.select(
-        "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
+    """Each phrase's terms with their ``offset``, numbered from the shortest list of postings.
+
+    A phrase with a term that has no postings is left out.
+    """
+    slots = phrases.select("phrase", "length", F.posexplode("terms").alias("offset", "term"))
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         slots.join(materialize(postings.groupBy("term").count()), "term", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
-        .drop("count")
+        .withColumns({f"rarest_{name}": F.first(name).over(by_rarity) for name in ("term", "count")})
+        .where("rarest_count > 0")
     )
 
 
-def _probe(starts: DataFrame, slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """The postings within ``slop`` of where each start needs each of its phrase's ``slots``.
+def _per_block(postings: DataFrame, span_positions: int) -> DataFrame:
+    """Repeat each posting for the one or two blocks in which a span that holds it can start."""
+    earliest = f"greatest(position - {span_positions - 1}, 0)"
+    blocks = f"sequence(int({earliest} div {BLOCK_POSITIONS}), int(position div {BLOCK_POSITIONS}))"
+    return postings.withColumn("block", F.expr(f"explode({blocks})"))
 
-    They meet on a block of positions, so no key is hot, however often a document uses a term.
-    """
-    place = F.col("start") + F.col("offset")
-    blocks = F.sequence(_block(place - slop), _block(place + slop))
+
+def _spans(blocks: DataFrame, postings: DataFrame, span_positions: int) -> DataFrame:
+    """Each possible ``start`` with the ``span`` of terms from there on, null where none is indexed."""
+    # Hashed into a fixed number of cells, the blocks' documents are a filter of bounded size that
+    # keeps most postings of frequent terms out of the shuffle.
+    cell = F.pmod(F.xxhash64(KEY), F.lit(_DOCUMENT_CELLS))
+    cells = F.broadcast(blocks.select(cell.alias("cell")).distinct())
+    nearby = postings.withColumn("cell", cell).join(cells, "cell", "left_semi").drop("cell")
+    first, last = f"{BLOCK_POSITIONS} * block", BLOCK_POSITIONS - 1
     return (
-        starts.join(slots, "phrase")
-        .withColumn("block", F.explode(blocks))
-        .join(postings.withColumn("block", _block(F.col("position"))), ["term", "block", KEY])
-        .where(F.abs(F.col("position") - place) <= slop)
+        _per_block(nearby, span_positions)
+        .join(blocks, [KEY, "block"])
+        .groupBy(KEY, "block", "starts")
+        .agg(F.expr("map_from_entries(collect_set((position, term))) AS term_at"))
+        .withColumn(
+            "laid_out",
+            F.expr(f"transform(sequence(0, {last + span_positions}), n -> term_at[{first} + n])"),
+        )
+        .withColumn("n", F.expr(f"explode(filter(sequence(0, {last}), n -> getbit(starts, n) = 1))"))
+        .selectExpr(KEY, f"{first} + n AS start", f"slice(laid_out, n + 1, {span_positions}) AS span")
+        .where("span[0] IS NOT NULL")
     )
 
 
-def _block(position: Column) -> Column:
-    return F.floor(position / _BLOCK_POSITIONS)
+def _run_key(terms: str, delay: str, slop: int) -> Column:
+    """A hash of the first of some terms and of their ``run``, for a window of some ``length``."""
+    start, end = (f"int(length * {number} div {slop + 1})" for number in ("run", "(run + 1)"))
+    unbroken = f"slice({terms}, {start} + {delay} + 1, {end} - {start})"
+    return F.expr(f"xxhash64(length, run, {terms}[0], {unbroken}) AS run_key")
 
 
-def _all_found(counts: Column) -> Column:
-    bit = F.when(counts, F.expr("shiftleft(1L, offset)")).otherwise(0)
-    return F.bit_count(F.bit_or(bit)) == F.col("length")
+def _positions_used(slop: int) -> Column:
+    """A list of how many positions of ``span`` hold all ``terms`` in order; empty if too many do."""
+    return F.expr(
+        f"""aggregate(
+            slice(span, 1, size(terms) + {slop}),
+            (0 AS n_found, 0 AS n_used),
+            (seen, term) -> if(seen.n_found = size(terms), seen, (
+                seen.n_found + int(term <=> terms[seen.n_found]) AS n_found,
+                seen.n_used + 1 AS n_used)),
+            seen -> array_repeat(seen.n_used, int(seen.n_found = size(terms))))"""
+    )

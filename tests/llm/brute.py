@@ -93,6 +93,15 @@ def contamination(docs, items, width=13):
         yield doc.doc_id, len(found), len(hit), tuple(sorted(ids - {None})), dirty
 
 
+def occurrences(window, found, slop):
+    """The shortest span from each start that holds a window's terms in order, if it is short enough."""
+    for start, first in enumerate(found):
+        rest = iter(enumerate(found[start : start + len(window) + slop], start + 1))
+        ends = [next((end for end, term in rest if term == wanted), None) for wanted in window]
+        if first == window[0] and ends[-1]:
+            yield start, ends[-1]
+
+
 def without_passages(docs, width=13):
     """For each document: its id, words, words removed, and the words that are left."""
     first = {}

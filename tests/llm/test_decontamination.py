@@ -1,8 +1,16 @@
 import hashlib
+import random
 from collections import Counter
 
+import pytest
+
 from leadloom.llm import queries
-from leadloom.llm.decontamination import find_contamination, index_documents, match_windows
+from leadloom.llm.decontamination import (
+    find_contamination,
+    index_documents,
+    match_windows,
+    possible_starts,
+)
 from tests import plain
 from tests.llm import brute, corpus
 from tests.llm.corpus import Doc
@@ -45,15 +53,52 @@ def test_a_twentieth_is_contaminated_and_an_edited_quote_is_only_near(spark):
     ]
 
 
-def test_a_full_index_finds_phrases_and_terms_near_their_places(spark):
-    texts = ["rare b c", "z " * 31 + "rare z b c", "rare c b", "rare z z b c", "b c b c"]
+def test_a_full_index_finds_phrases_and_their_terms_in_order_nearby(spark):
+    texts = ["rare b c", "z " * 63 + "rare z b c", "rare c b", "rare z z b c", "b c b c"]
     postings = index_documents(corpus.frame(spark, [Doc(*doc) for doc in enumerate(texts)]))
     matches = match_windows(postings, plain.frame(spark, [(7, "rare b c")], ITEM), slop=1)
-    assert plain.rows(matches, "document.id", "start", "end", "exact") == [
-        (0, 0, 3, True),
-        (1, 31, 34, False),
-        (2, 0, 3, False),
-    ]
+    found = plain.rows(matches, "document.id", "start", "end", "exact")
+    assert found == [(0, 0, 3, True), (1, 63, 67, False)]
+
+
+@pytest.mark.parametrize(("width", "slop", "n_terms"), [(6, 2, 4), (13, 2, 300), (61, 3, 50)])
+def test_proximity_matches_are_those_of_each_text_alone(spark, width, slop, n_terms):
+    dice = random.Random(width)
+
+    def some(n):
+        return [f"t{dice.randrange(n_terms)}" for _ in range(n)]
+
+    items = list(enumerate(some(n) for n in (1, 2, 3, 5, width, width + 4, width + 9)))
+    texts = []
+    for _ in range(60):
+        quote = list(dice.choice(items)[1])
+        for _ in range(dice.randint(0, slop + 1)):
+            quote.insert(dice.randint(0, len(quote)), dice.choice(["other", *some(1)]))
+        texts.append(some(dice.randint(0, 130)) + quote + some(dice.randint(0, 3)))
+
+    docs = corpus.frame(spark, [Doc(n, " ".join(text)) for n, text in enumerate(texts)])
+    benchmark = plain.frame(spark, [(n, " ".join(item)) for n, item in items], ITEM)
+    matches = match_windows(index_documents(docs), benchmark, width, slop)
+    expected = {
+        (doc_id, item_id, start, end, end - start == len(window))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in items
+        for window in brute.windows(item, min(width, len(item)))
+        for start, end in brute.occurrences(window, text, slop)
+    }
+    assert set(plain.rows(matches, "document.id", "item_id", "start", "end", "exact")) == expected
+    assert {exact for *_, exact in expected} == {True, False}
+
+
+def test_tables_of_digits_do_not_multiply_postings_by_windows(spark):
+    dice = random.Random(1)
+    docs = [Doc(n, " ".join(dice.choices("0123456789", k=500))) for n in range(200)]
+    postings = index_documents(corpus.frame(spark, docs))
+    windows = [(n, 13, dice.choices("0123456789", k=13)) for n in range(4_800)]
+    phrases = plain.frame(spark, windows, "phrase bigint, length int, terms array<string>")
+    assert plain.most_rows(possible_starts(postings, phrases, 13, 2)) < 1.3 * postings.count()
+    benchmark = phrases.selectExpr("phrase AS item_id", "array_join(terms, ' ') AS text")
+    assert plain.most_rows(match_windows(postings, benchmark, slop=2)) <= 3 * postings.count()
 
 
 def test_empty_tables(spark, no_docs):
