@@ -8,11 +8,13 @@ from leadloom.llm.decontamination import find_contamination
 from leadloom.llm.lines import remove_repeated_lines
 from leadloom.llm.mixing import cycled_weights, mix_sources
 from leadloom.llm.quality import apply_quality_rules
+from leadloom.llm.segmentation import with_public_words
 from leadloom.llm.sharding import assign_shards
 from leadloom.llm.simhash import group_near_copies
 from leadloom.llm.substrings import remove_repeated_passages
 from leadloom.llm.token_counts import count_tokens
 from leadloom.llm.toxicity import fit_severity_model, score_toxicity, training_examples
+from leadloom.llm.url_labels import is_thin, label_hosts, starter_labels
 from leadloom.llm.urls import ALLOW, BLOCK, count_page_words, filter_urls
 from leadloom.llm.warc import read_warc, write_warc
 from leadloom.llm.words import words
@@ -99,7 +101,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule or score."""
     pages = read_table(spark, data_dir, "pages")
-    judged = filter_urls(pages, URL_RULES, count_page_words(pages))
+    labels = label_hosts(pages, is_thin("html")).union(starter_labels(spark))
+    judged = filter_urls(pages, URL_RULES, with_public_words(count_page_words(pages)), labels)
     split = F.array_join("words", " ").alias("words")
     return judged.select("page_id", "host", "path", "rule", "verdict", split, "block_score")
 

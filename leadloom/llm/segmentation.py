@@ -1,58 +1,92 @@
 """Splitting run-together names, such as those of hosts, into their most likely words."""
 
+import json
 import math
+from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORD_LETTERS = 24
+from leadloom.llm.vocabularies import WORD_VOCABULARY, read_vocabulary
+from leadloom.sources.scratch import materialize
 
-# A label of a host name has at most 63 characters, so longer runs of letters are cut there.
-NAME = r"\p{L}{1,63}"
+# A name finds the words that it may hold through their first so many letters.
+_KEY_LETTERS = 16
+
+# Costs are whole millionths of a nat, so that equally likely splits tie exactly.
+_COST_UNITS = 1_000_000
+_UNKNOWN_LETTER_COST = round(_COST_UNITS * math.log(10))
+
+# A public vocabulary weighs as much as the corpus that it joins, and this many words more.
+_PUBLIC_WORDS = 1_000_000
+_WORD_END = "</w>"
 
 
 def names_in(text: Column | str) -> Column:
     """The runs of letters of a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(NAME), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def with_public_words(word_counts: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+    """Add the whole words of a public tokenizer to ``(word, count)``, by Zipf's law on their rank."""
+    ids = json.loads(read_vocabulary(vocabulary_file, WORD_VOCABULARY))["model"]["vocab"]
+    ranks = {token.removesuffix(_WORD_END): n for token, n in ids.items() if _WORD_END in token}
+    shares = {word: 1 / (rank + 1) for word, rank in ranks.items() if word.isalpha()}
+    scale = (_total(word_counts) + _PUBLIC_WORDS) / sum(shares.values())
+    counts = [math.ceil(scale * share) for share in shares.values()]
+    public = word_counts.sparkSession.createDataFrame(pa.table({"word": list(shares), "n": counts}))
+    both = word_counts.select("word", "count").union(public)
+    return materialize(both.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """The ``words`` of each distinct ``name``, by Viterbi under ``word_counts (word, count)``.
 
     An unknown word is ten times less likely than a word seen once, for each of its letters. Of
-    equally likely splits, the one whose words sort first wins. The counts are joined to the names'
-    substrings and never collected, so the vocabulary may have any size.
+    equally likely splits, the one whose words sort first wins. Names and words may have any length.
+    Each name is joined to just the words that may occur in it, so the vocabulary may have any size.
     """
-    log_total = math.log(1 + (word_counts.agg(F.sum("count")).first()[0] or 1))
-    end = F.col("end")
-    spelled = (
-        names.select("name")
-        .where("name != ''")
+    word_cost = round(_COST_UNITS * math.log(1 + max(_total(word_counts), 1)))
+    # The digest stands for a name in the rows that are repeated for each of its letters.
+    names = names.select("name", F.unhex(F.md5("name")).alias("digest")).where("name != ''").distinct()
+    beginnings = (
+        names.selectExpr("digest", f"explode(regexp_extract_all(name, '(?=(.{{1,{_KEY_LETTERS}}}))')) s")
+        .selectExpr("digest", "explode(transform(sequence(1, length(s)), n -> left(s, n))) AS key")
         .distinct()
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumn(
-            "start", F.explode(F.sequence(F.greatest(end - MAX_WORD_LETTERS, F.lit(0)), end - 1))
-        )
-        .withColumn("word", F.expr("substring(name, start + 1, end - start)"))
     )
-    cost = log_total - F.coalesce(F.log("count"), -math.log(10) * F.length("word"))
-    lattices = (
-        spelled.join(word_counts.select("word", "count"), "word", "left")
-        .groupBy("name")
-        .agg(F.collect_list(F.struct("start", "end", "word", cost.alias("cost"))).alias("edges"))
+    cost = word_cost - F.round(_COST_UNITS * F.log("count")).cast("bigint")
+    vocabulary = word_counts.where("count > 0").select(
+        F.substring("word", 1, _KEY_LETTERS).alias("key"), F.struct("word", cost).alias("entry")
     )
+    lexicons = beginnings.join(vocabulary, "key").groupBy("digest")
+    lexicons = lexicons.agg(F.map_from_entries(F.collect_list("entry")).alias("costs"))
+
+    @F.arrow_udf("array<string>")
+    def split(spelled: pa.Array, costs: pa.Array) -> pa.Array:
+        pairs = zip(spelled.to_pylist(), costs.to_pylist(), strict=True)
+        words = [_likeliest_split(name, dict(known or []), word_cost) for name, known in pairs]
+        return pa.array(words, pa.list_(pa.string()))
+
+    return names.join(lexicons, "digest", "left").select("name", split("name", "costs").alias("words"))
 
-    def path(cost: Column, words: Column) -> Column:
-        return F.struct(cost.alias("cost"), words.cast("array<string>").alias("words"))
 
-    def extend(best: Column, end: Column) -> Column:
-        def through(edge: Column) -> Column:
-            before = best[edge.start]
-            return path(before.cost + edge.cost, F.array_append(before.words, edge.word))
+def _likeliest_split(name: str, costs: Mapping[str, int], word_cost: int) -> list[str]:
+    """Viterbi from the end: ``best[start]`` is the cost of the rest, and where its first word ends."""
+    lengths = set(map(len, costs))
+    best = [(0, len(name))] * (len(name) + 1)
+    unknown = (word_cost, len(name))
+    for start in reversed(range(len(name))):
+        cost, end = min(unknown, (word_cost + best[start + 1][0], start + 1))
+        unknown = (cost + _UNKNOWN_LETTER_COST, end)
+        ends = (start + n for n in lengths if start + n <= len(name) and name[start : start + n] in costs)
+        best[start] = min([unknown, *((costs[name[start:end]] + best[end][0], end) for end in ends)])
+    words, start = [], 0
+    while start < len(name):
+        words.append(name[start : best[start][1]])
+        start = best[start][1]
+    return words
 
-        arriving = F.filter("edges", lambda edge: edge.end == end)
-        return F.array_append(best, F.array_min(F.transform(arriving, through)))
 
-    start = F.array(path(F.lit(0.0), F.array()))
-    paths = F.aggregate(F.sequence(F.lit(1), F.length("name")), start, extend)
-    return lattices.select("name", F.element_at(paths, -1).words.alias("words"))
+def _total(word_counts: DataFrame) -> int:
+    return word_counts.agg(F.sum("count")).first()[0] or 0

@@ -1,7 +1,7 @@
 """Blocking pages by their address: by rule, or else by the words that host and path are made of."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,6 @@ from leadloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark a host as unwanted where there are no labelled addresses to learn from.
-SEED_WORDS = (
-    "ads", "adult", "bets", "betting", "casino", "escort", "gambling", "payday",
-    "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx",
-)
-
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*>?|&#?\w+;"
 
 
@@ -32,11 +26,7 @@ class UrlModel(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame,
-    rules: Mapping[str, str],
-    word_counts: DataFrame,
-    labels: DataFrame | None = None,
-    seed_words: Sequence[str] = SEED_WORDS,
+    pages: DataFrame, rules: Mapping[str, str], word_counts: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """Give each row's ``url`` a ``verdict``: that of its ``rule``, or else the classifier's.
 
@@ -45,22 +35,23 @@ def filter_urls(
     equally long ones the first.
 
     Host and path are split into ``words`` by ``word_counts``, such as :func:`count_page_words`
-    gives. The classifier learns from ``labels (url, blocked)``. Without labels it learns from the
-    pages themselves, where a host with one of ``seed_words`` counts as blocked. It blocks if
-    ``block_score``, the log odds, is above 0. Each distinct host and path counts once.
+    gives. The classifier learns from ``labels (url, blocked)`` alone, such as those of
+    :mod:`leadloom.llm.url_labels`. It blocks if ``block_score``, the log odds, is above 0.
 
     Also adds ``host``, with A to Z in lower case, and ``path``. Both are empty if the url is null
-    or has no ``://``, and such a row gets the prior odds. Labels with a null are ignored.
+    or has no ``://``, and such a row gets the prior odds. A url of any length is read whole, and
+    repeated rows all stay. Labels with a null are ignored, and an address that is labelled several
+    times counts once, as blocked if any label says so. Without labels only rules block, and no
+    pages give no rows. Other columns pass through, unless they have the name of a new one.
     """
     if set(rules.values()) - {ALLOW, BLOCK}:
         raise InputError(f"a rule must be {ALLOW} or {BLOCK}")
-    addresses = _with_words(pages.select(_address().alias(KEY)).distinct(), word_counts)
-    if labels is None:
-        seeds = F.lit(list(seed_words)).cast("array<string>")
-        examples = addresses.withColumn("blocked", F.arrays_overlap("host_words", seeds))
-    else:
-        known = labels.dropna(subset=["url", "blocked"]).groupBy(_address().alias(KEY))
-        examples = _with_words(known.agg(F.max("blocked").alias("blocked")), word_counts)
+    # Labelled and other addresses are split in one go, and only the labelled ones are learnt from.
+    unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("blocked"))
+    addresses = unlabelled.union(labels.select("url", "blocked").dropna())
+    addresses = addresses.groupBy(address_of("url").alias(KEY)).agg(F.max("blocked").alias("blocked"))
+    addresses = _with_words(addresses, word_counts)
+    examples = addresses.where("blocked IS NOT NULL")
 
     rule, ruling = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in reversed(sorted(rules, key=len, reverse=True)):
@@ -73,24 +64,34 @@ def filter_urls(
         .withColumn("rule", rule)
         .withColumn("verdict", F.coalesce(ruling, predicted))
     )
-    return annotate(pages, materialize(judged), _address())
+    return annotate(pages, materialize(judged), address_of("url"))
 
 
-def count_page_words(pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
+def count_page_words(pages: DataFrame) -> DataFrame:
     """Count the words of the pages' ``html`` outside markup, as ``(word, count)``.
 
-    The hyphenated labels of each distinct host show their own word bounds and count too, and so
-    does each seed word, once.
+    The hyphenated labels of each distinct host show their own word bounds and count too.
     """
-    prose = pages.select(F.regexp_replace("html", _MARKUP, " ").alias("text"))
-    hosts = pages.select(_address().host.alias("host")).distinct()
+    prose = pages.select(visible_text("html").alias("text"))
+    hosts = pages.select(address_of("url").host.alias("host")).distinct()
     hyphenated = hosts.select(F.explode(F.split("host", r"\.")).alias("text"))
-    seeds = pages.sparkSession.range(1).select(F.lit(" ".join(seed_words)))
-    texts = prose.union(hyphenated.where(F.col("text").contains("-"))).union(seeds)
+    texts = prose.union(hyphenated.where(F.col("text").contains("-")))
     found = texts.select(F.explode(names_in("text")).alias("word"))
     return materialize(found.groupBy("word").count())
 
 
+def visible_text(html: Column | str) -> Column:
+    """A page with a space in the place of each tag, entity, script and style sheet."""
+    return F.regexp_replace(html, _MARKUP, " ")
+
+
+def address_of(url: Column | str) -> Column:
+    """A url's ``host``, with A to Z in lower case, and its ``path``. Neither is ever null."""
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
+    return F.struct(lower_ascii(host).alias("host"), path.alias("path"))
+
+
 def fit_url_model(examples: DataFrame, smoothing: float = 1.0) -> UrlModel:
     """Fit naive Bayes to all ``examples (words, blocked)``.
 
@@ -113,12 +114,6 @@ def fit_url_model(examples: DataFrame, smoothing: float = 1.0) -> UrlModel:
     return UrlModel(math.log(n_bad / n_good), counts.select("word", weight.alias("weight")))
 
 
-def _address() -> Column:
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    return F.struct(lower_ascii(host).alias("host"), path.alias("path"))
-
-
 def _fits(rule: str) -> Column:
     domain, slash, rest = rule.partition("/")
     dotted = F.concat(F.lit("."), F.col("host"))
@@ -131,25 +126,18 @@ def _digest() -> Column:
 
 
 def _with_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Add ``words``, those of the host and then those of the path, and ``host_words``."""
+    """Add ``words``, those of the host and then those of the path."""
     addresses = materialize(addresses)
-    of_host, of_path = names_in(f"{KEY}.host"), names_in(f"{KEY}.path")
-    names = F.posexplode(F.concat(of_host, of_path)).alias("at", "name")
-    parts = addresses.select(KEY, _digest().alias("digest"), F.size(of_host).alias("n_of_host"))
-    parts = parts.select("digest", "n_of_host", names)
-
-    def in_order(wanted: Column) -> Column:
-        placed = F.collect_list(F.when(wanted, F.struct("at", "words")))
-        return F.flatten(F.sort_array(placed).words)
-
-    in_host = F.col("at") < F.col("n_of_host")
+    names = F.posexplode(F.concat(names_in(f"{KEY}.host"), names_in(f"{KEY}.path")))
+    parts = addresses.select(KEY, _digest().alias("digest")).select("digest", names.alias("at", "name"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("at", "words"))).words)
     split = (
         parts.join(materialize(segment_names(parts, word_counts)), "name")
         .groupBy(F.col("digest").alias(KEY))
-        .agg(in_order(F.lit(True)).alias("words"), in_order(in_host).alias("host_words"))
+        .agg(in_order.alias("words"))
     )
-    filled = {name: F.coalesce(name, F.array()) for name in ("words", "host_words")}
-    return materialize(annotate(addresses, split, _digest()).withColumns(filled))
+    described = annotate(addresses, split, _digest())
+    return materialize(described.withColumn("words", F.coalesce("words", F.array())))
 
 
 def _score(addresses: DataFrame, model: UrlModel) -> DataFrame:

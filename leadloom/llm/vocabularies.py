@@ -9,6 +9,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:

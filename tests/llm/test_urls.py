@@ -1,18 +1,22 @@
 import math
 import random
+import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
 from leadloom import InputError
 from leadloom.llm import queries
-from leadloom.llm.segmentation import segment_names
+from leadloom.llm.segmentation import segment_names, with_public_words
+from leadloom.llm.url_labels import is_thin, label_hosts, starter_labels
 from leadloom.llm.urls import count_page_words, filter_urls
 from tests import plain
 from tests.llm import corpus
 
 # All addresses and pages here are made up for the tests.
 PAGE = "url string, html string"
+LABEL = "url string, blocked boolean"
 COUNTS = "word string, count bigint"
 
 RULED = [
@@ -63,9 +67,26 @@ def test_segmentation_finds_the_likeliest_of_all_splits(spark):
         assert cost(words) == pytest.approx(min(map(cost, splits(name))))
 
 
+def test_long_words_long_runs_and_tied_splits(spark):
+    word = "pseudopseudohypoparathyroidism"
+    counts = [(word, 1_000), (word[:20] + "x", 5), *((w, 50) for w in ("stone", "ab", "bc", "a", "c"))]
+    expected = {f"a{word}c": ["a", word, "c"], "stone" * 20: ["stone"] * 20, "abc": ["a", "bc"]}
+    expected["z" * 90 + "stone"] = ["z" * 90, "stone"]
+    names = plain.frame(spark, [(name,) for name in expected], "name string")
+    assert dict(segment_names(names, plain.frame(spark, counts, COUNTS)).collect()) == expected
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    pages = plain.frame(spark, [("http://a.test/ab", None)], PAGE)
+    rules = {"test/ab": "block", "a.test/": "allow"}
+    judged = filter_urls(pages, rules, plain.frame(spark, [], COUNTS), plain.frame(spark, [], LABEL))
+    assert plain.rows(judged, "rule", "verdict") == [("test/ab", "block")]
+
+
 def test_rules_fit_subdomains_and_the_longest_wins(spark):
     pages = corpus.cluttered(plain.frame(spark, [(case[0], None) for case in RULED], PAGE))
-    rows = corpus.collected(filter_urls(pages, queries.URL_RULES, count_page_words(pages)))
+    labels = plain.frame(spark, [], LABEL)
+    rows = corpus.collected(filter_urls(pages, queries.URL_RULES, count_page_words(pages), labels))
     assert corpus.bag(rows, "url", "host", "path", "rule") == Counter(RULED)
     assert all(row.verdict == queries.URL_RULES.get(row.rule, "allow") for row in rows)
 
@@ -88,24 +109,92 @@ def test_words_learnt_from_labels_judge_hosts_that_were_never_seen(spark):
     ]
 
 
-def test_page_words_come_from_outside_the_markup(spark):
-    html = '<p class="x">Red &amp; red</p><script>var a = "</p>";</script>road <b'
+def test_page_words_come_from_outside_the_markup_of_pages_of_any_length(spark):
+    html = '<p class="x">Red &amp; red</p><script>var a = "</p>";</script>road ' * 20_000 + "<b"
     pages = plain.frame(spark, [("http://big-road.runtogether.test/", html)], PAGE)
-    counts = dict(count_page_words(pages, ["ads"]).collect())
-    assert counts == {"red": 2, "road": 2, "big": 1, "ads": 1}
+    assert dict(count_page_words(pages).collect()) == {"red": 40_000, "road": 20_001, "big": 1}
 
 
 def test_no_pages_and_an_unknown_ruling(spark):
     pages = plain.frame(spark, [], PAGE)
-    counts = count_page_words(pages)
-    assert filter_urls(pages, queries.URL_RULES, counts).select("verdict").collect() == []
+    counts, labels = count_page_words(pages), label_hosts(pages, is_thin("html"))
+    assert filter_urls(pages, queries.URL_RULES, counts, labels).select("verdict").collect() == []
     with pytest.raises(InputError):
-        filter_urls(pages, {"net/": "maybe"}, counts)
+        filter_urls(pages, {"net/": "maybe"}, counts, labels)
+
+
+@pytest.fixture(scope="module")
+def public_words(spark):
+    return with_public_words(plain.frame(spark, [], COUNTS))
+
 
+def test_the_starter_labels_weigh_all_words_of_a_host(spark, public_words):
+    allowed = ["www.threads.com", "adult-education.edu", "essexroads.org", "freecourses.org", "qzx.io"]
+    blocked = ["jackpotbonus.biz", "bestpokerbets.com", "buycheappills.net", "hotxxxcams.tv"]
+    pages = plain.frame(spark, [(f"http://{host}/", None) for host in allowed + blocked], PAGE)
+    judged = filter_urls(pages, {}, public_words, starter_labels(spark))
+    assert plain.column(judged.where("verdict = 'block'"), "host") == sorted(blocked)
 
-def test_the_query_blocks_the_spam_hosts_that_no_rule_covers(spark, sample_dir):
+
+def test_labels_from_the_pages_of_some_hosts_judge_hosts_that_were_held_out(spark, public_words):
+    dice = random.Random(1)
+    shady = "coupon deal promo winner crypto bargain gift reward".split()
+    sound = "river library museum garden school theatre council journal".split()
+    neutral = "best online daily world blue first".split()
+
+    def host(is_shady):
+        own, other = (shady, sound) if is_shady else (sound, shady)
+        return "".join([dice.choice(own), *dice.choices(own * 4 + neutral * 3 + other, k=2)])
+
+    truth = {f"{host(n % 3 == 0)}.test": n % 3 == 0 for n in range(400)}
+    held_out, crawled = list(truth)[:120], list(truth)[120:]
+    pages = [
+        (f"http://{name}/{n}", "Buy" if dice.random() < 0.9 * truth[name] else corpus.SHARED)
+        for name in crawled
+        for n in range(50)
+    ]
+    labels = label_hosts(plain.frame(spark, [*pages, (None, None)], PAGE), is_thin("html"))
+    unseen = plain.frame(spark, [(f"http://{name}/", None) for name in held_out], PAGE)
+    judged = filter_urls(unseen, {}, public_words, labels).collect()
+    outcomes = Counter((truth[row.host], row.verdict) for row in judged)
+    caught = outcomes[True, "block"]
+    assert caught / (caught + outcomes[True, "allow"]) >= 0.9
+    assert caught / (caught + outcomes[False, "block"]) >= 0.9
+
+
+def test_the_query_matches_plain_viterbi_and_naive_bayes(spark, sample_dir):
     rows = queries.url_verdicts(spark, sample_dir).collect()
-    assert len(rows) == queries.read_table(spark, sample_dir, "pages").count()
+    pages = queries.read_table(spark, sample_dir, "pages")
+    assert len(rows) == pages.count()
     # In the sample, exactly the hosts with a hyphen are spam.
     unruled = {("-" in row.host, row.verdict) for row in rows if row.rule is None}
     assert unruled == {(True, "block"), (False, "allow")}
+
+    counts = dict(with_public_words(count_page_words(pages)).collect())
+    total = 1 + sum(counts.values())
+
+    @cache
+    def viterbi(name):
+        heads = (name[:n] for n in range(1, len(name) + 1))
+        priced = ((-math.log(counts.get(head, 10.0 ** -len(head)) / total), head) for head in heads)
+        paths = ((cost, head, *viterbi(name[len(head) :])) for cost, head in priced)
+        return min(((round(a + b, 9), [head, *rest]) for a, head, b, rest in paths), default=(0, []))
+
+    def words(text):
+        return [word for name in re.findall("[a-z]+", text.lower()) for word in viterbi(name)[1]]
+
+    labels = label_hosts(pages, is_thin("html")).union(starter_labels(spark)).collect()
+    n_hosts, seen = Counter(blocked for _, blocked in labels), {True: Counter(), False: Counter()}
+    for url, blocked in labels:
+        seen[blocked].update(words(url.removeprefix("http://")))
+
+    def likelihood(blocked, found):
+        unseen = 1 / (2 + seen[True].total() + seen[False].total())
+        shares = (seen[blocked][word] / (1 + seen[blocked].total()) + unseen for word in found)
+        return (1 + n_hosts[blocked]) * math.prod(shares)
+
+    for row in rows:
+        found = words(f"{row.host} {row.path}")
+        odds = likelihood(True, found) / likelihood(False, found)
+        assert (row.words, row.block_score) == (" ".join(found), pytest.approx(math.log(odds)))
+        assert row.verdict == queries.URL_RULES.get(row.rule, "block" if odds > 1 else "allow")
