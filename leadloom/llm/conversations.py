@@ -9,7 +9,7 @@ then chooses among the offers, which gives the result of repairing the conversat
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -45,6 +45,9 @@ _PIECE = ["conversation", "piece"]
 _ILLEGAL_PAIR = "(?!su|ua|au).(?=.)"
 _REPORTS_PER_BATCH = 4096
 
+# Most conversations share a few shapes, which a task solves only once.
+_REMEMBERED_SHAPES = 2048
+
 
 def repair_conversations(
     turns: DataFrame, costs: EditCosts = EditCosts(), piece_rows: int = PIECE_ROWS
@@ -205,10 +208,10 @@ def _repaired(pieces: DataFrame, costs: EditCosts) -> DataFrame:
 
 def _edits(costs: EditCosts) -> Column:
     result = "struct<cost: bigint, audit: string, steps: array<struct<row: int, role: string>>>"
-    return _row_by_row(partial(_edits_between, costs), result, "shape", "entry", "exit")
+    edits = partial(_edits_between, costs)
+    return _row_by_row(edits, result, "shape", "entry", "exit", remember=_REMEMBERED_SHAPES)
 
 
-@lru_cache(maxsize=1 << 12)
 def _edits_between(costs: EditCosts, shape: str, entry: int, exit: int) -> tuple:
     repair = next(repair for repair in repairs_of(shape, costs, entry) if repair.exit == exit)
     return repair.cost, repair.audit, list(repaired_turns(shape, repair))
@@ -236,14 +239,16 @@ def _choose_offers(offered: Column) -> Column:
     return _row_by_row(choose, "array<struct<piece: bigint, entry: int, exit: int>>", offered)
 
 
-def _row_by_row(function, result: str, *columns: Column | str) -> Column:
+def _row_by_row(function: Callable, result: str, *columns: Column | str, remember: int = 0) -> Column:
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def apply(arguments: pa.Array) -> pa.Array:
-        values = (field.to_pylist() for field in arguments.flatten())
-        return pa.array(map(function, *values), arrow_type, size=len(arguments))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        solve = lru_cache(remember)(function) if remember else function
+        for arguments in batches:
+            values = (field.to_pylist() for field in arguments.flatten())
+            yield pa.array(map(solve, *values), arrow_type, size=len(arguments))
 
     return apply(F.struct(*columns))
 

@@ -16,7 +16,6 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import cache
 from typing import NamedTuple
 
 from leadloom.errors import InputError
@@ -97,7 +96,8 @@ def lightest_repairs(leaves: Sequence[Sequence[Repair]]) -> Iterator[Repair]:
 
 def repairs_of(shape: str, costs: EditCosts, entry: int | None = None) -> Iterator[Repair]:
     """The :func:`lightest_repairs` of rows that are written a symbol each, from one or any state."""
-    leaves = [_axioms(symbol, costs) for symbol in shape]
+    axioms = {symbol: _axioms(symbol, costs) for symbol in set(shape)}
+    leaves = [axioms[symbol] for symbol in shape]
     if entry is not None:
         leaves[0] = [axiom for axiom in leaves[0] if axiom.entry == entry]
     return lightest_repairs(leaves)
@@ -114,7 +114,6 @@ def repaired_turns(shape: str, repair: Repair) -> Iterator[tuple[int | None, str
             yield row, role
 
 
-@cache
 def _axioms(symbol: str, costs: EditCosts) -> tuple[Repair, ...]:
     """The ways to deal with one row, with the insertions before it, or with the end."""
     if symbol == END:
