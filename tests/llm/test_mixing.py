@@ -2,8 +2,10 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.llm import queries
+from leadloom.llm.documents import document_key
 from leadloom.llm.mixing import drawn_documents, mix_sources
 from tests import plain
 from tests.llm import brute, corpus
@@ -56,5 +58,23 @@ def test_every_prefix_has_the_weights_whatever_the_partitions(spark):
     assert stream(docs.repartition(7)) == drawn
 
 
+def test_the_whole_schedule_is_that_of_plain_fair_queueing(spark, sample):
+    docs = corpus.frame(spark, sample)
+    lots = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), document_key("source")) for epoch in (0, 1)))
+    rows = queries.production_mix(docs.withColumn("lots", lots)).drop("text").collect()
+
+    served, timed = Counter(), []
+    for _, _, row in sorted((*lot, row) for row in rows if row.size for lot in enumerate(row.lots)):
+        served[row.source] += row.size
+        timed.append((served[row.source] / row.target, row.source, row.doc_id, row.size))
+    offset, budget, expected = 0, 1.5 * sum(row.size for row in rows), []
+    for _, _, doc_id, size in sorted(timed):
+        if offset + size > budget:
+            break
+        expected.append((offset, doc_id))
+        offset += size
+    assert sorted((offset, row.doc_id) for row in rows for offset in row.offsets) == expected
+
+
 def test_no_documents(no_docs):
     assert queries.production_mix(no_docs).select("target", "taken", "offsets").collect() == []

@@ -1,7 +1,11 @@
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
-from leadloom.llm.queries import read_table
+from leadloom.llm.mixing import drawn_documents
+from leadloom.llm.queries import production_mix, read_table
 from leadloom.sources.scratch import materialize
 from tests import plain
 from tests.llm import brute, corpus
@@ -52,10 +56,27 @@ def test_mixing_alone_skips_wordless_texts_and_draws_repeats_together(spark, odd
     assert None in {row.source for row in rows} & {row.doc_id for row in rows}
 
 
-def test_a_run_that_keeps_nothing_gives_no_rows(spark, sample_dir, tmp_path):
+def test_the_shards_keep_the_order_and_the_proportions_of_the_mix(spark):
+    docs = [Doc(n, corpus.prose(n, 20 + n % 7), source="abc"[n % 3]) for n in range(3_000)]
+    docs = corpus.frame(spark, docs)
+    sharded = corpus_pipeline.shard(spark, materialize(corpus_pipeline.mix(spark, docs, "")), "")
+    rows = plain.rows(sharded, "shard", "slot", "doc_id", "source")
+
+    stream = plain.rows(drawn_documents(production_mix(docs)), "offset", "doc_id")
+    home = {doc_id: shard for shard, _, doc_id, _ in rows}
+    assert [row[2] for row in rows] == sorted((doc_id for _, doc_id in stream), key=home.get)
+    early = Counter(source for _, slot, _, source in rows if slot < 40)
+    shares = {source: n / early.total() for source, n in early.items()}
+    assert shares == pytest.approx({"a": 2 / 4.5, "b": 5 / 13.5, "c": 2.5 / 13.5}, abs=0.02)
+
+
+def test_a_run_that_keeps_nothing_gives_no_rows_and_leaves_one_table(spark, sample_dir, tmp_path):
     docs = corpus.frame(spark, [Doc(1, None), Doc(None, "")])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     read_table(spark, sample_dir, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("leadloom/*"))
     result = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(scratch.glob("leadloom/*")) - before) == 1
     assert result.columns == [*docs.columns, "size", "shard", "slot"]
     assert result.isEmpty()
