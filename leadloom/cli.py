@@ -18,6 +18,7 @@ from leadloom.plans.branch import run_branch_pull
 from leadloom.plans.history import load_profile_history
 from leadloom.plans.monthly import run_monthly_pull
 from leadloom.plans.pull import LeadPull
+from leadloom.plans.refresh import refresh_leads
 from leadloom.plans.saved import run_saved_response_pull
 from leadloom.plans.upload import upload_leads
 from leadloom.plans.validation import validate_inputs
@@ -27,6 +28,7 @@ from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.lasting import publish_table
 from leadloom.sources.scratch import scratch_scope
 from leadloom.sources.sheets import CODES_HEADING
+from leadloom.sources.store import build_store, open_tables
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import read_stream
 from leadloom.streaming.people import CompanyBestContact, Matchback
@@ -57,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         rules = _rules(args)
         spark = spark or build_session()
         with scratch_scope(spark):
-            args.run(args, Tables(spark, args.data, verify=True), rules)
+            args.run(args, open_tables(spark, args.data, args.store), rules)
     except (InputError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -69,11 +71,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _monthly(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     """Pull the month's leads from the two sheets and export them as CSV."""
     sheets = (args.targets, args.branches)
-    settings = {"codes_heading": args.codes_heading, **asdict(rules)}
+    settings = {"codes_heading": args.codes_heading, "store": args.store, **asdict(rules)}
     run = run_monthly_pull(tables.spark, args.data, *sheets, args.output, **settings)
-    requested, delivered = run.fulfilment.groupBy().sum("requested", "delivered").first()
     export = run.leads_folder or "no export"
-    print(f"{delivered or 0} of {requested or 0} requested leads: {export}")
+    print(f"{run.n_delivered} of {run.n_requested} requested leads: {export}")
     if args.outbox:
         print(f"{upload_leads(run.leads, args.outbox).count()} people handed over: {args.outbox}")
 
@@ -104,6 +105,17 @@ def _accounts(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
     print(f"{n_leads} leads: {args.output if n_rows else 'no export'}")
 
 
+def _refresh(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
+    """Apply saved enrichments to the delivered leads, and export the changes as CSV."""
+    print(f"{refresh_leads(tables, args.output, rules).count()} changes: {args.output}")
+
+
+def _store(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
+    """Lay out profiles by person, and customers and prospects by ZIP, for later pulls."""
+    folder = build_store(tables, args.output, n_buckets=args.buckets, zip_digits=args.zip_digits)
+    print(f"store: {folder}")
+
+
 def _history(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
     """Add the vendor's saved answers to the history of each person's profile."""
     history = load_profile_history(tables.saved_responses, args.output)
@@ -142,7 +154,7 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadloom", description="Select sales leads with Spark.")
-    parser.set_defaults(run=None, rules=None, budget=None, matchback=None)
+    parser.set_defaults(run=None, rules=None, store=None, budget=None, matchback=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, takes_rules: bool = True) -> argparse.ArgumentParser:
@@ -152,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the results")
         if takes_rules:
             command.add_argument("--rules", help="JSON file that overrides default rules")
+            command.add_argument("--store", help="output of the store command, to read from")
             command.add_argument("--budget", type=int, help="leads a month for the whole firm")
             command.add_argument(
                 "--matchback",
@@ -176,10 +189,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("month", _month).add_argument("month_no", type=int, help="the month's number")
     add("accounts", _accounts)
+    add("refresh", _refresh)
     add("history", _history, takes_rules=False)
     add("saved", _saved)
     add("validate", _validate, takes_rules=False)
 
+    store = add("store", _store, takes_rules=False)
+    store.add_argument("--buckets", type=int, help="files of profiles; default: by their number")
+    store.add_argument("--zip-digits", type=int, choices=range(1, 6), help="that name a folder")
+
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")

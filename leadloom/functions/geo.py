@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def miles_between(start: Point, end: Point) -> Column:
     return F.expr(f"{EARTH_RADIUS_MILES}D * {angle}")
 
 
+def points_within(points: np.ndarray, lat: float, lon: float, miles: float) -> np.ndarray:
+    """Inside a task: which rows of ``(lat, lon)``, sorted by latitude, lie within a radius.
+
+    The distance is that of :func:`miles_between`, taken only in the band that can be near enough.
+    """
+    height = math.degrees((miles + _MARGIN_MILES) / EARTH_RADIUS_MILES)
+    band = slice(*np.searchsorted(points[:, 0], [lat - height, lat + height]))
+    north, east = np.sin(np.radians(points[band] - (lat, lon)) / 2).T ** 2
+    haversine = north + math.cos(math.radians(lat)) * np.cos(np.radians(points[band, 0])) * east
+    angles = 2 * np.arctan2(np.sqrt(haversine), np.sqrt(np.abs(1 - haversine)))
+    inside = np.zeros(len(points), bool)
+    inside[band] = EARTH_RADIUS_MILES * angles <= miles
+    return inside
+
+
 @dataclass(frozen=True)
 class Grid:
     """The globe cut into ``rows`` bands of latitude and twice as many of longitude."""

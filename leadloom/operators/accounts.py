@@ -1,110 +1,152 @@
 """Searching the directory with the optional criteria of an account list.
 
-A join on "absent or equal" would compare every search with every person. Instead, a search that
-names a person or a company meets people on that name, and any other meets them on area, industry
-and title together. Both are equi-joins, and all criteria are checked on the pairs that they give.
+A join on "absent or equal" would compare every search with every person. Instead, searches fall
+into a few *kinds*, by the criteria that they give, and each person is listed once for every way in
+which a search of each kind could ask for them: by name, spot on the map, industry and title. That
+makes one equi-join, and all criteria are checked on the pairs that it gives.
+
+People under one key and ZIP answer the same searches, so only the foremost of them is paired. The
+pairs of a search are thus bounded by the map and the vocabulary, however large the directory is.
 """
 
-from itertools import chain, combinations
+from collections.abc import Sequence
+from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.geo import Grid, Point, miles_between
-from leadloom.functions.text import clean_zip, comma_items, digits, match_key
-from leadloom.operators.industries import industry_accepted, offered_code_keys, wanted_code_keys
+from leadloom.functions.geo import Grid, miles_between
+from leadloom.functions.text import clean_zip, comma_items, digits, match_key, words
+from leadloom.operators.industries import industry_accepted
 from leadloom.operators.radius import locate
+from leadloom.operators.ranking import Order, top_per_group
 from leadloom.operators.rows import distinct_keys
-from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
+
+DETAILS = ("email", "phone", "full_name", "company_name")
+CENTRE = ("centre_lat", "centre_lon")
+POINTS = {"zip": ("own_lat", "own_lon"), "hq_zip": ("hq_lat", "hq_lon")}
 
-_CENTRE = ("centre_lat", "centre_lon")
-_POINTS = {"zip": ("own_lat", "own_lon"), "hq_zip": ("hq_lat", "hq_lon")}
-_PERSONAL_DETAILS = ("email", "phone", "full_name")
-_WANTED_DETAILS = ", ".join(f"wanted_{name}" for name in _PERSONAL_DETAILS)
-_LOWER_TITLE = "lower(coalesce(job_title, ''))"
+MEETING_KEY = ["kind", "named", "spot", "code", "title_key"]
 
-_COHORT = ("company_id", "codes", "job_title", "lower_title", *_POINTS, *chain(*_POINTS.values()))
+# A kind is the sum of the flags of the criteria in its key. A search for a person by any of the
+# first three is narrow enough, and has no other flag.
+_BY_DETAIL = dict(zip(DETAILS, (1, 2, 4, 8), strict=True))
+_PERSONAL, _BY_ZIP, _BY_FINE_CELL, _BY_COARSE_CELL, _BY_CODE, _BY_TITLE = 7, 16, 32, 64, 128, 256
 
 # An area wider than the fine grid's limit lists the cells of the coarse grid.
 _FINE_GRID_MILES = 400
-_FINE_GRID, _COARSE_GRID = Grid.for_radius(25), Grid.for_radius(_FINE_GRID_MILES)
-
-# Among the numbers of fine cells, these set the coarse ones apart and stand for "no area given".
-_COARSE_OFFSET = 1 << 40
-_ANYWHERE = 1 << 62
-
-# A wanted title is sought through its beginning, of the longest of these lengths that it has.
-_GRAM_LENGTHS = (1, 3, 8, 16)
+_GRIDS = {_BY_FINE_CELL: Grid.for_radius(25), _BY_COARSE_CELL: Grid.for_radius(_FINE_GRID_MILES)}
 
 
 class AccountSearches:
-    """The distinct searches of an account list, stored under the keys on which they meet people.
+    """The distinct searches of an account list, stored as ``criteria`` with a ``search_id`` each.
 
-    ``contacts`` must hold every job title of the people who will be searched.
+    ``contacts`` must hold every job title of the people who will be searched. With ``rough`` keys,
+    which have wide cells and no title, a search has only a handful of them.
     """
 
-    def __init__(self, account_list: DataFrame, contacts: DataFrame, zip_centroids: DataFrame):
-        self._list_rows = account_list.select("list_row_id", _criteria().alias("criteria"))
-        search_id = F.min("list_row_id").alias("search_id")
-        self._searches = materialize(self._list_rows.groupBy("criteria").agg(search_id))
-
-        # A search is split into one per wanted title. Every title contains the empty text.
-        parts = (
-            self._searches.select("search_id", "criteria.*")
-            .transform(locate, zip_centroids, "wanted_zip", _CENTRE)
-            .withColumn("title_part", F.explode_outer(comma_items("lower(titles)")))
-            .fillna({"title_part": ""})
+    def __init__(
+        self,
+        account_list: DataFrame,
+        contacts: DataFrame,
+        zip_centroids: DataFrame,
+        rough: bool = False,
+    ):
+        self._list_rows = account_list.select("list_row_id", _criteria().alias("asked"))
+        searches = (
+            self._list_rows.groupBy("asked")
+            .agg(F.min("list_row_id").alias("search_id"))
+            .select("search_id", "asked", "asked.*")
+            .transform(locate, zip_centroids, "wanted_zip", CENTRE)
+            .withColumn("kind", _kind(rough))
         )
-        is_named = F.expr(f"coalesce({_WANTED_DETAILS}, wanted_company_name) IS NOT NULL")
-        named, broad = parts.where(is_named), parts.where(~is_named)
-        self._named, self._broad, self._parts_in_titles = in_parallel(
-            account_list.sparkSession,
-            lambda: materialize(named.withColumn("name_key", _wanted_name_key())),
-            lambda: materialize(_per_spot_and_code(broad, _wanted_spots(), wanted_code_keys())),
-            lambda: materialize(_parts_in_titles(broad, contacts)),
+        self.criteria, self._kinds = materialize_observed(searches, F.collect_set("kind"))
+        self._title_parts = materialize(_parts_in_titles(self.criteria, contacts))
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """Each search once for every ``wanted_title`` and ``MEETING_KEY`` that it has."""
+        return (
+            self.criteria.drop("asked")
+            .withColumn("wanted_title", F.explode_outer("wanted_titles"))
+            .withColumns(
+                {
+                    "wanted_title": F.coalesce("wanted_title", F.lit("")),
+                    "title_key": F.expr(f"if({_has(_BY_TITLE)}, wanted_title, '')"),
+                    "named": _name("wanted_"),
+                }
+            )
+            .withColumn("spot", F.explode_outer(_wanted_spots()))
+            .withColumn("code", _each_if(_BY_CODE, "wanted_codes"))
         )
-        self._wanted_keys = materialize(distinct_keys(self._broad, ["spot", "code"]))
 
-    def match(self, people: DataFrame, *keep: str) -> DataFrame:
-        """Pair each ``search_id`` with the cohorts of :func:`searchable` people who fit it.
+    def with_title_parts(self, people: DataFrame) -> DataFrame:
+        """Add the wanted titles that are ``parts`` of each job title, and its ``exact_parts``.
 
-        A search that names nobody cannot tell apart colleagues with one ZIP and title, so it meets
-        those who are also equal in ``keep`` as one cohort. In other searches each person is one.
-        A cohort has ``n_people``, with ids from ``first_id`` to ``last_id``. A pair that fits in
-        several ways comes several times. ``people`` are read twice.
+        An exact part consists of whole words of the job title, and therefore scores 100.
         """
-        person = F.col("contact_id")
-        named = (
-            people.withColumn("name_key", F.explode(_offered_name_keys()))
-            .join(self._named, "name_key")
-            .transform(match_criteria)
-            .withColumns({"n_people": F.lit(1), "first_id": person, "last_id": person})
+        return people.join(self._title_parts, "job_title", "left")
+
+    def listings(self, people: DataFrame) -> DataFrame:
+        """Each :func:`searchable` person with title parts, once per ``MEETING_KEY`` and ``site``.
+
+        The site is the ZIP, their own or their headquarters', that puts them on the key's spot.
+        """
+        sites = ", ".join(
+            f"({name} AS zip, {lat} AS lat, {lon} AS lon)" for name, (lat, lon) in POINTS.items()
         )
-        sizes = ("count(*) AS n_people", "min(contact_id) AS first_id", "max(contact_id) last_id")
-        broad = (
-            people.groupBy(*_COHORT, *keep)
-            .agg(*map(F.expr, sizes))
-            .join(self._parts_in_titles, "lower_title", "left")
-            .transform(_per_spot_and_code, _offered_spots(), offered_code_keys())
-            .join(self._wanted_keys, ["spot", "code"], "left_semi")
-            .withColumn("title_part", F.expr("explode(array_append(coalesce(parts, array()), ''))"))
-            .join(self._broad, ["spot", "code", "title_part"])
-            .where(_fits_broadly())
+        by_place = _has(_BY_ZIP + sum(_GRIDS))
+        spot = F.when(F.expr(f"NOT {by_place}"), 0).when(F.expr(_has(_BY_ZIP)), F.xxhash64("site.zip"))
+        for flag, grid in _GRIDS.items():
+            spot = spot.when(F.expr(_has(flag)), grid.cell(("site.lat", "site.lon")))
+        kinds = ", ".join(map(str, sorted(self._kinds)))
+        return (
+            people.withColumn("kind", F.expr(f"explode(CAST(array({kinds}) AS array<int>))"))
+            .withColumn("title_key", _each_if(_BY_TITLE, "parts"))
+            .withColumn("site", F.expr(f"explode_outer(if({by_place}, array({sites}), NULL))"))
+            .withColumns({"named": _name(""), "spot": spot})
+            .withColumn("code", _each_if(_BY_CODE, "codes"))
         )
-        columns = ("search_id", "titles", "company_id", "job_title", "first_id", "last_id", *keep)
-        return named.select(*columns, "n_people").union(broad.select(*columns, "n_people"))
+
+    def meet(
+        self,
+        keys: DataFrame,
+        people: DataFrame,
+        alike: Column,
+        order: Order,
+        within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Pair some of the :attr:`keys` with the foremost people who meet all their criteria.
+
+        Of the :meth:`listings` under one key and site that are equal in ``alike``, only the first
+        in ``order`` is paired. ``alike`` may use ``is_exact``, which tells that the title is sure
+        to get the best possible score. A pair that fits in several ways comes several times.
+        ``within`` names more columns in which the two sides must agree.
+        """
+        on = [*MEETING_KEY, *within]
+        # The key of a search for a person holds none of its other criteria.
+        place = F.expr(f"if({_has(_PERSONAL)}, string(contact_id), site.zip)")
+        wanted = (
+            self.listings(people)
+            .join(distinct_keys(keys, on), on, "left_semi")
+            .withColumn("is_exact", _is_exact("title_key"))
+        )
+        foremost = top_per_group(wanted, [*on, place, alike], order, 1, "rank")
+        pairs = match_criteria(foremost.drop("rank").join(keys, on))
+        return pairs.withColumn("is_exact", _is_exact("wanted_title"))
 
     def per_list_row(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the result of each ``search_id`` to every ``list_row_id`` that asks for it."""
-        answers = self._searches.join(results, "search_id")
-        return self._list_rows.join(answers, "criteria", how).drop("criteria", "search_id")
+        answers = self.criteria.select("search_id", "asked").join(results, "search_id")
+        return self._list_rows.join(answers, "asked", how).drop("asked", "search_id")
 
 
 def searchable(people: DataFrame, zip_centroids: DataFrame) -> DataFrame:
     """Contacts with their employer, their details in comparable form and both ZIPs located."""
-    people = people.withColumns({**_comparable_details(), "lower_title": F.expr(_LOWER_TITLE)})
-    for zip_column, point in _POINTS.items():
+    people = people.withColumns(_comparable_details())
+    for zip_column, point in POINTS.items():
         people = locate(people, zip_centroids, zip_column, point)
     return people
 
@@ -116,99 +158,99 @@ def match_criteria(pairs: DataFrame) -> DataFrame:
     phone without digits equals no other.
     """
     details = " AND ".join(
-        f"(wanted_{name} IS NULL OR (wanted_{name} = {name} AND {name} != ''))"
-        for name in (*_PERSONAL_DETAILS, "company_name")
+        f"(wanted_{name} IS NULL OR (wanted_{name} = {name} AND {name} != ''))" for name in DETAILS
     )
-    return pairs.where(F.when(F.expr(details), _fits_broadly()))
-
-
-def _fits_broadly() -> Column:
-    """Whether a pair meets the criteria on title, industry and area."""
+    has_title = "(wanted_title = '' OR array_contains(parts, wanted_title))"
     radius = F.col("radius_miles")
-    own, hq = (miles_between(_CENTRE, point) <= radius for point in _POINTS.values())
+    own, hq = (miles_between(CENTRE, point) <= radius for point in POINTS.values())
     in_zip = F.expr("wanted_zip IS NULL OR wanted_zip IN (zip, hq_zip)")
     in_area = F.when(F.isnull(radius), in_zip).otherwise(own | hq)
     # The nesting makes sure that the cheap tests run first.
-    return F.when(F.expr("contains(lower_title, title_part)") & industry_accepted(), in_area)
+    return pairs.where(F.when(F.expr(f"{details} AND {has_title}") & industry_accepted(), in_area))
 
 
 def _criteria() -> Column:
     """A list row's criteria, in a form in which equal searches are equal."""
     zip_code = clean_zip("zip")
+    # Scores ignore the case of ASCII letters only.
+    titles = f"translate(titles, '{ascii_uppercase}', '{ascii_lowercase}')"
     return F.struct(
         *(value.alias(f"wanted_{name}") for name, value in _comparable_details().items()),
         zip_code.alias("wanted_zip"),
         F.when(F.isnotnull(zip_code), F.col("radius_miles")).alias("radius_miles"),
         F.sort_array(comma_items("industry_codes")).alias("wanted_codes"),
-        F.concat_ws(",", F.sort_array(comma_items("titles"))).alias("titles"),
+        F.sort_array(comma_items(titles)).alias("wanted_titles"),
     )
 
 
 def _comparable_details() -> dict[str, Column]:
-    names = ("email", "full_name", "company_name")
-    return {"phone": digits("phone"), **{name: match_key(name) for name in names}}
+    return {name: digits(name) if name == "phone" else match_key(name) for name in DETAILS}
+
+
+def _kind(rough: bool) -> Column:
+    details = " + ".join(f"nvl2(wanted_{name}, {flag}, 0)" for name, flag in _BY_DETAIL.items())
+    is_fine = f"NOT {rough} AND radius_miles <= {_FINE_GRID_MILES} AND wanted_company_name IS NULL"
+    return F.expr(
+        f"""if(({details}) & {_PERSONAL} != 0, ({details}) & {_PERSONAL}, {details}
+            + CASE WHEN wanted_zip IS NULL THEN 0 WHEN radius_miles IS NULL THEN {_BY_ZIP}
+                   WHEN {is_fine} THEN {_BY_FINE_CELL} ELSE {_BY_COARSE_CELL} END
+            + if(size(wanted_codes) > 0, {_BY_CODE}, 0)
+            + if(size(wanted_titles) > 0 AND NOT {rough}, {_BY_TITLE}, 0))"""
+    )
 
 
-def _wanted_name_key() -> Column:
-    """A hash of all the personal details that a search gives, or else of the company's name."""
-    return F.expr(_hash_of(_WANTED_DETAILS, otherwise="xxhash64(wanted_company_name)"))
+def _has(flags: int) -> str:
+    return f"(kind & {flags} != 0)"
 
 
-def _offered_name_keys() -> Column:
-    """One key per combination of details, so that a shared mailbox plus a name stays selective."""
-    keys = ", ".join(
-        _hash_of(", ".join(given), otherwise="NULL")
-        for size in range(1, len(_PERSONAL_DETAILS) + 1)
-        for given in combinations(_PERSONAL_DETAILS, size)
-    )
-    return F.expr(f"array_distinct(array(xxhash64(company_name), {keys}))")
+def _name(prefix: str) -> Column:
+    """The details that are part of the kind's key, as one text."""
+    given = (f"if({_has(flag)}, {prefix}{name}, '')" for name, flag in _BY_DETAIL.items())
+    return F.expr(f"concat({', '.join(given)})")
 
 
-def _hash_of(columns: str, otherwise: str) -> str:
-    """The hash of those columns that aren't null, or ``otherwise`` if all are."""
-    return f"if(coalesce({columns}) IS NULL, {otherwise}, xxhash64({columns}))"
+def _each_if(flag: int, items: str) -> Column:
+    return F.expr(f"explode(if({_has(flag)}, {items}, array('')))")
 
 
-def _spot(zip_column: str, point: Point) -> Column:
-    """The grid cell of a ZIP, or a number of its own if it has no centroid."""
-    return F.coalesce(_FINE_GRID.cell(point), F.xxhash64(zip_column))
+def _is_exact(part: str) -> Column:
+    return F.expr(f"({part} = '' OR array_contains(exact_parts, {part})) IS TRUE")
 
 
 def _wanted_spots() -> Column:
-    fine = _FINE_GRID.cells_around(_CENTRE, "radius_miles")
-    coarse = _COARSE_GRID.cells_around(_CENTRE, "radius_miles")
-    return (
-        F.when(F.isnull("wanted_zip"), F.array(F.lit(_ANYWHERE)))
-        .when(F.isnull("radius_miles"), F.array(_spot("wanted_zip", _CENTRE)))
-        .when(F.isnull(_CENTRE[0]), None)
-        .when(F.col("radius_miles") <= _FINE_GRID_MILES, fine)
-        .otherwise(F.transform(coarse, lambda cell: cell + _COARSE_OFFSET))
+    spots = (
+        F.when(F.expr(f"NOT {_has(_BY_ZIP + sum(_GRIDS))}"), F.expr("array(0L)"))
+        .when(F.expr(_has(_BY_ZIP)), F.array(F.xxhash64("wanted_zip")))
+        .when(F.isnull(CENTRE[0]), None)
     )
-
-
-def _offered_spots() -> Column:
-    fine = (_spot(zip_column, point) for zip_column, point in _POINTS.items())
-    coarse = (_COARSE_GRID.cell(point) + _COARSE_OFFSET for point in _POINTS.values())
-    return F.array_distinct(F.array(F.lit(_ANYWHERE), *fine, *coarse))
-
-
-def _per_spot_and_code(rows: DataFrame, spots: Column, codes: Column) -> DataFrame:
-    return rows.withColumn("spot", F.explode(spots)).withColumn("code", F.explode(codes))
+    for flag, grid in _GRIDS.items():
+        spots = spots.when(F.expr(_has(flag)), grid.cells_around(CENTRE, "radius_miles"))
+    return spots
 
 
 def _parts_in_titles(searches: DataFrame, contacts: DataFrame) -> DataFrame:
-    """For each distinct ``lower_title``, the wanted ``parts`` that it contains."""
-    lengths = f"array{_GRAM_LENGTHS}"
-    beginning = f"left(title_part, array_max(filter({lengths}, n -> n <= length(title_part))))"
-    wanted = distinct_keys(searches, ["title_part"]).withColumn("gram", F.expr(beginning))
+    """For each distinct ``job_title``, its ``parts`` and ``exact_parts``, if it has any."""
+    # A wanted title is sought through its beginning, of the longest of these lengths that it has.
+    lengths = "array(1, 3, 8, 16)"
+    beginning = f"left(part, array_max(filter({lengths}, n -> n <= length(part))))"
+    wanted = (
+        searches.select(F.explode("wanted_titles").alias("wanted_title"))
+        .distinct()
+        .selectExpr("wanted_title", "lower(wanted_title) AS part", f"{beginning} AS gram")
+        .withColumn("words", words("wanted_title"))
+    )
+    is_exact = (F.size("words") > 0) & (F.size(F.array_except("words", words("job_title"))) == 0)
     return (
         distinct_keys(contacts, ["job_title"])
-        .selectExpr(f"{_LOWER_TITLE} AS lower_title", f"explode({lengths}) AS n")
+        .selectExpr("job_title", "lower(job_title) AS lower_title", f"explode({lengths}) AS n")
         .where("n <= length(lower_title)")
         .withColumn("start", F.expr("explode(sequence(1, length(lower_title) - n + 1))"))
         .withColumn("gram", F.expr("substr(lower_title, start, n)"))
         .join(wanted, "gram")
-        .where("contains(lower_title, title_part)")
-        .groupBy("lower_title")
-        .agg(F.collect_set("title_part").alias("parts"))
+        .where("contains(lower_title, part)")
+        .groupBy("job_title")
+        .agg(
+            F.collect_set("wanted_title").alias("parts"),
+            F.collect_set(F.when(is_exact, F.col("wanted_title"))).alias("exact_parts"),
+        )
     )

@@ -26,13 +26,16 @@ def best_per_company(
     return top_per_group(candidates, colleagues, _company_order(order), n, "company_rank")
 
 
-def take_quota(winners: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+def take_quota(
+    winners: DataFrame, requests: DataFrame, keys: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """Keep each request's first ``quota`` winners in the vendor's order, numbered by ``pick``.
 
-    The picks gain the columns of ``requests``.
+    The picks gain the columns of ``requests``. A caller who knows the ``largest`` quota saves a job.
     """
     # Unlike a column, a constant limit lets Spark drop nearly all winners before the shuffle.
-    (largest,) = requests.agg(F.zeroifnull(F.max("quota"))).first()
+    if largest is None:
+        (largest,) = requests.agg(F.zeroifnull(F.max("quota"))).first()
     leading = top_per_group(winners, keys, ["contact_id"], largest, "pick")
     return leading.join(requests, list(keys)).where("pick <= quota")
 

@@ -4,23 +4,22 @@ import operator
 from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.accounts import AccountSearches, searchable
+from leadloom.operators.bitmaps import count_matches
 from leadloom.operators.profiles import with_profile_details
-from leadloom.operators.ranking import top_per_group
+from leadloom.operators.retrieval import first_winners, rising_ranges, with_title_score
 from leadloom.operators.rows import distinct_keys, union_batches
 from leadloom.operators.search import has_enough_revenue, is_suitable, reachable, with_employer
-from leadloom.operators.selection import best_per_company
-from leadloom.operators.titles import match_titles
 from leadloom.plans.pull import LEAD_FIELDS, PERSON_COLUMNS, with_lead_fields
 from leadloom.plans.screening import all_of, person_tests, screen
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.schemas import PROFILE_FIELDS
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 from leadloom.sources.tables import Tables
 
 DELIVERED, NO_MATCH, WRONG_TITLE = "delivered", "no_match", "wrong_title"
@@ -34,7 +33,6 @@ _FAILING = {
     "not_prospect": "prospect",
 }
 
-_SEARCH_KEY = ["search_id"]
 _PERSON_COLUMNS = (*PERSON_COLUMNS, "email", "phone", "full_name")
 
 
@@ -42,18 +40,10 @@ def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> Da
     """For each list row: how many eligible people and companies fit it, and the lowest id."""
     searches, people = in_parallel(
         tables.spark,
-        lambda: _searches(tables, rules),
+        lambda: _searches(tables, rules, rough=True),
         lambda: _eligible(tables.contacts, tables, rules),
     )
-    counts = (
-        distinct_keys(searches.match(people), ["search_id", "company_id", "first_id", "n_people"])
-        .groupBy("search_id")
-        .agg(
-            F.sum("n_people").alias("n_contacts"),
-            F.count_distinct("company_id").alias("n_companies"),
-            F.min("first_id").alias("first_contact_id"),
-        )
-    )
+    counts = count_matches(searches, searches.with_title_parts(people))
     return searches.per_list_row(counts, "left").fillna(0, ["n_contacts", "n_companies"])
 
 
@@ -62,14 +52,16 @@ def account_list_leads(
 ) -> DataFrame:
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
 
-    def usable_people() -> DataFrame:
+    def usable_people() -> tuple[DataFrame, list[Column]]:
         people = _eligible(reachable(tables.contacts), tables, rules)
-        screened = people.join(screen(people, tables.profiles, tables, rules), "contact_id")
-        return screened.where(all_of(person_tests(rules).values()))
+        facts, ranges = _facts_and_ranges(people, tables, rules)
+        return people.join(facts, "contact_id").where(all_of(person_tests(rules).values())), ranges
 
-    searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), usable_people)
-    survivors = match_titles(_contenders(searches, people, rules), rules.title_threshold)
-    leads = with_lead_fields(_picks(survivors, rules), tables.profiles, rules, fields)
+    searches, (people, ranges) = in_parallel(
+        tables.spark, lambda: _searches(tables, rules), usable_people
+    )
+    picks = first_winners(searches, materialize(searches.with_title_parts(people)), rules, ranges)
+    leads = with_lead_fields(picks, tables.of_people("profiles", picks), rules, fields)
     return searches.per_list_row(leads)
 
 
@@ -84,41 +76,43 @@ def deliver_account_list(
     tests = person_tests(rules)
     n_passed = sum(passed.cast("int") for passed in accumulate(tests.values(), operator.and_))
 
-    def tested_people() -> DataFrame:
+    def tested_people() -> tuple[DataFrame, list[Column]]:
         people = _eligible(tables.contacts, tables, rules)
-        facts = screen(reachable(people), tables.profiles, tables, rules)
-        return people.join(facts, "contact_id", "left").withColumn("n_passed", n_passed)
-
-    searches, people = in_parallel(tables.spark, lambda: _searches(tables, rules), tested_people)
-    contenders = _contenders(searches, people, rules, "n_passed")
-    titled = match_titles(contenders, rules.title_threshold)
-    picks = _picks(titled.where(F.col("n_passed") == len(tests)), rules)
-    leads = with_lead_fields(picks.drop("company_id"), tables.profiles, rules, PROFILE_FIELDS)
-    leads = with_profile_details(leads, picks, tables.optional("profile_details"))
-
-    reached = union_batches(
-        contenders.selectExpr("search_id", "0 AS stage"),
-        titled.selectExpr("search_id", "n_passed + 1 AS stage"),
-    )
-    names = F.lit([WRONG_TITLE, *(_FAILING[test] for test in tests), DELIVERED])
-    outcomes = reached.groupBy("search_id").agg(names[F.max("stage")].alias("outcome"))
-    answers = searches.per_list_row(outcomes.join(leads, "search_id", "left"), "left")
-    answers = materialize(answers.fillna({"outcome": NO_MATCH}))
+        facts, ranges = _facts_and_ranges(reachable(people), tables, rules)
+        return people.join(facts, "contact_id", "left").withColumn("n_passed", n_passed), ranges
 
+    searches, (people, ranges) = in_parallel(
+        tables.spark, lambda: _searches(tables, rules), tested_people
+    )
+    people = materialize(searches.with_title_parts(people))
+    picks = first_winners(searches, people.where(F.col("n_passed") == len(tests)), rules, ranges)
+    profiles, details = (tables.of_people(name, picks) for name in ("profiles", "profile_details"))
+    leads = with_lead_fields(picks.drop("company_id"), profiles, rules, PROFILE_FIELDS)
+    leads = with_profile_details(leads, picks, details).withColumn("outcome", F.lit(DELIVERED))
+
+    reasons = F.lit([WRONG_TITLE, *(_FAILING[test] for test in tests)])
+    reached = _stages_reached(searches, picks, people, rules)
+    failures = reached.select("search_id", reasons[F.col("stage")].alias("outcome"))
+    answers = searches.per_list_row(union_batches(failures, leads), "left")
     is_lead = F.col("outcome") == DELIVERED
+    answers, n_leads, n_unanswered = materialize_observed(
+        answers.fillna({"outcome": NO_MATCH}), F.count_if(is_lead), F.count_if(~is_lead)
+    )
+
+    delivered = answers.where(is_lead).drop("outcome")
     unanswered = answers.where(~is_lead).select("list_row_id", "outcome")
     unanswered = tables.account_list.join(unanswered, "list_row_id")
     in_parallel(
         tables.spark,
-        lambda: write_leads_csv(answers.where(is_lead).drop("outcome"), f"{output_dir}/leads"),
-        lambda: write_leads_csv(unanswered, f"{output_dir}/unanswered"),
+        lambda: write_leads_csv(delivered, f"{output_dir}/leads", n_leads),
+        lambda: write_leads_csv(unanswered, f"{output_dir}/unanswered", n_unanswered),
     )
     return answers
 
 
-def _searches(tables: Tables, rules: Rules) -> AccountSearches:
+def _searches(tables: Tables, rules: Rules, rough: bool = False) -> AccountSearches:
     suitable = tables.contacts.where(is_suitable(rules))
-    return AccountSearches(tables.account_list, suitable, tables.zip_centroids)
+    return AccountSearches(tables.account_list, suitable, tables.zip_centroids, rough)
 
 
 def _eligible(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
@@ -127,19 +121,27 @@ def _eligible(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     return materialize(searchable(eligible, tables.zip_centroids))
 
 
-def _contenders(
-    searches: AccountSearches, people: DataFrame, rules: Rules, *keep: str
-) -> DataFrame:
-    """Colleagues with one job title score alike, so only one of them can win a search."""
-    foremost = F.min("first_id") if rules.company_order == "score" else F.max("last_id")
-    return materialize(
-        searches.match(people, *keep)
-        .groupBy("search_id", "titles", "company_id", "job_title", *keep)
-        .agg(foremost.alias("contact_id"))
+def _facts_and_ranges(people: DataFrame, tables: Tables, rules: Rules) -> list:
+    return in_parallel(
+        tables.spark,
+        lambda: screen(people, tables.of_people("profiles", people), tables, rules),
+        lambda: rising_ranges(people),
     )
 
 
-def _picks(survivors: DataFrame, rules: Rules) -> DataFrame:
-    winners = best_per_company(survivors, _SEARCH_KEY, order=rules.company_order)
-    picks = top_per_group(winners, _SEARCH_KEY, ["contact_id"], 1, "pick")
-    return materialize(picks.select("search_id", "contact_id", "company_id", "title_score"))
+def _stages_reached(
+    searches: AccountSearches, picks: DataFrame, people: DataFrame, rules: Rules
+) -> DataFrame:
+    """For each search that someone fits but that has no pick: how many tests anyone passes.
+
+    The first test is the title's. Of people whose titles score alike, only the furthest counts.
+    """
+    unanswered = searches.keys.join(picks, "search_id", "left_anti")
+    scoring_alike = F.expr("if(is_exact, NULL, job_title)")
+    pairs = searches.meet(unanswered, people, scoring_alike, [F.desc("n_passed"), "contact_id"])
+    fits = materialize(distinct_keys(pairs, ["search_id", "wanted_titles", "job_title", "n_passed"]))
+    titled = with_title_score(fits, rules.title_threshold, "search_id", "n_passed")
+    stages = fits.selectExpr("search_id", "0 AS stage").union(
+        titled.selectExpr("search_id", "n_passed + 1")
+    )
+    return stages.groupBy("search_id").agg(F.max("stage").alias("stage"))

@@ -34,10 +34,9 @@ class BranchPull(LeadPull):
         if tables.branches.where(self._is_branch).isEmpty():
             raise InputError(f"there is no branch {branch_id}")
 
-    @cached_property
-    def plan(self) -> DataFrame:
+    def _planned(self) -> DataFrame:
         plan = plan_requests(self.tables.branches, self.tables.targets, self.rules.budget)
-        return materialize(plan.where(self._is_branch).withColumn("pull", F.lit(self._pull)))
+        return plan.where(self._is_branch).withColumn("pull", F.lit(self._pull))
 
     @cached_property
     def reach(self) -> DataFrame:

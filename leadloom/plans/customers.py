@@ -15,6 +15,8 @@ from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize
 from leadloom.sources.tables import Tables
 
+_HOME = ["crowd", "known_id"]
+
 
 def matchback_audit(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each profile: which kinds of known place match it, and the first pass to remove it."""
@@ -97,6 +99,49 @@ def customer_intent_alerts(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
     return interest.join(people, "company_id").join(matched, "company_id")
 
 
+def link_customers_to_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each customer, the listed company whose people work at most of the customer's places.
+
+    Ties go to the company with more people there, and then to the lowest id. A customer without
+    any stays, with zero counts. People are counted per company and spelling before any join, and
+    customers with the same one or two places share one verdict, so a crowded building is judged once.
+    """
+    places = matchback.customer_places(tables.customer_sites)
+    staff = tables.profiles.join(tables.companies, "company_id", "left_semi")
+    staff = as_places(staff, "zip", "street", "company_id").groupBy("company_id", *PLACE).count()
+    workplaces, book = in_parallel(
+        tables.spark, lambda: materialize(staff), lambda: AddressBook(places)
+    )
+    matches, tenants = _matches_and_tenants(book, workplaces, places, rules)
+    tenants = tenants.join(matches, "known_id", "left_semi")
+    # The lowest and highest place identify up to two. A customer with more is a crowd of its own.
+    crowd = "(min(known_id) low, max(known_id) high, if(count(*) > 2, customer_id, NULL) own) crowd"
+    crowds = materialize(tenants.groupBy("customer_id").agg(F.expr(crowd)))
+    links = materialize(
+        workplaces.join(matches, PLACE)
+        .join(materialize(distinct_keys(tenants.join(crowds, "customer_id"), _HOME)), "known_id")
+        .select(*_HOME, *workplaces.columns)
+    )
+    pair = ["crowd", "company_id"]
+    n_places = links.groupBy(*pair).agg(F.count_distinct("known_id").alias("n_places"))
+    n_people = links.drop("known_id").distinct().groupBy(*pair).agg(F.sum("count").alias("n_people"))
+    best = "min_by((company_id, n_places, n_people), (-n_places, -n_people, company_id)) AS best"
+    verdicts = (
+        n_places.join(n_people, pair)
+        .groupBy("crowd")
+        .agg(F.count("*").alias("n_companies"), F.expr(best))
+        .select("crowd", "n_companies", "best.*")
+    )
+    counts, facts = ["n_places", "n_people"], ["company_name", "industry_codes", "revenue"]
+    described = materialize(verdicts.join(tables.companies.select("company_id", *facts), "company_id"))
+    return (
+        distinct_keys(tables.customer_sites, ["customer_id"])
+        .join(crowds.join(described, "crowd"), "customer_id", "left")
+        .fillna(0, ["n_companies", *counts])
+        .select("customer_id", "n_companies", "company_id", *counts, *facts)
+    )
+
+
 def customer_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each company, with ``is_customer`` telling whether it has people at a customer's address."""
     book = matchback.suppression_book(_customers(tables, rules))

@@ -3,6 +3,7 @@
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.operators.profiles import with_profile_details
 from leadloom.plans.pull import PICK_COLUMNS, LeadPull, with_lead_fields
@@ -11,9 +12,9 @@ from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.schemas import PROFILE_FIELDS
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize_observed
 from leadloom.sources.sheets import CODES_HEADING, read_branches, read_targets
-from leadloom.sources.tables import Tables
+from leadloom.sources.store import open_tables
 
 _SEARCHED_TABLES = ("zip_centroids", "companies", "contacts", "intent_signals", "profiles")
 _MATCHBACK_TABLES = ("customer_sites", "prospects")
@@ -25,6 +26,8 @@ class MonthlyRun(NamedTuple):
     leads: DataFrame
     fulfilment: DataFrame
     leads_folder: str | None
+    n_requested: int
+    n_delivered: int
 
 
 def run_monthly_pull(
@@ -36,13 +39,15 @@ def run_monthly_pull(
     budget: int = DEFAULT_RULES.budget,
     matchback: bool = DEFAULT_RULES.matchback,
     codes_heading: str = CODES_HEADING,
+    store: str | None = None,
     **other_rules: Any,
 ) -> MonthlyRun:
     """Pull the month's leads for every region and export them.
 
     The leads, with all profile fields, go to ``<output_dir>/leads`` as CSV, and the requested and
     delivered counts to ``<output_dir>/fulfilment``. Without ``matchback`` the customer and
-    prospect tables are not read. Further keywords set other fields of :class:`Rules`.
+    prospect tables are not read. The tables that a ``store`` has are taken from there. Further
+    keywords set other fields of :class:`Rules`. All counts are observed during the writes.
     """
     rules = Rules(budget=budget, matchback=matchback, **other_rules)
     targets, branches = in_parallel(
@@ -50,16 +55,18 @@ def run_monthly_pull(
         lambda: read_targets(spark, targets_csv, codes_heading),
         lambda: read_branches(spark, branches_csv),
     )
-    tables = Tables(spark, data_dir, verify=True, targets=targets, branches=branches)
+    tables = open_tables(spark, data_dir, store, targets=targets, branches=branches)
     tables.open(*_SEARCHED_TABLES, *(_MATCHBACK_TABLES if matchback else ()))
     pull = LeadPull(tables, rules)
-    picks, details = in_parallel(spark, pull.picks, lambda: tables.optional("profile_details"))
-    leads = with_lead_fields(picks.select(*PICK_COLUMNS), pull.profiles, rules, PROFILE_FIELDS)
-    leads = materialize(with_profile_details(leads, picks, details))
-    fulfilment = fulfilment_report(pull.plan, picks)
+    picks, _ = in_parallel(spark, pull.picks, lambda: tables.optional("profile_details"))
+    profiles, details = (tables.of_people(name, picks) for name in ("profiles", "profile_details"))
+    leads = with_lead_fields(picks.select(*PICK_COLUMNS), profiles, rules, PROFILE_FIELDS)
+    leads, n_leads = materialize_observed(with_profile_details(leads, picks, details), F.count("*"))
+    plan = pull.stored_plan
+    fulfilment = fulfilment_report(plan.rows, picks)
     leads_folder, _ = in_parallel(
         spark,
-        lambda: write_leads_csv(leads, f"{output_dir}/leads"),
-        lambda: write_leads_csv(fulfilment, f"{output_dir}/fulfilment"),
+        lambda: write_leads_csv(leads, f"{output_dir}/leads", n_leads),
+        lambda: write_leads_csv(fulfilment, f"{output_dir}/fulfilment", plan.n_rows),
     )
-    return MonthlyRun(leads, fulfilment, leads_folder)
+    return MonthlyRun(leads, fulfilment, leads_folder, plan.total_quota, n_leads)

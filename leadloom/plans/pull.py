@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from leadloom.plans.screening import all_of, person_tests, screen
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 from leadloom.sources.tables import Tables
 
 PICK_COLUMNS = {
@@ -52,6 +53,15 @@ CHEAP_TESTS = ("titled", "reachable")
 PERSON_COLUMNS = ("contact_id", "company_id", "job_title", "zip", "has_email", "has_mobile_phone")
 
 
+class StoredPlan(NamedTuple):
+    """The rows of a pull's plan, how many they are, and the sum and maximum of their quotas."""
+
+    rows: DataFrame
+    n_rows: int
+    total_quota: int
+    largest_quota: int
+
+
 class LeadPull:
     """One pull for all requests at once. Each stage is a DataFrame, built on first use.
 
@@ -74,12 +84,16 @@ class LeadPull:
         self._pulls = pulls
         self._region_ids = region_ids
 
-    @cached_property
+    @property
     def plan(self) -> DataFrame:
         """Every branch and target of a region, zero quotas included."""
-        branches, targets = self.tables.branches, self.tables.targets
-        plan = plan_requests(branches, targets, self.rules.budget, self._region_ids)
-        return materialize(plan.where(F.col("pull").isin(*self._pulls)))
+        return self.stored_plan.rows
+
+    @cached_property
+    def stored_plan(self) -> StoredPlan:
+        """The plan, with the figures that were observed while it was written."""
+        figures = (F.count("*"), F.zeroifnull(F.sum("quota")), F.zeroifnull(F.max("quota")))
+        return StoredPlan(*materialize_observed(self._planned(), *figures))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -104,10 +118,9 @@ class LeadPull:
         """The distinct companies behind each intent request's best signals."""
         return materialize(distinct_keys(self.signals, [*REQUEST_KEY, "company_id"]))
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """The full records of people, at most one each."""
-        return self.tables.profiles
+    def profiles_of(self, people: DataFrame) -> DataFrame:
+        """Full records, at most one a person, among them all those of some people."""
+        return self.tables.of_people("profiles", people)
 
     @cached_property
     def found(self) -> DataFrame:
@@ -134,11 +147,15 @@ class LeadPull:
         """The tests that a candidate must pass, by name, in the order of the funnel."""
         return {"titled": F.col("has_wanted_title"), **person_tests(self.rules)}
 
+    @cached_property
+    def shortlist(self) -> DataFrame:
+        """The candidates who pass the ``CHEAP_TESTS``, before any profile is looked at."""
+        return materialize(self._rated.where(self.promising))
+
     @cached_property
     def survivors(self) -> DataFrame:
         """The candidates who pass every test."""
-        promising = materialize(self._rated.where(self.promising))
-        rows = promising.join(self._screen(promising), "contact_id")
+        rows = self.shortlist.join(self._screen(self.shortlist), "contact_id")
         rows = rows.where(all_of(self.tests.values()))
         return rows.select(*REQUEST_KEY, "contact_id", "company_id", "title_score")
 
@@ -157,7 +174,7 @@ class LeadPull:
         if served is not None:
             winners = exclude_companies(winners, served, REQUEST_KEY)
         quotas = self.requests.select("region_id", *REQUEST_KEY, "pull", "quota")
-        picks = take_quota(winners, quotas, REQUEST_KEY)
+        picks = take_quota(winners, quotas, REQUEST_KEY, self.stored_plan.largest_quota)
         return materialize(picks.select(*PICK_COLUMNS, "company_rank"))
 
     def leads(
@@ -165,7 +182,12 @@ class LeadPull:
     ) -> DataFrame:
         """The picks with the given fields of their profiles."""
         picks = self.picks(served).select(*PICK_COLUMNS)
-        return with_lead_fields(picks, self.profiles, self.rules, fields)
+        return with_lead_fields(picks, self.profiles_of(picks), self.rules, fields)
+
+    def _planned(self) -> DataFrame:
+        branches, targets = self.tables.branches, self.tables.targets
+        plan = plan_requests(branches, targets, self.rules.budget, self._region_ids)
+        return plan.where(F.col("pull").isin(*self._pulls))
 
     @cached_property
     def _rated(self) -> DataFrame:
@@ -186,7 +208,7 @@ class LeadPull:
         return self._search(people.join(fits, "job_title", "left"))
 
     def _screen(self, people: DataFrame) -> DataFrame:
-        return screen(people, self.profiles, self.tables, self.rules)
+        return screen(people, self.profiles_of(people), self.tables, self.rules)
 
     def _requests_and_reach(self, pull: str) -> tuple[DataFrame, DataFrame]:
         requests, reach = in_parallel(self.tables.spark, lambda: self.requests, lambda: self.reach)

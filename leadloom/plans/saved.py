@@ -38,6 +38,9 @@ class SavedResponsePull(LeadPull):
     def profiles(self) -> DataFrame:
         return materialize(latest_full_profiles(self.tables.saved_responses, raw_zip=True))
 
+    def profiles_of(self, people: DataFrame) -> DataFrame:
+        return self.profiles
+
     @cached_property
     def found(self) -> DataFrame:
         sightings = (

@@ -74,13 +74,27 @@ def known_places(
     tables: Tables, rules: Rules = DEFAULT_RULES, near: DataFrame | None = None
 ) -> AddressBook:
     """The customer and prospect places to screen against: all, or those ``near`` some places."""
+    sites, prospects = (
+        tables[name] if near is None else tables.near(name, near)
+        for name in ("customer_sites", "prospects")
+    )
     return matchback.suppression_book(
-        matchback.customer_places(tables.customer_sites, matchback.customer_kinds(rules)),
-        matchback.prospect_places(tables.prospects),
+        matchback.customer_places(sites, matchback.customer_kinds(rules)),
+        matchback.prospect_places(prospects),
         near=near,
     )
 
 
+def customers_near(tables: Tables, people: DataFrame) -> DataFrame:
+    """The customer sites in the ZIPs of some people. Of a store, only those areas are read."""
+    return matchback.customers_in_zips(tables.near("customer_sites", people), people)
+
+
+def prospects_near(tables: Tables, people: DataFrame) -> DataFrame:
+    """The prospects in the ZIPs of some people. Of a store, only those areas are read."""
+    return matchback.prospects_in_zips(tables.near("prospects", people), people)
+
+
 def _profile_facts(profiles: DataFrame, rules: Rules) -> DataFrame:
     facts = ["true AS has_profile"]
     if rules.screen_consent:

@@ -11,6 +11,7 @@ from leadloom.plans import validation
 from leadloom.sources import sheets
 from leadloom.sources.csv_files import read_leads_csv, write_leads_csv
 from leadloom.sources.scratch import materialize, scratch_folder
+from leadloom.sources.store import BY_PERSON, scratch_store
 from leadloom.sources.tables import Tables
 
 _ZIP_COLUMNS = (
@@ -67,15 +68,12 @@ def company_id_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each reachable person in the directory: all 61 fields, as written."""
-    tables = Tables(spark, data_dir)
-    people = materialize(distinct_keys(reachable(tables.contacts), ["contact_id"]))
-    records = profiles.enrich_contacts(people, tables.verified("profiles"))
-    return profiles.with_profile_details(records, people, tables.optional("profile_details"))
+    return _reachable_records(scratch_store(spark, data_dir, *BY_PERSON))
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched records as CSV, and show what reads back from the files."""
-    records, path = enrich_contacts(spark, data_dir), scratch_folder(spark)
+    records, path = _reachable_records(Tables(spark, data_dir, verify=True)), scratch_folder(spark)
     write_leads_csv(records, path)
     return read_leads_csv(spark, path, records.schema).selectExpr(
         *"contact_id job_title street zip company_name direct_phone_do_not_call".split(),
@@ -88,3 +86,9 @@ def contact_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whose profile names another employer, place, email or job than their search record."""
     tables = Tables(spark, data_dir)
     return profiles.profile_conflicts(tables.contacts, tables.profiles)
+
+
+def _reachable_records(tables: Tables) -> DataFrame:
+    people = materialize(distinct_keys(reachable(tables.contacts), ["contact_id"]))
+    stored, details = (tables.of_people(name, people) for name in BY_PERSON)
+    return profiles.with_profile_details(profiles.enrich_contacts(people, stored), people, details)

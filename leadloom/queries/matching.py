@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import addresses, clusters, columns, matchback, titles
 from leadloom.operators.rows import union_batches
-from leadloom.plans import customers
+from leadloom.plans import customers, prospects, screening
+from leadloom.sources.store import scratch_store
 from leadloom.sources.tables import Tables
 
 
@@ -39,14 +40,14 @@ def address_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_in_lead_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer sites that lie, or are billed, in a ZIP where an enriched person works."""
-    tables = Tables(spark, data_dir)
-    return matchback.customers_in_zips(tables.customer_sites, tables.profiles)
+    tables = scratch_store(spark, data_dir, "customer_sites")
+    return screening.customers_near(tables, tables.profiles)
 
 
 def prospects_in_lead_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects in a ZIP where an enriched person works."""
-    tables = Tables(spark, data_dir)
-    return matchback.prospects_in_zips(tables.prospects, tables.profiles)
+    tables = scratch_store(spark, data_dir, "prospects")
+    return screening.prospects_near(tables, tables.profiles)
 
 
 def suppress_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,16 @@ def customer_intent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_intent_alerts(Tables(spark, data_dir))
 
 
+def link_customers_to_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's company behind each customer, found by address, with its industries and revenue."""
+    return customers.link_customers_to_companies(Tables(spark, data_dir))
+
+
+def prospect_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each open prospect: a person to call, their company's buying intent, and a branch."""
+    return prospects.prospect_call_list(Tables(spark, data_dir))
+
+
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of customer and prospect addresses, merged into one list of places."""
     tables = Tables(spark, data_dir)

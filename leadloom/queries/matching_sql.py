@@ -1,6 +1,7 @@
 """The results of the matching queries, stated in DuckDB SQL."""
 
 from leadloom.queries.fragments_sql import (
+    IS_REACHABLE,
     clean_zip,
     comma_items,
     digits,
@@ -8,7 +9,7 @@ from leadloom.queries.fragments_sql import (
     match_key,
     scored,
 )
-from leadloom.queries.searches_sql import QUALIFYING_SIGNALS
+from leadloom.queries.searches_sql import BRANCH_ZIP_COVERAGE, ELIGIBLE_CONTACTS, QUALIFYING_SIGNALS
 
 _TITLE_PAIRS = f"""
 FROM (SELECT DISTINCT job_title FROM contacts WHERE job_title IS NOT NULL),
@@ -147,3 +148,38 @@ reached AS (
     SELECT contact_id, contact_id AS here FROM people
     UNION SELECT contact_id, there FROM reached JOIN links USING (here))
 SELECT contact_id, min(here) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL"""
+
+LINK_CUSTOMERS_TO_COMPANIES = f"""
+WITH linked AS (
+    SELECT owner_id AS customer_id, company_id, count(DISTINCT (zip, address)) AS n_places,
+           count(DISTINCT contact_id) AS n_people
+    FROM ({_PROFILE_HITS}) SEMI JOIN companies USING (company_id)
+    WHERE kind IN ('service', 'billing') GROUP BY ALL),
+best AS (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS n_companies FROM linked
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY n_places DESC, n_people DESC, company_id) = 1)
+SELECT customer_id, coalesce(n_companies, 0) AS n_companies, company_id,
+       coalesce(n_places, 0) AS n_places, coalesce(n_people, 0) AS n_people,
+       company_name, industry_codes, revenue
+FROM (SELECT DISTINCT customer_id FROM customer_sites)
+LEFT JOIN best USING (customer_id) LEFT JOIN companies USING (company_id)"""
+
+PROSPECT_CALL_LIST = f"""
+WITH callable AS (
+    SELECT prospect_id, pairs.zip, contact_id, title_score,
+           count(*) OVER (PARTITION BY prospect_id) AS n_people
+    FROM ({ADDRESS_MATCH_PAIRS}) pairs JOIN ({MATCH_TITLES}) USING (contact_id)
+    SEMI JOIN ({ELIGIBLE_CONTACTS}) USING (contact_id)
+    SEMI JOIN (FROM contacts WHERE {IS_REACHABLE}) USING (contact_id)
+    SEMI JOIN ({SUPPRESS_CUSTOMERS}) USING (contact_id)
+    ANTI JOIN ({CONVERTED_PROSPECTS}) USING (prospect_id)
+    QUALIFY row_number() OVER (PARTITION BY prospect_id ORDER BY title_score DESC, contact_id) = 1),
+nearest AS (
+    SELECT zip, first(branch_id ORDER BY miles, branch_id) AS branch_id
+    FROM ({BRANCH_ZIP_COVERAGE}) GROUP BY zip),
+interest AS (SELECT company_id, count(*) AS n FROM ({QUALIFYING_SIGNALS}) GROUP BY ALL)
+SELECT prospect_id, c.zip, branch_id, n_people, contact_id, title_score, p.company_id,
+       job_title, email, phone, direct_phone_do_not_call, coalesce(n, 0) AS n_signals
+FROM callable c JOIN profiles p USING (contact_id)
+LEFT JOIN nearest ON nearest.zip = c.zip LEFT JOIN interest ON interest.company_id = p.company_id"""

@@ -11,12 +11,14 @@ from leadloom.plans import accounts, branch, ledger, pull
 from leadloom.plans.monthly import run_monthly_pull
 from leadloom.plans.paged import paged_leads
 from leadloom.plans.pull import LEAD_COLUMNS, LEAD_SCHEMA, LeadPull
+from leadloom.plans.refresh import refresh_leads
 from leadloom.plans.saved import run_saved_response_pull
 from leadloom.plans.upload import UPLOAD_FIELDS, upload_leads
 from leadloom.rules import LEGACY_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.scratch import scratch_folder
 from leadloom.sources.sheets import write_branches, write_targets
+from leadloom.sources.store import scratch_store
 from leadloom.sources.tables import Tables
 
 _SHOWN_DELIVERY_FIELDS = """
@@ -62,8 +64,8 @@ def account_list_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_lead_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads of the largest branch, served once by territory and once by intent."""
-    tables = Tables(spark, data_dir)
+    """The leads of the largest branch, served from a store once by territory and once by intent."""
+    tables = scratch_store(spark, data_dir, "profiles", "customer_sites", "prospects")
     branch_id = branch.largest_branch(tables)
     if branch_id is None:
         return spark.createDataFrame([], LEAD_SCHEMA)
@@ -84,7 +86,8 @@ def leads_from_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def contacts_per_site_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's leads with as many people per company as the targeting sheet asks for."""
     month = LeadPull(Tables(spark, data_dir), Rules(honour_contacts_per_site=True))
-    leads = pull.with_lead_fields(month.picks(), month.profiles)
+    picks = month.picks()
+    leads = pull.with_lead_fields(picks, month.profiles_of(picks))
     return leads.select(*LEAD_COLUMNS, F.col("company_rank").cast("bigint").alias("score_rank"))
 
 
@@ -108,6 +111,11 @@ def next_month_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.run_month(month, path, 2)
 
 
+def refresh_delivered_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered leads that newer enrichments withdraw or change, and those that they add."""
+    return refresh_leads(Tables(spark, data_dir), scratch_folder(spark))
+
+
 def marketing_platform_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the month's leads to the marketing platform: one row per person, with their batch."""
     leads = LeadPull(Tables(spark, data_dir)).leads(UPLOAD_FIELDS)

@@ -3,7 +3,12 @@
 from leadloom.queries.fragments_sql import DISTINCT_CONTACTS, IS_REACHABLE, clean_zip
 from leadloom.queries.matching_sql import known_neighbours, with_title_score
 from leadloom.queries.planning_sql import OPEN_REQUESTS
-from leadloom.queries.responses_sql import LATEST_ENRICHMENTS, LATEST_FIRST, SIGHTINGS
+from leadloom.queries.responses_sql import (
+    LATEST_ENRICHMENTS,
+    LATEST_FIRST,
+    SIGHTINGS,
+    UPSERT_PROFILES,
+)
 from leadloom.queries.searches_sql import (
     ACCOUNT_FITS,
     INTENT_CANDIDATES,
@@ -114,6 +119,26 @@ SELECT if(pick > quota, 2, 1) AS month_no,
        leads.* REPLACE (((pick - 1) % quota + 1)::INTEGER AS pick)
 FROM ({_leads(SURVIVORS, months=2)}) leads JOIN ({OPEN_REQUESTS}) USING (branch_id, target_id)"""
 
+_REASSESSED = _assessed(_found(TERRITORY_CANDIDATES, INTENT_CANDIDATES), UPSERT_PROFILES)
+
+_CHANGED_FIELDS = ", ".join(
+    f"if(old.{name} IS DISTINCT FROM new.{name}, '{name}', NULL)"
+    for name in ("job_title", "email", "phone", "street", "zip")
+)
+
+REFRESH_DELIVERED_LEADS = f"""
+WITH old AS MATERIALIZED ({MONTHLY_LEAD_PULL}),
+new AS MATERIALIZED ({_leads(_survivors(_REASSESSED), profiles=UPSERT_PROFILES)})
+SELECT region_id, branch_id, target_id, contact_id, change, changed_fields,
+       company_id, title_score, job_title, email, phone, street, zip
+FROM (SELECT new.*, 'updated' AS change,
+             [name FOR name IN [{_CHANGED_FIELDS}] IF name IS NOT NULL] AS changed_fields
+      FROM new JOIN old USING (branch_id, target_id, contact_id) WHERE len(changed_fields) > 0
+      UNION ALL
+      SELECT *, 'added', [] FROM new ANTI JOIN old USING (branch_id, target_id, contact_id)
+      UNION ALL
+      SELECT *, 'withdrawn', [] FROM old ANTI JOIN new USING (branch_id, target_id, contact_id))"""
+
 _LATEST_SIGHTINGS = f"""
 SELECT s.*, titles FROM ({SIGHTINGS}) s JOIN targets USING (target_id)
 WHERE contact_id IS NOT NULL AND company_id IS NOT NULL

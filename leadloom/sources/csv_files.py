@@ -20,14 +20,14 @@ WRITE_OPTIONS = {**_DIALECT, "quoteAll": True}
 READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
 
-def write_leads_csv(rows: DataFrame, path: str) -> str | None:
+def write_leads_csv(rows: DataFrame, path: str, n_rows: int | None = None) -> str | None:
     """Export ``rows`` with a header, nested fields as JSON text, and return the files' folder.
 
     The export replaces any earlier one under ``path`` as its current version. Without rows no
-    CSV is written and the result is ``None``.
+    CSV is written and the result is ``None``. A caller who knows ``n_rows`` saves a job.
     """
     versions = Versions(rows.sparkSession, path)
-    if rows.isEmpty():
+    if n_rows == 0 or (n_rows is None and rows.isEmpty()):
         versions.withdraw()
         return None
     as_text = {field.name: F.to_json(field.name) for field in _nested_fields(rows.schema)}

@@ -30,6 +30,13 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def read_text(spark: SparkSession, file: str) -> str:
+    """The whole content of a short file."""
+    system, path = file_system(spark, file)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def file_system(spark: SparkSession, location: str):
     """The Hadoop file system that holds a location, and the location as one of its paths."""
     path = hadoop_path(spark, location)

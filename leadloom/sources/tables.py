@@ -56,6 +56,17 @@ class Tables:
         stored = self._folder is not None and find(self.spark, self._folder, f"{name}.parquet")
         return self[name] if name in self._given or stored else None
 
+    def of_people(self, name: str, people: DataFrame) -> DataFrame | None:
+        """At least those rows of ``profiles`` or ``profile_details`` that belong to some people.
+
+        Plain files have to be read whole; a store can do better. Absent details are ``None``.
+        """
+        return self[name] if name == "profiles" else self.optional(name)
+
+    def near(self, name: str, places: DataFrame) -> DataFrame:
+        """At least those ``customer_sites`` or ``prospects`` that share a ``zip`` with some places."""
+        return self[name]
+
     def verified(self, name: str) -> DataFrame:
         """A table with all the columns that it really has. Stops unless the declared ones fit."""
         given = self._given.get(name)
