@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from leadloom.sources.files import file_system, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -56,14 +57,18 @@ def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], D
     return rows
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Free the executors' disks of the shuffles behind tables that are already stored.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees the shuffle files behind each table as soon as it is stored.
 
-    Spark drops a shuffle when its plan is garbage collected, which may otherwise take half an hour.
+    Otherwise they stay until their plan is garbage collected, which may take half an hour.
     """
-    # Listeners hold on to the latest plan until the next one comes.
-    spark.range(1).collect()
-    spark._jvm.System.gc()
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def scratch_folder(spark: SparkSession) -> str:

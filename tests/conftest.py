@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from tests import plain
 from tests.odd_tables import write_odd_tables, write_tables
 from tests.town import TOWN
 
+LOSSES = 12
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -105,3 +108,22 @@ def session_settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def failing_cluster(spark):
+    """Makes Spark forget all shuffle output again and again, as the loss of an executor does."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose_outputs():
+        for _ in range(LOSSES):
+            if done.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    yield spark
+    done.set()
+    saboteur.join()

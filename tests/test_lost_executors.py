@@ -1,33 +1,10 @@
 """Results stay right when stages must run again because their shuffle output is gone."""
 
-import threading
-
 import pytest
 
 from leadloom.catalog import QUERIES, duckdb_sql
 from tests import plain
 
-LOSSES = 12
-
-
-@pytest.fixture
-def failing_cluster(spark):
-    """Makes Spark forget all shuffle output again and again, as the loss of an executor does."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = threading.Event()
-
-    def lose_outputs():
-        for _ in range(LOSSES):
-            if done.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    yield spark
-    done.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["territory_leads", "address_clusters", "stream_intent_bursts"])
 def test_lost_shuffle_output_changes_no_result(odd_dir, failing_cluster, name):
