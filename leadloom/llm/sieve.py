@@ -5,7 +5,9 @@ a shuffle cost of four bytes each, so that only the others need to travel with t
 loses a shared window, and lets about one in a thousand of the unique ones through.
 
 Documents are dealt into blocks. Each block sends the distinct short hashes of its windows to the
-buckets that own them, and is told which of them came from another block too.
+buckets that own them, and is told which of them came from another block too. Blocks and buckets
+grow with the square root of the corpus, so that a message always carries many hashes. At 100 TB
+each stands for about 100 MB of text. A task works through its share of them one at a time.
 """
 
 import math
@@ -23,8 +25,10 @@ from leadloom.llm.documents import KEY, document_key
 
 BLOCK_BYTES = 4 << 20
 
-# The text whose hashes one bucket holds: about four million of 32 bits.
-_BUCKET_BYTES = 24 << 20
+# The least text whose hashes one bucket holds, about two million of 32 bits, and one message.
+_BUCKET_BYTES = 12 << 20
+_MESSAGE_BYTES = 100
+_MESSAGE = "bucket int, sender int, hashes binary"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,20 +40,21 @@ def shared_passages(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES)
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(math.ceil(n_bytes / block_bytes), n_partitions)
-    n_buckets = max(math.ceil(n_bytes / _BUCKET_BYTES), n_partitions)
+    scaled_bytes = math.isqrt(n_bytes * _MESSAGE_BYTES)
+    n_blocks, n_buckets = (
+        n_partitions * (n_bytes // (max(least_bytes, scaled_bytes) * n_partitions) + 1)
+        for least_bytes in (block_bytes, _BUCKET_BYTES)
+    )
     blocks = (
         docs.select(document_key().alias(KEY), "text")
-        .withColumn("block", F.pmod(F.xxhash64(KEY), F.lit(n_blocks)))
-        .repartition(n_blocks, "block")
-    )
-    sent = blocks.groupBy("block").applyInArrow(
-        lambda block: _send(width, n_buckets, block), "bucket long, sender long, hashes binary"
+        .withColumn("block", F.pmod(F.xxhash64(KEY), F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_partitions, "block")
     )
-    replies = sent.groupBy("bucket").applyInArrow(_reply, "bucket long, sender long, hashes binary")
+    sent = blocks.groupBy("block").applyInArrow(lambda block: _send(width, n_buckets, block), _MESSAGE)
+    replies = sent.repartitionById(n_partitions, "bucket").groupBy("bucket").applyInArrow(_reply, _MESSAGE)
     return (
         blocks.groupBy("block")
-        .cogroup(replies.groupBy("sender"))
+        .cogroup(replies.repartitionById(n_partitions, "sender").groupBy("sender"))
         .applyInArrow(
             lambda block, answers: _passages(width, n_buckets, block, answers),
             f"{KEY} struct<id: long, digest: long>, start long, passage string",
@@ -61,8 +66,8 @@ def _send(width: int, n_buckets: int, block: pa.Table) -> pa.Table:
     hashes = np.sort(_window_hashes(_words_of(block), width, n_buckets))
     hashes = hashes[np.diff(hashes, prepend=-1) > 0]
     sizes = np.bincount(hashes >> 32)
-    buckets = np.flatnonzero(sizes)
-    sender = np.full(len(buckets), block["block"][0].as_py())
+    buckets = np.flatnonzero(sizes).astype(np.int32)
+    sender = np.full(len(buckets), block["block"][0].as_py(), np.int32)
     return pa.table({"bucket": buckets, "sender": sender, "hashes": _pack(hashes, sizes[buckets])})
 
 
@@ -81,7 +86,8 @@ def _passages(width: int, n_buckets: int, block: pa.Table, replies: pa.Table) ->
     owners = words.owners()[starts]
     codes, distinct = pd.factorize(hashes)
     low_bits, sizes = _unpack(replies)
-    shared = _among(distinct, np.repeat(replies["bucket"].to_numpy() << 32, sizes) | low_bits)
+    high_bits = replies["bucket"].to_numpy().astype(np.int64) << 32
+    shared = _among(distinct, np.repeat(high_bits, sizes) | low_bits)
     some_owner = np.zeros(len(distinct), np.int64)
     some_owner[codes] = owners
     shared[codes[owners != some_owner[codes]]] = True

@@ -19,58 +19,72 @@ from leadloom.llm.batches import (
 )
 from leadloom.llm.documents import KEY, annotate, document_key, with_fields
 from leadloom.llm.sieve import shared_passages
-from leadloom.llm.spans import merge_spans, or_no_spans, total_length
-from leadloom.llm.suffix_trees import GROUP_SUFFIXES, later_occurrences
-from leadloom.sources.scratch import materialize, release_shuffle_files
+from leadloom.llm.spans import SPANS, merge_spans, or_no_spans, total_length
+from leadloom.llm.suffix_trees import GROUP_WORDS, maximal_repeats
+from leadloom.sources.scratch import materialize, releasing_shuffles
+
+# The first sieve finds what documents share, and the second what the distinct passages share.
+_SIEVES = 2
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, group_suffixes: int = GROUP_SUFFIXES
+    docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS
 ) -> DataFrame:
     """Cut from ``text`` every run of ``min_words`` words that a smaller ``doc_id`` also has.
 
     Words are compared exactly, whatever white space lies between them, and on the input, not on
     what is left. A removed word takes the white space after it along; the rest is unchanged. Adds
-    ``n_words`` before the cut, ``n_removed``, and ``removed_words``, the maximal repeated spans.
+    ``n_words`` before the cut, ``repeats`` as from :func:`find_repeats`, their union ``removed_words``,
+    and its length ``n_removed``.
 
     A repeat within one document stays, and so does one between rows with equal ids, null ids
     included, since neither is smaller. A null text stays null and has no words.
     """
-    if min_words < 1:
-        raise InputError("min_words must be at least 1")
-    spark = docs.sparkSession
-    found = materialize(shared_passages(docs, min_words))
-    release_shuffle_files(spark)
-    removed = materialize(_repeated_spans(found, min_words, group_suffixes))
-    release_shuffle_files(spark)
+    with releasing_shuffles(docs.sparkSession):
+        repeats = materialize(find_repeats(docs, min_words, group_words))
+        listed = F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS).alias("repeats")
+        merged = merge_spans(repeats, KEY, "removed_words")
+        removed = materialize(repeats.groupBy(KEY).agg(listed).join(merged, KEY))
     marked = (
         annotate(docs, removed, document_key())
-        .withColumn("removed_words", or_no_spans("removed_words"))
+        .withColumns({spans: or_no_spans(spans) for spans in ("repeats", "removed_words")})
         .withColumn("n_removed", total_length("removed_words"))
     )
     return with_fields(marked, _cut_words(F.col("removed_words")))
 
 
-def _repeated_spans(found: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
-    """Each document's ``removed_words``. The trees see a passage once, however many have it."""
+def find_repeats(
+    docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS, sieves: int = _SIEVES
+) -> DataFrame:
+    """The maximal repeats of each document, as ``(document, start, end)`` in words.
+
+    Each is a span of at least ``min_words`` that one document with a smaller id has as a whole, and
+    that no such document has with one word more on either side. Repeats may overlap. The trees see
+    a passage once, however many documents have it.
+    """
+    if min_words < 1:
+        raise InputError("min_words must be at least 1")
+    found = materialize(shared_passages(docs, min_words))
     passages = found.groupBy("passage").agg(F.min(f"{KEY}.id").alias("first_id"))
     passages = materialize(passages.withColumn("passage_id", F.monotonically_increasing_id()))
-    repeats = later_occurrences(passages, min_words, group_suffixes)
+    if sieves > 1:
+        as_docs = passages.selectExpr("passage_id", "first_id AS doc_id", "passage AS text")
+        inner = find_repeats(as_docs, min_words, group_words, sieves - 1)
+        inner = inner.join(as_docs.select("passage_id", document_key().alias(KEY)), KEY)
+    else:
+        inner = maximal_repeats(passages, min_words, group_words)
 
     digest = F.unhex(F.sha2("passage", 256)).alias("digest")
-    length = F.size(F.split("passage", " ")).alias("length")
-    judged = passages.select("passage_id", "first_id", digest, length).join(
-        merge_spans(repeats, "passage_id", "spans"), "passage_id", "left"
-    )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
-    lost = F.when(F.col(f"{KEY}.id") > F.col("first_id"), whole).otherwise(F.col("spans"))
-    spans = (
+    length = F.size(F.split("passage", " ")).cast("bigint").alias("length")
+    spans = inner.groupBy("passage_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    judged = passages.select("passage_id", "first_id", digest, length).join(spans, "passage_id", "left")
+    lost = f"if({KEY}.id > first_id, array((0L AS start, length AS end)), spans)"
+    return (
         found.select(KEY, "start", digest)
         .join(materialize(judged), "digest")
-        .withColumn("span", F.explode(lost))
+        .withColumn("span", F.expr(f"explode({lost})"))
         .selectExpr(KEY, "start + span.start AS start", "start + span.end AS end")
     )
-    return merge_spans(spans, KEY, "removed_words")
 
 
 def _cut_words(spans: Column) -> Column:

@@ -1,105 +1,183 @@
-"""Repeats in a set of passages, from a word suffix tree that is built in prefix-partitioned parts.
-
-The top of the tree is counted by Spark: a prefix with too many suffixes is lengthened until its
-extensions fit. The subtrees under the resulting prefixes, which vary in length, are dealt into
-groups that fit a task's memory, and each task grows its subtrees top down. An inner node at the
-depth of a repeat has as its leaves all occurrences of that repeat. The tree stops there, since
-every deeper node lies under such a node: a longer repeat is a chain of them at consecutive offsets,
-and a chain that cannot be extended is a maximal repeat.
+"""Maximal repeats, from a word suffix tree that is built in prefix-partitioned parts.
+
+No node above the depth of the shortest repeat matters, so the tree is first cut at that depth. A
+subtree can hold a maximal repeat only if its suffixes come from several documents and follow
+different words. Those subtrees are packed into groups that fit a task's memory, and grown to their
+full depth. The lowest node that a leaf shares with an earlier document gives a repeat's length.
+
+Subtrees that begin in the same longest passage, their *home*, go to the same group. Their suffixes
+mostly overlap, so a passage travels once for all of them. A home that is too large for one group is
+first thinned out block by block: a suffix that an earlier document has in full is settled. The rest
+is split by prefixes of whatever length tells its sorted suffixes apart, and the few leaves that
+matter to the nodes above those prefixes go on to another round.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.batches import descend, split_words
-from leadloom.llm.documents import MISSING_ID, broadcast_if_small
+from leadloom.llm.batches import even_slices, split_words
+from leadloom.llm.subtrees import Subtrees
 from leadloom.operators.rows import union_batches
-from leadloom.sources.scratch import materialize, release_shuffle_files
+from leadloom.sources.scratch import materialize, materialize_observed
 
-GROUP_SUFFIXES = 50_000
+GROUP_WORDS = 300_000
 
-# Suffixes take many times the room of their text, so the groups are shuffled a share at a time.
-_PASSES = 2
+# A block has room for this many of its longest passages, however long they are.
+_PASSAGES_PER_BLOCK = 4
 
-_SAMPLES_OF_A_CROWD = 100
+# A leaf's repeat so far. If another group may give it or others a longer one, it is still open, and
+# has the length of its suffix as ``open_words``.
+_LEAF_SCHEMA = "passage_id bigint, start bigint, end bigint, open_words bigint"
 
 
-def later_occurrences(
-    passages: DataFrame, depth: int, group_suffixes: int = GROUP_SUFFIXES
-) -> DataFrame:
-    """The spans ``(passage_id, start, end)`` of repeats that a smaller ``first_id`` has too.
+def maximal_repeats(passages: DataFrame, min_words: int, group_words: int = GROUP_WORDS) -> DataFrame:
+    """The spans ``(passage_id, start, end)`` that a smaller ``first_id`` has, and no longer one holds.
 
-    ``passages`` has ``(passage_id, first_id, passage)``, with at least ``depth`` words each, joined
-    by single spaces. A task's group has ``group_suffixes`` suffixes on average, and a subtree up to
-    about half of that.
+    ``passages`` is a stored table of ``(passage_id, first_id, passage)``, with at least ``min_words``
+    words each, joined by single spaces. A task's group has about ``group_words`` words.
     """
-    split = passages.select("passage_id", "first_id", F.split("passage", " ").alias("words"))
-    n_suffixes = split.agg(F.sum(F.size("words") - depth + 1)).first()[0] or 1
-    suffixes = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - depth)))
-    suffixes = suffixes.withColumn("words", F.slice("words", F.col("start") + 1, depth))
-
-    # A prefix that is crowded at full depth is itself a deep node. Only its leaves up to the known
-    # origin have to meet. The others take that origin along, and are scattered over all groups.
-    scattered = F.when(F.col("origin") < F.col("first_id"), F.xxhash64("start", "passage_id"))
-    subtree = F.coalesce(scattered, F.xxhash64("prefix"))
-    grouped = _with_prefixes(suffixes, depth, max(group_suffixes // 2, 1)).select(
-        F.pmod(subtree, F.lit(math.ceil(n_suffixes / group_suffixes))).alias("group"),
-        "passage_id",
-        "start",
-        "first_id",
-        F.least("origin", "first_id").alias("origin"),
-        F.concat_ws(" ", "words").alias("suffix"),
+    open_words = F.zeroifnull(F.sum("open_words"))
+    found, n_open = materialize_observed(_by_home(passages, min_words, group_words), open_words)
+    rounds = [found]
+    while n_open:
+        suffixes = _open_suffixes(found, passages)
+        ranged = _by_prefix(suffixes, math.ceil(n_open / group_words), min_words, group_words)
+        found, n_left = materialize_observed(ranged, open_words)
+        # A round gains little where a group has room for only a few of its suffixes.
+        group_words, n_open = group_words * (2 if 2 * n_left > n_open else 1), n_left
+        rounds.append(found)
+
+    earlier = Window.partitionBy("passage_id").orderBy("start", F.desc("end"))
+    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        union_batches(*rounds)
+        .where(F.col("end") - F.col("start") >= min_words)
+        .withColumn("reach", F.zeroifnull(reach))
+        .where("end > reach")
+        .select("passage_id", "start", "end")
     )
-    found = []
-    for turn in range(_PASSES):
-        groups = grouped.where(F.col("group") % _PASSES == turn).groupBy("group")
-        later = groups.applyInArrow(
-            lambda group: _later_leaves(depth, group), "passage_id bigint, start int"
-        )
-        found.append(materialize(later))
-        release_shuffle_files(passages.sparkSession)
-    return union_batches(*found).withColumn("end", F.col("start") + depth)
-
 
-def _with_prefixes(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
-    """Add each suffix's ``prefix``, doubled in length until about ``limit`` suffixes have it.
 
-    Where even all ``depth`` words are more common than that, ``origin`` is one of the smallest
-    ``first_id`` values that have them. Elsewhere it is null. Like the bounds of a range sort, the
-    prefixes come from a sample: it decides where a suffix goes, and leaves none out.
-    """
-    lengths = sorted({min(1 << n, depth) for n in range(depth.bit_length() + 1)})
-    prefixes = [F.concat_ws(" ", F.slice("words", 1, length)) for length in lengths]
-    every = max(limit // _SAMPLES_OF_A_CROWD, 1)
-    crowded = (
-        suffixes.where(F.xxhash64("passage_id", "start") % every == 0)
-        .select(F.explode(F.array(*prefixes)).alias("longer"), "first_id")
-        .groupBy("longer")
-        .agg(F.count("*").alias("n"), F.min("first_id").alias("origin"))
-        .where(F.col("n") * every > limit)
+def _leaves(passages: DataFrame, depth: int) -> DataFrame:
+    """For each ``home`` and passage, the ``starts`` of its suffixes and the ``n_words`` they span."""
+    suffixes = (
+        passages.withColumn("words", F.split("passage", " "))
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("words") - depth)))
+        .selectExpr(
+            "passage_id",
+            "first_id",
+            "start",
+            "size(words) AS length",
+            f"xxhash64(slice(words, start + 1, {depth})) AS root",
+            "if(start > 0, xxhash64(words[start - 1]), passage_id) AS before",
+        )
     )
-    crowded = broadcast_if_small(materialize(crowded.drop("n")))
-    placed = suffixes.withColumns({"prefix": F.lit(""), "origin": F.col("first_id")})
-    for prefix in prefixes:
-        placed = (
-            placed.withColumn("longer", F.when(F.col("origin").isNotNull(), prefix))
-            .withColumn("prefix", F.coalesce("longer", "prefix"))
-            .drop("origin")
-            .join(crowded, "longer", "left")
+    # Roots with equal hashes only share a group, where the words themselves are compared.
+    roots = (
+        suffixes.groupBy("root")
+        .agg(
+            F.expr("max(shiftleft(bigint(length), 32) + hash(passage_id)) AS home"),
+            F.expr("min(first_id) < max(first_id) AND min(before) < max(before) AS is_wanted"),
         )
-    return placed
-
-
-def _later_leaves(depth: int, group: pa.Table) -> pa.Table:
-    """The leaves whose deep node also has a leaf from an earlier document."""
-    codes, _ = split_words(group["suffix"].combine_chunks()).coded()
-    starts, nodes = descend(codes, np.arange(len(group)) * depth, np.zeros(len(group)), depth)
-    leaves, origins = starts // depth, group["origin"].to_numpy().copy()
-    of_nodes = np.full(len(group), MISSING_ID)
-    np.minimum.at(of_nodes, nodes, origins[leaves])
-    origins[leaves] = of_nodes[nodes]
-    return group.select(["passage_id", "start"]).filter(origins < group["first_id"].to_numpy())
+        .where("is_wanted")
+    )
+    return (
+        suffixes.join(materialize(roots), "root")
+        .repartition("passage_id")
+        .groupBy("passage_id", "home")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"), F.expr("max(length - start) n_words"))
+    )
+
+
+def _by_home(passages: DataFrame, min_words: int, group_words: int) -> DataFrame:
+    leaves, n_words = materialize_observed(_leaves(passages, min_words), F.sum("n_words"))
+    block_words = F.greatest(F.lit(group_words), _PASSAGES_PER_BLOCK * F.max("n_words").cast("bigint"))
+    n_blocks = F.ceil(F.sum("n_words") / block_words).alias("n_blocks")
+    crowded = materialize(leaves.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("passage_id"), "n_blocks"))
+    return (
+        leaves.join(crowded, "home", "left")
+        .join(passages, "passage_id")
+        .select(
+            F.pmod(block, F.lit(math.ceil((n_words or 1) / group_words))).alias("group"),
+            F.isnotnull("n_blocks").alias("is_split"),
+            *("passage_id", "first_id", "starts"),
+            _last_words(F.col("n_words")),
+        )
+        .groupBy("group")
+        .applyInArrow(lambda group: _grow_homes(min_words, group), _LEAF_SCHEMA)
+    )
+
+
+def _open_suffixes(found: DataFrame, passages: DataFrame) -> DataFrame:
+    leaves = found.where("open_words > 0").join(passages, "passage_id")
+    starts, suffix = F.array("start").alias("starts"), _last_words(F.col("open_words"))
+    return leaves.select("passage_id", "first_id", "open_words", starts, suffix)
+
+
+def _last_words(n_words: Column) -> Column:
+    """With a space after every word, the suffixes under any node sort next to each other."""
+    last = F.call_function("substring_index", "passage", F.lit(" "), -n_words.cast("int"))
+    return F.concat(last, F.lit(" ")).alias("text")
+
+
+def _by_prefix(suffixes: DataFrame, n_groups: int, min_words: int, group_words: int) -> DataFrame:
+    if n_groups == 1:
+        return suffixes.repartition(1).mapInArrow(partial(_grow_rest, min_words), _LEAF_SCHEMA)
+    n_tasks = min(n_groups, int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = ("text", "first_id")
+    in_order = suffixes.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(partial(_grow_ranges, min_words, group_words), _LEAF_SCHEMA)
+
+
+class _Group:
+    """The grown subtrees of rows that give ``starts``, and their ``text`` from the first of them."""
+
+    def __init__(self, rows: pa.Table):
+        words, starts = split_words(rows["text"].combine_chunks()), rows["starts"].combine_chunks()
+        self.rows = pc.list_parent_indices(starts).to_numpy()
+        self._passages = rows["passage_id"].to_numpy()[self.rows]
+        self._starts = starts.flatten().to_numpy().astype(np.int64)
+        self._places = self._starts + (words.bounds[:-1] - pc.list_element(starts, 0).to_numpy())[self.rows]
+        self.trees = Subtrees(words, self._places)
+        self.depths = self.trees.deepest_with_earlier(rows["first_id"].to_numpy()[self.rows])
+
+    def leaves(self, min_words: int, possible_depths: np.ndarray | int) -> pa.Table:
+        """The leaves whose repeat is not the tail of another, and those that may still go deeper."""
+        is_open = np.maximum(self.depths, min_words - 1) < possible_depths
+        ends = self._places + self.depths
+        is_maximal = ends > np.append(0, np.maximum.accumulate(ends)[:-1])
+        columns = {
+            "passage_id": self._passages,
+            "start": self._starts,
+            "end": self._starts + self.depths,
+            "open_words": self.trees.lengths * is_open,
+        }
+        return pa.table(columns).filter(is_open | (is_maximal & (self.depths >= min_words)))
+
+
+def _grow_homes(min_words: int, rows: pa.Table) -> pa.Table:
+    group = _Group(rows)
+    return group.leaves(min_words, group.trees.lengths * rows["is_split"].to_numpy()[group.rows])
+
+
+def _grow_ranges(
+    min_words: int, group_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in even_slices(batch["open_words"].to_numpy(), group_words):
+            group = _Group(pa.table(batch[first:end]))
+            # Only the nodes above a range's first and last leaf have leaves in other ranges.
+            to_edges = (group.trees.shared_depths(np.full(end - first, edge)) for edge in (0, -1))
+            yield from group.leaves(min_words, np.maximum(*to_edges)).to_batches()
+
+
+def _grow_rest(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _Group(pa.Table.from_batches(batches)).leaves(min_words, 0).to_batches()

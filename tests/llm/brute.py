@@ -117,6 +117,17 @@ def without_passages(docs, width=13):
         yield doc.doc_id, len(found), len(cut), kept
 
 
+def maximal_repeats(found, earlier, width):
+    """The spans of some words that one of the earlier texts has, and that no longer one holds."""
+    known, end = "\n".join(f" {' '.join(text)} " for text in earlier), 0
+    for start in range(len(found)):
+        before = end = max(end, start)
+        while end < len(found) and f" {' '.join(found[start : end + 1])} " in known:
+            end += 1
+        if end > before and end - start >= width:
+            yield start, end
+
+
 def without_lines(docs, width=3):
     """For each document: its id, lines, lines removed, and the text that is left."""
     seen, results = set(), {}

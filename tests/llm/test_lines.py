@@ -1,6 +1,7 @@
 from collections import Counter
 
 from leadloom.llm import queries, queries_sql
+from leadloom.llm.documents import document_key
 from leadloom.llm.lines import remove_repeated_lines
 from tests import plain
 from tests.llm import brute, corpus
@@ -8,9 +9,10 @@ from tests.llm.corpus import Doc
 
 
 def test_odd_rows_match_brute_force(odd_docs):
-    rows = corpus.collected(remove_repeated_lines(odd_docs))
-    # Two texts share the id 15 and five lines, which one of them keeps.
-    assert sorted(row.n_removed for row in rows if row.doc_id == 15) == [0, 5]
+    rows = corpus.collected(remove_repeated_lines(odd_docs.withColumn("extra", odd_docs.text)))
+    # Two texts share the id 15 and five lines, which the one with the smaller key keeps.
+    tied = plain.rows(odd_docs.where("doc_id = 15"), document_key(), "text")
+    assert [row.n_removed for _, text in tied for row in rows if row.extra == text] == [0, 5]
     others = [row for row in rows if row.doc_id != 15]
     expected = Counter(row for row in brute.without_lines(corpus.ODD) if row[0] != 15)
     assert corpus.bag(others, "doc_id", "n_lines", "n_removed", "text") == expected

@@ -6,7 +6,7 @@ import pytest
 from leadloom.llm import queries, queries_sql
 from leadloom.llm.sieve import shared_passages
 from leadloom.llm.substrings import remove_repeated_passages
-from leadloom.llm.suffix_trees import later_occurrences
+from leadloom.llm.suffix_trees import maximal_repeats
 from tests import plain
 from tests.llm import brute, corpus
 from tests.llm.corpus import Doc
@@ -31,24 +31,41 @@ def test_the_rest_keeps_its_spacing_and_spans_are_maximal(spark):
     ]
 
 
-@pytest.mark.parametrize("group_suffixes", [40, 400, 100_000])
-def test_the_trees_find_the_same_under_prefixes_of_any_length(spark, group_suffixes):
+def test_repeats_from_different_sources_stay_apart(spark):
+    texts = ["a b c d", "c d e f g", "a b c", "x a b c d e f g a b c"]
+    cut = remove_repeated_passages(corpus.frame(spark, [Doc(*doc) for doc in enumerate(texts)]), 3)
+    found = plain.rows(cut.where("doc_id = 3"), "repeats", "removed_words")
+    assert found == [([(1, 5), (3, 8), (8, 11)], [(1, 11)])]
+
+
+@pytest.mark.parametrize("group_words", [150, 3_000, 100_000])
+def test_the_trees_give_the_maximal_repeats_under_prefixes_of_any_length(spark, group_words):
     dice = random.Random(1)
-    passages = [(n, n // 2, dice.choices("abc", [6, 2, 1], k=5 + n)) for n in range(90)]
-    first, expected = {}, []
-    for passage_id, first_id, words in passages:
-        for start, window in enumerate(brute.windows(words, 5)):
-            if first.setdefault(window, first_id) < first_id:
-                expected.append((passage_id, start, start + 5))
-    rows = [(passage_id, first_id, " ".join(words)) for passage_id, first_id, words in passages]
+    texts = [dice.choices(["a", "b", "a\x01"], [6, 2, 1], k=5 + n) for n in range(90)]
+    texts += [corpus.edited(corpus.prose(1, 300, 300), every).split() for every in range(40, 70)]
+    texts += [["la"] * dice.randint(5, 200) for _ in range(10)]
+    dice.shuffle(texts)
+    expected = [
+        (n, *span)
+        for n, words in enumerate(texts)
+        for span in brute.maximal_repeats(words, texts[: n - n % 2], 5)
+    ]
+    rows = [(n, n // 2, " ".join(words)) for n, words in enumerate(texts)]
     table = plain.frame(spark, rows, "passage_id bigint, first_id bigint, passage string")
-    assert plain.rows(later_occurrences(table, 5, group_suffixes)) == expected
+    assert plain.rows(maximal_repeats(table, 5, group_words)) == expected
+
+
+def test_a_crowded_window_stays_only_in_its_first_passage(spark):
+    text = "'a b c ' || id AS passage"
+    passages = spark.range(20_000).selectExpr("id AS passage_id", "id AS first_id", text)
+    repeats = maximal_repeats(passages, 3, group_words=10_000)
+    assert plain.rows(repeats) == [(n, 0, 3) for n in range(1, 20_000)]
 
 
-def test_a_crowded_window_stays_only_in_its_first_passage_even_if_that_is_not_sampled(spark):
-    passages = spark.range(20_000).selectExpr("id passage_id", "id first_id", "'a b c' passage")
-    later = later_occurrences(passages, 3, group_suffixes=10_000)
-    assert plain.column(later, "passage_id") == list(range(1, 20_000))
+def test_one_word_over_and_over_is_one_long_repeat(spark):
+    text = "trim(repeat('la ', 150000 - id)) AS passage"
+    passages = spark.range(2).selectExpr("id AS passage_id", "id AS first_id", text)
+    assert plain.rows(maximal_repeats(passages, 13, group_words=10_000)) == [(1, 0, 149_999)]
 
 
 def test_the_sieve_lets_only_shared_passages_through(spark):
