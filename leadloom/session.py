@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     # Joins on a company, title or address rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,8 @@ SETTINGS = {
     # Lets the 1,500 results of a paged search be cut before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.session.timeZone": "UTC",
+    # Lets the JVM read saved answers that repeat a JSON key.
+    REPEATED_KEYS_SETTING: "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One pull generates more classes than the default cache of 100 holds.

@@ -1,18 +1,21 @@
 """Typed rows from the vendor's saved JSON answers.
 
 Bodies are parsed into variants, so a field of an unexpected type becomes null without costing
-the rest of its record. Of a key that an object repeats, the last value counts; Spark allows that
-only through a setting, which these functions turn on in their session. All but
+the rest of its record. Of a key that an object repeats, the last value counts. Spark allows that
+only through a setting, and in a session without it such bodies take a detour through Python. All but
 :func:`latest_full_profiles` are projections, and work on streams too.
 """
 
+import json
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from leadloom.functions.text import clean_zip
+from leadloom.session import REPEATED_KEYS_SETTING
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
 
 OK, PAST_LAST_PAGE, REJECTED = "ok", "past_last_page", "rejected"
@@ -23,7 +26,7 @@ RECENCY = ("fetched_at", "response_id", "position")
 # Spark's parser stops after the first complete value and ignores what follows. A body is
 # therefore parsed as "[body, checksum]": the checksum is found in its place only if the body is
 # exactly one value, with nothing missing and nothing after it.
-_DOCUMENT = "try_parse_json(concat('[', body, ',', crc32(binary(body)), ']'))"
+_DOCUMENT = "try_parse_json(concat('[', json_text, ',', crc32(binary(body)), ']'))"
 _IS_WHOLE = "try_variant_get(document, '$[1]', 'bigint') = crc32(binary(body))"
 
 
@@ -178,9 +181,23 @@ def _answers(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    rows = responses.withColumn("json_text", F.col("body"))
+    if rows.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
+        mend = F.arrow_udf(_without_repeated_keys, StringType())
+        refused = F.expr(f"if({_DOCUMENT} IS NULL, body, NULL)")
+        rows = rows.withColumn("json_text", F.coalesce(mend(refused), "body"))
     # No filter is pushed below an explode, where each mention would parse the body once more.
-    return responses.withColumn("document", F.expr(f"explode(array({_DOCUMENT}))"))
+    return rows.withColumn("document", F.expr(f"explode(array({_DOCUMENT}))")).drop("json_text")
+
+
+def _without_repeated_keys(bodies: pa.Array) -> pa.Array:
+    def rewrite(body: str | None) -> str | None:
+        try:
+            return body and json.dumps(json.loads(body), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array([rewrite(body) for body in bodies.to_pylist()], pa.string())
 
 
 def _records() -> Column:

@@ -5,6 +5,7 @@ import pytest
 
 from leadloom import InputError, Tables
 from leadloom.session import in_parallel
+from leadloom.session import REPEATED_KEYS_SETTING
 from leadloom.sources import responses
 from leadloom.sources.csv_files import read_leads_csv, write_leads_csv
 from leadloom.sources.lasting import PartedTable, Versions, publish_table
@@ -165,11 +166,16 @@ def test_answers_are_classified(table):
     assert [row[1:] for row in classified] == cases
 
 
-def test_values_need_their_json_type_and_a_repeated_key_has_its_last_value(table):
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_values_need_their_json_type_and_a_repeated_key_has_its_last_value(
+    spark, table, session_settings, allowed
+):
+    session_settings({REPEATED_KEYS_SETTING: allowed})
     body = '{"data":[{"id":"7","hasEmail":"yes"},{"id":1,"id":2,"hasEmail":true,"x":0,"x":0}]}'
     saved = table("saved_responses", dict(endpoint="contact_search", status_code=200, body=body))
     people = responses.flatten_contact_responses(saved)
     assert plain.rows(people, "contact_id", "has_email") == [(2, True), (None, None)]
+    assert spark.conf.get(REPEATED_KEYS_SETTING) == allowed
 
 
 def test_a_mistyped_field_costs_only_itself(table):
