@@ -10,7 +10,6 @@ pairs of a search are thus bounded by the map and the vocabulary, however large
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,7 @@ from leadloom.operators.industries import industry_accepted
 from leadloom.operators.radius import locate
 from leadloom.operators.ranking import Order, top_per_group
 from leadloom.operators.rows import distinct_keys
+from leadloom.session import in_parallel
 from leadloom.sources.scratch import materialize, materialize_observed
 
 DETAILS = ("email", "phone", "full_name", "company_name")
@@ -41,8 +41,9 @@ _GRIDS = {_BY_FINE_CELL: Grid.for_radius(25), _BY_COARSE_CELL: Grid.for_radius(_
 
 
 class AccountSearches:
-    """The distinct searches of an account list, stored as ``criteria`` with a ``search_id`` each.
+    """The distinct searches of an account list, each with a ``search_id``.
 
+    ``keys`` has each search once for every ``wanted_title`` and ``MEETING_KEY`` that it has.
     ``contacts`` must hold every job title of the people who will be searched. With ``rough`` keys,
     which have wide cells and no title, a search has only a handful of them.
     """
@@ -62,24 +63,11 @@ class AccountSearches:
             .transform(locate, zip_centroids, "wanted_zip", CENTRE)
             .withColumn("kind", _kind(rough))
         )
-        self.criteria, self._kinds = materialize_observed(searches, F.collect_set("kind"))
-        self._title_parts = materialize(_parts_in_titles(self.criteria, contacts))
-
-    @cached_property
-    def keys(self) -> DataFrame:
-        """Each search once for every ``wanted_title`` and ``MEETING_KEY`` that it has."""
-        return (
-            self.criteria.drop("asked")
-            .withColumn("wanted_title", F.explode_outer("wanted_titles"))
-            .withColumns(
-                {
-                    "wanted_title": F.coalesce("wanted_title", F.lit("")),
-                    "title_key": F.expr(f"if({_has(_BY_TITLE)}, wanted_title, '')"),
-                    "named": _name("wanted_"),
-                }
-            )
-            .withColumn("spot", F.explode_outer(_wanted_spots()))
-            .withColumn("code", _each_if(_BY_CODE, "wanted_codes"))
+        self._searches, self._kinds = materialize_observed(searches, F.collect_set("kind"))
+        self.keys, self._title_parts = in_parallel(
+            account_list.sparkSession,
+            lambda: materialize(_per_key(self._searches.drop("asked"))),
+            lambda: materialize(_parts_in_titles(self._searches, contacts)),
         )
 
     def with_title_parts(self, people: DataFrame) -> DataFrame:
@@ -118,7 +106,7 @@ class AccountSearches:
         order: Order,
         within: Sequence[str] = (),
     ) -> DataFrame:
-        """Pair some of the :attr:`keys` with the foremost people who meet all their criteria.
+        """Pair some of the ``keys`` with the foremost people who meet all their criteria.
 
         Of the :meth:`listings` under one key and site that are equal in ``alike``, only the first
         in ``order`` is paired. ``alike`` may use ``is_exact``, which tells that the title is sure
@@ -130,7 +118,7 @@ class AccountSearches:
         place = F.expr(f"if({_has(_PERSONAL)}, string(contact_id), site.zip)")
         wanted = (
             self.listings(people)
-            .join(distinct_keys(keys, on), on, "left_semi")
+            .join(keys.select(*on), on, "left_semi")
             .withColumn("is_exact", _is_exact("title_key"))
         )
         foremost = top_per_group(wanted, [*on, place, alike], order, 1, "rank")
@@ -139,7 +127,7 @@ class AccountSearches:
 
     def per_list_row(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the result of each ``search_id`` to every ``list_row_id`` that asks for it."""
-        answers = self.criteria.select("search_id", "asked").join(results, "search_id")
+        answers = self._searches.select("search_id", "asked").join(results, "search_id")
         return self._list_rows.join(answers, "asked", how).drop("asked", "search_id")
 
 
@@ -199,6 +187,21 @@ def _kind(rough: bool) -> Column:
     )
 
 
+def _per_key(searches: DataFrame) -> DataFrame:
+    return (
+        searches.withColumn("wanted_title", F.explode_outer("wanted_titles"))
+        .withColumns(
+            {
+                "wanted_title": F.coalesce("wanted_title", F.lit("")),
+                "title_key": F.expr(f"if({_has(_BY_TITLE)}, wanted_title, '')"),
+                "named": _name("wanted_"),
+            }
+        )
+        .withColumn("spot", F.explode_outer(_wanted_spots()))
+        .withColumn("code", _each_if(_BY_CODE, "wanted_codes"))
+    )
+
+
 def _has(flags: int) -> str:
     return f"(kind & {flags} != 0)"
 

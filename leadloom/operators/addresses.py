@@ -2,8 +2,9 @@
 
 Two addresses match if they share a clean ZIP and a first word and their token-set score reaches
 a threshold. ZIP and first word form a *block* and serve as the join key, and only distinct
-spellings are compared, so a million rows at one address cost one comparison. Each spelling is
-sketched once, and only the pairs whose sketches allow a match leave the JVM to be scored.
+spellings are compared, so a million rows at one address cost one comparison. Where a spelling
+meets several others it is sketched once, and only the pairs whose sketches allow a match leave the
+JVM to be scored.
 
 A *place* is a row with a clean ``zip`` and an ``address`` as written.
 """
@@ -26,6 +27,9 @@ BLOCK = ["zip", "first_word"]
 
 TILE_SIZE = 64
 
+# A sketch costs about as much as two scores, so it pays in books with this many spellings a block.
+SKETCHED_BLOCK_SIZE = 4
+
 _MATCH = ("known_address", "score")
 
 
@@ -65,14 +69,16 @@ class AddressBook:
         numbered = spellings(places, *labels).withColumn("id", F.monotonically_increasing_id())
         self.spellings = materialize(numbered.where("zip IS NOT NULL AND first_word != ''"))
         entries = self.spellings.withColumnsRenamed({"address": "known_address", "id": "known_id"})
-        entries = entries.withColumn("known_sketch", letter_sketch("known_address"))
 
         list_block = [*BLOCK, *labels]
-        n_tiles = F.expr(f"ceil(count(*) / {tile_size}) AS n_tiles")
-        crowded = entries.groupBy(*list_block).agg(n_tiles).where("n_tiles > 1")
-        self._crowded, self.has_crowded_blocks = materialize_observed(crowded, F.count("*") > 0)
+        sizes = entries.groupBy(*list_block).count()
+        self.has_crowded_blocks, self._is_sketched = sizes.selectExpr(
+            f"(max(count) > {tile_size}) IS TRUE", f"(avg(count) >= {SKETCHED_BLOCK_SIZE}) IS TRUE"
+        ).collect()[0]
         self._first_tiles = entries
         if self.has_crowded_blocks:
+            n_tiles = sizes.selectExpr(*list_block, f"ceil(count / {tile_size}) AS n_tiles")
+            self._crowded = materialize(n_tiles.where("n_tiles > 1"))
             tile = F.expr("coalesce(pmod(xxhash64(known_address), n_tiles), 0)")
             tiled = entries.join(self._crowded, list_block, "left").withColumn("tile", tile)
             self._first_tiles = tiled.where("tile = 0").select(*entries.columns)
@@ -103,7 +109,9 @@ class AddressBook:
 
     def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
         """Match spellings with the first tile of their block, which is all of an ordinary block."""
-        return _scored(_sketched(sought).join(self._first_tiles, BLOCK), threshold)
+        if self._is_sketched:
+            return _scored(_hopeful_pairs(_sketched(sought), self._first_tiles, BLOCK, threshold), threshold)
+        return _scored(sought.join(self._first_tiles, BLOCK), threshold)
 
     def later_tile_matches(
         self, sought: DataFrame, threshold: int, settled: DataFrame | None = None
@@ -115,7 +123,7 @@ class AddressBook:
             pending = pending.join(settled, [*PLACE, *self._labels], "left_anti")
         visits = _sketched(pending).withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
         tile_key = [*BLOCK, *self._labels, "tile"]
-        pairs = spread(visits, *tile_key).join(self._later_tiles, tile_key)
+        pairs = _hopeful_pairs(spread(visits, *tile_key), self._later_tiles, tile_key, threshold)
         return _scored(pairs.drop("n_tiles", "tile"), threshold)
 
 
@@ -148,7 +156,10 @@ def _sketched(places: DataFrame) -> DataFrame:
     return places.withColumn("sketch", letter_sketch("address"))
 
 
+def _hopeful_pairs(sketched: DataFrame, known: DataFrame, on: list[str], threshold: int) -> DataFrame:
+    pairs = sketched.join(known.withColumn("known_sketch", letter_sketch("known_address")), on)
+    return pairs.where(score_ceiling("sketch", "known_sketch") >= threshold).drop("sketch", "known_sketch")
+
+
 def _scored(pairs: DataFrame, threshold: int) -> DataFrame:
-    hopeful = pairs.where(score_ceiling("sketch", "known_sketch") >= threshold)
-    scored = score_pairs(hopeful.drop("sketch", "known_sketch"), "address", "known_address")
-    return scored.where(F.col("score") >= threshold)
+    return score_pairs(pairs, "address", "known_address").where(F.col("score") >= threshold)

@@ -20,7 +20,8 @@ from leadloom.operators.selection import best_per_company
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.sources.scratch import materialize, materialize_observed
 
-FIRST_RANGE_PEOPLE = 8192
+# A smaller first range would save fewer pairs than one more Spark job costs.
+FIRST_RANGE_PEOPLE = 1 << 15
 RANGE_GROWTH = 8
 
 _WINNER = ("search_id", "contact_id", "company_id", "title_score")
@@ -39,8 +40,8 @@ def first_winners(
     """For each search that has one, the company winner with the lowest id, and their title score.
 
     A company's winner is the best, by ``rules.company_order``, of its people who fit the search
-    and whose title scores enough. ``people`` is a stored table of searchable people with their
-    title parts. ``ranges``, from :func:`rising_ranges`, only decide how much work is saved.
+    and whose title scores enough. ``people`` are searchable people with their title parts, and are
+    read once or twice for each range. ``ranges``, from :func:`rising_ranges`, only decide how much work is saved.
     """
     pending, settled = searches.keys, []
     for in_range in ranges or rising_ranges(people):

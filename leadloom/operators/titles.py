@@ -69,7 +69,7 @@ def title_candidates(contacts: DataFrame, targets: DataFrame, threshold: int) ->
     return (
         _per_bigram(held, "job_title")
         .where("instr(padded, substr(padded, place, 2)) = place")
-        .join(materialize(index), "bigram")
+        .join(index, "bigram")
         .groupBy("lot", "job_title", "length", "wanted_title", "wanted_length")
         .agg(F.sum("count").alias("shared"))
         .where(F.col("shared") >= bigrams_needed(F.col("length"), F.col("wanted_length"), threshold))

@@ -60,7 +60,7 @@ def account_list_leads(
     searches, (people, ranges) = in_parallel(
         tables.spark, lambda: _searches(tables, rules), usable_people
     )
-    picks = first_winners(searches, materialize(searches.with_title_parts(people)), rules, ranges)
+    picks = first_winners(searches, searches.with_title_parts(people), rules, ranges)
     leads = with_lead_fields(picks, tables.of_people("profiles", picks), rules, fields)
     return searches.per_list_row(leads)
 

@@ -54,6 +54,8 @@ def build_store(
     """
     if unknown := sorted(set(names) - {*BY_PERSON, *BY_AREA}):
         raise InputError(f"a store cannot hold {unknown}")
+    if files.literal(path) != path:
+        raise InputError(f"Spark cannot keep buckets under a path with glob characters: {path}")
     spark = tables.spark
     given = {name: tables.verified(name) for name in names if tables.optional(name) is not None}
     if not given:
@@ -155,7 +157,7 @@ def _write_by_person(rows: DataFrame, location: str, n_buckets: int) -> None:
 def _open_by_person(
     spark: SparkSession, location: str, schema: StructType, n_buckets: int
 ) -> DataFrame:
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = location.replace("'", "\\'")
     with _passing_table(spark) as table:
         spark.sql(
             f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet CLUSTERED BY (contact_id)"

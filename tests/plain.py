@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,3 +131,8 @@ def executed_steps(result):
 def most_rows(result):
     """The largest number of rows that any step of a DataFrame's plan gives."""
     return max(metrics.get("numOutputRows", 0) for _, metrics in executed_steps(result))
+
+
+def write_table(result, file):
+    """Write a DataFrame as one Parquet file."""
+    pq.write_table(result.toArrow(), file)

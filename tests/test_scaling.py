@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from leadloom import Tables
 from leadloom.catalog import QUERIES
 from leadloom.operators import matchback, titles
-from leadloom.operators.accounts import AccountSearches, searchable
 from leadloom.operators.addresses import AddressBook, address_match_pairs
 from leadloom.operators.search import eligible_contacts
 from leadloom.operators.selection import best_per_company
@@ -40,6 +39,8 @@ def written_plans(monkeypatch):
     [
         "monthly_pull_legacy_rules",
         "account_list_leads",
+        "account_criteria_matches",
+        "link_customers_to_companies",
         "companies_in_industries",
         "uncovered_markets",
         "fuzzy_company_lookup",
@@ -141,10 +142,13 @@ def test_only_people_who_pass_the_cheap_tests_reach_the_matchback(
     assert screened == [[11, 12, 13, 21, 22, 31, 32], ["100 Main Street", "7 Dock Ln"]]
 
 
-def test_broad_searches_meet_a_huge_company_as_one_cohort(town, table):
-    staff = town.contacts.where("contact_id = 11")
-    staff = staff.withColumn("contact_id", F.expr("explode(sequence(1L, 5000L))"))
-    wishes = (dict(list_row_id=n, zip="02134", radius_miles=10 * n) for n in range(100))
-    searches = AccountSearches(table("account_list", *wishes), staff, town.zip_centroids)
-    pairs = searches.match(searchable(eligible_contacts(staff, town.companies), town.zip_centroids))
-    assert plain.rows(pairs, "search_id", "n_people") == [(n, 5_000) for n in range(100)]
+def test_the_monthly_run_takes_its_counts_during_the_writes(spark, town_dir, monkeypatch):
+    def refuse(rows):
+        assert "quota" not in plan_of(rows) and "pick" not in rows.columns
+        return take(rows, 1)
+
+    frame = type(spark.range(0))
+    take = frame.take
+    monkeypatch.setattr(frame, "isEmpty", lambda rows: not refuse(rows))
+    monkeypatch.setattr(frame, "first", lambda rows: next(iter(refuse(rows)), None))
+    assert QUERIES["monthly_lead_pull"](spark, town_dir).count() == 4

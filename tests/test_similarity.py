@@ -60,3 +60,13 @@ def test_the_end_of_a_long_text_counts():
 
 def test_halves_round_to_even():
     assert scores([("abcdefgh", "abcdexyz"), ("abcdefgh", "abcdefgx")]) == [62, 88]
+
+
+def test_long_and_short_texts_share_a_batch_without_sharing_carries():
+    dice = random.Random(1)
+
+    def text():
+        return "".join(dice.choices("ab", [9, 1], k=dice.choice([0, 1, 40, 64, 65, 128, 200])))
+
+    pairs = [(text(), text()) for _ in range(150)]
+    assert scores(pairs) == [plain.score(*pair) for pair in pairs]
