@@ -2,7 +2,8 @@
 
 Each vector is stored once with its apex over a few pivots (see :mod:`leadloom.llm.simplex`). A
 round of Lloyd's method reads that table, rules out the centroids whose lower bound exceeds another
-one's upper bound, and compares the rest exactly. Only sums per task and centroid are shuffled.
+one's upper bound or exact distance, and compares the rest exactly. Only sums per task and centroid
+are shuffled.
 """
 
 import math
@@ -22,6 +23,9 @@ from leadloom.sources.scratch import materialize
 
 CLUSTER_SCHEMA = "cluster int, centroid array<bigint>, n_vectors bigint, cluster_inertia bigint"
 
+# Twice the squared distance of two vectors of this length still fits a bigint.
+_MAX_LENGTH = 1_070_000_000
+
 # How many pairs of vector and centroid a task bounds at a time.
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -40,22 +44,27 @@ class Centroids:
         self.points = points
         self._apexes = simplex.apexes(points)
 
-    def contenders(self, apexes: np.ndarray) -> np.ndarray:
-        """For each apex and centroid, whether the bounds let that centroid be the nearest."""
+    def shortlist(self, points: np.ndarray, apexes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each point's favourite by the bounds, its exact distance, and a mask of its rivals."""
         lower, upper = distance_bounds(apexes, self._apexes)
-        return lower <= upper.min(axis=1, keepdims=True)
+        favourites = (lower + upper).argmin(axis=1)
+        distances = squared_distances(points, self.points[favourites])
+        rivals = lower <= np.minimum(upper.min(axis=1), distances)[:, None]
+        rivals[np.arange(len(points)), favourites] = False
+        return favourites, distances, rivals
 
     def nearest(self, points: np.ndarray, apexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centroid, the first of equals, and its exact squared distance."""
-        clusters = np.zeros(len(points), np.int32)
-        distances = np.full(len(points), np.iinfo(np.int64).max)
+        clusters, distances = np.empty(len(points), np.int32), np.empty(len(points), np.int64)
         step = max(_PAIRS_AT_ONCE // len(self.points), 1)
         for start in range(0, len(points), step):
-            for cluster, possible in enumerate(self.contenders(apexes[start : start + step]).T):
-                rows = start + np.flatnonzero(possible)
-                exact = squared_distances(points[rows], self.points[cluster])
-                closer = exact < distances[rows]
-                clusters[rows[closer]], distances[rows[closer]] = cluster, exact[closer]
+            some = slice(start, start + step)
+            clusters[some], distances[some], rivals = self.shortlist(points[some], apexes[some])
+            for rival in np.flatnonzero(rivals.any(axis=0)):
+                rows = start + np.flatnonzero(rivals[:, rival])
+                exact = squared_distances(points[rows], self.points[rival])
+                wins = exact < distances[rows] + (rival < clusters[rows])
+                clusters[rows[wins]], distances[rows[wins]] = rival, exact[wins]
         return clusters, distances
 
 
@@ -66,7 +75,7 @@ def cluster_vectors(
     rounds: int = 10,
     scale: int = 1024,
     seed: int = 0,
-    n_pivots: int = 24,
+    n_pivots: int = 48,
 ) -> Clustering:
     """Cluster the rows of ``vectors (vec_id, embedding)`` by squared Euclidean distance.
 
@@ -84,7 +93,7 @@ def cluster_vectors(
     if min(dimensions, n_clusters, scale, n_pivots) < 1 or rounds < 0:
         raise InputError("dimensions, n_clusters, scale and n_pivots must be positive")
     spark, name = vectors.sparkSession, spare_name(vectors)
-    usable = vectors.where(_is_usable(dimensions)).withColumn(name, _integers(dimensions, scale))
+    usable = vectors.where(_is_usable(dimensions)).withColumn(name, _integers(scale))
     drawn = _first_by_hash(usable.select("vec_id", name), seed, max(n_clusters, n_pivots))
     if not len(drawn):
         unassigned = F.lit(None).cast("struct<cluster: int, distance: bigint>")
@@ -111,15 +120,11 @@ def _is_usable(dimensions: int) -> Column:
     return (F.size("embedding") == dimensions) & finite
 
 
-def _integers(dimensions: int, scale: int) -> Column:
-    largest = math.isqrt(2**60 // dimensions)
-    complaint = F.raise_error(F.lit(f"scaled components must lie within {largest} of zero"))
-
-    def rounded_down(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) <= largest, F.floor(scaled)).otherwise(complaint)
-
-    return F.transform("embedding", rounded_down)
+def _integers(scale: int) -> Column:
+    squares = F.expr("aggregate(embedding, 0D, (total, x) -> total + double(x) * x)") * scale**2
+    rounded_down = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    complaint = F.raise_error(F.lit(f"a scaled vector must lie within {_MAX_LENGTH} of zero"))
+    return F.when(squares <= _MAX_LENGTH**2, rounded_down).otherwise(complaint)
 
 
 def _first_by_hash(points: DataFrame, seed: int, n_points: int) -> np.ndarray:

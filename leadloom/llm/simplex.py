@@ -45,6 +45,6 @@ def distance_bounds(apexes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
 
 
 def squared_distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The exact squared distance of each integer point from one other."""
+    """The exact squared distance of each integer point from one other, or from one each."""
     differences = points - other
     return np.einsum("ij,ij->i", differences, differences)

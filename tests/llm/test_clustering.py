@@ -48,7 +48,7 @@ def lloyd(rows, dimensions, n_clusters, seed=0):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(0, 10**6), st.integers(1, 12), st.integers(1, 12), st.sampled_from([1, 9, 2**22]))
+@given(st.integers(0, 999), st.integers(1, 12), st.integers(1, 12), st.sampled_from([1, 9, 2**22]))
 def test_the_bounds_hold_even_for_flat_tiny_and_huge_point_sets(seed, rank, n_pivots, reach):
     dice = np.random.default_rng(seed)
     points = dice.integers(-reach, reach + 1, (40, rank)) @ dice.integers(-1, 2, (rank, 12))
@@ -64,7 +64,8 @@ def test_the_bounds_leave_one_centroid_where_clusters_are_distinct():
     centres = dice.integers(-1000, 1000, (8, 64))
     points = centres[np.arange(2_000) % 8] + dice.integers(-150, 150, (2_000, 64))
     simplex = Simplex(points[:16])
-    assert Centroids(centres, simplex).contenders(simplex.apexes(points)).sum() == len(points)
+    favourites, _, rivals = Centroids(centres, simplex).shortlist(points, simplex.apexes(points))
+    assert (favourites == np.arange(2_000) % 8).all() and not rivals.any()
 
 
 def test_odd_rows_match_plain_rounds(spark):
@@ -87,7 +88,7 @@ def test_odd_rows_match_plain_rounds(spark):
 def test_equal_vectors_all_take_the_first_centroid_and_the_others_stay(spark):
     vectors = plain.frame(spark, [(n, [0.5, -1e-9]) for n in range(3)], VECTOR)
     _, clusters = cluster_vectors(vectors, dimensions=2, n_clusters=5)
-    assert plain.rows(clusters) == [(0, [512, -1], 3, 0), (1, [512, -1], 0, 0), (2, [512, -1], 0, 0)]
+    assert plain.rows(clusters) == [(n, [512, -1], size, 0) for n, size in enumerate((3, 0, 0))]
 
 
 def test_no_vectors_no_clusters_and_components_that_would_overflow(spark):
