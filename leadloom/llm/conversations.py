@@ -98,7 +98,8 @@ def report_repairs(pieces: DataFrame, expected: DataFrame | None = None) -> Data
     schema = pieces.select("conv_id", *COUNTS, "audit").schema.add("repaired_sha256", "string")
     schema = schema.toNullable()
     fold = partial(_fold_pieces, to_arrow_schema(schema))
-    in_order = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    in_order = parts.where("NOT whole").repartition("conv_id")
+    in_order = in_order.sortWithinPartitions("conv_id", "piece")
     report = parts.where("whole").mapInArrow(fold, schema).union(in_order.mapInArrow(fold, schema))
     if expected is None:
         return report
@@ -239,7 +240,9 @@ def _choose_offers(offered: Column) -> Column:
     return _row_by_row(choose, "array<struct<piece: bigint, entry: int, exit: int>>", offered)
 
 
-def _row_by_row(function: Callable, result: str, *columns: Column | str, remember: int = 0) -> Column:
+def _row_by_row(
+    function: Callable, result: str, *columns: Column | str, remember: int = 0
+) -> Column:
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

@@ -95,7 +95,7 @@ def lightest_repairs(leaves: Sequence[Sequence[Repair]]) -> Iterator[Repair]:
 
 
 def repairs_of(shape: str, costs: EditCosts, entry: int | None = None) -> Iterator[Repair]:
-    """The :func:`lightest_repairs` of rows that are written a symbol each, from one or any state."""
+    """The :func:`lightest_repairs` of rows that are a symbol each, from one state or from any."""
     axioms = {symbol: _axioms(symbol, costs) for symbol in set(shape)}
     leaves = [axioms[symbol] for symbol in shape]
     if entry is not None:
@@ -104,7 +104,7 @@ def repairs_of(shape: str, costs: EditCosts, entry: int | None = None) -> Iterat
 
 
 def repaired_turns(shape: str, repair: Repair) -> Iterator[tuple[int | None, str | None]]:
-    """For each turn after a repair: its row, unless it is inserted, and its role, if that is new."""
+    """For each turn after a repair: its row, unless it is inserted, and its role, if it is new."""
     state, rows = repair.entry, iter(range(len(shape)))
     for edit in repair.audit:
         row = None if edit == INSERT else next(rows)
@@ -129,7 +129,8 @@ def _axioms(symbol: str, costs: EditCosts) -> tuple[Repair, ...]:
             if (state, symbol.lower()) in _NEXT_STATE:
                 axioms.append(Repair(cost, audit + KEEP, entry, _NEXT_STATE[state, symbol.lower()]))
             if _role_due(state)[0] != symbol.lower():
-                axioms.append(Repair(cost + costs.rerole, audit + REROLE, entry, _after_turn(state)))
+                cost += costs.rerole
+                axioms.append(Repair(cost, audit + REROLE, entry, _after_turn(state)))
     return tuple(axioms)
 
 

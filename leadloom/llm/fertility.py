@@ -139,7 +139,9 @@ class FertilityMeter:
         return sum(len(encode(part)) for part in _BEFORE_LAST_BLANK.split(word))
 
 
-def _rates(texts: pa.Array, scripts: np.ndarray, n_tokens: np.ndarray, n_bytewise: np.ndarray) -> dict:
+def _rates(
+    texts: pa.Array, scripts: np.ndarray, n_tokens: np.ndarray, n_bytewise: np.ndarray
+) -> dict[str, np.ndarray]:
     chars = pc.utf8_length(texts).to_numpy()
     return {
         "script": _SCRIPT_NAMES[scripts.argmax(axis=1)],

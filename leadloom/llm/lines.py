@@ -21,8 +21,9 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     Adds ``n_lines``, ``n_removed`` and ``removed_lines``, the merged spans of line numbers. A text
     with fewer than ``width`` lines stays as it is; a null or empty one does too, and has 0 lines.
-    Rows that repeat both id and text are one document, so neither is cut for the other. Of different
-    texts with one id, that with the smaller digest in its document key counts as the earlier.
+    Rows that repeat both id and text are one document, so neither is cut for the other. Of
+    different texts with one id, that with the smaller digest in its document key counts as the
+    earlier.
     """
     if width < 1:
         raise InputError("width must be at least 1")

@@ -60,7 +60,8 @@ def fit_ordinal(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = features.scores(point[:n_columns], len(ranks))
         loss, by_score, by_threshold = log_loss(scores, point[n_columns:], ranks)
-        by_weight = np.bincount(features.columns, by_score[features.rows] * features.values, n_columns)
+        by_entry = by_score[features.rows] * features.values
+        by_weight = np.bincount(features.columns, by_entry, n_columns)
         return loss, np.concatenate([by_weight, by_threshold])
 
     start = np.concatenate([np.zeros(n_columns), np.log(below / (len(ranks) - below))])

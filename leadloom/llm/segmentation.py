@@ -29,7 +29,7 @@ def names_in(text: Column | str) -> Column:
 
 
 def with_public_words(word_counts: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
-    """Add the whole words of a public tokenizer to ``(word, count)``, by Zipf's law on their rank."""
+    """Add the whole words of a public tokenizer to ``(word, count)``, counted by Zipf's law."""
     ids = json.loads(read_vocabulary(vocabulary_file, WORD_VOCABULARY))["model"]["vocab"]
     ranks = {token.removesuffix(_WORD_END): n for token, n in ids.items() if _WORD_END in token}
     shares = {word: 1 / (rank + 1) for word, rank in ranks.items() if word.isalpha()}
@@ -49,9 +49,10 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """
     word_cost = round(_COST_UNITS * math.log(1 + max(_total(word_counts), 1)))
     # The digest stands for a name in the rows that are repeated for each of its letters.
-    names = names.select("name", F.unhex(F.md5("name")).alias("digest")).where("name != ''").distinct()
+    names = names.where("name != ''").selectExpr("name", "unhex(md5(name)) AS digest").distinct()
+    ahead = f"regexp_extract_all(name, '(?=(.{{1,{_KEY_LETTERS}}}))')"
     beginnings = (
-        names.selectExpr("digest", f"explode(regexp_extract_all(name, '(?=(.{{1,{_KEY_LETTERS}}}))')) s")
+        names.selectExpr("digest", f"explode({ahead}) AS s")
         .selectExpr("digest", "explode(transform(sequence(1, length(s)), n -> left(s, n))) AS key")
         .distinct()
     )
@@ -68,19 +69,21 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         words = [_likeliest_split(name, dict(known or []), word_cost) for name, known in pairs]
         return pa.array(words, pa.list_(pa.string()))
 
-    return names.join(lexicons, "digest", "left").select("name", split("name", "costs").alias("words"))
+    priced = names.join(lexicons, "digest", "left")
+    return priced.select("name", split("name", "costs").alias("words"))
 
 
 def _likeliest_split(name: str, costs: Mapping[str, int], word_cost: int) -> list[str]:
-    """Viterbi from the end: ``best[start]`` is the cost of the rest, and where its first word ends."""
+    """Viterbi from the end. ``best[start]`` has the rest's cost, and where its first word ends."""
     lengths = set(map(len, costs))
     best = [(0, len(name))] * (len(name) + 1)
     unknown = (word_cost, len(name))
     for start in reversed(range(len(name))):
         cost, end = min(unknown, (word_cost + best[start + 1][0], start + 1))
         unknown = (cost + _UNKNOWN_LETTER_COST, end)
-        ends = (start + n for n in lengths if start + n <= len(name) and name[start : start + n] in costs)
-        best[start] = min([unknown, *((costs[name[start:end]] + best[end][0], end) for end in ends)])
+        heads = costs.keys() & {name[start : start + length] for length in lengths}
+        known = ((costs[word] + best[start + len(word)][0], start + len(word)) for word in heads)
+        best[start] = min([unknown, *known])
     words, start = [], 0
     while start < len(name):
         words.append(name[start : best[start][1]])

@@ -87,7 +87,8 @@ def _place_groups(groups: DataFrame, n_shards: int) -> DataFrame:
 
 def _plan_sizes(n_shards: int, histogram: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each size, the ``shards`` that take its groups, and the rank at which each share ends."""
-    sizes, runs = tee((run["bytes"], run["count"]) for part in histogram for run in part.to_pylist())
+    counted = (run for part in histogram for run in part.to_pylist())
+    sizes, runs = tee((run["bytes"], run["count"]) for run in counted)
     plan = (
         {"bytes": size, "shards": list(share), "ends": list(accumulate(share.values()))}
         for (size, _), share in zip(sizes, deal_longest_first(runs, n_shards), strict=True)

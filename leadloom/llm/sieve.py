@@ -50,8 +50,13 @@ def shared_passages(docs: DataFrame, width: int, block_bytes: int = BLOCK_BYTES)
         .withColumn("block", F.pmod(F.xxhash64(KEY), F.lit(n_blocks)).cast("int"))
         .repartitionById(n_partitions, "block")
     )
-    sent = blocks.groupBy("block").applyInArrow(lambda block: _send(width, n_buckets, block), _MESSAGE)
-    replies = sent.repartitionById(n_partitions, "bucket").groupBy("bucket").applyInArrow(_reply, _MESSAGE)
+    replies = (
+        blocks.groupBy("block")
+        .applyInArrow(lambda block: _send(width, n_buckets, block), _MESSAGE)
+        .repartitionById(n_partitions, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_reply, _MESSAGE)
+    )
     return (
         blocks.groupBy("block")
         .cogroup(replies.repartitionById(n_partitions, "sender").groupBy("sender"))

@@ -34,8 +34,8 @@ def remove_repeated_passages(
 
     Words are compared exactly, whatever white space lies between them, and on the input, not on
     what is left. A removed word takes the white space after it along; the rest is unchanged. Adds
-    ``n_words`` before the cut, ``repeats`` as from :func:`find_repeats`, their union ``removed_words``,
-    and its length ``n_removed``.
+    ``n_words`` before the cut, ``repeats`` as from :func:`find_repeats`, their union
+    ``removed_words``, and its length ``n_removed``.
 
     A repeat within one document stays, and so does one between rows with equal ids, null ids
     included, since neither is smaller. A null text stays null and has no words.
@@ -77,11 +77,11 @@ def find_repeats(
     digest = F.unhex(F.sha2("passage", 256)).alias("digest")
     length = F.size(F.split("passage", " ")).cast("bigint").alias("length")
     spans = inner.groupBy("passage_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    judged = passages.select("passage_id", "first_id", digest, length).join(spans, "passage_id", "left")
+    judged = passages.select("passage_id", "first_id", digest, length)
     lost = f"if({KEY}.id > first_id, array((0L AS start, length AS end)), spans)"
     return (
         found.select(KEY, "start", digest)
-        .join(materialize(judged), "digest")
+        .join(materialize(judged.join(spans, "passage_id", "left")), "digest")
         .withColumn("span", F.expr(f"explode({lost})"))
         .selectExpr(KEY, "start + span.start AS start", "start + span.end AS end")
     )

@@ -27,15 +27,16 @@ class Subtrees:
             self._levels.append(doubled.astype(np.int32))
 
     def shared_depths(self, others: np.ndarray) -> np.ndarray:
-        """For each leaf, the depth of the lowest node that it shares with the matching other leaf."""
+        """For each leaf, the depth of the lowest node above both it and its one of ``others``."""
         depths = np.zeros(len(self._starts), np.int64)
         for level, paths in reversed(list(enumerate(self._levels))):
-            own, other = (self._ahead(starts, depths) for starts in (self._starts, self._starts[others]))
+            own = self._ahead(self._starts, depths)
+            other = self._ahead(self._starts[others], depths)
             depths += (paths[own] == paths[other]) << level
         return np.minimum(depths, self.lengths)
 
     def deepest_with_earlier(self, ids: np.ndarray) -> np.ndarray:
-        """For each leaf, the depth of the lowest node above it that has a leaf with a smaller id."""
+        """For each leaf, the depth of the lowest node above both it and one with a smaller id."""
         in_order = np.argsort(self._levels[-1][self._starts])
         ranks = pd.factorize(ids, sort=True)[0].astype(np.int32)
         depths = np.zeros(len(ids), np.int64)

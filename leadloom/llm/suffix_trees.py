@@ -37,11 +37,14 @@ _PASSAGES_PER_BLOCK = 4
 _LEAF_SCHEMA = "passage_id bigint, start bigint, end bigint, open_words bigint"
 
 
-def maximal_repeats(passages: DataFrame, min_words: int, group_words: int = GROUP_WORDS) -> DataFrame:
-    """The spans ``(passage_id, start, end)`` that a smaller ``first_id`` has, and no longer one holds.
-
-    ``passages`` is a stored table of ``(passage_id, first_id, passage)``, with at least ``min_words``
-    words each, joined by single spaces. A task's group has about ``group_words`` words.
+def maximal_repeats(
+    passages: DataFrame, min_words: int, group_words: int = GROUP_WORDS
+) -> DataFrame:
+    """The spans ``(passage_id, start, end)`` that a smaller ``first_id`` has, but no wider one.
+
+    ``passages`` is a stored table of ``(passage_id, first_id, passage)``, with at least
+    ``min_words`` words each, joined by single spaces. A task's group has about ``group_words``
+    words.
     """
     open_words = F.zeroifnull(F.sum("open_words"))
     found, n_open = materialize_observed(_by_home(passages, min_words, group_words), open_words)
@@ -66,7 +69,7 @@ def maximal_repeats(passages: DataFrame, min_words: int, group_words: int = GROU
 
 
 def _leaves(passages: DataFrame, depth: int) -> DataFrame:
-    """For each ``home`` and passage, the ``starts`` of its suffixes and the ``n_words`` they span."""
+    """Per ``home`` and passage: the ``starts`` of its suffixes, and the longest's ``n_words``."""
     suffixes = (
         passages.withColumn("words", F.split("passage", " "))
         .withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("words") - depth)))
@@ -92,13 +95,17 @@ def _leaves(passages: DataFrame, depth: int) -> DataFrame:
         suffixes.join(materialize(roots), "root")
         .repartition("passage_id")
         .groupBy("passage_id", "home")
-        .agg(F.sort_array(F.collect_list("start")).alias("starts"), F.expr("max(length - start) n_words"))
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.expr("max(length - start) AS n_words"),
+        )
     )
 
 
 def _by_home(passages: DataFrame, min_words: int, group_words: int) -> DataFrame:
     leaves, n_words = materialize_observed(_leaves(passages, min_words), F.sum("n_words"))
-    block_words = F.greatest(F.lit(group_words), _PASSAGES_PER_BLOCK * F.max("n_words").cast("bigint"))
+    longest = F.max("n_words").cast("bigint")
+    block_words = F.greatest(F.lit(group_words), _PASSAGES_PER_BLOCK * longest)
     n_blocks = F.ceil(F.sum("n_words") / block_words).alias("n_blocks")
     crowded = materialize(leaves.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("passage_id"), "n_blocks"))
@@ -138,19 +145,20 @@ def _by_prefix(suffixes: DataFrame, n_groups: int, min_words: int, group_words:
 
 
 class _Group:
-    """The grown subtrees of rows that give ``starts``, and their ``text`` from the first of them."""
+    """The grown subtrees of rows that give ``starts``, and their ``text`` from the first on."""
 
     def __init__(self, rows: pa.Table):
         words, starts = split_words(rows["text"].combine_chunks()), rows["starts"].combine_chunks()
         self.rows = pc.list_parent_indices(starts).to_numpy()
         self._passages = rows["passage_id"].to_numpy()[self.rows]
         self._starts = starts.flatten().to_numpy().astype(np.int64)
-        self._places = self._starts + (words.bounds[:-1] - pc.list_element(starts, 0).to_numpy())[self.rows]
+        shifts = words.bounds[:-1] - pc.list_element(starts, 0).to_numpy()
+        self._places = self._starts + shifts[self.rows]
         self.trees = Subtrees(words, self._places)
         self.depths = self.trees.deepest_with_earlier(rows["first_id"].to_numpy()[self.rows])
 
     def leaves(self, min_words: int, possible_depths: np.ndarray | int) -> pa.Table:
-        """The leaves whose repeat is not the tail of another, and those that may still go deeper."""
+        """The leaves whose repeat is not the tail of another, and those that are still open."""
         is_open = np.maximum(self.depths, min_words - 1) < possible_depths
         ends = self._places + self.depths
         is_maximal = ends > np.append(0, np.maximum.accumulate(ends)[:-1])

@@ -170,7 +170,8 @@ class _WorkingSet:
 def _counts(uses: pa.Array, examples: np.ndarray) -> Features:
     """The matrix with a column for each list of ``(example, count)``."""
     example, count = (field.to_numpy() for field in uses.flatten().flatten())
-    return Features(np.searchsorted(examples, example), pc.list_parent_indices(uses).to_numpy(), count)
+    columns = pc.list_parent_indices(uses).to_numpy()
+    return Features(np.searchsorted(examples, example), columns, count)
 
 
 def _damped(counts: Features) -> Features:

@@ -38,7 +38,7 @@ THIN_PAGE_WORDS = 20
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """``(url, blocked)`` for the invented hosts above, which teach a classifier the obvious cases."""
+    """``(url, blocked)`` for the invented hosts above, which teach the obvious cases."""
     urls = [f"http://{host}" for host in (*UNWANTED_HOSTS, *ORDINARY_HOSTS)]
     blocked = [True] * len(UNWANTED_HOSTS) + [False] * len(ORDINARY_HOSTS)
     return spark.createDataFrame(pa.table({"url": urls, "blocked": blocked}))
@@ -64,5 +64,5 @@ def label_hosts(pages: DataFrame, unwanted: Column, min_deviations: float = 4.0)
 
 
 def is_thin(html: Column | str) -> Column:
-    """Whether a page shows fewer than ``THIN_PAGE_WORDS`` different words, as a doorway page does."""
+    """Whether a page shows under ``THIN_PAGE_WORDS`` different words, as a doorway page does."""
     return F.size(F.array_distinct(names_in(visible_text(html)))) < THIN_PAGE_WORDS

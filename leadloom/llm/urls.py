@@ -49,7 +49,7 @@ def filter_urls(
     # Labelled and other addresses are split in one go, and only the labelled ones are learnt from.
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("blocked"))
     addresses = unlabelled.union(labels.select("url", "blocked").dropna())
-    addresses = addresses.groupBy(address_of("url").alias(KEY)).agg(F.max("blocked").alias("blocked"))
+    addresses = addresses.groupBy(address_of("url").alias(KEY)).agg(F.expr("max(blocked) blocked"))
     addresses = _with_words(addresses, word_counts)
     examples = addresses.where("blocked IS NOT NULL")
 
@@ -129,7 +129,7 @@ def _with_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Add ``words``, those of the host and then those of the path."""
     addresses = materialize(addresses)
     names = F.posexplode(F.concat(names_in(f"{KEY}.host"), names_in(f"{KEY}.path")))
-    parts = addresses.select(KEY, _digest().alias("digest")).select("digest", names.alias("at", "name"))
+    parts = addresses.withColumn("digest", _digest()).select("digest", names.alias("at", "name"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("at", "words"))).words)
     split = (
         parts.join(materialize(segment_names(parts, word_counts)), "name")

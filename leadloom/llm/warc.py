@@ -39,7 +39,7 @@ _RENAMING_THREADS = 16
 
 
 class Salvage(NamedTuple):
-    """What :func:`read_warc` found. Both tables give the archive's ``path``, ``start`` and ``end``."""
+    """What :func:`read_warc` found. Each row has its archive's ``path``, ``start`` and ``end``."""
 
     records: DataFrame
     gaps: DataFrame

@@ -39,10 +39,12 @@ class Record(NamedTuple):
 
 
 def format_record(page: Mapping, original: Mapping | None, payload: bytes, date: str) -> bytes:
-    """The response for a page, or a revisit of its ``original``. Each has ``page_id`` and ``url``."""
+    """The response for a page, or a revisit of its ``original``. Both give ``page_id, url``."""
     digest = _labelled_digest(payload)
     http_header = (
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
+        "HTTP/1.1 200 OK\r\n"
+        "Content-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {len(payload)}"
     )
     block = http_header.encode() + _BLANK_LINE + (b"" if original else payload)
     fields = {
@@ -76,7 +78,8 @@ def parse_record(data: bytes, start: int) -> tuple[Record, int]:
     if not header:
         raise Damage("no valid header")
     lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-    fields = {name.lower(): value.strip(" \t") for name, value in (ln.split(":", 1) for ln in lines)}
+    named = (line.split(":", 1) for line in lines)
+    fields = {name.lower(): value.strip(" \t") for name, value in named}
     length = _integer(fields.get("content-length"))
     if not _MANDATORY <= fields.keys() or length is None or length < 0:
         raise Damage("mandatory field missing")

@@ -22,7 +22,7 @@ _INFLATE_BYTES = 1 << 13
 
 
 class Stretch(NamedTuple):
-    """The bytes from ``start`` up to ``end``: a sound ``record``, or a gap and its first ``problem``.
+    """The bytes from ``start`` up to ``end``: a sound ``record``, or a gap and its ``problem``.
 
     All that lies inside one gzip member has that member's bounds.
     """

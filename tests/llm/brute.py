@@ -94,7 +94,7 @@ def contamination(docs, items, width=13):
 
 
 def occurrences(window, found, slop):
-    """The shortest span from each start that holds a window's terms in order, if it is short enough."""
+    """From each start, the shortest span with a window's terms in order, if it is short enough."""
     for start, first in enumerate(found):
         rest = iter(enumerate(found[start : start + len(window) + slop], start + 1))
         ends = [next((end for end, term in rest if term == wanted), None) for wanted in window]
@@ -205,7 +205,8 @@ def repairs(rows, costs=(3, 4, 3, 3)):
     for step in (insertions, insertions):
         best = extended(step)
 
-    cost, audit, lines = min(v for spelled, v in best.items() if re.fullmatch("(s?(ua)+)?", spelled))
+    legal = (repair for spelled, repair in best.items() if re.fullmatch("(s?(ua)+)?", spelled))
+    cost, audit, lines = min(legal)
     turns = {turn for turn, _, _ in filled} - {None}
     pairs = [(a[1][:1], b[1][:1]) for a, b in pairwise(filled)]
     return (

@@ -60,7 +60,7 @@ def test_every_prefix_has_the_weights_whatever_the_partitions(spark):
 
 def test_the_whole_schedule_is_that_of_plain_fair_queueing(spark, sample):
     docs = corpus.frame(spark, sample)
-    lots = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), document_key("source")) for epoch in (0, 1)))
+    lots = F.array(*(F.xxhash64(F.lit(0), F.lit(n), document_key("source")) for n in (0, 1)))
     rows = queries.production_mix(docs.withColumn("lots", lots)).drop("text").collect()
 
     served, timed = Counter(), []

@@ -79,7 +79,7 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aBé  \n", max_size=40), min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 9))
+@given(st.lists(st.text("aBé  \n", max_size=40), min_size=1), st.integers(1, 5), st.integers(1, 9))
 def test_a_text_that_votes_in_pieces_has_the_same_fingerprint(texts, width, piece_bytes):
     found = fingerprinter(width, piece_bytes)(pa.array(texts, pa.large_string()))["fingerprint"]
     assert list(found) == [signed(brute.fingerprint(text, width)) for text in texts]

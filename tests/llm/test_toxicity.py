@@ -75,14 +75,15 @@ def test_no_small_step_improves_the_plain_likelihood_and_scores_are_its_expectat
     fitted = np.array([*model.weights.values(), *model.thresholds])
     steps = 0.05 * np.eye(len(fitted))
     assert loss(fitted) < min(loss(fitted + step) for step in (*steps, *-steps))
-    expected = [plain_chances(text, model.weights, model.thresholds) @ model.grades for text in texts]
+    expected = [plain_chances(t, model.weights, model.thresholds) @ model.grades for t in texts]
     scores = plain.rows(score_toxicity(docs, model), "doc_id", "severity")
     assert [severity for _, severity in scores] == pytest.approx(expected)
 
 
 def test_any_number_of_terms_can_get_a_weight(spark):
     term = "if(id < 12000, 'w' || id div 2, 'plain')"
-    examples = spark.range(90_000).selectExpr("id example", "int(id < 12000) grade", f"array({term}) terms")
+    columns = ("id AS example", "int(id < 12000) AS grade", f"array({term}) AS terms")
+    examples = spark.range(90_000).selectExpr(*columns)
     assert len(fit_severity_model(examples).weights) == 6_000
 
 
@@ -123,6 +124,7 @@ def test_the_query_scores_every_document_and_finds_the_flagged_ones(spark, sampl
     rows = queries.toxicity_severity(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(doc.doc_id for doc in sample)
     assert 0.05 < np.mean([row.toxic for row in rows]) < 0.2
-    flags = dict(queries.read_table(spark, sample_dir, "labels").select("doc_id", "toxic").collect())
+    labels = queries.read_table(spark, sample_dir, "labels")
+    flags = dict(labels.select("doc_id", "toxic").collect())
     assert np.mean([row.toxic for row in rows if flags.get(row.doc_id) == 1]) >= 0.9
     assert np.mean([row.toxic for row in rows if flags.get(row.doc_id) == 0]) <= 0.01

@@ -69,7 +69,7 @@ def test_segmentation_finds_the_likeliest_of_all_splits(spark):
 
 def test_long_words_long_runs_and_tied_splits(spark):
     word = "pseudopseudohypoparathyroidism"
-    counts = [(word, 1_000), (word[:20] + "x", 5), *((w, 50) for w in ("stone", "ab", "bc", "a", "c"))]
+    counts = [(word, 1_000), (word[:20] + "x", 5), *((w, 50) for w in "stone ab bc a c".split())]
     expected = {f"a{word}c": ["a", word, "c"], "stone" * 20: ["stone"] * 20, "abc": ["a", "bc"]}
     expected["z" * 90 + "stone"] = ["z" * 90, "stone"]
     names = plain.frame(spark, [(name,) for name in expected], "name string")
@@ -79,7 +79,7 @@ def test_long_words_long_runs_and_tied_splits(spark):
 def test_of_equally_long_rules_the_first_wins(spark):
     pages = plain.frame(spark, [("http://a.test/ab", None)], PAGE)
     rules = {"test/ab": "block", "a.test/": "allow"}
-    judged = filter_urls(pages, rules, plain.frame(spark, [], COUNTS), plain.frame(spark, [], LABEL))
+    judged = filter_urls(pages, rules, *(plain.frame(spark, [], kind) for kind in (COUNTS, LABEL)))
     assert plain.rows(judged, "rule", "verdict") == [("test/ab", "block")]
 
 
@@ -129,7 +129,7 @@ def public_words(spark):
 
 
 def test_the_starter_labels_weigh_all_words_of_a_host(spark, public_words):
-    allowed = ["www.threads.com", "adult-education.edu", "essexroads.org", "freecourses.org", "qzx.io"]
+    allowed = "www.threads.com adult-education.edu essexroads.org freecourses.org qzx.io".split()
     blocked = ["jackpotbonus.biz", "bestpokerbets.com", "buycheappills.net", "hotxxxcams.tv"]
     pages = plain.frame(spark, [(f"http://{host}/", None) for host in allowed + blocked], PAGE)
     judged = filter_urls(pages, {}, public_words, starter_labels(spark))
@@ -178,7 +178,8 @@ def test_the_query_matches_plain_viterbi_and_naive_bayes(spark, sample_dir):
         heads = (name[:n] for n in range(1, len(name) + 1))
         priced = ((-math.log(counts.get(head, 10.0 ** -len(head)) / total), head) for head in heads)
         paths = ((cost, head, *viterbi(name[len(head) :])) for cost, head in priced)
-        return min(((round(a + b, 9), [head, *rest]) for a, head, b, rest in paths), default=(0, []))
+        totals = [(round(a + b, 9), [head, *rest]) for a, head, b, rest in paths]
+        return min(totals, default=(0, []))
 
     def words(text):
         return [word for name in re.findall("[a-z]+", text.lower()) for word in viterbi(name)[1]]

@@ -92,7 +92,7 @@ def test_any_splice_costs_only_the_records_that_it_touches(zipped, where, n_cut,
     found = list(salvage(damaged))
 
     bounds = pairwise(accumulate(map(len, parts), initial=0))
-    untouched = {n for n, (start, end) in enumerate(bounds) if end <= first or start >= first + n_cut}
+    untouched = {n for n, (a, b) in enumerate(bounds) if b <= first or a >= first + n_cut}
     payloads = {part.record.payload.decode() for part in found if part.record}
     assert {corpus.prose(n, 40) for n in untouched} <= payloads
     assert payloads <= {corpus.prose(n, 40) for n in range(6)}
@@ -106,7 +106,7 @@ def test_any_splice_costs_only_the_records_that_it_touches(zipped, where, n_cut,
         (b"\0" * 50, "no member or version line"),
         (record(2).replace(b"WARC-Date: ", b"WARC-Date\0"), "no valid header"),
         (record(2).replace(b"WARC-Date", b"WARC-Data"), "mandatory field missing"),
-        (record(2).replace(b"response\r\nContent-Length: ", b"\r\nContent-Length: 9"), "record cut short"),
+        (record(2).replace(b"Content-Length: ", b"Content-Length: 9", 1), "record cut short"),
         (record(2)[:-30], "wrong content length"),
         (record(2, "abc" + DECOY).replace(b"abc", b"abd", 1), "wrong block digest"),
         (record(2).replace(b"Block-Digest: sha1:", b"Block-Digest: sha1:?"), "unreadable digest"),
@@ -159,5 +159,6 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_the_query_lists_every_page(spark, sample_dir):
-    pages = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
+    table = pq.read_table(f"{sample_dir}/pages.parquet")
+    pages = [tuple(row.values()) for row in table.to_pylist()]
     assert plain.rows(queries.archived_pages(spark, sample_dir)) == sorted(listing(pages))
