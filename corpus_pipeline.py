@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage also works by itself, on any documents. It reads texts of any length whole, finds no words
-in a null text, puts a null id after all others, and gives no rows for no rows. Extra columns
+Each stage also works by itself, on any documents. It reads texts of any length whole, finds no
+words in a null text, puts a null id after all others, and gives no rows for no rows. Extra columns
 pass through unchanged, whatever their names, except that the last stage replaces the three that it
 adds. Ties go as the stage's operator states.
 """
@@ -50,8 +50,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document a row for every time that the mix draws it: none, one or two.
 
-    The rows come in the order of the mix, so every stretch of them has the target proportions. Texts
-    without words go, repeated rows are drawn together, and the null source is a source too.
+    The rows come in the order of the mix, so every stretch of them has the target proportions.
+    Texts without words go, repeated rows are drawn together, and the null source is a source too.
     """
     return keeping_columns(docs, lambda rows: drawn_documents(production_mix(rows)).sort("offset"))
 
@@ -59,7 +59,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's size, shard and slot. Equal texts share a shard, and so do all null texts.
 
-    If the rows are read from Parquet, each shard's slots keep their order, which is that of the mix.
+    If the rows are read from Parquet, each shard's slots keep their order, which is that of the
+    mix.
     """
     return assign_shards(docs, N_SHARDS, order=stored_order(docs))
 
@@ -76,8 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, storing what each passes on as Parquet.
 
-    Only the last stage's table outlives the run. Nulls, ties and repeated rows have the results that
-    the operators state, and no documents give no rows.
+    Only the last stage's table outlives the run. Nulls, ties and repeated rows have the results
+    that the operators state, and no documents give no rows.
     """
     stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     return materialize_in_turn(read_table(spark, sf_dir, "documents"), stages)

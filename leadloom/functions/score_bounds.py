@@ -4,7 +4,7 @@ Neither ever rules out a pair that reaches the threshold. Both rest on a text's
 distinct words, joined by spaces. The score compares rearrangements of two spellings, and letters,
 lengths and pairs of neighbouring letters don't depend on the order of the words.
 
-Texts and sketches are given as column names, or as any SQL expressions.
+Texts, sketches and lengths are given as column names, or as any SQL expressions.
 """
 
 from string import ascii_lowercase, digits
@@ -61,7 +61,7 @@ def bigrams_tell(threshold: int) -> bool:
     return 3 * _least_similarity(threshold) >= 2
 
 
-def bigrams_needed(left_length: Column, right_length: Column, threshold: int) -> Column:
+def bigrams_needed(left_length: str, right_length: str, threshold: int) -> Column:
     """How many bigrams two padded spellings share at least, if they score ``threshold``.
 
     The lengths are those without the padding. A common subsequence of ``n`` letters has ``n + 1``
@@ -69,8 +69,8 @@ def bigrams_needed(left_length: Column, right_length: Column, threshold: int) ->
     letters and spaces have all their ``n + 1``.
     """
     similarity = _least_similarity(threshold)
-    through_letters = (1.5 * similarity - 1) * (left_length + right_length)
-    through_words = similarity / (2 - similarity) * F.least(left_length, right_length)
+    through_letters = (1.5 * similarity - 1) * F.expr(f"{left_length} + {right_length}")
+    through_words = similarity / (2 - similarity) * F.expr(f"least({left_length}, {right_length})")
     return 1 + F.least(through_letters, through_words)
 
 
@@ -83,7 +83,8 @@ def _sketch(distinct_words: Column) -> Column:
     def count(seen: Column, letter: Column) -> Column:
         bit = F.call_function("shiftleft", F.expr("1L"), F.instr(F.lit(_ALPHABET), letter))
         earned = [bit, *(bit.bitwiseAND(seen[name]) for name in _TALLIES[:-1])]
-        return F.struct(*(seen[n].bitwiseOR(b).alias(n) for n, b in zip(_TALLIES, earned, strict=True)))
+        tallies = zip(_TALLIES, earned, strict=True)
+        return F.struct(*(seen[name].bitwiseOR(bits).alias(name) for name, bits in tallies))
 
     spelling = F.array_join(distinct_words, " ")
     nothing = F.expr(f"struct({', '.join(f'0L AS {name}' for name in _TALLIES)})")

@@ -86,7 +86,8 @@ class AccountSearches:
             f"({name} AS zip, {lat} AS lat, {lon} AS lon)" for name, (lat, lon) in POINTS.items()
         )
         by_place = _has(_BY_ZIP + sum(_GRIDS))
-        spot = F.when(F.expr(f"NOT {by_place}"), 0).when(F.expr(_has(_BY_ZIP)), F.xxhash64("site.zip"))
+        spot = F.when(F.expr(f"NOT {by_place}"), 0)
+        spot = spot.when(F.expr(_has(_BY_ZIP)), F.xxhash64("site.zip"))
         for flag, grid in _GRIDS.items():
             spot = spot.when(F.expr(_has(flag)), grid.cell(("site.lat", "site.lon")))
         kinds = ", ".join(map(str, sorted(self._kinds)))

@@ -110,7 +110,8 @@ class AddressBook:
     def first_tile_matches(self, sought: DataFrame, threshold: int) -> DataFrame:
         """Match spellings with the first tile of their block, which is all of an ordinary block."""
         if self._is_sketched:
-            return _scored(_hopeful_pairs(_sketched(sought), self._first_tiles, BLOCK, threshold), threshold)
+            pairs = _hopeful_pairs(_sketched(sought), self._first_tiles, BLOCK, threshold)
+            return _scored(pairs, threshold)
         return _scored(sought.join(self._first_tiles, BLOCK), threshold)
 
     def later_tile_matches(
@@ -156,9 +157,12 @@ def _sketched(places: DataFrame) -> DataFrame:
     return places.withColumn("sketch", letter_sketch("address"))
 
 
-def _hopeful_pairs(sketched: DataFrame, known: DataFrame, on: list[str], threshold: int) -> DataFrame:
+def _hopeful_pairs(
+    sketched: DataFrame, known: DataFrame, on: list[str], threshold: int
+) -> DataFrame:
     pairs = sketched.join(known.withColumn("known_sketch", letter_sketch("known_address")), on)
-    return pairs.where(score_ceiling("sketch", "known_sketch") >= threshold).drop("sketch", "known_sketch")
+    sketches = ("sketch", "known_sketch")
+    return pairs.where(score_ceiling(*sketches) >= threshold).drop(*sketches)
 
 
 def _scored(pairs: DataFrame, threshold: int) -> DataFrame:

@@ -30,7 +30,8 @@ _TALLY_SCHEMA = (
     "search_id bigint, n_contacts bigint, n_inner_companies bigint, "
     "edge_companies array<bigint>, first_contact_id bigint"
 )
-_PERSON = ("contact_id", "company_id", "codes", "parts", *DETAILS, *POINTS, *sum(POINTS.values(), ()))
+_PLACES = (*POINTS, *POINTS["zip"], *POINTS["hq_zip"])
+_PERSON = ("contact_id", "company_id", "codes", "parts", *DETAILS, *_PLACES)
 _AREA = ("wanted_zip", "radius_miles", *CENTRE)
 _WISHES = ("wanted_codes", "wanted_titles", *(f"wanted_{name}" for name in DETAILS))
 
@@ -83,7 +84,7 @@ def segment_tallies(
 
 
 class Segment:
-    """The bitmaps of some people, among whom colleagues are neighbours. Person ``n`` is bit ``n``."""
+    """The bitmaps of some people, with colleagues side by side. Person ``n`` is bit ``n``."""
 
     def __init__(self, people: pa.StructArray):
         self._everyone = (1 << len(people)) - 1

@@ -39,9 +39,10 @@ def first_winners(
 ) -> DataFrame:
     """For each search that has one, the company winner with the lowest id, and their title score.
 
-    A company's winner is the best, by ``rules.company_order``, of its people who fit the search
-    and whose title scores enough. ``people`` are searchable people with their title parts, and are
-    read once or twice for each range. ``ranges``, from :func:`rising_ranges`, only decide how much work is saved.
+    A company's winner is the best, by ``rules.company_order``, of its people who fit the search and
+    whose title scores enough. ``people`` are searchable people with their title parts, and are read
+    once or twice for each range. ``ranges``, from :func:`rising_ranges`, only decide how much work
+    is saved.
     """
     pending, settled = searches.keys, []
     for in_range in ranges or rising_ranges(people):
@@ -49,7 +50,8 @@ def first_winners(
         contenders, n_doubtful = materialize_observed(contenders, F.count_if(~F.col("is_sure")))
         winners = contenders.where("is_sure").select(*_WINNER)
         if n_doubtful:
-            doubted = _company_winners(searches, contenders.where("NOT is_sure"), people, rules)
+            companies = _doubted_companies(searches, contenders, people.where(in_range), rules)
+            doubted = _company_winners(searches, materialize(companies), people, rules)
             winners = winners.union(doubted.where(in_range).select(*_WINNER))
             firsts = top_per_group(winners, ["search_id"], ["contact_id"], 1, "rank")
             winners = materialize(firsts.select(*_WINNER))
@@ -102,32 +104,48 @@ def _between(bounds: list[int]) -> Iterator[Column]:
 def _contenders(
     searches: AccountSearches, pending: DataFrame, people: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Each search's first person who ``is_sure`` to win their company, and those who come before.
+    """Each search's first person who ``is_sure`` to win their company, and the titles before them.
 
     Nobody outscores an exact title, and ties go to the lower id.
     """
     is_sure = F.col("is_exact") & F.lit(rules.company_order == "score")
-    doubted_company = F.when(~is_sure, F.col("company_id"))
-    first = F.min(F.struct("contact_id", "company_id", F.size("wanted_titles").alias("n_titles")))
-    first_sure = F.min(F.expr("if(is_sure, contact_id, NULL)")).over(Window.partitionBy("search_id"))
+    doubted_title = F.when(~is_sure, F.struct("job_title"))
+    first_sure = F.expr("min(if(is_sure, contact_id, NULL))").over(Window.partitionBy("search_id"))
     return (
-        searches.meet(pending, people, doubted_company, ["contact_id"])
-        .groupBy("search_id", is_sure.alias("is_sure"), doubted_company)
-        .agg(first.alias("first"))
+        searches.meet(pending, people, doubted_title, ["contact_id"])
+        .groupBy("search_id", is_sure.alias("is_sure"), doubted_title)
+        .agg(F.expr("min((contact_id, company_id, job_title, wanted_titles)) AS first"))
         .select("search_id", "is_sure", "first.*")
         .withColumn("first_sure", first_sure)
         .where("is_sure OR first_sure IS NULL OR contact_id < first_sure")
-        .withColumn("title_score", F.expr("if(n_titles > 0, 100, NULL)"))
-        .select(*_WINNER, "is_sure")
+        .withColumn("title_score", F.expr("if(size(wanted_titles) > 0, 100, NULL)"))
     )
 
 
-def _company_winners(
+def _doubted_companies(
     searches: AccountSearches, contenders: DataFrame, people: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The winners of the contenders' companies, among colleagues with ids of any range."""
-    keys = searches.keys.join(contenders.select(*_COMPANY), "search_id")
-    staff = people.join(contenders, "company_id", "left_semi")
+    """The companies of all who come before a search's sure contender and whose title scores enough.
+
+    Titles are scored first, so a search that wants an unattainable one meets no company at all.
+    """
+    # As a struct, the null title joins like any other.
+    title = F.struct("job_title").alias("title")
+    doubted, kept = contenders.where("NOT is_sure"), ("search_id", "first_sure", "title")
+    titled = with_title_score(doubted.select("*", title), rules.title_threshold, *kept)
+    keys = searches.keys.join(materialize(titled.select(*kept)), "search_id")
+    pairs = searches.meet(
+        keys, people.select("*", title), F.col("company_id"), ["contact_id"], within=["title"]
+    )
+    return distinct_keys(pairs.where("first_sure IS NULL OR contact_id < first_sure"), _COMPANY)
+
+
+def _company_winners(
+    searches: AccountSearches, companies: DataFrame, people: DataFrame, rules: Rules
+) -> DataFrame:
+    """The winners of some companies of each search, among colleagues with ids of any range."""
+    keys = searches.keys.join(companies, "search_id")
+    staff = people.join(companies, "company_id", "left_semi")
     foremost = F.asc("contact_id") if rules.company_order == "score" else F.desc("contact_id")
     rivals = searches.meet(keys, staff, F.col("job_title"), [foremost], within=["company_id"])
     titled = with_title_score(rivals, rules.title_threshold, *_COMPANY, "contact_id")

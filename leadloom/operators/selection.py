@@ -31,7 +31,8 @@ def take_quota(
 ) -> DataFrame:
     """Keep each request's first ``quota`` winners in the vendor's order, numbered by ``pick``.
 
-    The picks gain the columns of ``requests``. A caller who knows the ``largest`` quota saves a job.
+    The picks gain the columns of ``requests``. A caller who knows the ``largest`` quota saves a
+    job.
     """
     # Unlike a column, a constant limit lets Spark drop nearly all winners before the shuffle.
     if largest is None:

@@ -72,7 +72,7 @@ def title_candidates(contacts: DataFrame, targets: DataFrame, threshold: int) ->
         .join(index, "bigram")
         .groupBy("lot", "job_title", "length", "wanted_title", "wanted_length")
         .agg(F.sum("count").alias("shared"))
-        .where(F.col("shared") >= bigrams_needed(F.col("length"), F.col("wanted_length"), threshold))
+        .where(F.col("shared") >= bigrams_needed("length", "wanted_length", threshold))
         .select("job_title", "wanted_title")
     )
 

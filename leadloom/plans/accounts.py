@@ -139,7 +139,7 @@ def _stages_reached(
     unanswered = searches.keys.join(picks, "search_id", "left_anti")
     scoring_alike = F.expr("if(is_exact, NULL, job_title)")
     pairs = searches.meet(unanswered, people, scoring_alike, [F.desc("n_passed"), "contact_id"])
-    fits = materialize(distinct_keys(pairs, ["search_id", "wanted_titles", "job_title", "n_passed"]))
+    fits = materialize(pairs.select("search_id", "wanted_titles", "job_title", "n_passed"))
     titled = with_title_score(fits, rules.title_threshold, "search_id", "n_passed")
     stages = fits.selectExpr("search_id", "0 AS stage").union(
         titled.selectExpr("search_id", "n_passed + 1")

@@ -102,9 +102,10 @@ def customer_intent_alerts(tables: Tables, rules: Rules = DEFAULT_RULES) -> Data
 def link_customers_to_companies(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each customer, the listed company whose people work at most of the customer's places.
 
-    Ties go to the company with more people there, and then to the lowest id. A customer without
-    any stays, with zero counts. People are counted per company and spelling before any join, and
-    customers with the same one or two places share one verdict, so a crowded building is judged once.
+    Ties go to the company with more people there, and then to the lowest id. A customer without any
+    stays, with zero counts. People are counted per company and spelling before any join, and
+    customers with the same one or two places share one verdict, so a crowded building is judged
+    once.
     """
     places = matchback.customer_places(tables.customer_sites)
     staff = tables.profiles.join(tables.companies, "company_id", "left_semi")
@@ -124,7 +125,8 @@ def link_customers_to_companies(tables: Tables, rules: Rules = DEFAULT_RULES) ->
     )
     pair = ["crowd", "company_id"]
     n_places = links.groupBy(*pair).agg(F.count_distinct("known_id").alias("n_places"))
-    n_people = links.drop("known_id").distinct().groupBy(*pair).agg(F.sum("count").alias("n_people"))
+    workforce = links.drop("known_id").distinct()
+    n_people = workforce.groupBy(*pair).agg(F.sum("count").alias("n_people"))
     best = "min_by((company_id, n_places, n_people), (-n_places, -n_people, company_id)) AS best"
     verdicts = (
         n_places.join(n_people, pair)
@@ -133,7 +135,8 @@ def link_customers_to_companies(tables: Tables, rules: Rules = DEFAULT_RULES) ->
         .select("crowd", "n_companies", "best.*")
     )
     counts, facts = ["n_places", "n_people"], ["company_name", "industry_codes", "revenue"]
-    described = materialize(verdicts.join(tables.companies.select("company_id", *facts), "company_id"))
+    companies = tables.companies.select("company_id", *facts)
+    described = materialize(verdicts.join(companies, "company_id"))
     return (
         distinct_keys(tables.customer_sites, ["customer_id"])
         .join(crowds.join(described, "crowd"), "customer_id", "left")

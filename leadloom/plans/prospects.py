@@ -44,7 +44,7 @@ def prospect_call_list(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def _best_people(tables: Tables, rules: Rules) -> DataFrame:
-    """The choice is made once per spelling on either side, so people and prospects never multiply."""
+    """The choice is made once per spelling, so people and prospects never multiply."""
     eligible = eligible_contacts(reachable(tables.contacts), tables.companies, rules)
     eligible = materialize(eligible.select("contact_id", "job_title"))
     titled = match_any_wanted_title(eligible, tables.targets, rules.title_threshold)

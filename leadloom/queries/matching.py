@@ -83,7 +83,7 @@ def customer_intent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_customers_to_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor's company behind each customer, found by address, with its industries and revenue."""
+    """The vendor's company behind each customer, found by address, with industries and revenue."""
     return customers.link_customers_to_companies(Tables(spark, data_dir))
 
 

@@ -1,8 +1,8 @@
 """Typed rows from the vendor's saved JSON answers.
 
-Bodies are parsed into variants, so a field of an unexpected type becomes null without costing
-the rest of its record. Of a key that an object repeats, the last value counts. Spark allows that
-only through a setting, and in a session without it such bodies take a detour through Python. All but
+Bodies are parsed into variants, so a field of an unexpected type becomes null without costing the
+rest of its record. Of a key that an object repeats, the last value counts. Spark allows that only
+through a setting, and in a session without it such bodies take a detour through Python. All but
 :func:`latest_full_profiles` are projections, and work on streams too.
 """
 

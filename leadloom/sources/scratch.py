@@ -42,7 +42,9 @@ def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame,
     return stored, *observation.get.values()
 
 
-def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
     """Apply each step to the stored result of the one before, and keep only the last result.
 
     A step's own scratch tables, and its input, are removed as soon as its result is stored.

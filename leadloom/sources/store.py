@@ -83,7 +83,7 @@ def build_store(
 
 
 class StoredTables(Tables):
-    """Inputs that come from the current version of a ``store`` if it has them and they aren't given."""
+    """Inputs that come from a ``store``'s current version, if it has them and they aren't given."""
 
     def __init__(
         self,
@@ -122,10 +122,11 @@ class StoredTables(Tables):
     def near(self, name: str, places: DataFrame) -> DataFrame:
         if name not in self._stored:
             return super().near(name, places)
-        # There are no more areas than the leading digits can spell, so they are safe to broadcast.
         zips = places.select("zip").distinct()
         areas = zips.select(_area("zip", self._zip_digits).alias("area")).distinct()
-        areas = F.broadcast(areas.where(F.col("area") > _NO_AREA))
+        # No more areas than this exist, so they are safe to broadcast. Spark prunes partitions only
+        # by a filtered table, and the limit keeps the optimizer from folding the filter away.
+        areas = F.broadcast(areas.limit(10**self._zip_digits + 2).where(F.col("area") > _NO_AREA))
         filed = self._stored[name].join(areas, "area", "left_semi")
         if len(BY_AREA[name]) > 1:
             found_at_home = F.expr("home_area = wanted_area AND home_area != area")
@@ -151,7 +152,8 @@ def _write_by_person(rows: DataFrame, location: str, n_buckets: int) -> None:
     # Dealt like the buckets, each task writes one file, which is therefore sorted as a whole.
     writer = rows.repartition(n_buckets, "contact_id").write.format("parquet")
     with _passing_table(rows.sparkSession) as table:
-        writer.bucketBy(n_buckets, "contact_id").sortBy("contact_id").saveAsTable(table, path=location)
+        writer = writer.bucketBy(n_buckets, "contact_id").sortBy("contact_id")
+        writer.saveAsTable(table, path=location)
 
 
 def _open_by_person(

@@ -64,7 +64,7 @@ class Tables:
         return self[name] if name == "profiles" else self.optional(name)
 
     def near(self, name: str, places: DataFrame) -> DataFrame:
-        """At least those ``customer_sites`` or ``prospects`` that share a ``zip`` with some places."""
+        """At least those ``customer_sites`` or ``prospects`` that share a ``zip`` with a place."""
         return self[name]
 
     def verified(self, name: str) -> DataFrame:

@@ -14,6 +14,8 @@ from leadloom.sources.schemas import TABLES
 from leadloom.sources.scratch import materialize
 from tests import plain
 
+JOB_TITLES = ("Plant Manager", "Plant Managers", "Plant Managerial", "Site Lead", "Cook")
+
 
 def prepared(tables, rough=False):
     searches = AccountSearches(tables.account_list, tables.contacts, tables.zip_centroids, rough)
@@ -25,7 +27,7 @@ def county(spark, n_people, **wishes):
     """An invented county of 400 ZIPs, with a company per five people and a search per twenty."""
 
     def table(name, n_rows, **values):
-        columns = (f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in TABLES[name].items())
+        columns = (f"({values.get(c, 'NULL')})::{kind} AS {c}" for c, kind in TABLES[name].items())
         return spark.range(n_rows).selectExpr(*columns)
 
     def any_of(salt, *choices):
@@ -37,23 +39,33 @@ def county(spark, n_people, **wishes):
     person = dict(
         contact_id="if(id % 2 = 0, id * id * id, -id)",
         company_id=f"if(id % 3 = 0, 0, pmod(hash(id), {n_people // 5}))",
-        job_title=any_of(1, "Plant Manager", "Plant Managers", "Plant Managerial", "Site Lead", "Cook"),
+        job_title=any_of(1, *JOB_TITLES),
         department="'Operations'",
         management_level="'manager'",
         accuracy_score=90,
         country="'US'",
         zip=some_zip(2),
     )
-    company = dict(company_id="id", company_name="'C' || id", hq_zip=some_zip(3), revenue=10**7)
-    search = dict(list_row_id="id", zip=some_zip(4), radius_miles="10 + id % 23")
+    company = dict(
+        company_id="id",
+        company_name="'C' || id",
+        industry_codes=any_of(5, "a", "b", "b,c"),
+        hq_zip=some_zip(3),
+        revenue=10**7,
+    )
+    search = dict(
+        list_row_id="id",
+        zip=some_zip(4),
+        radius_miles="10 + id % 23",
+        industry_codes=any_of(6, "a", "b", "a,c"),
+    )
+    place = dict(zip="10000 + id", lat="40 + id % 20 / 10", lon="id / 200")
     return Tables(
         spark,
-        zip_centroids=table("zip_centroids", 400, zip="10000 + id", lat="40 + id % 20 / 10", lon="id / 200"),
-        companies=table("companies", n_people // 5, industry_codes=any_of(5, "a", "b", "b,c"), **company),
+        zip_centroids=table("zip_centroids", 400, **place),
+        companies=table("companies", n_people // 5, **company),
         contacts=table("contacts", n_people, **person),
-        account_list=table(
-            "account_list", n_people // 20, industry_codes=any_of(6, "a", "b", "a,c"), **search | wishes
-        ),
+        account_list=table("account_list", n_people // 20, **search | wishes),
     )
 
 
@@ -61,7 +73,8 @@ def county(spark, n_people, **wishes):
 def county_dir(spark, odd_dir, tmp_path_factory):
     """A county whose searches also name companies, and stems of titles that nobody has exactly."""
     titles = "array('plant manager', 'Plant Manage', 'lead, Manager', 'Man', NULL)[id % 5]"
-    tables = county(spark, 4_000, titles=titles, company_name="if(id % 4 = 0, 'c' || id % 12, NULL)")
+    named = "if(id % 4 = 0, 'c' || id % 12, NULL)"
+    tables = county(spark, 4_000, titles=titles, company_name=named)
     folder = tmp_path_factory.mktemp("county")
     for name in TABLES:
         if name in ("zip_centroids", "companies", "contacts", "account_list"):
@@ -98,18 +111,21 @@ def test_many_small_ranges_give_the_winners_of_all_pairs(spark, request, folder,
     expected = f"""
         SELECT list_row_id, contact_id, company_id, title_score
         FROM (FROM ({with_title_score(fits)}) WHERE coalesce(title_score >= 75, true)
-              QUALIFY row_number() OVER (PARTITION BY list_row_id, company_id ORDER BY {order_sql}) = 1)
+              QUALIFY row_number() OVER (PARTITION BY list_row_id, company_id
+                                         ORDER BY {order_sql}) = 1)
         QUALIFY row_number() OVER (PARTITION BY list_row_id ORDER BY contact_id) = 1"""
     searches, people = prepared(Tables(spark, folder))
     ranges = rising_ranges(people, first_size=16, growth=6)
     winners = first_winners(searches, people, Rules(company_order=order), ranges)
     assert len(ranges) >= 3
-    assert plain.bag(searches.per_list_row(winners).toArrow()) == plain.bag(plain.run_sql(folder, expected))
+    found = searches.per_list_row(winners).toArrow()
+    assert plain.bag(found) == plain.bag(plain.run_sql(folder, expected))
 
 
 def test_ranges_grow_however_the_ids_are_spread(spark):
     people = spark.range(50_000).selectExpr("if(id % 2 = 0, id * id * id, -id) AS contact_id")
-    sizes = people.select(*map(F.count_if, rising_ranges(people, first_size=160, growth=10))).first()
+    ranges = rising_ranges(people, first_size=160, growth=10)
+    sizes = people.select(*map(F.count_if, ranges)).first()
     assert sum(sizes) == 50_000
     assert sizes[:3] == pytest.approx((160, 1_440, 14_400), rel=0.6)
 
@@ -131,13 +147,16 @@ def test_searches_meet_only_the_first_of_a_huge_company(town, table, meetings):
     staff = staff.withColumn("contact_id", F.expr("explode(sequence(1L, 5000L))"))
     wishes = (dict(list_row_id=n, zip="02134", radius_miles=10 * n) for n in range(100))
     given = dict(companies=town.companies, zip_centroids=town.zip_centroids, contacts=staff)
-    winners = first_winners(*prepared(Tables(town.spark, account_list=table("account_list", *wishes), **given)))
+    tables = Tables(town.spark, account_list=table("account_list", *wishes), **given)
+    winners = first_winners(*prepared(tables))
     assert plain.rows(winners, "search_id", "contact_id") == [(n, 1) for n in range(100)]
     assert [pairs.count() for pairs in meetings] == [100]
 
 
-@pytest.mark.parametrize(("folder", "segment_people"), [("odd_dir", 1), ("odd_dir", 7), ("county_dir", 300)])
-def test_counts_add_up_over_segments_that_cut_companies_apart(spark, request, folder, segment_people):
+@pytest.mark.parametrize(
+    ("folder", "segment_people"), [("odd_dir", 1), ("odd_dir", 7), ("county_dir", 300)]
+)
+def test_counts_add_up_over_segments_that_split_companies(spark, request, folder, segment_people):
     folder = request.getfixturevalue(folder)
     searches, people = prepared(Tables(spark, folder), rough=True)
     counts = searches.per_list_row(count_matches(searches, people, segment_people))

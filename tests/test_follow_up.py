@@ -27,7 +27,8 @@ def test_a_refresh_withdraws_adds_and_updates_once(spark, town_dir, table, tmp_p
         (13, "added", [], "13 Elm Road"),
         (41, "updated", ["phone"], "41 Elm Road"),
     ]
-    assert plain.rows(read_leads_csv(spark, f"{path}/changes", changes.schema)) == plain.rows(changes)
+    exported = read_leads_csv(spark, f"{path}/changes", changes.schema)
+    assert plain.rows(exported) == plain.rows(changes)
 
     updated = Versions(spark, f"{path}/leads").current()
     leads = plain.rows(spark.read.parquet(updated), "contact_id", "phone")
@@ -37,7 +38,7 @@ def test_a_refresh_withdraws_adds_and_updates_once(spark, town_dir, table, tmp_p
 
 
 def test_an_open_prospect_gets_its_best_person_and_a_converted_one_none(ask):
-    streets = {11: "7 Dock Lane", 12: "7 Dock Ln", 13: "7 Dock Ln", 14: "7 Dock Ln", 21: "100 Main St"}
+    streets = {11: "7 Dock Lane", **dict.fromkeys((12, 13, 14), "7 Dock Ln"), 21: "100 Main St"}
     profiles = [dict(contact_id=n, company_id=4, street=s, zip=HERE) for n, s in streets.items()]
     prospects = [*TOWN["prospects"] * 2, dict(prospect_id=2, zip="2134", street="100 Main St")]
     calls = ask("prospect_call_list", profiles=profiles, prospects=prospects)
@@ -46,7 +47,10 @@ def test_an_open_prospect_gets_its_best_person_and_a_converted_one_none(ask):
 
 def test_a_customer_is_linked_by_places_before_people(ask):
     staff = [(1, "1 Oak St"), (1, "2 Elm Rd"), *[(2, "1 Oak Street")] * 3, *[(99, "1 Oak St")] * 9]
-    profiles = [dict(contact_id=n, company_id=c, street=s, zip=HERE) for n, (c, s) in enumerate(staff)]
+    profiles = [
+        dict(contact_id=n, company_id=company_id, street=street, zip=HERE)
+        for n, (company_id, street) in enumerate(staff)
+    ]
     served = dict(service_zip=HERE, service_address="1 Oak St")
     sites = [
         dict(served, customer_id=1, billing_zip="2134", billing_address="2 Elm Road"),
@@ -54,7 +58,7 @@ def test_a_customer_is_linked_by_places_before_people(ask):
         dict(customer_id=4),
     ]
     links = ask("link_customers_to_companies", profiles=profiles, customer_sites=sites)
-    assert plain.rows(links, "customer_id", "n_companies", "company_id", "n_places", "n_people") == [
+    assert plain.rows(links.drop("company_name", "industry_codes", "revenue")) == [
         (1, 2, 1, 2, 2),
         (2, 2, 2, 1, 3),
         (3, 2, 2, 1, 3),

@@ -31,7 +31,7 @@ def test_no_score_exceeds_its_ceiling(spark):
 
 @pytest.mark.parametrize("threshold", [0, 67, 68, 75, 90, 100])
 def test_the_title_index_finds_every_close_pair(spark, threshold):
-    contacts = plain.frame(spark, [(text,) for text in [None, *scribbles(2, 600)]], "job_title string")
+    contacts = plain.frame(spark, zip([None, *scribbles(2, 600)]), "job_title string")
     targets = plain.frame(spark, enumerate(scribbles(3, 100)), "target_id bigint, titles string")
     expected = titles.score_all_titles(contacts, targets).where(F.col("score") >= threshold)
     assert plain.rows(titles.close_titles(contacts, targets, threshold)) == plain.rows(expected)
@@ -46,8 +46,9 @@ def test_most_titles_are_never_scored_against_most_wanted_ones(spark, sample_dir
 @pytest.mark.parametrize("tile_size", [8, 64])
 def test_few_pairs_of_a_busy_block_are_scored_and_none_is_lost(spark, monkeypatch, tile_size):
     streets = "Oak Washington Lincoln Maple Jefferson Park Riverside Highland Mill Sycamore".split()
-    spelled = [f"{n} {name} {kind}" for n in (1, 20) for name in streets for kind in ("St", "Avenue", "Rd.")]
-    places = plain.frame(spark, [("02134", address) for address in spelled], "zip string, address string")
+    kinds = ("St", "Avenue", "Rd.")
+    spelled = [f"{n} {name} {kind}" for n in (1, 20) for name in streets for kind in kinds]
+    places = plain.frame(spark, [("02134", a) for a in spelled], "zip string, address string")
     scored = []
 
     def count_and_score(pairs, *columns):

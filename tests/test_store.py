@@ -22,7 +22,7 @@ def stored(spark, sample_dir, tmp_path_factory):
 
 
 def files_read(result):
-    return [metrics["numFiles"] for _, metrics in plain.executed_steps(result) if "numFiles" in metrics]
+    return [metrics.get("numFiles", 0) for _, metrics in plain.executed_steps(result)]
 
 
 def plan_of(result):
@@ -54,15 +54,20 @@ def test_one_branch_reads_few_buckets_and_gets_the_same_leads(spark, sample_dir,
     leads = branch.BranchPull(stored, branch_id, "territory").leads()
     expected = plain.rows(branch.BranchPull(tables, branch_id, "territory").leads())
     assert expected and plain.rows(leads) == expected
-    n_read = int(re.search(r"SelectedBucketsCount: (\d+) out of 128", plan_of(leads))[1])
-    assert n_read <= len(expected) < 128 / 3
+    (scan,) = (metrics for name, metrics in plain.executed_steps(leads) if "leadloom_" in name)
+    buckets_read = 128 * scan["numOutputRows"] / tables.profiles.count()
+    assert buckets_read < 1.3 * len(expected) < 128 / 3
 
 
 @pytest.mark.parametrize("extract", [screening.customers_near, screening.prospects_near])
-def test_an_extract_reads_only_the_areas_of_its_people(spark, sample_dir, stored, extract):
+def test_an_extract_reads_only_the_areas_of_its_people(
+    spark, sample_dir, stored, session_settings, extract
+):
+    session_settings({"spark.sql.maxMetadataStringLength": "1000"})
     tables = Tables(spark, sample_dir)
     sites = tables.customer_sites.where("left(service_zip, 2) != left(billing_zip, 2)")
-    zips = [*sites.select("service_zip", "billing_zip").first(), tables.prospects.first().zip, "N/A", None]
+    site, prospect = sites.first(), tables.prospects.first()
+    zips = [site.service_zip, site.billing_zip, prospect.zip, "N/A", None]
     people = plain.frame(spark, [(zip_code,) for zip_code in zips], "zip string")
     found, expected = extract(stored, people), plain.rows(extract(tables, people))
     assert expected and plain.rows(found) == expected
@@ -85,7 +90,7 @@ def test_a_new_version_replaces_the_old_and_given_tables_win(spark, town, town_d
     assert given.of_people("profiles", town.contacts).count() == town.profiles.count()
 
 
-def test_the_command_line_pulls_from_a_store_without_the_plain_files(spark, town_dir, tmp_path, capsys):
+def test_a_command_pulls_from_a_store_without_the_plain_files(spark, town_dir, tmp_path, capsys):
     path, rest = str(tmp_path / "store"), tmp_path / "rest"
     assert main(["store", "--data", town_dir, "--output", path, "--buckets", "4"], spark) == 0
     rest.mkdir()
