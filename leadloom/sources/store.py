@@ -2,8 +2,8 @@
 
 Profiles and their details are bucketed and sorted by ``contact_id``. A join with them never
 shuffles the wide rows, and a lookup of a few people opens only their buckets. Customer sites and
-prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and Spark's dynamic
-partition pruning skips the areas where no lead works.
+prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and the areas where a
+run's leads work become a partition filter.
 
 A store is a snapshot. Build it again when the tables change, which publishes a new version.
 """
@@ -124,14 +124,11 @@ class StoredTables(Tables):
             return super().near(name, places)
         zips = places.select("zip").distinct()
         areas = zips.select(_area("zip", self._zip_digits).alias("area")).distinct()
-        # No more areas than this exist, so they are safe to broadcast. Spark prunes partitions only
-        # by a filtered table, and the limit keeps the optimizer from folding the filter away.
-        areas = F.broadcast(areas.limit(10**self._zip_digits + 2).where(F.col("area") > _NO_AREA))
-        filed = self._stored[name].join(areas, "area", "left_semi")
-        if len(BY_AREA[name]) > 1:
-            found_at_home = F.expr("home_area = wanted_area AND home_area != area")
-            filed = filed.join(areas.toDF("wanted_area"), found_at_home, "left_anti")
-        return filed.drop("area", "home_area")
+        # There are no more areas than the leading digits can spell.
+        wanted = [area for (area,) in areas.collect() if area != _NO_AREA]
+        area, home = F.col("area"), F.col("home_area")
+        filed = self._stored[name].where(area.isin(wanted))
+        return filed.where((area == home) | ~home.isin(wanted)).drop("area", "home_area")
 
 
 def open_tables(spark: SparkSession, folder: str, store: str | None, **frames: DataFrame) -> Tables:

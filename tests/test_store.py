@@ -56,7 +56,7 @@ def test_one_branch_reads_few_buckets_and_gets_the_same_leads(spark, sample_dir,
     assert expected and plain.rows(leads) == expected
     (scan,) = (metrics for name, metrics in plain.executed_steps(leads) if "leadloom_" in name)
     buckets_read = 128 * scan["numOutputRows"] / tables.profiles.count()
-    assert buckets_read < 1.3 * len(expected) < 128 / 3
+    assert buckets_read < 1.1 * len(expected) < 128 / 3
 
 
 @pytest.mark.parametrize("extract", [screening.customers_near, screening.prospects_near])
@@ -71,7 +71,7 @@ def test_an_extract_reads_only_the_areas_of_its_people(
     people = plain.frame(spark, [(zip_code,) for zip_code in zips], "zip string")
     found, expected = extract(stored, people), plain.rows(extract(tables, people))
     assert expected and plain.rows(found) == expected
-    assert re.search(r"PartitionFilters: \[[^\]]*dynamicpruning", plan_of(found))
+    assert re.search(r"PartitionFilters: \[area#\d+ (IN|=)", plan_of(found))
     assert max(files_read(found)) <= 4 < len(stored.prospects.inputFiles()) / 10
 
 
