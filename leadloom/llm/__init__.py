@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame of documents, with an integer ``doc_id`` and a ``text``, and return the same
+Most take a DataFrame of documents, with an integer ``doc_id`` and a ``text``, and return the same
 rows with more columns. Unless an operator says otherwise:
 
 * A null text counts as an empty one, and texts of any length are read whole.
