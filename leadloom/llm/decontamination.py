@@ -25,7 +25,7 @@ END = ""
 # The starts in a block are the bits of one bigint, and so are the offsets of a term.
 BLOCK_POSITIONS = 64
 
-_DOCUMENT_CELLS = 1 << 22
+_FILTER_WORDS = 1 << 20
 
 
 def find_contamination(
@@ -187,14 +187,9 @@ def _per_block(postings: DataFrame, span_positions: int) -> DataFrame:
 
 def _spans(blocks: DataFrame, postings: DataFrame, span_positions: int) -> DataFrame:
     """Each possible ``start`` with the ``span`` of terms from there on, null where none is indexed."""
-    # Hashed into a fixed number of cells, the blocks' documents are a filter of bounded size that
-    # keeps most postings of frequent terms out of the shuffle.
-    cell = F.pmod(F.xxhash64(KEY), F.lit(_DOCUMENT_CELLS))
-    cells = F.broadcast(blocks.select(cell.alias("cell")).distinct())
-    nearby = postings.withColumn("cell", cell).join(cells, "cell", "left_semi").drop("cell")
     first, last = f"{BLOCK_POSITIONS} * block", BLOCK_POSITIONS - 1
     return (
-        _per_block(nearby, span_positions)
+        _per_block(_in_or_after(postings, blocks), span_positions)
         .join(blocks, [KEY, "block"])
         .groupBy(KEY, "block", "starts")
         .agg(F.expr("map_from_entries(collect_set((position, term))) AS term_at"))
@@ -208,6 +203,26 @@ def _spans(blocks: DataFrame, postings: DataFrame, span_positions: int) -> DataF
     )
 
 
+def _in_or_after(postings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The postings in some blocks or just after them, and a few more.
+
+    Hashed into a fixed number of bits, the blocks are a filter of bounded size that keeps most
+    other postings out of the shuffle.
+    """
+
+    def word_and_bit(block: str) -> tuple[Column, Column]:
+        hashed = f"xxhash64({KEY}.digest, int({block}))"
+        word = f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS})"
+        return F.expr(word), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+
+    word, bit = word_and_bit("near")
+    marked = blocks.withColumn("near", F.expr("explode(array(block, block + 1))"))
+    marked = marked.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = word_and_bit(f"position div {BLOCK_POSITIONS}")
+    is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return postings.join(F.broadcast(marked), is_marked, "left_semi")
+
+
 def _run_key(terms: str, delay: str, slop: int) -> Column:
     """A hash of the first of some terms and of their ``run``, for a window of some ``length``."""
     start, end = (f"int(length * {number} div {slop + 1})" for number in ("run", "(run + 1)"))
