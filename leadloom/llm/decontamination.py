@@ -99,7 +99,8 @@ def match_windows(
         F.collect_set(F.size("terms")),
     )
     phrases = phrases.withColumn("length", F.size("terms"))
-    spans = _spans(materialize(possible_starts(postings, phrases, width, slop)), postings, width + slop)
+    blocks = materialize(possible_starts(postings, phrases, width, slop))
+    spans = _spans(blocks, postings, width + slop)
 
     # Cut into slop + 1 runs, a window has a run n that stands unbroken and n positions late.
     run = F.explode(F.sequence(F.lit(0), F.lit(slop)))
@@ -112,7 +113,7 @@ def match_windows(
     )
     return (
         fitting.withColumn("n_used", F.explode(_positions_used(slop)))
-        .selectExpr(KEY, "phrase", "start", "start + n_used AS end", "n_used = size(terms) AS exact")
+        .selectExpr(KEY, "phrase", "start", "start + n_used end", "n_used = size(terms) exact")
         .distinct()
         .join(materialize(windows.join(phrases, "terms").select("item_id", "phrase")), "phrase")
         .select(KEY, "item_id", "start", "end", "exact")
@@ -139,7 +140,8 @@ def possible_starts(postings: DataFrame, phrases: DataFrame, width: int, slop: i
         )
     )
     adjusted = (
-        f"bit_or(if(late < 0, shiftrightunsigned({role}_offsets, -late), shiftleft({role}_offsets, late)))"
+        f"bit_or(if(late < 0, shiftrightunsigned({role}_offsets, -late),"
+        f" shiftleft({role}_offsets, late)))"
         for role in roles
     )
     return (
@@ -173,7 +175,7 @@ def _slots_by_rarity(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     return (
         slots.join(materialize(postings.groupBy("term").count()), "term", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
-        .withColumns({f"rarest_{name}": F.first(name).over(by_rarity) for name in ("term", "count")})
+        .withColumns({f"rarest_{n}": F.first(n).over(by_rarity) for n in ("term", "count")})
         .where("rarest_count > 0")
     )
 
@@ -186,8 +188,9 @@ def _per_block(postings: DataFrame, span_positions: int) -> DataFrame:
 
 
 def _spans(blocks: DataFrame, postings: DataFrame, span_positions: int) -> DataFrame:
-    """Each possible ``start`` with the ``span`` of terms from there on, null where none is indexed."""
+    """Each possible ``start`` and the ``span`` of terms from there on, null if not indexed."""
     first, last = f"{BLOCK_POSITIONS} * block", BLOCK_POSITIONS - 1
+    set_bits = F.expr(f"filter(sequence(0, {last}), n -> getbit(starts, n) = 1)")
     return (
         _per_block(_in_or_after(postings, blocks), span_positions)
         .join(blocks, [KEY, "block"])
@@ -197,8 +200,8 @@ def _spans(blocks: DataFrame, postings: DataFrame, span_positions: int) -> DataF
             "laid_out",
             F.expr(f"transform(sequence(0, {last + span_positions}), n -> term_at[{first} + n])"),
         )
-        .withColumn("n", F.expr(f"explode(filter(sequence(0, {last}), n -> getbit(starts, n) = 1))"))
-        .selectExpr(KEY, f"{first} + n AS start", f"slice(laid_out, n + 1, {span_positions}) AS span")
+        .withColumn("n", F.explode(set_bits))
+        .selectExpr(KEY, f"{first} + n start", f"slice(laid_out, n + 1, {span_positions}) span")
         .where("span[0] IS NOT NULL")
     )
 
@@ -231,7 +234,7 @@ def _run_key(terms: str, delay: str, slop: int) -> Column:
 
 
 def _positions_used(slop: int) -> Column:
-    """A list of how many positions of ``span`` hold all ``terms`` in order; empty if too many do."""
+    """How many positions of ``span`` hold all ``terms`` in order, in a list; empty if too many."""
     return F.expr(
         f"""aggregate(
             slice(span, 1, size(terms) + {slop}),
