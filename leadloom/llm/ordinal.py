@@ -13,6 +13,9 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _TOLERANCE = 1e-6
 
+# Near the best point the loss is flat, and a short first step would gain too little to go on.
+_FIRST_STEP = 1024.0
+
 
 class Features(NamedTuple):
     """The entries of a sparse matrix with a row per example."""
@@ -47,11 +50,16 @@ def log_loss(
 
 
 def fit_ordinal(
-    features: Features, n_columns: int, ranks: np.ndarray, penalty: float
+    features: Features,
+    n_columns: int,
+    ranks: np.ndarray,
+    penalty: float,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of highest likelihood, under an L1 ``penalty`` on the weights.
 
-    ``ranks`` numbers the examples' grades from 0, without gaps.
+    ``ranks`` numbers the examples' grades from 0, without gaps. The search begins at ``start``,
+    weights followed by thresholds, or else at the best model without any weight.
     """
     below = np.cumsum(np.bincount(ranks))[:-1]
     if not len(below):
@@ -64,7 +72,8 @@ def fit_ordinal(
         by_weight = np.bincount(features.columns, by_entry, n_columns)
         return loss, np.concatenate([by_weight, by_threshold])
 
-    start = np.concatenate([np.zeros(n_columns), np.log(below / (len(ranks) - below))])
+    if start is None:
+        start = np.concatenate([np.zeros(n_columns), np.log(below / (len(ranks) - below))])
     squares = np.bincount(features.columns, features.values**2, n_columns)
     scales = np.concatenate([squares, np.minimum(below, len(ranks) - below)]) + 1
     penalties = np.concatenate([np.full(n_columns, penalty), np.zeros(len(below))])
@@ -76,7 +85,8 @@ def _minimize(
     objective: Objective, start: np.ndarray, scales: np.ndarray, penalties: np.ndarray
 ) -> np.ndarray:
     """Accelerated proximal gradient descent, until a step without momentum no longer gains."""
-    best, ahead, lowest, streak, step = start, start, objective(start)[0], 0, 1.0
+    best, ahead, streak, step = start, start, 0, _FIRST_STEP
+    lowest = objective(start)[0] + penalties @ np.abs(start)
     while True:
         loss, slope = objective(ahead)
         value, step = np.inf, step * 1.2

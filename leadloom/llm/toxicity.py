@@ -25,7 +25,10 @@ STEM_LETTERS = 4
 # and the penalty sorts those out.
 MIN_EVIDENCE = 6.6
 
-TERMS_PER_PASS = 2_000
+TERMS_PER_PASS = 1_000
+
+# A pass that lowers the loss by less than this share ends the fit.
+_LEAST_GAIN = 1e-3
 
 # A term is abusive if one use of it adds this much to the log odds of a flag.
 ABUSIVE_WEIGHT = 1.0
@@ -101,7 +104,7 @@ def fit_severity_model(
 
     Every term that flagged examples use clearly more is a feature, however many they are. Their
     counts stay in Spark, which hands over ``terms_per_pass`` at a time of those that would improve
-    the fit, until none would. With fewer than two different grades, the model finds nothing toxic.
+    the fit, until it settles. With fewer than two different grades, the model finds nothing toxic.
 
     Where the labels only say yes or no, ``steps`` refines them into grades: a first fit shows which
     terms are abusive, and a flagged example rises by a grade for each step that its uses reach.
@@ -144,27 +147,37 @@ class _WorkingSet:
         return _counts(self._held["uses"].combine_chunks(), self._examples)
 
     def fit(self, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best weights of :meth:`terms`, and the thresholds.
+
+        Each pass lets go of the terms without a weight, and goes on from the others' weights.
+        """
+        start, lowest = None, np.inf
         while True:
             features = _damped(self.counts())
-            weights, thresholds = fit_ordinal(features, len(self._held), ranks, penalty)
-            _, by_score, _ = log_loss(features.scores(weights, len(ranks)), thresholds, ranks)
-            steepest = self._steepest(by_score, penalty)
-            if not len(steepest):
+            weights, thresholds = fit_ordinal(features, len(self._held), ranks, penalty, start)
+            loss, by_score, _ = log_loss(features.scores(weights, len(ranks)), thresholds, ranks)
+            loss += penalty * np.abs(weights).sum()
+            self._held, weights = self._held.filter(weights != 0), weights[weights != 0]
+            if loss > lowest * (1 - _LEAST_GAIN):
                 return weights, thresholds
-            self._held = pa.concat_tables([self._held, steepest])
+            steepest = self._steepest(by_score, penalty)
+            self._held, lowest = pa.concat_tables([self._held, steepest]), loss
+            start = np.concatenate([weights, np.zeros(len(steepest)), thresholds])
 
     def _steepest(self, by_score: np.ndarray, penalty: float) -> pa.Table:
+        """The other terms whose slope exceeds the penalty most, for the length of their column."""
         examples, held = self._examples, self._held["term"].combine_chunks()
 
         @F.arrow_udf("double")
-        def slope(terms: pa.Array, uses: pa.Array) -> pa.Array:
+        def promise(terms: pa.Array, uses: pa.Array) -> pa.Array:
             rows, columns, values = _damped(_counts(uses, examples))
-            slopes = np.abs(np.bincount(columns, by_score[rows] * values, len(uses)))
-            return pc.if_else(pc.is_in(terms, held), 0.0, slopes)
+            excess = np.abs(np.bincount(columns, by_score[rows] * values, len(uses))) - penalty
+            lengths = np.sqrt(np.bincount(columns, values**2, len(uses)))
+            return pc.if_else(pc.is_in(terms, held), 0.0, excess / lengths)
 
-        steep = self._stored.withColumn("slope", slope.asNondeterministic()("term", "uses"))
-        steep = steep.where(F.col("slope") > penalty).orderBy(F.desc("slope"), "term")
-        return steep.limit(self._terms_per_pass).drop("slope").toArrow()
+        steep = self._stored.withColumn("promise", promise.asNondeterministic()("term", "uses"))
+        steep = steep.where("promise > 0").orderBy(F.desc("promise"), "term")
+        return steep.limit(self._terms_per_pass).drop("promise").toArrow()
 
 
 def _counts(uses: pa.Array, examples: np.ndarray) -> Features:
