@@ -2,8 +2,8 @@
 
 Profiles and their details are bucketed and sorted by ``contact_id``. A join with them never
 shuffles the wide rows, and a lookup of a few people opens only their buckets. Customer sites and
-prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and the areas where a
-run's leads work become a partition filter.
+prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and the areas where
+a run's leads work become a partition filter.
 
 A store is a snapshot. Build it again when the tables change, which publishes a new version.
 """
