@@ -99,6 +99,14 @@ class AccountSearches:
             .withColumn("code", _each_if(_BY_CODE, "codes"))
         )
 
+    def asked_for(
+        self, keys: DataFrame, people: DataFrame, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """The people who are listed under one of some ``keys``; nobody else can :meth:`meet` it."""
+        on = [*MEETING_KEY, *within]
+        listed = self.listings(people).join(keys.select(*on), on, "left_semi")
+        return people.join(listed.select("contact_id"), "contact_id", "left_semi")
+
     def meet(
         self,
         keys: DataFrame,

@@ -5,6 +5,9 @@ size. A search visits the segments that have someone of its name, area and indus
 criterion is a bitmap of the segment's people, and the bitmaps' intersection gives the counts. They
 add up over segments, except that a segment's first and last company may go on in its neighbours,
 so those two are reported by id. A huge company simply fills many segments.
+
+A segment that no search visits is never built. One that very many visit is copied, and its
+visitors are dealt over the copies, so no task has to answer a large share of the list.
 """
 
 import operator
@@ -21,10 +24,11 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.geo import points_within
 from leadloom.operators.accounts import CENTRE, DETAILS, MEETING_KEY, POINTS, AccountSearches
-from leadloom.operators.rows import distinct_keys, spread, union_batches
-from leadloom.sources.scratch import materialize
+from leadloom.operators.rows import distinct_keys, union_batches
+from leadloom.sources.scratch import materialize, materialize_observed
 
 SEGMENT_PEOPLE = 1 << 16
+VISITS_PER_COPY = 1 << 16
 
 _TALLY_SCHEMA = (
     "search_id bigint, n_contacts bigint, n_inner_companies bigint, "
@@ -56,7 +60,10 @@ def count_matches(
 
 
 def segment_tallies(
-    searches: AccountSearches, people: DataFrame, segment_people: int = SEGMENT_PEOPLE
+    searches: AccountSearches,
+    people: DataFrame,
+    segment_people: int = SEGMENT_PEOPLE,
+    visits_per_copy: int = VISITS_PER_COPY,
 ) -> DataFrame:
     """The mergeable counts of each search in each segment where anyone fits it."""
     order = ("codes", "hq_zip", "company_id", "contact_id")
@@ -65,18 +72,30 @@ def segment_tallies(
     placed = materialize(placed.withColumn("place", F.monotonically_increasing_id()))
     placed = placed.withColumn("segment", F.expr(f"place div {segment_people}"))
 
-    segments = placed.groupBy("segment").agg(
-        F.collect_list(F.struct("place", *_PERSON)).alias("people")
-    )
-    visits = (
+    visits = materialize(
         distinct_keys(searches.listings(placed), [*MEETING_KEY, "segment"])
         .join(searches.keys, MEETING_KEY)
         .select("segment", F.struct(*_AREA, *_WISHES, "search_id").alias("search"))
         .distinct()
     )
-    # Each segment comes just before its visitors, of whom there may be any number.
-    in_turn = spread(union_batches(segments, visits), "segment").sortWithinPartitions(
-        "segment", "search"
+    n_copies = F.ceil(F.count("*") / visits_per_copy).cast("int")
+    demand = visits.groupBy("segment").agg(n_copies.alias("n_copies"))
+    demand, n_tasks = materialize_observed(demand, F.sum("n_copies"))
+    segments = (
+        placed.join(demand, "segment")
+        .groupBy("segment", "n_copies")
+        .agg(F.collect_list(F.struct("place", *_PERSON)).alias("people"))
+        .selectExpr("segment", "explode(sequence(0, n_copies - 1)) AS copy", "people")
+    )
+    visits = visits.join(demand, "segment").selectExpr(
+        "segment", "pmod(hash(search.search_id), n_copies) AS copy", "search"
+    )
+    most_tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each copy of a segment comes just before its visitors.
+    in_turn = (
+        union_batches(segments, visits)
+        .repartition(min(n_tasks or 1, most_tasks), "segment", "copy")
+        .sortWithinPartitions("segment", "copy", "search")
     )
     schema = StructType.fromDDL(_TALLY_SCHEMA)
     tally = pa.struct(to_arrow_schema(schema))

@@ -4,9 +4,12 @@ A search wants one person, the winner with the lowest id, so it need not meet al
 directory is read in rising ranges of ids, each many times as large as the one before. A search that
 finds a winner in a range is *settled*, and meets nobody in the later ones. The more people fit a
 search, the sooner it settles, so its pairs do not grow with the directory.
+
+The same exit saves the dear tests of a person, such as the profile and the address: they are put
+only to the people whom an unsettled search asks for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,27 +39,42 @@ def first_winners(
     people: DataFrame,
     rules: Rules = DEFAULT_RULES,
     ranges: list[Column] | None = None,
+    admit: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """For each search that has one, the company winner with the lowest id, and their title score.
 
     A company's winner is the best, by ``rules.company_order``, of its people who fit the search and
     whose title scores enough. ``people`` are searchable people with their title parts, and are read
-    once or twice for each range. ``ranges``, from :func:`rising_ranges`, only decide how much work
+    a few times for each range. ``ranges``, from :func:`rising_ranges`, only decide how much work
     is saved.
+
+    ``admit`` keeps those of some people who may be picked at all. The result is as if it had been
+    applied to all ``people`` beforehand, but it sees only those who can still matter.
     """
+
+    def admitted(keys: DataFrame, some: DataFrame, *within: str) -> DataFrame:
+        return admit(searches.asked_for(keys, some, within)) if admit else some
+
     pending, settled = searches.keys, []
     for in_range in ranges or rising_ranges(people):
-        contenders = _contenders(searches, pending, people.where(in_range), rules)
+        if settled:
+            unsettled = pending.join(settled[-1], "search_id", "left_anti")
+            pending, n_pending = materialize_observed(unsettled, F.count("*"))
+            if not n_pending:
+                break
+        candidates = admitted(pending, people.where(in_range))
+        contenders = _contenders(searches, pending, candidates, rules)
         contenders, n_doubtful = materialize_observed(contenders, F.count_if(~F.col("is_sure")))
         winners = contenders.where("is_sure").select(*_WINNER)
         if n_doubtful:
-            companies = _doubted_companies(searches, contenders, people.where(in_range), rules)
-            doubted = _company_winners(searches, materialize(companies), people, rules)
+            companies = materialize(_doubted_companies(searches, contenders, candidates, rules))
+            keys = pending.join(companies, "search_id")
+            staff = admitted(keys, people.join(companies, "company_id", "left_semi"), "company_id")
+            doubted = _company_winners(searches, keys, staff, rules)
             winners = winners.union(doubted.where(in_range).select(*_WINNER))
             firsts = top_per_group(winners, ["search_id"], ["contact_id"], 1, "rank")
             winners = materialize(firsts.select(*_WINNER))
         settled.append(winners)
-        pending = pending.join(winners, "search_id", "left_anti")
     return union_batches(*settled)
 
 
@@ -141,11 +159,9 @@ def _doubted_companies(
 
 
 def _company_winners(
-    searches: AccountSearches, companies: DataFrame, people: DataFrame, rules: Rules
+    searches: AccountSearches, keys: DataFrame, staff: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The winners of some companies of each search, among colleagues with ids of any range."""
-    keys = searches.keys.join(companies, "search_id")
-    staff = people.join(companies, "company_id", "left_semi")
+    """The winner of each search and company in ``keys``, among colleagues with ids of any range."""
     foremost = F.asc("contact_id") if rules.company_order == "score" else F.desc("contact_id")
     rivals = searches.meet(keys, staff, F.col("job_title"), [foremost], within=["company_id"])
     titled = with_title_score(rivals, rules.title_threshold, *_COMPANY, "contact_id")

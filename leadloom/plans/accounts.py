@@ -4,17 +4,22 @@ import operator
 from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.accounts import AccountSearches, searchable
 from leadloom.operators.bitmaps import count_matches
 from leadloom.operators.profiles import with_profile_details
-from leadloom.operators.retrieval import first_winners, rising_ranges, with_title_score
+from leadloom.operators.retrieval import (
+    FIRST_RANGE_PEOPLE,
+    first_winners,
+    rising_ranges,
+    with_title_score,
+)
 from leadloom.operators.rows import distinct_keys, union_batches
 from leadloom.operators.search import has_enough_revenue, is_suitable, reachable, with_employer
 from leadloom.plans.pull import LEAD_FIELDS, PERSON_COLUMNS, with_lead_fields
-from leadloom.plans.screening import all_of, person_tests, screen
+from leadloom.plans.screening import Screening, person_tests
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
@@ -36,12 +41,71 @@ _FAILING = {
 _PERSON_COLUMNS = (*PERSON_COLUMNS, "email", "phone", "full_name")
 
 
+class AccountPull:
+    """The ``searches`` of the account list, the eligible ``people`` and each search's ``picks``.
+
+    Only the people whom an unsettled search asks for are screened. A directory that fits the
+    ``first_range`` is screened whole instead, while the searches are still being prepared. The
+    picks are the same either way.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        contacts: DataFrame,
+        rules: Rules = DEFAULT_RULES,
+        first_range: int = FIRST_RANGE_PEOPLE,
+    ):
+        self._rules = rules
+        self._screening = screening = Screening(tables, rules)
+
+        def directory() -> tuple[DataFrame, list | None]:
+            # Sorted files let a scan skip the pages that lie outside a range.
+            eligible = _eligible(contacts, tables, rules).sortWithinPartitions("contact_id")
+            people, n_people = materialize_observed(eligible, F.count("*"))
+            if n_people > first_range:
+                return people, rising_ranges(people, first_range)
+            screening.add(people)
+            return people, None
+
+        self.searches, (people, ranges) = in_parallel(
+            tables.spark, lambda: _searches(tables, rules), directory
+        )
+        self.people = self.searches.with_title_parts(people)
+        if ranges:
+            self.picks = first_winners(self.searches, self.people, rules, ranges, screening.admit)
+        else:
+            usable = screening.passing(self.people)
+            self.picks = first_winners(self.searches, usable, rules, [F.lit(True)])
+
+    def failures(self) -> DataFrame:
+        """The ``outcome`` of each search that someone fits but that has no pick.
+
+        It names the first test that left nobody, of which the title's is the first. Such a search
+        never settled, so all whom it asks for have been screened.
+        """
+        tests = person_tests(self._rules)
+        n_passed = sum(passed.cast("int") for passed in accumulate(tests.values(), operator.and_))
+        people = self._screening.with_facts(self.people).withColumn("n_passed", n_passed)
+        unanswered = self.searches.keys.join(self.picks, "search_id", "left_anti")
+        # Of people whose titles score alike, only the one who gets furthest counts.
+        alike, furthest = F.expr("if(is_exact, NULL, job_title)"), F.desc("n_passed")
+        pairs = self.searches.meet(unanswered, people, alike, [furthest, "contact_id"])
+        fits = materialize(pairs.select("search_id", "wanted_titles", "job_title", "n_passed"))
+        titled = with_title_score(fits, self._rules.title_threshold, "search_id", "n_passed")
+        stages = fits.selectExpr("search_id", "0 AS stage").union(
+            titled.selectExpr("search_id", "n_passed + 1")
+        )
+        reasons = F.lit([WRONG_TITLE, *(_FAILING[test] for test in tests)])
+        return stages.groupBy("search_id").agg(reasons[F.max("stage")].alias("outcome"))
+
+
 def account_criteria_matches(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each list row: how many eligible people and companies fit it, and the lowest id."""
     searches, people = in_parallel(
         tables.spark,
         lambda: _searches(tables, rules, rough=True),
-        lambda: _eligible(tables.contacts, tables, rules),
+        lambda: materialize(_eligible(tables.contacts, tables, rules)),
     )
     counts = count_matches(searches, searches.with_title_parts(people))
     return searches.per_list_row(counts, "left").fillna(0, ["n_contacts", "n_companies"])
@@ -51,18 +115,9 @@ def account_list_leads(
     tables: Tables, rules: Rules = DEFAULT_RULES, fields: Iterable[str] = LEAD_FIELDS
 ) -> DataFrame:
     """For each list row, one new and reachable person who meets its criteria, if there is one."""
-
-    def usable_people() -> tuple[DataFrame, list[Column]]:
-        people = _eligible(reachable(tables.contacts), tables, rules)
-        facts, ranges = _facts_and_ranges(people, tables, rules)
-        return people.join(facts, "contact_id").where(all_of(person_tests(rules).values())), ranges
-
-    searches, (people, ranges) = in_parallel(
-        tables.spark, lambda: _searches(tables, rules), usable_people
-    )
-    picks = first_winners(searches, searches.with_title_parts(people), rules, ranges)
-    leads = with_lead_fields(picks, tables.of_people("profiles", picks), rules, fields)
-    return searches.per_list_row(leads)
+    pull = AccountPull(tables, reachable(tables.contacts), rules)
+    leads = with_lead_fields(pull.picks, tables.of_people("profiles", pull.picks), rules, fields)
+    return pull.searches.per_list_row(leads)
 
 
 def deliver_account_list(
@@ -73,27 +128,13 @@ def deliver_account_list(
     The outcome of a row without a lead names the first test that left nobody. As CSV, the leads go
     to ``<output_dir>/leads``, and the others with their criteria to ``<output_dir>/unanswered``.
     """
-    tests = person_tests(rules)
-    n_passed = sum(passed.cast("int") for passed in accumulate(tests.values(), operator.and_))
-
-    def tested_people() -> tuple[DataFrame, list[Column]]:
-        people = _eligible(tables.contacts, tables, rules)
-        facts, ranges = _facts_and_ranges(reachable(people), tables, rules)
-        return people.join(facts, "contact_id", "left").withColumn("n_passed", n_passed), ranges
-
-    searches, (people, ranges) = in_parallel(
-        tables.spark, lambda: _searches(tables, rules), tested_people
-    )
-    people = materialize(searches.with_title_parts(people))
-    picks = first_winners(searches, people.where(F.col("n_passed") == len(tests)), rules, ranges)
+    pull = AccountPull(tables, tables.contacts, rules)
+    picks = pull.picks
     profiles, details = (tables.of_people(name, picks) for name in ("profiles", "profile_details"))
     leads = with_lead_fields(picks.drop("company_id"), profiles, rules, PROFILE_FIELDS)
     leads = with_profile_details(leads, picks, details).withColumn("outcome", F.lit(DELIVERED))
 
-    reasons = F.lit([WRONG_TITLE, *(_FAILING[test] for test in tests)])
-    reached = _stages_reached(searches, picks, people, rules)
-    failures = reached.select("search_id", reasons[F.col("stage")].alias("outcome"))
-    answers = searches.per_list_row(union_batches(failures, leads), "left")
+    answers = pull.searches.per_list_row(union_batches(pull.failures(), leads), "left")
     is_lead = F.col("outcome") == DELIVERED
     answers, n_leads, n_unanswered = materialize_observed(
         answers.fillna({"outcome": NO_MATCH}), F.count_if(is_lead), F.count_if(~is_lead)
@@ -118,30 +159,4 @@ def _searches(tables: Tables, rules: Rules, rough: bool = False) -> AccountSearc
 def _eligible(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     suitable = distinct_keys(contacts.where(is_suitable(rules)), _PERSON_COLUMNS)
     eligible = with_employer(suitable, tables.companies).where(has_enough_revenue(rules))
-    return materialize(searchable(eligible, tables.zip_centroids))
-
-
-def _facts_and_ranges(people: DataFrame, tables: Tables, rules: Rules) -> list:
-    return in_parallel(
-        tables.spark,
-        lambda: screen(people, tables.of_people("profiles", people), tables, rules),
-        lambda: rising_ranges(people),
-    )
-
-
-def _stages_reached(
-    searches: AccountSearches, picks: DataFrame, people: DataFrame, rules: Rules
-) -> DataFrame:
-    """For each search that someone fits but that has no pick: how many tests anyone passes.
-
-    The first test is the title's. Of people whose titles score alike, only the furthest counts.
-    """
-    unanswered = searches.keys.join(picks, "search_id", "left_anti")
-    scoring_alike = F.expr("if(is_exact, NULL, job_title)")
-    pairs = searches.meet(unanswered, people, scoring_alike, [F.desc("n_passed"), "contact_id"])
-    fits = materialize(pairs.select("search_id", "wanted_titles", "job_title", "n_passed"))
-    titled = with_title_score(fits, rules.title_threshold, "search_id", "n_passed")
-    stages = fits.selectExpr("search_id", "0 AS stage").union(
-        titled.selectExpr("search_id", "n_passed + 1")
-    )
-    return stages.groupBy("search_id").agg(F.max("stage").alias("stage"))
+    return searchable(eligible, tables.zip_centroids)

@@ -10,12 +10,56 @@ from pyspark.sql import functions as F
 from leadloom.operators import matchback
 from leadloom.operators.addresses import AddressBook, as_places
 from leadloom.operators.profiles import JURISDICTION_FLAGS, may_be_contacted
-from leadloom.operators.search import is_reachable
+from leadloom.operators.rows import union_batches
+from leadloom.operators.search import is_reachable, reachable
 from leadloom.rules import DEFAULT_RULES, Rules
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 from leadloom.sources.tables import Tables
 
 
+class Screening:
+    """Screens people in batches, as a pull comes to need them, and nobody twice.
+
+    People come as stored tables, with one row per ``contact_id``. Those who cannot be reached fail
+    the first test, and so are never looked up.
+    """
+
+    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES):
+        self._tables = tables
+        self._rules = rules
+        self._seen: list[DataFrame] = []
+        self._facts: list[DataFrame] = []
+
+    def add(self, people: DataFrame, id_bounds: tuple[int, int] | None = None) -> None:
+        """Screen people who are all new. Bounds on their ids let the scan of profiles skip rows."""
+        ids = reachable(people).select("contact_id")
+        profiles = self._tables.of_people("profiles", ids)
+        if id_bounds:
+            profiles = profiles.where(F.col("contact_id").between(*id_bounds))
+        self._seen.append(ids)
+        self._facts.append(screen(ids, profiles, self._tables, self._rules))
+
+    def with_facts(self, people: DataFrame, how: str = "left") -> DataFrame:
+        """Add what :func:`person_tests` needs. Someone not screened counts as without a profile."""
+        return people.join(union_batches(*self._facts), "contact_id", how)
+
+    def passing(self, people: DataFrame) -> DataFrame:
+        """Those of some screened people who pass every test."""
+        tested = self.with_facts(people, "inner")
+        return tested.where(all_of(person_tests(self._rules).values())).select(*people.columns)
+
+    def admit(self, people: DataFrame) -> DataFrame:
+        """Those of any people who pass every test, after screening the ones who are new."""
+        people = materialize(reachable(people))
+        new = people
+        if self._seen:
+            new = people.join(union_batches(*self._seen), "contact_id", "left_anti")
+        new, lowest, highest = materialize_observed(new, F.min("contact_id"), F.max("contact_id"))
+        if lowest is not None or not self._facts:
+            self.add(new, (lowest, highest))
+        return self.passing(people)
+
+
 def with_profile_facts(
     people: DataFrame, profiles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

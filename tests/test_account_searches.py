@@ -1,5 +1,7 @@
 """Ranked retrieval and bitmap counts give the rows of the plain search, for far less work."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from leadloom.operators.accounts import AccountSearches, searchable
 from leadloom.operators.bitmaps import count_matches, segment_tallies
 from leadloom.operators.retrieval import first_winners, rising_ranges
 from leadloom.operators.search import eligible_contacts
+from leadloom.plans import screening
+from leadloom.plans.accounts import AccountPull
 from leadloom.queries.matching_sql import with_title_score
+from leadloom.queries.pulls_sql import ACCOUNT_LIST_LEADS
 from leadloom.queries.searches_sql import ACCOUNT_CRITERIA_MATCHES, ACCOUNT_FITS
 from leadloom.sources.schemas import TABLES
 from leadloom.sources.scratch import materialize
@@ -45,7 +50,11 @@ def county(spark, n_people, **wishes):
         accuracy_score=90,
         country="'US'",
         zip=some_zip(2),
+        has_email="true",
     )
+    address = "id || ' Mill Road'"
+    profile = dict(contact_id=person["contact_id"], street=address, zip=person["zip"])
+    site = dict(customer_id="id", service_address=address, service_zip=person["zip"])
     company = dict(
         company_id="id",
         company_name="'C' || id",
@@ -65,6 +74,9 @@ def county(spark, n_people, **wishes):
         zip_centroids=table("zip_centroids", 400, **place),
         companies=table("companies", n_people // 5, **company),
         contacts=table("contacts", n_people, **person),
+        profiles=table("profiles", n_people, **profile),
+        customer_sites=table("customer_sites", n_people, **site).where("customer_id % 7 = 0"),
+        prospects=table("prospects", 0),
         account_list=table("account_list", n_people // 20, **search | wishes),
     )
 
@@ -97,6 +109,19 @@ def meetings(monkeypatch):
     return recorded
 
 
+@pytest.fixture
+def screened(monkeypatch):
+    """Collects the id of everyone whose profile and address are looked up."""
+    ids, screen = [], screening.screen
+
+    def record(people, *args):
+        ids.extend(plain.column(people, "contact_id"))
+        return screen(people, *args)
+
+    monkeypatch.setattr(screening, "screen", record)
+    return ids
+
+
 @pytest.mark.parametrize(
     ("folder", "order", "order_sql"),
     [
@@ -142,6 +167,37 @@ def test_a_settled_search_meets_nobody_else_and_pairs_grow_like_the_data(spark,
     assert n_pairs(40_000) < 13 * n_pairs(4_000)
 
 
+def test_screening_on_demand_gives_the_same_leads_and_reasons(spark, odd_dir, screened):
+    tables = Tables(spark, odd_dir)
+    whole = AccountPull(tables, tables.contacts)
+    everyone = set(screened)
+    screened.clear()
+    on_demand = AccountPull(tables, tables.contacts, first_range=16)
+    assert len(screened) == len(set(screened)) and set(screened) < everyone
+
+    columns = ["list_row_id", "contact_id", "company_id", "title_score"]
+    expected = plain.run_sql(odd_dir, f"SELECT {', '.join(columns)} FROM ({ACCOUNT_LIST_LEADS})")
+    found = on_demand.searches.per_list_row(on_demand.picks).select(*columns)
+    assert plain.bag(found.toArrow()) == plain.bag(expected)
+    assert plain.rows(on_demand.failures()) == plain.rows(whole.failures()) != []
+
+
+def test_a_larger_directory_costs_the_same_list_no_more_screening(spark, screened):
+    def n_screened(n_people):
+        screened.clear()
+        tables = county(spark, n_people, zip="10000 + id % 20", radius_miles=60, titles="'cook'")
+        assert AccountPull(tables, tables.contacts, first_range=512).picks.count() >= 55
+        return len(screened)
+
+    assert n_screened(100_000) < 3 * n_screened(4_000) < 1_000
+
+
+def test_an_empty_list_screens_nobody(spark, odd_dir, table, screened):
+    tables = Tables(spark, odd_dir, account_list=table("account_list"))
+    pull = AccountPull(tables, tables.contacts, first_range=16)
+    assert pull.picks.collect() == pull.failures().collect() == screened == []
+
+
 def test_searches_meet_only_the_first_of_a_huge_company(town, table, meetings):
     staff = town.contacts.where("contact_id = 11")
     staff = staff.withColumn("contact_id", F.expr("explode(sequence(1L, 5000L))"))
@@ -172,3 +228,18 @@ def test_counting_makes_no_row_per_search_and_company(spark):
     (little, few), (much, many) = map(work_and_companies, (4_000, 40_000))
     assert many > 80 * few
     assert much < 11 * little
+
+
+def test_the_visitors_of_one_busy_segment_are_shared_among_tasks(town, table):
+    wishes = (dict(list_row_id=n, zip="02134", radius_miles=n) for n in range(400))
+    tables = Tables(
+        town.spark,
+        account_list=table("account_list", *wishes),
+        companies=town.companies,
+        contacts=town.contacts.where("contact_id = 11"),
+        zip_centroids=town.zip_centroids,
+    )
+    tallies = segment_tallies(*prepared(tables, rough=True), visits_per_copy=10)
+    rows = plain.rows(tallies, "search_id", "n_contacts", F.spark_partition_id())
+    assert [row[:2] for row in rows] == [(n, 1) for n in range(400)]
+    assert max(Counter(task for *_, task in rows).values()) < 200
