@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ from leadloom.sources import files
 from leadloom.sources.scratch import materialize
 
 ARCHIVE_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 _STRETCH_SCHEMA = (
     "path string, start bigint, end bigint, problem string, record_type string, record_id string, "
@@ -74,20 +77,25 @@ def write_warc(
     _name_archives(pages.sparkSession, folder)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> Salvage:
+def read_warc(
+    spark: SparkSession, path: str, payloads: bool = True, block_bytes: int = BLOCK_BYTES
+) -> Salvage:
     """Read all ``.warc`` and ``.warc.gz`` files at or below a path, each in one task.
 
-    ``records`` has a row for every record whose gzip checksum, header, length and block digest
-    hold, wherever it lies. It has the fields of :class:`~leadloom.llm.warc_records.Record`, but no
-    ``payload`` unless ``payloads``. ``gaps`` is the quarantine log: each run of bytes that holds no
-    such record, with the ``problem`` at its start. A record that is stored twice comes twice, and
-    an empty file or folder gives no rows. Spark reads files of up to 2 GB this way.
+    ``records`` has a row for every record whose header, length and block digest hold, wherever it
+    lies; :func:`~leadloom.llm.warc_salvage.salvage` says which are kept of a damaged gzip member.
+    It has the fields of :class:`~leadloom.llm.warc_records.Record`, but no ``payload`` unless
+    ``payloads``. ``gaps`` is the quarantine log: each run of bytes that holds no such record, with
+    the ``problem`` at its start. A record that is stored twice comes twice, and an empty file or
+    folder gives no rows. Spark reads files of up to 2 GB this way, and hands them to Python in
+    blocks of ``block_bytes``, which do not affect the result.
     """
     archives = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         .load(files.literal(path))
-        .select("path", "content")
+        .withColumn("at", F.expr(f"explode(sequence(0, length(content), {block_bytes}))"))
+        .selectExpr("path", f"substring(content, at + 1, {block_bytes}) AS block")
     )
     schema = StructType.fromDDL(_STRETCH_SCHEMA)
     read = partial(_salvage_archives, to_arrow_schema(schema), payloads)
@@ -168,14 +176,19 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
 def _salvage_archives(
     schema: pa.Schema, payloads: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    blocks = (
+        named_block
+        for batch in batches
+        for named_block in zip(batch["path"].to_pylist(), batch["block"], strict=True)
+    )
+
     def sized_rows() -> Iterator[tuple[dict, int]]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for start, end, record, problem in salvage(content.as_py()):
-                    row = record._asdict() if record else {}
-                    payload = row.get("payload") if payloads else None
-                    row.update(path=path, start=start, end=end, problem=problem, payload=payload)
-                    yield row, len(payload or b"") + _ROW_OVERHEAD_BYTES
+        for path, archive in groupby(blocks, itemgetter(0)):
+            for start, end, record, problem in salvage(block.as_py() for _, block in archive):
+                row = record._asdict() if record else {}
+                payload = row.get("payload") if payloads else None
+                row.update(path=path, start=start, end=end, problem=problem, payload=payload)
+                yield row, len(payload or b"") + _ROW_OVERHEAD_BYTES
 
     for rows in _bundles(sized_rows(), SLICE_BYTES):
         yield pa.RecordBatch.from_pylist(rows, schema)

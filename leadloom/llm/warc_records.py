@@ -11,8 +11,8 @@ from urllib.parse import quote
 RESPONSE, REVISIT = "response", "revisit"
 
 VERSION_LINE = rb"WARC/1\.[01]\r\n"
+BLANK_LINE = b"\r\n\r\n"
 
-_BLANK_LINE = b"\r\n\r\n"
 _HEADER = re.compile(VERSION_LINE + rb"((?:[\w-]++:(?:[^\r\n]++|\r\n[ \t])*+\r\n)++)\r\n")
 _MANDATORY = frozenset({"warc-type", "warc-record-id", "warc-date", "content-length"})
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length: *(\d{1,18})\r?$")
@@ -24,6 +24,14 @@ class Damage(Exception):
     """Bytes failed a check. The message names the check."""
 
 
+class CutShort(Damage):
+    """The bytes end before the ``size`` that a record claims."""
+
+    def __init__(self, size: int):
+        super().__init__("record cut short")
+        self.size = size
+
+
 class Record(NamedTuple):
     """What a record says. A revisit has no ``payload``, but the size and digest of the full one."""
 
@@ -46,7 +54,7 @@ def format_record(page: Mapping, original: Mapping | None, payload: bytes, date:
         "Content-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}"
     )
-    block = http_header.encode() + _BLANK_LINE + (b"" if original else payload)
+    block = http_header.encode() + BLANK_LINE + (b"" if original else payload)
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(page, digest, date),
@@ -69,12 +77,15 @@ def format_record(page: Mapping, original: Mapping | None, payload: bytes, date:
         "Content-Length": len(block),
     }
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
+
 
+def parse_record(data: bytes | bytearray, need_digest: bool = False) -> tuple[Record, int]:
+    """The record that ``data`` begins with, and its size. Raises :class:`Damage` if it is unsound.
 
-def parse_record(data: bytes, start: int) -> tuple[Record, int]:
-    """The record at ``start`` and where it ends. Raises :class:`Damage` unless it is sound."""
-    header = _HEADER.match(data, start)
+    With ``need_digest``, so is a record without a block digest that can be verified.
+    """
+    header = _HEADER.match(data)
     if not header:
         raise Damage("no valid header")
     lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
@@ -84,15 +95,17 @@ def parse_record(data: bytes, start: int) -> tuple[Record, int]:
     if not _MANDATORY <= fields.keys() or length is None or length < 0:
         raise Damage("mandatory field missing")
     end = header.end() + length
-    if end + len(_BLANK_LINE) > len(data):
-        raise Damage("record cut short")
-    if not data.startswith(_BLANK_LINE, end):
+    if end + len(BLANK_LINE) > len(data):
+        raise CutShort(end + len(BLANK_LINE))
+    if not data.startswith(BLANK_LINE, end):
         raise Damage("wrong content length")
-    block = data[header.end() : end]
+    block = bytes(data[header.end() : end])
     algorithm, stated = _stated_digest(fields.get("warc-block-digest"))
+    if need_digest and not algorithm:
+        raise Damage("no block digest")
     if algorithm and hashlib.new(algorithm, block).digest() != stated:
         raise Damage("wrong block digest")
-    return _describe(fields, block), end + len(_BLANK_LINE)
+    return _describe(fields, block), end + len(BLANK_LINE)
 
 
 def _describe(fields: Mapping[str, str], block: bytes) -> Record:
@@ -100,7 +113,7 @@ def _describe(fields: Mapping[str, str], block: bytes) -> Record:
     # No checksum covers the header of a plain record, so its content type alone is not trusted.
     is_answer = fields["warc-type"] != "resource" and block.startswith(b"HTTP/")
     if is_answer or fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = block.partition(_BLANK_LINE)
+        http_header, _, payload = block.partition(BLANK_LINE)
     if fields["warc-type"] == REVISIT:
         length = _HTTP_LENGTH.search(http_header)
         algorithm, stated = _stated_digest(fields.get("warc-payload-digest"))

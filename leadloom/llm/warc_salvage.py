@@ -3,23 +3,40 @@
 An archive is a row of gzip members, of plain records, or of both. Whatever fails a check is
 quarantined: the reader searches from the next byte for the start of a member or a version line,
 and resumes at the first one that passes all checks. Every byte thus ends up in exactly one stretch.
+
+The archive streams by in blocks. The reader holds one compressed member and one record at a time,
+the latter at the length that its header claims, however much a member inflates to.
 """
 
 import re
+import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-from leadloom.llm.warc_records import VERSION_LINE, Damage, Record, parse_record
+from leadloom.llm.warc_records import (
+    BLANK_LINE,
+    VERSION_LINE,
+    CutShort,
+    Damage,
+    Record,
+    parse_record,
+)
 
 GZIP_WINDOW = zlib.MAX_WBITS | 16
 
 _MEMBER_START = b"\x1f\x8b\x08"
 _ANY_START = re.compile(re.escape(_MEMBER_START) + b"|" + VERSION_LINE)
 _VERSION_LINE = re.compile(VERSION_LINE)
+_START_BYTES = len(b"WARC/1.1\r\n")
+_NO_START = "no member or version line"
 
 _INFLATE_BYTES = 1 << 13
 
+# The content of a larger member is not kept while its checksum is verified, but inflated again.
+_KEPT_CONTENT_BYTES = 4 << 20
+
 
 class Stretch(NamedTuple):
     """The bytes from ``start`` up to ``end``: a sound ``record``, or a gap and its ``problem``.
@@ -33,48 +50,133 @@ class Stretch(NamedTuple):
     problem: str | None = None
 
 
-def salvage(data: bytes) -> Iterator[Stretch]:
-    """The sound records of an archive and the gaps between them, in order."""
-    return _scan(data, _ANY_START)
-
+def salvage(archive: bytes | Iterable[bytes]) -> Iterator[Stretch]:
+    """The sound records of an archive, given whole or in blocks, and the gaps between them.
 
-def _scan(data: bytes, possible_start: re.Pattern) -> Iterator[Stretch]:
-    position, gap = 0, None
-    while position < len(data):
+    Of a damaged member with several records, such as a file that was compressed as a whole, those
+    are kept that have a right block digest and are not the last to begin in it.
+    """
+    return _scan(_Window([archive] if isinstance(archive, bytes) else archive), _ANY_START)
+
+
+class _Window:
+    """The ``data`` from ``offset`` on that has been read so far from a stream of blocks."""
+
+    def __init__(self, blocks: Iterable[bytes]):
+        self._blocks = filter(None, blocks)
+        self.data = bytearray()
+        self.offset = 0
+
+    def fill(self, size: int) -> bool:
+        """Read on until there are ``size`` bytes, and tell whether there are."""
+        while len(self.data) < size and (block := next(self._blocks, None)):
+            self.data += block
+        return len(self.data) >= size
+
+    def fill_through(self, mark: bytes) -> None:
+        searched = 0
+        while self.data.find(mark, max(searched - len(mark), 0)) < 0:
+            searched = len(self.data)
+            if not self.fill(searched + 1):
+                return
+
+    def advance(self, size: int) -> None:
+        del self.data[:size]
+        self.offset += size
+
+    def seek(self, start: re.Pattern) -> None:
+        """Advance to the next match, or to the end."""
+        while not (found := start.search(self.data)):
+            self.advance(max(len(self.data) - _START_BYTES, 0))
+            if not self.fill(len(self.data) + 1):
+                break
+        self.advance(found.start() if found else len(self.data))
+
+
+class _Member:
+    """The gzip member at the front of a window, with its ``problem`` if it fails a check."""
+
+    def __init__(self, window: _Window):
+        self._window = window
+        self._smooth_bytes = sys.maxsize
+        self._consumed = 0
+        self.problem: str | None = None
+
+    def read(self) -> tuple[Iterator[Stretch], int]:
+        """What can be trusted of the content, and how many bytes of the archive that takes."""
+        kept, content_bytes = [], 0
+        for piece in self._inflate():
+            content_bytes += len(piece)
+            if content_bytes <= _KEPT_CONTENT_BYTES:
+                kept.append(piece)
+        if self.problem:
+            return self._rescue()
+        content = kept if content_bytes <= _KEPT_CONTENT_BYTES else self._inflate()
+        return _scan(_Window(content), _VERSION_LINE), self._consumed
+
+    def _rescue(self) -> tuple[Iterator[Stretch], int]:
+        def parts(limit: int = sys.maxsize) -> Iterator[Stretch]:
+            return _scan(_Window(self._inflate(limit)), _VERSION_LINE, need_digest=True)
+
+        self._smooth_bytes = self._consumed
+        followed = (a.end for a, b in pairwise(parts()) if a.record and b.problem != _NO_START)
+        trusted_bytes = max(followed, default=0)
+        if not trusted_bytes:
+            raise Damage(self.problem)
+        size = max(self._consumed for _ in self._inflate(trusted_bytes))
+        return parts(trusted_bytes), size
+
+    def _inflate(self, limit: int = sys.maxsize) -> Iterator[bytes]:
+        inflater, self._consumed = zlib.decompressobj(GZIP_WINDOW), 0
+        while limit and not inflater.eof:
+            # A call that fails gives none of its output, so a known fault is approached bytewise.
+            end = self._consumed + (_INFLATE_BYTES if self._consumed < self._smooth_bytes else 1)
+            self._window.fill(end)
+            chunk = self._window.data[self._consumed : end]
+            if not chunk:
+                self.problem = "gzip member cut short"
+                return
+            try:
+                piece = inflater.decompress(chunk, limit)
+            except zlib.error:
+                self.problem = "corrupt gzip member"
+                return
+            self._consumed += len(chunk) - len(inflater.unused_data or inflater.unconsumed_tail)
+            limit -= len(piece)
+            yield piece
+
+
+def _scan(window: _Window, starts: re.Pattern, need_digest: bool = False) -> Iterator[Stretch]:
+    gap_start, problem = 0, None
+    while window.fill(_START_BYTES) or window.data:
         try:
-            if not possible_start.match(data, position):
-                raise Damage("no member or version line")
-            found, end = _read_at(data, position)
+            if not starts.match(window.data):
+                raise Damage(_NO_START)
+            parts, size, problem_after = _read_front(window, need_digest)
         except Damage as damage:
-            gap = gap or Stretch(position, len(data), problem=str(damage))
-            candidate = possible_start.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            problem = problem or str(damage)
+            window.advance(1)
+            window.seek(starts)
             continue
-        if gap:
-            yield gap._replace(end=position)
-        yield from found
-        position, gap = end, None
-    if gap:
-        yield gap
-
-
-def _read_at(data: bytes, start: int) -> tuple[Iterator[Stretch], int]:
-    if data.startswith(_MEMBER_START, start):
-        content, end = _inflate(data, start)
-        return (part._replace(start=start, end=end) for part in _scan(content, _VERSION_LINE)), end
-    record, end = parse_record(data, start)
-    return iter([Stretch(start, end, record)]), end
-
-
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the member at ``start``, if its checksum and size hold, and where it ends."""
-    inflater, parts = zlib.decompressobj(GZIP_WINDOW), []
-    for position in range(start, len(data), _INFLATE_BYTES):
-        chunk = data[position : position + _INFLATE_BYTES]
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-        if inflater.eof:
-            return b"".join(parts), position + len(chunk) - len(inflater.unused_data)
-    raise Damage("gzip member cut short")
+        start = window.offset
+        if problem:
+            yield Stretch(gap_start, start, problem=problem)
+        yield from (Stretch(start, start + size, part.record, part.problem) for part in parts)
+        window.advance(size)
+        gap_start, problem = window.offset, problem_after
+    if problem:
+        yield Stretch(gap_start, window.offset, problem=problem)
+
+
+def _read_front(window: _Window, need_digest: bool) -> tuple[Iterable[Stretch], int, str | None]:
+    """What begins at the window's front, its size, and the problem of a member that broke off."""
+    if window.data.startswith(_MEMBER_START):
+        member = _Member(window)
+        return *member.read(), member.problem
+    window.fill_through(BLANK_LINE)
+    try:
+        record, size = parse_record(window.data, need_digest)
+    except CutShort as short:
+        window.fill(short.size)
+        record, size = parse_record(window.data, need_digest)
+    return [Stretch(0, size, record)], size, None

@@ -2,6 +2,9 @@
 
 import gzip
 import hashlib
+import re
+import tracemalloc
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate, pairwise
@@ -124,6 +127,50 @@ def test_members_with_several_records_or_none_and_a_cut_off_end():
     assert outline(data) == [1, "no member or version line", 2, "gzip member cut short"]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.floats(0, 1), st.integers(0, 900), st.binary(max_size=40), st.integers(1, 700))
+def test_blocks_of_any_size_give_the_same_stretches(where, n_cut, junk, block_bytes):
+    several = gzip.compress(record(3) + record(4) + record(5), mtime=0)
+    data = record(1) + gzip.compress(record(2), mtime=0) + several + record(6, DECOY)
+    first = int(where * len(data))
+    damaged = data[:first] + junk + data[first + n_cut :]
+    blocks = (damaged[at : at + block_bytes] for at in range(0, len(damaged) + 1, block_bytes))
+    assert list(salvage(blocks)) == list(salvage(damaged))
+
+
+@settings(deadline=None, max_examples=100)
+@given(st.floats(0.01, 0.999), st.sampled_from([0, 6]))
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_a_cut(where, level):
+    whole = gzip.compress(b"".join(map(record, range(60))), level, mtime=0)
+    data = whole[: int(where * len(whole))]
+    n_begun = zlib.decompressobj(31).decompress(data).count(b"WARC/1.1\r\n")
+    found = list(salvage(data))
+    kept = [part.record.page_id for part in found if part.record]
+    assert kept == list(range(len(kept))) and len(kept) >= n_begun - 1
+    assert "gzip member cut short" in [part.problem for part in found]
+    bounds = list(dict.fromkeys(part[:2] for part in found))
+    assert [0, *(end for _, end in bounds)] == [*(start for start, _ in bounds), len(data)]
+
+
+def test_a_member_with_a_wrong_checksum_keeps_only_what_a_digest_vouches_for():
+    unsigned = re.sub(rb"WARC-Block-Digest: .*\n", b"", record(2))
+    member = gzip.compress(record(1) + unsigned + record(3) + record(4))
+    assert outline(member) == [1, 2, 3, 4]
+    damaged = member[:-8] + bytes(8) + record(5)
+    assert outline(damaged) == [1, "no block digest", 3, "corrupt gzip member", 5]
+
+
+def test_memory_grows_neither_with_the_archive_nor_with_what_a_member_inflates_to():
+    bomb = gzip.compress(record(1) + bytes(200 << 20) + record(2), 1)
+    blocks = [bomb, *[record(3, "x" * (1 << 20))] * 100]
+    tracemalloc.start()
+    found = outline(blocks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [1, "no member or version line", 2, *[3] * 100]
+    assert peak < 20 << 20
+
+
 def test_a_record_of_another_tool():
     header = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2020\r\n"
@@ -134,7 +181,10 @@ def test_a_record_of_another_tool():
     assert (part.record.record_type, part.record.payload) == ("resource", b"hello")
 
 
-def test_gaps_are_logged_by_file_and_a_lost_response_leaves_its_revisit_empty(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_gaps_are_logged_by_file_and_a_lost_response_leaves_its_revisit_empty(
+    spark, tmp_path, block_bytes
+):
     pages = plain.frame(spark, [(1, "a", COPIED), (2, "b", COPIED), (3, "c", "kept")], PAGE)
     write_warc(pages.coalesce(1), str(tmp_path / "sound"))
     (data,) = (file.read_bytes() for file in tmp_path.glob("sound/*.warc.gz"))
@@ -145,7 +195,7 @@ def test_gaps_are_logged_by_file_and_a_lost_response_leaves_its_revisit_empty(sp
     (folder / "b.warc").write_bytes(record(4, "plain"))
     (folder / "c.warc").write_bytes(b"")
 
-    records, gaps = read_warc(spark, str(folder))
+    records, gaps = read_warc(spark, str(folder), block_bytes=block_bytes)
     expected = [(f"file:{folder}/a.warc.gz", lost.start, lost.end, "corrupt gzip member")]
     assert plain.rows(gaps) == expected
     restored = plain.rows(resolve_revisits(records), "page_id", "payload")
