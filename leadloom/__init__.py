@@ -6,10 +6,10 @@ from pyspark import cloudpickle
 
 from leadloom.errors import InputError
 from leadloom.rules import Rules
-from leadloom.sources.store import StoredTables, build_store
+from leadloom.sources.store import StoredTables, build_store, update_store
 from leadloom.sources.tables import Tables
 
-__all__ = ["InputError", "Rules", "StoredTables", "Tables", "build_store"]
+__all__ = ["InputError", "Rules", "StoredTables", "Tables", "build_store", "update_store"]
 
 # The few Python functions that run inside tasks travel with the task, so executors need
 # numpy, pandas and pyarrow but no copy of this package.

@@ -19,6 +19,7 @@ from leadloom.queries import (
     selection,
     streams,
     tuning,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +32,7 @@ MODULES = (
     matching,
     responses,
     inputs,
+    upkeep,
     markets,
     tuning,
     streams,

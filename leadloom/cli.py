@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from leadloom.catalog import QUERIES
 from leadloom.errors import InputError
 from leadloom.operators.quotas import PULLS
-from leadloom.plans import ledger
+from leadloom.plans import ledger, upkeep
 from leadloom.plans.accounts import deliver_account_list
 from leadloom.plans.branch import run_branch_pull
 from leadloom.plans.history import load_profile_history
@@ -28,7 +28,7 @@ from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.lasting import publish_table
 from leadloom.sources.scratch import scratch_scope
 from leadloom.sources.sheets import CODES_HEADING
-from leadloom.sources.store import build_store, open_tables
+from leadloom.sources.store import KEYS, StoredTables, build_store, open_tables, update_store
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import read_stream
 from leadloom.streaming.people import CompanyBestContact, Matchback
@@ -116,6 +116,30 @@ def _store(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
     print(f"store: {folder}")
 
 
+def _update(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
+    """Put the data's rows of one table into the store at the output, and remove given keys."""
+    rows = tables.optional(args.table)
+    if rows is None and not args.removed:
+        raise InputError(f"there is no {tables.path(args.table)}, and nothing to remove")
+    removed = tables.spark.read.parquet(args.removed) if args.removed else None
+    update_store(tables.spark, args.output, args.table, rows, removed)
+    print(f"{args.table} updated: {args.output}")
+
+
+def _enrich(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
+    """Put the newest saved enrichments into the profiles of the store at the output."""
+    stored = StoredTables(tables.spark, args.output)
+    changes = upkeep.apply_enrichments(stored, tables.saved_responses)
+    print(f"{changes.count()} profiles changed: {args.output}")
+
+
+def _retire(args: argparse.Namespace, tables: Tables, rules: Rules) -> None:
+    """Take the prospects that have become customers off the store at the output."""
+    stored = StoredTables(tables.spark, args.output, args.data, verify=True)
+    retired = upkeep.retire_converted_prospects(stored, rules)
+    print(f"{retired.count()} prospects retired: {args.output}")
+
+
 def _history(args: argparse.Namespace, tables: Tables, _: Rules) -> None:
     """Add the vendor's saved answers to the history of each person's profile."""
     history = load_profile_history(tables.saved_responses, args.output)
@@ -197,6 +221,14 @@ def _parser() -> argparse.ArgumentParser:
     store = add("store", _store, takes_rules=False)
     store.add_argument("--buckets", type=int, help="files of profiles; default: by their number")
     store.add_argument("--zip-digits", type=int, choices=range(1, 6), help="that name a folder")
+    store.add_argument("--store", help="take the tables from this store, with its changes")
+
+    update = add("update", _update, takes_rules=False)
+    update.add_argument("table", choices=KEYS)
+    update.add_argument("--removed", help="Parquet table of the keys whose rows go")
+    add("enrich", _enrich, takes_rules=False)
+    retire = add("retire", _retire, takes_rules=False)
+    retire.add_argument("--rules", help="JSON file that overrides default rules")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -5,7 +5,9 @@ shuffles the wide rows, and a lookup of a few people opens only their buckets. C
 prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and the areas where
 a run's leads work become a partition filter.
 
-A store is a snapshot. Build it again when the tables change, which publishes a new version.
+A store is built once for each delivery of data, which publishes a new version. Between deliveries,
+*changes* replace the rows of some keys. They lie beside the table in the same layout and are merged
+in as it is read, so an update never rewrites the table, and joins and lookups stay cheap.
 """
 
 import json
@@ -13,6 +15,7 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +27,20 @@ from leadloom.functions.text import clean_zip
 from leadloom.session import in_parallel
 from leadloom.sources import files
 from leadloom.sources.lasting import Versions
-from leadloom.sources.scratch import scratch_folder
+from leadloom.sources.scratch import materialize, scratch_folder
 from leadloom.sources.tables import Tables
 
 BY_PERSON = ("profiles", "profile_details")
 BY_AREA = {"customer_sites": ("service_zip", "billing_zip"), "prospects": ("zip",)}
 
+# A change replaces all rows that share this column's value.
+KEYS = {
+    "profiles": "contact_id",
+    "profile_details": "contact_id",
+    "customer_sites": "customer_id",
+    "prospects": "prospect_id",
+}
+
 # Up to this many people are looked up by a list of their ids, which the file scan can use.
 MAX_LISTED_IDS = 2_000
 
@@ -39,6 +50,35 @@ _FEWEST_BUCKETS, _MOST_BUCKETS, _MOST_DIGITS = 32, 100_000, 4
 
 _LAYOUT_FILE = "_LAYOUT.json"
 _NO_AREA = -1
+_IS_CHANGE = "_is_store_change"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How one version of a store files its tables and their changes."""
+
+    n_buckets: int
+    zip_digits: int
+    schemas: dict[str, dict]
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.schemas[name])
+
+    def write(self, name: str, rows: DataFrame, location: str) -> None:
+        if name in BY_PERSON:
+            _write_by_person(rows, location, self.n_buckets)
+        else:
+            _write_by_area(rows, location, BY_AREA[name], self.zip_digits)
+
+    def open(self, spark: SparkSession, name: str, location: str) -> DataFrame:
+        if name in BY_PERSON:
+            return _open_by_person(spark, location, self.schema(name), self.n_buckets)
+        filed = self.schema(name).add("home_area", "integer").add("area", "integer")
+        return spark.read.schema(filed).parquet(files.literal(location))
+
+    def open_keys(self, spark: SparkSession, name: str, location: str) -> DataFrame:
+        key = StructType([self.schema(name)[KEYS[name]]])
+        return spark.read.schema(key).parquet(files.literal(location))
 
 
 def build_store(
@@ -68,20 +108,54 @@ def build_store(
     n_buckets = n_buckets or min(max(n_files(BY_PERSON), _FEWEST_BUCKETS), _MOST_BUCKETS)
     zip_digits = zip_digits or min(math.floor(math.log10(n_files(BY_AREA))) + 1, _MOST_DIGITS)
 
-    def write(folder: str, name: str) -> None:
-        if name in BY_PERSON:
-            _write_by_person(given[name], f"{folder}/{name}", n_buckets)
-        else:
-            _write_by_area(given[name], f"{folder}/{name}", BY_AREA[name], zip_digits)
-
+    schemas = {name: rows.schema.toNullable().jsonValue() for name, rows in given.items()}
+    layout = _Layout(n_buckets, zip_digits, schemas)
     with Versions(spark, path).publish() as folder:
-        in_parallel(spark, *(partial(write, folder, name) for name in given))
-        schemas = {name: rows.schema.toNullable().jsonValue() for name, rows in given.items()}
-        layout = {"n_buckets": n_buckets, "zip_digits": zip_digits, "schemas": schemas}
-        files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        writes = (partial(layout.write, name, given[name], f"{folder}/{name}") for name in given)
+        in_parallel(spark, *writes)
+        files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
     return folder
 
 
+def update_store(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    rows: DataFrame | None = None,
+    removed: DataFrame | None = None,
+) -> None:
+    """Change one table of a store, at a cost that depends only on the changes since it was built.
+
+    ``rows`` take the place of all stored rows that have one of their ``KEYS``, or are added. The
+    keys in ``removed`` lose their rows, unless ``rows`` has new ones. Readers who open the store
+    see all of an update or none of it, and applying it again changes nothing.
+
+    Replaced and removed rows stay in the files. To fold the changes in, or to erase someone for
+    good, build the store again from its own :class:`StoredTables` and delete the old version.
+    """
+    version, layout = _current_version(spark, path)
+    if name not in layout.schemas:
+        raise InputError(f"the store at {path} does not hold {name}")
+    key, schema = KEYS[name], layout.schema(name)
+    rows = _conformed(spark.createDataFrame([], schema) if rows is None else rows, schema, name)
+    keys = rows.select(key)
+    if name in BY_PERSON and (twice := keys.groupBy(key).count().where("count > 1").first()):
+        raise InputError(f"the changes to {name} have {key} {twice[key]} more than once")
+    if removed is not None:
+        keys = keys.union(_conformed(removed, keys.schema, name))
+    if not keys.where(F.isnull(key)).isEmpty():
+        raise InputError(f"a change to {name} has no {key}")
+
+    changes = _changes(spark, version, name)
+    if earlier := changes.current():
+        standing = _each_once(name, layout.open(spark, name, f"{earlier}/rows"))
+        rows = rows.unionByName(standing.join(keys, key, "left_anti"))
+        keys = keys.union(layout.open_keys(spark, name, f"{earlier}/keys"))
+    with changes.publish() as folder:
+        layout.write(name, rows.withColumn(_IS_CHANGE, F.lit(True)), f"{folder}/rows")
+        keys.distinct().write.parquet(f"{folder}/keys")
+
+
 class StoredTables(Tables):
     """Inputs that come from a ``store``'s current version, if it has them and they aren't given."""
 
@@ -93,20 +167,12 @@ class StoredTables(Tables):
         verify: bool = False,
         **frames: DataFrame,
     ):
-        version = Versions(spark, store).current()
-        if version is None:
-            raise InputError(f"there is no finished store at {store}")
-        layout = json.loads(files.read_text(spark, f"{version}/{_LAYOUT_FILE}"))
-        self._zip_digits, self._stored, whole = layout["zip_digits"], {}, {}
-        for name in layout["schemas"].keys() - frames.keys():
-            schema, location = StructType.fromJson(layout["schemas"][name]), f"{version}/{name}"
-            if name in BY_PERSON:
-                rows = whole[name] = _open_by_person(spark, location, schema, layout["n_buckets"])
-            else:
-                filed = schema.add("home_area", "integer").add("area", "integer")
-                rows = spark.read.schema(filed).parquet(files.literal(location))
-                whole[name] = rows.where("area = home_area").drop("area", "home_area")
-            self._stored[name] = rows
+        self.store = store
+        version, layout = _current_version(spark, store)
+        self._zip_digits = layout.zip_digits
+        names = layout.schemas.keys() - frames.keys()
+        self._stored = {name: _with_changes(spark, version, layout, name) for name in names}
+        whole = {name: _each_once(name, rows) for name, rows in self._stored.items()}
         super().__init__(spark, folder, verify, **whole, **frames)
 
     def of_people(self, name: str, people: DataFrame) -> DataFrame | None:
@@ -145,6 +211,46 @@ def scratch_store(spark: SparkSession, folder: str, *names: str) -> StoredTables
     return StoredTables(spark, store, folder)
 
 
+def _current_version(spark: SparkSession, path: str) -> tuple[str, _Layout]:
+    version = Versions(spark, path).current()
+    if version is None:
+        raise InputError(f"there is no finished store at {path}")
+    return version, _Layout(**json.loads(files.read_text(spark, f"{version}/{_LAYOUT_FILE}")))
+
+
+def _changes(spark: SparkSession, version: str, name: str) -> Versions:
+    """All changes to a table so far: the ``keys`` that they touch, and those keys' ``rows``."""
+    return Versions(spark, f"{version}/changes/{name}")
+
+
+def _with_changes(spark: SparkSession, version: str, layout: _Layout, name: str) -> DataFrame:
+    changes = _changes(spark, version, name).current()
+    if changes is None:
+        return layout.open(spark, name, f"{version}/{name}")
+    key, touched = KEYS[name], layout.open_keys(spark, name, f"{changes}/keys")
+    if name in BY_AREA:
+        untouched = layout.open(spark, name, f"{version}/{name}").join(touched, key, "left_anti")
+        return layout.open(spark, name, f"{changes}/rows").unionByName(untouched)
+    # A union would lose the buckets, so both folders are scanned as one table.
+    both = f"{version}/{{{name},{changes.removeprefix(version + '/')}/rows}}"
+    flagged = layout.schema(name).add(_IS_CHANGE, "boolean")
+    rows = _open_by_person(spark, both, flagged, layout.n_buckets)
+    is_replaced = (rows[key] == touched[key]) & F.isnull(_IS_CHANGE)
+    return rows.join(touched, is_replaced, "left_anti").drop(_IS_CHANGE)
+
+
+def _each_once(name: str, filed: DataFrame) -> DataFrame:
+    return filed if name in BY_PERSON else filed.where("area = home_area").drop("area", "home_area")
+
+
+def _conformed(changes: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Changes in the stored columns and types, computed once so that all readings agree."""
+    given = {column.lower() for column in changes.columns}
+    if missing := [column for column in schema.names if column.lower() not in given]:
+        raise InputError(f"the changes to {name} lack the columns {missing}")
+    return materialize(changes.to(schema))
+
+
 def _write_by_person(rows: DataFrame, location: str, n_buckets: int) -> None:
     # Dealt like the buckets, each task writes one file, which is therefore sorted as a whole.
     writer = rows.repartition(n_buckets, "contact_id").write.format("parquet")
