@@ -5,7 +5,8 @@ shapes go to the agenda of :mod:`leadloom.llm.derivation`, and Spark applies the
 
 No task holds more than a *piece* of a conversation's rows. An ordinary conversation is one piece.
 Each piece of a longer one offers its lightest repair between any two states, and the same agenda
-then chooses among the offers, which gives the result of repairing the conversation at once.
+then chooses among the offers, which gives the result of repairing the conversation at once. Where
+the pieces are too many for one agenda, *runs* of them make joint offers, and so on up a tree.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import batched, groupby
 from operator import itemgetter
-from string import whitespace
+from string import ascii_lowercase, whitespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,11 +38,14 @@ from leadloom.llm.derivation import (
 from leadloom.sources.scratch import materialize
 
 PIECE_ROWS = 1024
+RUN_PIECES = 1024
 
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
 _PIECE = ["conversation", "piece"]
+_OFFERS = "array<struct<cost: bigint, audit: string, entry: int, exit: int>>"
+_STATES = "array<struct<piece: bigint, entry: int, exit: int>>"
 _ILLEGAL_PAIR = "(?!su|ua|au).(?=.)"
 _REPORTS_PER_BATCH = 4096
 
@@ -153,16 +157,26 @@ def _split_pieces(rows: DataFrame, costs: EditCosts, piece_rows: int) -> DataFra
     pieces = pieces.join(materialize(seams), _PIECE).withColumns(
         {"shape": F.concat("shape", "ending"), "initials": F.concat("initial_before", "initials")}
     )
-    offered = F.struct("piece", _offers(F.col("shape"), costs).alias("offers"))
-    chosen = (
-        pieces.select("conversation", offered.alias("offered"))
-        .groupBy("conversation")
-        .agg(F.sort_array(F.collect_list("offered")).alias("offered"))
-        .select("conversation", F.inline(_choose_offers(F.col("offered"))))
-    )
+    offers = _row_by_row(lambda shape: _lettered(repairs_of(shape, costs)), _OFFERS, "shape")
+    chosen = _chosen_states(pieces.select(*_PIECE, offers.alias("offers")))
     return pieces.join(chosen, _PIECE).withColumn("whole", F.lit(False))
 
 
+def _chosen_states(pieces: DataFrame) -> DataFrame:
+    """The ``entry`` and ``exit`` of that one of each piece's ``offers`` which the repair takes."""
+    offered = F.sort_array(F.collect_list(F.struct("piece", "offers"))).alias("offered")
+    if pieces.groupBy("conversation").count().where(F.col("count") > RUN_PIECES).isEmpty():
+        runs = pieces.groupBy("conversation").agg(offered)
+        runs = runs.withColumns({"entry": F.lit(OPENING), "exit": F.lit(CLOSED)})
+    else:
+        runs = pieces.groupBy("conversation", F.expr(f"piece div {RUN_PIECES}")).agg(offered)
+        runs = materialize(runs.toDF(*_PIECE, "offered"))
+        joint = _row_by_row(lambda run: _lettered(_joint_repairs(run)), _OFFERS, "offered")
+        runs = runs.join(_chosen_states(runs.select(*_PIECE, joint.alias("offers"))), _PIECE)
+    taken = _row_by_row(_offers_taken, _STATES, "offered", "entry", "exit")
+    return runs.select("conversation", F.inline(taken))
+
+
 def _gather(marked: DataFrame) -> DataFrame:
     """For each piece: its ``rows`` in order, with their faults, its ``initials`` and ``shape``."""
     bare = F.rtrim("text", F.lit(whitespace))
@@ -218,26 +232,22 @@ def _edits_between(costs: EditCosts, shape: str, entry: int, exit: int) -> tuple
     return repair.cost, repair.audit, list(repaired_turns(shape, repair))
 
 
-def _offers(shape: Column, costs: EditCosts) -> Column:
-    """A piece's lightest repairs, in which one letter stands for the audit and sorts like it."""
-
-    def lettered(shape: str) -> list[Repair]:
-        by_audit = sorted(repairs_of(shape, costs), key=lambda repair: repair.audit)
-        return [repair._replace(audit=chr(ord("a") + n)) for n, repair in enumerate(by_audit)]
+def _lettered(repairs: Iterable[Repair]) -> list[Repair]:
+    """Repairs as offers, in which one letter stands for the audit and sorts like it."""
+    by_audit = sorted(repairs, key=lambda repair: repair.audit)
+    return [repair._replace(audit=ascii_lowercase[n]) for n, repair in enumerate(by_audit)]
 
-    result = "array<struct<cost: bigint, audit: string, entry: int, exit: int>>"
-    return _row_by_row(lettered, result, shape)
 
+def _joint_repairs(run: list[dict]) -> Iterator[Repair]:
+    return lightest_repairs([[Repair(**offer) for offer in piece["offers"]] for piece in run])
 
-def _choose_offers(offered: Column) -> Column:
-    def choose(pieces: list[dict]) -> list[tuple[int, int, int]]:
-        offers = [{offer["audit"]: Repair(**offer) for offer in p["offers"]} for p in pieces]
-        repairs = lightest_repairs([list(lettered.values()) for lettered in offers])
-        letters = next(repair.audit for repair in repairs if repair.entry == OPENING)
-        taken = zip(pieces, map(dict.get, offers, letters), strict=True)
-        return [(piece["piece"], offer.entry, offer.exit) for piece, offer in taken]
 
-    return _row_by_row(choose, "array<struct<piece: bigint, entry: int, exit: int>>", offered)
+def _offers_taken(run: list[dict], entry: int, exit: int) -> list[dict]:
+    best = next(way for way in _joint_repairs(run) if (way.entry, way.exit) == (entry, exit))
+    return [
+        {"piece": piece["piece"], **piece["offers"][ascii_lowercase.index(letter)]}
+        for piece, letter in zip(run, best.audit, strict=True)
+    ]
 
 
 def _row_by_row(

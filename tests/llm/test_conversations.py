@@ -56,6 +56,13 @@ def test_odd_rows_get_the_best_of_all_repairs_in_pieces_of_any_size(spark, costs
     assert Counter(map(tuple, report.collect())) == Counter(expected)
 
 
+def test_a_tree_of_runs_gives_the_best_of_all_repairs(spark, monkeypatch):
+    monkeypatch.setattr("leadloom.llm.conversations.RUN_PIECES", 5)
+    report = report_repairs(repair_conversations(frame(spark, CONVERSATIONS), piece_rows=2))
+    expected = [(n, *brute.repairs(rows)) for n, rows in CONVERSATIONS.items()]
+    assert Counter(map(tuple, report.collect())) == Counter(expected)
+
+
 def test_a_repair_worked_out_by_hand(spark):
     rows = [
         (0, "system", "Be brief."),
