@@ -1,7 +1,7 @@
 """A store of the large lookup tables, laid out so that a pull reads only what it needs.
 
 Profiles and their details are bucketed and sorted by ``contact_id``. A join with them never
-shuffles the wide rows, and a lookup of a few people opens only their buckets. Customer sites and
+shuffles the wide rows, and a lookup of some people opens only their buckets. Customer sites and
 prospects are filed in a folder per *area*, the leading digits of the clean ZIP, and the areas where
 a run's leads work become a partition filter.
 
@@ -41,7 +41,7 @@ KEYS = {
     "prospects": "prospect_id",
 }
 
-# Up to this many people are looked up by a list of their ids, which the file scan can use.
+# Up to this many people are looked up by a list of their ids, which also skips pages in a bucket.
 MAX_LISTED_IDS = 2_000
 
 # What a store aims at unless it is told its buckets and digits. Spark allows 100,000 buckets.
@@ -50,7 +50,7 @@ _FEWEST_BUCKETS, _MOST_BUCKETS, _MOST_DIGITS = 32, 100_000, 4
 
 _LAYOUT_FILE = "_LAYOUT.json"
 _NO_AREA = -1
-_IS_CHANGE = "_is_store_change"
+_IS_CHANGE, _BUCKET = "_is_store_change", "_store_bucket"
 
 
 @dataclass(frozen=True)
@@ -169,7 +169,7 @@ class StoredTables(Tables):
     ):
         self.store = store
         version, layout = _current_version(spark, store)
-        self._zip_digits = layout.zip_digits
+        self._n_buckets, self._zip_digits = layout.n_buckets, layout.zip_digits
         names = layout.schemas.keys() - frames.keys()
         self._stored = {name: _with_changes(spark, version, layout, name) for name in names}
         whole = {name: _each_once(name, rows) for name, rows in self._stored.items()}
@@ -180,10 +180,12 @@ class StoredTables(Tables):
         if name not in self._stored:
             return rows
         ids = [row[0] for row in people.select("contact_id").distinct().take(MAX_LISTED_IDS + 1)]
-        if len(ids) > MAX_LISTED_IDS:
-            return rows
-        listed = ", ".join(f"{contact_id}L" for contact_id in ids if contact_id is not None)
-        return rows.where(f"contact_id IN ({listed})" if listed else "false")
+        if len(ids) <= MAX_LISTED_IDS:
+            return rows.where(_is_among("contact_id", ids))
+        contact_id = F.col("contact_id").cast(rows.schema["contact_id"].dataType)
+        buckets = people.select(F.pmod(F.hash(contact_id), F.lit(self._n_buckets))).distinct()
+        wanted = [bucket for (bucket,) in buckets.collect()]
+        return self._stored[name].where(_is_among(_BUCKET, wanted)).drop(_BUCKET)
 
     def near(self, name: str, places: DataFrame) -> DataFrame:
         if name not in self._stored:
@@ -240,7 +242,15 @@ def _with_changes(spark: SparkSession, version: str, layout: _Layout, name: str)
 
 
 def _each_once(name: str, filed: DataFrame) -> DataFrame:
-    return filed if name in BY_PERSON else filed.where("area = home_area").drop("area", "home_area")
+    if name in BY_PERSON:
+        return filed.drop(_BUCKET)
+    return filed.where("area = home_area").drop("area", "home_area")
+
+
+def _is_among(column: str, numbers: Sequence[int | None]) -> str:
+    """As text, a long list reaches the JVM in one call."""
+    listed = ", ".join(f"{number}L" for number in numbers if number is not None)
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def _conformed(changes: DataFrame, schema: StructType, name: str) -> DataFrame:
@@ -268,7 +278,9 @@ def _open_by_person(
             f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet CLUSTERED BY (contact_id)"
             f" SORTED BY (contact_id) INTO {n_buckets} BUCKETS LOCATION '{escaped}'"
         )
-        return spark.table(table)
+        # Spark applies a condition on a file's name before it opens the file.
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("bigint")
+        return spark.table(table).withColumn(_BUCKET, bucket)
 
 
 @contextmanager

@@ -59,6 +59,16 @@ def test_one_branch_reads_few_buckets_and_gets_the_same_leads(spark, sample_dir,
     assert buckets_read < 1.1 * len(expected) < 128 / 3
 
 
+def test_more_people_than_can_be_listed_still_open_only_their_buckets(stored, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LISTED_IDS", 3)
+    ids = plain.rows(stored.profiles, "contact_id")[::400]
+    people = plain.frame(stored.spark, ids, "contact_id bigint")
+    found = stored.of_people("profiles", people)
+    assert found.columns == stored.profiles.columns
+    assert set(ids) <= set(plain.rows(found, "contact_id"))
+    assert 3 < max(files_read(found.select("contact_id"))) <= len(ids) < 128 / 4
+
+
 @pytest.mark.parametrize("extract", [screening.customers_near, screening.prospects_near])
 def test_an_extract_reads_only_the_areas_of_its_people(
     spark, sample_dir, stored, session_settings, extract
