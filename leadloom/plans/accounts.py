@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.accounts import AccountSearches, searchable
@@ -27,6 +27,9 @@ from leadloom.sources.schemas import PROFILE_FIELDS
 from leadloom.sources.scratch import materialize, materialize_observed
 from leadloom.sources.tables import Tables
 
+# Screening fewer people than this costs less than the extra jobs of screening them on demand.
+MAX_SCREENED_WHOLE = 1_000_000
+
 DELIVERED, NO_MATCH, WRONG_TITLE = "delivered", "no_match", "wrong_title"
 
 # The outcome of a list row whose last people fail each test.
@@ -44,9 +47,9 @@ _PERSON_COLUMNS = (*PERSON_COLUMNS, "email", "phone", "full_name")
 class AccountPull:
     """The ``searches`` of the account list, the eligible ``people`` and each search's ``picks``.
 
-    Only the people whom an unsettled search asks for are screened. A directory that fits the
-    ``first_range`` is screened whole instead, while the searches are still being prepared. The
-    picks are the same either way.
+    Only the people whom an unsettled search asks for are screened. A directory of at most
+    ``max_screened_whole`` people is screened whole instead, while the searches are still being
+    prepared. The picks are the same either way.
     """
 
     def __init__(
@@ -55,28 +58,28 @@ class AccountPull:
         contacts: DataFrame,
         rules: Rules = DEFAULT_RULES,
         first_range: int = FIRST_RANGE_PEOPLE,
+        max_screened_whole: int = MAX_SCREENED_WHOLE,
     ):
         self._rules = rules
         self._screening = screening = Screening(tables, rules)
 
-        def directory() -> tuple[DataFrame, list | None]:
+        def directory() -> tuple[DataFrame, list[Column], bool]:
             # Sorted files let a scan skip the pages that lie outside a range.
             eligible = _eligible(contacts, tables, rules).sortWithinPartitions("contact_id")
             people, n_people = materialize_observed(eligible, F.count("*"))
-            if n_people > first_range:
-                return people, rising_ranges(people, first_range)
-            screening.add(people)
-            return people, None
+            ranges = rising_ranges(people, first_range) if n_people > first_range else [F.lit(True)]
+            if is_screened := n_people <= max_screened_whole:
+                screening.add(people)
+            return people, ranges, is_screened
 
-        self.searches, (people, ranges) = in_parallel(
+        self.searches, (people, ranges, is_screened) = in_parallel(
             tables.spark, lambda: _searches(tables, rules), directory
         )
-        self.people = self.searches.with_title_parts(people)
-        if ranges:
-            self.picks = first_winners(self.searches, self.people, rules, ranges, screening.admit)
+        self.people = people = self.searches.with_title_parts(people)
+        if is_screened:
+            self.picks = first_winners(self.searches, screening.passing(people), rules, ranges)
         else:
-            usable = screening.passing(self.people)
-            self.picks = first_winners(self.searches, usable, rules, [F.lit(True)])
+            self.picks = first_winners(self.searches, people, rules, ranges, screening.admit)
 
     def failures(self) -> DataFrame:
         """The ``outcome`` of each search that someone fits but that has no pick.

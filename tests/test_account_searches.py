@@ -172,7 +172,7 @@ def test_screening_on_demand_gives_the_same_leads_and_reasons(spark, odd_dir, sc
     whole = AccountPull(tables, tables.contacts)
     everyone = set(screened)
     screened.clear()
-    on_demand = AccountPull(tables, tables.contacts, first_range=16)
+    on_demand = AccountPull(tables, tables.contacts, first_range=16, max_screened_whole=0)
     assert len(screened) == len(set(screened)) and set(screened) < everyone
 
     columns = ["list_row_id", "contact_id", "company_id", "title_score"]
@@ -186,7 +186,8 @@ def test_a_larger_directory_costs_the_same_list_no_more_screening(spark, screene
     def n_screened(n_people):
         screened.clear()
         tables = county(spark, n_people, zip="10000 + id % 20", radius_miles=60, titles="'cook'")
-        assert AccountPull(tables, tables.contacts, first_range=512).picks.count() >= 55
+        pull = AccountPull(tables, tables.contacts, first_range=512, max_screened_whole=0)
+        assert pull.picks.count() >= 55
         return len(screened)
 
     assert n_screened(100_000) < 3 * n_screened(4_000) < 1_000
@@ -194,7 +195,7 @@ def test_a_larger_directory_costs_the_same_list_no_more_screening(spark, screene
 
 def test_an_empty_list_screens_nobody(spark, odd_dir, table, screened):
     tables = Tables(spark, odd_dir, account_list=table("account_list"))
-    pull = AccountPull(tables, tables.contacts, first_range=16)
+    pull = AccountPull(tables, tables.contacts, first_range=16, max_screened_whole=0)
     assert pull.picks.collect() == pull.failures().collect() == screened == []
 
 
