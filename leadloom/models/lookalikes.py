@@ -1,6 +1,6 @@
 """Which companies resemble the firm's customers."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import comma_items
 from leadloom.models.examples import is_held_out, tagged
-from leadloom.sources.scratch import materialize
+from leadloom.sources.files import literal
+from leadloom.sources.scratch import materialize, scratch_folder
 
 _HASHED_TRAITS = 1 << 12
 _TOLERANCE = 1e-4
@@ -29,13 +30,23 @@ def customer_lookalike_scores(companies: DataFrame) -> DataFrame:
     n_examples, customer_share = training.agg(F.count("*"), F.avg("label")).first()
     if n_examples and 0 < customer_share < 1:
         regression = LogisticRegression(regParam=_PENALTY / n_examples, tol=_TOLERANCE)
-        predicted = regression.fit(training).transform(examples)
+        predicted = _fitted(regression, training).transform(examples)
         scored = predicted.withColumn("score", vector_to_array("probability")[1])
     else:
         scored = examples.withColumn("score", F.lit(customer_share or 0.0))
     return scored.select("company_id", "is_customer", "held_out", "score")
 
 
+def _fitted(regression: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """The model without its training summary, which saving and loading leaves behind.
+
+    The summary holds the session, and one that has observed a metric cannot be sent to tasks.
+    """
+    folder = scratch_folder(training.sparkSession)
+    regression.fit(training).save(folder)
+    return LogisticRegressionModel.load(literal(folder))
+
+
 def _described(companies: DataFrame) -> DataFrame:
     traits = F.concat(
         tagged("code", comma_items("industry_codes")),
