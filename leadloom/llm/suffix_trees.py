@@ -8,13 +8,10 @@ full depth. The lowest node that a leaf shares with an earlier document gives a
 Subtrees that begin in the same longest passage, their *home*, go to the same group. Their suffixes
 mostly overlap, so a passage travels once for all of them. A home that is too large for one group is
 first thinned out block by block: a suffix that an earlier document has in full is settled. The rest
-is split by prefixes of whatever length tells its sorted suffixes apart, and the few leaves that
-matter to the nodes above those prefixes go on to another round.
+is split by ever longer prefixes, in :mod:`leadloom.llm.descent`.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.batches import even_slices, split_words
+from leadloom.llm.batches import split_words
+from leadloom.llm.descent import deepest_repeats
 from leadloom.llm.subtrees import Subtrees
 from leadloom.operators.rows import union_batches
 from leadloom.sources.scratch import materialize, materialize_observed
@@ -46,22 +44,16 @@ def maximal_repeats(
     ``min_words`` words each, joined by single spaces. A task's group has about ``group_words``
     words.
     """
-    open_words = F.zeroifnull(F.sum("open_words"))
-    found, n_open = materialize_observed(_by_home(passages, min_words, group_words), open_words)
-    rounds = [found]
-    while n_open:
-        suffixes = _open_suffixes(found, passages)
-        ranged = _by_prefix(suffixes, math.ceil(n_open / group_words), min_words, group_words)
-        found, n_left = materialize_observed(ranged, open_words)
-        # A round gains little where a group has room for only a few of its suffixes.
-        group_words, n_open = group_words * (2 if 2 * n_left > n_open else 1), n_left
-        rounds.append(found)
+    grown = _by_home(passages, min_words, group_words)
+    found, longest_open = materialize_observed(grown, F.max("open_words"))
+    if longest_open:
+        still_open = found.where("open_words > 0")
+        found = union_batches(found, deepest_repeats(still_open, passages, min_words, longest_open))
 
     earlier = Window.partitionBy("passage_id").orderBy("start", F.desc("end"))
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        union_batches(*rounds)
-        .where(F.col("end") - F.col("start") >= min_words)
+        found.where(F.col("end") - F.col("start") >= min_words)
         .withColumn("reach", F.zeroifnull(reach))
         .where("end > reach")
         .select("passage_id", "start", "end")
@@ -123,25 +115,9 @@ def _by_home(passages: DataFrame, min_words: int, group_words: int) -> DataFrame
     )
 
 
-def _open_suffixes(found: DataFrame, passages: DataFrame) -> DataFrame:
-    leaves = found.where("open_words > 0").join(passages, "passage_id")
-    starts, suffix = F.array("start").alias("starts"), _last_words(F.col("open_words"))
-    return leaves.select("passage_id", "first_id", "open_words", starts, suffix)
-
-
 def _last_words(n_words: Column) -> Column:
-    """With a space after every word, the suffixes under any node sort next to each other."""
     last = F.call_function("substring_index", "passage", F.lit(" "), -n_words.cast("int"))
-    return F.concat(last, F.lit(" ")).alias("text")
-
-
-def _by_prefix(suffixes: DataFrame, n_groups: int, min_words: int, group_words: int) -> DataFrame:
-    if n_groups == 1:
-        return suffixes.repartition(1).mapInArrow(partial(_grow_rest, min_words), _LEAF_SCHEMA)
-    n_tasks = min(n_groups, int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    order = ("text", "first_id")
-    in_order = suffixes.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return in_order.mapInArrow(partial(_grow_ranges, min_words, group_words), _LEAF_SCHEMA)
+    return last.alias("text")
 
 
 class _Group:
@@ -157,7 +133,7 @@ class _Group:
         self.trees = Subtrees(words, self._places)
         self.depths = self.trees.deepest_with_earlier(rows["first_id"].to_numpy()[self.rows])
 
-    def leaves(self, min_words: int, possible_depths: np.ndarray | int) -> pa.Table:
+    def leaves(self, min_words: int, possible_depths: np.ndarray) -> pa.Table:
         """The leaves whose repeat is not the tail of another, and those that are still open."""
         is_open = np.maximum(self.depths, min_words - 1) < possible_depths
         ends = self._places + self.depths
@@ -174,18 +150,3 @@ class _Group:
 def _grow_homes(min_words: int, rows: pa.Table) -> pa.Table:
     group = _Group(rows)
     return group.leaves(min_words, group.trees.lengths * rows["is_split"].to_numpy()[group.rows])
-
-
-def _grow_ranges(
-    min_words: int, group_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end in even_slices(batch["open_words"].to_numpy(), group_words):
-            group = _Group(pa.table(batch[first:end]))
-            # Only the nodes above a range's first and last leaf have leaves in other ranges.
-            to_edges = (group.trees.shared_depths(np.full(end - first, edge)) for edge in (0, -1))
-            yield from group.leaves(min_words, np.maximum(*to_edges)).to_batches()
-
-
-def _grow_rest(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _Group(pa.Table.from_batches(batches)).leaves(min_words, 0).to_batches()

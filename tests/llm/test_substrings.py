@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.llm import queries, queries_sql
 from leadloom.llm.sieve import shared_passages
@@ -68,6 +69,23 @@ def test_one_word_over_and_over_is_one_long_repeat(spark):
     assert plain.rows(maximal_repeats(passages, 13, group_words=10_000)) == [(1, 0, 149_999)]
 
 
+def test_crowded_runs_of_one_word_travel_once_and_not_once_per_suffix(spark, monkeypatch):
+    # Junk made up for the test: runs of one word, each with a beginning and an end of its own.
+    texts = [f"a{n} {'la ' * (600 + n)}z{n}" for n in range(12)]
+    rows = [(n, n, text) for n, text in enumerate(texts)]
+    table = plain.frame(spark, rows, "passage_id bigint, first_id bigint, passage string")
+    map_in_arrow = type(table).mapInArrow
+
+    def weigh(sent, *arguments):
+        lengths = sum(F.length(name) for name, kind in sent.dtypes if kind == "string")
+        assert sent.agg(F.sum(lengths)).first()[0] <= sum(map(len, texts))
+        return map_in_arrow(sent, *arguments)
+
+    monkeypatch.setattr(type(table), "mapInArrow", weigh)
+    expected = [(n, start, start + 599 + n) for n in range(1, 12) for start in (1, 2)]
+    assert plain.rows(maximal_repeats(table, 13, group_words=1_000)) == expected
+
+
 def test_the_sieve_lets_only_shared_passages_through(spark):
     shared = corpus.SHARED.replace("\n", " ")
     docs = [Doc(n, f"{corpus.prose(n + 9, n)} a{n} {shared} z{n}") for n in range(30)]
