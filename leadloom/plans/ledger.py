@@ -11,7 +11,7 @@ from leadloom.operators.rows import distinct_keys
 from leadloom.plans.pull import LEAD_SCHEMA, LeadPull
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.sources.lasting import PartedTable
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, scratch_scope
 from leadloom.sources.tables import Tables
 
 REGIONS_PER_SCAN = 4
@@ -43,10 +43,11 @@ def run_regions(
     wanted = target_regions(tables) if region_ids is None else region_ids
     pending = sorted(set(wanted) - table.finished())
     for regions in batched(pending, regions_per_scan):
-        leads = materialize(LeadPull(tables, rules, region_ids=regions).leads())
-        for region_id in regions:
-            own = leads.where(F.col("region_id") == region_id)
-            table.add(own.withColumn("run_no", F.lit(run_no)), region_id)
+        with scratch_scope(tables.spark):
+            leads = materialize(LeadPull(tables, rules, region_ids=regions).leads())
+            for region_id in regions:
+                own = leads.where(F.col("region_id") == region_id)
+                table.add(own.withColumn("run_no", F.lit(run_no)), region_id)
     return table.read()
 
 

@@ -26,7 +26,7 @@ from leadloom.plans.screening import all_of, person_tests, screen
 from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.schemas import PROFILE_FIELDS, ddl
-from leadloom.sources.scratch import materialize, materialize_observed
+from leadloom.sources.scratch import materialize, materialize_for_join, materialize_observed
 from leadloom.sources.tables import Tables
 
 PICK_COLUMNS = {
@@ -134,7 +134,7 @@ class LeadPull:
 
         People who fail one of the ``CHEAP_TESTS`` are not screened, and count as not enriched.
         """
-        rated = materialize(self._rated)
+        rated = materialize_for_join(self._rated)
         return rated.join(self._screen(rated.where(self.promising)), "contact_id", "left")
 
     @property
@@ -150,7 +150,7 @@ class LeadPull:
     @cached_property
     def shortlist(self) -> DataFrame:
         """The candidates who pass the ``CHEAP_TESTS``, before any profile is looked at."""
-        return materialize(self._rated.where(self.promising))
+        return materialize_for_join(self._rated.where(self.promising))
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -204,7 +204,9 @@ class LeadPull:
             lambda: title_fits(suitable, tables.targets, rules.title_threshold),
             lambda: self._searches,
         )
-        people = with_employer(distinct_keys(suitable, PERSON_COLUMNS), tables.companies)
+        # A pull by intent needs only the companies' ids, of which Spark would broadcast millions.
+        companies = tables.companies.hint("merge")
+        people = with_employer(distinct_keys(suitable, PERSON_COLUMNS), companies)
         return self._search(people.join(fits, "job_title", "left"))
 
     def _screen(self, people: DataFrame) -> DataFrame:

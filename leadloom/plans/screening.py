@@ -13,7 +13,7 @@ from leadloom.operators.profiles import JURISDICTION_FLAGS, may_be_contacted
 from leadloom.operators.rows import union_batches
 from leadloom.operators.search import is_reachable, reachable
 from leadloom.rules import DEFAULT_RULES, Rules
-from leadloom.sources.scratch import materialize, materialize_observed
+from leadloom.sources.scratch import materialize_for_join, materialize_observed, shuffled_if_many
 from leadloom.sources.tables import Tables
 
 
@@ -50,13 +50,14 @@ class Screening:
 
     def admit(self, people: DataFrame) -> DataFrame:
         """Those of any people who pass every test, after screening the ones who are new."""
-        people = materialize(reachable(people))
+        people = materialize_for_join(reachable(people))
         new = people
         if self._seen:
-            new = people.join(union_batches(*self._seen), "contact_id", "left_anti")
-        new, lowest, highest = materialize_observed(new, F.min("contact_id"), F.max("contact_id"))
+            new = people.join(union_batches(*self._seen).hint("merge"), "contact_id", "left_anti")
+        figures = (F.count("*"), F.min("contact_id"), F.max("contact_id"))
+        new, n_new, lowest, highest = materialize_observed(new, *figures)
         if lowest is not None or not self._facts:
-            self.add(new, (lowest, highest))
+            self.add(shuffled_if_many(new, n_new), (lowest, highest))
         return self.passing(people)
 
 
@@ -86,7 +87,7 @@ def with_known_place_hits(
     people: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES, zip_column: str = "zip"
 ) -> DataFrame:
     """Add whether each kind of customer and prospect place matches a row's ``street`` and ZIP."""
-    people = materialize(people)
+    people = materialize_for_join(people)
     book = known_places(tables, rules, near=as_places(people, zip_column, "street"))
     return matchback.with_address_hits(people, book, rules.address_threshold, zip_column)
 

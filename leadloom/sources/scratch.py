@@ -8,19 +8,22 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.sources.files import file_system, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MAX_BROADCAST_ROWS = 50_000
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and read them back.
 
-    The table outlives any executor and can be read many times. Spark also learns its true size:
+    The table outlives any executor and can be read many times. Spark also learns its file size:
     a join broadcasts it only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and
     otherwise shuffles it afresh, which is what lets adaptive execution split a hot key. It
     cannot do that for a join fed directly by an aggregation on the same key.
@@ -42,6 +45,20 @@ def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame,
     return stored, *observation.get.values()
 
 
+def materialize_for_join(rows: DataFrame) -> DataFrame:
+    """The stored ``rows``, counted during the write and :func:`shuffled_if_many`."""
+    return shuffled_if_many(*materialize_observed(rows, F.count("*")))
+
+
+def shuffled_if_many(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Beyond ``MAX_BROADCAST_ROWS``, have the next join of ``rows`` broadcast neither side.
+
+    Spark goes by the size of the files. Rows that repeat much take a byte or two each there, so it
+    would bring millions of them to the driver.
+    """
+    return rows.hint("merge") if n_rows > MAX_BROADCAST_ROWS else rows
+
+
 def materialize_in_turn(
     rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:

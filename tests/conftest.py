@@ -3,6 +3,7 @@ import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadloom import Tables
 from leadloom.catalog import QUERIES
@@ -110,6 +111,22 @@ def session_settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def most_moved(monkeypatch):
+    """Keeps the most rows that one ``broadcast`` and one ``shuffle`` moved for a written table."""
+    most, write = {"broadcast": 0, "shuffle": 0}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        for name, metrics in plain.executed_steps(writer._df):
+            if name == "BroadcastExchange":
+                most["broadcast"] = max(most["broadcast"], metrics["numOutputRows"])
+            most["shuffle"] = max(most["shuffle"], metrics.get("shuffleRecordsWritten", 0))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return most
+
+
 @pytest.fixture
 def failing_cluster(spark):
     """Makes Spark forget all shuffle output again and again, as the loss of an executor does."""

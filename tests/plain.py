@@ -118,7 +118,7 @@ def executed_steps(result):
     while pending:
         node = pending.pop()
         name, metrics, children = node.nodeName(), node.metrics(), node.children()
-        wanted = (key for key in ("numOutputRows", "numFiles") if metrics.contains(key))
+        wanted = filter(metrics.contains, ("numOutputRows", "numFiles", "shuffleRecordsWritten"))
         steps.append((name, {key: metrics.apply(key).value() for key in wanted}))
         if name == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
