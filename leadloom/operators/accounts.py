@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from leadloom.functions.geo import Grid, miles_between
 from leadloom.functions.text import clean_zip, comma_items, digits, match_key, words
 from leadloom.operators.industries import industry_accepted
+from leadloom.operators.key_filter import possible_matches
 from leadloom.operators.radius import locate
 from leadloom.operators.ranking import Order, top_per_group
 from leadloom.operators.rows import distinct_keys
 from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize, materialize_observed
+from leadloom.sources.scratch import materialize, materialize_observed, shuffled_if_many
 
 DETAILS = ("email", "phone", "full_name", "company_name")
 CENTRE = ("centre_lat", "centre_lon")
@@ -64,9 +65,9 @@ class AccountSearches:
             .withColumn("kind", _kind(rough))
         )
         self._searches, self._kinds = materialize_observed(searches, F.collect_set("kind"))
-        self.keys, self._title_parts = in_parallel(
+        (self.keys, self._n_keys), self._title_parts = in_parallel(
             account_list.sparkSession,
-            lambda: materialize(_per_key(self._searches.drop("asked"))),
+            lambda: materialize_observed(_per_key(self._searches.drop("asked")), F.count("*")),
             lambda: materialize(_parts_in_titles(self._searches, contacts)),
         )
 
@@ -104,8 +105,8 @@ class AccountSearches:
     ) -> DataFrame:
         """The people who are listed under one of some ``keys``; nobody else can :meth:`meet` it."""
         on = [*MEETING_KEY, *within]
-        listed = self.listings(people).join(keys.select(*on), on, "left_semi")
-        return people.join(listed.select("contact_id"), "contact_id", "left_semi")
+        listed = self._listings_near(keys, people, on).join(self._shuffled(keys), on, "left_semi")
+        return people.join(listed.select("contact_id").hint("merge"), "contact_id", "left_semi")
 
     def meet(
         self,
@@ -125,20 +126,26 @@ class AccountSearches:
         on = [*MEETING_KEY, *within]
         # The key of a search for a person holds none of its other criteria.
         place = F.expr(f"if({_has(_PERSONAL)}, string(contact_id), site.zip)")
-        wanted = (
-            self.listings(people)
-            .join(keys.select(*on), on, "left_semi")
-            .withColumn("is_exact", _is_exact("title_key"))
-        )
+        wanted = self._listings_near(keys, people, on)
+        wanted = wanted.withColumn("is_exact", _is_exact("title_key"))
         foremost = top_per_group(wanted, [*on, place, alike], order, 1, "rank")
-        pairs = match_criteria(foremost.drop("rank").join(keys, on))
+        pairs = match_criteria(foremost.drop("rank").join(self._shuffled(keys), on))
         return pairs.withColumn("is_exact", _is_exact("wanted_title"))
 
     def per_list_row(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the result of each ``search_id`` to every ``list_row_id`` that asks for it."""
-        answers = self._searches.select("search_id", "asked").join(results, "search_id")
+        searches = self._shuffled(self._searches.select("search_id", "asked"))
+        answers = self._shuffled(searches.join(results, "search_id"))
         return self._list_rows.join(answers, "asked", how).drop("asked", "search_id")
 
+    def _listings_near(self, keys: DataFrame, people: DataFrame, on: list[str]) -> DataFrame:
+        """The listings under some keys and a few others. The rest are far too many to shuffle."""
+        return possible_matches(self.listings(people), keys, on, self._n_keys)
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that grow with the account list off the driver, if that list is long."""
+        return shuffled_if_many(rows, self._n_keys)
+
 
 def searchable(people: DataFrame, zip_centroids: DataFrame) -> DataFrame:
     """Contacts with their employer, their details in comparable form and both ZIPs located."""

@@ -79,6 +79,8 @@ class AccountPull:
         if is_screened:
             self.picks = first_winners(self.searches, screening.passing(people), rules, ranges)
         else:
+            # Each of the many reads would otherwise fetch the title parts again.
+            self.people = people = materialize(people.sortWithinPartitions("contact_id"))
             self.picks = first_winners(self.searches, people, rules, ranges, screening.admit)
 
     def failures(self) -> DataFrame:
