@@ -24,7 +24,7 @@ from leadloom.rules import DEFAULT_RULES, Rules
 from leadloom.session import in_parallel
 from leadloom.sources.csv_files import write_leads_csv
 from leadloom.sources.schemas import PROFILE_FIELDS
-from leadloom.sources.scratch import materialize, materialize_observed
+from leadloom.sources.scratch import materialize, materialize_observed, shuffled_if_many
 from leadloom.sources.tables import Tables
 
 # Screening fewer people than this costs less than the extra jobs of screening them on demand.
@@ -147,7 +147,7 @@ def deliver_account_list(
 
     delivered = answers.where(is_lead).drop("outcome")
     unanswered = answers.where(~is_lead).select("list_row_id", "outcome")
-    unanswered = tables.account_list.join(unanswered, "list_row_id")
+    unanswered = tables.account_list.join(shuffled_if_many(unanswered, n_unanswered), "list_row_id")
     in_parallel(
         tables.spark,
         lambda: write_leads_csv(delivered, f"{output_dir}/leads", n_leads),

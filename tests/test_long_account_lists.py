@@ -35,3 +35,13 @@ def test_the_key_filter_keeps_every_match_and_few_others(spark):
     assert kept >= set(range(0, 100_000, 10))
     assert len(kept) < 11_000
     assert possible_matches(rows, keys.limit(0), ["id", "name"], 0).isEmpty()
+
+
+def test_the_unanswered_rows_are_not_broadcast(spark, long_list, tmp_path, most_moved, monkeypatch):
+    export = accounts.write_leads_csv
+    monkeypatch.setattr(accounts, "write_leads_csv", lambda rows, *a: export(materialize(rows), *a))
+    answers = accounts.deliver_account_list(long_list, str(tmp_path))
+    assert most_moved["broadcast"] < 1_000
+    outcomes = plain.rows(answers.groupBy("outcome").count())
+    assert outcomes == [("delivered", 1), ("no_match", N_STRANGERS)]
+    assert spark.read.csv(f"{tmp_path}/unanswered/version-*", header=True).count() == N_STRANGERS
