@@ -1,6 +1,6 @@
 """Tests in built-in functions that rule out most poor pairs before they get a token-set score.
 
-Neither ever rules out a pair that reaches the threshold. Both rest on a text's *spelling*: its
+None ever rules out a pair that reaches the threshold. All rest on a text's *spelling*: its
 distinct words, joined by spaces. The score compares rearrangements of two spellings, and letters,
 lengths and pairs of neighbouring letters don't depend on the order of the words.
 
@@ -32,17 +32,45 @@ def score_ceiling(left: str, right: str) -> Column:
     leave out every letter that one spelling has more often than the other.
     """
     shared = f"length(array_join(array_intersect({left}.words, {right}.words), ' '))"
+    against_shared = f"{shared} / greatest({shared} + least({left}.length, {right}.length), 1)"
+    against_other = _matchable_share(left, right)
+    return F.expr(f"floor(200 * greatest({against_shared}, {against_other}) + 0.501D)")
 
-    def matchable(own: str, other: str) -> str:
-        surplus = (f"bit_count({own}.letters.{n} & ~{other}.letters.{n})" for n in _TALLIES)
-        return f"{own}.length - {' - '.join(surplus)}"
 
-    against_shared = f"{shared} / greatest({shared} + least({left}.length, {right}.length), 1)"
-    against_other = (
-        f"least({matchable(left, right)}, {matchable(right, left)})"
-        f" / greatest({left}.length + {right}.length, 1)"
+def bit_sketch(text: str, threshold: int) -> Column:
+    """What :func:`may_reach` needs of a text: a :func:`letter_sketch` with its words as bits.
+
+    Its ``vital`` words are so long that the others fall short of the threshold against the whole.
+    """
+    similarity = _least_similarity(threshold)
+    spare = 1 - similarity / (2 - similarity)
+
+    def mark(bits: Column, word: Column) -> Column:
+        for seed in (0, 1):
+            place = F.pmod(F.hash(word, F.lit(seed)), F.lit(64))
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+        return bits
+
+    def fold(sketch: Column) -> Column:
+        vital = F.filter(sketch["words"], lambda w: F.length(w) + 1 > spare * sketch["length"])
+        return F.struct(
+            *(sketch[name].alias(name) for name in ("length", "letters")),
+            F.aggregate(sketch["words"], F.expr("0L"), mark).alias("words"),
+            F.aggregate(vital, F.expr("0L"), mark).alias("vital"),
+        )
+
+    return F.transform(F.array(letter_sketch(text)), fold)[0]
+
+
+def may_reach(left: str, right: str, threshold: int) -> Column:
+    """Whether two texts may score the threshold of their :func:`bit_sketch`.
+
+    It lets a few more pairs through than :func:`score_ceiling`, but compares only numbers.
+    """
+    return F.expr(
+        f"({left}.vital & ~{right}.words) = 0 OR ({right}.vital & ~{left}.words) = 0"
+        f" OR 2 * {_matchable_share(left, right)} >= {_least_similarity(threshold)}D"
     )
-    return F.expr(f"floor(200 * greatest({against_shared}, {against_other}) + 0.501D)")
 
 
 def padded_spelling(text: str) -> Column:
@@ -79,6 +107,19 @@ def _least_similarity(threshold: int) -> float:
     return (threshold - 0.501) / 100
 
 
+def _matchable_share(left: str, right: str) -> str:
+    """The most letters that a common subsequence can have, as a share of both lengths."""
+
+    def matchable(own: str, other: str) -> str:
+        surplus = (f"bit_count({own}.letters.{n} & ~{other}.letters.{n})" for n in _TALLIES)
+        return f"{own}.length - {' - '.join(surplus)}"
+
+    return (
+        f"least({matchable(left, right)}, {matchable(right, left)})"
+        f" / greatest({left}.length + {right}.length, 1)"
+    )
+
+
 def _sketch(distinct_words: Column) -> Column:
     def count(seen: Column, letter: Column) -> Column:
         bit = F.call_function("shiftleft", F.expr("1L"), F.instr(F.lit(_ALPHABET), letter))

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.score_bounds import bit_sketch, may_reach
 from leadloom.functions.similarity import token_set_score
 from leadloom.functions.text import match_key, words
 from leadloom.operators.columns import with_industry_keyword
-from leadloom.operators.rows import distinct_keys, spread
+from leadloom.operators.key_filter import possible_matches
+from leadloom.operators.rows import distinct_keys
 from leadloom.rules import DEFAULT_RULES
 from leadloom.session import in_parallel
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed, shuffled_if_many
 
 CLOSE_NAME_SCORE = 90
 
 TILE_SIZE = 64
 
+_TILES_PER_LOT = 64
+
 # The name's letters with at most one deleted, which catches a typo or a misplaced space.
 _TYPO_SIGNATURES = """transform(sequence(0, length(letters)),
     at -> xxhash64(concat(left(letters, at), substr(letters, at + 2))))"""
@@ -87,8 +91,8 @@ def suggest_companies(
     namesakes = active_companies(companies, country).groupBy("company_name")
     known, asked = in_parallel(
         names.sparkSession,
-        lambda: _with_words(namesakes.agg(F.min("company_id").alias("company_id"))),
-        lambda: _with_words(distinct_keys(names, ["company_name"])),
+        lambda: _with_words(namesakes.agg(F.min("company_id").alias("company_id")), threshold),
+        lambda: _with_words(distinct_keys(names, ["company_name"]), threshold),
     )
     counts = materialize(known.select(F.explode("words").alias("word")).groupBy("word").count())
 
@@ -107,9 +111,10 @@ def suggest_companies(
     return names.join(found, "company_name").select(*names.columns, "company_id", "score")
 
 
-def _with_words(names: DataFrame) -> DataFrame:
+def _with_words(names: DataFrame, threshold: int) -> DataFrame:
     letters = F.lower(F.regexp_replace("company_name", r"\W+", ""))
     worded = names.where(F.col("company_name").rlike(r"\w"))
+    worded = worded.withColumn("bits", bit_sketch("company_name", threshold))
     return materialize(worded.withColumns({"words": words("company_name"), "letters": letters}))
 
 
@@ -118,8 +123,9 @@ def _with_rarest_words(names: DataFrame, counts: DataFrame) -> DataFrame:
     rarest = """if(4 * sum(length(word)) FILTER (WHERE count > 0) >= 3 * sum(length(word)),
         sort_array(slice(sort_array(collect_list((count, word)) FILTER (WHERE count > 0)).word,
                          1, 2)), NULL) AS rarest"""
-    counted = names.withColumn("word", F.explode("words")).join(counts, "word", "left")
-    return counted.groupBy(*names.columns).agg(F.expr(rarest))
+    each_word = names.select("company_name", F.explode("words").alias("word"))
+    found = each_word.join(counts, "word", "left").groupBy("company_name").agg(F.expr(rarest))
+    return names.join(found.hint("merge"), "company_name")
 
 
 def _signed(names: DataFrame, signatures: str) -> DataFrame:
@@ -131,26 +137,37 @@ def _search(asked: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
     """A close company for each asked name that shares a signature with one.
 
     A common signature's companies are cut into tiles. Only the names that the first tiles leave
-    unsettled visit the others, spread over all tasks.
+    unsettled visit the others. They do so in lots, at most one a partition, so the copies of a name
+    don't grow with the number of companies. Only the few pairs that may be close are ever shuffled.
     """
-    asked = materialize(asked)
-    known = materialize(known.join(asked, "signature", "left_semi"))
+    asked, n_asked = materialize_observed(asked, F.count("*"))
+    known = known.withColumnsRenamed({"company_name": "known_name", "bits": "known_bits"})
+    known = materialize(possible_matches(known, asked, ["signature"], n_asked))
     sizes = known.groupBy("signature").agg(F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles"))
-    sizes = materialize(sizes)
-    tiles = known.join(sizes, "signature").selectExpr(
-        "signature", "pmod(hash(company_id), n_tiles) tile", "company_id", "company_name known_name"
+    common = materialize(sizes.where("n_tiles > 1"))
+    tile = F.expr("coalesce(pmod(hash(company_id), n_tiles), 0)")
+    tiles = known.join(common, "signature", "left").withColumn("tile", tile)
+    first = shuffled_if_many(asked, n_asked).join(tiles.where("tile = 0"), "signature")
+    first = _closest(first, threshold)
+
+    n_partitions = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lots = f"least(ceil(n_tiles / {_TILES_PER_LOT}), {n_partitions})"
+    lot_key = ["signature", "lot"]
+    lots = tiles.where("tile > 0").withColumn("lot", F.expr(f"tile % {n_lots}"))
+    visits = (
+        asked.join(common, "signature")
+        .join(first, "company_name", "left_anti")
+        .withColumn("lot", F.expr(f"explode(sequence(0, {n_lots} - 1))"))
+        .repartition(n_partitions, *lot_key)
     )
-    visits = asked.join(sizes, "signature")
-    first = _closest(visits.join(tiles.where("tile = 0"), "signature"), threshold)
-    pending = visits.where("n_tiles > 1").join(first, "company_name", "left_anti")
-    pending = pending.withColumn("tile", F.expr("explode(sequence(1, n_tiles - 1))"))
-    later = spread(pending, "signature", "tile").join(tiles, ["signature", "tile"])
+    later = shuffled_if_many(visits, n_asked).join(lots, lot_key)
     return first.unionByName(_closest(later, threshold))
 
 
 def _closest(pairs: DataFrame, threshold: int) -> DataFrame:
+    hopeful = pairs.where(may_reach("bits", "known_bits", threshold))
     return materialize(
-        distinct_keys(pairs, ["company_name", "known_name", "company_id"])
+        distinct_keys(hopeful, ["company_name", "known_name", "company_id"])
         .withColumn("score", token_set_score("company_name", "known_name"))
         .where(F.col("score") >= threshold)
         .groupBy("company_name")

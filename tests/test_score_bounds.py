@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom import Tables
-from leadloom.functions.score_bounds import letter_sketch, score_ceiling
+from leadloom.functions.score_bounds import bit_sketch, letter_sketch, may_reach, score_ceiling
 from leadloom.operators import addresses, titles
 from leadloom.operators.columns import score_pairs
 from tests import plain
@@ -29,6 +29,15 @@ def test_no_score_exceeds_its_ceiling(spark):
     assert sum(ceiling >= 75 for _, ceiling in rows) < len(rows) / 4
 
 
+@pytest.mark.parametrize("threshold", [0, 60, 90, 100])
+def test_the_bits_rule_out_no_pair_that_reaches_the_threshold(spark, threshold):
+    texts = plain.frame(spark, zip([None, "a" * 300, *scribbles(4, 250)]), "text string")
+    sketched = texts.withColumn("bits", bit_sketch("text", threshold))
+    pairs = score_pairs(sketched.toDF("a", "x").crossJoin(sketched.toDF("b", "y")), "a", "b")
+    rows = pairs.select("score", may_reach("x", "y", threshold)).distinct().collect()
+    assert {is_hopeful for score, is_hopeful in rows if score >= threshold} == {True}
+
+
 @pytest.mark.parametrize("threshold", [0, 67, 68, 75, 90, 100])
 def test_the_title_index_finds_every_close_pair(spark, threshold):
     contacts = plain.frame(spark, zip([None, *scribbles(2, 600)]), "job_title string")
