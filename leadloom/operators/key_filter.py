@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.rows import union_batches
+from leadloom.sources.scratch import shuffled_if_many
+
 # With four keys in a 64-bit word, about one in 200 of the rows without a partner gets through.
 _KEYS_PER_WORD = 4
 _MIN_WORDS = 1 << 10
@@ -25,6 +28,13 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys
     return digested.where(is_possible).drop(_DIGEST)
 
 
+def sparse_left_join(rows: DataFrame, few: DataFrame, on: Sequence[str], n_few: int) -> DataFrame:
+    """A left join to a stored table, in which only the :func:`possible_matches` take part."""
+    digested, is_possible = _tested(rows, few, on, n_few)
+    joined = digested.where(is_possible).join(shuffled_if_many(few, n_few), list(on), "left")
+    return union_batches(joined, digested.where(~is_possible)).drop(_DIGEST)
+
+
 def _tested(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys: int
 ) -> tuple[DataFrame, Column]:

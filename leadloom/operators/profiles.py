@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from leadloom.errors import InputError
 from leadloom.functions.text import clean_zip, match_key, quoted
 from leadloom.operators.columns import score_pairs
+from leadloom.operators.key_filter import possible_matches, sparse_left_join
 from leadloom.operators.rows import union_batches
 from leadloom.operators.search import distinct_contacts
 from leadloom.rules import DEFAULT_RULES
 from leadloom.sources.responses import RECENCY
 from leadloom.sources.schemas import PROFILE_FIELDS
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize_observed
 
 # The fields that a newer enrichment replaces in a stored profile.
 UPDATED_FIELDS = ("company_id", "job_title", "email", "phone", "street", "zip")
@@ -84,21 +85,22 @@ def merge_profiles(profiles: DataFrame, enrichments: DataFrame) -> DataFrame:
 
     An update replaces ``UPDATED_FIELDS``, also with nulls. ``action`` tells whether a row was
     ``updated``, ``inserted`` or ``kept``. Two one-sided joins take the place of a full outer join,
-    so a small batch of updates never shuffles the wide profile table.
+    and the wide profiles that have no update bypass them, so those are not shuffled.
     """
     update = F.struct(*UPDATED_FIELDS).alias("update")
-    updates = materialize(latest_enrichments(enrichments).select("contact_id", update))
+    updates = latest_enrichments(enrichments).select("contact_id", update)
+    updates, n_updates = materialize_observed(updates, F.count("*"))
     merged_fields = {
         name: F.expr(f"if(update IS NULL, {name}, update.{name})") for name in UPDATED_FIELDS
     }
     stored = (
         profiles.withColumn("zip", clean_zip("zip"))
-        .join(updates, "contact_id", "left")
+        .transform(sparse_left_join, updates, ["contact_id"], n_updates)
         .withColumns({**merged_fields, "action": F.expr("if(update IS NULL, 'kept', 'updated')")})
         .drop("update")
     )
-    updated_ids = profiles.select("contact_id").join(updates, "contact_id", "left_semi")
-    inserted = updates.join(updated_ids, "contact_id", "left_anti")
+    stored_ids = possible_matches(profiles.select("contact_id"), updates, ["contact_id"], n_updates)
+    inserted = updates.join(stored_ids.hint("merge"), "contact_id", "left_anti")
     return union_batches(stored, inserted.selectExpr("contact_id", "update.*", "'inserted' action"))
 
 

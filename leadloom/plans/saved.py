@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.key_filter import sparse_left_join
 from leadloom.operators.matchback import matchback_status
 from leadloom.operators.profiles import latest_records, merge_profiles
 from leadloom.operators.quotas import REQUEST_KEY
@@ -27,7 +28,7 @@ from leadloom.sources.responses import (
     latest_full_profiles,
     rejected_responses,
 )
-from leadloom.sources.scratch import materialize
+from leadloom.sources.scratch import materialize, materialize_observed
 from leadloom.sources.tables import Tables
 
 
@@ -94,9 +95,10 @@ def upsert_profiles(profiles: DataFrame, responses: DataFrame, path: str) -> Dat
     Returns that table with each row's ``action``, which describes this run and is not stored.
     """
     merged = merge_profiles(profiles, flatten_enrich_responses(responses))
-    changes = materialize(merged.select("contact_id", "action").where("action != 'kept'"))
+    changes = merged.select("contact_id", "action").where("action != 'kept'")
+    changes, n_changes = materialize_observed(changes, F.count("*"))
     stored = publish_table(merged.drop("action"), path)
-    return stored.join(changes, "contact_id", "left").fillna({"action": "kept"})
+    return sparse_left_join(stored, changes, ["contact_id"], n_changes).fillna({"action": "kept"})
 
 
 def rebuild_profile_table(responses: DataFrame, path: str) -> DataFrame:
