@@ -72,9 +72,9 @@ def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the enriched records as CSV, and show what reads back from the files."""
+    """Export the enriched records as gzipped CSV, and show what reads back from the files."""
     records, path = _reachable_records(Tables(spark, data_dir, verify=True)), scratch_folder(spark)
-    write_leads_csv(records, path)
+    write_leads_csv(records, path, compression="gzip")
     return read_leads_csv(spark, path, records.schema).selectExpr(
         *"contact_id job_title street zip company_name direct_phone_do_not_call".split(),
         "array_size(employment_history) AS n_jobs",

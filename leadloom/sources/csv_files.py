@@ -20,11 +20,15 @@ WRITE_OPTIONS = {**_DIALECT, "quoteAll": True}
 READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
 
-def write_leads_csv(rows: DataFrame, path: str, n_rows: int | None = None) -> str | None:
+def write_leads_csv(
+    rows: DataFrame, path: str, n_rows: int | None = None, compression: str | None = None
+) -> str | None:
     """Export ``rows`` with a header, nested fields as JSON text, and return the files' folder.
 
     The export replaces any earlier one under ``path`` as its current version. Without rows no
     CSV is written and the result is ``None``. A caller who knows ``n_rows`` saves a job.
+
+    A bulk export takes a ``compression`` such as ``gzip``, which readers tell by its suffix.
     """
     versions = Versions(rows.sparkSession, path)
     if n_rows == 0 or (n_rows is None and rows.isEmpty()):
@@ -32,7 +36,7 @@ def write_leads_csv(rows: DataFrame, path: str, n_rows: int | None = None) -> st
         return None
     as_text = {field.name: F.to_json(field.name) for field in _nested_fields(rows.schema)}
     with versions.publish() as folder:
-        rows.withColumns(as_text).write.options(**WRITE_OPTIONS).csv(folder)
+        rows.withColumns(as_text).write.options(**WRITE_OPTIONS).csv(folder, compression=compression)
     return folder
 
 
